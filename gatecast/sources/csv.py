@@ -170,4 +170,6 @@ def _is_archive(path: str) -> bool:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_name").alias("file_name"), text.value.alias("line"))
+    # Spark gives the name as in a URL's path, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return text.select(name.alias("file_name"), text.value.alias("line"))
