@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 ACCURACY = ("n", "rmse", "mae", "r2", "explained_variance")
 ACCURACY_DDL = "n bigint, rmse double, mae double, r2 double, explained_variance double"
 
+_FORMULAS = {
+    "n": "count({error})",
+    "rmse": "sqrt(avg({error} * {error}))",
+    "mae": "avg(abs({error}))",
+    "bias": "avg({error})",
+    "r2": "if(min({y}) < max({y}), 1 - try_divide(avg({error} * {error}), var_pop({y})), NULL)",
+    "explained_variance": "var_pop({p}) + pow(avg({error}), 2)",
+}
+
 
 def metrics(
     names: Sequence[str] = ACCURACY, label: str = "label", prediction: str = "prediction"
@@ -18,16 +27,7 @@ def metrics(
     ``explained_variance`` is the mean of (prediction - mean label)^2, in squared label units and
     not a ratio. ``bias`` is the mean of prediction minus label.
     """
-    error = F.col(prediction).cast("double") - F.col(label).cast("double")
-    actual = F.when(error.isNotNull(), F.col(label).cast("double"))
-    forecast = F.when(error.isNotNull(), F.col(prediction).cast("double"))
-    mse, bias = F.avg(error * error), F.avg(error)
-    known = {
-        "n": F.count(error),
-        "rmse": F.sqrt(mse),
-        "mae": F.avg(F.abs(error)),
-        "bias": bias,
-        "r2": F.when(F.min(actual) < F.max(actual), 1 - F.try_divide(mse, F.var_pop(actual))),
-        "explained_variance": F.var_pop(forecast) + bias * bias,
-    }
-    return [known[name].alias(name) for name in names]
+    y = f"if(`{prediction}` IS NULL, NULL, double(`{label}`))"
+    p = f"if(`{label}` IS NULL, NULL, double(`{prediction}`))"
+    error = f"(double(`{prediction}`) - double(`{label}`))"
+    return [F.expr(_FORMULAS[name].format(y=y, p=p, error=error)).alias(name) for name in names]

@@ -1,11 +1,11 @@
 """Ridge regression on a few numbers as column expressions, for one model per group.
 
-A group's rows are reduced to a struct of sums by an ordinary aggregation, so a hub is added up
+A group's rows are reduced to a struct of moments by an ordinary aggregation, so a hub is added up
 across tasks like any other group, in a batch or in a stream. The objective is that of
 ``models.linear.Linear``, and the small linear system is solved by Cramer's rule.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, WindowSpec
@@ -26,80 +26,100 @@ class RidgeColumns:
         self.columns = (label, *features)
         self.strength = strength
         self.positions = range(len(self.columns))
+        self.pairs = list(combinations_with_replacement(self.positions, 2))
         self.slope_names = [f"{feature}_slope" for feature in features]
 
-    def sums(self, where: Column | None = None) -> Column:
-        """An aggregate: the sums of a group's rows, or of those that satisfy ``where``."""
+    def moments(self, where: Column | None = None) -> Column:
+        """An aggregate: the moments of a group's rows, or of those that satisfy ``where``."""
         where = F.lit(True) if where is None else where
         x = [F.when(where, F.col(column).cast("double")) for column in self.columns]
-        pairs = combinations_with_replacement(self.positions, 2)
-        return F.struct(
-            F.count(x[0]).alias("n"),
-            *(F.sum(x[i]).alias(f"sum_{i}") for i in self.positions),
-            *(F.sum(x[i] * x[j]).alias(f"sum_{i}_{j}") for i, j in pairs),
-            *(F.min(x[i]).alias(f"low_{i}") for i in self.positions),
-            *(F.max(x[i]).alias(f"high_{i}") for i in self.positions),
-        )
+        products = {(i, j): F.sum(x[i] * x[j]) for i, j in self.pairs}
+        sums, lows, highs = (list(map(aggregate, x)) for aggregate in (F.sum, F.min, F.max))
+        return _centred(F.count(x[0]), sums, products, lows, highs)
+
+    def merge(self, moments: Column, window: WindowSpec | None = None) -> Column:
+        """An aggregate, or one over ``window``: the moments of several groups together."""
+
+        def over(aggregate: Column) -> Column:
+            return aggregate if window is None else aggregate.over(window)
 
-    def merge(self, sums: Column, window: WindowSpec | None = None) -> Column:
-        """An aggregate, or one over ``window``: the sums of several groups together."""
-        pairs = combinations_with_replacement(self.positions, 2)
-        ways = {"n": F.sum} | {f"sum_{i}": F.sum for i in self.positions}
-        ways |= {f"sum_{i}_{j}": F.sum for i, j in pairs}
-        ways |= {f"low_{i}": F.min for i in self.positions}
-        ways |= {f"high_{i}": F.max for i in self.positions}
-        merged = {name: way(sums[name]) for name, way in ways.items()}
-        return F.struct(*((m.over(window) if window else m).alias(k) for k, m in merged.items()))
-
-    def fit(self, sums: Column) -> Column:
-        """A struct of ``intercept`` and ``<feature>_slope``, all null for sums of no rows."""
-        features, covariance = self.positions[1:], self._covariances(sums)
-        penalty = 1 + F.coalesce(F.try_divide(F.lit(self.strength), F.sqrt(covariance[0][0])), F.lit(1))
-        matrix = [[covariance[i][j] for j in features] for i in features]
+        n, means = moments["n"], [moments[f"mean_{i}"] for i in self.positions]
+        products = {
+            (i, j): over(F.sum(n * (_covariance(moments, i, j) + means[i] * means[j])))
+            for i, j in self.pairs
+        }
+        sums = [over(F.sum(n * mean)) for mean in means]
+        lows = [over(F.min(moments[f"low_{i}"])) for i in self.positions]
+        highs = [over(F.max(moments[f"high_{i}"])) for i in self.positions]
+        return _centred(over(F.sum(n)), sums, products, lows, highs)
+
+    def mean(self, moments: Column, column: str) -> Column:
+        return moments[f"mean_{self.columns.index(column)}"]
+
+    def fit(self, moments: Column) -> Column:
+        """A struct of ``intercept`` and ``<feature>_slope``; null for the moments of no rows."""
+        features, label_variance = self.positions[1:], _covariance(moments, 0, 0)
+        shrink = F.when(label_variance > 0, self.strength / F.sqrt(label_variance)).otherwise(1.0)
+        matrix = [[_covariance(moments, i, j) for j in features] for i in features]
         for k, row in enumerate(matrix):
-            row[k] = F.when(row[k] > 0, row[k] * penalty).otherwise(1.0)
-        target, divisor = covariance[0][1:], _determinant(matrix)
+            row[k] = F.when(row[k] > 0, row[k] * (1 + shrink)).otherwise(1.0)
+        target, divisor = [_covariance(moments, 0, j) for j in features], _determinant(matrix)
         slopes = [
             _determinant([*matrix[:k], target, *matrix[k + 1 :]]) / divisor
             for k in range(len(matrix))
         ]
         model = F.struct(
-            self._mean_residual(sums, slopes).alias("intercept"),
+            _mean_residual(moments, slopes).alias("intercept"),
             *(slope.alias(name) for slope, name in zip(slopes, self.slope_names, strict=True)),
         )
-        return F.when(sums["n"] > 0, model)
+        return F.when(moments["n"] > 0, model)
 
     def predict(self, model: Column) -> Column:
         terms = zip(self.columns[1:], self.slope_names, strict=True)
         return sum((F.col(feature) * model[name] for feature, name in terms), model["intercept"])
 
-    def rmse(self, model: Column, sums: Column) -> Column:
-        """A model's error on the rows behind ``sums``; null if there are none."""
-        slopes, covariance = [model[name] for name in self.slope_names], self._covariances(sums)
+    def rmse(self, model: Column, moments: Column) -> Column:
+        """A model's error on the rows behind ``moments``; null if there are none."""
+        slopes = [model[name] for name in self.slope_names]
         weights = [F.lit(1.0), *(-slope for slope in slopes)]
         variance = sum(
-            weights[i] * weights[j] * covariance[i][j]
-            for i in self.positions
-            for j in self.positions
+            weights[i] * weights[j] * _covariance(moments, i, j) * (1 if i == j else 2)
+            for i, j in self.pairs
         )
-        bias = self._mean_residual(sums, slopes) - model["intercept"]
-        return F.sqrt(F.greatest(variance, F.lit(0.0)) + bias * bias)
-
-    def _mean_residual(self, sums: Column, slopes: Sequence[Column]) -> Column:
-        fitted = sum(slope * sums[f"sum_{i}"] for i, slope in enumerate(slopes, 1))
-        return F.try_divide(sums["sum_0"] - fitted, sums["n"])
-
-    def _covariances(self, sums: Column) -> list[list[Column]]:
-        """Population covariances; exactly 0 for a constant, whatever the rounding."""
-        n, varies = sums["n"], [sums[f"low_{i}"] < sums[f"high_{i}"] for i in self.positions]
-        upper = {
-            (i, j): F.when(
-                varies[i] & varies[j],
-                F.try_divide(sums[f"sum_{i}_{j}"] * n - sums[f"sum_{i}"] * sums[f"sum_{j}"], F.pow(n, 2)),
-            ).otherwise(0.0)
-            for i, j in combinations_with_replacement(self.positions, 2)
-        }
-        return [[upper[min(i, j), max(i, j)] for j in self.positions] for i in self.positions]
+        bias = _mean_residual(moments, slopes) - model["intercept"]
+        return F.sqrt(F.greatest(variance, F.lit(0.0)) + F.pow(bias, 2))
+
+
+def _centred(
+    n: Column,
+    sums: Sequence[Column],
+    products: Mapping[tuple[int, int], Column],
+    lows: Sequence[Column],
+    highs: Sequence[Column],
+) -> Column:
+    """Means and population covariances, which are exactly 0 for a constant."""
+    varies, squared_n = [low < high for low, high in zip(lows, highs, strict=True)], F.pow(n, 2)
+    covariances = (
+        F.when(varies[i] & varies[j], (n * product - sums[i] * sums[j]) / squared_n)
+        .otherwise(0.0)
+        .alias(f"covariance_{i}_{j}")
+        for (i, j), product in products.items()
+    )
+    return F.struct(
+        n.alias("n"),
+        *(F.try_divide(total, n).alias(f"mean_{i}") for i, total in enumerate(sums)),
+        *covariances,
+        *(low.alias(f"low_{i}") for i, low in enumerate(lows)),
+        *(high.alias(f"high_{i}") for i, high in enumerate(highs)),
+    )
+
+
+def _covariance(moments: Column, i: int, j: int) -> Column:
+    return moments[f"covariance_{min(i, j)}_{max(i, j)}"]
+
+
+def _mean_residual(moments: Column, slopes: Sequence[Column]) -> Column:
+    return moments["mean_0"] - sum(b * moments[f"mean_{i}"] for i, b in enumerate(slopes, 1))
 
 
 def _determinant(matrix: Sequence[Sequence[Column]]) -> Column:

@@ -40,5 +40,5 @@ def labelled_lines(csv: CsvLines, features: Features) -> DataFrame:
     be tested after it has been trained on.
     """
     columns = [features.label, *features.columns]
-    rows = training_rows(finite_model_table(csv.text(columns)))
+    rows = training_rows(finite_model_table(csv.require(columns).text()))
     return assign_buckets(rows, "line").select(*columns, SPLIT_BUCKET, TUNING_BUCKET)

@@ -19,8 +19,8 @@ def run_exploration_job(spark: SparkSession, path: str, out_dir: str) -> DataFra
     The cloud counts flights per cell, and the band bounds the line with 95% confidence. Neither
     grows with the number of flights.
     """
-    csv = CsvLines.open(spark, path)
-    numbers = cast_numeric(drop_forbidden(csv.text([X, Y])), {X: X, Y: Y})
+    allowed = drop_forbidden(CsvLines.open(spark, path).require([X, Y]).text())
+    numbers = cast_numeric(allowed, {X: X, Y: Y})
     with cached(points(numbers.select("line_id", X, Y), X, Y)) as drawn:
         publish(scatter_density(drawn, X, Y, MINUTES_PER_CELL, MILES_PER_CELL), f"{out_dir}/cloud")
         publish(trend_band(drawn, X, Y, "line_id"), f"{out_dir}/band")

@@ -33,11 +33,13 @@ class LoadedFiles:
             done = self.ledger.read().select("file_name")
             csv = replace(csv, lines=lookup(csv.lines, done, ["file_name"], "left_anti"))
         verdict = F.col("verdict")
-        lines = csv.checked().select(
-            "file_name",
-            "verdict",
-            F.when(verdict.isin(*_QUARANTINED), F.col("line")).alias("line"),
-            *(F.when(verdict == "loaded", F.col(name)).alias(name) for name in NAMES),
+        is_loaded = verdict == "loaded"
+        lines = csv.require(NAMES).checked().select("file_name", "verdict", "line", *NAMES)
+        lines = lines.withColumns(
+            {
+                "line": F.when(verdict.isin(*_QUARANTINED), F.col("line")),
+                "flight_year": F.when(is_loaded, F.col("flight_year")),
+            }
         )
         # Late records would leave a tiny file for every year in every task. Rebalancing gathers
         # each year, and adaptive execution cuts the large years into several tasks again.
@@ -47,7 +49,7 @@ class LoadedFiles:
             written.groupBy("file_name", "load_id").agg(
                 F.count("*").alias("n_lines"),
                 *(F.count_if(verdict == name).alias(name) for name in VERDICTS),
-                F.count(LABEL).alias("labelled"),
+                F.count_if(is_loaded & F.col(LABEL).isNotNull()).alias("labelled"),
             )
         )
 

@@ -41,11 +41,11 @@ class FlightStore:
         return self.table.read().where(~F.col("withdrawn")).select(KEY, "revision_id", *NAMES)
 
     def version(self) -> str:
-        """A name for the current content. It changes with every load and effective delivery."""
-        changes = [part for part in self.table.log.history() if part.first == part.number]
-        if not changes:
+        """A name for the current content. A delivery that changes nothing leaves it as it is."""
+        parts = self.table.log.current()
+        if not parts:
             raise FileNotFoundError(f"No flights have been loaded at {self.table.log.path}")
-        return changes[-1].id
+        return parts[-1].id
 
     def _not_outdated(self, records: DataFrame) -> DataFrame:
         if not self.table.exists():

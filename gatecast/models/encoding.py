@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecast.models.features import Features
-from gatecast.operators.frames import all_present, collect_bounded, stack
+from gatecast.operators.frames import all_present, collect_bounded, name_of, stack
 
 VECTOR = "features"
 
@@ -31,11 +31,11 @@ def number_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Returns ``role`` (the column), ``code``, ``code_index`` and ``n_train`` (the count).
     """
-    codes = rows.select(stack(countable_codes(columns), "role", "code")).dropna()
+    codes = rows.select(stack(countable_codes(columns).values(), "role", "code")).dropna()
     counts = codes.groupBy("role", "code").agg(F.count("*").alias("n_train"))
     by_frequency = Window.partitionBy("role").orderBy(F.desc("n_train"), "code")
-    index = (F.row_number().over(by_frequency) - 1).alias("code_index")
-    return counts.select("role", "code", index, "n_train")
+    numbered = counts.withColumn("code_index", F.row_number().over(by_frequency) - 1)
+    return numbered.select(name_of("role", columns), "code", "code_index", "n_train")
 
 
 def codes_in_order(numbering: DataFrame, columns: Sequence[str]) -> Codes:

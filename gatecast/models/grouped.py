@@ -23,13 +23,13 @@ def models_per_group(bucketed: DataFrame, features: Features, group: str) -> Dat
     ``rmse`` is that of its own model, and ``overall_rmse`` that of one model for all groups.
     """
     ridge, train, test = ridge_columns(features), F.col("train"), F.col("test")
-    sums = checkpoint(
+    moments = checkpoint(
         bucketed.where(features.complete())
         .groupBy(group)
-        .agg(ridge.sums(trains()).alias("train"), ridge.sums(~trains()).alias("test"))
+        .agg(ridge.moments(trains()).alias("train"), ridge.moments(~trains()).alias("test"))
     )
-    overall = sums.agg(ridge.merge(train).alias("train")).select(ridge.fit(train)).scalar()
-    fitted = sums.where(F.col(group).isNotNull() & (train["n"] > 0)).withColumns(
+    overall = moments.agg(ridge.merge(train).alias("train")).select(ridge.fit(train)).scalar()
+    fitted = moments.where(F.col(group).isNotNull() & (train["n"] > 0)).withColumns(
         {"own": ridge.fit(train), "overall": overall}
     )
     return fitted.select(
@@ -52,8 +52,8 @@ def backtest(rows: DataFrame, features: Features, period: str) -> DataFrame:
     earlier = Window.orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
     models = (
         rows.groupBy(period)
-        .agg(ridge.sums().alias("sums"))
-        .select(period, ridge.merge(F.col("sums"), earlier).alias("past"))
+        .agg(ridge.moments().alias("moments"))
+        .select(period, ridge.merge(F.col("moments"), earlier).alias("past"))
         .where(past["n"] > 0)
         .select(period, past["n"].alias("n_train"), ridge.fit(past).alias("model"))
     )

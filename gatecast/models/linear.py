@@ -19,7 +19,7 @@ from gatecast.models.encoding import VECTOR, fit_encoder, learn_codes
 from gatecast.models.features import Features
 from gatecast.models.moments import Moments, summarise
 from gatecast.models.solvers import penalised_least_squares
-from gatecast.operators.frames import TooLarge, local_table
+from gatecast.operators.frames import TooLarge, evaluate_once, local_table
 from gatecast.session import cached
 
 PENALTIES = ("ridge", "lasso")
@@ -81,7 +81,7 @@ def predict(
     """
     predictions = {
         name: sum(
-            (finite(F.col(column)) * F.lit(slope) for column, slope in model.slopes.items()),
+            (F.col(column) * F.lit(slope) for column, slope in model.slopes.items()),
             F.lit(model.intercept).cast("double"),
         )
         for name, model in models.items()
@@ -99,7 +99,9 @@ def predict(
         scored = scored.join(F.broadcast(table), has_code, "left").drop("_code")
         for name in users:
             predictions[name] += F.coalesce(f"_{column}_{name}", F.lit(unknown_effect))
-    return scored.select(*rows.columns, *(p.alias(name) for name, p in predictions.items()))
+    scored = evaluate_once(scored, predictions)
+    kept = [column for column in rows.columns if column not in models]
+    return scored.select(*kept, *(finite(F.col(name)).alias(name) for name in models))
 
 
 @dataclass(frozen=True)

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from gatecast.models.encoding import countable_codes
 from gatecast.models.features import Features
-from gatecast.operators.frames import TooLarge, collect_bounded
+from gatecast.operators.frames import TooLarge, collect_bounded, name_of, stack
 
 # Beyond these sizes the sums are not fetched, and MLlib's iterative solver takes over.
 MAX_TERMS = 4096
 MAX_SUMS = 4_000_000
 
+# Stands for no column, or no code, in the keys of the sums.
+_NONE = ""
+
 
 class Term(NamedTuple):
     """A numeric column, or with ``code`` the indicator of one code of a categorical column."""
@@ -106,11 +109,11 @@ def summarise(rows: DataFrame, features: Features, part: Column) -> PartMoments:
     sums = collect_bounded(_product_sums(rows, features, part), MAX_SUMS).to_pandas()
     terms = [Term(column) for column in features.numeric]
     for column in features.categorical:
-        codes = sums.code[(sums.column == column) & (sums.other_column == "")]
+        codes = sums.code[(sums.column == column) & (sums.other_column == _NONE)]
         terms += [Term(column, code) for code in sorted(set(codes))]
     if len(terms) > MAX_TERMS:
         raise TooLarge(f"{len(terms)} terms, where at most {MAX_TERMS} are solved for directly")
-    by_part = {value: _as_moments(own, features, terms) for value, own in sums.groupby("part")}
+    by_part = {value: _as_moments(own, features, terms) for value, own in sums.groupby("_part")}
     return PartMoments(Moments.empty(features, terms), by_part)
 
 
@@ -120,52 +123,50 @@ def _product_sums(rows: DataFrame, features: Features, part: Column) -> DataFram
     Each input row is spread over its few non-zero terms. That keeps the aggregation narrow enough
     for generated code, and tasks add up a hub airport before the shuffle like any other.
     """
-    numbers = {"": F.lit(1), features.label: F.col(features.label)}
-    numbers |= {column: F.col(column) for column in features.numeric}
-    values = {column: F.col(f"x{i}") for i, column in enumerate(numbers)}
-    codes = countable_codes(features.categorical)
-    flagged = rows.where(features.labelled()).withColumn("_complete", features.complete())
-    narrow = flagged.select(
-        part.alias("part"),
-        *(
-            F.when(F.col("_complete"), number.cast("double")).alias(f"x{i}")
-            for i, number in enumerate(numbers.values())
-        ),
-        *(code.alias(column) for column, code in codes.items()),
+    numbers = [F.lit(1), *map(F.col, (features.label, *features.numeric))]
+    values = [F.col(f"_x{i}") for i in range(len(numbers))]
+    only_if_complete = {
+        f"_x{i}": F.when(F.col("_complete"), number.cast("double"))
+        for i, number in enumerate(numbers)
+    }
+    narrow = (
+        rows.where(features.labelled())
+        .withColumns({"_part": part, "_complete": features.complete()})
+        .withColumns(only_if_complete | countable_codes(features.categorical))
     )
 
-    blank = F.lit("")
-    spread = [((column, ""), blank, blank, value) for column, value in values.items()]
-    spread += [((column, ""), F.col(column), blank, values[""]) for column in codes]
-    spread += [((b, a), F.col(b), F.col(a), values[""]) for a, b in combinations(codes, 2)]
-    entries = [
-        F.struct(F.lit(kind).alias("kind"), code.alias("code"), other.alias("other"), v.alias("v"))
-        for kind, (_, code, other, v) in enumerate(spread)
-    ]
+    # What a row is spread over, as (column, other column): numbers, indicators, their pairs.
+    indicators = [(column, _NONE) for column in features.categorical]
+    indicators += [(later, earlier) for earlier, later in combinations(features.categorical, 2)]
+    kinds = [(column, _NONE) for column in (_NONE, features.label, *features.numeric)] + indicators
+    spread = stack([*values, *(values[0] for _ in indicators)], "_kind", "_value")
+
+    def code_of(side: int) -> Column:
+        code = F.lit(_NONE)
+        for kind, columns in enumerate(indicators, len(values)):
+            if columns[side] != _NONE:
+                code = F.when(F.col("_kind") == kind, F.col(columns[side])).otherwise(code)
+        return code
+
     sums = (
-        narrow.select("part", *values.values(), F.inline(F.array(*entries)))
-        .where(F.col("code").isNotNull())
-        .groupBy("part", "kind", "code", "other")
+        narrow.select("*", spread)
+        .groupBy("_part", "_kind", code_of(0).alias("code"), code_of(1).alias("other_code"))
         .agg(
             F.count("*").alias("seen"),
-            F.min("v").alias("low"),
-            F.max("v").alias("high"),
-            *(F.sum(F.col("v") * x).alias(f"sum{i}") for i, x in enumerate(values.values())),
+            F.min("_value").alias("low"),
+            F.max("_value").alias("high"),
+            *(F.sum(F.col("_value") * x).alias(f"sum{i}") for i, x in enumerate(values)),
         )
+        .dropna(subset="code")
     )
-    columns, other_columns = zip(*(names for names, *_ in spread), strict=True)
-    return sums.withColumns(
-        {
-            "column": F.get(F.lit(list(columns)), "kind"),
-            "other_column": F.get(F.lit(list(other_columns)), "kind"),
-        }
-    )
+    columns, other_columns = (name_of("_kind", names) for names in zip(*kinds, strict=True))
+    return sums.withColumns({"column": columns, "other_column": other_columns})
 
 
 def _as_moments(sums: pd.DataFrame, features: Features, terms: list[Term]) -> Moments:
     """Arrange one part's sums as a symmetric matrix."""
-    keys = [("", ""), (features.label, ""), *((term.column, term.code or "") for term in terms)]
-    position = pd.MultiIndex.from_tuples(keys)
+    everything = [Term(_NONE), Term(features.label), *terms]
+    position = pd.MultiIndex.from_tuples((column, code or _NONE) for column, code in everything)
 
     def positions(column: pd.Series, code: pd.Series) -> np.ndarray:
         return position.get_indexer(pd.MultiIndex.from_arrays([column, code]))
@@ -173,7 +174,7 @@ def _as_moments(sums: pd.DataFrame, features: Features, terms: list[Term]) -> Mo
     moments = Moments.empty(features, terms)
     products, numbers = moments.products, len(features.numeric) + 2
 
-    singles = sums[sums.other_column == ""]
+    singles = sums[sums.other_column == _NONE]
     own = positions(singles.column, singles.code)
     against_numbers = singles[[f"sum{i}" for i in range(numbers)]].fillna(0.0).to_numpy()
     products[own, own] = against_numbers[:, 0]
@@ -183,7 +184,8 @@ def _as_moments(sums: pd.DataFrame, features: Features, terms: list[Term]) -> Mo
     moments.high[own] = singles.high.fillna(-np.inf)
     moments.seen[own] = singles.seen
 
-    pairs = sums[sums.other_column != ""]
-    left, right = positions(pairs.column, pairs.code), positions(pairs.other_column, pairs.other)
+    pairs = sums[sums.other_column != _NONE]
+    left = positions(pairs.column, pairs.code)
+    right = positions(pairs.other_column, pairs.other_code)
     products[left, right] = products[right, left] = pairs.sum0.fillna(0.0)
     return moments

@@ -3,14 +3,14 @@
 MLlib reads its training set once for every level of every tree. With squared loss, rows that have
 equal features act like one row with their mean label and their count as its weight, so they are
 merged into such cells first. Delays and taxi times are whole minutes: however many flights there
-are, the numeric models learn from some thousands of cells.
+are, the numeric models learn from a number of cells that stays in the thousands.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -20,101 +20,38 @@ from pyspark.sql import functions as F
 from gatecast.models.encoding import VECTOR, fit_encoder, learn_codes
 from gatecast.models.features import Features
 from gatecast.models.linear import Error, Linear
-from gatecast.models.tuning import lowest
+from gatecast.models.tuning import GridSearch, lowest
 from gatecast.operators.split import SEED, TUNING_BUCKET, fits
 from gatecast.session import cached, concurrently
 from gatecast.storage.shared import checkpoint
 
 _LABEL, _WEIGHT, _SPREAD, _GROUP = "_label", "_weight", "_spread", "_group"
+_FIT, _VALIDATE = True, False
 
 # MLlib keeps four bytes for each slot of each cell. A task should have enough slots to be worth
 # the histograms that it sends at every level, and no more than it can hold.
 _MIN_SLOTS_PER_TASK = 200_000
 _MAX_SLOTS_PER_TASK = 64_000_000
 
-
-class Cells:
-    """The complete rows, merged by features and ``group``, with an encoder for them."""
-
-    def __init__(self, rows: DataFrame, features: Features, group: Column):
-        codes = learn_codes(rows, features)
-        self.features = features
-        self.slots = len(features.numeric) + sum(map(len, codes.values()))
-        self.encoder = fit_encoder(rows, features, codes)
-        label = F.col(features.label).cast("double")
-        self.table = checkpoint(
-            rows.where(features.complete())
-            .groupBy(*features.columns, group.alias(_GROUP))
-            .agg(
-                F.avg(label).alias(_LABEL),
-                F.count("*").alias(_WEIGHT),
-                F.var_pop(label).alias(_SPREAD),
-            )
-        )
-
-    def of(self, group: object = None) -> DataFrame:
-        """The cells of one group, or of all."""
-        return self.table if group is None else self.table.where(F.col(_GROUP) == group)
-
-    @contextmanager
-    def vectors(self, group: object = None) -> Iterator[DataFrame | None]:
-        """Encoded cells in an order that depends on their values alone, so a seed fixes the trees.
-
-        Yields None for fewer than two cells, from which no tree can be grown.
-        """
-        cells = self.of(group)
-        count = cells.count()
-        if count < 2:
-            yield None
-            return
-        work, cores = count * self.slots, cells.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, math.ceil(work / _MIN_SLOTS_PER_TASK)), math.ceil(work / _MAX_SLOTS_PER_TASK)
-        )
-        order = [*self.features.columns, _GROUP]
-        ordered = cells.repartition(tasks, *order).sortWithinPartitions(*order)
-        with cached(self.encoder.transform(ordered).select(VECTOR, _LABEL, _WEIGHT)) as vectors:
-            yield vectors
-
-    def model(self, ensemble: Transformer) -> PipelineModel:
-        return PipelineModel([*self.encoder.stages, ensemble])
-
-    def error(self, model: Transformer, group: object = None) -> Error:
-        """A model's error on the rows behind the cells."""
-        squares = F.pow(F.col("prediction") - F.col(_LABEL), 2) + F.col(_SPREAD)
-        n = F.sum(_WEIGHT)
-        totals = F.coalesce(n, F.lit(0)), F.sqrt(F.sum(squares * F.col(_WEIGHT)) / n)
-        return Error(*model.transform(self.of(group)).agg(*totals).first())
-
-    def size_and_spread(self, group: object = None) -> tuple[int, float]:
-        """The rows behind the cells, and the mean squared error that merging them has hidden."""
-        n = F.sum(_WEIGHT)
-        size, spread = self.of(group).agg(n, F.sum(F.col(_SPREAD) * F.col(_WEIGHT)) / n).first()
-        return size or 0, spread or 0.0
+# From fewer cells MLlib's bootstrap may draw none at all, and that tree would predict 0.
+_MIN_CELLS_TO_BOOTSTRAP = 20
 
 
-class TreeLearner:
+class TreeLearner(ABC):
     """Fits encoding and trees as one ``PipelineModel``, to rows from ``operators.split``."""
 
     bags: ClassVar[int] = 1
 
+    @abstractmethod
     def estimator(self, label: str) -> GBTRegressor | RandomForestRegressor:
-        raise NotImplementedError
+        """MLlib's estimator with these settings."""
 
-    def grow(self, vectors: DataFrame) -> Transformer:
-        return self.estimator(_LABEL).setWeightCol(_WEIGHT).fit(vectors)
-
-    def cells(self, rows: DataFrame, features: Features) -> Cells:
+    def cells(self, rows: DataFrame, features: Features) -> "Cells":
         bag = F.col(TUNING_BUCKET) % self.bags if self.bags > 1 else F.lit(0)
         return Cells(rows, features, bag)
 
     def fit(self, rows: DataFrame, features: Features) -> Transformer:
-        """Rows that all have the same features give a constant model, which is a linear one."""
-        cells = self.cells(rows, features)
-        with cells.vectors() as vectors:
-            if vectors is None:
-                return Linear().fit(rows, features)
-            return cells.model(self.grow(vectors))
+        return self.cells(rows, features).fit([self])[0]
 
 
 @dataclass(frozen=True)
@@ -163,9 +100,70 @@ class Boosted(TreeLearner):
         )
 
 
-def ensemble_of(model: Transformer) -> Transformer | None:
-    """The MLlib ensemble in a model from ``TreeLearner.fit``; None in a constant model."""
-    return model.stages[-1] if isinstance(model, PipelineModel) else None
+class Cells:
+    """The complete rows, merged by their features and ``group``.
+
+    The methods take the cells of one value of ``group``, or by default all of them.
+    """
+
+    def __init__(self, rows: DataFrame, features: Features, group: Column):
+        codes = learn_codes(rows, features)
+        self.rows, self.features = rows.withColumn(_GROUP, group), features
+        self.slots = len(features.numeric) + sum(map(len, codes.values()))
+        self.encoder = fit_encoder(rows, features, codes)
+        label = F.col(features.label).cast("double")
+        self.table = checkpoint(
+            self.rows.where(features.complete())
+            .groupBy(*features.columns, _GROUP)
+            .agg(
+                F.avg(label).alias(_LABEL),
+                F.count("*").alias(_WEIGHT),
+                F.var_pop(label).alias(_SPREAD),
+            )
+        )
+
+    def fit(self, learners: Sequence[TreeLearner], group: object = None) -> list[Transformer]:
+        """A model for each learner, grown side by side.
+
+        No tree grows from fewer than two cells. The model is then a constant, linear one.
+        """
+        cells = _in_group(self.table, group)
+        count = cells.count()
+        if count < 2:
+            return [Linear().fit(_in_group(self.rows, group), self.features)] * len(learners)
+        encoded = self.encoder.transform(self._in_fixed_order(cells, count))
+        estimators = [learner.estimator(_LABEL).setWeightCol(_WEIGHT) for learner in learners]
+        for estimator in estimators:
+            if estimator.hasParam("bootstrap") and count < _MIN_CELLS_TO_BOOTSTRAP:
+                estimator.setBootstrap(False)
+        with cached(encoded.select(VECTOR, _LABEL, _WEIGHT)) as vectors:
+            grown = concurrently(cells.sparkSession, lambda e: e.fit(vectors), estimators)
+        return [PipelineModel([*self.encoder.stages, ensemble]) for ensemble in grown]
+
+    def size(self, group: object = None) -> int:
+        """The number of rows behind the cells."""
+        return _in_group(self.table, group).agg(F.sum(_WEIGHT)).first()[0] or 0
+
+    def rmse(self, model: Transformer, group: object = None) -> float | None:
+        """A model's error on the rows behind the cells."""
+        squares = F.pow(F.col("prediction") - F.col(_LABEL), 2) + F.col(_SPREAD)
+        scored = model.transform(_in_group(self.table, group))
+        return scored.agg(F.sqrt(_mean_over_rows(squares))).first()[0]
+
+    def rmse_by_tree(self, model: PipelineModel, group: object = None) -> list[float]:
+        """The same for a boosted model's first tree, its first two trees, and so on."""
+        cells = _in_group(self.table, group)
+        (spread,) = cells.agg(_mean_over_rows(F.col(_SPREAD))).first()
+        losses = model.stages[-1].evaluateEachIteration(self.encoder.transform(cells), "squared")
+        return [math.sqrt(loss + spread) for loss in losses]
+
+    def _in_fixed_order(self, cells: DataFrame, count: int) -> DataFrame:
+        """Lay the cells out by their values alone, so that a seed fixes the trees."""
+        work, cores = count * self.slots, cells.sparkSession.sparkContext.defaultParallelism
+        useful = min(cores, math.ceil(work / _MIN_SLOTS_PER_TASK))
+        tasks = max(useful, math.ceil(work / _MAX_SLOTS_PER_TASK))
+        order = [*self.features.columns, _GROUP]
+        return cells.repartition(tasks, *order).sortWithinPartitions(*order)
 
 
 def feature_importances(
@@ -173,11 +171,11 @@ def feature_importances(
 ) -> tuple[int, dict[str, float]]:
     """The number of training rows, and each numeric feature's share of the error removed."""
     cells = learner.cells(train, features)
+    (model,) = cells.fit([learner])
     shares = [0.0] * len(features.numeric)
-    with cells.vectors() as vectors:
-        if vectors is not None:
-            shares = learner.grow(vectors).featureImportances.toArray()[-len(shares) :].tolist()
-    return cells.size_and_spread()[0], dict(zip(features.numeric, shares, strict=True))
+    if isinstance(model, PipelineModel):
+        shares = model.stages[-1].featureImportances.toArray()[-len(shares) :].tolist()
+    return cells.size(), dict(zip(features.numeric, shares, strict=True))
 
 
 def boosting_curve(
@@ -185,47 +183,29 @@ def boosting_curve(
 ) -> list[tuple[Error, Error]]:
     """The error on the fitted and on the validating rows after each tree of one sequence."""
     cells = Cells(train, features, fits())
-    with cells.vectors(True) as vectors:
-        if vectors is None:
-            constant = Linear().fit(train.where(fits()), features)
-            errors = (
-                Error(cells.size_and_spread(group)[0], cells.error(constant, group).rmse)
-                for group in (True, False)
-            )
-            return [tuple(errors)] * learner.trees
-        ensemble = learner.grow(vectors)
+    (model,) = cells.fit([learner], _FIT)
 
     def curve(group: bool) -> list[Error]:
-        n, spread = cells.size_and_spread(group)
-        if not n:
-            return [Error(0, None)] * learner.trees
-        losses = ensemble.evaluateEachIteration(cells.encoder.transform(cells.of(group)), "squared")
-        return [Error(n, math.sqrt(loss + spread)) for loss in losses]
+        n = cells.size(group)
+        if n and isinstance(model, PipelineModel):
+            return [Error(n, rmse) for rmse in cells.rmse_by_tree(model, group)]
+        return [Error(n, cells.rmse(model, group))] * learner.trees
 
-    return list(zip(curve(True), curve(False), strict=True))
+    return list(zip(curve(_FIT), curve(_VALIDATE), strict=True))
 
 
-class BoostedSearch(NamedTuple):
-    """The validation error of each setting, the winner's position, and the winner refitted."""
+def boosted_search(train: DataFrame, features: Features, grid: Sequence[Boosted]) -> GridSearch:
+    """Validate every setting and refit the best, or else the first, from one pass over the rows."""
+    cells = Cells(train, features, fits())
+    models, n = cells.fit(grid, _FIT), cells.size(_VALIDATE)
+    errors = concurrently(train.sparkSession, lambda model: cells.rmse(model, _VALIDATE), models)
+    best = lowest(errors)
+    return GridSearch([Error(n, rmse) for rmse in errors], best, cells.fit([grid[best or 0]])[0])
 
-    errors: list[Error]
-    best: int | None
-    model: Transformer
 
+def _in_group(rows: DataFrame, group: object) -> DataFrame:
+    return rows if group is None else rows.where(F.col(_GROUP) == group)
 
-def boosted_search(train: DataFrame, features: Features, grid: Sequence[Boosted]) -> BoostedSearch:
-    """Grow all settings side by side from one pass over the rows, and refit the best on all."""
-    cells = Cells(train, features, fits())
-    with cells.vectors(True) as vectors:
-        if vectors is None:
-            models = [Linear().fit(train.where(fits()), features)] * len(grid)
-        else:
-            grown = concurrently(train.sparkSession, lambda learner: learner.grow(vectors), grid)
-            models = [cells.model(ensemble) for ensemble in grown]
-    n = cells.size_and_spread(False)[0]
-    errors = concurrently(train.sparkSession, lambda model: cells.error(model, False), models)
-    best = lowest(error.rmse for error in errors)
-    with cells.vectors() as vectors:
-        winner = grid[best or 0]
-        model = winner.fit(train, features) if vectors is None else cells.model(winner.grow(vectors))
-    return BoostedSearch([Error(n, error.rmse) for error in errors], best, model)
+
+def _mean_over_rows(value: Column) -> Column:
+    return F.sum(value * F.col(_WEIGHT)) / F.sum(_WEIGHT)

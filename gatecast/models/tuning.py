@@ -9,6 +9,7 @@ from itertools import product
 from statistics import fmean, stdev
 from typing import NamedTuple
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ class GridSearch(NamedTuple):
 
     errors: list[Error]
     best: int | None
-    model: LinearModel
+    model: Transformer
 
 
 def grid_search(train: DataFrame, features: Features, grid: Sequence[Linear] = GRID) -> GridSearch:
@@ -63,7 +64,7 @@ class TunedLinear:
 
     grid: tuple[Linear, ...] = GRID
 
-    def fit(self, rows: DataFrame, features: Features) -> LinearModel:
+    def fit(self, rows: DataFrame, features: Features) -> Transformer:
         return grid_search(rows, features, self.grid).model
 
 

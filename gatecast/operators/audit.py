@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.time import calendar_date, is_clock_time
-from gatecast.operators.frames import all_present
+from gatecast.operators.frames import all_present, one_row_each
 from gatecast.operators.joins import lookup
 from gatecast.storage.shared import checkpoint
 
@@ -66,10 +66,9 @@ def audit(flights: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame
         )
         for rule in rules
     )
-    counts = tallies.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
     broken = F.array_compact(F.array(*(F.when(~F.col(rule), rule) for rule in rules)))
     offenders = tallies.dropna(subset="flight_id").select("flight_id", broken.alias("broken_rules"))
-    return counts, offenders
+    return one_row_each(tallies, per_rule), offenders
 
 
 def row_attrition(flights: DataFrame, by: str) -> DataFrame:

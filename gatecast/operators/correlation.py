@@ -1,5 +1,6 @@
 """How columns move together, and which of them are worth keeping as features."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from gatecast.operators.ranks import centred_rank, running_counts
 from gatecast.storage.shared import checkpoint
 
 _MAX_COLUMNS = 63
+_AXES = ("x", "y")
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -30,7 +32,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
     value = F.col("value")
     by_pattern = (
         numbers.withColumn("pattern", pattern)
-        .select("*", F.posexplode(F.array(*values)).alias("own", "value"))
+        .select("*", stack(values, "own", "value"))
         .where(value.isNotNull())
         .groupBy("pattern", "own")
         .agg(
@@ -67,18 +69,17 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str], label: str) -> Da
 
     Ranks come from the counts of distinct values, so no column is ever sorted row by row.
     """
-    candidates = stack({c: finite(F.col(c)) for c in columns}, "column_name", "x")
+    candidates = stack((finite(F.col(c)) for c in columns), "column_name", "x")
     pairs = rows.select(finite(F.col(label)).alias("y"), candidates).dropna()
     cells = checkpoint(pairs.groupBy("column_name", "x", "y").agg(F.count("*").alias("n")))
 
-    sides = cells.select("column_name", "n", stack({"x": F.col("x"), "y": F.col("y")}, "axis", "v"))
+    sides = cells.select("column_name", "n", stack(map(F.col, _AXES), "axis", "v"))
     histogram = sides.groupBy("column_name", "axis", "v").agg(F.sum("n").alias("n"))
     ranks = running_counts(histogram, ["column_name", "axis"], "v")
     ranks = checkpoint(ranks.select("column_name", "axis", "v", centred_rank().alias("rank")))
-    for axis in ("x", "y"):
-        own = ranks.where(F.col("axis") == axis)
-        own = own.select("column_name", F.col("v").alias(axis), F.col("rank").alias(f"{axis}_rank"))
-        cells = lookup(cells, own, ["column_name", axis])
+    for position, axis in enumerate(_AXES):
+        own = ranks.where(F.col("axis") == position).drop("axis")
+        cells = lookup(cells, own.toDF("column_name", axis, f"{axis}_rank"), ["column_name", axis])
 
     def total(a: str, b: str) -> Column:
         return F.sum(F.col("n") * F.col(f"{a}_rank") * F.col(f"{b}_rank"))
@@ -95,7 +96,7 @@ def explained_by_category(
 
     Each uses the ``n`` rows that have the label and a level, of which there are ``levels``.
     """
-    as_text = {name: level.cast("string") for name, level in categories.items()}
+    as_text = (level.cast("string") for level in categories.values())
     y, n, total = F.col("y"), F.col("n"), F.col("total")
     levels = (
         rows.select(finite(F.col(label)).alias("y"), stack(as_text, "category", "level"))
@@ -164,4 +165,4 @@ def _pearson(a: dict | None, b: dict | None) -> tuple[int, float | None]:
     if not (a["varies"] and b["varies"] and spread_a > 0 and spread_b > 0):
         return n, None
     covariance = n * (a["product"] + b["product"]) / 2 - a["total"] * b["total"]
-    return n, max(-1.0, min(1.0, covariance / (spread_a * spread_b) ** 0.5))
+    return n, max(-1.0, min(1.0, covariance / math.sqrt(spread_a * spread_b)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gatecast.functions.metrics import ACCURACY, metrics
 from gatecast.functions.numbers import is_finite, round_down
 from gatecast.operators.bootstrap import block_totals, percentile_interval, resampled_sums
-from gatecast.operators.frames import local_table, stack
+from gatecast.operators.frames import local_table, name_of, one_row_each, stack
 from gatecast.operators.profile import approximate_quantiles, period_name
 from gatecast.operators.ranks import running_counts, value_at_rank
 from gatecast.storage.shared import checkpoint
@@ -53,7 +53,7 @@ def compare_predictions(
 ) -> DataFrame:
     """One row of metrics for each prediction column, with the column's name under ``name``."""
     each = (F.struct(F.lit(p).alias(name), *metrics(measures, "label", p)) for p in predictions)
-    return scored.agg(F.array(*each).alias("each")).select(F.inline("each"))
+    return one_row_each(scored, each)
 
 
 def error_totals(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -69,7 +69,7 @@ def error_totals(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def error_by_segment(totals: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
     """From ``error_totals``: ``n``, ``rmse``, ``mae`` and ``bias`` of each dimension's segments."""
-    segments = {name: segment.cast("string") for name, segment in dimensions.items()}
+    segments = (segment.cast("string") for segment in dimensions.values())
     n = F.sum("n")
     return (
         totals.select("*", stack(segments, "dimension", "segment"))
@@ -80,6 +80,7 @@ def error_by_segment(totals: DataFrame, dimensions: Mapping[str, Column]) -> Dat
             (F.sum("absolute") / n).alias("mae"),
             (F.sum("signed") / n).alias("bias"),
         )
+        .withColumn("dimension", name_of("dimension", dimensions))
     )
 
 

@@ -30,19 +30,43 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def stack(values: Mapping[str, Column], name: str, value: str) -> Column:
-    """A generator of one row per entry of ``values``, so that one scan serves them all."""
-    entries = (F.struct(F.lit(k).alias(name), v.alias(value)) for k, v in values.items())
-    return F.inline(F.array(*entries))
+def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for expressions that are costly, such as parsing.
+
+    Spark would copy them into every later filter that mentions them. It cannot push a filter
+    through a generator, so here a generator of one row computes them.
+    """
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(computed)))
 
 
-def with_every(summary: DataFrame, name: str, values: Sequence[str], counts: Sequence[str]):
-    """Give ``summary``, which has one row per ``name``, a row for each of ``values``.
+def stack(columns: Iterable[Column], position: str, value: str) -> Column:
+    """A generator of one row for each of ``columns``, so that one scan serves them all.
 
-    An added row has 0 in the ``counts`` columns and null in the others.
+    Positions group faster than names, so name them afterwards, with ``name_of`` or ``with_every``.
     """
-    wanted = local_table(summary.sparkSession, ([value] for value in values), f"{name} string")
-    return wanted.join(summary, name, "left").fillna(0, list(counts)).select(summary.columns)
+    return F.posexplode(F.array(*columns)).alias(position, value)
+
+
+def name_of(position: str, names: Iterable[str]) -> Column:
+    return F.get(F.lit(list(names)), position).alias(position)
+
+
+def with_every(
+    summary: DataFrame, position: str, names: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """Name the rows of a summary by ``position``, and add those that it lacks, with no counts."""
+    positions = summary.sparkSession.range(len(names), numPartitions=1)
+    wanted = positions.select(F.col("id").cast("int").alias(position))
+    complete = wanted.join(summary, position, "left").fillna(0, list(counts))
+    return complete.withColumn(position, name_of(position, names))
+
+
+def one_row_each(rows: DataFrame, structs: Iterable[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Compute several structs of aggregates side by side, and give each a row of its own."""
+    together = rows.groupBy(*by).agg(F.array(*structs).alias("_each"))
+    return together.select(*by, F.inline("_each"))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -4,9 +4,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gatecast.dictionary import FORBIDDEN
 from gatecast.functions.numbers import finite, parse_number
+from gatecast.operators.frames import evaluate_once
 
 MODEL_LABEL = "delay_output_var"
 
@@ -33,12 +35,10 @@ _UNUSED_NAMES = tuple(name for names in UNUSED.values() for name in names)
 
 def cast_numeric(rows: DataFrame, casts: Mapping[str, str] = CASTS) -> DataFrame:
     """Add a double column for each entry of ``casts``. Text that is no number becomes null."""
-    types = dict(rows.dtypes)
-
-    def as_double(name: str):
-        return parse_number(F.col(name)) if types[name] == "string" else F.col(name).cast("double")
-
-    return rows.withColumns({target: as_double(source) for target, source in casts.items()})
+    if all(rows.schema[source].dataType != StringType() for source in casts.values()):
+        return rows.withColumns({name: F.col(c).cast("double") for name, c in casts.items()})
+    parsed = {name: parse_number(F.col(c).cast("string")) for name, c in casts.items()}
+    return evaluate_once(rows, parsed)
 
 
 def drop_forbidden(rows: DataFrame, columns: Sequence[str] = FORBIDDEN) -> DataFrame:

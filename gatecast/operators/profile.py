@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from gatecast.functions.numbers import finite
-from gatecast.operators.frames import stack, with_every
+from gatecast.operators.frames import name_of, one_row_each, stack, with_every
 from gatecast.operators.ranks import quantile, running_counts
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -28,9 +28,14 @@ def period_name(period: Column, is_total: Column) -> Column:
     return F.when(is_total, "all").otherwise(F.coalesce(period.cast("string"), F.lit("unknown")))
 
 
-def preview(rows: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows. A distributed table has no order of its own, so name one."""
-    return rows.orderBy(*order_by).limit(n)
+def preview(rows: DataFrame, order_by: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows. A distributed table has no order of its own, so name a column.
+
+    That column is read first. The others are then read only where it is low enough.
+    """
+    first = rows.select(order_by).orderBy(order_by).limit(n)
+    (last,) = first.agg(F.max(order_by)).first()
+    return rows.where(F.isnull(order_by) | (F.col(order_by) <= last)).orderBy(order_by).limit(n)
 
 
 def table_profile(rows: DataFrame) -> DataFrame:
@@ -45,13 +50,13 @@ def table_profile(rows: DataFrame) -> DataFrame:
         )
         for place, (name, data_type) in enumerate(rows.dtypes, 1)
     )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return one_row_each(rows, columns)
 
 
 def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact, interpolated quartiles of each column."""
     columns = numeric_columns(rows) if columns is None else columns
-    values = rows.select(stack({c: finite(F.col(c)) for c in columns}, "column_name", "value"))
+    values = rows.select(stack((finite(F.col(c)) for c in columns), "column_name", "value"))
     histogram = values.dropna().groupBy("column_name", "value").agg(F.count("*").alias("n"))
     value, n = F.col("value"), F.sum("n")
     total, squares = F.sum(value * F.col("n")), F.sum(value * value * F.col("n"))
@@ -91,8 +96,7 @@ def describe_by(
         )
         for column in columns
     )
-    by_group = rows.groupBy(group).agg(F.array(*summaries).alias("columns"))
-    return by_group.select(group, F.inline("columns"))
+    return one_row_each(rows, summaries, [group])
 
 
 def distinct_counts(rows: DataFrame, period: str, categories: Mapping[str, Column]) -> DataFrame:
@@ -110,12 +114,9 @@ def distinct_counts(rows: DataFrame, period: str, categories: Mapping[str, Colum
             F.hll_sketch_agg(hashed, _SKETCH_BITS).alias("sketch"),
         )
 
-    sketches = F.array(*(sketch(name, value) for name, value in categories.items()))
-    periods = F.array(period_name(F.col(period), F.lit(False)), F.lit("all"))
-    by_period = rows.groupBy(period).agg(sketches.alias("sketches"))
-    found = by_period.select(F.explode(periods).alias("period"), "sketches").select(
-        "period", F.inline("sketches")
-    )
+    by_period = one_row_each(rows, (sketch(*category) for category in categories.items()), [period])
+    own_and_all = F.explode(F.array(period_name(F.col(period), F.lit(False)), F.lit("all")))
+    found = by_period.select(own_and_all.alias("period"), "category", "n", "sketch")
     # These rows keep the totals in the result when the table is empty.
     seeds = rows.sparkSession.range(1).select(
         F.lit("all").alias("period"),
@@ -132,18 +133,18 @@ def distinct_counts(rows: DataFrame, period: str, categories: Mapping[str, Colum
 
 def mean_by_level(rows: DataFrame, dimensions: Mapping[str, Column], value: str) -> DataFrame:
     """For each ``level`` of each ``dimension``: ``n``, the ``mean`` and the sample ``sd``."""
-    levels = rows.where(F.col(value).isNotNull()).select(
-        value, stack(dimensions, "dimension", "level")
-    )
-    return levels.groupBy("dimension", "level").agg(
+    spread = stack(dimensions.values(), "dimension", "level")
+    levels = rows.where(F.col(value).isNotNull()).select(value, spread)
+    means = levels.groupBy("dimension", "level").agg(
         F.count("*").alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("sd")
     )
+    return means.withColumn("dimension", name_of("dimension", dimensions))
 
 
 def drift(history: DataFrame, live: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ``feature``, both sides' counts and means, and their Kolmogorov-Smirnov distance."""
     sides = ("history", "live")
-    values = stack({c: finite(F.col(c)) for c in columns}, "feature", "value")
+    values = stack((finite(F.col(c)) for c in columns), "feature", "value")
     both = history.select(F.lit("history").alias("side"), values).union(
         live.select(F.lit("live").alias("side"), values)
     )

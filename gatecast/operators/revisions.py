@@ -9,6 +9,9 @@ from gatecast.operators.joins import latest_per_key
 # A later revision wins, and among those of one instant the one with the greater id.
 VERSION = ("revised_ts", "revision_id")
 
+# The fates, in `before_and_after`, of the records that make up the table at each stage.
+STAGES = {"before": ("unchanged", "superseded"), "after": ("unchanged", "revised")}
+
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """Each flight's latest revision, whatever the order and repetition of their delivery."""
@@ -16,10 +19,7 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def before_and_after(flights: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The records of the table as given and as revised, each once, with its ``fate``.
-
-    ``unchanged`` records are in both, ``superseded`` ones only before, ``revised`` ones only after.
-    """
+    """The records of the table as given and as revised, each once, with its ``fate``."""
     revised_ids = revisions.select(KEY, F.lit("superseded").alias("fate")).distinct()
     given = flights.join(revised_ids, KEY, "left").fillna({"fate": "unchanged"})
     winners = winning_revisions(revisions.select(*flights.columns, *VERSION, "withdrawn"))

@@ -11,6 +11,7 @@ from gatecast.functions.hashing import random_bits
 from gatecast.functions.numbers import is_finite, round_down
 from gatecast.operators.bootstrap import block_totals, percentile_interval, resampled_sums
 from gatecast.operators.frames import local_table
+from gatecast.storage.shared import checkpoint
 
 _SAMPLE_SEED = 12348
 
@@ -61,8 +62,9 @@ def trend_band(rows: DataFrame, x: str, y: str, key: str, band: Band = Band()) -
 
 def scatter_density(rows: DataFrame, x: str, y: str, x_step: int, y_step: int) -> DataFrame:
     """The number ``n`` of points in each cell, named by its corner ``x_from``, ``y_from``."""
-    corner = round_down(F.col(x), x_step).alias("x_from"), round_down(F.col(y), y_step).alias("y_from")
-    return points(rows, x, y).groupBy(*corner).agg(F.count("*").alias("n"))
+    x_from = round_down(F.col(x), x_step).alias("x_from")
+    y_from = round_down(F.col(y), y_step).alias("y_from")
+    return points(rows, x, y).groupBy(x_from, y_from).agg(F.count("*").alias("n"))
 
 
 def uniform_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
@@ -73,10 +75,11 @@ def uniform_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """
     position = random_bits(F.col(key), _SAMPLE_SEED) / 2.0**64 + 0.5
     reach = (size + 10 * math.sqrt(size) + 50) / max(rows.count(), 1)
-    while reach < 1 and rows.where(position < reach).count() < size:
+    while True:
+        sample = checkpoint(rows.where(position <= reach).orderBy(position, key).limit(size))
+        if reach >= 1 or sample.count() == size:
+            return sample
         reach *= 2
-    near = rows.where(position < reach) if reach < 1 else rows
-    return near.orderBy(position, key).limit(size)
 
 
 def _lines(sums: np.ndarray, grid: np.ndarray) -> np.ndarray:

@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.dictionary import KEY, LABEL
-from gatecast.functions.metrics import metrics
+from gatecast.models.baselines import compare_with_baselines
 from gatecast.models.features import AIRPORTS, NUMERIC
-from gatecast.models.linear import Linear, linear_fitter, predict
+from gatecast.models.linear import Linear, linear_fitter
 from gatecast.operators import evaluation, profile
 from gatecast.operators.frames import local_table
-from gatecast.operators.joins import lookup
 from gatecast.operators.split import trains
 from gatecast.plans import inputs
 from gatecast.sources.tables import read_table
-from gatecast.storage.shared import checkpoint
 
 BAND_MINUTES = 15
 WORST_PER_ORIGIN = 10
@@ -34,39 +32,17 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard model's test error beside those of three rules that need no model.
-
-    ``train_mean`` always predicts the mean delay, ``carry_over`` the departure delay, and
-    ``route_carry_over`` adds to that what flights on the route usually lose or make up.
-    """
-    train = inputs.training(spark, data_dir).where(NUMERIC.complete())
-    delay, left_late = F.col(LABEL).cast("double"), F.col("dep_delay").cast("double")
-    n, lost = F.count("*").alias("n"), F.sum(delay - left_late).alias("lost")
-    routes = checkpoint(train.groupBy("origin", "dest").agg(n, lost, F.sum(delay).alias("delay")))
-    mean_delay, mean_lost = routes.agg(*(F.sum(c) / F.sum("n") for c in ("delay", "lost"))).first()
-    usual = routes.select("origin", "dest", (F.col("lost") / F.col("n")).alias("usually_lost"))
-
-    test = inputs.held_out(spark, data_dir).where(NUMERIC.complete())
-    test = predict(test, {"linear": inputs.ridge_model(spark, data_dir)})
-    methods = {
-        "train_mean": F.lit(mean_delay).cast("double"),
-        "carry_over": left_late,
-        "route_carry_over": left_late + F.coalesce("usually_lost", F.lit(mean_lost)),
-        "linear": F.col("linear"),
-    }
-    scored = lookup(test, usual, ["origin", "dest"], "left").withColumns(methods)
-    each = (
-        F.struct(F.lit(method).alias("method"), n, *metrics(["rmse", "mae"], LABEL, method))
-        for method in methods
-    )
-    return scored.agg(F.array(*each).alias("each")).select(F.inline("each"))
+    """The standard model's test error beside those of three rules that need no model."""
+    train, test = inputs.training(spark, data_dir), inputs.held_out(spark, data_dir)
+    return compare_with_baselines(train, test)
 
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard model's test error and bias by carrier, origin, area and year, and overall."""
     scored = inputs.ridge_holdout(spark, data_dir)
     totals = evaluation.error_totals(scored, ["unique_carrier", "origin", "flight_year"])
-    areas = read_table(spark, data_dir, "airports").select(F.col("airport_code").alias("origin"), "area")
+    airports = read_table(spark, data_dir, "airports")
+    areas = airports.select(F.col("airport_code").alias("origin"), "area")
     dimensions = {
         "carrier": F.col("unique_carrier"),
         "origin": F.col("origin"),

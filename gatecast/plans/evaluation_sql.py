@@ -19,7 +19,9 @@ CARRY_OVER_ACCURACY = f"""
 _METHODS = {
     "train_mean": "(SELECT avg(arr_delay) FROM train)",
     "carry_over": "dep_delay",
-    "route_carry_over": "dep_delay + coalesce(lost, (SELECT avg(arr_delay - dep_delay) FROM train))",
+    "route_carry_over": (
+        "dep_delay + coalesce(lost, (SELECT avg(arr_delay - dep_delay) FROM train))"
+    ),
     "linear": "(SELECT intercept + b1 * dep_delay + b2 * taxi_out FROM model)",
 }
 

@@ -40,7 +40,7 @@ def exploration_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five flights that were loaded first."""
-    return profile.preview(allowed_columns(spark, data_dir), [KEY])
+    return profile.preview(allowed_columns(spark, data_dir), KEY)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_by_year_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, gaps, means and estimated quantiles of the label, the features and distance."""
-    columns, shares = (LABEL, "dep_delay", "taxi_out", "distance"), {**profile.QUARTILES, "p99": 0.99}
+    columns = (LABEL, "dep_delay", "taxi_out", "distance")
+    shares = {**profile.QUARTILES, "p99": 0.99}
     return profile.describe_by(allowed_columns(spark, data_dir), "flight_year", columns, shares)
 
 

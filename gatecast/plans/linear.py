@@ -14,9 +14,11 @@ from gatecast.models.tuning import GRID
 from gatecast.models.wide import fit_wide
 from gatecast.operators.evaluation import score
 from gatecast.operators.frames import local_table
-from gatecast.operators.revisions import before_and_after
+from gatecast.operators.revisions import STAGES, before_and_after
 from gatecast.plans import inputs
 from gatecast.sources.tables import read_table
+from gatecast.storage.models import ModelStore
+from gatecast.storage.shared import output_folder
 
 LASSO_STRENGTHS = (10.0, 3.0, 1.0, 0.1, 0.01)
 LEARNING_SHARES = (7, 14, 35, 70)
@@ -42,15 +44,17 @@ def mllib_ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, zip(["intercept", *NUMERIC.numeric], values, strict=True), _TERMS_DDL)
 
 
-def airport_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport model's coefficients by name: the minutes that each origin and dest adds."""
+def airport_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the airport model with its numbering, and list the minutes that each airport adds."""
     model = Linear().fit(inputs.training(spark, data_dir), AIRPORTS)
+    ModelStore(spark, output_folder(spark, out_dir, "airport-model")).save(model)
     return local_table(spark, model.terms(), _TERMS_DDL)
 
 
-def linear_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation error of the eight settings of the linear model, and which one wins."""
+def linear_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The validation error of the eight linear settings. The winner is refitted and saved."""
     search = tuning.grid_search(inputs.training(spark, data_dir), NUMERIC)
+    ModelStore(spark, output_folder(spark, out_dir, "tuned-model")).save(search.model)
     ddl = f"{_SETTING_DDL}, n bigint, rmse double, is_best boolean"
     return local_table(spark, _per_setting(search.errors, search.best), ddl)
 
@@ -110,8 +114,8 @@ def robust_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = predict(test, {"prediction": fit.model})
     errors = scored.agg(F.count("*"), *metrics(["rmse", "mae"], LABEL)).first()
     row = (fit.n, *(value for _, value in fit.model.terms()), fit.mean_loss, *errors)
-    ddl = f"n_train bigint, {_COEFFICIENTS_DDL}, mean_loss double, n bigint, rmse double, mae double"
-    return local_table(spark, [row], ddl)
+    ddl = f"n_train bigint, {_COEFFICIENTS_DDL}, mean_loss double"
+    return local_table(spark, [row], f"{ddl}, n bigint, rmse double, mae double")
 
 
 def per_origin_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +134,7 @@ def refit_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     records = before_and_after(flights, read_table(spark, data_dir, "flight_revisions"))
     fitter = linear_fitter(records, NUMERIC, F.col("fate"))
     rows = []
-    for stage, fates in ("before", ["unchanged", "superseded"]), ("after", ["unchanged", "revised"]):
+    for stage, fates in STAGES.items():
         model = fitter.fit(Linear(), fates)
         rows.append((stage, fitter.error(model, fates).n, *(value for _, value in model.terms())))
     return local_table(spark, rows, f"stage string, n bigint, {_COEFFICIENTS_DDL}")

@@ -24,7 +24,7 @@ def csv_read_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV record's label and two features as numbers, null where the text is none."""
-    text = inputs.csv_lines(spark, data_dir).text(list(prepare.CASTS.values()))
+    text = inputs.csv_lines(spark, data_dir).text()
     return prepare.cast_numeric(text).select("line_id", *prepare.CASTS)
 
 

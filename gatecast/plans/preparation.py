@@ -88,11 +88,9 @@ def one_hot_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the vector of departure delay and taxi-out time, where all are present."""
     rows = inputs.labelled(spark, data_dir)
-    return (
-        encoding.fit_encoder(rows, NUMERIC)
-        .transform(rows)
-        .select(KEY, F.col(LABEL).cast("double").alias("label"), vector_to_array(F.col(VECTOR)).alias(VECTOR))
-    )
+    vectors = encoding.fit_encoder(rows, NUMERIC).transform(rows)
+    label = F.col(LABEL).cast("double").alias("label")
+    return vectors.select(KEY, label, vector_to_array(F.col(VECTOR)).alias(VECTOR))
 
 
 def assemble_airport_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,10 @@ def boosted_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     search = trees.boosted_search(inputs.training(spark, data_dir), NUMERIC, BOOSTED_GRID)
     scored = score(search.model, inputs.held_out(spark, data_dir), LABEL)
     (mae,) = scored.agg(*metrics(["mae"])).first()
-    rows = (
-        (learner.max_depth, learner.max_bins, *error, i == search.best, mae if i == search.best else None)
-        for i, (learner, error) in enumerate(zip(BOOSTED_GRID, search.errors, strict=True))
-    )
+    rows = []
+    for position, (learner, error) in enumerate(zip(BOOSTED_GRID, search.errors, strict=True)):
+        verdict = (True, mae) if position == search.best else (False, None)
+        rows.append((learner.max_depth, learner.max_bins, *error, *verdict))
     ddl = "max_depth int, max_bins int, n_valid bigint, valid_rmse double, is_best boolean"
     return local_table(spark, rows, f"{ddl}, test_mae double")
 

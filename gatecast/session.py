@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(name: str = "gatecast") -> SparkSession:
     """Return a session that takes its master and its sizing from ``spark-submit``."""
-    return SparkSession.builder.appName(name).getOrCreate()
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return builder.appName(name).getOrCreate()
 
 
 @contextmanager

@@ -11,13 +11,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.dictionary import FIELDS, HEADER, NAMES, Field
+from gatecast.dictionary import FIELDS, HEADER, Field
 from gatecast.functions.numbers import parse_integer, parse_number
-from gatecast.sources.tables import FILES_PER_BATCH, SCHEMAS, watched_path
+from gatecast.operators.frames import evaluate_once, name_of
+from gatecast.sources.tables import FILES_PER_BATCH, SCHEMAS, file_stream, watched_path
 
 MISSING = "NA"
 
-_BY_NAME = {field.name: field for field in FIELDS}
+_SPLIT = "_fields"
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
 
@@ -69,8 +70,7 @@ class CsvLines:
         files_per_batch: int = FILES_PER_BATCH,
     ) -> "CsvLines":
         """Stream the CSV files, or the parts of an archive, that arrive at ``path``."""
-        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        watched = watched_path(spark, path)
+        reader, watched = file_stream(spark, files_per_batch), watched_path(spark, path)
         if _is_archive(path):
             return cls(reader.schema(SCHEMAS["flight_lines"]).parquet(watched).drop("line_no"))
         return cls(_named_lines(reader.text(watched)), header)
@@ -86,13 +86,21 @@ class CsvLines:
     def records(self) -> "CsvLines":
         return replace(self, lines=self.lines.where(self.is_record()))
 
-    def text(self, names: Sequence[str] = NAMES) -> DataFrame:
-        """One row per record, with the named fields as text; null if empty or absent."""
-        return self.records()._select([self._text(_BY_NAME[n]).alias(n) for n in names])
+    def require(self, names: Sequence[str]) -> "CsvLines":
+        """Fail early, and clearly, if the header lacks one of the named fields."""
+        absent = [f.header for f in FIELDS if f.name in names and f.header not in self.columns]
+        if absent:
+            raise ValueError(f"The CSV header has no column {', '.join(absent)}: {self.header}")
+        return self
+
+    def text(self) -> DataFrame:
+        """One row per record, with the header's fields as text; null if empty or absent."""
+        texts = {field.name: F.when(text != "", text) for field, text in self._fields()}
+        return self.records()._split().withColumns(texts).drop(_SPLIT)
 
     def typed(self) -> DataFrame:
-        """One row per record, with all fields typed; null if missing or unreadable."""
-        return self.records()._select([self._typed(field).alias(field.name) for field in FIELDS])
+        """One row per record, with the header's fields typed; null if missing or unreadable."""
+        return self.records()._split().withColumns(self._typed()).drop(_SPLIT)
 
     def checked(self) -> DataFrame:
         """One row per line, with its typed fields and a ``verdict``.
@@ -100,21 +108,19 @@ class CsvLines:
         The verdict is the first that applies of ``skipped`` (not a record), ``bad_shape`` (too
         few or too many fields), ``bad_number`` (an unreadable integer) and ``loaded``.
         """
-        rows = self._select(
-            ["fields", *(self._typed(field).alias(field.name) for field in FIELDS)]
+        # A loop over arrays keeps the generated code short enough for the JVM to compile it.
+        numbers = [(F.col(f.name), text) for f, text in self._fields() if f.type == "int"]
+        unreadable = F.zip_with(
+            *(F.array(*side) for side in zip(*numbers, strict=True)),
+            lambda number, text: number.isNull() & ~text.isin("", MISSING),
         )
-        unreadable = [
-            F.col(field.name).isNull() & (self._text(field) != MISSING)
-            for field in FIELDS
-            if field.type == "int"
-        ]
         verdict = (
             F.when(~self.is_record(), "skipped")
-            .when(F.size("fields") != len(self.columns), "bad_shape")
-            .when(F.greatest(*unreadable), "bad_number")
+            .when(F.size(_SPLIT) != len(self.columns), "bad_shape")
+            .when(F.array_contains(unreadable, True), "bad_number")
             .otherwise("loaded")
         )
-        return rows.withColumn("verdict", verdict).drop("fields")
+        return self._split().withColumns(self._typed()).withColumn("verdict", verdict).drop(_SPLIT)
 
     def infer_types(self) -> DataFrame:
         """For each column, the narrowest type that holds all of its values.
@@ -137,32 +143,34 @@ class CsvLines:
             .when(parse_number(text).isNotNull(), 2)
             .otherwise(3)
         )
-        widest = values.union(blanks).groupBy("position").agg(
-            F.max(width).alias("width"), F.bool_or(text == MISSING).alias("has_missing")
+        widest = (
+            values.union(blanks)
+            .groupBy("position")
+            .agg(F.max(width).alias("width"), F.bool_or(text == MISSING).alias("has_missing"))
         )
-        narrowest = F.coalesce(F.get(F.lit(list(_TYPES_BY_WIDTH)), "width"), F.lit("string"))
+        narrowest = F.coalesce(name_of("width", _TYPES_BY_WIDTH), F.lit("string"))
         return widest.select(
-            F.get(F.lit(self.columns), "position").alias("column_name"),
+            name_of("position", self.columns).alias("column_name"),
             (F.col("position") + 1).alias("column_no"),
             F.when(F.col("has_missing"), "string").otherwise(narrowest).alias("type_as_read"),
             narrowest.alias("type_with_na"),
         )
 
-    def _select(self, columns: Sequence[Column | str]) -> DataFrame:
-        # A filter cannot be pushed through a generator, so each line is split once, and not again
-        # for every field that a later filter mentions.
-        fields = F.explode(F.array(F.split("line", ","))).alias("fields")
-        return self.lines.select("*", fields).select(*self.lines.columns, *columns)
-
-    def _text(self, field: Field) -> Column:
-        if field.header not in self.columns:
-            raise ValueError(f"The CSV header has no column {field.header}: {self.header}")
-        text = F.get("fields", self.columns.index(field.header))
-        return F.when(text != "", text)
-
-    def _typed(self, field: Field) -> Column:
-        text = self._text(field)
-        return parse_integer(text) if field.type == "int" else F.when(text != MISSING, text)
+    def _split(self) -> DataFrame:
+        return evaluate_once(self.lines, {_SPLIT: F.split("line", ",")})
+
+    def _fields(self) -> list[tuple[Field, Column]]:
+        """The dictionary's fields that the header has, each with its text in a split line."""
+        present = (field for field in FIELDS if field.header in self.columns)
+        return [(field, F.get(_SPLIT, self.columns.index(field.header))) for field in present]
+
+    def _typed(self) -> dict[str, Column]:
+        def parse(field: Field, text: Column) -> Column:
+            if field.type == "int":
+                return parse_integer(text)
+            return F.when(~text.isin("", MISSING), text)
+
+        return {field.name: parse(field, text) for field, text in self._fields()}
 
 
 def _is_archive(path: str) -> bool:

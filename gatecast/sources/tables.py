@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from gatecast.dictionary import FIELDS_DDL
 from gatecast.storage import files
@@ -43,10 +44,15 @@ def read_feed(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read one of the tables as a stream, which picks up files as they are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
     return reader.parquet(watched_path(spark, table_path(data_dir, name)))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """By default Spark would ignore a late file that is dated a week before the newest one."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watched_path(spark: SparkSession, path: str) -> str:
     """A stream cannot watch a single file, but it can watch a pattern that matches only that."""
     return re.sub(r"([^/]+)$", r"{\1}", path) if files.is_file(spark, path) else path

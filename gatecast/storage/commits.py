@@ -63,10 +63,15 @@ class CommitLog:
         first = number if supersede_from is None else supersede_from
         part = Part(number, uuid.uuid4().hex[:12], first)
         yield part
-        files.create(self.spark, f"{self.path}/{_MARKERS}/{part.id}-{part.first}")
-
-    def obsolete_folders(self) -> list[str]:
-        """Superseded and abandoned folders, which may be removed while no job uses the path."""
-        folders = (f"{self.path}/{name}" for name in files.list_names(self.spark, self.path))
-        keep = {self.folder(part) for part in self.current()}
-        return [f for f in folders if f.startswith(f"{self.path}/{PART}=") and f not in keep]
+        files.create(self.spark, self._marker(part))
+
+    def obsolete_paths(self) -> list[str]:
+        """Superseded and abandoned output, which may be removed while no job uses this path."""
+        current = self.current()
+        names = files.list_names(self.spark, self.path)
+        folders = {f"{self.path}/{name}" for name in names if name.startswith(f"{PART}=")}
+        folders -= set(map(self.folder, current))
+        return [*(self._marker(p) for p in self.history() if p not in current), *sorted(folders)]
+
+    def _marker(self, part: Part) -> str:
+        return f"{self.path}/{_MARKERS}/{part.id}-{part.first}"

@@ -18,7 +18,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The JVM prints the paths as `{a,b}`, since fetching them one by one takes two calls for each.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = "," + apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(listing.split(f",{system.makeQualified(location).toString()}/")[1:])
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:

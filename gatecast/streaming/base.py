@@ -77,10 +77,9 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     Streaming de-duplication shuffles every copy to one task, so tasks first drop the copies that
     they see side by side. That keeps a message that is redelivered in a loop from piling up.
     """
-    key = KEY
 
     def drop_nearby_copies(batches):
         for batch in batches:
-            yield batch.take(np.unique(batch.column(key).to_numpy(), return_index=True)[1])
+            yield batch.take(np.unique(batch.column(KEY).to_numpy(), return_index=True)[1])
 
-    return messages.mapInArrow(drop_nearby_copies, messages.schema).dropDuplicates([key])
+    return messages.mapInArrow(drop_nearby_copies, messages.schema).dropDuplicates([KEY])

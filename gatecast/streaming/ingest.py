@@ -11,6 +11,6 @@ class CsvToModelTable(AppendJob):
     """Appends a row for each line with a readable label. The checkpoint lists the files taken."""
 
     def start(self, csv: CsvLines) -> StreamingQuery:
-        table = finite_model_table(csv.text(["origin", "dest", *CASTS.values()]))
+        table = finite_model_table(csv.require(["origin", "dest", *CASTS.values()]).text())
         provenance = [column for column in csv.lines.columns if column != "line"]
         return self._start(table.select(*provenance, "origin", "dest", *CASTS))

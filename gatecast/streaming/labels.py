@@ -24,10 +24,13 @@ def per_flight(
     departed = departures.select(KEY, F.struct(*fields).alias("departure"))
     messages = departed.unionByName(arrivals, allowMissingColumns=True)
     flights = messages.groupBy(KEY).agg(F.max("departure").alias("departure"), outcome)
-    return flights.where(F.col("departure").isNotNull()).select("*", "departure.*").drop("departure")
+    flights = flights.where(F.col("departure").isNotNull())
+    return flights.select("*", "departure.*").drop("departure")
 
 
-def with_latest_label(departures: DataFrame, fields: Sequence[str], arrivals: DataFrame):
+def with_latest_label(
+    departures: DataFrame, fields: Sequence[str], arrivals: DataFrame
+) -> DataFrame:
     """Departed flights with the label, maybe null, and the ``message_id`` of their last message."""
     message = F.struct("sent_ts", "message_id", LABEL).alias("last")
     flights = per_flight(
@@ -57,10 +60,9 @@ class OverdueLabels(UpsertJob):
         timed = departures.where(F.col("takeoff_ts").isNotNull())
         first = F.min("sent_ts").alias("first_sent_ts")
         flights = per_flight(timed, ["takeoff_ts"], arrivals.select(KEY, "sent_ts"), first)
-        status = F.when(F.col("first_sent_ts").isNull(), "missing").when(
-            self._past_due(F.col("first_sent_ts")), "late"
-        )
-        return self._start(flights.select(KEY, "takeoff_ts", "first_sent_ts", status.alias("status")))
+        sent = F.col("first_sent_ts")
+        status = F.when(sent.isNull(), "missing").when(self._past_due(sent), "late")
+        return self._start(flights.select(KEY, "takeoff_ts", sent, status.alias("status")))
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """The overdue flights. Given ``as_of``, those that still have time then are left out."""

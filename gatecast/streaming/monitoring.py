@@ -44,7 +44,8 @@ class UnknownAirports(UpsertJob):
         """The known codes are taken from ``flights`` at the first start, and kept with the job."""
         numbering = Table(self.spark, f"{self.path}/numbering")
         if not numbering.exists():
-            numbering.replace(number_codes(flights.where(AIRPORTS.labelled()), AIRPORTS.categorical))
+            history = flights.where(AIRPORTS.labelled())
+            numbering.replace(number_codes(history, AIRPORTS.categorical))
 
         unknown = []
         departures = departures.select(KEY, "takeoff_ts", *AIRPORTS.categorical)
@@ -81,7 +82,9 @@ class DailyAccuracy(UpsertJob):
     def forecasts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/forecasts", [*self.key, KEY], self.key)
 
-    def start(self, departures: DataFrame, arrivals: DataFrame, model: Transformer):
+    def start(
+        self, departures: DataFrame, arrivals: DataFrame, model: Transformer
+    ) -> StreamingQuery:
         timed = departures.where(F.col("takeoff_ts").isNotNull())
         scored = model.transform(timed).withColumn("takeoff_date", utc_date(F.col("takeoff_ts")))
         flights = with_latest_label(scored, ["takeoff_date", "prediction"], arrivals)

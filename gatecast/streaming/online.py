@@ -18,8 +18,9 @@ class OnlineFit(UpsertJob):
     key = ("unique_carrier",)
 
     def start(self, flights: DataFrame, features: Features = NUMERIC) -> StreamingQuery:
-        ridge, sums, model = ridge_columns(features), F.col("sums"), F.col("model")
-        carriers = flights.where(features.complete()).groupBy(*self.key)
-        fitted = carriers.agg(ridge.sums().alias("sums")).withColumn("model", ridge.fit(sums))
-        error = ridge.rmse(model, sums).alias("rmse")
-        return self._start(fitted.select(*self.key, "sums.n", "model.*", error))
+        ridge, moments, model = ridge_columns(features), F.col("moments"), F.col("model")
+        by_carrier = flights.where(features.complete()).groupBy(*self.key)
+        carriers = by_carrier.agg(ridge.moments().alias("moments"))
+        fitted = carriers.withColumn("model", ridge.fit(moments))
+        error = ridge.rmse(model, moments).alias("rmse")
+        return self._start(fitted.select(*self.key, "moments.n", "model.*", error))

@@ -117,3 +117,8 @@ def _coordinate_descent(gram: np.ndarray, target: np.ndarray, strength: float) -
         if np.abs(effects - before).max() < 1e-10:
             return effects
     raise AssertionError("coordinate descent did not converge")
+
+
+def mae_of_the_mean(rows: pd.DataFrame, features: Features, labels: pd.Series) -> float:
+    """The error, on ``labels``, of always predicting the mean of the training rows."""
+    return (labels - complete(rows[rows.outer < 70], features)[features.label].mean()).abs().mean()

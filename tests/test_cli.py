@@ -35,8 +35,9 @@ def test_loading_and_revising(spark, awkward_dir, tmp_path, capsys):
     main(["ingest", f"{tmp_path}/files", f"{awkward_dir}/flight_lines.parquet"])
     assert "bare.csv" in capsys.readouterr().out
     flights, revisions = (f"{awkward_dir}/{t}.parquet" for t in ("flights", "flight_revisions"))
-    main(["revise", f"{tmp_path}/store", "--flights", flights, "--revisions", revisions, "--compact"])
-    assert FlightStore(spark, f"{tmp_path}/store").read().dropna(subset="revision_id").count() > 0
+    store = f"{tmp_path}/store"
+    main(["revise", store, "--flights", flights, "--revisions", revisions, "--compact"])
+    assert FlightStore(spark, store).read().dropna(subset="revision_id").count() > 0
 
 
 def test_a_report_can_be_saved(spark, awkward_dir, tmp_path):

@@ -4,7 +4,6 @@ import gzip
 import random
 from pathlib import Path
 
-import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from gatecast.jobs.exploration import run_exploration_job
 from gatecast.jobs.ingest import LoadedFiles
 from gatecast.models.features import AIRPORTS, NUMERIC
 from gatecast.models.tuning import GRID
-from gatecast.plans import experiments, inputs
+from gatecast.plans import experiments
 from gatecast.sources.csv import MISSING, CsvLines, read_csv
 from gatecast.storage.models import ModelStore
 from gatecast.storage.tables import Table
@@ -45,10 +44,12 @@ def parsed_lines(data_dir: str) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def awkward_files(awkward_dir, tmp_path_factory) -> str:
     """The awkward lines as files: plain, with Windows line ends and a byte-order mark, gzipped."""
-    folder, lines = tmp_path_factory.mktemp("files"), brute_force.read(awkward_dir, "flight_lines").line
+    folder = tmp_path_factory.mktemp("files")
+    lines = brute_force.read(awkward_dir, "flight_lines").line
     write_csv(folder / "plain.csv", *lines[0::3])
     (folder / "windows.csv").write_bytes("\r\n".join([HEADER, *lines[1::3]]).encode("utf-8-sig"))
-    (folder / "packed.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, *lines[2::3]]).encode()))
+    packed = gzip.compress("\n".join([HEADER, *lines[2::3]]).encode())
+    (folder / "packed.csv.gz").write_bytes(packed)
     return str(folder)
 
 
@@ -71,8 +72,8 @@ def test_one_odd_value_decides_a_type(spark, tmp_path):
 
 
 def test_files_give_what_their_archive_gives(spark, awkward_dir, awkward_files):
-    archive = inputs.lines_path(awkward_dir)
-    from_files, from_archive = (run_delay_job(spark, p, 1, True).first() for p in (awkward_files, archive))
+    from_files = run_delay_job(spark, awkward_files, 1, use_airports=True).first()
+    from_archive = experiments.delay_job_linear_airports(spark, awkward_dir).first()
     assert tuple(from_files) == pytest.approx(tuple(from_archive), rel=1e-9)
 
 
@@ -125,7 +126,7 @@ def test_tree_jobs_score_the_test_lines_better_than_the_mean(spark, data_dir, jo
     found = job(spark, data_dir).first()
     assert found.n == len(labels)
     assert found.r2 == pytest.approx(1 - found.rmse**2 / labels.var(ddof=0))
-    assert found.mae < 0.75 * np.abs(labels - brute_force.complete(train, features).arr_delay.mean()).mean()
+    assert found.mae < 0.75 * brute_force.mae_of_the_mean(lines, features, labels)
 
 
 @pytest.mark.parametrize("technique", [1, 2, 3])
@@ -136,7 +137,8 @@ def test_a_file_without_records_has_no_metrics(spark, tmp_path, technique):
 
 def test_exploration_job_delivers_the_plot(spark, awkward_files, tmp_path):
     line = run_exploration_job(spark, awkward_files, str(tmp_path)).first()
-    cloud, band = (Table(spark, f"{tmp_path}/{name}").read().toPandas() for name in ("cloud", "band"))
+    cloud = Table(spark, f"{tmp_path}/cloud").read().toPandas()
+    band = Table(spark, f"{tmp_path}/band").read().toPandas()
     assert cloud.n.sum() == line.n > 4000
     assert (band.x.min(), band.x.max(), len(band)) == (line.x_min, line.x_max, 100)
     assert list(band.fit) == pytest.approx(list(line.intercept + line.slope * band.x))
@@ -147,7 +149,8 @@ def test_ingest_lays_out_years_and_quarantines_with_a_reason(spark, tmp_path):
     short, unreadable = "2008,1,2", made_up.csv_line(RECORD, taxi_in="7.0")
     good = [made_up.csv_line(RECORD, flight_year=year) for year in ("2007", "2008", "2008", "NA")]
     loaded = LoadedFiles(spark, str(tmp_path / "table"))
-    loaded.load(CsvLines.open(spark, write_csv(tmp_path / "a b+.csv", *good, short, unreadable, " ")))
+    path = write_csv(tmp_path / "a b+.csv", *good, short, unreadable, " ")
+    loaded.load(CsvLines.open(spark, path))
     assert loaded.report().collect() == [("a b+.csv", 8, 2, 1, 1, 4, 4)]
     assert set(loaded.quarantine().collect()) == {
         ("a b+.csv", short, "bad_shape"),

@@ -1,5 +1,7 @@
 """The linear models that SQL cannot state, against dense single-machine fits."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,10 @@ def numeric_rows(spark, *rows):
     return spark.createDataFrame(rows, "arr_delay double, dep_delay double, taxi_out double")
 
 
+def mean_huber_loss(size: np.ndarray) -> float:
+    return np.where(size <= 15, size**2 / 2, 15 * (size - 7.5)).mean()
+
+
 def test_airport_effects(spark, awkward_dir, train):
     found = dict(linear.airport_effects(spark, awkward_dir).collect())
     assert found == pytest.approx(brute_force.fit(train, AIRPORTS).terms(), abs=1e-8)
@@ -46,7 +52,8 @@ def test_airport_effects(spark, awkward_dir, train):
 def test_airport_effects_of_realistic_flights(spark, data_dir):
     flights = brute_force.labelled_flights(data_dir)
     expected = brute_force.fit(flights[flights.outer < 70], AIRPORTS).terms()
-    assert dict(linear.airport_effects(spark, data_dir).collect()) == pytest.approx(expected, abs=1e-8)
+    found = dict(linear.airport_effects(spark, data_dir).collect())
+    assert found == pytest.approx(expected, abs=1e-8)
 
 
 def test_grid_search_with_airports_skips_unknown_codes_and_refits(spark, awkward_dir, train, test):
@@ -70,7 +77,8 @@ def test_grid_search_with_airports_skips_unknown_codes_and_refits(spark, awkward
 @pytest.mark.parametrize("setting", GRID, ids=str)
 def test_every_setting_agrees_with_mllib(spark, awkward_dir, setting):
     train = inputs.training(spark, awkward_dir)
-    ours, stock = setting.fit(train, NUMERIC), fit_mllib_pipeline(train, NUMERIC, setting).stages[-1]
+    ours = setting.fit(train, NUMERIC)
+    stock = fit_mllib_pipeline(train, NUMERIC, setting).stages[-1]
     expected = [stock.intercept, *stock.coefficients]
     assert [value for _, value in ours.terms()] == pytest.approx(expected, abs=1e-4)
 
@@ -156,7 +164,7 @@ def test_robust_fit_is_at_the_minimum(spark, data_dir):
     errors = usable.arr_delay.to_numpy() - x @ found[1:4]
     trains, size = (usable.outer < 70).to_numpy(), np.abs(errors)
     assert np.abs(np.clip(errors[trains], -15, 15) @ x[trains]).max() / trains.sum() < 1e-8
-    loss = np.where(size <= 15, size**2 / 2, 15 * (size - 7.5))[trains].mean()
+    loss = mean_huber_loss(size[trains])
     held_out = (~trains).sum(), np.sqrt(np.mean(size[~trains] ** 2)), size[~trains].mean()
     assert (found.n_train, *found[4:]) == pytest.approx((trains.sum(), loss, *held_out), rel=1e-9)
 
@@ -174,7 +182,7 @@ def test_robust_fit_ignores_how_far_off_an_outlier_is(spark):
 def test_robust_fit_of_rows_that_leave_the_slopes_open(spark, labels):
     fit = fit_huber(numeric_rows(spark, *((y, 3.0, 0.0) for y in labels)), NUMERIC)
     size = np.abs(np.array(labels) - np.median(labels))
-    assert fit.mean_loss == pytest.approx(np.where(size <= 15, size**2 / 2, 15 * size - 112.5).mean())
+    assert fit.mean_loss == pytest.approx(mean_huber_loss(size))
 
 
 def test_airport_gain_matches_resampling_the_rows(spark, data_dir):
@@ -191,8 +199,9 @@ def test_airport_gain_matches_resampling_the_rows(spark, data_dir):
 
 
 def test_unpenalised_fit_recovers_an_exact_line(spark):
-    exact = [(x + 0.5 * t - 10, x, t) for x, t in [(0.0, 10.0), (10.0, 20.0), (-5.0, 8.0), (30.0, 12.0)]]
-    unusable = [(7.0, 9.0, None), (None, 1.0, 1.0), (float("nan"), 1.0, 1.0), (1.0, float("inf"), 1.0)]
+    features = [(0.0, 10.0), (10.0, 20.0), (-5.0, 8.0), (30.0, 12.0)]
+    exact = [(x + 0.5 * t - 10, x, t) for x, t in features]
+    unusable = [(7.0, 9.0, None), (None, 1.0, 1.0), (math.nan, 1.0, 1.0), (1.0, math.inf, 1.0)]
     model = Linear(strength=0).fit(numeric_rows(spark, *exact, *unusable), NUMERIC)
     assert dict(model.terms()) == pytest.approx({"intercept": -10, "dep_delay": 1, "taxi_out": 0.5})
 
@@ -200,14 +209,15 @@ def test_unpenalised_fit_recovers_an_exact_line(spark):
 @pytest.mark.parametrize("penalty", ["ridge", "lasso"])
 def test_constants_get_no_slope(spark, penalty):
     learner = Linear(penalty=penalty)
-    model = learner.fit(numeric_rows(spark, *((float(x), float(x), 0.1) for x in range(9))), NUMERIC)
+    model = learner.fit(numeric_rows(spark, *((x / 2, x / 3, 0.1) for x in range(9))), NUMERIC)
     assert model.slopes["taxi_out"] == 0 < model.slopes["dep_delay"]
     model = learner.fit(numeric_rows(spark, *((0.1, float(x), -x / 3) for x in range(9))), NUMERIC)
     assert dict(model.terms()) == pytest.approx({"intercept": 0.1, "dep_delay": 0, "taxi_out": 0})
 
 
 def test_saved_model_keeps_its_coefficients_and_numbering(spark, awkward_dir, tmp_path):
-    model, store = Linear().fit(inputs.training(spark, awkward_dir), AIRPORTS), ModelStore(spark, str(tmp_path))
+    model = Linear().fit(inputs.training(spark, awkward_dir), AIRPORTS)
+    store = ModelStore(spark, str(tmp_path))
     store.save(model)
     assert store.load().terms() == model.terms()
     numbering = preparation.airport_index(spark, awkward_dir).orderBy("code_index").collect()

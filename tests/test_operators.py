@@ -57,7 +57,8 @@ def test_rounding_down(spark):
 
 def test_metrics_match_mllib(spark):
     pairs = [(2.5, 3.0), (0.0, -0.5), (2.0, 2.0), (8.0, 7.0)]
-    rows = spark.createDataFrame([*pairs, (None, 1.0), (1.0, None)], "prediction double, label double")
+    halves = [(None, 1.0), (1.0, None)]
+    rows = spark.createDataFrame(pairs + halves, "prediction double, label double")
     stock = (RegressionEvaluator(metricName=name) for name in ("rmse", "mae", "r2", "var"))
     expected = (4, *(evaluator.evaluate(rows.dropna()) for evaluator in stock))
     assert tuple(regression_metrics(rows).first()) == pytest.approx(expected)
@@ -140,8 +141,8 @@ def test_encoding_counts_rows_in_turn_and_skips_what_it_cannot_encode(spark):
     uncounted = [(None, "Z", 1, 1.0, 1), ("C", "X", None, 1.0, 1)]
     rows = spark.createDataFrame([*train, *uncounted], ddl)
     assert learn_codes(rows, AIRPORTS) == {"origin": ["B", "A"], "dest": ["X", "Y"]}
-    skipped = [("C", "X", 0, 1.0, 1), (None, "X", 0, 1.0, 1), ("A", "Z", 0, 1.0, 1), ("A", "X", 0, NAN, 1)]
-    new = spark.createDataFrame([("A", "Y", None, 5.0, 16), *skipped], ddl)
+    unknown = [("C", "X", 0, 1.0, 1), (None, "X", 0, 1.0, 1), ("A", "Z", 0, 1.0, 1)]
+    new = spark.createDataFrame([("A", "Y", None, 5.0, 16), ("A", "X", 0, NAN, 1), *unknown], ddl)
     vectors = fit_encoder(rows, AIRPORTS).transform(new).collect()
     assert [list(row[VECTOR]) for row in vectors] == [[0, 1, 0, 1, 5, 16]]
     assert fit_encoder(rows, NUMERIC).transform(new).count() == 4
@@ -150,7 +151,8 @@ def test_encoding_counts_rows_in_turn_and_skips_what_it_cannot_encode(spark):
 def test_ridge_columns_with_three_features(spark, awkward_dir):
     features = Features(("dep_delay", "taxi_out", "distance"))
     ridge = RidgeColumns(features.label, features.numeric)
-    sums = inputs.flights(spark, awkward_dir).where(features.complete()).agg(ridge.sums().alias("s"))
+    flights = inputs.flights(spark, awkward_dir).where(features.complete())
+    sums = flights.agg(ridge.moments().alias("s"))
     fitted = sums.withColumn("model", ridge.fit(sums.s))
     found = fitted.select("model.*", ridge.rmse(fitted.model, sums.s)).first()
     rows = brute_force.complete(brute_force.read(awkward_dir, "flights"), features)

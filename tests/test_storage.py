@@ -1,4 +1,5 @@
 import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -24,7 +25,11 @@ def test_a_rerun_replaces_a_table_without_disturbing_its_readers(spark, tmp_path
     assert table.read().collect() == [("b", 2)]
     assert first.collect() == [("a", 1)]
     assert (tmp_path / "notes.txt").exists()
-    assert [Path(folder).name[:15] for folder in table.log.obsolete_folders()] == ["part=0000000001"]
+    marker, folder = map(Path, table.log.obsolete_paths())
+    marker.unlink()
+    shutil.rmtree(folder)
+    assert table.read().collect() == [("b", 2)]
+    assert table.log.obsolete_paths() == []
 
 
 def test_a_stopped_write_shows_nothing(spark, tmp_path):
@@ -38,7 +43,7 @@ def test_a_stopped_write_shows_nothing(spark, tmp_path):
         table.replace(pairs(spark, ("lost", 0)))
     table.append(pairs(spark, ("a", 2)))
     assert sorted(table.read().collect()) == [("a", 1), ("a", 2)]
-    assert len(table.log.obsolete_folders()) == 2
+    assert len(table.log.obsolete_paths()) == 2
 
 
 def test_partitioned_table_keeps_nulls_types_and_column_order(spark, tmp_path):

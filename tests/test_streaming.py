@@ -1,5 +1,6 @@
 """Streams that are fed in batches and restarted end up where one pass over everything does."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -103,8 +104,9 @@ def test_a_flight_is_overdue_only_after_a_full_day(spark, tmp_path):
     assert statuses(25) == {2: "late", 3: "missing"}
 
 
-def test_a_running_job_takes_each_csv_file_once(spark, tmp_path):
-    inbox, job = tmp_path / "inbox", CsvToModelTable(spark, f"{tmp_path}/job", every="100 milliseconds")
+def test_a_running_job_takes_each_csv_file_once_however_old(spark, tmp_path):
+    job = CsvToModelTable(spark, f"{tmp_path}/job", every="100 milliseconds")
+    inbox = tmp_path / "inbox"
     inbox.mkdir()
     running = job.start(CsvLines.watch(spark, str(inbox)))
     try:
@@ -112,6 +114,8 @@ def test_a_running_job_takes_each_csv_file_once(spark, tmp_path):
             line = made_up.csv_line({}, arr_delay=delay, origin="NA", dest="")
             written = tmp_path / f"{len(list(inbox.iterdir()))}.csv"
             written.write_text(f"{HEADER}\n{line}\n")
+            if delay == " 2.5 ":
+                os.utime(written, (made_up.START.timestamp(),) * 2)
             written.rename(inbox / written.name)
             running.processAllAvailable()
     finally:

@@ -5,7 +5,6 @@ import random
 from datetime import timedelta
 from unittest.mock import patch
 
-import pytest
 from pyspark.sql import functions as F
 
 from gatecast.jobs import study
@@ -82,7 +81,7 @@ def test_model_study_ranks_eight_configurations(spark, data_dir):
         codes = brute_force.known_codes(train, config.features)
         labels = brute_force.scorable(test, config.features, codes).arr_delay
         assert row.n == len(labels)
-        assert row.mae < 0.85 * (labels - brute_force.complete(train, NUMERIC).arr_delay.mean()).abs().mean()
+        assert row.mae < 0.85 * brute_force.mae_of_the_mean(flights, NUMERIC, labels)
 
 
 def test_a_stopped_study_trains_only_what_is_unfinished(spark, awkward_dir, tmp_path):
@@ -100,7 +99,8 @@ def test_a_stopped_study_trains_only_what_is_unfinished(spark, awkward_dir, tmp_
 
 
 def test_only_a_better_model_is_promoted(spark, awkward_dir, tmp_path):
-    store, registry = FlightStore(spark, f"{tmp_path}/store"), ModelRegistry(spark, f"{tmp_path}/models")
+    store = FlightStore(spark, f"{tmp_path}/store")
+    registry = ModelRegistry(spark, f"{tmp_path}/models")
     store.load(inputs.flights(spark, awkward_dir))
 
     def serving() -> tuple:
@@ -140,10 +140,12 @@ def test_forecasts_account_for_every_departure_once(spark, awkward_dir, tmp_path
     fit = brute_force.fit(brute_force.labelled_flights(awkward_dir), AIRPORTS)
     departures = brute_force.read(awkward_dir, "departures").drop_duplicates("flight_id")
     scored = brute_force.scorable(departures.assign(arr_delay=0), AIRPORTS, fit.codes)
-    expected = [(i, "scored", p) for i, p in zip(scored.flight_id, fit.predict(scored).tolist(), strict=True)]
+    predictions = zip(scored.flight_id, fit.predict(scored).tolist(), strict=True)
+    expected = [(flight_id, "scored", prediction) for flight_id, prediction in predictions]
     for row in departures.drop(scored.index).itertuples():
-        has_numbers = not math.isnan(row.dep_delay + row.taxi_out)
-        expected.append((row.flight_id, "unknown_airport" if has_numbers else "missing_feature", None))
+        lacks_number = math.isnan(row.dep_delay + row.taxi_out)
+        status = "missing_feature" if lacks_number else "unknown_airport"
+        expected.append((row.flight_id, status, None))
     assert len({status for _, status, _ in expected}) == 3
     for _ in range(2):
         found = experiments.score_departures_saved_model(spark, awkward_dir, str(tmp_path))

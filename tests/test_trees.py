@@ -1,7 +1,6 @@
 """Trees are not unique, so they are held to accuracy on test rows and to what they must ignore."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,11 +19,6 @@ def flights(data_dir):
     return brute_force.labelled_flights(data_dir)
 
 
-def mae_of_the_mean(flights: pd.DataFrame, features, scored: pd.DataFrame) -> float:
-    mean = brute_force.complete(flights[flights.outer < 70], features).arr_delay.mean()
-    return (scored.arr_delay - mean).abs().mean()
-
-
 def predictions(model, rows) -> dict[int, float]:
     return dict(model.transform(rows).select("flight_id", "prediction").collect())
 
@@ -34,7 +28,7 @@ def predictions(model, rows) -> dict[int, float]:
     [(trees.forest_predictions, AIRPORTS), (trees.boosted_predictions, NUMERIC)],
     ids=["forest", "boosted"],
 )
-def test_predictions_cover_the_test_rows_and_beat_the_mean(spark, data_dir, flights, report, features):
+def test_predictions_beat_the_mean_on_all_test_rows(spark, data_dir, flights, report, features):
     found = report(spark, data_dir).toPandas()
     codes = brute_force.known_codes(flights[flights.outer < 70], features)
     expected = brute_force.scorable(flights[flights.outer >= 70], features, codes)
@@ -43,7 +37,7 @@ def test_predictions_cover_the_test_rows_and_beat_the_mean(spark, data_dir, flig
     assert (scored.label == scored.arr_delay).all()
     assert scored.groupby(list(features.columns)).prediction.nunique().max() == 1
     mae = (scored.prediction - scored.label).abs().mean()
-    assert mae < 0.75 * mae_of_the_mean(flights, features, scored)
+    assert mae < 0.75 * brute_force.mae_of_the_mean(flights, features, scored.label)
 
 
 def test_boosting_on_merged_rows_equals_boosting_row_by_row(spark, awkward_dir):
@@ -105,7 +99,8 @@ def test_grid_search_tests_only_the_winner(spark, data_dir, flights):
     assert set(grid.n_valid) == {((usable.outer < 70) & (usable.inner >= 70)).sum()}
     assert list(grid.index[grid.is_best]) == [grid.valid_rmse.idxmin()]
     assert list(grid.test_mae.notna()) == list(grid.is_best)
-    assert grid.test_mae.max() < 0.75 * mae_of_the_mean(flights, NUMERIC, usable[usable.outer >= 70])
+    labels = usable.arr_delay[usable.outer >= 70]
+    assert grid.test_mae.max() < 0.75 * brute_force.mae_of_the_mean(flights, NUMERIC, labels)
 
 
 def test_departure_delay_matters_most(spark, data_dir, flights):
@@ -114,7 +109,8 @@ def test_departure_delay_matters_most(spark, data_dir, flights):
     assert sorted(ranked.feature) == sorted(ALL_NUMBERS.numeric)
     assert ranked.importance.is_monotonic_decreasing
     assert ranked.importance.sum() == pytest.approx(1)
-    assert set(ranked.n_train) == {len(brute_force.complete(flights[flights.outer < 70], ALL_NUMBERS))}
+    usable = brute_force.complete(flights[flights.outer < 70], ALL_NUMBERS)
+    assert set(ranked.n_train) == {len(usable)}
 
 
 def test_a_constant_has_no_importance(spark, awkward_dir):
@@ -130,6 +126,13 @@ def test_a_single_flight_gives_a_constant_model(spark, learner):
     assert predictions(learner.fit(rows, AIRPORTS), rows) == {1: 8.0}
 
 
+def test_a_forest_on_two_flights_stays_between_their_labels(spark):
+    ddl = "flight_id long, arr_delay int, dep_delay int, taxi_out int"
+    rows = assign_buckets(spark.createDataFrame([(1, 100, 90, 10), (2, 101, 95, 12)], ddl))
+    found = predictions(Forest(trees=50).fit(rows, NUMERIC), rows)
+    assert 100 <= found[1] <= found[2] <= 101
+
+
 def test_reports_without_flights_have_no_numbers(spark, empty_dir):
     assert trees.forest_predictions(spark, empty_dir).isEmpty()
     assert trees.boosted_predictions(spark, empty_dir).isEmpty()
@@ -137,4 +140,5 @@ def test_reports_without_flights_have_no_numbers(spark, empty_dir):
     assert [row[1:] for row in curve] == [(0, 0, None, None, False)] * 30
     grid = trees.boosted_grid_search(spark, empty_dir).collect()
     assert [row[2:] for row in grid] == [(0, None, False, None)] * 6
-    assert {row[1:3] for row in trees.forest_feature_importance(spark, empty_dir).collect()} == {(0, 0)}
+    importances = trees.forest_feature_importance(spark, empty_dir).collect()
+    assert {row[1:3] for row in importances} == {(0, 0)}
