@@ -1,4 +1,4 @@
-"""The command line. Run it with ``python -m gatecast``, or give ``__main__.py`` to spark-submit."""
+"""The command line. Run ``python -m gatecast``, or give ``__main__.py`` to spark-submit."""
 
 import argparse
 import inspect
@@ -10,7 +10,7 @@ from gatecast.jobs.delay import run_delay_job
 from gatecast.jobs.experiment import TECHNIQUES
 from gatecast.jobs.exploration import run_exploration_job
 from gatecast.jobs.forecast import write_forecasts
-from gatecast.jobs.ingest import LoadedFiles
+from gatecast.jobs.ingest import LoadedFiles, convert_to_flights
 from gatecast.jobs.retrain import ModelRegistry
 from gatecast.jobs.revisions import FlightStore
 from gatecast.plans import (
@@ -77,6 +77,11 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_exploration_job(spark, args.csv, args.out_dir)
 
 
+def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn CSV files into the flight table that the reports read."""
+    convert_to_flights(CsvLines.open(spark, args.csv), args.data_dir)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load CSV files into a table by year, and print what became of their lines."""
     loaded = LoadedFiles(spark, args.out_dir)
@@ -143,6 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     explore.add_argument("csv", help=csv_help)
     explore.add_argument("out_dir", help="where to write the plot's tables")
 
+    convert = command(_convert)
+    convert.add_argument("csv", help=csv_help)
+    convert.add_argument("data_dir", help="where to write flights.parquet")
+
     ingest = command(_ingest)
     ingest.add_argument("out_dir", help="the table of loaded files")
     ingest.add_argument("csv", nargs="+", help=f"{csv_help}; each is committed on its own")

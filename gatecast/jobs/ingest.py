@@ -1,13 +1,14 @@
-"""Loading raw CSV files into a table by year, with every line accounted for."""
+"""Loading raw CSV files: leniently for the reports, or with every line accounted for."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.dictionary import LABEL, NAMES
+from gatecast.dictionary import KEY, LABEL, NAMES
 from gatecast.operators.joins import lookup
 from gatecast.sources.csv import CsvLines
+from gatecast.sources.tables import table_path
 from gatecast.storage.commits import PART
 from gatecast.storage.tables import KeyedTable, Table
 
@@ -15,6 +16,15 @@ VERDICTS = ("skipped", "bad_shape", "bad_number", "loaded")
 _QUARANTINED = ("bad_shape", "bad_number")
 
 
+def convert_to_flights(csv: CsvLines, data_dir: str) -> None:
+    """Write every record, with an id, as the ``flights`` table that the reports read.
+
+    Unreadable fields become null. An existing table is an error and stays as it is.
+    """
+    records = csv.require(NAMES).typed().select(F.col("line_id").alias(KEY), *NAMES)
+    records.write.parquet(table_path(data_dir, "flights"))
+
+
 class LoadedFiles:
     """The flights and the quarantined lines of all files that were loaded at ``path``.
 

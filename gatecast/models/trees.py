@@ -47,8 +47,9 @@ class TreeLearner(ABC):
         """MLlib's estimator with these settings."""
 
     def cells(self, rows: DataFrame, features: Features) -> "Cells":
-        bag = F.col(TUNING_BUCKET) % self.bags if self.bags > 1 else F.lit(0)
-        return Cells(rows, features, bag)
+        if self.bags == 1 or features.categorical:
+            return Cells(rows, features, F.lit(0))
+        return Cells(rows, features, F.col(TUNING_BUCKET) % self.bags)
 
     def fit(self, rows: DataFrame, features: Features) -> Transformer:
         return self.cells(rows, features).fit([self])[0]
@@ -63,8 +64,9 @@ class Forest(TreeLearner):
     max_bins: int = 32
     seed: int = SEED
 
-    # The bootstrap takes or leaves a cell as a whole. Rows with equal features are therefore
-    # dealt at random into this many cells, so that no tree misses a common value.
+    # The bootstrap takes or leaves a cell as a whole. Rows with equal numbers are therefore dealt
+    # at random into this many cells, unless their codes divide them, so that no tree misses a
+    # common value.
     bags: ClassVar[int] = 20
 
     def estimator(self, label: str) -> RandomForestRegressor:

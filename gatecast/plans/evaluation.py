@@ -8,7 +8,7 @@ from gatecast.models.baselines import compare_with_baselines
 from gatecast.models.features import AIRPORTS, NUMERIC
 from gatecast.models.linear import Linear, linear_fitter
 from gatecast.operators import evaluation, profile
-from gatecast.operators.frames import local_table
+from gatecast.operators.frames import all_present, local_table
 from gatecast.operators.split import trains
 from gatecast.plans import inputs
 from gatecast.sources.tables import read_table
@@ -27,7 +27,7 @@ def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and overall, the accuracy of the rule that a flight arrives as late as it left."""
     rule = {"label": F.col(LABEL), "prediction": F.col("dep_delay")}
-    scored = inputs.flights(spark, data_dir).withColumns(rule).dropna(subset=list(rule))
+    scored = inputs.flights(spark, data_dir).withColumns(rule).where(all_present(rule))
     return evaluation.metrics_by_period(scored, "flight_year")
 
 
@@ -67,7 +67,7 @@ def worst_forecasts_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier, the range of 90% of its training errors, and how many test flights it holds."""
-    rows = inputs.labelled(spark, data_dir).dropna(subset="unique_carrier")
+    rows = inputs.labelled(spark, data_dir).where(all_present(["unique_carrier"]))
     scored = evaluation.score(inputs.ridge_model(spark, data_dir), rows, LABEL)
     return evaluation.interval_coverage(scored, "unique_carrier", trains())
 

@@ -15,10 +15,15 @@ def build_session(name: str = "gatecast") -> SparkSession:
     return builder.appName(name).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside the block. Lost blocks are computed again."""
-    if rows.is_cached:
+    if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
         yield rows
         return
     try:

@@ -39,6 +39,11 @@ def read_csv(
     )
 
 
+def with_field_names(rows: DataFrame) -> DataFrame:
+    """Rename columns from their CSV headers to the names that the rest of the library uses."""
+    return rows.withColumnsRenamed({field.header: field.name for field in FIELDS})
+
+
 @dataclass(frozen=True)
 class CsvLines:
     """The lines of CSV files that share one header, as rows with ``file_name`` and ``line``."""

@@ -44,7 +44,7 @@ class CommitLog:
     def history(self) -> list[Part]:
         """Every committed part, oldest first."""
         names = files.list_names(self.spark, f"{self.path}/{_MARKERS}")
-        markers = (name.split("-") for name in names)
+        markers = (name.split("-") for name in names if name[0].isdigit())
         return [Part(int(number), token, int(first)) for number, token, first in markers]
 
     def current(self) -> list[Part]:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatecast.session import is_local
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -13,7 +15,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="gatecast-")
     if context.getCheckpointDir() is None:

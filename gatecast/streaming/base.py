@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gatecast.dictionary import KEY
-from gatecast.session import default_settings
+from gatecast.session import default_settings, is_local
 from gatecast.storage.tables import KeyedTable
 
 _STATE_STORE = {
@@ -18,6 +18,7 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 class StreamJob:
@@ -34,7 +35,7 @@ class StreamJob:
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
-        with default_settings(self.spark, _STATE_STORE):
+        with default_settings(self.spark, _STATE_STORE | _state_partitions(self.spark)):
             return writer.start()
 
 
@@ -83,3 +84,10 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
             yield batch.take(np.unique(batch.column(KEY).to_numpy(), return_index=True)[1])
 
     return messages.mapInArrow(drop_nearby_copies, messages.schema).dropDuplicates([KEY])
+
+
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """One partition of state for each core. A cluster may still be growing, so it gets more."""
+    cores = spark.sparkContext.defaultParallelism
+    count = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(count)}

@@ -6,19 +6,24 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gatecast.dictionary import HEADER, NAMES
 from gatecast.jobs.delay import run_delay_job
 from gatecast.jobs.exploration import run_exploration_job
-from gatecast.jobs.ingest import LoadedFiles
+from gatecast.jobs.ingest import LoadedFiles, convert_to_flights
 from gatecast.models.features import AIRPORTS, NUMERIC
+from gatecast.models.linear import Linear
 from gatecast.models.tuning import GRID
-from gatecast.plans import experiments
-from gatecast.sources.csv import MISSING, CsvLines, read_csv
+from gatecast.operators.evaluation import regression_metrics, score
+from gatecast.operators.prepare import model_table, training_rows
+from gatecast.plans import experiments, inputs, loading_sql
+from gatecast.sources.csv import MISSING, CsvLines, read_csv, with_field_names
 from gatecast.storage.models import ModelStore
 from gatecast.storage.tables import Table
 from tests import brute_force, made_up
+from tests.compare import assert_same, query
 from tests.stops import stop_before_commit
 
 RECORD = made_up.flight(random.Random(0), gaps=0)
@@ -61,6 +66,35 @@ def test_inferred_types_depend_on_the_missing_token(spark, tmp_path):
     assert declared.collect()[1].asDict() == {"id": 2, "delay": 7.0, "code": None}
 
 
+def test_from_an_inferred_scan_to_metrics(spark, tmp_path):
+    train = ["AAA,XXX,-5,0,10", "AAA,YYY,10,10,20", "AAA,XXX,-11,-5,8", "BBB,YYY,26,30,12"]
+    unusable = ["BBB,XXX,NA,NA,NA", "CCC,YYY,NA,15,14", "DDD,YYY,7,9,NA"]
+    test = ["AAA,YYY,5,5,16", "BBB,XXX,14,20,10", "ZZZ,XXX,-4,0,12", ",YYY,39,40,20"]
+    lines = [f"{line},1,{line in test}" for line in train + unusable + test]
+    header = "Origin,Dest,ArrDelay,DepDelay,TaxiOut,AirTime,held_out"
+    scan = with_field_names(read_csv(spark, write_csv(tmp_path / "a.csv", *lines, header=header)))
+    rows = training_rows(model_table(scan))
+    assert (rows.count(), "air_time" in rows.columns) == (9, False)
+
+    model = Linear(strength=0).fit(rows.where("NOT held_out"), NUMERIC)
+    scored = score(model, rows.where("held_out"), NUMERIC.label)
+    assert [row.prediction for row in scored.collect()] == pytest.approx([3, 15, -4, 40])
+    expected = (4, 1.224745, 1, 0.994169, 280.25)
+    assert tuple(regression_metrics(scored).first()) == pytest.approx(expected)
+    with_airports = Linear().fit(rows.where("NOT held_out"), AIRPORTS)
+    assert with_airports.transform(rows.where("held_out")).count() == 2
+
+
+def test_converted_files_feed_the_reports(spark, awkward_dir, awkward_files, tmp_path):
+    convert_to_flights(CsvLines.open(spark, awkward_files), str(tmp_path))
+    flights = inputs.flights(spark, str(tmp_path))
+    assert flights.select("flight_id").distinct().count() == flights.count()
+    expected = query(awkward_dir, loading_sql.TYPED_RECORDS).drop_columns("line_id")
+    assert_same(flights.drop("flight_id"), expected)
+    with pytest.raises(AnalysisException, match="already exists"):
+        convert_to_flights(CsvLines.open(spark, awkward_files), str(tmp_path))
+
+
 def test_one_odd_value_decides_a_type(spark, tmp_path):
     lines = ["1,1,1,1,1,1,NA", "+2,2147483648, 2,9223372036854775808,2m,NA,,,surplus"]
     path = write_csv(tmp_path / "a.csv", *lines, "", header="Year,b,c,d,e,f,g,h")

@@ -126,7 +126,11 @@ def test_a_running_job_takes_each_csv_file_once_however_old(spark, tmp_path):
     ]
 
 
-def test_starting_a_job_leaves_the_session_as_it_was(spark, awkward_dir):
-    before = spark.conf.getAll
-    live.stream_feature_windows(spark, awkward_dir)
-    assert spark.conf.getAll == before
+def test_state_is_on_disk_and_the_session_stays_as_it_was(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    live.stream_online_fit(session, awkward_dir, str(tmp_path))
+    assert session.conf.getAll == before
+    changelogs = list(tmp_path.glob("checkpoint/state/0/*/1.changelog"))
+    assert len(changelogs) == spark.sparkContext.defaultParallelism
