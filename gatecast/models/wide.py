@@ -13,13 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatecast.models.encoding import MAX_CODES, number_codes
 from gatecast.models.features import Features
-from gatecast.models.linear import Linear, LinearModel, residual_weights
+from gatecast.models.linear import IterativeFitter, Linear, LinearModel, residual_weights
 from gatecast.models.moments import MAX_TERMS, Moments, summarise
-from gatecast.operators.frames import collect_bounded, local_table
+from gatecast.operators.frames import TooLarge, collect_bounded, local_table
 from gatecast.operators.joins import lookup
 from gatecast.storage.shared import checkpoint
 
+# Tasks make the sums of this many codes dense at a time.
+_CODES_PER_PRODUCT = 1000
+
 
 @dataclass(frozen=True)
 class WideModel:
@@ -41,33 +45,55 @@ class WideModel:
 def fit_wide(rows: DataFrame, features: Features, column: str, strength: float = 0.1) -> WideModel:
     """Fit ``linear.Linear``'s ridge objective on ``features`` and the indicators of ``column``."""
     rows = rows.where(features.plus(categorical=(column,)).complete())
-    moments, learner = summarise(rows, features, F.lit(0)).total(), Linear(strength)
+    learner = Linear(strength)
+    try:
+        moments = summarise(rows, features, F.lit(0)).total()
+    except TooLarge:
+        return _fit_iteratively(rows, features, column, learner)
     totals = checkpoint(_totals_per_code(rows, column, moments))
     n, codes = moments.n, totals.count()
-
-    sd = moments.deviations() if n else np.zeros(2)
-    if codes < 2 or sd[1] == 0:
-        narrow, shrinkage = learner.solve(moments), F.lit(0.0)
-        absorbed = np.zeros_like(moments.products)
-    else:
-        count = F.col("count")
+    n_features = len(moments.terms) + codes
+    if not n:
+        no_effects = totals.select(column, F.lit(0.0).alias("effect"))
+        return WideModel(learner.solve(moments), column, no_effects, n_features, 0, None)
+
+    # A code's effect is its sum of residuals times this. A constant label or column gets none.
+    sd, count, shrinkage = moments.deviations(), F.col("count"), F.lit(0.0)
+    if codes > 1 and sd[1] > 0:
         shrinkage = 1 / (count + strength / float(sd[1]) * count * (1 - count / n))
-        absorbed = _absorbed_products(totals, shrinkage, len(moments.products))
-        narrow = learner.solve(moments, absorbed)
-
-    effect, objective = F.lit(None).cast("double"), None
-    if n:
-        weights = residual_weights(narrow, moments)
-        local = local_table(rows.sparkSession, [[weights.tolist()]], "weights array<double>")
-        weight = local.scalar()
-        residuals = F.aggregate(
-            "sums", F.lit(0.0), lambda so_far, s: so_far + s["total"] * F.get("weights", s["slot"])
-        )
-        totals, effect = totals.withColumn("weights", weight), residuals * shrinkage
-        penalty = strength * np.sum((sd[2:] * weights[2:]) ** 2) / (sd[1] or 1.0)
-        objective = float(max(weights @ (moments.products - absorbed) @ weights, 0) / n + penalty)
-    effects = totals.select(column, effect.alias("effect"))
-    return WideModel(narrow, column, effects, len(moments.terms) + codes, n, objective)
+    absorbed = _absorbed_products(totals, shrinkage, len(moments.products))
+    narrow = learner.solve(moments, absorbed)
+
+    weights = residual_weights(narrow, moments)
+    effects = _with_residuals(totals, weights).select(
+        column, (F.col("residuals") * shrinkage).alias("effect")
+    )
+    squares = max(weights @ (moments.products - absorbed) @ weights, 0.0)
+    penalty = strength * np.sum((sd[2:] * weights[2:]) ** 2) / (sd[1] or 1.0)
+    return WideModel(narrow, column, effects, n_features, n, float(squares / n + penalty))
+
+
+def _fit_iteratively(
+    rows: DataFrame, features: Features, column: str, learner: Linear
+) -> WideModel:
+    """For when the other columns have too many codes as well."""
+    everything = features.plus(categorical=(column,))
+    fitter = IterativeFitter(rows, everything, F.lit(0))
+    model = fitter.fit(learner)
+    n, rmse = fitter.error(model)
+
+    sd = rows.agg(*(F.stddev_pop(c).alias(c) for c in (features.label, *features.numeric))).first()
+    spread = sum((sd[name] * slope) ** 2 for name, slope in model.slopes.items())
+    for entry in collect_bounded(number_codes(rows, everything.categorical), MAX_CODES).to_pylist():
+        share = entry["n_train"] / n
+        spread += share * (1 - share) * model.effects[entry["role"]][entry["code"]] ** 2
+    objective = rmse**2 + learner.strength * spread / (sd[features.label] or 1.0)
+
+    others = {name: model.effects[name] for name in features.categorical}
+    narrow = LinearModel.of(model.intercept, model.slopes, others)
+    ddl = f"`{column}` string, effect double"
+    effects = local_table(rows.sparkSession, model.effects[column].items(), ddl)
+    return WideModel(narrow, column, effects, len(model.terms()) - 1, n, objective)
 
 
 def _totals_per_code(rows: DataFrame, column: str, moments: Moments) -> DataFrame:
@@ -96,14 +122,23 @@ def _totals_per_code(rows: DataFrame, column: str, moments: Moments) -> DataFram
     )
 
 
+def _with_residuals(totals: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add each code's sum of ``residuals``: the dot product of its sums with the weights."""
+    table = local_table(totals.sparkSession, [[weights.tolist()]], "weights array<double>")
+    residuals = F.aggregate(
+        "sums", F.lit(0.0), lambda so_far, s: so_far + s["total"] * F.get("weights", s["slot"])
+    )
+    return totals.withColumn("weights", table.scalar()).withColumn("residuals", residuals)
+
+
 def _absorbed_products(totals: DataFrame, shrinkage: Column, size: int) -> np.ndarray:
     """The sum over all codes of ``shrinkage * outer(sums, sums)``."""
 
     def add_up(batches):
         products = np.zeros((size, size))
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                slots, sums, weight = batch.slice(start, 1000).columns
+            for start in range(0, batch.num_rows, _CODES_PER_PRODUCT):
+                slots, sums, weight = batch.slice(start, _CODES_PER_PRODUCT).columns
                 dense = np.zeros((len(weight), size))
                 owner = np.repeat(np.arange(len(weight)), slots.value_lengths())
                 dense[owner, slots.flatten().to_numpy()] = sums.flatten().to_numpy()

@@ -61,10 +61,12 @@ def grid_fits(source: str) -> str:
             u1 / s1 AS b1, u2 / s2 AS b2, k * (my - b1 * m1 - b2 * m2) AS intercept
         FROM (
             SELECT *, fit_intercept::INT AS k,
-                CASE penalty WHEN 'ridge' THEN strength / sy ELSE 0 END AS l2,
+                CASE WHEN penalty = 'ridge' AND sy > 0 THEN strength / sy ELSE 0 END AS l2,
+                if(sd1 > 0, sd1, 1) AS s1,
+                if(sd2 > 0, sd2, 1) AS s2,
                 CASE penalty WHEN 'lasso' THEN strength ELSE 0 END AS l1,
-                (q11 - k * m1 * m1) / (s1 * s1) + l2 AS g1,
-                (q22 - k * m2 * m2) / (s2 * s2) + l2 AS g2,
+                if(sd1 > 0, (q11 - k * m1 * m1) / (s1 * s1) + l2, 1) AS g1,
+                if(sd2 > 0, (q22 - k * m2 * m2) / (s2 * s2) + l2, 1) AS g2,
                 (q12 - k * m1 * m2) / (s1 * s2) AS g12,
                 (q1y - k * m1 * my) / s1 AS t1,
                 (q2y - k * m2 * my) / s2 AS t2,
@@ -75,7 +77,7 @@ def grid_fits(source: str) -> str:
                     AS u2
             FROM (
                 SELECT part, avg(y) AS my, avg(x1) AS m1, avg(x2) AS m2,
-                    stddev_pop(y) AS sy, stddev_pop(x1) AS s1, stddev_pop(x2) AS s2,
+                    stddev_pop(y) AS sy, stddev_pop(x1) AS sd1, stddev_pop(x2) AS sd2,
                     avg(x1 * x1) AS q11, avg(x2 * x2) AS q22, avg(x1 * x2) AS q12,
                     avg(x1 * y) AS q1y, avg(x2 * y) AS q2y
                 FROM (
@@ -85,6 +87,9 @@ def grid_fits(source: str) -> str:
                 )
                 GROUP BY part
             ), settings, range(-1, 2) AS a(sign1), range(-1, 2) AS b(sign2)
+            WHERE (sign1 = 0 OR sd1 > 0) AND (sign2 = 0 OR sd2 > 0)
+                AND (sy > 0 OR penalty = 'lasso' OR (sign1 = 0 AND sign2 = 0))
+                AND g1 * g2 > h * h
         )
         QUALIFY row_number() OVER (
             PARTITION BY part, candidate

@@ -22,9 +22,10 @@ RIDGE_COEFFICIENTS = f"""
 GRID_ERRORS = f"""
     WITH {SPLIT}, {SETTINGS},
     fitted AS (SELECT 0 AS part, * FROM train WHERE tuning_bucket < 70)
-    SELECT {_SETTING}, count(*) AS n, {_RMSE} AS rmse,
-        row_number() OVER (ORDER BY rmse, candidate) = 1 AS is_best
-    FROM ({grid_fits("fitted")}), train WHERE tuning_bucket >= 70
+    SELECT {_SETTING}, count(arr_delay) AS n, {_RMSE} AS rmse,
+        rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse, candidate) = 1 AS is_best
+    FROM settings LEFT JOIN ({grid_fits("fitted")}) USING ({_SETTING})
+        LEFT JOIN train ON tuning_bucket >= 70
     GROUP BY {_SETTING}"""
 
 CROSS_VALIDATED_ERRORS = f"""
@@ -35,9 +36,11 @@ CROSS_VALIDATED_ERRORS = f"""
         FROM ({grid_fits("fitted")}) JOIN train ON tuning_bucket % 5 = part
         GROUP BY {_SETTING}, part
     )
-    SELECT {_SETTING}, avg(rmse) AS mean_rmse, stddev_samp(rmse) AS sd_rmse,
-        row_number() OVER (ORDER BY mean_rmse, candidate) = 1 AS is_best
-    FROM folds GROUP BY {_SETTING}"""
+    SELECT {_SETTING},
+        CASE WHEN count(rmse) = 5 THEN avg(rmse) END AS mean_rmse,
+        CASE WHEN count(rmse) = 5 THEN stddev_samp(rmse) END AS sd_rmse,
+        mean_rmse IS NOT NULL AND row_number() OVER (ORDER BY mean_rmse, candidate) = 1 AS is_best
+    FROM settings LEFT JOIN folds USING ({_SETTING}) GROUP BY {_SETTING}"""
 
 MODELS_PER_ORIGIN = f"""
     WITH {SPLIT},

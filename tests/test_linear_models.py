@@ -139,7 +139,11 @@ def test_feature_sets_share_their_rows(spark, awkward_dir, train, test):
     assert_same_rows(experiments.compare_feature_sets(spark, awkward_dir).collect(), expected)
 
 
-def test_wide_model_equals_a_dense_fit(spark, awkward_dir, train, test):
+@pytest.mark.parametrize(("max_terms", "tolerance"), [(moments.MAX_TERMS, 1e-9), (20, 1e-5)])
+def test_wide_model_equals_a_dense_fit(
+    spark, awkward_dir, train, test, monkeypatch, max_terms, tolerance
+):
+    monkeypatch.setattr(moments, "MAX_TERMS", max_terms)
     features = AIRPORTS.plus(categorical=("unique_carrier", "tail_num"))
     usable = brute_force.complete(train, features)
     fit = brute_force.fit(usable, features)
@@ -147,7 +151,7 @@ def test_wide_model_equals_a_dense_fit(spark, awkward_dir, train, test):
     scored = brute_force.scorable(test, features, fit.codes)
     objective = fit.rmse(usable) ** 2 + penalty
     expected = (len(fit.slopes), len(usable), objective, len(scored), fit.rmse(scored))
-    assert_same_rows(linear.wide_linear_model(spark, awkward_dir).collect(), [expected])
+    assert_same_rows(linear.wide_linear_model(spark, awkward_dir).collect(), [expected], tolerance)
 
 
 def test_wide_column_with_one_code_changes_nothing(spark, awkward_dir):

@@ -18,6 +18,7 @@ from gatecast.plans import (
     preparation,
     preparation_sql,
 )
+from tests import made_up
 from tests.compare import assert_same, query
 
 STATED = {
@@ -78,8 +79,17 @@ STATED = {
     live.stream_online_fit: live_sql.MODELS_PER_CARRIER,
 }
 
-# The SQL of these needs rows to fit, so their empty results are tested with the linear models.
-NEED_ROWS = (linear.linear_grid_search, linear.linear_cross_validation)
+FITTING = [
+    report
+    for report in STATED
+    if report.__module__ in (linear.__name__, evaluation.__name__)
+    and report not in (evaluation.feature_drift, linear.mllib_ridge_coefficients)
+]
+DEGENERATE = {
+    "seven flights": made_up.flights(7, gaps=0),
+    "constant label": [flight | {"arr_delay": 7} for flight in made_up.flights(300)],
+    "constant feature": [flight | {"taxi_out": 3} for flight in made_up.flights(300)],
+}
 
 
 def _name(report) -> str:
@@ -96,6 +106,14 @@ def test_awkward_flights(spark, awkward_dir, report):
     assert_same(report(spark, awkward_dir), query(awkward_dir, STATED[report]))
 
 
-@pytest.mark.parametrize("report", [r for r in STATED if r not in NEED_ROWS], ids=_name)
+@pytest.mark.parametrize("report", STATED, ids=_name)
 def test_no_flights(spark, empty_dir, report):
     assert_same(report(spark, empty_dir), query(empty_dir, STATED[report]))
+
+
+@pytest.mark.parametrize("case", DEGENERATE)
+def test_fits_to_degenerate_flights(spark, tmp_path, case):
+    tables = dict.fromkeys(made_up.SCHEMAS, ()) | {"flights": DEGENERATE[case]}
+    made_up.write_tables(tmp_path, tables)
+    for report in FITTING:
+        assert_same(report(spark, str(tmp_path)), query(str(tmp_path), STATED[report]))
