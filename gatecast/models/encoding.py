@@ -4,11 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.models.features import Features
 from gatecast.operators.frames import all_present, collect_bounded, name_of, stack
+from gatecast.operators.ranks import with_row_numbers
 
 VECTOR = "features"
 
@@ -26,22 +27,24 @@ def countable_codes(columns: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def number_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Number each column's codes from 0 by falling count, ties by code, in one scan.
-
-    Returns ``role`` (the column), ``code``, ``code_index`` and ``n_train`` (the count).
-    """
+def count_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From one scan: each column, as ``role``, with each ``code`` and its count ``n_train``."""
     codes = rows.select(stack(countable_codes(columns).values(), "role", "code")).dropna()
     counts = codes.groupBy("role", "code").agg(F.count("*").alias("n_train"))
-    by_frequency = Window.partitionBy("role").orderBy(F.desc("n_train"), "code")
-    numbered = counts.withColumn("code_index", F.row_number().over(by_frequency) - 1)
-    return numbered.select(name_of("role", columns), "code", "code_index", "n_train")
+    return counts.withColumn("role", name_of("role", columns))
+
+
+def number_codes(counts: DataFrame) -> DataFrame:
+    """Give counted codes their ``code_index``: from 0 by falling count, ties by code."""
+    numbered = with_row_numbers(counts, ["role"], [F.desc("n_train"), F.asc("code")], "code_index")
+    return numbered.select("role", "code", F.col("code_index").cast("int"), "n_train")
 
 
-def codes_in_order(numbering: DataFrame, columns: Sequence[str]) -> Codes:
-    """Fetch a fresh or a stored result of ``number_codes``."""
+def codes_in_order(counts: DataFrame, columns: Sequence[str]) -> Codes:
+    """Fetch counted codes, or a stored numbering, in the order of ``number_codes``."""
+    order = [("n_train", "descending"), ("code", "ascending")]
     codes: dict[str, list[str]] = {column: [] for column in columns}
-    for entry in collect_bounded(numbering, MAX_CODES).sort_by("code_index").to_pylist():
+    for entry in collect_bounded(counts, MAX_CODES).sort_by(order).to_pylist():
         codes[entry["role"]].append(entry["code"])
     return codes
 
@@ -50,8 +53,8 @@ def learn_codes(rows: DataFrame, features: Features) -> Codes:
     """The codes of all labelled rows, also of those that lack a numeric feature."""
     if not features.categorical:
         return {}
-    numbering = number_codes(rows.where(features.labelled()), features.categorical)
-    return codes_in_order(numbering, features.categorical)
+    counts = count_codes(rows.where(features.labelled()), features.categorical)
+    return codes_in_order(counts, features.categorical)
 
 
 def index_stages(codes: Codes) -> list[Transformer]:

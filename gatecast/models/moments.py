@@ -12,7 +12,8 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,14 +107,17 @@ def summarise(rows: DataFrame, features: Features, part: Column) -> PartMoments:
 
     Incomplete rows add nothing to the sums, but their codes count as seen.
     """
-    sums = collect_bounded(_product_sums(rows, features, part), MAX_SUMS).to_pandas()
+    sums = collect_bounded(_product_sums(rows, features, part), MAX_SUMS)
     terms = [Term(column) for column in features.numeric]
     for column in features.categorical:
-        codes = sums.code[(sums.column == column) & (sums.other_column == _NONE)]
-        terms += [Term(column, code) for code in sorted(set(codes))]
+        codes = sums.filter(pc.field("column") == column)["code"].unique().to_pylist()
+        terms += [Term(column, code) for code in sorted(codes)]
     if len(terms) > MAX_TERMS:
         raise TooLarge(f"{len(terms)} terms, where at most {MAX_TERMS} are solved for directly")
-    by_part = {value: _as_moments(own, features, terms) for value, own in sums.groupby("_part")}
+    by_part = {
+        value: _as_moments(sums.filter(pc.field("_part") == value), features, terms)
+        for value in sums["_part"].unique().to_pylist()
+    }
     return PartMoments(Moments.empty(features, terms), by_part)
 
 
@@ -163,29 +167,29 @@ def _product_sums(rows: DataFrame, features: Features, part: Column) -> DataFram
     return sums.withColumns({"column": columns, "other_column": other_columns})
 
 
-def _as_moments(sums: pd.DataFrame, features: Features, terms: list[Term]) -> Moments:
+def _as_moments(sums: pa.Table, features: Features, terms: list[Term]) -> Moments:
     """Arrange one part's sums as a symmetric matrix."""
     everything = [Term(_NONE), Term(features.label), *terms]
-    position = pd.MultiIndex.from_tuples((column, code or _NONE) for column, code in everything)
+    position = {(column, code or _NONE): i for i, (column, code) in enumerate(everything)}
 
-    def positions(column: pd.Series, code: pd.Series) -> np.ndarray:
-        return position.get_indexer(pd.MultiIndex.from_arrays([column, code]))
+    def positions(column: pa.ChunkedArray, code: pa.ChunkedArray) -> list[int]:
+        return [position[key] for key in zip(column.to_pylist(), code.to_pylist(), strict=True)]
 
     moments = Moments.empty(features, terms)
     products, numbers = moments.products, len(features.numeric) + 2
 
-    singles = sums[sums.other_column == _NONE]
-    own = positions(singles.column, singles.code)
-    against_numbers = singles[[f"sum{i}" for i in range(numbers)]].fillna(0.0).to_numpy()
+    singles = sums.filter(pc.field("other_column") == _NONE)
+    own = positions(singles["column"], singles["code"])
+    against_numbers = np.column_stack([singles[f"sum{i}"].fill_null(0.0) for i in range(numbers)])
     products[own, own] = against_numbers[:, 0]
     products[own, :numbers] = against_numbers
     products[:numbers, own] = against_numbers.T
-    moments.low[own] = singles.low.fillna(np.inf)
-    moments.high[own] = singles.high.fillna(-np.inf)
-    moments.seen[own] = singles.seen
-
-    pairs = sums[sums.other_column != _NONE]
-    left = positions(pairs.column, pairs.code)
-    right = positions(pairs.other_column, pairs.other_code)
-    products[left, right] = products[right, left] = pairs.sum0.fillna(0.0)
+    moments.low[own] = singles["low"].fill_null(np.inf)
+    moments.high[own] = singles["high"].fill_null(-np.inf)
+    moments.seen[own] = singles["seen"]
+
+    pairs = sums.filter(pc.field("other_column") != _NONE)
+    left = positions(pairs["column"], pairs["code"])
+    right = positions(pairs["other_column"], pairs["other_code"])
+    products[left, right] = products[right, left] = pairs["sum0"].fill_null(0.0)
     return moments

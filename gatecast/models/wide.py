@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.models.encoding import MAX_CODES, number_codes
+from gatecast.models.encoding import MAX_CODES, count_codes
 from gatecast.models.features import Features
 from gatecast.models.linear import IterativeFitter, Linear, LinearModel, residual_weights
 from gatecast.models.moments import MAX_TERMS, Moments, summarise
@@ -84,7 +84,7 @@ def _fit_iteratively(
 
     sd = rows.agg(*(F.stddev_pop(c).alias(c) for c in (features.label, *features.numeric))).first()
     spread = sum((sd[name] * slope) ** 2 for name, slope in model.slopes.items())
-    for entry in collect_bounded(number_codes(rows, everything.categorical), MAX_CODES).to_pylist():
+    for entry in collect_bounded(count_codes(rows, everything.categorical), MAX_CODES).to_pylist():
         share = entry["n_train"] / n
         spread += share * (1 - share) * model.effects[entry["role"]][entry["code"]] ** 2
     objective = rmse**2 + learner.strength * spread / (sd[features.label] or 1.0)

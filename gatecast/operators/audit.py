@@ -88,15 +88,22 @@ def row_attrition(flights: DataFrame, by: str) -> DataFrame:
     return by_group.agg(F.count("*").alias("n_flights"), *counts)
 
 
-def rows_lost_to_codes(rows: DataFrame, numbering: DataFrame, roles: Sequence[str]) -> DataFrame:
+def with_unknown_codes(rows: DataFrame, known: DataFrame, roles: Sequence[str]) -> DataFrame:
+    """Add ``unknown``: the row's ``(role, code)`` pairs that ``known`` lacks, null codes too."""
+    entries = []
+    for role in roles:
+        codes = known.where(F.col("role") == role)
+        codes = codes.select(F.col("code").alias(role), F.lit(True).alias(f"_{role}"))
+        rows = lookup(rows, codes, [role], "left")
+        entry = F.struct(F.lit(role).alias("role"), F.col(role).alias("code"))
+        entries.append(F.when(F.col(f"_{role}").isNull(), entry))
+    flagged = rows.withColumn("unknown", F.array_compact(F.array(*entries)))
+    return flagged.drop(*(f"_{role}" for role in roles))
+
+
+def rows_lost_to_codes(rows: DataFrame, known: DataFrame, roles: Sequence[str]) -> DataFrame:
     """For each ``role`` and ``code``, the rows ``lost`` because it is their first unknown code."""
     combinations = rows.groupBy(*roles).agg(F.count("*").alias("lost"))
-    causes: list[Column] = []
-    for role in roles:
-        known = numbering.where(F.col("role") == role)
-        known = known.select(F.col("code").alias(role), F.lit(True).alias(f"_{role}"))
-        combinations = lookup(combinations, known, [role], "left")
-        cause = F.struct(F.lit(role).alias("role"), F.col(role).alias("code"))
-        causes.append(F.when(F.col(f"_{role}").isNull(), cause))
-    lost = combinations.select(F.coalesce(*causes).alias("cause"), "lost").dropna(subset="cause")
-    return lost.select("cause.*", "lost").groupBy("role", "code").agg(F.sum("lost").alias("lost"))
+    flagged = with_unknown_codes(combinations, known, roles)
+    causes = flagged.select(F.inline(F.slice("unknown", 1, 1)), "lost")
+    return causes.groupBy("role", "code").agg(F.sum("lost").alias("lost"))

@@ -1,7 +1,7 @@
 """Exact ranks and quantiles without sorting a group in one task.
 
-Everything here starts from a histogram: one row per group and distinct value, with counts. Making
-it is an ordinary aggregation, which shrinks a hot group or a frequent value before the shuffle.
+Ranks start from a histogram: one row per group and distinct value, with counts. Making it is an
+ordinary aggregation, which shrinks a hot group or a frequent value before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecast.operators.joins import join_null_safe
+from gatecast.storage.shared import checkpoint
 
 _RANGES_PER_E_FOLD = 256
 
@@ -41,6 +42,23 @@ def running_counts(
     return join_null_safe(ranged, offsets, [*group, "_range"]).withColumns(upto).drop("_range")
 
 
+def with_row_numbers(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str
+) -> DataFrame:
+    """Number each group's rows from 0 in an ``order`` that has no ties.
+
+    Spark cuts the rows into ranges of similar size by sampling. They are checkpointed, so that the
+    cuts stay where they are, and numbered within each range, on top of the ranges before it.
+    """
+    cut = rows.repartitionByRange(*group, *order)
+    ranged = checkpoint(cut.withColumn("_range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy(*group).orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy(*group, "_range").count().select(*group, "_range", before.alias(name))
+    within = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(*order)) - 1
+    numbered = join_null_safe(ranged, offsets, [*group, "_range"])
+    return numbered.withColumn(name, F.col(name) + within).drop("_range")
+
+
 def value_at_rank(value: str, rank: Column, count: str = "n") -> Column:
     """An aggregate over running counts: the ``rank``-th smallest value, counted from 1."""
     return F.min(F.when(F.col(f"{count}_upto") >= rank, F.col(value)))

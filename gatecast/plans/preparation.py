@@ -61,8 +61,8 @@ def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def airport_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number origins and destinations by training frequency, and store that for scoring."""
-    numbering = encoding.number_codes(inputs.training(spark, data_dir), _ROLES)
-    return publish(numbering, output_folder(spark, out_dir, "airport-index"))
+    counts = encoding.count_codes(inputs.training(spark, data_dir), _ROLES)
+    return publish(encoding.number_codes(counts), output_folder(spark, out_dir, "airport-index"))
 
 
 def indexed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,6 @@ def assemble_airport_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes for which an airport model skips test flights, and how many it loses to each."""
-    numbering = checkpoint(encoding.number_codes(inputs.training(spark, data_dir), _ROLES))
+    known = checkpoint(encoding.count_codes(inputs.training(spark, data_dir), _ROLES))
     scorable = inputs.held_out(spark, data_dir).where(NUMERIC.complete())
-    return audit.rows_lost_to_codes(scorable, numbering, _ROLES)
+    return audit.rows_lost_to_codes(scorable, known, _ROLES)

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gatecast.dictionary import KEY, LABEL
 from gatecast.functions.metrics import metrics
 from gatecast.functions.time import utc_date
-from gatecast.models.encoding import number_codes
+from gatecast.models.encoding import count_codes
 from gatecast.models.features import AIRPORTS, NUMERIC
+from gatecast.operators.audit import with_unknown_codes
 from gatecast.operators.frames import TooLarge, all_present, collect_bounded
 from gatecast.operators.joins import lookup
 from gatecast.storage.commits import PART
@@ -42,23 +43,14 @@ class UnknownAirports(UpsertJob):
 
     def start(self, departures: DataFrame, flights: DataFrame) -> StreamingQuery:
         """The known codes are taken from ``flights`` at the first start, and kept with the job."""
-        numbering = Table(self.spark, f"{self.path}/numbering")
-        if not numbering.exists():
-            history = flights.where(AIRPORTS.labelled())
-            numbering.replace(number_codes(history, AIRPORTS.categorical))
-
-        unknown = []
-        departures = departures.select(KEY, "takeoff_ts", *AIRPORTS.categorical)
-        for role in AIRPORTS.categorical:
-            known = numbering.read().where(F.col("role") == role)
-            known = known.select(F.col("code").alias(role), F.lit(True).alias(f"_{role}"))
-            departures = lookup(departures, known, [role], "left")
-            entry = F.struct(F.lit(role).alias("role"), F.col(role).alias("code"))
-            unknown.append(F.when(all_present([role]) & F.col(f"_{role}").isNull(), entry))
-        codes = F.array_compact(F.array(*unknown)).alias("codes")
+        roles, known = AIRPORTS.categorical, Table(self.spark, f"{self.path}/known")
+        if not known.exists():
+            known.replace(count_codes(flights.where(AIRPORTS.labelled()), roles))
+        flagged = with_unknown_codes(departures, known.read(), roles)
         # Only the few flights with an unknown code have to be remembered.
-        flagged = departures.select(KEY, "takeoff_ts", codes).where(F.size("codes") > 0)
-        sightings = first_deliveries(flagged).select("takeoff_ts", F.inline("codes"))
+        flagged = flagged.select(KEY, "takeoff_ts", "unknown").where(F.size("unknown") > 0)
+        codes = first_deliveries(flagged).select("takeoff_ts", F.inline("unknown"))
+        sightings = codes.where(F.col("code").isNotNull())
         return self._start(
             sightings.groupBy(*self.key).agg(
                 F.count("*").alias("n"),

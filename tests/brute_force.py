@@ -108,14 +108,22 @@ def fit(
 
 
 def _coordinate_descent(gram: np.ndarray, target: np.ndarray, strength: float) -> np.ndarray:
+    """Full sets of indicators leave a flat valley, so some sweeps go on as far as that pays."""
+
+    def objective(effects: np.ndarray) -> float:
+        return effects @ gram @ effects / 2 - target @ effects + strength * np.abs(effects).sum()
+
     effects = np.zeros(len(target))
-    for _ in range(100_000):
+    for sweep in range(100_000):
         before = effects.copy()
         for j in range(len(effects)):
             pull = target[j] - gram[j] @ effects + gram[j, j] * effects[j]
             effects[j] = np.sign(pull) * max(abs(pull) - strength, 0) / gram[j, j]
         if np.abs(effects - before).max() < 1e-10:
             return effects
+        stride = effects - before
+        while sweep % 100 == 99 and objective(effects + stride) < objective(effects) - 1e-12:
+            effects, stride = effects + stride, 2 * stride
     raise AssertionError("coordinate descent did not converge")
 
 

@@ -15,6 +15,7 @@ START = datetime(2009, 1, 1, tzinfo=UTC)
 
 # Codes that differ only in case, padding or Unicode form, and two that UTF-16 would sort otherwise.
 ODD_CODES = ["", "hub", "HUB ", "NA", "é", "é", "Ａ", "\U0001f6eb", "a=b", "it's"]
+ODD_CODES += ["X\0A", "X\0B"]
 
 ODD_NUMBERS = [
     *(" 7 ", "+7", "-0", "007", "7.0", "7.5", ".5", "5.", "7e0", "1E2", "7min", "7d", "0x10"),

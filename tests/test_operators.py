@@ -9,11 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import parse_integer, parse_number, round_down
 from gatecast.functions.ridge import RidgeColumns
-from gatecast.models.encoding import VECTOR, fit_encoder, learn_codes
+from gatecast.models.encoding import VECTOR, codes_in_order, fit_encoder, learn_codes
 from gatecast.models.features import AIRPORTS, NUMERIC, Features
 from gatecast.operators import joins
 from gatecast.operators.audit import audit
@@ -22,8 +23,9 @@ from gatecast.operators.evaluation import regression_metrics
 from gatecast.operators.frames import TooLarge, collect_bounded, local_table
 from gatecast.operators.prepare import drop_forbidden, model_table
 from gatecast.operators.profile import describe
+from gatecast.operators.ranks import with_row_numbers
 from gatecast.operators.split import train_test_split
-from gatecast.plans import inputs
+from gatecast.plans import inputs, preparation
 from tests import brute_force, made_up
 
 NAN, INF = float("nan"), float("inf")
@@ -118,6 +120,24 @@ def test_lookup_beyond_the_broadcast_size_is_still_a_join(spark, monkeypatch, ho
         assert Counter(joins.lookup(rows, table, ["key"], how, limit).collect()) == expected
 
 
+def test_row_numbers_run_on_across_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    group = F.when(F.col("id") % 10 > 0, "hub")
+    rows = session.range(1000).select(group.alias("group"), "id", (F.col("id") % 3).alias("n"))
+    order = [F.desc("n"), F.asc("id")]
+    window = Window.partitionBy("group").orderBy(*order)
+    expected = rows.withColumn("k", F.row_number().over(window) - 1)
+    assert set(with_row_numbers(rows, ["group"], order, "k").collect()) == set(expected.collect())
+
+
+def test_a_stored_numbering_gives_the_same_codes(spark, awkward_dir):
+    numbering = preparation.airport_index(spark, awkward_dir)
+    codes = codes_in_order(numbering, AIRPORTS.categorical)
+    assert codes == learn_codes(inputs.training(spark, awkward_dir), AIRPORTS)
+    assert all(codes[row.role][row.code_index] == row.code for row in numbering.collect())
+
+
 def test_a_summary_is_fetched_whole_or_not_at_all(spark):
     assert collect_bounded(spark.range(10), 10).num_rows == 10
     with pytest.raises(TooLarge):
