@@ -83,10 +83,10 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load CSV files into a table by year, and print what became of their lines."""
+    """Load new CSV files into a table by year, and print what became of their lines."""
     loaded = LoadedFiles(spark, args.out_dir)
-    for path in args.csv:
-        loaded.load(CsvLines.open(spark, path), args.only_new)
+    load = loaded.load if args.replace else loaded.load_new
+    load(CsvLines.open(spark, args.csv))
     return loaded.report().orderBy("file_name")
 
 
@@ -153,9 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("data_dir", help="where to write flights.parquet")
 
     ingest = command(_ingest)
+    ingest.add_argument("csv", help=csv_help)
     ingest.add_argument("out_dir", help="the table of loaded files")
-    ingest.add_argument("csv", nargs="+", help=f"{csv_help}; each is committed on its own")
-    ingest.add_argument("--only-new", action="store_true", help="skip files loaded before")
+    ingest.add_argument("--replace", action="store_true", help="also load files loaded before")
 
     revise = command(_revise)
     revise.add_argument("store", help="the flight store")

@@ -1,14 +1,15 @@
 """Loading raw CSV files: leniently for the reports, or with every line accounted for."""
 
-from dataclasses import replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.dictionary import KEY, LABEL, NAMES
+from gatecast.operators.frames import collect_bounded
 from gatecast.operators.joins import lookup
-from gatecast.sources.csv import CsvLines
-from gatecast.sources.tables import table_path
+from gatecast.sources.csv import MAX_FILES, CsvLines
+from gatecast.sources.tables import FILES_PER_BATCH, table_path
 from gatecast.storage.commits import PART
 from gatecast.storage.tables import KeyedTable, Table
 
@@ -37,11 +38,17 @@ class LoadedFiles:
         self.lines = Table(spark, f"{path}/lines", ["verdict", "flight_year"])
         self.ledger = KeyedTable(spark, f"{path}/ledger", ["file_name"])
 
-    def load(self, csv: CsvLines, only_new: bool = False) -> None:
-        """Load files, which are known by name. ``only_new`` leaves out those already loaded."""
-        if only_new and self.ledger.exists():
-            done = self.ledger.read().select("file_name")
-            csv = replace(csv, lines=lookup(csv.lines, done, ["file_name"], "left_anti"))
+    def load_new(self, csv: CsvLines, files_per_load: int = FILES_PER_BATCH) -> None:
+        """Load the files that are not in the ledger, in steps that a stop does not undo."""
+        new = csv.file_names()
+        if self.ledger.exists():
+            done = collect_bounded(self.ledger.read().select("file_name"), MAX_FILES)
+            new -= set(done["file_name"].to_pylist())
+        for names in batched(sorted(new), files_per_load):
+            self.load(csv.of_files(names))
+
+    def load(self, csv: CsvLines) -> None:
+        """Load files in one step, in place of any that were loaded under the same names."""
         verdict = F.col("verdict")
         is_loaded = verdict == "loaded"
         lines = csv.require(NAMES).checked().select("file_name", "verdict", "line", *NAMES)

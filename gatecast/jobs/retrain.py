@@ -55,7 +55,7 @@ class ModelRegistry:
 
         incumbents = [(r.model_cycle, r.config, r.model_data_version) for r in last if r.serving]
         entrants = [*incumbents, *((cycle, config.name, version) for config in configs)]
-        scores = self._judge(entrants, rows.where(~trains()))
+        scores = self._test_errors(entrants, rows.where(~trains()))
         winner = lowest(s.rmse for s in scores)
         if incumbents and (winner is None or scores[0].rmse - scores[winner].rmse <= min_gain):
             winner = 0
@@ -84,7 +84,7 @@ class ModelRegistry:
         parts = self.decisions.log.current()
         return self.decisions.scan(parts[-1:]).drop(PART).collect() if parts else []
 
-    def _judge(self, entrants: Sequence[tuple], test: DataFrame) -> list[Row]:
+    def _test_errors(self, entrants: Sequence[tuple], test: DataFrame) -> list[Row]:
         """The errors of the saved models, in order, on the rows that all of them can score."""
         loaded = concurrently(self.spark, lambda e: self._study(e[2]).models(e[1]).load(), entrants)
         models = {f"model_{position}": model for position, model in enumerate(loaded)}

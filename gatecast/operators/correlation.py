@@ -138,7 +138,7 @@ def screen_features(
     matrix = correlation_matrix(rows, [*numeric, label]).collect()
     r = {(pair.col_a, pair.col_b): pair.r for pair in matrix}
 
-    def judge(column: str, earlier: Sequence[str]) -> tuple[str, str | None]:
+    def verdict_of(column: str, earlier: Sequence[str]) -> tuple[str, str | None]:
         twins = [other for other in earlier if abs(r[column, other] or 0) >= redundant]
         if r[column, column] is None:
             return "constant", None
@@ -148,7 +148,7 @@ def screen_features(
             return "weak", None
         return "kept", None
 
-    verdicts = [(c, *judge(c, numeric[:i]), r[c, label]) for i, c in enumerate(numeric)]
+    verdicts = [(c, *verdict_of(c, numeric[:i]), r[c, label]) for i, c in enumerate(numeric)]
     if text:
         varies = rows.agg(*((F.min(c) < F.max(c)).alias(c) for c in text)).first()
         verdicts += [(c, "kept" if varies[c] else "constant", None, None) for c in text]

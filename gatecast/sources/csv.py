@@ -7,17 +7,22 @@ split rows that have no id reproducibly. On-time files have no quoting: every co
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from gatecast.dictionary import FIELDS, HEADER, Field
 from gatecast.functions.numbers import parse_integer, parse_number
-from gatecast.operators.frames import evaluate_once, name_of
+from gatecast.operators.frames import collect_bounded, evaluate_once, name_of
 from gatecast.sources.tables import FILES_PER_BATCH, SCHEMAS, file_stream, watched_path
 
 MISSING = "NA"
 
+# The most file names that are held in memory, as Spark holds those of any table that it reads.
+MAX_FILES = 10_000_000
+
 _SPLIT = "_fields"
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
@@ -50,6 +55,7 @@ class CsvLines:
 
     lines: DataFrame
     header: str = HEADER
+    archived: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "CsvLines":
@@ -59,7 +65,7 @@ class CsvLines:
         start with a record, have the standard order. ``line_id`` tells repeated lines apart.
         """
         if _is_archive(path):
-            return cls(spark.read.schema(SCHEMAS["flight_lines"]).parquet(path).drop("line_no"))
+            return cls._of_archive(spark.read, path)
         lines = _named_lines(spark.read.text(path))
         first = lines.where(F.trim("line") != "").first()
         has_header = first is not None and set(first.line.split(",")) & set(HEADER.split(","))
@@ -77,13 +83,30 @@ class CsvLines:
         """Stream the CSV files, or the parts of an archive, that arrive at ``path``."""
         reader, watched = file_stream(spark, files_per_batch), watched_path(spark, path)
         if _is_archive(path):
-            return cls(reader.schema(SCHEMAS["flight_lines"]).parquet(watched).drop("line_no"))
+            return cls._of_archive(reader, watched)
         return cls(_named_lines(reader.text(watched)), header)
 
+    @classmethod
+    def _of_archive(cls, reader: DataFrameReader | DataStreamReader, path: str) -> "CsvLines":
+        lines = reader.schema(SCHEMAS["flight_lines"]).parquet(path)
+        return cls(lines.drop("line_no"), archived=True)
+
     @property
     def columns(self) -> list[str]:
         return self.header.split(",")
 
+    def file_names(self) -> set[str]:
+        """The names of the files. Only an archive has to be read for that."""
+        if not self.archived:
+            return {unquote(uri.rpartition("/")[2]) for uri in self.lines.inputFiles()}
+        names = collect_bounded(self.lines.select("file_name").distinct(), MAX_FILES)
+        return set(names["file_name"].to_pylist())
+
+    def of_files(self, names: Sequence[str]) -> "CsvLines":
+        """The lines of the named files, without ``line_id``. Other files are not opened."""
+        lines = self.lines.drop("line_id").where(F.col("file_name").isin(*names))
+        return replace(self, lines=lines)
+
     def is_record(self) -> Column:
         """False for headers, wherever they stand, and for blank lines."""
         return (F.col("line") != self.header) & (F.trim("line") != "")

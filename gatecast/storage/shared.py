@@ -18,9 +18,10 @@ def shared_root(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="gatecast-")
-    if context.getCheckpointDir() is None:
+    root = root.rstrip("/")
+    if root.rpartition("://")[2] not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root
 
 
 def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:

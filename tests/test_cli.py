@@ -32,7 +32,7 @@ def test_a_model_from_csv_forecasts_departures(spark, awkward_dir, tmp_path, cap
 
 
 def test_loading_and_revising(spark, awkward_dir, tmp_path, capsys):
-    main(["ingest", f"{tmp_path}/files", f"{awkward_dir}/flight_lines.parquet"])
+    main(["ingest", f"{awkward_dir}/flight_lines.parquet", f"{tmp_path}/files"])
     assert "bare.csv" in capsys.readouterr().out
     flights, revisions = (f"{awkward_dir}/{t}.parquet" for t in ("flights", "flight_revisions"))
     store = f"{tmp_path}/store"

@@ -219,5 +219,21 @@ def test_loading_a_file_again_replaces_its_rows_also_after_a_stop(spark, tmp_pat
     assert loaded.quarantine().isEmpty()
     assert dict(loaded.report().select("file_name", "loaded").collect()) == {"a": 1, "b": 1, "c": 0}
 
-    loaded.load(csv("third", a=["1999"], d=["2008"]), only_new=True)
+    loaded.load_new(csv("third", a=["1999"], d=["2008"]))
     assert stored() == [("a", 2005), ("b", 2002), ("d", 2008)]
+
+
+def test_a_stopped_load_goes_on_without_opening_finished_files(spark, tmp_path):
+    inbox, line = tmp_path / "inbox", made_up.csv_line(RECORD)
+    write_csv(inbox / "b 1.csv", line, line)
+    write_csv(inbox / "c%20.csv", line, line, line)
+    (inbox / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line}\n".encode()))
+    loaded = LoadedFiles(spark, str(tmp_path / "table"))
+    with stop_before_commit("ledger", after=1):
+        loaded.load_new(CsvLines.open(spark, str(inbox)), files_per_load=1)
+    assert loaded.flights().count() == 1
+
+    (inbox / "a.csv.gz").write_text("reading this would fail")
+    loaded.load_new(CsvLines.open(spark, str(inbox)), files_per_load=1)
+    by_file = loaded.flights().groupBy("file_name").count()
+    assert dict(by_file.collect()) == {"a.csv.gz": 1, "b 1.csv": 2, "c%20.csv": 3}
