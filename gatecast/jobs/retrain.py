@@ -1,28 +1,38 @@
 """Retraining as the flight table changes, and serving the best model so far."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from gatecast.dictionary import LABEL
+from gatecast.functions.metrics import metrics
 from gatecast.jobs.experiment import STANDARD_CONFIGS, Config
 from gatecast.jobs.revisions import FlightStore
 from gatecast.jobs.study import Study
 from gatecast.models.tuning import lowest
-from gatecast.operators.evaluation import compare_predictions, score_together
+from gatecast.operators.evaluation import score_together
 from gatecast.operators.frames import local_table
 from gatecast.operators.split import assign_buckets, trains
 from gatecast.session import concurrently
-from gatecast.storage.commits import PART
 from gatecast.storage.tables import Table
 
 _DECISIONS_DDL = (
-    "cycle int, model_cycle int, config string, n bigint, rmse double, mae double, "
-    "promoted boolean, serving boolean, data_version string, model_data_version string"
+    "cycle int, data_version string, config string, model_cycle int, model_data_version string, "
+    "n bigint, rmse double, mae double, promoted boolean, serving boolean"
 )
 
 
+class Entrant(NamedTuple):
+    """A saved model: its configuration, and the cycle and the data that it was trained in."""
+
+    config: str
+    cycle: int
+    data_version: str
+
+
 class ModelRegistry:
     """Every model trained from a flight store, and the decisions on which of them serves.
 
@@ -42,52 +52,68 @@ class ModelRegistry:
         configs: Sequence[Config] = STANDARD_CONFIGS,
         min_gain: float = 0.0,
     ) -> bool:
-        """Run a cycle unless the store is as it was in the last one, and tell whether it ran.
+        """Run a cycle if the store has changed and has flights to train on; tell whether it ran.
 
         A new model takes over only if its RMSE is over ``min_gain`` below the serving model's.
         """
-        version, last = store.version(), self._last_cycle()
+        version, last = store.version(), self._last_decision()
         if last and last[0].data_version == version:
             return False
         cycle = last[0].cycle + 1 if last else 1
         rows = assign_buckets(store.read())
-        self._study(version).run(rows, configs)
-
-        incumbents = [(r.model_cycle, r.config, r.model_data_version) for r in last if r.serving]
-        entrants = [*incumbents, *((cycle, config.name, version) for config in configs)]
-        scores = self._test_errors(entrants, rows.where(~trains()))
-        winner = lowest(s.rmse for s in scores)
-        if incumbents and (winner is None or scores[0].rmse - scores[winner].rmse <= min_gain):
-            winner = 0
+        results = self._study(version).run(rows, configs).collect()
+
+        # A model that can score nothing would leave no rows on which to compare the others.
+        usable = {result.config for result in results if result.n}
+        trained = [Entrant(c.name, cycle, version) for c in configs if c.name in usable]
+        incumbent = _serving(last)
+        entrants = [incumbent, *trained] if incumbent else trained
+        if not entrants:
+            return False
+        errors = self._test_errors(entrants, rows.where(~trains()))
+
+        best = lowest(error.rmse for error in errors)
+        keep = incumbent and (best is None or errors[0].rmse - errors[best].rmse <= min_gain)
+        winner = incumbent if keep else entrants[best or 0]
         decision = [
-            (cycle, born, name, s.n, s.rmse, s.mae, i == winner and born == cycle, i == winner)
-            + (version, trained_on)
-            for i, ((born, name, trained_on), s) in enumerate(zip(entrants, scores, strict=True))
+            (cycle, version, *entrant, *error, entrant == winner != incumbent, entrant == winner)
+            for entrant, error in zip(entrants, errors, strict=True)
         ]
         self.decisions.append(local_table(self.spark, decision, _DECISIONS_DDL).coalesce(1))
         return True
 
     def serving_model(self) -> Transformer:
-        for entry in self._last_cycle():
-            if entry.serving:
-                return self._study(entry.model_data_version).models(entry.config).load()
-        raise FileNotFoundError(f"No model has been promoted at {self.path}")
+        serving = _serving(self._last_decision())
+        if serving is None:
+            raise FileNotFoundError(f"No model has been promoted at {self.path}")
+        return self._load(serving)
 
     def history(self) -> DataFrame:
-        """One row per ``cycle`` and model judged in it; ``model_cycle`` is when it was trained."""
-        return self.decisions.read().drop("data_version", "model_data_version")
+        """One row per ``cycle`` and model compared; ``model_cycle`` is when that was trained."""
+        exists = self.decisions.exists()
+        decisions = self.decisions.read() if exists else local_table(self.spark, [], _DECISIONS_DDL)
+        return decisions.drop("data_version", "model_data_version")
 
     def _study(self, data_version: str) -> Study:
         return Study(self.spark, f"{self.path}/versions/{data_version}", keep_models=True)
 
-    def _last_cycle(self) -> list[Row]:
+    def _load(self, entrant: Entrant) -> Transformer:
+        return self._study(entrant.data_version).models(entrant.config).load()
+
+    def _last_decision(self) -> list[Row]:
         parts = self.decisions.log.current()
-        return self.decisions.scan(parts[-1:]).drop(PART).collect() if parts else []
+        return self.decisions.scan(parts[-1:]).collect() if parts else []
 
-    def _test_errors(self, entrants: Sequence[tuple], test: DataFrame) -> list[Row]:
+    def _test_errors(self, entrants: Sequence[Entrant], test: DataFrame) -> list[Row]:
         """The errors of the saved models, in order, on the rows that all of them can score."""
-        loaded = concurrently(self.spark, lambda e: self._study(e[2]).models(e[1]).load(), entrants)
+        loaded = concurrently(self.spark, self._load, entrants)
         models = {f"model_{position}": model for position, model in enumerate(loaded)}
-        scored = score_together(models, test, LABEL)
-        found = compare_predictions(scored, list(models), "name", ["n", "rmse", "mae"]).collect()
-        return sorted(found, key=lambda row: list(models).index(row.name))
+        errors = (F.struct(*metrics(["n", "rmse", "mae"], LABEL, name)) for name in models)
+        return list(score_together(models, test, LABEL).agg(*errors).first())
+
+
+def _serving(decision: Sequence[Row]) -> Entrant | None:
+    for row in decision:
+        if row.serving:
+            return Entrant(row.config, row.model_cycle, row.model_data_version)
+    return None

@@ -18,6 +18,7 @@ from gatecast.session import cached, concurrently
 from gatecast.storage.models import ModelStore
 from gatecast.storage.tables import Table
 
+# The standard configurations, and a smaller and a larger forest beside them.
 MODEL_STUDY = (
     Config("linear_numeric", TunedLinear(), NUMERIC),
     Config("linear_airports", TunedLinear(), AIRPORTS),
@@ -29,6 +30,7 @@ MODEL_STUDY = (
     Config("boosted_10_airports", Boosted(trees=10), AIRPORTS),
 )
 
+# Nested feature sets. `uncorrelated` has no two columns that say the same.
 _CALENDAR = ("flight_year", "flight_month", "day_of_month", "day_of_week")
 _UNCORRELATED = AIRPORTS.plus((*_CALENDAR, "crs_dep_time", "flight_num", "distance"))
 FEATURE_STUDY = {

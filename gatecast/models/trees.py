@@ -160,7 +160,7 @@ class Cells:
         return [math.sqrt(loss + spread) for loss in losses]
 
     def _in_fixed_order(self, cells: DataFrame, count: int) -> DataFrame:
-        """Lay the cells out by their values alone, so that a seed fixes the trees."""
+        """Lay the cells out by value, so that a seed fixes the trees on a given cluster."""
         work, cores = count * self.slots, cells.sparkSession.sparkContext.defaultParallelism
         useful = min(cores, math.ceil(work / _MIN_SLOTS_PER_TASK))
         tasks = max(useful, math.ceil(work / _MAX_SLOTS_PER_TASK))

@@ -26,6 +26,7 @@ from gatecast.models.linear import (
 )
 from gatecast.operators.split import SPLIT_BUCKET, TRAIN_PERCENT, TUNING_BUCKET, fits
 
+# The eight settings that tuning tries: strength, then intercept or none, then ridge or lasso.
 GRID = tuple(Linear(*setting) for setting in product((0.1, 0.01), (True, False), PENALTIES))
 
 _FIT, _VALIDATE = [True], [False]

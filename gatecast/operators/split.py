@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatecast.dictionary import KEY
 from gatecast.functions.hashing import percent_bucket
 
+# The standard split. Changing either value moves rows between training and test.
 SEED = 12345
 TRAIN_PERCENT = 70
 

@@ -57,6 +57,13 @@ def test_error_quantiles(spark, tables):
             assert_near_rank(estimate, errors, share, 0.001)
 
 
+def test_quantile_sketches_keep_their_bound_when_merged(spark):
+    rows = spark.range(200_000, numPartitions=64).withColumn("all", F.lit(0))
+    (found,) = profile.describe_by(rows, "all", ["id"], profile.QUARTILES).collect()
+    for name, share in profile.QUARTILES.items():
+        assert_near_rank(found[name], np.arange(200_000), share, 1 / profile.QUANTILE_ACCURACY)
+
+
 def test_distinct_counts(spark, tables):
     flights = brute_force.read(tables, "flights")
     flights["route"] = flights.origin + "\0" + flights.dest

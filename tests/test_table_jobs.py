@@ -129,6 +129,16 @@ def test_only_a_better_model_is_promoted(spark, awkward_dir, tmp_path):
     assert registry.serving_model().terms() == good != weak
 
 
+def test_a_model_that_scores_nothing_does_not_block_the_others(spark, awkward_dir, tmp_path):
+    store = FlightStore(spark, f"{tmp_path}/store")
+    registry = ModelRegistry(spark, f"{tmp_path}/models")
+    store.load(inputs.flights(spark, awkward_dir).withColumn("origin", F.lit(None).cast("string")))
+    assert not registry.retrain(store, [TREES])
+    assert registry.history().isEmpty()
+    assert registry.retrain(store, [TREES, GOOD])
+    assert registry.history().select("config", "serving").collect() == [("good", True)]
+
+
 def test_retraining_report_serves_the_best_model_of_each_cycle(spark, awkward_dir):
     history = experiments.retrain_and_promote(spark, awkward_dir).toPandas()
     assert history.groupby("cycle").size().to_dict() == {1: 6, 2: 7}
