@@ -74,6 +74,12 @@ def test_forest_depends_on_training_rows_alone_and_survives_saving(spark, awkwar
     assert low <= min(found.values()) <= max(found.values()) <= high
 
 
+def test_boosted_trees_survive_saving(spark, awkward_dir, tmp_path):
+    rows, store = inputs.labelled(spark, awkward_dir), ModelStore(spark, str(tmp_path))
+    model = Boosted(trees=2).fit(rows.where(trains()), NUMERIC)
+    assert predictions(store.load(store.save(model)), rows) == predictions(model, rows)
+
+
 def test_boosting_curve_is_the_error_on_the_rows(spark, awkward_dir):
     train = inputs.training(spark, awkward_dir).where(NUMERIC.complete())
     curve = boosting_curve(train, NUMERIC, Boosted(trees=4))
