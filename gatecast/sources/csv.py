@@ -24,6 +24,7 @@ MISSING = "NA"
 MAX_FILES = 10_000_000
 
 _SPLIT = "_fields"
+_IN_HEADERS = "ArrDelay"
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
 
@@ -70,7 +71,7 @@ class CsvLines:
         first = lines.where(F.trim("line") != "").first()
         has_header = first is not None and set(first.line.split(",")) & set(HEADER.split(","))
         lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
-        return cls(lines, first.line if has_header else HEADER)
+        return cls._of_text(lines, first.line if has_header else HEADER)
 
     @classmethod
     def watch(
@@ -84,7 +85,16 @@ class CsvLines:
         reader, watched = file_stream(spark, files_per_batch), watched_path(spark, path)
         if _is_archive(path):
             return cls._of_archive(reader, watched)
-        return cls(_named_lines(reader.text(watched)), header)
+        return cls._of_text(_named_lines(reader.text(watched)), header)
+
+    @classmethod
+    def _of_text(cls, lines: DataFrame, header: str) -> "CsvLines":
+        """Fail at a header with other columns, whose records would be misread without a trace."""
+        line = F.col("line")
+        is_header = line.contains(_IN_HEADERS) & F.array_contains(F.split(line, ","), _IN_HEADERS)
+        agrees = line.startswith(header) | F.lit(header).startswith(line)
+        error = F.raise_error(F.concat("file_name", F.lit(f" has another header than {header}")))
+        return cls(lines.where(F.when(is_header & ~agrees, error).otherwise(True)), header)
 
     @classmethod
     def _of_archive(cls, reader: DataFrameReader | DataStreamReader, path: str) -> "CsvLines":

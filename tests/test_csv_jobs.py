@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from gatecast.dictionary import HEADER, NAMES
@@ -121,6 +121,15 @@ def test_columns_are_found_by_their_header(spark, tmp_path):
         run_delay_job(spark, path, 1, use_airports=True)
 
 
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    damaged = ["ArrDelay,DepDelay,TaxiOut,", "ArrDelay,Dep", "ArrDelay was resent"]
+    write_csv(tmp_path / "a.csv", "1,2,3", *damaged, header="ArrDelay,DepDelay,TaxiOut")
+    assert CsvLines.open(spark, str(tmp_path)).text().count() == 4
+    write_csv(tmp_path / "b.csv", "1,3,2", header="ArrDelay,TaxiOut,DepDelay")
+    with pytest.raises(PySparkException, match="b.csv has another header"):
+        run_delay_job(spark, str(tmp_path), 1)
+
+
 @pytest.mark.parametrize("technique", [0, 4, -1, True, "1", None])
 def test_other_techniques_are_refused(spark, technique):
     with pytest.raises(ValueError, match="technique"):
