@@ -3,19 +3,20 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     # The JVM prints the paths as `{a,b}`, since fetching them one by one takes two calls for each.
@@ -26,13 +27,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     return system.getContentSummary(location).getLength()
 
 
 def create(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. An existing one is never overwritten."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -41,7 +42,7 @@ def create(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

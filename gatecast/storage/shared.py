@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatecast.session import is_local
+from gatecast.session import default_settings, is_local
+from gatecast.storage import files
 
 SETTING = "spark.checkpoint.dir"
 
+# Once a step is stored, nothing reads its shuffle files again.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session may do without the setting."""
@@ -33,3 +39,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, as a Parquet table: smaller, and later reads skip unused columns."""
+    return _store(rows, output_folder(rows.sparkSession, None, "step"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialize`` whose tables are removed at the end of the block."""
+    folder = output_folder(spark, None, "scratch")
+    try:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        system, location = files.resolve(spark, folder)
+        system.delete(location, True)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with default_settings(spark, _STEP_SETTINGS):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
