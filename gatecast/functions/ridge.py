@@ -1,78 +1,87 @@
 """Ridge regression on a few numbers as column expressions, for one model per group.
 
-A group's rows are reduced to a struct of moments by an ordinary aggregation, so a hub is added up
+A group's rows are reduced to exact decimal sums by an ordinary aggregation, so a hub is added up
 across tasks like any other group, in a batch or in a stream. The objective is that of
-``models.linear.Linear``, and the small linear system is solved by Cramer's rule.
+``models.linear.Linear``. Each group's sums are then evaluated in fractions, so neither a large
+offset nor an extreme value costs any digits.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from fractions import Fraction
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, Row, WindowSpec
 from pyspark.sql import functions as F
 
-_MAX_FEATURES = 4
+# Values count to six decimals and stay below a million millions, which makes products exact.
+_VALUE = "decimal(18,6)"
 
 
 class RidgeColumns:
     """Expressions for regressing ``label`` on ``features``, in rows that have them all.
 
-    Position 0 stands for the label and the positions from 1 for the features.
+    Position 0 stands for the constant 1, position 1 for the label, and the rest for the features.
     """
 
     def __init__(self, label: str, features: Sequence[str], strength: float = 0.1):
-        if not 0 < len(features) <= _MAX_FEATURES or strength <= 0:
-            raise ValueError(f"Needs 1 to {_MAX_FEATURES} features and a positive strength.")
+        if not features or strength <= 0:
+            raise ValueError("Needs a feature and a positive strength.")
         self.columns = (label, *features)
         self.strength = strength
-        self.positions = range(len(self.columns))
-        self.pairs = list(combinations_with_replacement(self.positions, 2))
+        self.pairs = list(combinations_with_replacement(range(len(self.columns) + 1), 2))
+        self.sum_names = ["n", *(f"sum_{i}_{j}" for i, j in self.pairs[1:])]
         self.slope_names = [f"{feature}_slope" for feature in features]
 
     def moments(self, where: Column | None = None) -> Column:
-        """An aggregate: the moments of a group's rows, or of those that satisfy ``where``."""
+        """An aggregate: ``n`` and the sums of a group's rows, or of those that meet ``where``."""
         where = F.lit(True) if where is None else where
-        x = [F.when(where, F.col(column).cast("double")) for column in self.columns]
-        products = {(i, j): F.sum(x[i] * x[j]) for i, j in self.pairs}
-        sums, lows, highs = (list(map(aggregate, x)) for aggregate in (F.sum, F.min, F.max))
-        return _centred(F.count(x[0]), sums, products, lows, highs)
+        x = [None, *(F.when(where, F.col(column).cast(_VALUE)) for column in self.columns)]
+        sums = (F.sum(x[i] * x[j] if i else x[j]) for i, j in self.pairs[1:])
+        return self._struct([F.count(x[1]), *sums])
 
     def merge(self, moments: Column, window: WindowSpec | None = None) -> Column:
         """An aggregate, or one over ``window``: the moments of several groups together."""
-
-        def over(aggregate: Column) -> Column:
-            return aggregate if window is None else aggregate.over(window)
-
-        n, means = moments["n"], [moments[f"mean_{i}"] for i in self.positions]
-        products = {
-            (i, j): over(F.sum(n * (_covariance(moments, i, j) + means[i] * means[j])))
-            for i, j in self.pairs
-        }
-        sums = [over(F.sum(n * mean)) for mean in means]
-        lows = [over(F.min(moments[f"low_{i}"])) for i in self.positions]
-        highs = [over(F.max(moments[f"high_{i}"])) for i in self.positions]
-        return _centred(over(F.sum(n)), sums, products, lows, highs)
+        sums = [F.sum(moments[name]) for name in self.sum_names]
+        return self._struct(sums if window is None else [total.over(window) for total in sums])
 
     def mean(self, moments: Column, column: str) -> Column:
-        return moments[f"mean_{self.columns.index(column)}"]
+        total = moments[f"sum_0_{self.columns.index(column) + 1}"]
+        return F.try_divide(total.cast("double"), moments["n"])
 
     def fit(self, moments: Column) -> Column:
         """A struct of ``intercept`` and ``<feature>_slope``; null for the moments of no rows."""
-        features, label_variance = self.positions[1:], _covariance(moments, 0, 0)
-        shrink = F.when(label_variance > 0, self.strength / F.sqrt(label_variance)).otherwise(1.0)
-        matrix = [[_covariance(moments, i, j) for j in features] for i in features]
-        for k, row in enumerate(matrix):
-            row[k] = F.when(row[k] > 0, row[k] * (1 + shrink)).otherwise(1.0)
-        target, divisor = [_covariance(moments, 0, j) for j in features], _determinant(matrix)
-        slopes = [
-            _determinant([*matrix[:k], target, *matrix[k + 1 :]]) / divisor
-            for k in range(len(matrix))
-        ]
-        model = F.struct(
-            _mean_residual(moments, slopes).alias("intercept"),
-            *(slope.alias(name) for slope, name in zip(slopes, self.slope_names, strict=True)),
-        )
-        return F.when(moments["n"] > 0, model)
+        mean_products, strength = self._mean_products(), self.strength
+        names = ["intercept", *self.slope_names]
+
+        def solve(sums: dict) -> dict:
+            products = mean_products(sums)
+            mean = products[0, 1:]
+            covariance = products[1:, 1:] - np.outer(mean, mean)
+            shrink = Fraction(strength / float(covariance[0, 0] or 1) ** 0.5)
+            system = np.column_stack([covariance[1:, 1:], covariance[1:, 0]])
+            for k, row in enumerate(system):
+                row[k] = row[k] * (1 + shrink) or Fraction(1)
+            for k in range(len(system)):
+                pivot = system[k] / system[k, k]
+                system -= np.outer(system[:, k], pivot)
+                system[k] = pivot
+            slopes = [Fraction(float(slope)) for slope in system[:, -1]]
+            return dict(zip(names, map(float, [mean[0] - mean[1:] @ slopes, *slopes]), strict=True))
+
+        @F.arrow_udf(", ".join(f"`{name}` double" for name in names))
+        def fit_each(groups: pa.Array) -> pa.Array:
+            models = (solve(sums) if sums["n"] else {} for sums in groups.to_pylist())
+            return pa.array(models, pa.struct([(name, pa.float64()) for name in names]))
+
+        return F.when(moments["n"] > 0, fit_each(moments))
+
+    def literal(self, model: Row | None) -> Column:
+        """A model from ``fit`` that has been fetched, to be used on other rows."""
+        names = ["intercept", *self.slope_names]
+        values = (F.lit(model and model[name]).cast("double").alias(name) for name in names)
+        return F.when(F.lit(model is not None), F.struct(*values))
 
     def predict(self, model: Column) -> Column:
         terms = zip(self.columns[1:], self.slope_names, strict=True)
@@ -80,51 +89,33 @@ class RidgeColumns:
 
     def rmse(self, model: Column, moments: Column) -> Column:
         """A model's error on the rows behind ``moments``; null if there are none."""
-        slopes = [model[name] for name in self.slope_names]
-        weights = [F.lit(1.0), *(-slope for slope in slopes)]
-        variance = sum(
-            weights[i] * weights[j] * _covariance(moments, i, j) * (1 if i == j else 2)
-            for i, j in self.pairs
-        )
-        bias = _mean_residual(moments, slopes) - model["intercept"]
-        return F.sqrt(F.greatest(variance, F.lit(0.0)) + F.pow(bias, 2))
-
-
-def _centred(
-    n: Column,
-    sums: Sequence[Column],
-    products: Mapping[tuple[int, int], Column],
-    lows: Sequence[Column],
-    highs: Sequence[Column],
-) -> Column:
-    """Means and population covariances, which are exactly 0 for a constant."""
-    varies, squared_n = [low < high for low, high in zip(lows, highs, strict=True)], F.pow(n, 2)
-    covariances = (
-        F.when(varies[i] & varies[j], (n * product - sums[i] * sums[j]) / squared_n)
-        .otherwise(0.0)
-        .alias(f"covariance_{i}_{j}")
-        for (i, j), product in products.items()
-    )
-    return F.struct(
-        n.alias("n"),
-        *(F.try_divide(total, n).alias(f"mean_{i}") for i, total in enumerate(sums)),
-        *covariances,
-        *(low.alias(f"low_{i}") for i, low in enumerate(lows)),
-        *(high.alias(f"high_{i}") for i, high in enumerate(highs)),
-    )
-
-
-def _covariance(moments: Column, i: int, j: int) -> Column:
-    return moments[f"covariance_{min(i, j)}_{max(i, j)}"]
-
-
-def _mean_residual(moments: Column, slopes: Sequence[Column]) -> Column:
-    return moments["mean_0"] - sum(b * moments[f"mean_{i}"] for i, b in enumerate(slopes, 1))
-
-
-def _determinant(matrix: Sequence[Sequence[Column]]) -> Column:
-    first, *rest = matrix
-    if not rest:
-        return first[0]
-    minors = ([[*row[:k], *row[k + 1 :]] for row in rest] for k in range(len(first)))
-    return sum((-1) ** k * first[k] * _determinant(minor) for k, minor in enumerate(minors))
+        mean_products = self._mean_products()
+
+        def error(coefficients: dict | None, sums: dict) -> float | None:
+            if not coefficients or not sums["n"]:
+                return None
+            intercept, *slopes = map(Fraction, coefficients.values())
+            weights = np.array([intercept, -1, *slopes])
+            return float(weights @ mean_products(sums) @ weights) ** 0.5
+
+        @F.arrow_udf("double")
+        def measure_each(models: pa.Array, groups: pa.Array) -> pa.Array:
+            return pa.array(map(error, models.to_pylist(), groups.to_pylist()), pa.float64())
+
+        return measure_each(model, moments)
+
+    def _struct(self, sums: Sequence[Column]) -> Column:
+        named = zip(sums, self.sum_names, strict=True)
+        return F.struct(*(total.alias(name) for total, name in named))
+
+    def _mean_products(self) -> Callable[[dict], np.ndarray]:
+        """A function from sums to their matrix of fractions, which tasks can run on their own."""
+        (rows, columns), size = zip(*self.pairs, strict=True), len(self.columns) + 1
+
+        def mean_products(sums: dict) -> np.ndarray:
+            matrix = np.empty((size, size), object)
+            means = [Fraction(total) / sums["n"] for total in sums.values()]
+            matrix[rows, columns] = matrix[columns, rows] = means
+            return matrix
+
+        return mean_products

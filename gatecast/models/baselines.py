@@ -27,14 +27,14 @@ def compare_with_baselines(train: DataFrame, test: DataFrame) -> DataFrame:
     mean_delay = ridge.mean(moments, LABEL)
     lost = (mean_delay - ridge.mean(moments, "dep_delay")).alias("lost")
 
-    summary = F.struct(mean_delay.alias("mean_delay"), lost, ridge.fit(moments).alias("model"))
-    overall = routes.agg(ridge.merge(moments).alias("moments")).select(summary).scalar()
+    everything = routes.agg(ridge.merge(moments).alias("moments"))
+    mean, usually_lost, model = everything.select(mean_delay, lost, ridge.fit(moments)).first()
     rows = lookup(test.where(NUMERIC.complete()), routes.select(*_ROUTE, lost), _ROUTE, "left")
     methods = {
-        "train_mean": F.col("overall.mean_delay"),
+        "train_mean": F.lit(mean).cast("double"),
         "carry_over": F.col("dep_delay"),
-        "route_carry_over": F.col("dep_delay") + F.coalesce("lost", "overall.lost"),
-        "linear": ridge.predict(F.col("overall.model")),
+        "route_carry_over": F.col("dep_delay") + F.coalesce("lost", F.lit(usually_lost)),
+        "linear": ridge.predict(ridge.literal(model)),
     }
     errors = (
         F.struct(
@@ -44,4 +44,4 @@ def compare_with_baselines(train: DataFrame, test: DataFrame) -> DataFrame:
         )
         for method in methods
     )
-    return one_row_each(rows.withColumn("overall", overall).withColumns(methods), errors)
+    return one_row_each(rows.withColumns(methods), errors)

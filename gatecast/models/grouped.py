@@ -28,9 +28,9 @@ def models_per_group(bucketed: DataFrame, features: Features, group: str) -> Dat
         .groupBy(group)
         .agg(ridge.moments(trains()).alias("train"), ridge.moments(~trains()).alias("test"))
     )
-    overall = moments.agg(ridge.merge(train).alias("train")).select(ridge.fit(train)).scalar()
+    (overall,) = moments.agg(ridge.merge(train).alias("train")).select(ridge.fit(train)).first()
     fitted = moments.where(F.col(group).isNotNull() & (train["n"] > 0)).withColumns(
-        {"own": ridge.fit(train), "overall": overall}
+        {"own": ridge.fit(train), "overall": ridge.literal(overall)}
     )
     return fitted.select(
         group,

@@ -2,18 +2,22 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import finite
-from gatecast.operators.frames import collect_bounded, local_table, stack, with_every
+from gatecast.operators.frames import collect_bounded, local_table, name_of, stack, with_every
 from gatecast.operators.joins import lookup
-from gatecast.operators.profile import numeric_columns
+from gatecast.operators.profile import numeric_columns, typical_values
 from gatecast.operators.ranks import centred_rank, running_counts
 from gatecast.storage.shared import checkpoint
 
-_MAX_COLUMNS = 63
+# A correlation below this says too little about the label.
+WEAK = 0.1
+
+_BITS_PER_WORD = 63
 _AXES = ("x", "y")
 
 
@@ -21,20 +25,24 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
     """Pearson's ``r`` of every ordered pair ``col_a``, ``col_b``, over the ``n`` rows with both.
 
     ``r`` is null if either column is constant there. Rows are first summed up by which of their
-    values are missing; a pair then takes the groups that have both. One scan serves all pairs.
+    values are missing; a pair then takes the groups that have both. One scan finds a typical value
+    of each column, to centre it on, and a second serves all pairs.
     """
     columns = list(numeric_columns(rows) if columns is None else columns)
-    if len(columns) > _MAX_COLUMNS:
-        raise ValueError(f"At most {_MAX_COLUMNS} columns can be correlated at once.")
     values = [F.col(f"x{i}") for i in range(len(columns))]
-    numbers = rows.select(*(finite(F.col(c)).alias(f"x{i}") for i, c in enumerate(columns)))
-    pattern = sum(x.isNull().cast("bigint") * (1 << i) for i, x in enumerate(values))
+    centres = typical_values(rows, columns)
+    centred = ((finite(F.col(c)) - centres[i]).alias(f"x{i}") for i, c in enumerate(columns))
+    numbers = rows.select(*centred)
+    patterns = {
+        f"pattern{k}": sum(x.isNull().cast("bigint") * (1 << i) for i, x in enumerate(word))
+        for k, word in enumerate(batched(values, _BITS_PER_WORD))
+    }
     value = F.col("value")
     by_pattern = (
-        numbers.withColumn("pattern", pattern)
+        numbers.withColumns(patterns)
         .select("*", stack(values, "own", "value"))
         .where(value.isNotNull())
-        .groupBy("pattern", "own")
+        .groupBy(*patterns, "own")
         .agg(
             F.count("*").alias("n"),
             F.sum(value).alias("total"),
@@ -64,6 +72,30 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
     return local_table(rows.sparkSession, pairs, "col_a string, col_b string, n bigint, r double")
 
 
+def correlations_by_group(
+    rows: DataFrame, columns: Sequence[str], label: str, group: str
+) -> DataFrame:
+    """Each column's ``r`` with the label over a group's ``n`` rows with both, and ``overall_r``.
+
+    Null is a group of its own. Either is null if the column or the label is constant there.
+    """
+    x, y = F.col("x"), F.col("y")
+    spread = stack((finite(F.col(c)) for c in columns), "column_name", "x")
+    pairs = rows.select(group, finite(F.col(label)).alias("y"), spread)
+    pairs = pairs.withColumns({"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)})
+    r = F.regr_sxy(y, x) / F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    found = pairs.groupingSets([["column_name", group], ["column_name"]], "column_name", group).agg(
+        (F.grouping(group) == 1).alias("is_total"),
+        F.count(x).alias("n"),
+        F.when(varies, F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))).alias("r"),
+    )
+    found = checkpoint(found)
+    overall = found.where("is_total").select("column_name", F.col("r").alias("overall_r"))
+    by_group = found.where(~F.col("is_total")).join(overall, "column_name")
+    return by_group.select(group, name_of("column_name", columns), "n", "r", "overall_r")
+
+
 def rank_correlations(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Spearman's ``rho`` of each column with the label, over the ``n`` rows that have both.
 
@@ -98,8 +130,9 @@ def explained_by_category(
     """
     as_text = (level.cast("string") for level in categories.values())
     y, n, total = F.col("y"), F.col("n"), F.col("total")
+    centred = finite(F.col(label)) - typical_values(rows, [label])[0]
     levels = (
-        rows.select(finite(F.col(label)).alias("y"), stack(as_text, "category", "level"))
+        rows.select(centred.alias("y"), stack(as_text, "category", "level"))
         .dropna()
         .groupBy("category", "level")
         .agg(
@@ -127,7 +160,7 @@ def screen_features(
     numeric: Sequence[str],
     text: Sequence[str] = (),
     redundant: float = 0.9,
-    weak: float = 0.1,
+    weak: float = WEAK,
 ) -> DataFrame:
     """Give each candidate the first ``verdict`` that applies.
 

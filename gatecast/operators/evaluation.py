@@ -94,6 +94,28 @@ def calibration(scored: DataFrame, step: int) -> DataFrame:
     )
 
 
+def warning_curve(scored: DataFrame, late: float) -> DataFrame:
+    """What warning of all rows predicted at or above a ``threshold`` achieves, for each whole one.
+
+    A row is late if its label is at least ``late``. ``caught`` are the late among the ``warned``.
+    """
+    histogram = scored.groupBy(F.floor("prediction").alias("threshold")).agg(
+        F.count("*").alias("all"), F.count_if(F.col("label") >= late).alias("late")
+    )
+    counts, one_curve = ("all", "late"), histogram.withColumn("curve", F.lit(0))
+    counted = running_counts(one_curve, ["curve"], "threshold", counts)
+    warned, caught = (F.col(f"{c}_total") - F.col(f"{c}_upto") + F.col(c) for c in counts)
+    in_time = F.col("all_total") - F.col("late_total")
+    return counted.select(
+        "threshold",
+        warned.alias("warned"),
+        caught.alias("caught"),
+        F.try_divide(caught, warned).alias("precision"),
+        F.try_divide(caught, "late_total").alias("recall"),
+        F.try_divide(warned - caught, in_time).alias("false_alarm_rate"),
+    )
+
+
 def worst_forecasts(scored: DataFrame, group: str, key: str, count: int) -> DataFrame:
     """The ``count`` rows of each group with the largest errors, ties by key, with ``error_rank``.
 

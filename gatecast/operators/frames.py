@@ -54,13 +54,14 @@ def name_of(position: str, names: Iterable[str]) -> Column:
 
 
 def with_every(
-    summary: DataFrame, position: str, names: Sequence[str], counts: Sequence[str]
+    summary: DataFrame, position: str, names: Sequence[str], counts: Sequence[str] = ()
 ) -> DataFrame:
     """Name the rows of a summary by ``position``, and add those that it lacks, with no counts."""
     positions = summary.sparkSession.range(len(names), numPartitions=1)
     wanted = positions.select(F.col("id").cast("int").alias(position))
-    complete = wanted.join(summary, position, "left").fillna(0, list(counts))
-    return complete.withColumn(position, name_of(position, names))
+    filled = {count: F.coalesce(count, F.lit(0)) for count in counts}
+    complete = wanted.join(summary, position, "left")
+    return complete.withColumns({**filled, position: name_of(position, names)})
 
 
 def one_row_each(rows: DataFrame, structs: Iterable[Column], by: Sequence[str] = ()) -> DataFrame:

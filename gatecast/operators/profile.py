@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from gatecast.functions.numbers import finite
 from gatecast.operators.frames import name_of, one_row_each, stack, with_every
+from gatecast.operators.joins import join_null_safe
 from gatecast.operators.ranks import quantile, running_counts
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -23,6 +24,16 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
+def typical_values(rows: DataFrame, columns: Sequence[str]) -> list[float]:
+    """A value near the median of each column, or 0 if it has none.
+
+    Taking it off before summing squares keeps a large offset from rounding the spread away. Unlike
+    the mean, it stays among the ordinary values when a few are extreme.
+    """
+    medians = (F.percentile_approx(finite(F.col(column)), 0.5, 10) for column in columns)
+    return [median or 0.0 for median in rows.agg(*medians).first()]
+
+
 def period_name(period: Column, is_total: Column) -> Column:
     """The text that reports give a period: its value, ``unknown`` for null, or ``all``."""
     return F.when(is_total, "all").otherwise(F.coalesce(period.cast("string"), F.lit("unknown")))
@@ -59,15 +70,16 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     values = rows.select(stack((finite(F.col(c)) for c in columns), "column_name", "value"))
     histogram = values.dropna().groupBy("column_name", "value").agg(F.count("*").alias("n"))
     value, n = F.col("value"), F.sum("n")
-    total, squares = F.sum(value * F.col("n")), F.sum(value * value * F.col("n"))
-    spread = F.when(F.min(value) < F.max(value), squares - total * total / n).otherwise(0.0)
+    means = histogram.groupBy("column_name").agg((F.sum(value * F.col("n")) / n).alias("mean"))
+    squares = F.sum(F.pow(value - F.col("mean"), 2) * F.col("n"))
+    spread = F.when(F.min(value) < F.max(value), squares).otherwise(0.0)
     found = (
-        running_counts(histogram, ["column_name"], "value")
+        join_null_safe(running_counts(histogram, ["column_name"], "value"), means, ["column_name"])
         .groupBy("column_name")
         .agg(
             n.alias("n"),
-            (total / n).alias("mean"),
-            F.sqrt(F.try_divide(F.abs(spread), n - 1)).alias("sd"),
+            F.max("mean").alias("mean"),
+            F.sqrt(F.try_divide(spread, n - 1)).alias("sd"),
             F.min(value).alias("minimum"),
             *(quantile("value", share).alias(name) for name, share in QUARTILES.items()),
             F.max(value).alias("maximum"),

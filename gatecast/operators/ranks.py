@@ -16,14 +16,20 @@ _RANGES_PER_E_FOLD = 256
 
 
 def running_counts(
-    histogram: DataFrame, group: Sequence[str], value: str, counts: Sequence[str] = ("n",)
+    histogram: DataFrame,
+    group: Sequence[str],
+    value: str,
+    counts: Sequence[str] = ("n",),
+    range_width: int | None = None,
 ) -> DataFrame:
     """Add, for each count ``c``, ``c_upto`` (values up to and including this) and ``c_total``.
 
-    Values are cut into ranges that are 0.4% wide on a logarithmic scale. Counts run within each
-    range, on top of the totals of the ranges before it, so no window holds a whole group.
+    Values are cut into ranges of ``range_width``, by default 0.4% wide on a logarithmic scale.
+    Counts run within each range, on top of the ranges before it, so no window holds a whole group.
     """
     scaled = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * _RANGES_PER_E_FOLD
+    if range_width is not None:
+        scaled = F.col(value) / range_width
     ranged = histogram.withColumn("_range", F.floor(scaled))
     ranges = ranged.groupBy(*group, "_range").agg(*(F.sum(c).alias(c) for c in counts))
 

@@ -11,6 +11,7 @@ from gatecast.functions.hashing import random_bits
 from gatecast.functions.numbers import is_finite, round_down
 from gatecast.operators.bootstrap import block_totals, percentile_interval, resampled_sums
 from gatecast.operators.frames import local_table
+from gatecast.operators.profile import typical_values
 from gatecast.storage.shared import checkpoint
 
 _SAMPLE_SEED = 12348
@@ -47,7 +48,8 @@ def trend_band(rows: DataFrame, x: str, y: str, key: str, band: Band = Band()) -
 
     There are no rows unless x takes two values.
     """
-    across, up = F.col(x).cast("double"), F.col(y).cast("double")
+    (centre,) = typical_values(points(rows, x, y), [x])
+    across, up = F.col(x).cast("double") - centre, F.col(y).cast("double")
     sums = [F.count("*"), F.sum(across), F.sum(up), F.sum(across * across), F.sum(across * up)]
     blocks = block_totals(points(rows, x, y), key, [F.min(across), F.max(across), *sums])
     ddl = "point int, x double, fit double, lower double, upper double"
@@ -56,7 +58,7 @@ def trend_band(rows: DataFrame, x: str, y: str, key: str, band: Band = Band()) -
     grid = np.linspace(blocks[:, 0].min(), blocks[:, 1].max(), band.points)
     (fit,) = _lines(blocks[:, 2:].sum(axis=0, keepdims=True), grid)
     resampled = _lines(resampled_sums(blocks[:, 2:], band.resamples), grid)
-    columns = range(band.points), grid, fit, *percentile_interval(resampled, band.level)
+    columns = range(band.points), grid + centre, fit, *percentile_interval(resampled, band.level)
     return local_table(rows.sparkSession, zip(*columns, strict=True), ddl)
 
 
