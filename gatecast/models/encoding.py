@@ -13,7 +13,7 @@ from gatecast.operators.ranks import with_row_numbers
 
 VECTOR = "features"
 
-# A model carries its codes with it. `models.wide` is for a column that has more.
+# The default for the most codes that a model carries. `models.wide` is for a column with more.
 MAX_CODES = 500_000
 
 Codes = Mapping[str, Sequence[str]]
@@ -40,21 +40,21 @@ def number_codes(counts: DataFrame) -> DataFrame:
     return numbered.select("role", "code", F.col("code_index").cast("int"), "n_train")
 
 
-def codes_in_order(counts: DataFrame, columns: Sequence[str]) -> Codes:
+def codes_in_order(counts: DataFrame, columns: Sequence[str], max_codes: int = MAX_CODES) -> Codes:
     """Fetch counted codes, or a stored numbering, in the order of ``number_codes``."""
     order = [("n_train", "descending"), ("code", "ascending")]
     codes: dict[str, list[str]] = {column: [] for column in columns}
-    for entry in collect_bounded(counts, MAX_CODES).sort_by(order).to_pylist():
+    for entry in collect_bounded(counts, max_codes).sort_by(order).to_pylist():
         codes[entry["role"]].append(entry["code"])
     return codes
 
 
-def learn_codes(rows: DataFrame, features: Features) -> Codes:
+def learn_codes(rows: DataFrame, features: Features, max_codes: int = MAX_CODES) -> Codes:
     """The codes of all labelled rows, also of those that lack a numeric feature."""
     if not features.categorical:
         return {}
     counts = count_codes(rows.where(features.labelled()), features.categorical)
-    return codes_in_order(counts, features.categorical)
+    return codes_in_order(counts, features.categorical, max_codes)
 
 
 def index_stages(codes: Codes) -> list[Transformer]:

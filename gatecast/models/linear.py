@@ -1,8 +1,7 @@
 """Ridge and lasso regression with numeric and categorical features."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import islice
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -15,15 +14,17 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.metrics import metrics
 from gatecast.functions.numbers import finite
-from gatecast.models.encoding import VECTOR, fit_encoder, learn_codes
+from gatecast.models.encoding import VECTOR
 from gatecast.models.features import Features
-from gatecast.models.moments import Moments, summarise
-from gatecast.models.solvers import penalised_least_squares
-from gatecast.operators.frames import TooLarge, evaluate_once, local_table
-from gatecast.session import cached
+from gatecast.models.moments import MAX_SUMS, Moments, summarise
+from gatecast.models.solvers import MAX_STEPS, penalised_least_squares
+from gatecast.operators.frames import evaluate_once, local_table
 
 PENALTIES = ("ridge", "lasso")
 
+# An error from moments is trusted while it keeps this share of the squares that cancel in it.
+_LEAST_REMAINDER = 1e-6
+
 
 class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """An intercept, a slope for each numeric column and an effect for each known code.
@@ -77,7 +78,7 @@ def predict(
     """Add a column of predictions for each model, null where it has none. No row is skipped.
 
     The models share one join for each categorical column. Its table is broadcast, which is safe
-    because a model has at most ``encoding.MAX_CODES`` codes.
+    because a model has no more codes than the sums that its fit was allowed to fetch.
     """
     predictions = {
         name: sum(
@@ -109,35 +110,38 @@ class Linear:
     """Least squares with a penalty on the standardised slopes ``sd_j * b_j``, as in MLlib.
 
     Ridge minimises ``MSE + strength * sum((sd_j * b_j)^2) / sd_label`` and lasso
-    ``MSE + 2 * strength * sum(|sd_j * b_j|)``. A constant feature gets the slope 0.
+    ``MSE + 2 * strength * sum(|sd_j * b_j|)``. A constant feature gets the slope 0. A fit that
+    needs more than ``max_steps`` steps or ``max_sums`` sums is an error.
     """
 
     strength: float = 0.1
     fit_intercept: bool = True
     penalty: str = "ridge"
+    max_steps: int = field(default=MAX_STEPS, repr=False)
+    max_sums: int = field(default=MAX_SUMS, repr=False)
 
     def __post_init__(self):
         if self.penalty not in PENALTIES or self.strength < 0:
             raise ValueError(f"Needs a strength of 0 or more and a penalty in {PENALTIES}: {self}")
 
     def fit(self, rows: DataFrame, features: Features) -> LinearModel:
-        return linear_fitter(rows, features).fit(self)
+        return LinearFitter(rows, features, max_sums=self.max_sums).fit(self)
 
-    def solve(self, moments: Moments, absorbed: np.ndarray | float = 0.0) -> LinearModel:
+    def solve(self, moments: Moments, absorbed: np.ndarray | None = None) -> LinearModel:
         """The model of the rows that ``moments`` sum up."""
         intercept, values = None, [None] * len(moments.terms)
         if moments.n:
             intercept, solution = penalised_least_squares(
-                moments, self.strength, self.penalty, self.fit_intercept, absorbed
+                moments, self.strength, self.penalty, self.fit_intercept, absorbed, self.max_steps
             )
             values = solution.tolist()
         slopes, effects = {}, {column: {} for column in moments.features.categorical}
-        by_frequency = np.argsort(-moments.seen[2:], kind="stable")
+        by_frequency = np.argsort(-moments.seen[1:], kind="stable")
         for position in by_frequency:
             column, code = moments.terms[position]
             if code is None:
                 slopes[column] = values[position]
-            elif moments.seen[2 + position]:
+            elif moments.seen[1 + position]:
                 effects[column][code] = values[position]
         return LinearModel.of(intercept, slopes, effects)
 
@@ -159,12 +163,21 @@ class Error(NamedTuple):
     rmse: float | None
 
 
-class OnePassFitter:
-    """Fits and measures linear models on any union of parts, from sums that it makes once."""
+class LinearFitter:
+    """Fits and measures linear models on any union of parts, from moments that it makes once.
+
+    ``part`` divides the rows, for instance into folds.
+    """
 
-    def __init__(self, rows: DataFrame, features: Features, part: Column):
-        self.features = features
-        self.moments = summarise(rows, features, part)
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Features,
+        part: Column | None = None,
+        max_sums: int = MAX_SUMS,
+    ):
+        self.rows, self.features, self.part = rows, features, F.lit(0) if part is None else part
+        self.moments = summarise(rows, features, self.part, max_sums)
 
     def fit(
         self, learner: Linear, parts: Sequence | None = None, features: Features | None = None
@@ -173,64 +186,28 @@ class OnePassFitter:
         return learner.solve(self.moments.total(parts).only(features or self.features))
 
     def error(self, model: LinearModel, parts: Sequence | None = None) -> Error:
-        """The error on the complete rows of ``parts``, where an unknown code adds nothing."""
+        """The error on the complete rows of ``parts``, where an unknown code adds nothing.
+
+        Where extreme values would round it away in the moments, it is measured on the rows.
+        """
         moments = self.moments.total(parts)
         if not moments.n or model.intercept is None:
             return Error(moments.n, None)
         weights = residual_weights(model, moments)
-        squares = max(weights @ moments.products @ weights, 0.0)
-        return Error(moments.n, float(np.sqrt(squares / moments.n)))
-
-
-class IterativeFitter:
-    """Stands in for ``OnePassFitter`` when there are too many codes, at many passes for a fit."""
-
-    def __init__(self, rows: DataFrame, features: Features, part: Column):
-        self.rows, self.features, self.part = rows, features, part
-
-    def fit(
-        self, learner: Linear, parts: Sequence | None = None, features: Features | None = None
-    ) -> LinearModel:
-        features, rows = features or self.features, self._rows(parts)
-        codes = learn_codes(rows, features)
-        encoded = fit_encoder(rows, features, codes).transform(rows.where(self.features.complete()))
-        with cached(encoded.select(VECTOR, features.label)) as vectors:
-            if vectors.isEmpty():
-                unknown = {column: dict.fromkeys(known) for column, known in codes.items()}
-                return LinearModel.of(None, dict.fromkeys(features.numeric), unknown)
-            fitted = learner.estimator(features.label).setMaxIter(1000).setTol(1e-12).fit(vectors)
-        values = iter(fitted.coefficients.toArray().tolist())
-        effects = {
-            column: dict(zip(known, islice(values, len(known)), strict=True))
-            for column, known in codes.items()
-        }
-        slopes = dict(zip(features.numeric, values, strict=True))
-        return LinearModel.of(fitted.intercept, slopes, effects)
-
-    def error(self, model: LinearModel, parts: Sequence | None = None) -> Error:
-        rows = self._rows(parts).where(self.features.complete())
-        scored = predict(rows, {"prediction": model}, unknown_effect=0.0)
-        return Error(*scored.agg(F.count("*"), *metrics(["rmse"], self.features.label)).first())
-
-    def _rows(self, parts: Sequence | None) -> DataFrame:
-        return self.rows if parts is None else self.rows.where(self.part.isin(*parts))
-
-
-def linear_fitter(
-    rows: DataFrame, features: Features, part: Column | None = None
-) -> OnePassFitter | IterativeFitter:
-    """The fastest fitter for these rows. ``part`` divides them, for instance into folds."""
-    part = F.lit(0) if part is None else part
-    try:
-        return OnePassFitter(rows, features, part)
-    except TooLarge:
-        return IterativeFitter(rows, features, part)
+        bias = weights @ moments.mean - model.intercept
+        squares = weights @ moments.covariance()(weights) + bias**2
+        if squares >= _LEAST_REMAINDER * np.sum((weights * moments.deviations()) ** 2):
+            return Error(moments.n, float(np.sqrt(squares)))
+        rows = self.rows if parts is None else self.rows.where(self.part.isin(*parts))
+        scored = predict(rows.where(self.features.complete()), {"prediction": model}, 0.0)
+        return Error(moments.n, scored.agg(*metrics(["rmse"], self.features.label)).first()[0])
 
 
 def residual_weights(model: LinearModel, moments: Moments) -> np.ndarray:
-    """The weights that turn a row's constant, label and terms into label minus prediction."""
+    """The weights that turn a row's label and terms into its residual, but for the intercept."""
+    slopes, effects = model.slopes, model.effects
     coefficients = (
-        model.slopes.get(column) if code is None else model.effects.get(column, {}).get(code)
+        slopes.get(column) if code is None else effects.get(column, {}).get(code)
         for column, code in moments.terms
     )
-    return np.array([-model.intercept, 1.0, *(-(value or 0.0) for value in coefficients)])
+    return np.array([1.0, *(-(value or 0.0) for value in coefficients)])

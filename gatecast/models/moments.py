@@ -1,14 +1,15 @@
 """One pass over the rows that is enough for any number of linear fits.
 
-A least-squares fit sees its rows only through the sums of the products of their columns. Spark
-adds these up for each part of the rows, such as a fold. Sums of parts add up to those of their
-union, so a grid search, its refit or a cross-validation never goes back to the rows.
+A least-squares fit sees its rows only through their means and the sums of the products of their
+centred columns. Spark makes these for each part of the rows, such as a fold. Those of parts combine
+into those of their union, so a grid search, its refit or a cross-validation never goes back to the
+rows. Pairs of codes are held only where they occur, so the number of terms has no limit of its own.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import combinations
+from itertools import batched, combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 
 from gatecast.models.encoding import countable_codes
 from gatecast.models.features import Features
-from gatecast.operators.frames import TooLarge, collect_bounded, name_of, stack
+from gatecast.operators.frames import collect_bounded, name_of, stack
+from gatecast.storage.shared import scratch
 
-# Beyond these sizes the sums are not fetched, and MLlib's iterative solver takes over.
-MAX_TERMS = 4096
+# The default for the most sums that are fetched: one for each part and code, or pair of codes.
 MAX_SUMS = 4_000_000
 
 # Stands for no column, or no code, in the keys of the sums.
 _NONE = ""
+# A full matrix multiplies faster than a list of pairs, unless it is this many times as large.
+_FULL_MATRIX_GAIN = 20
 
 
 class Term(NamedTuple):
@@ -38,11 +41,18 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class Moments:
-    """Sums over complete rows. All arrays run over the constant 1, the label, then ``terms``."""
+    """A summary of ``n`` complete rows. Arrays run over the label and then ``terms``.
+
+    The label and the numeric terms are "the numbers". ``comoments`` has each term's summed product
+    with each number, both centred. ``pairs`` has rows of two indicators' positions and their count.
+    """
 
     features: Features
     terms: tuple[Term, ...]
-    products: np.ndarray
+    n: int
+    mean: np.ndarray
+    comoments: np.ndarray
+    pairs: np.ndarray
     low: np.ndarray
     high: np.ndarray
     seen: np.ndarray
@@ -50,42 +60,75 @@ class Moments:
     @classmethod
     def empty(cls, features: Features, terms: Iterable[Term]) -> "Moments":
         terms = tuple(terms)
-        size = len(terms) + 2
-        extremes = np.full(size, np.inf), np.full(size, -np.inf)
-        return cls(features, terms, np.zeros((size, size)), *extremes, np.zeros(size))
+        size, numbers = len(terms) + 1, len(features.numeric) + 1
+        arrays = np.zeros(size), np.zeros((size, numbers)), np.zeros((0, 3), np.int64)
+        extremes = np.full(numbers, np.inf), np.full(numbers, -np.inf)
+        return cls(features, terms, 0, *arrays, *extremes, np.zeros(size))
 
     def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of rows, by the update of Chan, Golub and LeVeque (1979)."""
+        n, gap = self.n + other.n, other.mean - self.mean
+        share = other.n / max(n, 1)
+        pairs = np.concatenate([self.pairs, other.pairs])
+        keys = pairs[:, 0] * len(self.mean) + pairs[:, 1]
+        _, first, same = np.unique(keys, return_index=True, return_inverse=True)
+        between = self.n * share * np.outer(gap, gap[: self.numbers])
         return replace(
             self,
-            products=self.products + other.products,
+            n=n,
+            mean=self.mean + share * gap,
+            comoments=self.comoments + other.comoments + between,
+            pairs=np.c_[pairs[first, :2], np.bincount(same, pairs[:, 2]).astype(np.int64)],
             low=np.minimum(self.low, other.low),
             high=np.maximum(self.high, other.high),
             seen=self.seen + other.seen,
         )
 
     @property
-    def n(self) -> int:
-        return int(self.products[0, 0])
+    def numbers(self) -> int:
+        return len(self.low)
 
     def only(self, features: Features) -> "Moments":
-        """The sums of some of the features, over the same rows."""
-        kept = [i for i, term in enumerate(self.terms) if term.column in features.columns]
-        index = np.array([0, 1, *(i + 2 for i in kept)])
+        """The moments of some of the features, over the same rows."""
+        kept = np.array([True, *(term.column in features.columns for term in self.terms)])
+        numbers, position = kept[: self.numbers], np.cumsum(kept) - 1
+        pairs = self.pairs[kept[self.pairs[:, :2]].all(axis=1)]
         return Moments(
             features,
-            tuple(self.terms[i] for i in kept),
-            self.products[np.ix_(index, index)],
-            self.low[index],
-            self.high[index],
-            self.seen[index],
+            tuple(term for term in self.terms if term.column in features.columns),
+            self.n,
+            self.mean[kept],
+            self.comoments[kept][:, numbers],
+            np.c_[position[pairs[:, :2]], pairs[:, 2]],
+            self.low[numbers],
+            self.high[numbers],
+            self.seen[kept],
         )
 
     def deviations(self) -> np.ndarray:
         """Population standard deviations; exactly 0 for a constant, whatever the rounding."""
-        mean = self.products[0] / self.n
-        variance = np.maximum(np.diag(self.products) / self.n - mean * mean, 0.0)
-        is_indicator = np.array([False, False, *(term.code is not None for term in self.terms)])
-        return np.where(is_indicator | (self.low < self.high), np.sqrt(variance), 0.0)
+        numbers = np.where(self.low < self.high, np.diag(self.comoments) / self.n, 0.0)
+        share = self.mean[self.numbers :]
+        return np.sqrt(np.maximum(np.append(numbers, share * (1 - share)), 0.0))
+
+    def covariance(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that multiplies a vector by the covariance matrix of label and terms."""
+        k, size = self.numbers, len(self.mean) - self.numbers
+        against_numbers, share = self.comoments / self.n, self.mean[k:]
+        left, right = np.append(self.pairs[:, :2], self.pairs[:, 1::-1], axis=0).T - k
+        together, full = np.tile(self.pairs[:, 2], 2) / self.n, None
+        if size * size <= _FULL_MATRIX_GAIN * len(together):
+            full = np.zeros((size, size))
+            full[left, right] = together
+
+        def times(vector: np.ndarray) -> np.ndarray:
+            codes = vector[k:]
+            met = np.bincount(left, together * codes[right], size) if full is None else full @ codes
+            among_codes = met + share * (codes - share @ codes)
+            of_codes = against_numbers[k:] @ vector[:k] + among_codes
+            return np.concatenate([vector @ against_numbers, of_codes])
+
+        return times
 
 
 @dataclass(frozen=True)
@@ -102,35 +145,50 @@ class PartMoments:
         return reduce(Moments.__add__, chosen, self.nothing)
 
 
-def summarise(rows: DataFrame, features: Features, part: Column) -> PartMoments:
+def summarise(
+    rows: DataFrame, features: Features, part: Column, max_sums: int = MAX_SUMS
+) -> PartMoments:
     """Sum up the labelled rows by ``part``, which takes a few values and is never null.
 
-    Incomplete rows add nothing to the sums, but their codes count as seen.
+    Incomplete rows add nothing to the sums, but their codes count as seen. More than ``max_sums``
+    sums are an error; ``models.wide`` is for a column whose codes no machine should hold.
     """
-    sums = collect_bounded(_product_sums(rows, features, part), MAX_SUMS)
-    terms = [Term(column) for column in features.numeric]
-    for column in features.categorical:
-        codes = sums.filter(pc.field("column") == column)["code"].unique().to_pylist()
-        terms += [Term(column, code) for code in sorted(codes)]
-    if len(terms) > MAX_TERMS:
-        raise TooLarge(f"{len(terms)} terms, where at most {MAX_TERMS} are solved for directly")
-    by_part = {
-        value: _as_moments(sums.filter(pc.field("_part") == value), features, terms)
-        for value in sums["_part"].unique().to_pylist()
-    }
-    return PartMoments(Moments.empty(features, terms), by_part)
+    sums = collect_bounded(_sums(rows, features, part), max_sums)
+    terms = _terms(sums, features)
+    return PartMoments(Moments.empty(features, terms), dict(_by_part(sums, features, terms)))
 
 
-def _product_sums(rows: DataFrame, features: Features, part: Column) -> DataFrame:
-    """One row per part and term, or pair of indicators, with its sums against all numbers.
+def moments_before(
+    rows: DataFrame, features: Features, period: Column, max_sums: int = MAX_SUMS
+) -> Iterator[tuple[object, Moments]]:
+    """Each period in order, with the moments of all earlier ones, from one pass over the rows.
+
+    The periods' sums are fetched a few at a time, so ``max_sums`` does not limit their number.
+    """
+    with scratch(rows.sparkSession) as store:
+        sums = store(_sums(rows, features, period))
+        codes = collect_bounded(sums.select("column", "code").distinct(), max_sums)
+        terms = _terms(codes, features)
+        sizes = dict(sums.groupBy("_part").count().collect())
+        so_far = Moments.empty(features, terms)
+        for periods in batched(sorted(sizes), max(max_sums // max([1, *sizes.values()]), 1)):
+            fetched = collect_bounded(sums.where(F.col("_part").isin(*periods)), max_sums)
+            for value, moments in _by_part(fetched, features, terms):
+                yield value, so_far
+                so_far += moments
+
+
+def _sums(rows: DataFrame, features: Features, part: Column) -> DataFrame:
+    """One row per part and number, code or pair of codes, with what it says about all numbers.
 
     Each input row is spread over its few non-zero terms. That keeps the aggregation narrow enough
-    for generated code, and tasks add up a hub airport before the shuffle like any other.
+    for generated code, and tasks add up a hub airport before the shuffle like any other. A number
+    gets its covariance with each number, and a code the mean of each over its rows.
     """
-    numbers = [F.lit(1), *map(F.col, (features.label, *features.numeric))]
+    numbers = (features.label, *features.numeric)
     values = [F.col(f"_x{i}") for i in range(len(numbers))]
     only_if_complete = {
-        f"_x{i}": F.when(F.col("_complete"), number.cast("double"))
+        f"_x{i}": F.when(F.col("_complete"), F.col(number).cast("double"))
         for i, number in enumerate(numbers)
     }
     narrow = (
@@ -142,7 +200,7 @@ def _product_sums(rows: DataFrame, features: Features, part: Column) -> DataFram
     # What a row is spread over, as (column, other column): numbers, indicators, their pairs.
     indicators = [(column, _NONE) for column in features.categorical]
     indicators += [(later, earlier) for earlier, later in combinations(features.categorical, 2)]
-    kinds = [(column, _NONE) for column in (_NONE, features.label, *features.numeric)] + indicators
+    kinds = [(column, _NONE) for column in numbers] + indicators
     spread = stack([*values, *(values[0] for _ in indicators)], "_kind", "_value")
 
     def code_of(side: int) -> Column:
@@ -152,14 +210,17 @@ def _product_sums(rows: DataFrame, features: Features, part: Column) -> DataFram
                 code = F.when(F.col("_kind") == kind, F.col(columns[side])).otherwise(code)
         return code
 
+    of_a_number = F.when(F.col("_kind") < len(values), F.col("_value"))
     sums = (
         narrow.select("*", spread)
         .groupBy("_part", "_kind", code_of(0).alias("code"), code_of(1).alias("other_code"))
         .agg(
             F.count("*").alias("seen"),
+            F.count("_value").alias("n"),
             F.min("_value").alias("low"),
             F.max("_value").alias("high"),
-            *(F.sum(F.col("_value") * x).alias(f"sum{i}") for i, x in enumerate(values)),
+            *(F.sum(x).alias(f"sum{i}") for i, x in enumerate(values)),
+            *(F.covar_pop(of_a_number, x).alias(f"covariance{i}") for i, x in enumerate(values)),
         )
         .dropna(subset="code")
     )
@@ -167,29 +228,53 @@ def _product_sums(rows: DataFrame, features: Features, part: Column) -> DataFram
     return sums.withColumns({"column": columns, "other_column": other_columns})
 
 
-def _as_moments(sums: pa.Table, features: Features, terms: list[Term]) -> Moments:
-    """Arrange one part's sums as a symmetric matrix."""
-    everything = [Term(_NONE), Term(features.label), *terms]
+def _terms(sums: pa.Table, features: Features) -> list[Term]:
+    terms = [Term(column) for column in features.numeric]
+    for column in features.categorical:
+        codes = sums.filter(pc.field("column") == column)["code"].unique().to_pylist()
+        terms += [Term(column, code) for code in sorted(codes)]
+    return terms
+
+
+def _by_part(sums: pa.Table, features: Features, terms: list[Term]) -> Iterator[tuple]:
+    """Each part in order, with its moments."""
+    everything = [Term(features.label), *terms]
     position = {(column, code or _NONE): i for i, (column, code) in enumerate(everything)}
 
     def positions(column: pa.ChunkedArray, code: pa.ChunkedArray) -> list[int]:
         return [position[key] for key in zip(column.to_pylist(), code.to_pylist(), strict=True)]
 
-    moments = Moments.empty(features, terms)
-    products, numbers = moments.products, len(features.numeric) + 2
-
-    singles = sums.filter(pc.field("other_column") == _NONE)
-    own = positions(singles["column"], singles["code"])
-    against_numbers = np.column_stack([singles[f"sum{i}"].fill_null(0.0) for i in range(numbers)])
-    products[own, own] = against_numbers[:, 0]
-    products[own, :numbers] = against_numbers
-    products[:numbers, own] = against_numbers.T
-    moments.low[own] = singles["low"].fill_null(np.inf)
-    moments.high[own] = singles["high"].fill_null(-np.inf)
-    moments.seen[own] = singles["seen"]
-
-    pairs = sums.filter(pc.field("other_column") != _NONE)
-    left = positions(pairs["column"], pairs["code"])
-    right = positions(pairs["other_column"], pairs["other_code"])
-    products[left, right] = products[right, left] = pairs["sum0"].fill_null(0.0)
-    return moments
+    def arranged(own: pa.Table) -> Moments:
+        nothing = Moments.empty(features, terms)
+        singles = own.filter(pc.field("other_column") == _NONE)
+        places, k = positions(singles["column"], singles["code"]), nothing.numbers
+
+        def column(name: str, missing: float = 0.0) -> np.ndarray:
+            values = np.full(len(everything), missing)
+            values[places] = singles[name].cast(pa.float64()).fill_null(missing)
+            return values
+
+        def matrix(name: str) -> np.ndarray:
+            return np.column_stack([column(f"{name}{i}") for i in range(k)])
+
+        counts, totals = column("n"), matrix("sum")
+        n = int(counts[0])
+        mean = np.append(totals[0], counts[k:]) / max(n, 1)
+        # Taking a whole number off first is exact, and leaves little for the mean to round.
+        rests = totals - np.outer(counts, np.rint(mean[:k]))
+        of_codes = rests[k:] - np.outer(mean[k:], rests[0])
+        pairs = own.filter((pc.field("other_column") != _NONE) & (pc.field("n") > 0))
+        sides = (positions(pairs[f"{side}column"], pairs[f"{side}code"]) for side in ("", "other_"))
+        return replace(
+            nothing,
+            n=n,
+            mean=mean,
+            comoments=np.vstack([n * matrix("covariance")[:k], of_codes]),
+            pairs=np.column_stack([*sides, pairs["n"].to_numpy()]).astype(np.int64),
+            low=column("low", np.inf)[:k],
+            high=column("high", -np.inf)[:k],
+            seen=column("seen"),
+        )
+
+    for value in sorted(sums["_part"].unique().to_pylist()):
+        yield value, arranged(sums.filter(pc.field("_part") == value))

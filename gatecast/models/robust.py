@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from gatecast.models.features import Features
 from gatecast.models.linear import LinearModel
+from gatecast.models.solvers import NotConverged
 from gatecast.storage.shared import checkpoint
 
-_MAX_PASSES = 200
 _TOLERANCE = 1e-13
 
 
@@ -41,10 +41,13 @@ class _Slope(NamedTuple):
         return np.linalg.lstsq(curvature / np.outer(scale, scale), self.downhill / scale)[0] / scale
 
 
-def fit_huber(rows: DataFrame, features: Features, threshold: float = 15.0) -> RobustFit:
+def fit_huber(
+    rows: DataFrame, features: Features, threshold: float = 15.0, max_passes: int = 200
+) -> RobustFit:
     """Minimise the Huber loss, which is quadratic up to ``threshold`` and linear beyond it.
 
-    The rows are read once. Each of the few steps then adds up their distinct combinations.
+    The rows are read once. Each of the few steps then adds up their distinct combinations, and
+    needing more than ``max_passes`` steps is an error.
     """
     if features.categorical:
         raise ValueError("The robust fit takes numeric features only.")
@@ -56,7 +59,7 @@ def fit_huber(rows: DataFrame, features: Features, threshold: float = 15.0) -> R
         return RobustFit(LinearModel.of(None, dict.fromkeys(features.numeric)), 0, None)
     coefficients, damping = squares.step(0.0), 1e-6
     here = _measure(cells, features, coefficients, threshold)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         step = here.step(damping)
         if step @ here.downhill <= _TOLERANCE * (here.loss + here.n):
             intercept, *slopes = (coefficients + step).tolist()
@@ -67,7 +70,7 @@ def fit_huber(rows: DataFrame, features: Features, threshold: float = 15.0) -> R
             coefficients, here, damping = coefficients + step, there, max(damping / 10, 1e-6)
         else:
             damping = min(max(damping, 1e-3) * 10, 1.0)
-    raise RuntimeError(f"The robust fit has not converged in {_MAX_PASSES} passes.")
+    raise NotConverged(f"The robust fit has not converged in {max_passes} passes.")
 
 
 def _measure(

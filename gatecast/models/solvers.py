@@ -1,13 +1,25 @@
-"""From summed products to coefficients. The cost depends on the terms, not on the rows."""
+"""From moments to coefficients. The cost depends on the terms, not on the rows.
 
-import warnings
+Both penalties need the covariance matrix only to multiply by it, so one method serves any size.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
 
 from gatecast.models.moments import Moments
 
+MAX_STEPS = 200_000
+
+_RIDGE_TOLERANCE = 1e-14
 _LASSO_TOLERANCE = 1e-11
-_LASSO_MAX_STEPS = 200_000
+_POWER_STEPS = 60
+
+Product = Callable[[np.ndarray], np.ndarray]
+
+
+class NotConverged(RuntimeError):
+    """A fit has used up its steps, and its coefficients cannot be trusted."""
 
 
 def penalised_least_squares(
@@ -15,48 +27,73 @@ def penalised_least_squares(
     strength: float,
     penalty: str,
     fit_intercept: bool,
-    absorbed: np.ndarray | float = 0.0,
+    absorbed: np.ndarray | None = None,
+    max_steps: int = MAX_STEPS,
 ) -> tuple[float, np.ndarray]:
     """The intercept and slopes that minimise the objective described in ``linear.Linear``.
 
-    ``absorbed`` is the share of the products that terms fitted elsewhere account for.
+    ``absorbed`` is the share of the mean products that terms fitted elsewhere account for. It runs
+    over the constant 1, and the centred label and terms.
     """
-    products = (moments.products - absorbed) / moments.n
-    centre = products[0] / products[0, 0] if fit_intercept else np.zeros(len(products))
-    products = products - products[0, 0] * np.outer(centre, centre)
-
-    sd = moments.deviations()
-    free = 2 + np.flatnonzero(sd[2:])
-    gram = products[np.ix_(free, free)] / np.outer(sd[free], sd[free])
-    target = products[1, free] / sd[free]
-
-    slopes = np.zeros(len(products))
-    if free.size and (sd[1] > 0 or (penalty == "lasso" and not fit_intercept)):
-        if strength == 0:
-            effects = np.linalg.lstsq(gram, target)[0]
-        elif penalty == "ridge":
-            effects = np.linalg.solve(gram + np.eye(free.size) * strength / sd[1], target)
+    covariance, mean, sd = moments.covariance(), moments.mean, moments.deviations()
+    # What an intercept makes up for, beyond the means, once the absorbed terms have had their say.
+    drift = np.zeros(len(mean)) if absorbed is None else absorbed[0, 1:] / (1 - absorbed[0, 0])
+
+    def products(vector: np.ndarray) -> np.ndarray:
+        found = covariance(vector)
+        if absorbed is not None:
+            found -= absorbed[1:, 1:] @ vector + absorbed[0, 1:] * (drift @ vector)
+        return found if fit_intercept else found + mean * (mean @ vector)
+
+    # In standard units, in which the label and constant terms have no say.
+    scale = np.divide(1, sd, out=np.zeros(len(sd)), where=sd > 0)
+    scale[0] = 0.0
+    target = scale * products(np.eye(1, len(sd))[0])
+
+    def gram(effects: np.ndarray) -> np.ndarray:
+        return scale * products(scale * effects)
+
+    effects = np.zeros(len(sd))
+    if target.any() and (sd[0] > 0 or (penalty == "lasso" and not fit_intercept)):
+        if penalty == "ridge" or strength == 0:
+            shrink = strength and strength / sd[0]
+            effects = _conjugate_gradients(lambda u: gram(u) + shrink * u, target, max_steps)
         else:
-            effects = _lasso(gram, target, strength)
-        slopes[free] = effects / sd[free]
-    return float(centre[1] - centre @ slopes), slopes[2:]
+            effects = _lasso(gram, target, strength, max_steps)
+    slopes, centre = scale * effects, (mean - drift) * fit_intercept
+    return float(centre[0] - centre @ slopes), slopes[1:]
+
+
+def _conjugate_gradients(matrix: Product, target: np.ndarray, max_steps: int) -> np.ndarray:
+    """Solve ``matrix(u) = target``, for a matrix without negative eigenvalues."""
+    effects, residual, direction = np.zeros(len(target)), target, target
+    for _ in range(max_steps):
+        moved, size = matrix(direction), residual @ residual
+        step = size / (direction @ moved)
+        effects, residual = effects + step * direction, residual - step * moved
+        if residual @ residual <= _RIDGE_TOLERANCE**2 * (target @ target):
+            return effects
+        direction = residual + (residual @ residual) / size * direction
+    raise NotConverged(f"The ridge fit has not converged in {max_steps} steps.")
 
 
-def _lasso(gram: np.ndarray, target: np.ndarray, strength: float) -> np.ndarray:
+def _lasso(gram: Product, target: np.ndarray, strength: float, max_steps: int) -> np.ndarray:
     """Minimise ``u'Gu/2 - t'u + strength * |u|`` by accelerated proximal gradient steps.
 
     Beck and Teboulle (2009), with the restart rule of O'Donoghue and Candes (2015).
     """
-    step = 1 / np.linalg.eigvalsh(gram)[-1]
+    steepest = np.random.default_rng(0).normal(size=len(target))
+    for _ in range(_POWER_STEPS):
+        steepest = gram(steepest / np.linalg.norm(steepest))
+    step = 0.95 / np.linalg.norm(steepest)
     tolerance = _LASSO_TOLERANCE * np.abs(target).max() * step
     effects = ahead = np.zeros(len(target))
     streak = 0
-    for _ in range(_LASSO_MAX_STEPS):
-        moved = ahead - step * (gram @ ahead - target)
+    for _ in range(max_steps):
+        moved = ahead - step * (gram(ahead) - target)
         shrunk = moved - np.clip(moved, -step * strength, step * strength)
-        if not np.abs(shrunk - ahead).max() > tolerance:
+        if np.abs(shrunk - ahead).max() <= tolerance:
             return shrunk
         streak = 0 if (ahead - shrunk) @ (shrunk - effects) > 0 else streak + 1
         effects, ahead = shrunk, shrunk + streak / (streak + 3) * (shrunk - effects)
-    warnings.warn("The lasso stopped before it had converged.", stacklevel=2)
-    return effects
+    raise NotConverged(f"The lasso has not converged in {max_steps} steps.")

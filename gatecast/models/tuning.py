@@ -15,15 +15,7 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.metrics import metrics
 from gatecast.models.features import Features
-from gatecast.models.linear import (
-    PENALTIES,
-    Error,
-    Linear,
-    LinearModel,
-    OnePassFitter,
-    linear_fitter,
-    predict,
-)
+from gatecast.models.linear import PENALTIES, Error, Linear, LinearFitter, LinearModel, predict
 from gatecast.operators.split import SPLIT_BUCKET, TRAIN_PERCENT, TUNING_BUCKET, fits
 
 # The eight settings that tuning tries: strength, then intercept or none, then ridge or lasso.
@@ -48,7 +40,7 @@ class GridSearch(NamedTuple):
 
 def grid_search(train: DataFrame, features: Features, grid: Sequence[Linear] = GRID) -> GridSearch:
     """Fit and validate every setting, then refit the best, or else the first, on all rows."""
-    fitter = linear_fitter(train, features, fits())
+    fitter = LinearFitter(train, features, fits(), grid[0].max_sums)
     candidates = [fitter.fit(learner, _FIT) for learner in grid]
     if features.categorical:
         # Validation rows with a code that the fit has not seen are skipped, as test rows will be.
@@ -73,7 +65,7 @@ def cross_validate(
     train: DataFrame, features: Features, grid: Sequence[Linear] = GRID, folds: int = 5
 ) -> list[tuple[float | None, float | None]]:
     """For each setting, the mean and the sample deviation of its RMSE on the left-out folds."""
-    fitter = linear_fitter(train, features, F.col(TUNING_BUCKET) % folds)
+    fitter = LinearFitter(train, features, F.col(TUNING_BUCKET) % folds)
 
     def left_out_rmse(learner: Linear, fold: int) -> float | None:
         model = fitter.fit(learner, [other for other in range(folds) if other != fold])
@@ -87,7 +79,7 @@ def forward_selection(
     train: DataFrame, candidates: Features, steps: int, learner: Linear = Linear()
 ) -> list[tuple[str, float | None]]:
     """Add the numeric candidate with the lowest validation RMSE, ``steps`` times over."""
-    fitter = linear_fitter(train, candidates, fits())
+    fitter = LinearFitter(train, candidates, fits())
     chosen, unused, path = replace(candidates, numeric=()), list(candidates.numeric), []
     for _ in range(min(steps, len(unused))):
         models = (fitter.fit(learner, _FIT, chosen.plus((column,))) for column in unused)
@@ -102,11 +94,11 @@ def lasso_path(
     train: DataFrame, candidates: Features, strengths: Sequence[float]
 ) -> list[dict[str, float | None]]:
     """For each strength, the lasso's slopes in label units per standard deviation of a feature."""
-    fitter = OnePassFitter(train, candidates, F.lit(0))
+    fitter = LinearFitter(train, candidates)
     moments = fitter.moments.total()
     if not moments.n:
         return [dict.fromkeys(candidates.numeric) for _ in strengths]
-    sd = dict(zip(candidates.numeric, moments.deviations()[2:].tolist(), strict=False))
+    sd = dict(zip(candidates.numeric, moments.deviations()[1:].tolist(), strict=False))
     models = (fitter.fit(Linear(strength, penalty="lasso")) for strength in strengths)
     return [{column: sd[column] * b for column, b in model.slopes.items()} for model in models]
 
@@ -122,7 +114,7 @@ def learning_curve(
         raise ValueError(f"Only {TRAIN_PERCENT}% of the rows are training rows.")
     edges = sorted({*shares, TRAIN_PERCENT})
     band = sum((F.col(SPLIT_BUCKET) >= edge).cast("int") for edge in edges)
-    fitter = linear_fitter(rows.where(features.complete()), features, band)
+    fitter = LinearFitter(rows.where(features.complete()), features, band)
     curve = []
     for share in shares:
         bands = range(edges.index(share) + 1)

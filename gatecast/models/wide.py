@@ -13,14 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.models.encoding import MAX_CODES, count_codes
 from gatecast.models.features import Features
-from gatecast.models.linear import IterativeFitter, Linear, LinearModel, residual_weights
-from gatecast.models.moments import MAX_TERMS, Moments, summarise
+from gatecast.models.linear import Linear, LinearModel, residual_weights
+from gatecast.models.moments import Moments, summarise
 from gatecast.operators.frames import TooLarge, collect_bounded, local_table
 from gatecast.operators.joins import lookup
 from gatecast.storage.shared import checkpoint
 
+# The default for the most terms beside the wide column's. Each task holds a full matrix of them.
+MAX_OTHER_TERMS = 8192
+
 # Tasks make the sums of this many codes dense at a time.
 _CODES_PER_PRODUCT = 1000
 
@@ -36,21 +38,40 @@ class WideModel:
     n_train: int
     objective: float | None
 
+    def with_effect(self, rows: DataFrame) -> DataFrame:
+        """Add the ``effect`` of each row's code, null if it is unknown."""
+        return lookup(rows, self.effects, [self.column], "left")
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, and skip the rows with a missing feature or an unknown code."""
-        scored = lookup(self.narrow.transform(rows), self.effects, [self.column])
+        scored = self.with_effect(self.narrow.transform(rows)).dropna(subset="effect")
         return scored.withColumn("prediction", F.col("prediction") + F.col("effect")).drop("effect")
 
 
-def fit_wide(rows: DataFrame, features: Features, column: str, strength: float = 0.1) -> WideModel:
+def fit_wide(
+    rows: DataFrame,
+    features: Features,
+    column: str,
+    strength: float = 0.1,
+    max_other_terms: int = MAX_OTHER_TERMS,
+) -> WideModel:
     """Fit ``linear.Linear``'s ridge objective on ``features`` and the indicators of ``column``."""
     rows = rows.where(features.plus(categorical=(column,)).complete())
-    learner = Linear(strength)
-    try:
-        moments = summarise(rows, features, F.lit(0)).total()
-    except TooLarge:
-        return _fit_iteratively(rows, features, column, learner)
-    totals = checkpoint(_totals_per_code(rows, column, moments))
+    moments = summarise(rows, features, F.lit(0)).total()
+    return fit_wide_from(moments, rows, column, strength, max_other_terms)
+
+
+def fit_wide_from(
+    moments: Moments,
+    rows: DataFrame,
+    column: str,
+    strength: float = 0.1,
+    max_other_terms: int = MAX_OTHER_TERMS,
+) -> WideModel:
+    """``fit_wide`` for complete ``rows`` whose ``moments`` of the other features are at hand."""
+    if len(moments.terms) > max_other_terms:
+        raise TooLarge(f"{len(moments.terms)} terms beside {column}, over {max_other_terms}")
+    learner, totals = Linear(strength), checkpoint(_totals_per_code(rows, column, moments))
     n, codes = moments.n, totals.count()
     n_features = len(moments.terms) + codes
     if not n:
@@ -59,51 +80,32 @@ def fit_wide(rows: DataFrame, features: Features, column: str, strength: float =
 
     # A code's effect is its sum of residuals times this. A constant label or column gets none.
     sd, count, shrinkage = moments.deviations(), F.col("count"), F.lit(0.0)
-    if codes > 1 and sd[1] > 0:
-        shrinkage = 1 / (count + strength / float(sd[1]) * count * (1 - count / n))
-    absorbed = _absorbed_products(totals, shrinkage, len(moments.products))
+    if codes > 1 and sd[0] > 0:
+        shrinkage = 1 / (count + strength / float(sd[0]) * count * (1 - count / n))
+    absorbed = _absorbed_products(totals, shrinkage, moments) / n
     narrow = learner.solve(moments, absorbed)
 
     weights = residual_weights(narrow, moments)
-    effects = _with_residuals(totals, weights).select(
+    bias = weights @ moments.mean - narrow.intercept
+    of_codes = weights[moments.numbers :] @ moments.mean[moments.numbers :]
+    effects = _with_residuals(totals, np.append(bias - of_codes, weights)).select(
         column, (F.col("residuals") * shrinkage).alias("effect")
     )
-    squares = max(weights @ (moments.products - absorbed) @ weights, 0.0)
-    penalty = strength * np.sum((sd[2:] * weights[2:]) ** 2) / (sd[1] or 1.0)
-    return WideModel(narrow, column, effects, n_features, n, float(squares / n + penalty))
-
-
-def _fit_iteratively(
-    rows: DataFrame, features: Features, column: str, learner: Linear
-) -> WideModel:
-    """For when the other columns have too many codes as well."""
-    everything = features.plus(categorical=(column,))
-    fitter = IterativeFitter(rows, everything, F.lit(0))
-    model = fitter.fit(learner)
-    n, rmse = fitter.error(model)
-
-    sd = rows.agg(*(F.stddev_pop(c).alias(c) for c in (features.label, *features.numeric))).first()
-    spread = sum((sd[name] * slope) ** 2 for name, slope in model.slopes.items())
-    for entry in collect_bounded(count_codes(rows, everything.categorical), MAX_CODES).to_pylist():
-        share = entry["n_train"] / n
-        spread += share * (1 - share) * model.effects[entry["role"]][entry["code"]] ** 2
-    objective = rmse**2 + learner.strength * spread / (sd[features.label] or 1.0)
-
-    others = {name: model.effects[name] for name in features.categorical}
-    narrow = LinearModel.of(model.intercept, model.slopes, others)
-    ddl = f"`{column}` string, effect double"
-    effects = local_table(rows.sparkSession, model.effects[column].items(), ddl)
-    return WideModel(narrow, column, effects, len(model.terms()) - 1, n, objective)
+    centred = np.append(bias, weights)
+    squares = weights @ moments.covariance()(weights) + bias**2 - centred @ absorbed @ centred
+    penalty = strength * np.sum((sd[1:] * weights[1:]) ** 2) / (sd[0] or 1.0)
+    return WideModel(narrow, column, effects, n_features, n, float(max(squares, 0.0) + penalty))
 
 
 def _totals_per_code(rows: DataFrame, column: str, moments: Moments) -> DataFrame:
     """For each code, its ``count`` and the non-zero ``sums`` of its rows' other terms.
 
-    The terms are numbered as in ``moments``, so a code has at most ``MAX_TERMS`` + 2 sums.
+    Slots run over the constant 1, the centred numbers and the indicators, as in ``moments``.
     """
     features = moments.features
-    numbers = [F.lit(1), F.col(features.label), *map(F.col, features.numeric)]
-    entries = [(F.lit(slot), number) for slot, number in enumerate(numbers)]
+    names = [features.label, *(term.column for term in moments.terms[: moments.numbers - 1])]
+    centred = (F.col(name) - mean for name, mean in zip(names, moments.mean.tolist(), strict=False))
+    entries = [(F.lit(slot), number) for slot, number in enumerate([F.lit(1), *centred])]
     for other in features.categorical:
         slots = [(t.code, i + 2) for i, t in enumerate(moments.terms) if t.column == other]
         table = local_table(rows.sparkSession, slots, f"`{other}` string, `_{other}_slot` int")
@@ -131,8 +133,10 @@ def _with_residuals(totals: DataFrame, weights: np.ndarray) -> DataFrame:
     return totals.withColumn("weights", table.scalar()).withColumn("residuals", residuals)
 
 
-def _absorbed_products(totals: DataFrame, shrinkage: Column, size: int) -> np.ndarray:
-    """The sum over all codes of ``shrinkage * outer(sums, sums)``."""
+def _absorbed_products(totals: DataFrame, shrinkage: Column, moments: Moments) -> np.ndarray:
+    """The sum over all codes of ``shrinkage * outer(sums, sums)``, with the indicators centred."""
+    shares = np.append(np.zeros(moments.numbers + 1), moments.mean[moments.numbers :])
+    size = len(shares)
 
     def add_up(batches):
         products = np.zeros((size, size))
@@ -142,6 +146,7 @@ def _absorbed_products(totals: DataFrame, shrinkage: Column, size: int) -> np.nd
                 dense = np.zeros((len(weight), size))
                 owner = np.repeat(np.arange(len(weight)), slots.value_lengths())
                 dense[owner, slots.flatten().to_numpy()] = sums.flatten().to_numpy()
+                dense -= np.outer(dense[:, 0], shares)
                 products += dense.T @ (dense * weight.to_numpy()[:, None])
         i, j = np.nonzero(np.triu(products))
         yield pa.record_batch({"i": i, "j": j, "product": products[i, j]})
@@ -150,7 +155,7 @@ def _absorbed_products(totals: DataFrame, shrinkage: Column, size: int) -> np.nd
         add_up, "i bigint, j bigint, product double"
     )
     upper = partial.groupBy("i", "j").agg(F.sum("product").alias("product"))
-    i, j, values = (c.to_numpy() for c in collect_bounded(upper, (MAX_TERMS + 2) ** 2).columns)
+    i, j, values = (c.to_numpy() for c in collect_bounded(upper, size * size).columns)
     absorbed = np.zeros((size, size))
     absorbed[i, j] = absorbed[j, i] = values
     return absorbed
