@@ -52,8 +52,12 @@ STANDARD_CONFIGS = tuple(standard_config(t, use) for t in TECHNIQUES for use in
 def run_experiment(bucketed: DataFrame, config: Config) -> Outcome:
     """Fit on the training rows, and measure on the test rows that the model can score."""
     model = config.learner.fit(bucketed.where(trains()), config.features)
-    test = bucketed.where(~trains() & config.features.complete())
-    return Outcome(model, regression_metrics(score(model, test, config.features.label)).first())
+    return Outcome(model, holdout_metrics(model, bucketed, config.features))
+
+
+def holdout_metrics(model: Transformer, bucketed: DataFrame, features: Features) -> Row:
+    test = bucketed.where(~trains() & features.complete())
+    return regression_metrics(score(model, test, features.label)).first()
 
 
 def fit_mllib_pipeline(

@@ -1,29 +1,44 @@
 """Retraining as the flight table changes, and serving the best model so far."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.dictionary import LABEL
-from gatecast.functions.metrics import metrics
 from gatecast.jobs.experiment import STANDARD_CONFIGS, Config
 from gatecast.jobs.revisions import FlightStore
 from gatecast.jobs.study import Study
 from gatecast.models.tuning import lowest
-from gatecast.operators.evaluation import score_together
-from gatecast.operators.frames import local_table
-from gatecast.operators.split import assign_buckets, trains
+from gatecast.operators.evaluation import score
+from gatecast.operators.frames import all_of, local_table
+from gatecast.operators.split import assign_buckets, fits, trains
 from gatecast.session import concurrently
 from gatecast.storage.tables import Table
 
 _DECISIONS_DDL = (
     "cycle int, data_version string, config string, model_cycle int, model_data_version string, "
-    "n bigint, rmse double, mae double, promoted boolean, serving boolean"
+    "validation_rmse double, n bigint, coverage double, rmse double, mae double, "
+    "promoted boolean, serving boolean"
 )
 
+# Of the held-out flights, this share chooses the winner, and the others only report on it.
+VALIDATION_PERCENT = 50
+
+
+class Errors(NamedTuple):
+    """A model's errors on all held-out flights, and the ``n`` test flights that it can score."""
+
+    validation_rmse: float | None
+    n: int
+    coverage: float | None
+    rmse: float | None
+    mae: float | None
+
 
 class Entrant(NamedTuple):
     """A saved model: its configuration, and the cycle and the data that it was trained in."""
@@ -36,10 +51,13 @@ class Entrant(NamedTuple):
 class ModelRegistry:
     """Every model trained from a flight store, and the decisions on which of them serves.
 
-    A cycle trains all configurations on one version of the store. It then scores them and the
-    serving model on the same test rows, which none of them has trained on, because a flight never
-    changes sides. The decision is a single commit: until then the old model keeps serving, and a
-    cycle that was stopped goes on with the configurations that it had not finished.
+    A cycle trains all configurations on one version of the store. It then compares them and the
+    serving model on the same validation flights, and reports their errors on other test flights.
+    None of them has trained on either, because a flight never changes sides. A flight that a model
+    skips counts with the mean delay as its forecast, so skipping has a price.
+
+    The decision is a single commit: until then the old model keeps serving, and a cycle that was
+    stopped goes on with the configurations that it had not finished.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -54,7 +72,7 @@ class ModelRegistry:
     ) -> bool:
         """Run a cycle if the store has changed and has flights to train on; tell whether it ran.
 
-        A new model takes over only if its RMSE is over ``min_gain`` below the serving model's.
+        A new model takes over only if it lowers the validation RMSE by more than ``min_gain``.
         """
         version, last = store.version(), self._last_decision()
         if last and last[0].data_version == version:
@@ -63,17 +81,18 @@ class ModelRegistry:
         rows = assign_buckets(store.read())
         results = self._study(version).run(rows, configs).collect()
 
-        # A model that can score nothing would leave no rows on which to compare the others.
         usable = {result.config for result in results if result.n}
         trained = [Entrant(c.name, cycle, version) for c in configs if c.name in usable]
         incumbent = _serving(last)
         entrants = [incumbent, *trained] if incumbent else trained
         if not entrants:
             return False
-        errors = self._test_errors(entrants, rows.where(~trains()))
+        common = set.intersection(*(set(config.features.numeric) for config in configs))
+        errors = self._errors(entrants, rows.where(all_of(map(F.isnotnull, [LABEL, *common]))))
 
-        best = lowest(error.rmse for error in errors)
-        keep = incumbent and (best is None or errors[0].rmse - errors[best].rmse <= min_gain)
+        rmses = [error.validation_rmse for error in errors]
+        best = lowest(rmses)
+        keep = incumbent and (best is None or rmses[0] - rmses[best] <= min_gain)
         winner = incumbent if keep else entrants[best or 0]
         decision = [
             (cycle, version, *entrant, *error, entrant == winner != incumbent, entrant == winner)
@@ -104,12 +123,32 @@ class ModelRegistry:
         parts = self.decisions.log.current()
         return self.decisions.scan(parts[-1:]).collect() if parts else []
 
-    def _test_errors(self, entrants: Sequence[Entrant], test: DataFrame) -> list[Row]:
-        """The errors of the saved models, in order, on the rows that all of them can score."""
-        loaded = concurrently(self.spark, self._load, entrants)
-        models = {f"model_{position}": model for position, model in enumerate(loaded)}
-        errors = (F.struct(*metrics(["n", "rmse", "mae"], LABEL, name)) for name in models)
-        return list(score_together(models, test, LABEL).agg(*errors).first())
+    def _errors(self, entrants: Sequence[Entrant], rows: DataFrame) -> list[Errors]:
+        """Sum up the mean's errors on all held-out rows, and then what each model changes."""
+        (mean,) = rows.where(trains()).agg(F.coalesce(F.avg(LABEL), F.lit(0.0))).first()
+        held_out, validates = rows.where(~trains()), fits(VALIDATION_PERCENT)
+
+        def sums(forecast: Column) -> list[Column]:
+            error = forecast - F.col(LABEL)
+            tested = (F.lit(1), error * error, F.abs(error))
+            values = [(validates, F.lit(1)), (validates, error * error)]
+            values += [(~validates, value) for value in tested]
+            return [F.coalesce(F.sum(F.when(*pair)), F.lit(0.0)) for pair in values]
+
+        everything = np.array(held_out.agg(*sums(F.lit(mean))).first())
+
+        def errors(entrant: Entrant) -> Errors:
+            scored = score(self._load(entrant), held_out, LABEL)
+            both = F.array(*sums(F.col("prediction"))), F.array(*sums(F.lit(mean)))
+            own, replaced = map(np.array, scored.agg(*both).first())
+            n_valid, valid_squares, n_test, squares, sizes = (everything - replaced + own).tolist()
+            validation = math.sqrt(max(valid_squares, 0) / n_valid) if n_valid else None
+            if not n_test:
+                return Errors(validation, 0, None, None, None)
+            n, rmse = int(own[2]), math.sqrt(max(squares, 0) / n_test)
+            return Errors(validation, n, n / n_test, rmse, sizes / n_test)
+
+        return concurrently(self.spark, errors, entrants)
 
 
 def _serving(decision: Sequence[Row]) -> Entrant | None:

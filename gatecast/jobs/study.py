@@ -1,16 +1,19 @@
 """Comparing configurations and feature sets on one shared split."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import Transformer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.metrics import ACCURACY, ACCURACY_DDL
-from gatecast.jobs.experiment import Config, run_experiment
+from gatecast.jobs.experiment import Config, holdout_metrics
 from gatecast.models.features import AIRPORTS, NUMERIC, Features
-from gatecast.models.linear import Linear, linear_fitter, predict
-from gatecast.models.trees import Boosted, Forest
+from gatecast.models.linear import Linear, LinearFitter, predict
+from gatecast.models.trees import Boosted, Forest, TreeLearner, fit_together
 from gatecast.models.tuning import TunedLinear
+from gatecast.models.wide import fit_wide_from
 from gatecast.operators.evaluation import compare_predictions
 from gatecast.operators.frames import local_table
 from gatecast.operators.split import SPLIT_BUCKET, TUNING_BUCKET, trains
@@ -41,13 +44,16 @@ FEATURE_STUDY = {
         ("dep_time", "crs_arr_time", "crs_elapsed_time"), ("unique_carrier",)
     ),
 }
+# Allowed fields that are often null or new, so that no row may be lost to them. The first has most.
+FEATURE_EXTRAS = ("tail_num", "cancelled", "cancellation_code")
 
 
 class Study:
     """Configurations tried on one set of rows, with their results kept at ``path``.
 
-    Each result is stored as soon as it is known. Running the study again, after a stop or with
-    more configurations, trains only those that have no result under the same settings.
+    Results are stored as soon as they are known, with a fingerprint of the rows. Running the study
+    again, after a stop or with more configurations, trains only those that have no result under
+    the same settings and rows. Tree learners on the same features share one training set.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_models: bool = False):
@@ -56,47 +62,94 @@ class Study:
 
     def run(self, bucketed: DataFrame, configs: Sequence[Config]) -> DataFrame:
         """Train what is unfinished, several at a time, and rank all of ``configs`` by RMSE."""
-        unfinished = [config for config in configs if self._stored(config).isEmpty()]
-        used = dict.fromkeys(c for u in unfinished for c in (u.features.label, *u.features.columns))
-        with cached(bucketed.select(*used, SPLIT_BUCKET, TUNING_BUCKET)) as rows:
-            concurrently(self.spark, lambda config: self._finish(rows, config), unfinished)
+        used = dict.fromkeys(c for each in configs for c in _columns(each.features))
+        with cached(bucketed.select(*used)) as rows:
+            settings = _settings(rows, configs)
+            done = {row.config for row in self._stored(settings).select("config").collect()}
+            groups = defaultdict(list)
+            for config in configs:
+                if config.name not in done:
+                    shares = isinstance(config.learner, TreeLearner)
+                    groups[config.features if shares else config].append(config)
+            concurrently(self.spark, lambda own: self._finish(rows, own, settings), groups.values())
         rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), "config"))
-        return self._stored(*configs).select("config", *ACCURACY, rank.alias("rmse_rank"))
+        return self._stored(settings).select("config", *ACCURACY, rank.alias("rmse_rank"))
 
     def models(self, name: str) -> ModelStore:
         """Where the model of a configuration is kept, if the study keeps them."""
         return ModelStore(self.spark, f"{self.path}/models/{name}")
 
-    def _finish(self, rows: DataFrame, config: Config) -> None:
-        model, metrics = run_experiment(rows, config)
-        if self.keep_models:
-            self.models(config.name).save(model)
-        self.results.append(self._as_table([(config.name, config.settings, *metrics)]))
+    def _finish(self, rows: DataFrame, configs: list[Config], settings: Mapping[str, str]) -> None:
+        def record(config: Config, model: Transformer) -> None:
+            metrics = holdout_metrics(model, rows, config.features)
+            if self.keep_models:
+                self.models(config.name).save(model)
+            self.results.append(self._as_table([(config.name, settings[config.name], *metrics)]))
 
-    def _stored(self, *configs: Config) -> DataFrame:
+        models = train(rows.where(trains()), configs)
+        concurrently(self.spark, lambda pair: record(*pair), zip(configs, models, strict=True))
+
+    def _stored(self, settings: Mapping[str, str]) -> DataFrame:
         stored = self.results.read() if self.results.exists() else self._as_table([])
-        names = [f"{config.name}: {config.settings}" for config in configs]
+        names = [f"{name}: {own}" for name, own in settings.items()]
         return stored.where(F.concat_ws(": ", "config", "settings").isin(names))
 
     def _as_table(self, rows: Sequence[Sequence]) -> DataFrame:
         return local_table(self.spark, rows, f"config string, settings string, {ACCURACY_DDL}")
 
 
+def train(rows: DataFrame, configs: Sequence[Config]) -> list[Transformer]:
+    """The models of configurations that are all tree learners on the same features, or just one."""
+    first = configs[0]
+    if isinstance(first.learner, TreeLearner):
+        return fit_together(rows, first.features, [config.learner for config in configs])
+    return [first.learner.fit(rows, first.features)]
+
+
 def compare_feature_sets(
-    bucketed: DataFrame, sets: Mapping[str, Features], learner: Linear = Linear()
+    bucketed: DataFrame,
+    sets: Mapping[str, Features],
+    extras: Sequence[str] = (),
+    strength: float = 0.1,
 ) -> DataFrame:
-    """The test metrics of a linear model on each ``feature_set``, in two passes for all of them.
+    """The test metrics of a ridge model on each ``feature_set``, from shared passes over the rows.
 
-    Every set is fitted and scored on the same rows: those that all sets can use.
+    Every set is fitted and scored on the same rows: those that all sets can use. The last set also
+    gets indicators for ``extras``, in which null is a value and an unseen one adds nothing. The
+    first of these may have any number of values.
     """
     union = Features(
         tuple(dict.fromkeys(c for features in sets.values() for c in features.numeric)),
         tuple(dict.fromkeys(c for features in sets.values() for c in features.categorical)),
         next(iter(sets.values())).label,
     )
-    rows = bucketed.where(union.complete())
-    fitter = linear_fitter(rows.where(trains()), union)
-    models = {name: fitter.fit(learner, features=features) for name, features in sets.items()}
+    never_null = {c: F.expr(f"coalesce(concat('=', string(`{c}`)), '')") for c in extras}
+    rows = bucketed.where(union.complete()).withColumns(never_null)
+    training, others, last = rows.where(trains()), tuple(extras[1:]), list(sets)[-1]
+    fitter = LinearFitter(training, union.plus(categorical=others))
+    models = {name: fitter.fit(Linear(strength), features=own) for name, own in sets.items()}
     scored = predict(rows.where(~trains()), models).dropna(subset=list(sets))
+    if extras:
+        moments = fitter.moments.total().only(sets[last].plus(categorical=others))
+        wide = fit_wide_from(moments, training, extras[0], strength)
+        scored = wide.with_effect(predict(scored, {last: wide.narrow}, unknown_effect=0.0))
+        scored = scored.withColumn(last, F.col(last) + F.coalesce("effect", F.lit(0.0)))
     labelled = scored.withColumn("label", F.col(union.label))
     return compare_predictions(labelled, list(sets), "feature_set")
+
+
+def _columns(features: Features) -> tuple[str, ...]:
+    return (features.label, *features.columns, SPLIT_BUCKET, TUNING_BUCKET)
+
+
+def _settings(rows: DataFrame, configs: Sequence[Config]) -> dict[str, str]:
+    """Each configuration's settings, and a fingerprint of its columns that ignores row order."""
+    distinct = list(dict.fromkeys(config.features for config in configs))
+
+    def fingerprint(features: Features) -> Column:
+        columns = _columns(features)
+        row = F.xxhash64(*columns, *map(F.isnull, columns))
+        return F.sum(row.cast("decimal(20,0)"))
+
+    prints = dict(zip(distinct, rows.agg(*map(fingerprint, distinct)).first(), strict=True))
+    return {c.name: f"{c.settings} of rows {prints[c.features]}" for c in configs}

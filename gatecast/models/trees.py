@@ -1,58 +1,62 @@
-"""Random forests and gradient-boosted trees, grown by MLlib.
+"""Random fogaps and gradient-boosted trees, grown by MLlib.
 
 MLlib reads its training set once for every level of every tree. With squared loss, rows that have
-equal features act like one row with their mean label and their count as its weight, so they are
-merged into such cells first. Delays and taxi times are whole minutes: however many flights there
-are, the numeric models learn from a number of cells that stays in the thousands.
+equal features act like one row with their mean label and their count as its weight. Delays and
+taxi times are whole minutes, so boosting on those two learns from a few thousand such cells,
+however many flights there are. Wider feature lists would merge little, and a forest has to draw
+single rows for its bootstrap, so these learn from the rows, which are shuffled once.
 """
 
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.models.encoding import VECTOR, fit_encoder, learn_codes
+from gatecast.models.encoding import MAX_CODES, VECTOR, fit_encoder, learn_codes
 from gatecast.models.features import Features
-from gatecast.models.linear import Error, Linear
+from gatecast.models.linear import Error
 from gatecast.models.tuning import GridSearch, lowest
-from gatecast.operators.split import SEED, TUNING_BUCKET, fits
+from gatecast.operators.split import SEED, SPLIT_BUCKET, TUNING_BUCKET, fits
 from gatecast.session import cached, concurrently
 from gatecast.storage.shared import checkpoint
 
 _LABEL, _WEIGHT, _SPREAD, _GROUP = "_label", "_weight", "_spread", "_group"
 _FIT, _VALIDATE = True, False
+_MAX_MERGED_NUMBERS = 2
 
-# MLlib keeps four bytes for each slot of each cell. A task should have enough slots to be worth
-# the histograms that it sends at every level, and no more than it can hold.
-_MIN_SLOTS_PER_TASK = 200_000
+# MLlib keeps four bytes for each slot of each row, and some more for the row itself. A task should
+# have enough slots to be worth the histograms that it sends at every level, and no more than it
+# can hold. Between the two, tasks grow with the square root of the work.
+_SLOTS_PER_ROW = 64
+_MIN_SLOTS_PER_TASK = 1_200_000
 _MAX_SLOTS_PER_TASK = 64_000_000
 
-# From fewer cells MLlib's bootstrap may draw none at all, and that tree would predict 0.
-_MIN_CELLS_TO_BOOTSTRAP = 20
+_NO_PREDICTIONS = "SELECT *, double(NULL) AS prediction FROM __THIS__ WHERE false"
 
 
 class TreeLearner(ABC):
     """Fits encoding and trees as one ``PipelineModel``, to rows from ``operators.split``."""
 
-    bags: ClassVar[int] = 1
-
     @abstractmethod
     def estimator(self, label: str) -> GBTRegressor | RandomForestRegressor:
         """MLlib's estimator with these settings."""
 
-    def cells(self, rows: DataFrame, features: Features) -> "Cells":
-        if self.bags == 1 or features.categorical:
-            return Cells(rows, features, F.lit(0))
-        return Cells(rows, features, F.col(TUNING_BUCKET) % self.bags)
+    @abstractmethod
+    def merges(self, features: Features) -> bool:
+        """Whether to learn from rows that are merged by equal features."""
+
+    def grow(self, vectors: DataFrame, typical_label: float) -> list[Transformer]:
+        """The stages that add ``prediction`` to encoded rows."""
+        return [self.estimator(_LABEL).setWeightCol(_WEIGHT).fit(vectors)]
 
-    def fit(self, rows: DataFrame, features: Features) -> Transformer:
-        return self.cells(rows, features).fit([self])[0]
+    def fit(self, rows: DataFrame, features: Features) -> PipelineModel:
+        return TrainingSet(rows, features, self.merges(features)).fit([self])[0]
 
 
 @dataclass(frozen=True)
@@ -64,10 +68,15 @@ class Forest(TreeLearner):
     max_bins: int = 32
     seed: int = SEED
 
-    # The bootstrap takes or leaves a cell as a whole. Rows with equal numbers are therefore dealt
-    # at random into this many cells, unless their codes divide them, so that no tree misses a
-    # common value.
-    bags: ClassVar[int] = 20
+    def merges(self, features: Features) -> bool:
+        return False
+
+    def grow(self, vectors: DataFrame, typical_label: float) -> list[Transformer]:
+        """A tree whose sample is empty predicts 0, so trees learn the gap to a typical label."""
+        gaps = vectors.withColumn(_LABEL, F.col(_LABEL) - typical_label)
+        forest = self.estimator(_LABEL).setPredictionCol("_gap").fit(gaps)
+        total = f"SELECT * EXCEPT (_gap), _gap + {typical_label!r}D AS prediction FROM __THIS__"
+        return [forest, SQLTransformer(statement=total)]
 
     def estimator(self, label: str) -> RandomForestRegressor:
         return RandomForestRegressor(
@@ -90,6 +99,9 @@ class Boosted(TreeLearner):
     step: float = 0.1
     seed: int = SEED
 
+    def merges(self, features: Features) -> bool:
+        return not features.categorical and len(features.numeric) <= _MAX_MERGED_NUMBERS
+
     def estimator(self, label: str) -> GBTRegressor:
         return GBTRegressor(
             featuresCol=VECTOR,
@@ -102,107 +114,124 @@ class Boosted(TreeLearner):
         )
 
 
-class Cells:
-    """The complete rows, merged by their features and ``group``.
+class TrainingSet:
+    """The complete rows, if ``merged`` then as one cell for each ``group`` and set of features.
 
-    The methods take the cells of one value of ``group``, or by default all of them.
+    The methods take the rows of one value of ``group``, or by default all of them.
     """
 
-    def __init__(self, rows: DataFrame, features: Features, group: Column):
-        codes = learn_codes(rows, features)
-        self.rows, self.features = rows.withColumn(_GROUP, group), features
-        self.slots = len(features.numeric) + sum(map(len, codes.values()))
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Features,
+        merged: bool,
+        group: Column | None = None,
+        max_codes: int = MAX_CODES,
+    ):
+        codes = learn_codes(rows, features, max_codes)
+        self.slots = _SLOTS_PER_ROW + len(features.numeric) + sum(map(len, codes.values()))
         self.encoder = fit_encoder(rows, features, codes)
         label = F.col(features.label).cast("double")
-        self.table = checkpoint(
-            self.rows.where(features.complete())
-            .groupBy(*features.columns, _GROUP)
-            .agg(
-                F.avg(label).alias(_LABEL),
-                F.count("*").alias(_WEIGHT),
-                F.var_pop(label).alias(_SPREAD),
-            )
-        )
-
-    def fit(self, learners: Sequence[TreeLearner], group: object = None) -> list[Transformer]:
-        """A model for each learner, grown side by side.
-
-        No tree grows from fewer than two cells. The model is then a constant, linear one.
-        """
-        cells = _in_group(self.table, group)
-        count = cells.count()
-        if count < 2:
-            return [Linear().fit(_in_group(self.rows, group), self.features)] * len(learners)
-        encoded = self.encoder.transform(self._in_fixed_order(cells, count))
-        estimators = [learner.estimator(_LABEL).setWeightCol(_WEIGHT) for learner in learners]
-        for estimator in estimators:
-            if estimator.hasParam("bootstrap") and count < _MIN_CELLS_TO_BOOTSTRAP:
-                estimator.setBootstrap(False)
+        rows = rows.where(features.complete()).withColumn(_GROUP, F.lit(group))
+        if merged:
+            summary = F.avg(label), F.count("*"), F.var_pop(label)
+            table = checkpoint(rows.groupBy(*features.columns, _GROUP).agg(*summary))
+            self.table = table.toDF(*features.columns, _GROUP, _LABEL, _WEIGHT, _SPREAD)
+        else:
+            own = label.alias(_LABEL), F.lit(1).alias(_WEIGHT), F.lit(0.0).alias(_SPREAD)
+            self.table = rows.select(*features.columns, _GROUP, *own, SPLIT_BUCKET, TUNING_BUCKET)
+
+    def fit(self, learners: Sequence[TreeLearner], group: object = None) -> list[PipelineModel]:
+        """A model for each learner, grown side by side. Without rows, it scores no row either."""
+        table = _in_group(self.table, group)
+        typical = F.least(F.greatest(F.rint(F.avg(_LABEL)), F.min(_LABEL)), F.max(_LABEL))
+        count, typical_label = table.agg(F.count("*"), typical).first()
+        if not count:
+            nothing = SQLTransformer(statement=_NO_PREDICTIONS)
+            return [PipelineModel([*self.encoder.stages, nothing])] * len(learners)
+        # MLlib makes no more bins than it has rows, and an indicator needs two.
+        table = table.union(table) if count < 2 else table
+        encoded = self.encoder.transform(self._laid_out(table, count))
         with cached(encoded.select(VECTOR, _LABEL, _WEIGHT)) as vectors:
-            grown = concurrently(cells.sparkSession, lambda e: e.fit(vectors), estimators)
-        return [PipelineModel([*self.encoder.stages, ensemble]) for ensemble in grown]
+            spark = vectors.sparkSession
+            grown = concurrently(spark, lambda each: each.grow(vectors, typical_label), learners)
+        return [PipelineModel([*self.encoder.stages, *stages]) for stages in grown]
 
     def size(self, group: object = None) -> int:
-        """The number of rows behind the cells."""
+        """The number of rows."""
         return _in_group(self.table, group).agg(F.sum(_WEIGHT)).first()[0] or 0
 
     def rmse(self, model: Transformer, group: object = None) -> float | None:
-        """A model's error on the rows behind the cells."""
+        """A model's error on the rows."""
         squares = F.pow(F.col("prediction") - F.col(_LABEL), 2) + F.col(_SPREAD)
         scored = model.transform(_in_group(self.table, group))
         return scored.agg(F.sqrt(_mean_over_rows(squares))).first()[0]
 
     def rmse_by_tree(self, model: PipelineModel, group: object = None) -> list[float]:
         """The same for a boosted model's first tree, its first two trees, and so on."""
-        cells = _in_group(self.table, group)
-        (spread,) = cells.agg(_mean_over_rows(F.col(_SPREAD))).first()
-        losses = model.stages[-1].evaluateEachIteration(self.encoder.transform(cells), "squared")
+        table = _in_group(self.table, group)
+        (spread,) = table.agg(_mean_over_rows(F.col(_SPREAD))).first()
+        losses = ensemble(model).evaluateEachIteration(self.encoder.transform(table), "squared")
         return [math.sqrt(loss + spread) for loss in losses]
 
-    def _in_fixed_order(self, cells: DataFrame, count: int) -> DataFrame:
-        """Lay the cells out by value, so that a seed fixes the trees on a given cluster."""
-        work, cores = count * self.slots, cells.sparkSession.sparkContext.defaultParallelism
-        useful = min(cores, math.ceil(work / _MIN_SLOTS_PER_TASK))
-        tasks = max(useful, math.ceil(work / _MAX_SLOTS_PER_TASK))
-        order = [*self.features.columns, _GROUP]
-        return cells.repartition(tasks, *order).sortWithinPartitions(*order)
+    def _laid_out(self, table: DataFrame, count: int) -> DataFrame:
+        """Lay the rows out by their values alone, so that a seed fixes the trees on any cluster."""
+        work = count * self.slots
+        tasks = math.ceil(max(math.sqrt(work / _MIN_SLOTS_PER_TASK), work / _MAX_SLOTS_PER_TASK))
+        order = table.drop(_GROUP, _SPREAD).columns
+        return table.repartition(tasks, *order).sortWithinPartitions(*order)
+
+
+def ensemble(model: PipelineModel) -> Transformer | None:
+    """MLlib's trees in a learner's model; None if there were no rows to grow them from."""
+    return next((stage for stage in model.stages if hasattr(type(stage), "trees")), None)
+
+
+def fit_together(
+    rows: DataFrame, features: Features, learners: Sequence[TreeLearner]
+) -> list[PipelineModel]:
+    """A model for each learner. Those that learn from the same form of the rows share it."""
+    models = {}
+    for merged in {learner.merges(features) for learner in learners}:
+        own = [learner for learner in learners if learner.merges(features) == merged]
+        models |= zip(own, TrainingSet(rows, features, merged).fit(own), strict=True)
+    return [models[learner] for learner in learners]
 
 
 def feature_importances(
     train: DataFrame, features: Features, learner: TreeLearner = Forest()
 ) -> tuple[int, dict[str, float]]:
     """The number of training rows, and each numeric feature's share of the error removed."""
-    cells = learner.cells(train, features)
-    (model,) = cells.fit([learner])
-    shares = [0.0] * len(features.numeric)
-    if isinstance(model, PipelineModel):
-        shares = model.stages[-1].featureImportances.toArray()[-len(shares) :].tolist()
-    return cells.size(), dict(zip(features.numeric, shares, strict=True))
+    rows = TrainingSet(train, features, learner.merges(features))
+    trees, shares = ensemble(*rows.fit([learner])), [0.0] * len(features.numeric)
+    if trees is not None:
+        shares = trees.featureImportances.toArray()[-len(shares) :].tolist()
+    return rows.size(), dict(zip(features.numeric, shares, strict=True))
 
 
 def boosting_curve(
     train: DataFrame, features: Features, learner: Boosted
 ) -> list[tuple[Error, Error]]:
     """The error on the fitted and on the validating rows after each tree of one sequence."""
-    cells = Cells(train, features, fits())
-    (model,) = cells.fit([learner], _FIT)
+    rows = TrainingSet(train, features, learner.merges(features), fits())
+    (model,) = rows.fit([learner], _FIT)
 
     def curve(group: bool) -> list[Error]:
-        n = cells.size(group)
-        if n and isinstance(model, PipelineModel):
-            return [Error(n, rmse) for rmse in cells.rmse_by_tree(model, group)]
-        return [Error(n, cells.rmse(model, group))] * learner.trees
+        n = rows.size(group)
+        if n and ensemble(model) is not None:
+            return [Error(n, rmse) for rmse in rows.rmse_by_tree(model, group)]
+        return [Error(n, None)] * learner.trees
 
     return list(zip(curve(_FIT), curve(_VALIDATE), strict=True))
 
 
 def boosted_search(train: DataFrame, features: Features, grid: Sequence[Boosted]) -> GridSearch:
-    """Validate every setting and refit the best, or else the first, from one pass over the rows."""
-    cells = Cells(train, features, fits())
-    models, n = cells.fit(grid, _FIT), cells.size(_VALIDATE)
-    errors = concurrently(train.sparkSession, lambda model: cells.rmse(model, _VALIDATE), models)
+    """Validate every setting and refit the best, or else the first, on all rows."""
+    rows = TrainingSet(train, features, grid[0].merges(features), fits())
+    models, n = rows.fit(grid, _FIT), rows.size(_VALIDATE)
+    errors = concurrently(train.sparkSession, lambda model: rows.rmse(model, _VALIDATE), models)
     best = lowest(errors)
-    return GridSearch([Error(n, rmse) for rmse in errors], best, cells.fit([grid[best or 0]])[0])
+    return GridSearch([Error(n, rmse) for rmse in errors], best, rows.fit([grid[best or 0]])[0])
 
 
 def _in_group(rows: DataFrame, group: object) -> DataFrame:
