@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatecast.dictionary import KEY, NAMES
 from gatecast.operators.revisions import VERSION, winning_revisions
 from gatecast.storage.shared import checkpoint
-from gatecast.storage.tables import KeyedTable
+from gatecast.storage.tables import BucketedTable
 
 _COLUMNS = (KEY, *VERSION, "withdrawn", *NAMES)
 
@@ -19,16 +19,22 @@ class FlightStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, [KEY])
+        self.table = BucketedTable(spark, path, [KEY])
 
-    def load(self, flights: DataFrame) -> None:
-        """Add flights as first reported. They never replace a flight that has been revised."""
+    def load(self, flights: DataFrame, dropped: DataFrame | None = None) -> None:
+        """Add flights as first reported, and remove others whose ids are in ``dropped``.
+
+        Neither touches a flight that has been revised.
+        """
+        records = flights.select(KEY, *NAMES, F.lit(False).alias("withdrawn"))
+        if dropped is not None:
+            gone = dropped.select(KEY, F.lit(True).alias("withdrawn"))
+            records = records.unionByName(gone, allowMissingColumns=True)
         unrevised = {
             "revised_ts": F.lit(None).cast("timestamp"),
             "revision_id": F.lit(None).cast("bigint"),
-            "withdrawn": F.lit(False),
         }
-        self.table.upsert(self._not_outdated(flights.withColumns(unrevised).select(*_COLUMNS)))
+        self.table.upsert(self._not_outdated(records.withColumns(unrevised).select(*_COLUMNS)))
 
     def apply(self, revisions: DataFrame) -> None:
         """Apply one delivery. Deliveries may come in any order, and more than once."""
@@ -41,11 +47,11 @@ class FlightStore:
         return self.table.read().where(~F.col("withdrawn")).select(KEY, "revision_id", *NAMES)
 
     def version(self) -> str:
-        """A name for the current content. A delivery that changes nothing leaves it as it is."""
+        """A name for the content. Compaction keeps it, as do revisions that change nothing."""
         parts = self.table.log.current()
         if not parts:
             raise FileNotFoundError(f"No flights have been loaded at {self.table.log.path}")
-        return parts[-1].id
+        return parts[-1].content
 
     def _not_outdated(self, records: DataFrame) -> DataFrame:
         if not self.table.exists():

@@ -10,6 +10,7 @@ from gatecast.storage.shared import checkpoint
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 4096
+STREAM_SALTS = 16
 
 
 def lookup(
@@ -24,14 +25,16 @@ def lookup(
     The table is measured first and broadcast if it is small, so the rows are not shuffled at all.
     Otherwise only its entries for the ``HOT_KEYS`` most frequent keys are broadcast. No other key
     has more than one in ``HOT_KEYS`` of the rows, so the rest shuffles evenly. A stream cannot be
-    counted beforehand, so it is shuffled as it is, one bounded batch at a time.
+    counted beforehand, so each of its keys is spread over ``STREAM_SALTS`` copies of its entry.
     """
     on = list(on)
     table = checkpoint(table)
     if _size_in_bytes(table) <= broadcast_bytes:
         return rows.join(F.broadcast(table), on, how)
     if rows.isStreaming:
-        return rows.join(table, on, how)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(STREAM_SALTS)))
+        copies = table.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
     frequent = rows.groupBy(on).agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), *on)
     hot = F.broadcast(checkpoint(frequent.limit(HOT_KEYS).select(on)))
     hot_entries = F.broadcast(table.join(hot, on, "left_semi"))

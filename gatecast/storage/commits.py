@@ -16,6 +16,7 @@ from gatecast.storage import files
 
 PART = "part"
 _MARKERS = "_commits"
+_NAME_CHARS = 12
 
 
 class Part(NamedTuple):
@@ -30,6 +31,11 @@ class Part(NamedTuple):
         """The name of the part. Ids sort in order of commit."""
         return f"{self.number:010d}-{self.token}"
 
+    @property
+    def content(self) -> str:
+        """A name for what the table held after this commit, however that is stored."""
+        return self.token[:_NAME_CHARS]
+
 
 class CommitLog:
     """The parts committed under one path. Concurrent writers may only add parts."""
@@ -57,11 +63,14 @@ class CommitLog:
         return parts
 
     @contextmanager
-    def commit(self, supersede_from: int | None = None) -> Iterator[Part]:
-        """Yield a new part for the block to fill, and publish it if the block succeeds."""
+    def commit(self, supersede_from: int | None = None, content: str = "") -> Iterator[Part]:
+        """Yield a new part for the block to fill, and publish it if the block succeeds.
+
+        A part that only rewrites others takes over the name of their ``content``.
+        """
         number = max((part.number for part in self.history()), default=0) + 1
         first = number if supersede_from is None else supersede_from
-        part = Part(number, uuid.uuid4().hex[:12], first)
+        part = Part(number, content + uuid.uuid4().hex[: 2 * _NAME_CHARS - len(content)], first)
         yield part
         files.create(self.spark, self._marker(part))
 

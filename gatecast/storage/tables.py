@@ -1,16 +1,20 @@
 """Parquet tables whose every write is all or nothing."""
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gatecast.operators.joins import join_null_safe, latest_per_key
+from gatecast.operators.joins import join_null_safe, latest_per_key, lookup
 from gatecast.storage import files
 from gatecast.storage.commits import PART, CommitLog, Part
 
 _SCHEMA_FILE = "_schema.json"
+_BUCKETS_FILE = "_buckets"
 
 
 class Table:
@@ -39,18 +43,24 @@ class Table:
         if not parts:
             raise FileNotFoundError(f"No table has been written at {self.log.path}")
         folders = [self.log.folder(part) for part in parts]
-        stored = files.read_text(self.spark, f"{folders[-1]}/{_SCHEMA_FILE}")
-        schema = StructType.fromJson(json.loads(stored)).add(PART, "string")
+        schema = self._schema(parts[-1]).add(PART, "string")
         rows = self.spark.read.schema(schema).option("basePath", self.log.path).parquet(*folders)
         return rows.select(schema.names)
 
-    def _write(self, rows: DataFrame, supersede_from: int | None = None) -> Part:
-        with self.log.commit(supersede_from) as part:
+    def _schema(self, part: Part) -> StructType:
+        stored = files.read_text(self.spark, f"{self.log.folder(part)}/{_SCHEMA_FILE}")
+        return StructType.fromJson(json.loads(stored))
+
+    def _write(self, rows: DataFrame, supersede_from: int | None = None, content: str = "") -> Part:
+        with self.log.commit(supersede_from, content) as part:
             folder = self.log.folder(part)
-            rows.write.partitionBy(*self.partition_by).parquet(folder)
+            self._save(rows, folder)
             files.create(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
         return part
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
+
 
 class KeyedTable(Table):
     """One row per key, changed by one writer through upserts.
@@ -78,6 +88,11 @@ class KeyedTable(Table):
     def read(self) -> DataFrame:
         return self._merged(self.log.current())
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows with the given distinct ``keys``. Only the rows that match are shuffled."""
+        versions = lookup(self.scan(), keys.select(self.key), self.key, "left_semi")
+        return latest_per_key(versions, self.key, [PART]).drop(PART)
+
     def compact(self) -> None:
         """Rewrite the table as one part, after which reading it needs no join."""
         parts = self.log.current()
@@ -95,7 +110,7 @@ class KeyedTable(Table):
         return unchanged.unionByName(changes.drop(PART))
 
     def _fold(self, parts: Sequence[Part]) -> None:
-        self._write(self._merged(parts), supersede_from=parts[0].number)
+        self._write(self._merged(parts), parts[0].number, parts[-1].content)
 
     def _small_tail(self, parts: Sequence[Part]) -> Sequence[Part]:
         """The latest parts, back to one that dwarfs them: a large part is seldom rewritten."""
@@ -106,6 +121,50 @@ class KeyedTable(Table):
         return parts[start:]
 
 
+class BucketedTable(KeyedTable):
+    """A ``KeyedTable`` for keys that are never null, whose reads never shuffle its rows.
+
+    Each part is written in buckets by key, as many as the session has shuffle partitions. A read
+    then sends only the keys of later parts to the buckets in which they replace a row.
+    """
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        settings = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+        buckets = min(int(self.spark.conf.get(name)) for name in settings)
+        writer = rows.repartition(buckets, *self.key).write.bucketBy(buckets, *self.key)
+        with self._catalog_entry() as name:
+            writer.saveAsTable(name, "parquet", path=files.qualified(self.spark, folder))
+        files.create(self.spark, f"{folder}/{_BUCKETS_FILE}", str(buckets))
+
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+        def surviving(position: int) -> DataFrame:
+            later = self.scan(parts[position + 1 :]).select(self.key)
+            return self._in_buckets(parts[position]).join(later, self.key, "left_anti")
+
+        latest = self.scan(parts[-1:]).drop(PART)
+        return reduce(DataFrame.unionByName, map(surviving, range(len(parts) - 1)), latest)
+
+    def _in_buckets(self, part: Part) -> DataFrame:
+        folder = self.log.folder(part)
+        buckets = int(files.read_text(self.spark, f"{folder}/{_BUCKETS_FILE}"))
+        location = files.qualified(self.spark, folder).replace("'", "\\'")
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self._schema(part).toDDL()}) USING parquet CLUSTERED BY "
+                f"({', '.join(self.key)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark knows buckets only from its catalog. Dropping an external table keeps its files."""
+        name = f"gatecast_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return them as stored."""
     table = Table(rows.sparkSession, path, partition_by)

@@ -63,9 +63,9 @@ class UpsertJob(StreamJob):
 
     def _start(self, changes: DataFrame) -> StreamingQuery:
         writer = changes.writeStream.outputMode("update")
-        return self._launch(writer.foreachBatch(lambda batch, _: self._store(batch)))
+        return self._launch(writer.foreachBatch(lambda batch, number: self._store(batch, number)))
 
-    def _store(self, batch: DataFrame) -> None:
+    def _store(self, batch: DataFrame, number: int) -> None:
         self.table.upsert(batch)
 
     def read(self) -> DataFrame:

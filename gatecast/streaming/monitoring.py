@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatecast.dictionary import KEY, LABEL
-from gatecast.functions.metrics import metrics
 from gatecast.functions.time import utc_date
 from gatecast.models.encoding import count_codes
 from gatecast.models.features import AIRPORTS, NUMERIC
 from gatecast.operators.audit import with_unknown_codes
-from gatecast.operators.frames import TooLarge, all_present, collect_bounded
-from gatecast.operators.joins import lookup
-from gatecast.storage.commits import PART
+from gatecast.operators.frames import all_present
+from gatecast.storage.shared import scratch
 from gatecast.storage.tables import KeyedTable, Table
 from gatecast.streaming.base import UpsertJob, first_deliveries
 from gatecast.streaming.labels import with_latest_label
 
+_SUMS = ("squared", "absolute", "signed")
+
 
 class FeatureWindows(UpsertJob):
     """Per origin and three-hour span, starting every hour: flights, gaps and mean features."""
@@ -63,12 +63,12 @@ class UnknownAirports(UpsertJob):
 class DailyAccuracy(UpsertJob):
     """The model's error per day of take-off, as labels arrive, get corrected and are taken back.
 
-    A stream cannot aggregate rows that it later changes. So each batch upserts its flights into a
-    table laid out by day, and computes afresh the days that it touched.
+    A stream cannot aggregate rows that it later changes. So each day keeps sums, from which a
+    batch takes its flights' old errors and to which it adds their new ones. The sums are decimals,
+    so a corrected error leaves no trace, and a day notes its last batch, so none counts twice.
     """
 
     key = ("takeoff_date",)
-    MAX_DAYS_LISTED = 1000
 
     @property
     def forecasts(self) -> KeyedTable:
@@ -83,16 +83,32 @@ class DailyAccuracy(UpsertJob):
         return self._start(flights.where(F.col("message_id").isNotNull()).drop("message_id"))
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col("n") > 0)
-
-    def _store(self, batch: DataFrame) -> None:
-        part = self.forecasts.upsert(batch)
-        touched = self.forecasts.scan([part]).drop(PART).select(*self.key).distinct()
-        flights = self.forecasts.read()
-        try:
-            days = collect_bounded(touched, self.MAX_DAYS_LISTED).column(0).to_pylist()
-            flights = flights.where(F.col("takeoff_date").isin(days))
-        except TooLarge:
-            flights = lookup(flights, touched, self.key, "left_semi")
-        daily = flights.groupBy(*self.key).agg(*metrics(["n", "rmse", "mae", "bias"], LABEL))
-        self.table.upsert(daily)
+        squared, absolute, signed = (F.col(name).cast("double") / F.col("n") for name in _SUMS)
+        errors = F.sqrt(squared).alias("rmse"), absolute.alias("mae"), signed.alias("bias")
+        return self.table.read().where(F.col("n") > 0).select(*self.key, "n", *errors)
+
+    def _store(self, batch: DataFrame, number: int) -> None:
+        error = (F.col("prediction") - F.col(LABEL)).alias("error")
+        with scratch(self.spark) as store:
+            flights = store(batch.select(*self.key, KEY, error))
+            terms = self._terms(flights, 1)
+            if self.forecasts.exists():
+                terms = terms.union(self._terms(self.forecasts.read_keys(flights), -1))
+            if self.table.exists():
+                days = self.table.read_keys(flights.select(*self.key).distinct())
+                terms = terms.unionByName(days)
+            totals = (F.sum(name).alias(name) for name in ("n", *_SUMS))
+            days = terms.groupBy(*self.key).agg(*totals, F.max("batch").alias("batch"))
+            behind = days.where(F.col("batch") < number)
+            self.table.upsert(behind.withColumn("batch", F.lit(number).cast("long")))
+            self.forecasts.upsert(flights)
+
+    def _terms(self, flights: DataFrame, sign: int) -> DataFrame:
+        error = F.col("error")
+        values = zip(_SUMS, (error * error, F.abs(error), error), strict=True)
+        return flights.where(error.isNotNull()).select(
+            *self.key,
+            F.lit(sign).cast("long").alias("n"),
+            *((sign * value).cast("decimal(38,14)").alias(name) for name, value in values),
+            F.lit(-1).cast("long").alias("batch"),
+        )
