@@ -79,14 +79,16 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn CSV files into the flight table that the reports read."""
-    convert_to_flights(CsvLines.open(spark, args.csv), args.data_dir)
+    convert_to_flights(CsvLines.open(spark, args.csv, args.root), args.data_dir)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new CSV files into a table by year, and print what became of their lines."""
     loaded = LoadedFiles(spark, args.out_dir)
     load = loaded.load if args.replace else loaded.load_new
-    load(CsvLines.open(spark, args.csv))
+    load(CsvLines.open(spark, args.csv, args.root))
+    if args.store:
+        loaded.deliver(FlightStore(spark, args.store))
     return loaded.report().orderBy("file_name")
 
 
@@ -105,7 +107,7 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Retrain if a flight store has changed, promote a better model, and print the decisions."""
     registry = ModelRegistry(spark, args.registry)
     registry.retrain(FlightStore(spark, args.store), min_gain=args.min_gain)
-    return registry.history().orderBy("cycle", "rmse", ascending=[False, True])
+    return registry.history().orderBy("cycle", "validation_rmse", ascending=[False, True])
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     csv_help = "a headed CSV file, a folder or a pattern"
+    root_help = "name files by their path below this folder, so that ids survive a move"
     train = command(_train)
     train.add_argument("csv", help=csv_help)
     techniques = ", ".join(f"{number}: {name}" for number, (name, _) in TECHNIQUES.items())
@@ -151,11 +154,14 @@ def _parser() -> argparse.ArgumentParser:
     convert = command(_convert)
     convert.add_argument("csv", help=csv_help)
     convert.add_argument("data_dir", help="where to write flights.parquet")
+    convert.add_argument("--root", help=root_help)
 
     ingest = command(_ingest)
     ingest.add_argument("csv", help=csv_help)
     ingest.add_argument("out_dir", help="the table of loaded files")
     ingest.add_argument("--replace", action="store_true", help="also load files loaded before")
+    ingest.add_argument("--root", help=root_help)
+    ingest.add_argument("--store", help="a flight store to keep in step with the loaded files")
 
     revise = command(_revise)
     revise.add_argument("store", help="the flight store")

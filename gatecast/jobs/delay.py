@@ -1,16 +1,21 @@
 """The whole delay job: from raw CSV files to a trained model and its holdout accuracy."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatecast.functions.metrics import ACCURACY_DDL
+from gatecast.dictionary import KEY
+from gatecast.functions.metrics import ACCURACY_DDL, metrics
+from gatecast.functions.numbers import finite
 from gatecast.jobs.experiment import run_experiment, standard_config
-from gatecast.models.features import Features
+from gatecast.models.features import AIRPORTS, Features
+from gatecast.models.linear import Linear, predict
 from gatecast.operators.frames import local_table
-from gatecast.operators.prepare import finite_model_table, training_rows
-from gatecast.operators.split import SPLIT_BUCKET, TUNING_BUCKET, assign_buckets
+from gatecast.operators.prepare import cast_numeric, drop_forbidden
+from gatecast.operators.split import SPLIT_BUCKET, TUNING_BUCKET, assign_buckets, trains
 from gatecast.session import cached
 from gatecast.sources.csv import CsvLines
 from gatecast.storage.models import ModelStore
+from gatecast.storage.shared import checkpoint
 
 
 def run_delay_job(
@@ -27,18 +32,44 @@ def run_delay_job(
     """
     config = standard_config(technique, use_airports)
     with cached(labelled_lines(CsvLines.open(spark, path), config.features)) as rows:
-        model, metrics = run_experiment(rows, config)
+        model, accuracy = run_experiment(rows, config)
     if model_dir:
         ModelStore(spark, model_dir).save(model)
-    return local_table(spark, [metrics], ACCURACY_DDL)
+    return local_table(spark, [accuracy], ACCURACY_DDL)
+
+
+def accuracy_by_group(
+    csv: CsvLines, group: Column, learner: Linear = Linear(), features: Features = AIRPORTS
+) -> DataFrame:
+    """Fit one model on all files, and give each ``group`` of records its size and test error.
+
+    ``group`` is an expression on the text of the records' fields, such as their year.
+    """
+    columns = [features.label, *features.columns, SPLIT_BUCKET]
+    records = _bucketed_records(csv, features).select(group.alias("group"), *columns)
+    with cached(records) as rows:
+        model = learner.fit(rows.where(trains()), features)
+        scored = predict(rows, {"prediction": model})
+        tested = scored.withColumn("prediction", F.when(~trains(), F.col("prediction")))
+        errors = metrics(["n", "rmse", "mae"], features.label)
+        return checkpoint(tested.groupBy("group").agg(F.count("*").alias("n_records"), *errors))
 
 
 def labelled_lines(csv: CsvLines, features: Features) -> DataFrame:
-    """The label, the features and the split buckets of each line that has a label.
+    """The label, the features and the split buckets of each line that has a label."""
+    records = _bucketed_records(csv, features).where(features.labelled())
+    return records.select(features.label, *features.columns, SPLIT_BUCKET, TUNING_BUCKET)
+
+
+def _bucketed_records(csv: CsvLines, features: Features) -> DataFrame:
+    """Every record, with the features' numbers read and its split buckets.
 
-    Files have no ids, so the text of a line decides its side. A repeated line can therefore never
-    be tested after it has been trained on.
+    Its ``flight_id`` decides its side, or where it has none the text of its line. A repeated line
+    can therefore never be tested after it has been trained on.
     """
-    columns = [features.label, *features.columns]
-    rows = training_rows(finite_model_table(csv.require(columns).text()))
-    return assign_buckets(rows, "line").select(*columns, SPLIT_BUCKET, TUNING_BUCKET)
+    numbers = (features.label, *features.numeric)
+    text = drop_forbidden(csv.require([*numbers, *features.categorical]).text())
+    records = cast_numeric(text, {name: name for name in numbers})
+    records = records.withColumns({name: finite(F.col(name)) for name in numbers})
+    identity = F.coalesce(KEY, "line") if KEY in records.columns else F.col("line")
+    return assign_buckets(records.withColumn("identity", identity), "identity")

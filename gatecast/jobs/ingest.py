@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.dictionary import KEY, LABEL, NAMES
-from gatecast.operators.frames import collect_bounded
+from gatecast.functions.hashing import percent_bucket
+from gatecast.jobs.revisions import FlightStore
+from gatecast.operators.frames import collect_bounded, local_table
 from gatecast.operators.joins import lookup
+from gatecast.operators.split import SEED, SPLIT_BUCKET
 from gatecast.sources.csv import MAX_FILES, CsvLines
 from gatecast.sources.tables import FILES_PER_BATCH, table_path
 from gatecast.storage.commits import PART
+from gatecast.storage.shared import checkpoint
 from gatecast.storage.tables import KeyedTable, Table
 
 VERDICTS = ("skipped", "bad_shape", "bad_number", "loaded")
 _QUARANTINED = ("bad_shape", "bad_number")
+_LOAD = ["file_name", "load_id"]
 
 
 def convert_to_flights(csv: CsvLines, data_dir: str) -> None:
-    """Write every record, with an id, as the ``flights`` table that the reports read.
+    """Write every record, with its lasting id, as the ``flights`` table that the reports read.
 
     Unreadable fields become null. An existing table is an error and stays as it is.
     """
-    records = csv.require(NAMES).typed().select(F.col("line_id").alias(KEY), *NAMES)
+    records = csv.require(NAMES).typed(ids=True).select(KEY, *NAMES)
     records.write.parquet(table_path(data_dir, "flights"))
 
 
@@ -35,14 +40,18 @@ class LoadedFiles:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.lines = Table(spark, f"{path}/lines", ["verdict", "flight_year"])
         self.ledger = KeyedTable(spark, f"{path}/ledger", ["file_name"])
+        self.delivered = KeyedTable(spark, f"{path}/delivered", ["file_name"])
 
-    def load_new(self, csv: CsvLines, files_per_load: int = FILES_PER_BATCH) -> None:
+    def load_new(
+        self, csv: CsvLines, files_per_load: int = FILES_PER_BATCH, max_files: int = MAX_FILES
+    ) -> None:
         """Load the files that are not in the ledger, in steps that a stop does not undo."""
-        new = csv.file_names()
+        new = csv.file_names(max_files)
         if self.ledger.exists():
-            done = collect_bounded(self.ledger.read().select("file_name"), MAX_FILES)
+            done = collect_bounded(self.ledger.read().select("file_name"), max_files)
             new -= set(done["file_name"].to_pylist())
         for names in batched(sorted(new), files_per_load):
             self.load(csv.of_files(names))
@@ -51,9 +60,10 @@ class LoadedFiles:
         """Load files in one step, in place of any that were loaded under the same names."""
         verdict = F.col("verdict")
         is_loaded = verdict == "loaded"
-        lines = csv.require(NAMES).checked().select("file_name", "verdict", "line", *NAMES)
+        lines = csv.require(NAMES).checked().select("file_name", "verdict", "line", KEY, *NAMES)
         lines = lines.withColumns(
             {
+                SPLIT_BUCKET: percent_bucket(F.col("line"), SEED),
                 "line": F.when(verdict.isin(*_QUARANTINED), F.col("line")),
                 "flight_year": F.when(is_loaded, F.col("flight_year")),
             }
@@ -61,29 +71,67 @@ class LoadedFiles:
         # Late records would leave a tiny file for every year in every task. Rebalancing gathers
         # each year, and adaptive execution cuts the large years into several tasks again.
         part = self.lines.append(lines.hint("rebalance", *self.lines.partition_by))
-        written = self.lines.scan([part]).withColumnRenamed(PART, "load_id")
-        self.ledger.upsert(
-            written.groupBy("file_name", "load_id").agg(
-                F.count("*").alias("n_lines"),
-                *(F.count_if(verdict == name).alias(name) for name in VERDICTS),
-                F.count_if(is_loaded & F.col(LABEL).isNotNull()).alias("labelled"),
-            )
+        names = local_table(self.spark, zip(csv.listed or ()), "file_name string")
+        written = self.lines.scan([part]).unionByName(names, allowMissingColumns=True)
+        counts = written.groupBy("file_name").agg(
+            F.count(verdict).alias("n_lines"),
+            *(F.count_if(verdict == name).alias(name) for name in VERDICTS),
+            F.count_if(is_loaded & F.col(LABEL).isNotNull()).alias("labelled"),
         )
+        self.ledger.upsert(self._with_history(counts.withColumn("load_id", F.lit(part.id))))
+
+    def deliver(self, store: FlightStore) -> None:
+        """Bring the one store that is fed from here up to date with the loads, in one step.
+
+        The flights of a file that was loaded again replace those of its earlier loads. Only the
+        loads that are concerned are read, and a delivery that stops can simply be run again.
+        """
+        pending = self.ledger.read().select(*_LOAD, "earlier_loads")
+        if self.delivered.exists():
+            pending = pending.join(self.delivered.read(), _LOAD, "left_anti")
+        pending = checkpoint(pending)
+        if store.table.exists() and pending.isEmpty():
+            return
+        earlier = pending.select("file_name", F.explode("earlier_loads"))
+        flights = self._flights_of(pending.select(_LOAD))
+        dropped = self._flights_of(earlier).select(KEY).distinct().join(flights, KEY, "left_anti")
+        store.load(flights, dropped)
+        self.delivered.upsert(pending.select(_LOAD))
 
     def report(self) -> DataFrame:
         """For each file: its lines, how many got each verdict, and its ``labelled`` flights."""
-        return self.ledger.read().drop("load_id")
+        return self.ledger.read().drop("load_id", "earlier_loads")
 
     def flights(self) -> DataFrame:
         """The loaded rows. A filter on ``flight_year`` reads only that year's folders."""
-        return self._current("loaded").select("file_name", *NAMES)
+        return self._current("loaded").select("file_name", KEY, *NAMES)
+
+    def split_buckets(self) -> DataFrame:
+        """Each flight's bucket by the text of its line, which keeps repeats on one side."""
+        return self._current("loaded").select(KEY, SPLIT_BUCKET)
 
     def quarantine(self) -> DataFrame:
         """The malformed lines, each with its file, its text and the ``reason``."""
         reason = F.col("verdict").alias("reason")
         return self._current(*_QUARANTINED).select("file_name", "line", reason)
 
+    def _with_history(self, entries: DataFrame) -> DataFrame:
+        none = F.array().cast("array<string>")
+        if not self.ledger.exists():
+            return entries.withColumn("earlier_loads", none)
+        loads = F.array_append("earlier_loads", F.col("load_id")).alias("earlier_loads")
+        known = entries.join(self.ledger.read().select("file_name", loads), "file_name", "left")
+        return known.withColumn("earlier_loads", F.coalesce("earlier_loads", none))
+
     def _current(self, *verdicts: str) -> DataFrame:
-        loads = self.ledger.read().select("file_name", F.col("load_id").alias(PART))
+        loads = self.ledger.read().select(_LOAD).toDF("file_name", PART)
         lines = self.lines.scan().where(F.col("verdict").isin(*verdicts))
         return lookup(lines, loads, ["file_name", PART], "left_semi")
+
+    def _flights_of(self, loads: DataFrame) -> DataFrame:
+        """The flights that the given loads have of the given files."""
+        loads = loads.toDF("file_name", PART)
+        parts = collect_bounded(loads.select(PART).distinct(), len(self.lines.log.history()))
+        wanted = F.col(PART).isin(parts[PART].to_pylist()) & (F.col("verdict") == "loaded")
+        lines = lookup(self.lines.scan().where(wanted), loads, ["file_name", PART], "left_semi")
+        return lines.select(KEY, *NAMES)

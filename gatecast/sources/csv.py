@@ -1,30 +1,53 @@
 """Headed CSV files of flight records.
 
-``read_csv`` is Spark's CSV reader, for well-formed files. ``CsvLines`` keeps the text of every
-line beside its fields, which is what it takes to account for malformed lines one by one and to
-split rows that have no id reproducibly. On-time files have no quoting: every comma separates.
+``read_csv`` is Spark's CSV reader, for well-formed files of one layout. ``CsvLines`` keeps the text
+of every line beside its fields, which is what it takes to account for malformed lines one by one
+and to split rows that have no id reproducibly. It finds the columns by each file's own header.
+Fields may be quoted, but no field may hold a line break.
 """
 
-from collections.abc import Sequence
+import csv
+import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gatecast.dictionary import FIELDS, HEADER, Field
-from gatecast.functions.numbers import parse_integer, parse_number
-from gatecast.operators.frames import collect_bounded, evaluate_once, name_of
+from gatecast.dictionary import FIELDS, HEADER, KEY, Field
+from gatecast.functions.numbers import finite, parse_integer, parse_number
+from gatecast.operators.frames import (
+    collect_bounded,
+    evaluate_once,
+    local_table,
+    name_of,
+    stack,
+    with_every,
+)
+from gatecast.operators.joins import lookup
 from gatecast.sources.tables import FILES_PER_BATCH, SCHEMAS, file_stream, watched_path
+from gatecast.storage import files
 
 MISSING = "NA"
 
+# What spreadsheets, databases and data-frame libraries write for a missing value.
+MISSING_MARKERS = (
+    *("NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None"),
+    *("NaN", "-NaN", "nan", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
 # The most file names that are held in memory, as Spark holds those of any table that it reads.
 MAX_FILES = 10_000_000
 
-_SPLIT = "_fields"
+_URI, _LAYOUT, _QUOTED, _SPLIT = "_uri", "_layout", "_quoted", "_fields"
 _IN_HEADERS = "ArrDelay"
+_END_OF_LINE = "<end of line>"
+_LOCAL_SCHEME = "^file:/+"
+_REPEATS_PER_ARRAY = 100_000
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
 
@@ -38,6 +61,7 @@ def read_csv(
     """Read headed CSV files. Without a ``schema``, an extra pass infers the types.
 
     ``null_value=MISSING`` keeps numeric columns numeric; otherwise one ``NA`` makes a column text.
+    For several such markers, see ``CsvLines.text`` and ``CsvLines.typed``.
     """
     infer = schema is None
     return spark.read.csv(
@@ -50,28 +74,53 @@ def with_field_names(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({field.header: field.name for field in FIELDS})
 
 
+class _Layout(NamedTuple):
+    """A header line, and one file that has it."""
+
+    header: str
+    file_name: str
+
+    @property
+    def columns(self) -> list[str]:
+        return next(csv.reader([self.header]))
+
+
+class _Survey(NamedTuple):
+    """The layouts of some files, their lines with each one's layout, and if any has a quote."""
+
+    layouts: list[_Layout]
+    lines: DataFrame
+    quoted: bool
+
+
 @dataclass(frozen=True)
 class CsvLines:
-    """The lines of CSV files that share one header, as rows with ``file_name`` and ``line``."""
+    """The lines of CSV files, as rows with ``file_name`` and ``line``.
+
+    ``header`` is None if each file brings its own. ``listed`` is None for archives and streams.
+    """
 
     lines: DataFrame
-    header: str = HEADER
-    archived: bool = False
+    header: str | None = None
+    listed: frozenset[str] | None = None
+    quoting: bool = True
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "CsvLines":
-        """Read CSV files, or an archive of their lines if ``path`` ends in ``.parquet``.
+    def open(
+        cls, spark: SparkSession, path: str, root: str | None = None, header: str | None = None
+    ) -> "CsvLines":
+        """Read the CSV files at or below ``path``, or an archive if it ends in ``.parquet``.
 
-        The first line of the files gives the order of their columns. Archives, and files that
-        start with a record, have the standard order. ``line_id`` tells repeated lines apart.
+        A file's name is its whole path, or the part of that below the folder ``root``. Its header
+        is its first line with the column ``ArrDelay``, and a file of records without one is
+        refused, unless ``header`` says what all files hold. Archives are tables of lines in the
+        standard order, in which every comma separates.
         """
         if _is_archive(path):
             return cls._of_archive(spark.read, path)
-        lines = _named_lines(spark.read.text(path))
-        first = lines.where(F.trim("line") != "").first()
-        has_header = first is not None and set(first.line.split(",")) & set(HEADER.split(","))
-        lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
-        return cls._of_text(lines, first.line if has_header else HEADER)
+        text, prefix = spark.read.text(path, recursiveFileLookup=True), _prefix(spark, root)
+        listed = frozenset(_path_of(uri).removeprefix(prefix) for uri in text.inputFiles())
+        return cls(_named_lines(text, prefix), header, listed)
 
     @classmethod
     def watch(
@@ -81,84 +130,85 @@ class CsvLines:
         header: str = HEADER,
         files_per_batch: int = FILES_PER_BATCH,
     ) -> "CsvLines":
-        """Stream the CSV files, or the parts of an archive, that arrive at ``path``."""
+        """Stream the files with this ``header``, or the parts of an archive, that arrive."""
         reader, watched = file_stream(spark, files_per_batch), watched_path(spark, path)
         if _is_archive(path):
             return cls._of_archive(reader, watched)
-        return cls._of_text(_named_lines(reader.text(watched)), header)
-
-    @classmethod
-    def _of_text(cls, lines: DataFrame, header: str) -> "CsvLines":
-        """Fail at a header with other columns, whose records would be misread without a trace."""
-        line = F.col("line")
-        is_header = line.contains(_IN_HEADERS) & F.array_contains(F.split(line, ","), _IN_HEADERS)
-        agrees = line.startswith(header) | F.lit(header).startswith(line)
-        error = F.raise_error(F.concat("file_name", F.lit(f" has another header than {header}")))
-        return cls(lines.where(F.when(is_header & ~agrees, error).otherwise(True)), header)
+        return cls(_named_lines(reader.text(watched), _prefix(spark, path)).drop(_URI), header)
 
     @classmethod
     def _of_archive(cls, reader: DataFrameReader | DataStreamReader, path: str) -> "CsvLines":
         lines = reader.schema(SCHEMAS["flight_lines"]).parquet(path)
-        return cls(lines.drop("line_no"), archived=True)
+        return cls(lines.drop("line_no"), HEADER, quoting=False)
 
     @property
     def columns(self) -> list[str]:
-        return self.header.split(",")
-
-    def file_names(self) -> set[str]:
-        """The names of the files. Only an archive has to be read for that."""
-        if not self.archived:
-            return {unquote(uri.rpartition("/")[2]) for uri in self.lines.inputFiles()}
-        names = collect_bounded(self.lines.select("file_name").distinct(), MAX_FILES)
-        return set(names["file_name"].to_pylist())
-
-    def of_files(self, names: Sequence[str]) -> "CsvLines":
-        """The lines of the named files, without ``line_id``. Other files are not opened."""
-        lines = self.lines.drop("line_id").where(F.col("file_name").isin(*names))
-        return replace(self, lines=lines)
+        """The names in all headers, in the order of their first appearance."""
+        return list(dict.fromkeys(c for layout in self._survey.layouts for c in layout.columns))
 
-    def is_record(self) -> Column:
-        """False for headers, wherever they stand, and for blank lines."""
-        return (F.col("line") != self.header) & (F.trim("line") != "")
+    def file_names(self, max_files: int = MAX_FILES) -> frozenset[str]:
+        """The names of the files, empty ones included. Only an archive has to be read for that."""
+        if self.listed is not None:
+            return self.listed
+        names = collect_bounded(self.lines.select("file_name").distinct(), max_files)
+        return frozenset(names["file_name"].to_pylist())
 
-    def records(self) -> "CsvLines":
-        return replace(self, lines=self.lines.where(self.is_record()))
+    def of_files(self, names: Collection[str]) -> "CsvLines":
+        """The lines of the named files. Other files are not opened."""
+        listed = None if self.listed is None else self.listed.intersection(names)
+        return replace(self, lines=self.lines.where(F.col("file_name").isin(*names)), listed=listed)
 
     def require(self, names: Sequence[str]) -> "CsvLines":
-        """Fail early, and clearly, if the header lacks one of the named fields."""
-        absent = [f.header for f in FIELDS if f.name in names and f.header not in self.columns]
-        if absent:
-            raise ValueError(f"The CSV header has no column {', '.join(absent)}: {self.header}")
+        """Fail early, and name the file, if a header lacks one of the named fields."""
+        needed = [field.header for field in FIELDS if field.name in names]
+        for layout in self._survey.layouts:
+            absent = [header for header in needed if header not in layout.columns]
+            if absent:
+                raise ValueError(f"{layout.file_name} has no column {', '.join(absent)}.")
         return self
 
-    def text(self) -> DataFrame:
-        """One row per record, with the header's fields as text; null if empty or absent."""
-        texts = {field.name: F.when(text != "", text) for field, text in self._fields()}
-        return self.records()._split().withColumns(texts).drop(_SPLIT)
+    def records(self) -> DataFrame:
+        """The lines other than headers, wherever they stand, and blank ones, with a ``line_id``."""
+        return self._survey.lines.where(self._is_record())
 
-    def typed(self) -> DataFrame:
-        """One row per record, with the header's fields typed; null if missing or unreadable."""
-        return self.records()._split().withColumns(self._typed()).drop(_SPLIT)
+    def text(self, missing: Sequence[str] = ()) -> DataFrame:
+        """One row per record, with its fields as text; null if absent, empty or in ``missing``.
+
+        Files that have a column ``flight_id`` give that too.
+        """
+        fields = self._fields((Field(KEY, KEY), *FIELDS))
+        texts = {field.name: F.when(~text.isin("", *missing), text) for field, text in fields}
+        return self._split(self.records()).withColumns(texts).drop(_SPLIT, _LAYOUT)
+
+    def typed(self, missing: Sequence[str] = (MISSING,), ids: bool = False) -> DataFrame:
+        """One row per record, with its fields typed; null if missing or unreadable.
+
+        With ``ids``, each has its ``lasting_id`` as ``flight_id``, at the cost of one shuffle.
+        """
+        records = _with_ids(self.records()) if ids else self.records()
+        return self._split(records).withColumns(self._typed(missing)).drop(_SPLIT, _LAYOUT)
 
-    def checked(self) -> DataFrame:
-        """One row per line, with its typed fields and a ``verdict``.
+    def checked(self, missing: Sequence[str] = (MISSING,)) -> DataFrame:
+        """One row per line, with its ``flight_id``, its typed fields and a ``verdict``.
 
         The verdict is the first that applies of ``skipped`` (not a record), ``bad_shape`` (too
         few or too many fields), ``bad_number`` (an unreadable integer) and ``loaded``.
         """
         # A loop over arrays keeps the generated code short enough for the JVM to compile it.
-        numbers = [(F.col(f.name), text) for f, text in self._fields() if f.type == "int"]
+        numbers = [(F.col(f.name), text) for f, text in self._fields(FIELDS) if f.type == "int"]
         unreadable = F.zip_with(
             *(F.array(*side) for side in zip(*numbers, strict=True)),
-            lambda number, text: number.isNull() & ~text.isin("", MISSING),
+            lambda number, text: number.isNull() & ~text.isin("", *missing),
         )
+        width = self._by_layout([len(layout.columns) for layout in self._survey.layouts])
         verdict = (
-            F.when(~self.is_record(), "skipped")
-            .when(F.size(_SPLIT) != len(self.columns), "bad_shape")
+            F.when(~self._is_record(), "skipped")
+            .when(F.size(_SPLIT) != width, "bad_shape")
             .when(F.array_contains(unreadable, True), "bad_number")
             .otherwise("loaded")
         )
-        return self._split().withColumns(self._typed()).withColumn("verdict", verdict).drop(_SPLIT)
+        typed = self._split(_with_ids(self._survey.lines)).withColumns(self._typed(missing))
+        return typed.withColumn("verdict", verdict).drop(_SPLIT, _LAYOUT)
 
     def infer_types(self) -> DataFrame:
         """For each column, the narrowest type that holds all of its values.
@@ -166,56 +216,180 @@ class CsvLines:
         ``type_as_read`` takes ``NA`` for text and ``type_with_na`` takes it for a missing value.
         A column without values is text.
         """
-        fields = F.slice(F.split("line", ","), 1, len(self.columns))
-        values = self.records().lines.select(F.posexplode(fields).alias("position", "text"))
-        # An empty value for each column keeps the columns that no record reaches in the result.
-        blanks = self.lines.sparkSession.range(len(self.columns)).select(
-            F.col("id").cast("int").alias("position"), F.lit("").alias("text")
-        )
         text = F.col("text")
         unpadded = ~text.contains(" ")
         width = (
-            F.when(text.isin("", MISSING), None)
+            F.when(text.isNull() | text.isin("", MISSING), None)
             .when(unpadded & parse_integer(text).isNotNull(), 0)
             .when(unpadded & parse_integer(text, "bigint").isNotNull(), 1)
             .when(parse_number(text).isNotNull(), 2)
             .otherwise(3)
         )
-        widest = (
-            values.union(blanks)
-            .groupBy("position")
-            .agg(F.max(width).alias("width"), F.bool_or(text == MISSING).alias("has_missing"))
-        )
+        by_column = self._values().groupBy("column_name")
+        widest = by_column.agg(F.max(width).alias("width"), F.bool_or(text == MISSING).alias("na"))
         narrowest = F.coalesce(name_of("width", _TYPES_BY_WIDTH), F.lit("string"))
-        return widest.select(
-            name_of("position", self.columns).alias("column_name"),
-            (F.col("position") + 1).alias("column_no"),
-            F.when(F.col("has_missing"), "string").otherwise(narrowest).alias("type_as_read"),
+        place = F.array_position(F.lit(self.columns), F.col("column_name")).cast("int")
+        return with_every(widest, "column_name", self.columns).select(
+            "column_name",
+            place.alias("column_no"),
+            F.when(F.col("na"), "string").otherwise(narrowest).alias("type_as_read"),
             narrowest.alias("type_with_na"),
         )
 
-    def _split(self) -> DataFrame:
-        return evaluate_once(self.lines, {_SPLIT: F.split("line", ",")})
-
-    def _fields(self) -> list[tuple[Field, Column]]:
-        """The dictionary's fields that the header has, each with its text in a split line."""
-        present = (field for field in FIELDS if field.header in self.columns)
-        return [(field, F.get(_SPLIT, self.columns.index(field.header))) for field in present]
+    def count_values(self, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+        """For each column, how many records have it missing, as a number, or as other text.
 
-    def _typed(self) -> dict[str, Column]:
+        ``n_marked`` are the missing that hold one of the markers, and ``mean`` is of the numbers.
+        """
+        text, number = F.col("text"), F.col("number")
+        is_missing = text.isNull() | text.isin("", *missing)
+        counts = {
+            "n_missing": F.count_if(is_missing),
+            "n_marked": F.count_if(text.isin(*missing)),
+            "n_number": F.count(number),
+            "n_text": F.count_if(~is_missing & number.isNull()),
+        }
+        parsed = evaluate_once(self._values(), {"number": F.when(~is_missing, parse_number(text))})
+        by_column = parsed.withColumn("number", finite(number)).groupBy("column_name")
+        named = (count.alias(name) for name, count in counts.items())
+        found = by_column.agg(*named, F.avg(number).alias("mean"))
+        return with_every(found, "column_name", self.columns, list(counts))
+
+    @cached_property
+    def _survey(self) -> _Survey:
+        lines = self.lines
+        if self.listed is not None:
+            lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+        if self.header is not None:
+            checked = lines.where(_has_no_other_header(self.header)) if self.quoting else lines
+            return _Survey([_Layout(self.header, "The header")], checked.drop(_URI), self.quoting)
+
+        headers, quoted = _find_headers(lines)
+        examples = {header: _path_of(uri) for uri, header in reversed(headers.items())}
+        layouts = [_Layout(*layout) for layout in sorted(examples.items())] or [_Layout(HEADER, "")]
+        if len(layouts) > 1:
+            numbers = {layout.header: number for number, layout in enumerate(layouts)}
+            rows = ((uri, numbers[header]) for uri, header in headers.items())
+            table = local_table(lines.sparkSession, rows, f"{_URI} string, {_LAYOUT} int")
+            lines = lookup(lines, table, [_URI], "left").fillna(0, [_LAYOUT])
+        return _Survey(layouts, lines.drop(_URI), quoted)
+
+    def _by_layout(self, values: Sequence) -> Column:
+        return F.lit(values[0]) if len(values) == 1 else F.get(F.lit(list(values)), _LAYOUT)
+
+    def _is_record(self) -> Column:
+        header = self._by_layout([layout.header for layout in self._survey.layouts])
+        return (F.col("line") != header) & (F.trim("line") != "")
+
+    def _split(self, lines: DataFrame) -> DataFrame:
+        """Add each line's fields. Only a line that has a quote needs Spark's CSV parser."""
+        line, plain = F.col("line"), F.split("line", ",")
+        if not self._survey.quoted:
+            return evaluate_once(lines, {_SPLIT: plain})
+        # The parser fills a short line up with nulls, so a marker has to show where it ended.
+        widest = max(len(layout.columns) for layout in self._survey.layouts)
+        names = [f"f{i}" for i in range(widest + 1)]
+        marked = F.concat(line, F.lit(f",{_END_OF_LINE}"))
+        parsed = F.from_csv(marked, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+        lines = evaluate_once(lines, {_QUOTED: F.when(line.contains('"'), parsed)})
+        texts = F.array(*(F.coalesce(F.col(_QUOTED)[name], F.lit("")) for name in names))
+        end = F.nullif(F.array_position(texts, _END_OF_LINE).cast("int"), F.lit(0))
+        quoted = F.slice(texts, 1, F.coalesce(end - 1, F.lit(len(names))))
+        fields = F.when(F.isnull(_QUOTED), plain).otherwise(quoted)
+        return evaluate_once(lines, {_SPLIT: fields}).drop(_QUOTED)
+
+    def _text_of(self, column: str) -> Column:
+        """A column's text in a split line; null if the line or its header lacks it."""
+        headers = (layout.columns for layout in self._survey.layouts)
+        places = [header.index(column) if column in header else -1 for header in headers]
+        return F.get(_SPLIT, self._by_layout(places))
+
+    def _fields(self, fields: Sequence[Field]) -> list[tuple[Field, Column]]:
+        present = set(self.columns)
+        return [(field, self._text_of(field.header)) for field in fields if field.header in present]
+
+    def _values(self) -> DataFrame:
+        """The ``text`` of each record in each column, which ``column_name`` gives by position."""
+        spread = stack(map(self._text_of, self.columns), "column_name", "text")
+        return self._split(self.records()).select(spread)
+
+    def _typed(self, missing: Sequence[str]) -> dict[str, Column]:
         def parse(field: Field, text: Column) -> Column:
-            if field.type == "int":
-                return parse_integer(text)
-            return F.when(~text.isin("", MISSING), text)
+            present = F.when(~text.isin("", *missing), text)
+            return parse_integer(present) if field.type == "int" else present
+
+        return {field.name: parse(field, text) for field, text in self._fields(FIELDS)}
+
+
+def lasting_id(repeat: Column) -> Column:
+    """A 64-bit hash of ``file_name``, ``line`` and which ``repeat`` of it that is, from 0.
+
+    Among n lines, the chance that any two share an id is about (n / 6e9) squared.
+    """
+    return F.xxhash64("file_name", "line", repeat.cast("long"))
+
+
+def _with_ids(lines: DataFrame) -> DataFrame:
+    """Equal lines of a file are counted and then written out again, so none has to be sorted."""
+    count, first = F.col("count"), F.col("first")
+    counted = lines.groupBy(lines.drop("line_id").columns).count()
+    firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_REPEATS_PER_ARRAY)))
+    repeats = F.explode(F.sequence(first, F.least(first + _REPEATS_PER_ARRAY, count) - 1))
+    numbered = counted.withColumn("first", firsts).withColumn("repeat", repeats)
+    return numbered.withColumn(KEY, lasting_id(F.col("repeat"))).drop("count", "first", "repeat")
+
 
-        return {field.name: parse(field, text) for field, text in self._fields()}
+def _is_header() -> Column:
+    line = F.col("line")
+    return line.contains(_IN_HEADERS) & line.rlike(f'(^|,)("?){_IN_HEADERS}\\2(,|$)')
+
+
+def _has_no_other_header(header: str) -> Column:
+    """Fail at a header with other columns, whose records would be misread without a trace."""
+    agrees = F.col("line").startswith(header) | F.lit(header).startswith(F.col("line"))
+    error = F.raise_error(F.concat("file_name", F.lit(f" has another header than {header}")))
+    return F.when(_is_header() & ~agrees, error).otherwise(True)
+
+
+def _find_headers(lines: DataFrame) -> tuple[dict[str, str], bool]:
+    """From one pass, the header of each file that is not blank, and whether any line has a quote.
+
+    A header may come again, also cut short or with surplus fields, but not with other columns.
+    """
+    found = (
+        lines.where(F.trim("line") != "")
+        .groupBy(_URI, F.when(_is_header(), F.col("line")).alias("header"))
+        .agg(F.min("line_id").alias("first"), F.max(F.col("line").contains('"')).alias("quoted"))
+    )
+    table = collect_bounded(found, 2 * MAX_FILES).sort_by("first").to_pydict()
+    headers: dict[str, str] = {}
+    for uri, header in zip(table[_URI], table["header"], strict=True):
+        if header is not None:
+            known = headers.setdefault(uri, header)
+            if not (known.startswith(header) or header.startswith(known)):
+                raise ValueError(f"{_path_of(uri)} has two different headers.")
+    if headless := set(table[_URI]) - set(headers):
+        raise ValueError(f"{_path_of(min(headless))} has no header with the column {_IN_HEADERS}.")
+    return headers, any(table["quoted"])
 
 
 def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    # Spark gives the name as in a URL's path, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), text.value.alias("line"))
+def _path_of(uri: str) -> str:
+    return re.sub(_LOCAL_SCHEME, "/", unquote(uri))
+
+
+def _prefix(spark: SparkSession, root: str | None) -> str:
+    if root is None:
+        return ""
+    return re.sub(_LOCAL_SCHEME, "/", files.qualified(spark, root)).rstrip("/") + "/"
+
+
+def _named_lines(text: DataFrame, prefix: str) -> DataFrame:
+    # Spark gives the path as in a URL, where a plus sign stands for itself.
+    uri = F.col("_metadata.file_path")
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    name = F.regexp_replace(F.regexp_replace(path, _LOCAL_SCHEME, "/"), rf"^\Q{prefix}\E", "")
+    return text.select(uri.alias(_URI), name.alias("file_name"), text.value.alias("line"))
