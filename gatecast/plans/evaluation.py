@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatecast.dictionary import KEY, LABEL
 from gatecast.models.baselines import compare_with_baselines
 from gatecast.models.features import AIRPORTS, NUMERIC
-from gatecast.models.linear import Linear, linear_fitter
+from gatecast.models.linear import Linear, LinearFitter
 from gatecast.operators import evaluation, profile
 from gatecast.operators.frames import all_present, local_table
 from gatecast.operators.split import trains
@@ -14,6 +14,7 @@ from gatecast.plans import inputs
 from gatecast.sources.tables import read_table
 
 BAND_MINUTES = 15
+LATE_MINUTES = 15
 WORST_PER_ORIGIN = 10
 ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 DRIFT_FEATURES = ("dep_delay", "taxi_out", "distance", "crs_elapsed_time")
@@ -58,6 +59,11 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(inputs.ridge_holdout(spark, data_dir), BAND_MINUTES)
 
 
+def late_flight_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each warning threshold, the flights 15 minutes late that are caught, and false alarms."""
+    return evaluation.warning_curve(inputs.ridge_holdout(spark, data_dir), LATE_MINUTES)
+
+
 def worst_forecasts_per_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten test flights of each origin that the standard model gets most wrong."""
     scored = inputs.ridge_holdout(spark, data_dir)
@@ -80,7 +86,7 @@ def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_gain_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test RMSE without and with airports, and a 95% interval for what they gain."""
-    fitter = linear_fitter(inputs.training(spark, data_dir).where(AIRPORTS.complete()), AIRPORTS)
+    fitter = LinearFitter(inputs.training(spark, data_dir).where(AIRPORTS.complete()), AIRPORTS)
     models = {"numeric": fitter.fit(Linear(), features=NUMERIC), "airports": fitter.fit(Linear())}
     scored = evaluation.score_together(models, inputs.held_out(spark, data_dir), LABEL)
     gain = evaluation.paired_gain(scored, "numeric", "airports", KEY)

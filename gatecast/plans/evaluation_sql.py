@@ -55,6 +55,16 @@ CALIBRATION = f"""
         avg(prediction) AS mean_prediction, avg(label) AS mean_label, {_RMSE}
     FROM holdout GROUP BY 1"""
 
+WARNING_CURVE = f"""
+    WITH {HOLDOUT},
+    thresholds AS (SELECT DISTINCT floor(prediction)::BIGINT AS threshold FROM holdout)
+    SELECT threshold, count(*) FILTER (prediction >= threshold) AS warned,
+        count(*) FILTER (prediction >= threshold AND label >= 15) AS caught,
+        caught / warned AS precision,
+        caught / nullif(count(*) FILTER (label >= 15), 0) AS recall,
+        (warned - caught) / nullif(count(*) FILTER (label < 15), 0) AS false_alarm_rate
+    FROM thresholds, holdout GROUP BY threshold"""
+
 WORST_FORECASTS = f"""
     WITH {HOLDOUT}
     SELECT flight_id, origin,

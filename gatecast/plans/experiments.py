@@ -1,15 +1,20 @@
 """Whole training jobs, studies that compare them, and putting a model to use."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gatecast.dictionary import KEY
 from gatecast.functions.metrics import ACCURACY_DDL
 from gatecast.jobs import forecast, study
+from gatecast.jobs.arriving_files import FilesToModel
 from gatecast.jobs.delay import run_delay_job
 from gatecast.jobs.experiment import STANDARD_CONFIGS, Config, run_experiment, standard_config
 from gatecast.jobs.retrain import ModelRegistry
 from gatecast.jobs.revisions import FlightStore
 from gatecast.operators.frames import local_table
+from gatecast.operators.ranks import with_row_numbers
 from gatecast.plans import inputs
+from gatecast.sources.csv import lasting_id
 from gatecast.sources.tables import read_table
 from gatecast.storage.models import ModelStore
 from gatecast.storage.shared import output_folder
@@ -76,7 +81,23 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the linear model gains from four nested feature sets, up to all allowed fields."""
-    return study.compare_feature_sets(inputs.labelled(spark, data_dir), study.FEATURE_STUDY)
+    rows = inputs.labelled(spark, data_dir)
+    return study.compare_feature_sets(rows, study.FEATURE_STUDY, study.FEATURE_EXTRAS)
+
+
+def files_to_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the CSV files in two deliveries, train on them, and forecast each line's flight."""
+    job = FilesToModel(spark, output_folder(spark, out_dir, "files-to-model"))
+    csv = inputs.csv_lines(spark, data_dir)
+    names = sorted(csv.file_names())
+    for delivery in (names[: len(names) // 2], names[len(names) // 2 :]):
+        job.accept(csv.of_files(delivery))
+    forecasts = job.forecasts(job.train())
+
+    text = lasting_id(F.lit(0)).alias("text")
+    lines = with_row_numbers(csv.lines.select("*", text), ["text"], [F.asc("line_id")], "repeat")
+    ids = lines.select("line_id", lasting_id(F.col("repeat")).alias(KEY))
+    return ids.join(forecasts, KEY).select("line_id", *forecasts.columns)
 
 
 def retrain_and_promote(

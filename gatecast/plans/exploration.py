@@ -71,6 +71,14 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_matrix(allowed_columns(spark, data_dir), ALLOWED_NUMERIC)
 
 
+def correlation_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's correlation with the delay per year: does one year's choice hold for all?"""
+    columns = [name for name in ALLOWED_NUMERIC if name not in (LABEL, "flight_year")]
+    rows = allowed_columns(spark, data_dir)
+    found = correlation.correlations_by_group(rows, columns, LABEL, "flight_year")
+    return found.withColumn("weak", F.coalesce(F.abs("r") < correlation.WEAK, F.lit(True)))
+
+
 def rank_correlation_with_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's rank correlation with the delay, which extreme delays cannot dominate."""
     return correlation.rank_correlations(allowed_columns(spark, data_dir), CANDIDATES, LABEL)

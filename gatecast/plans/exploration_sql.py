@@ -57,6 +57,24 @@ CORRELATIONS = f"""
     SELECT a.name AS col_a, b.name AS col_b, coalesce(n, 0) AS n, r
     FROM names a JOIN names b ON true LEFT JOIN found ON col_a = a.name AND col_b = b.name"""
 
+CORRELATIONS_BY_YEAR = " UNION ALL ".join(
+    f"""
+    SELECT flight_year, '{name}' AS column_name, count(x) AS n, {_correlation("x", "y")} AS r,
+        (
+            SELECT {_correlation(name, "arr_delay")} FROM flights
+            WHERE {name} IS NOT NULL AND arr_delay IS NOT NULL
+        ) AS overall_r,
+        coalesce(abs(r) < 0.1, true) AS weak
+    FROM (
+        SELECT flight_year, if(arr_delay IS NULL, NULL, {name}) AS x,
+            if({name} IS NULL, NULL, arr_delay) AS y
+        FROM flights
+    )
+    GROUP BY flight_year"""
+    for name in ALLOWED_NUMERIC
+    if name not in ("arr_delay", "flight_year")
+)
+
 RANK_CORRELATIONS = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS n, {_correlation("x", "y")} AS rho

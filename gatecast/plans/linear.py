@@ -7,8 +7,9 @@ from gatecast.dictionary import KEY, LABEL
 from gatecast.functions.metrics import metrics
 from gatecast.jobs.experiment import fit_mllib_pipeline
 from gatecast.models import grouped, tuning
+from gatecast.models.backtest import backtest_with_codes
 from gatecast.models.features import AIRPORTS, ALL_NUMBERS, NUMERIC
-from gatecast.models.linear import Linear, linear_fitter, predict
+from gatecast.models.linear import Linear, LinearFitter, predict
 from gatecast.models.robust import fit_huber
 from gatecast.models.tuning import GRID
 from gatecast.models.wide import fit_wide
@@ -128,11 +129,23 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.backtest(inputs.flights(spark, data_dir), NUMERIC, "flight_year")
 
 
+def monthly_backtest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's error of the airport model of all earlier months, and the flights it loses."""
+    dated = inputs.flights(spark, data_dir).where(F.col("flight_month").between(1, 12))
+    rows = dated.withColumn("month", F.expr("12L * flight_year + flight_month - 1"))
+    found = backtest_with_codes(rows, AIRPORTS, "month")
+    return found.select(
+        F.floor(F.col("month") / 12).cast("int").alias("flight_year"),
+        (F.pmod("month", F.lit(12)) + 1).cast("int").alias("flight_month"),
+        *found.columns[1:],
+    ).withColumnsRenamed({"no_code": "no_airport", "new_code": "new_airport"})
+
+
 def refit_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard model's coefficients on all flights, before and after the revisions."""
     flights = inputs.flights(spark, data_dir).select(KEY, LABEL, *NUMERIC.numeric)
     records = before_and_after(flights, read_table(spark, data_dir, "flight_revisions"))
-    fitter = linear_fitter(records, NUMERIC, F.col("fate"))
+    fitter = LinearFitter(records, NUMERIC, F.col("fate"))
     rows = []
     for stage, fates in STAGES.items():
         model = fitter.fit(Linear(), fates)

@@ -17,6 +17,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.csv_lines(spark, data_dir).infer_types()
 
 
+def csv_missing_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each CSV column are missing by any usual marker, numbers, or text."""
+    return inputs.csv_lines(spark, data_dir).count_values()
+
+
 def csv_read_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV record with its 29 typed fields. A bad field is null and spoils nothing else."""
     return inputs.csv_lines(spark, data_dir).typed().select("line_id", *NAMES)

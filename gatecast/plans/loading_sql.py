@@ -1,7 +1,8 @@
 """The loading reports in DuckDB SQL."""
 
 from gatecast.dictionary import FIELDS, HEADER
-from gatecast.plans.inputs_sql import LATEST_REVISIONS, RECORDS, number
+from gatecast.plans.inputs_sql import LATEST_REVISIONS, RECORDS, finite_number, number
+from gatecast.sources.csv import MISSING_MARKERS
 
 
 def _integer(text: str, data_type: str = "INT", padding: str = " *") -> str:
@@ -40,6 +41,19 @@ CSV_COLUMN_TYPES = f"""
         {_narrowest("v NOT IN ('', 'NA')")} AS type_with_na
     FROM cells GROUP BY column_name, column_no"""
 
+VALUES_BY_KIND = f"""
+    WITH {RECORDS},
+    columns AS (SELECT i, string_split('{HEADER}', ',')[i] AS column_name FROM range(1, 30) t(i)),
+    cells AS (
+        SELECT column_name, line, coalesce(f[i], '') AS v, v IN {MISSING_MARKERS} AS marked,
+            v = '' OR marked AS missing, {finite_number("v")} AS x
+        FROM columns LEFT JOIN records ON true
+    )
+    SELECT column_name, count(line) FILTER (missing) AS n_missing,
+        count(*) FILTER (marked) AS n_marked, count(x) AS n_number,
+        count(*) FILTER (NOT missing AND x IS NULL) AS n_text, avg(x) AS mean
+    FROM cells GROUP BY column_name"""
+
 TYPED_RECORDS = f"""
     WITH {RECORDS}
     SELECT line_id,

@@ -10,7 +10,9 @@ from gatecast.models import encoding
 from gatecast.models.encoding import VECTOR
 from gatecast.models.features import AIRPORTS, NUMERIC
 from gatecast.operators import audit, prepare, split
+from gatecast.operators.recent_delays import recent_delays
 from gatecast.plans import inputs
+from gatecast.sources.tables import read_table
 from gatecast.storage.shared import checkpoint, output_folder
 from gatecast.storage.tables import publish
 
@@ -106,3 +108,9 @@ def unseen_airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
     known = checkpoint(encoding.count_codes(inputs.training(spark, data_dir), _ROLES))
     scorable = inputs.held_out(spark, data_dir).where(NUMERIC.complete())
     return audit.rows_lost_to_codes(scorable, known, _ROLES)
+
+
+def delays_known_at_takeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last three hours' delays at each live flight's two airports, as known at its take-off."""
+    feeds = (read_table(spark, data_dir, name) for name in ("departures", "arrivals"))
+    return recent_delays(*feeds)

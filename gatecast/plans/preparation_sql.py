@@ -104,3 +104,34 @@ ROWS_LOST_TO_CODES = f"""
     FROM test LEFT JOIN origins o ON origin = o.code LEFT JOIN dests d ON dest = d.code
     WHERE o.code IS NULL OR d.code IS NULL
     GROUP BY 1, 2"""
+
+RECENT_DELAYS = """
+    WITH d AS (SELECT DISTINCT * FROM departures),
+    timed AS (
+        SELECT flight_id, origin, dest, takeoff_ts AS t, t - INTERVAL 3 HOUR AS since
+        FROM d WHERE takeoff_ts IS NOT NULL
+    ),
+    at_origin AS (
+        SELECT f.flight_id, count(o.dep_delay) AS n, avg(o.dep_delay) AS mean
+        FROM timed f JOIN d o ON o.origin = f.origin AND o.flight_id <> f.flight_id
+            AND o.sent_ts < t AND o.sent_ts >= since
+        GROUP BY 1
+    ),
+    last_messages AS (
+        SELECT f.flight_id, a.arr_delay
+        FROM (
+            SELECT a.*, o.dest, o.sent_ts AS departed FROM arrivals a JOIN d o USING (flight_id)
+        ) a
+        JOIN timed f ON a.dest = f.dest AND a.flight_id <> f.flight_id AND departed < t
+            AND a.sent_ts < t AND a.sent_ts >= since
+        QUALIFY row_number() OVER (
+            PARTITION BY f.flight_id, a.flight_id ORDER BY a.sent_ts DESC, message_id DESC
+        ) = 1
+    ),
+    at_dest AS (
+        SELECT flight_id, count(arr_delay) AS n, avg(arr_delay) AS mean
+        FROM last_messages GROUP BY 1
+    )
+    SELECT flight_id, coalesce(o.n, 0) AS origin_n, o.mean AS origin_dep_delay,
+        coalesce(a.n, 0) AS dest_n, a.mean AS dest_arr_delay
+    FROM timed LEFT JOIN at_origin o USING (flight_id) LEFT JOIN at_dest a USING (flight_id)"""

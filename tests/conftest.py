@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Tables of realistic flights."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

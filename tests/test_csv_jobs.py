@@ -2,14 +2,16 @@
 
 import gzip
 import random
+from csv import QUOTE_ALL, writer
 from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from gatecast.dictionary import HEADER, NAMES
+from gatecast.dictionary import FIELDS, HEADER, NAMES
+from gatecast.jobs.arriving_files import FilesToModel
 from gatecast.jobs.delay import run_delay_job
 from gatecast.jobs.exploration import run_exploration_job
 from gatecast.jobs.ingest import LoadedFiles, convert_to_flights
@@ -19,7 +21,7 @@ from gatecast.models.tuning import GRID
 from gatecast.operators.evaluation import regression_metrics, score
 from gatecast.operators.prepare import model_table, training_rows
 from gatecast.plans import experiments, inputs, loading_sql
-from gatecast.sources.csv import MISSING, CsvLines, read_csv, with_field_names
+from gatecast.sources.csv import MISSING, MISSING_MARKERS, CsvLines, read_csv, with_field_names
 from gatecast.storage.models import ModelStore
 from gatecast.storage.tables import Table
 from tests import brute_force, made_up
@@ -30,7 +32,7 @@ RECORD = made_up.flight(random.Random(0), gaps=0)
 
 
 def write_csv(path: Path, *lines: str, header: str = HEADER) -> str:
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join([header, *lines]) + "\n")
     return str(path)
 
@@ -97,12 +99,12 @@ def test_converted_files_feed_the_reports(spark, awkward_dir, awkward_files, tmp
 
 def test_one_odd_value_decides_a_type(spark, tmp_path):
     lines = ["1,1,1,1,1,1,NA", "+2,2147483648, 2,9223372036854775808,2m,NA,,,surplus"]
-    path = write_csv(tmp_path / "a.csv", *lines, "", header="Year,b,c,d,e,f,g,h")
+    path = write_csv(tmp_path / "a.csv", *lines, "", header="ArrDelay,b,c,d,e,f,g,h")
     found = CsvLines.open(spark, path).infer_types().orderBy("column_no").collect()
     with_na = ["int", "bigint", "double", "double", "string", "int", "string", "string"]
     assert [row.type_with_na for row in found] == with_na
     assert [row.type_as_read for row in found] == [*with_na[:5], "string", "string", "string"]
-    assert [row.column_name for row in found] == ["Year", *"bcdefgh"]
+    assert [row.column_name for row in found] == ["ArrDelay", *"bcdefgh"]
 
 
 def test_files_give_what_their_archive_gives(spark, awkward_dir, awkward_files):
@@ -117,19 +119,58 @@ def test_columns_are_found_by_their_header(spark, tmp_path):
     assert run_delay_job(spark, path, 1, model_dir=str(tmp_path / "model")).first().r2 > 0.999
     slopes = ModelStore(spark, str(tmp_path / "model")).load().slopes
     assert slopes == pytest.approx({"dep_delay": 3, "taxi_out": 1}, abs=0.01)
-    with pytest.raises(ValueError, match="no column Origin"):
+    with pytest.raises(ValueError, match="a.csv has no column Origin"):
         run_delay_job(spark, path, 1, use_airports=True)
 
 
-def test_files_with_different_headers_are_refused(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     damaged = ["ArrDelay,DepDelay,TaxiOut,", "ArrDelay,Dep", "ArrDelay was resent"]
     write_csv(tmp_path / "a.csv", "1,2,3", *damaged, header="ArrDelay,DepDelay,TaxiOut")
-    assert CsvLines.open(spark, str(tmp_path)).text().count() == 4
-    write_csv(tmp_path / "b.csv", "1,3,2", header="ArrDelay,TaxiOut,DepDelay")
-    with pytest.raises(PySparkException, match="b.csv has another header"):
+    quoted = ['"1","a, ""b""","3","1","2"', '2,,3,"1"', '"3","unclosed']
+    write_csv(tmp_path / "b.csv", *quoted, header='"","TailNum","TaxiOut","ArrDelay","DepDelay"')
+    records = CsvLines.open(spark, str(tmp_path)).typed()
+    found = records.dropna(subset="taxi_out").select("arr_delay", *NUMERIC.numeric, "tail_num")
+    assert set(found.collect()) == {(1, 2, 3, None), (1, 2, 3, 'a, "b"'), (1, None, 3, None)}
+    assert records.count() == 7
+
+
+@pytest.mark.parametrize(
+    ("lines", "problem"),
+    [
+        (["delay,late,taxi", "1,2,3"], "b.csv has no header"),
+        ([made_up.csv_line(RECORD)], "b.csv has no header"),
+        (["ArrDelay,DepDelay", "1,2"], "b.csv has no column TaxiOut"),
+        ([HEADER, "TaxiOut,ArrDelay,DepDelay"], "b.csv has two different headers"),
+    ],
+)
+def test_a_file_that_would_be_misread_is_refused_by_name(spark, tmp_path, lines, problem):
+    write_csv(tmp_path / "a.csv", made_up.csv_line(RECORD))
+    write_csv(tmp_path / "b.csv", *lines[1:], header=lines[0])
+    with pytest.raises(ValueError, match=problem):
         run_delay_job(spark, str(tmp_path), 1)
 
 
+def test_quoted_and_numbered_exports_give_the_metrics_of_the_table(spark, awkward_dir, tmp_path):
+    flights = made_up.awkward_tables()["flights"]
+    headers = ["flight_id", *(field.header for field in FIELDS)]
+    with open(tmp_path / "numbered.csv", "w") as numbered, open(tmp_path / "back.csv", "w") as back:
+        rows = [[row.get(name) for name in ("flight_id", *NAMES)] for row in flights]
+        first = ([number, *row] for number, row in enumerate(rows[::2]))
+        writer(numbered, quoting=QUOTE_ALL).writerows([["", *headers], *first])
+        writer(back).writerows(row[::-1] for row in [headers, *rows[1::2]])
+    expected = experiments.linear_accuracy(spark, awkward_dir).first()
+    assert tuple(run_delay_job(spark, str(tmp_path), 1).first()) == pytest.approx(tuple(expected))
+
+
+def test_every_marker_is_missing_unless_the_caller_lists_others(spark, tmp_path):
+    values = [*MISSING_MARKERS, " NA", "?", "7"]
+    path = write_csv(tmp_path / "a.csv", *(f"{v},{v}" for v in values), header="ArrDelay,Origin")
+    files = CsvLines.open(spark, path)
+    origins = files.text(MISSING_MARKERS).dropna(subset="origin").select("origin")
+    assert origins.collect() == [(" NA",), ("?",), ("7",)]
+    assert files.count_values(["?", "7"]).orderBy("column_name").first()[1:] == (2, 2, 0, 19, None)
+
+
 @pytest.mark.parametrize("technique", [0, 4, -1, True, "1", None])
 def test_other_techniques_are_refused(spark, technique):
     with pytest.raises(ValueError, match="technique"):
@@ -193,7 +234,7 @@ def test_ingest_lays_out_years_and_quarantines_with_a_reason(spark, tmp_path):
     good = [made_up.csv_line(RECORD, flight_year=year) for year in ("2007", "2008", "2008", "NA")]
     loaded = LoadedFiles(spark, str(tmp_path / "table"))
     path = write_csv(tmp_path / "a b+.csv", *good, short, unreadable, " ")
-    loaded.load(CsvLines.open(spark, path))
+    loaded.load(CsvLines.open(spark, path, root=str(tmp_path)))
     assert loaded.report().collect() == [("a b+.csv", 8, 2, 1, 1, 4, 4)]
     assert set(loaded.quarantine().collect()) == {
         ("a b+.csv", short, "bad_shape"),
@@ -201,7 +242,7 @@ def test_ingest_lays_out_years_and_quarantines_with_a_reason(spark, tmp_path):
     }
     by_year = loaded.flights().groupBy("flight_year").count()
     assert dict(by_year.collect()) == {2007: 1, 2008: 2, None: 1}
-    (stored,) = loaded.flights().where(F.col("flight_year") == 2007).drop("file_name").collect()
+    (stored,) = loaded.flights().where(F.col("flight_year") == 2007).select(*NAMES).collect()
     assert stored.asDict() == RECORD | {"flight_year": 2007}
     assert len(list(tmp_path.glob("table/lines/*/verdict=loaded/flight_year=*"))) == 3
 
@@ -211,7 +252,7 @@ def test_loading_a_file_again_replaces_its_rows_also_after_a_stop(spark, tmp_pat
         for name, own in years.items():
             lines = (made_up.csv_line(RECORD, flight_year=year) for year in own)
             write_csv(tmp_path / folder / name, *lines)
-        return CsvLines.open(spark, str(tmp_path / folder))
+        return CsvLines.open(spark, str(tmp_path / folder), root=str(tmp_path / folder))
 
     def stored() -> list[tuple]:
         return sorted(loaded.flights().select("file_name", "flight_year").collect())
@@ -239,10 +280,63 @@ def test_a_stopped_load_goes_on_without_opening_finished_files(spark, tmp_path):
     (inbox / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line}\n".encode()))
     loaded = LoadedFiles(spark, str(tmp_path / "table"))
     with stop_before_commit("ledger", after=1):
-        loaded.load_new(CsvLines.open(spark, str(inbox)), files_per_load=1)
+        loaded.load_new(CsvLines.open(spark, str(inbox), str(inbox)), files_per_load=1)
     assert loaded.flights().count() == 1
 
     (inbox / "a.csv.gz").write_text("reading this would fail")
-    loaded.load_new(CsvLines.open(spark, str(inbox)), files_per_load=1)
+    loaded.load_new(CsvLines.open(spark, str(inbox), str(inbox)), files_per_load=1)
     by_file = loaded.flights().groupBy("file_name").count()
     assert dict(by_file.collect()) == {"a.csv.gz": 1, "b 1.csv": 2, "c%20.csv": 3}
+
+
+def test_files_of_one_name_in_two_folders_and_empty_files_are_all_accounted_for(spark, tmp_path):
+    line, loaded = made_up.csv_line(RECORD), LoadedFiles(spark, str(tmp_path / "table"))
+    first = write_csv(tmp_path / "2007" / "part-0.csv", line)
+    second = write_csv(tmp_path / "2008" / "part-0.csv", line, line)
+    (empty := tmp_path / "2008" / "empty.csv").touch()
+    for year in ("2007", "2008"):
+        loaded.load_new(CsvLines.open(spark, str(tmp_path / year)))
+    loaded.load(CsvLines.open(spark, write_csv(Path(first), line, line, line)))
+    assert dict(loaded.flights().groupBy("file_name").count().collect()) == {first: 3, second: 2}
+    n_lines = dict(loaded.report().select("file_name", "n_lines").collect())
+    assert n_lines == {first: 4, second: 3, str(empty): 0}
+
+
+def test_ids_do_not_depend_on_how_files_are_cut_or_loaded(spark, awkward_files, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "30000")
+    converted = []
+    for own in (spark, session):
+        convert_to_flights(CsvLines.open(own, awkward_files), f"{tmp_path}/{len(converted)}")
+        converted.append(set(inputs.flights(spark, f"{tmp_path}/{len(converted)}").collect()))
+    loaded = LoadedFiles(session, f"{tmp_path}/table")
+    loaded.load(CsvLines.open(session, awkward_files))
+    ingested = set(loaded.flights().drop("file_name").collect())
+    assert len(ingested) > 3000 and ingested < converted[0] == converted[1]
+
+
+def test_a_reloaded_file_replaces_its_flights_in_the_store_also_after_a_stop(spark, tmp_path):
+    def delivery(name: str, *delays: int) -> CsvLines:
+        lines = (made_up.csv_line(RECORD, arr_delay=str(delay)) for delay in delays)
+        return CsvLines.open(spark, write_csv(tmp_path / "inbox" / name, *lines))
+
+    job = FilesToModel(spark, f"{tmp_path}/job")
+    job.accept(delivery("a.csv", 1, 1, 2))
+    with stop_before_commit("delivered"):
+        job.accept(delivery("b.csv", 3, 4))
+    job.files.load(delivery("b.csv", 5))
+    job.accept(delivery("a.csv", 1, 6))
+    assert sorted(row.arr_delay for row in job.store.read().collect()) == [1, 5, 6]
+
+
+def test_from_files_through_the_store_to_forecasts(spark, awkward_dir):
+    found = experiments.files_to_model_job(spark, awkward_dir).toPandas().sort_values("line_id")
+    typed = query(awkward_dir, loading_sql.TYPED_RECORDS).to_pandas()
+    lines = brute_force.read(awkward_dir, "flight_lines").merge(typed)
+    rows = brute_force.with_buckets(found[["line_id"]].merge(lines), "line")
+    loaded = sum(query(awkward_dir, loading_sql.LINES_BY_VERDICT)["loaded"].to_pylist())
+    assert found.flight_id.nunique() == found.line_id.nunique() == len(found) == loaded
+    assert list(found.side == "train") == list(rows.outer < 70)
+    assert list(found.label) == pytest.approx(list(rows.arr_delay), nan_ok=True)
+    expected = brute_force.fit(rows[rows.outer < 70], NUMERIC).predict(rows)
+    assert list(found.prediction) == pytest.approx(list(expected), nan_ok=True)

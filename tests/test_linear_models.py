@@ -3,21 +3,22 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from gatecast.jobs.experiment import fit_mllib_pipeline
-from gatecast.jobs.study import FEATURE_STUDY
-from gatecast.models import moments
+from gatecast.jobs.study import FEATURE_EXTRAS, FEATURE_STUDY
 from gatecast.models.features import AIRPORTS, ALL_NUMBERS, NUMERIC, Features
-from gatecast.models.linear import IterativeFitter, Linear, linear_fitter
+from gatecast.models.linear import Linear, LinearFitter
 from gatecast.models.robust import fit_huber
+from gatecast.models.solvers import NotConverged
 from gatecast.models.tuning import GRID, grid_search
 from gatecast.models.wide import fit_wide
-from gatecast.operators.split import fits
+from gatecast.operators.frames import TooLarge
 from gatecast.plans import evaluation, experiments, inputs, linear, preparation
 from gatecast.storage.models import ModelStore
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.compare import assert_same_rows
 
 
@@ -83,16 +84,68 @@ def test_every_setting_agrees_with_mllib(spark, awkward_dir, setting):
     assert [value for _, value in ours.terms()] == pytest.approx(expected, abs=1e-4)
 
 
-def test_too_many_codes_go_to_the_iterative_solver(spark, awkward_dir, train, monkeypatch):
-    monkeypatch.setattr(moments, "MAX_TERMS", 20)
-    fitter = linear_fitter(inputs.training(spark, awkward_dir), AIRPORTS, fits())
-    assert isinstance(fitter, IterativeFitter)
-    model = fitter.fit(Linear(), [True])
-    expected = brute_force.fit(train[train.inner < 70], AIRPORTS)
-    assert dict(model.terms()) == pytest.approx(expected.terms(), abs=2e-3)
-    validating = brute_force.complete(train[train.inner >= 70], AIRPORTS)
-    error = (len(validating), expected.rmse(validating))
-    assert fitter.error(model, [False]) == pytest.approx(error, rel=1e-5)
+def test_a_fit_of_six_thousand_terms_is_at_the_minimum(spark):
+    rng, n = np.random.default_rng(0), 40_000
+    (origin, dest), delay = rng.integers(3000, size=(2, n)), rng.normal(9, 30, n)
+    label = delay + origin % 7 - dest % 5 + rng.normal(0, 5, n)
+    columns = {"arr_delay": label, "dep_delay": delay, "origin": origin, "dest": dest}
+    features = Features(("dep_delay",), ("origin", "dest"))
+    model = Linear().fit(spark.createDataFrame(pd.DataFrame(columns)), features)
+    assert len(model.terms()) == 6002
+
+    effects = [np.array([own[str(i)] for i in range(3000)]) for own in model.effects.values()]
+    slope, shrink = model.slopes["dep_delay"], 0.1 / label.std()
+    errors = label - model.intercept - slope * delay - effects[0][origin] - effects[1][dest]
+    assert errors.mean() == pytest.approx(0, abs=1e-10)
+    assert np.mean(errors * delay) / (shrink * delay.var()) == pytest.approx(slope, abs=1e-6)
+    for codes, own in zip((origin, dest), effects, strict=True):
+        share = np.bincount(codes) / n
+        balanced = np.bincount(codes, errors) / n / (shrink * share * (1 - share))
+        assert own == pytest.approx(balanced, abs=1e-6)
+
+
+def test_a_fit_beyond_its_limits_is_an_error(spark, awkward_dir):
+    rows = inputs.training(spark, awkward_dir)
+    fitter = LinearFitter(rows, AIRPORTS)
+    for penalty in ("ridge", "lasso"):
+        with pytest.raises(NotConverged):
+            fitter.fit(Linear(penalty=penalty, max_steps=3))
+    with pytest.raises(TooLarge):
+        Linear(max_sums=10).fit(rows, AIRPORTS)
+
+
+def test_a_large_offset_moves_only_the_intercept(spark, awkward_dir, train):
+    shifted = inputs.training(spark, awkward_dir).withColumn("taxi_out", F.col("taxi_out") + 2e9)
+    found = dict(Linear().fit(shifted, AIRPORTS).terms())
+    expected = brute_force.fit(train, AIRPORTS)
+    assert found | {"intercept": expected.intercept} == pytest.approx(expected.terms(), abs=1e-5)
+
+
+def test_monthly_backtest(spark, tmp_path):
+    months = ({"flight_year": 2007 + i % 2, "flight_month": i % 5 * 4} for i in range(1500))
+    records = [flight | month for flight, month in zip(made_up.flights(1500), months, strict=True)]
+    made_up.write_tables(tmp_path, {"flights": records})
+    history = brute_force.labelled_flights(str(tmp_path)).query("1 <= flight_month <= 12")
+    month, expected = history.flight_year * 12 + history.flight_month, []
+    for value in sorted(set(month))[1:]:
+        earlier = history[month < value]
+        usable = brute_force.complete(history[month == value], NUMERIC)
+        fit, coded = brute_force.fit(earlier, AIRPORTS), brute_force.complete(usable, AIRPORTS)
+        known = brute_force.scorable(usable, AIRPORTS, fit.codes)
+        n_train, errors = len(brute_force.complete(earlier, AIRPORTS)), fit.errors(known)
+        counts = n_train, len(usable) - len(coded), len(coded) - len(known), len(known)
+        when = usable.flight_year.iloc[0].item(), usable.flight_month.iloc[0].item()
+        expected.append((*when, *counts, fit.rmse(known), np.abs(errors).mean(), errors.mean()))
+    found = linear.monthly_backtest_airports(spark, str(tmp_path)).collect()
+    assert_same_rows(found, expected, 1e-7)
+
+
+def test_pipeline_of_stock_stages_with_airports(spark, awkward_dir, train, test):
+    model = fit_mllib_pipeline(inputs.training(spark, awkward_dir), AIRPORTS, Linear())
+    scored = model.transform(inputs.held_out(spark, awkward_dir)).orderBy("flight_id")
+    fit = brute_force.fit(train, AIRPORTS)
+    expected = fit.predict(brute_force.scorable(test, AIRPORTS, fit.codes))
+    assert [row.prediction for row in scored.collect()] == pytest.approx(expected, abs=1e-6)
 
 
 def test_lasso_path(spark, awkward_dir, train):
@@ -133,17 +186,15 @@ def test_learning_curve(spark, awkward_dir, rows):
 
 def test_feature_sets_share_their_rows(spark, awkward_dir, train, test):
     widest = FEATURE_STUDY["all_allowed"]
+    train, test = (s.assign(**{c: s[c].map(repr) for c in FEATURE_EXTRAS}) for s in (train, test))
     usable = brute_force.complete(train, widest)
     scored = brute_force.scorable(test, widest, brute_force.known_codes(usable, widest))
-    expected = [(k, *brute_force.fit(usable, f).accuracy(scored)) for k, f in FEATURE_STUDY.items()]
+    sets = FEATURE_STUDY | {"all_allowed": widest.plus(categorical=FEATURE_EXTRAS)}
+    expected = [(k, *brute_force.fit(usable, f).accuracy(scored)) for k, f in sets.items()]
     assert_same_rows(experiments.compare_feature_sets(spark, awkward_dir).collect(), expected)
 
 
-@pytest.mark.parametrize(("max_terms", "tolerance"), [(moments.MAX_TERMS, 1e-9), (20, 1e-5)])
-def test_wide_model_equals_a_dense_fit(
-    spark, awkward_dir, train, test, monkeypatch, max_terms, tolerance
-):
-    monkeypatch.setattr(moments, "MAX_TERMS", max_terms)
+def test_wide_model_equals_a_dense_fit(spark, awkward_dir, train, test):
     features = AIRPORTS.plus(categorical=("unique_carrier", "tail_num"))
     usable = brute_force.complete(train, features)
     fit = brute_force.fit(usable, features)
@@ -151,7 +202,7 @@ def test_wide_model_equals_a_dense_fit(
     scored = brute_force.scorable(test, features, fit.codes)
     objective = fit.rmse(usable) ** 2 + penalty
     expected = (len(fit.slopes), len(usable), objective, len(scored), fit.rmse(scored))
-    assert_same_rows(linear.wide_linear_model(spark, awkward_dir).collect(), [expected], tolerance)
+    assert_same_rows(linear.wide_linear_model(spark, awkward_dir).collect(), [expected])
 
 
 def test_wide_column_with_one_code_changes_nothing(spark, awkward_dir):
@@ -241,6 +292,8 @@ def test_reports_without_flights_have_no_numbers(spark, empty_dir):
     assert {row.rmse for row in linear.forward_selection(spark, empty_dir).collect()} == {None}
     assert {row.coefficient for row in linear.airport_effects(spark, empty_dir).collect()} == {None}
     assert {row.n for row in experiments.compare_feature_sets(spark, empty_dir).collect()} == {0}
+    assert linear.monthly_backtest_airports(spark, empty_dir).collect() == []
+    assert experiments.files_to_model_job(spark, empty_dir).collect() == []
     assert evaluation.airport_gain_bootstrap(spark, empty_dir).collect() == [(0, *[None] * 4)]
 
 

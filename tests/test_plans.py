@@ -81,3 +81,12 @@ def test_reading_one_year_skips_the_other_folders(spark, awkward_dir, plan_of, t
     loaded.load(inputs.csv_lines(spark, awkward_dir))
     plan = plan_of(loaded.flights().where(F.col("flight_year") == 2004))
     assert re.search(r"PartitionFilters: .*flight_year#\d+ = 2004", plan)
+
+
+def test_reading_revised_flights_shuffles_only_changed_keys(spark, awkward_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(loading.merge_revisions(session, awkward_dir))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert "Bucketed: true" in plan and "Broadcast" not in plan
+    assert [re.sub(r"#\w+", "", columns) for columns in shuffled] == ["flight_id"]

@@ -23,6 +23,7 @@ from tests.compare import assert_same, query
 
 STATED = {
     loading.csv_schema_inference: loading_sql.CSV_COLUMN_TYPES,
+    loading.csv_missing_markers: loading_sql.VALUES_BY_KIND,
     loading.csv_read_typed: loading_sql.TYPED_RECORDS,
     loading.cast_numeric: loading_sql.CAST_NUMBERS,
     loading.csv_ingest_validated: loading_sql.LINES_BY_VERDICT,
@@ -41,6 +42,7 @@ STATED = {
     preparation.assemble_numeric_features: preparation_sql.NUMERIC_VECTORS,
     preparation.assemble_airport_features: preparation_sql.AIRPORT_VECTORS,
     preparation.unseen_airport_report: preparation_sql.ROWS_LOST_TO_CODES,
+    preparation.delays_known_at_takeoff: preparation_sql.RECENT_DELAYS,
     linear.ridge_coefficients: linear_sql.RIDGE_COEFFICIENTS,
     linear.mllib_ridge_coefficients: linear_sql.RIDGE_COEFFICIENTS,
     linear.linear_grid_search: linear_sql.GRID_ERRORS,
@@ -55,6 +57,7 @@ STATED = {
     evaluation.baseline_comparison: evaluation_sql.BASELINE_ERRORS,
     evaluation.error_by_segment: evaluation_sql.SEGMENT_ERRORS,
     evaluation.calibration_table: evaluation_sql.CALIBRATION,
+    evaluation.late_flight_warnings: evaluation_sql.WARNING_CURVE,
     evaluation.worst_forecasts_per_origin: evaluation_sql.WORST_FORECASTS,
     evaluation.forecast_interval_coverage: evaluation_sql.INTERVAL_COVERAGE,
     evaluation.feature_drift: evaluation_sql.FEATURE_DRIFT,
@@ -64,6 +67,7 @@ STATED = {
     exploration.table_profile: exploration_sql.TABLE_PROFILE,
     exploration.describe_numeric: exploration_sql.NUMERIC_SUMMARY,
     exploration.correlation_matrix: exploration_sql.CORRELATIONS,
+    exploration.correlation_by_year: exploration_sql.CORRELATIONS_BY_YEAR,
     exploration.rank_correlation_with_label: exploration_sql.RANK_CORRELATIONS,
     exploration.screen_features: exploration_sql.FEATURE_VERDICTS,
     exploration.category_association: exploration_sql.VARIANCE_BY_CATEGORY,

@@ -8,9 +8,10 @@ import pytest
 
 from gatecast.dictionary import HEADER
 from gatecast.models.linear import LinearModel
+from gatecast.operators.joins import lookup
 from gatecast.plans import live, live_sql
 from gatecast.sources.csv import CsvLines
-from gatecast.sources.tables import read_feed
+from gatecast.sources.tables import read_feed, read_table
 from gatecast.streaming.ingest import CsvToModelTable
 from gatecast.streaming.labels import OverdueLabels, TrainingTable
 from gatecast.streaming.monitoring import DailyAccuracy
@@ -71,8 +72,30 @@ def test_batches_stops_and_replays_do_not_matter(spark, tmp_path, job):
         assert_same(job(spark, str(data), str(out)), query(str(data), sql))
 
 
-def test_a_label_taken_back_leaves_the_tables(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(DailyAccuracy, "MAX_DAYS_LISTED", 0)
+def test_an_extreme_label_that_is_corrected_after_a_stop_leaves_no_trace(spark, tmp_path):
+    daily = DailyAccuracy(spark, f"{tmp_path}/job")
+    model = LinearModel.of(0.25, {"dep_delay": 1.0, "taxi_out": 0.0})
+    made_up.deliver(tmp_path, "departures", [departure(1), departure(2)])
+    made_up.deliver(tmp_path, "arrivals", [arrival(1, 1, 2, 2**31 - 1), arrival(2, 2, 2, 7)])
+    daily.start(*feeds(spark, tmp_path), model).awaitTermination()
+    made_up.deliver(tmp_path, "arrivals", [arrival(3, 1, 3, 7)])
+    with stop_before_commit("/forecasts/"):
+        daily.start(*feeds(spark, tmp_path), model).awaitTermination()
+    daily.start(*feeds(spark, tmp_path), model).awaitTermination()
+    assert daily.read().first()[1:] == (2, 3.25, 3.25, 3.25)
+
+
+def test_a_stream_is_joined_to_a_table_that_is_too_large_to_broadcast(spark, awkward_dir, tmp_path):
+    feed, path = read_feed(spark, awkward_dir, "departures"), f"{tmp_path}/table"
+    areas = read_table(spark, awkward_dir, "airports").selectExpr("airport_code AS origin", "area")
+    joined = lookup(feed, areas, ["origin"], "left", broadcast_bytes=0)
+    writer = joined.writeStream.trigger(availableNow=True)
+    writer.start(path, "parquet", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    expected = read_table(spark, awkward_dir, "departures").join(areas, "origin", "left")
+    assert_same(spark.read.parquet(path), expected.toArrow())
+
+
+def test_a_label_taken_back_leaves_the_tables(spark, tmp_path):
     training, daily = TrainingTable(spark, f"{tmp_path}/a"), DailyAccuracy(spark, f"{tmp_path}/b")
     model = LinearModel.of(0.0, {"dep_delay": 1.0, "taxi_out": 0.0})
     steps = [

@@ -12,6 +12,7 @@ from gatecast.jobs.experiment import Config
 from gatecast.jobs.forecast import forecast
 from gatecast.jobs.retrain import ModelRegistry
 from gatecast.jobs.revisions import FlightStore
+from gatecast.models import trees
 from gatecast.models.features import AIRPORTS, NUMERIC
 from gatecast.models.linear import Linear
 from gatecast.models.trees import Forest
@@ -34,7 +35,7 @@ def revision(spark, revision_id: int, hour: int, flight_id: int = 1, **fields):
 
 
 def trained_names(spy) -> list[str]:
-    return sorted(call.args[1].name for call in spy.call_args_list)
+    return sorted(config.name for call in spy.call_args_list for config in call.args[1])
 
 
 def test_revisions_in_any_deliveries_give_the_same_table(spark, awkward_dir, tmp_path):
@@ -56,6 +57,8 @@ def test_revisions_in_any_deliveries_give_the_same_table(spark, awkward_dir, tmp
 
     version = store.version()
     store.apply(first.union(third))
+    assert_same(store.read(), query(awkward_dir, loading_sql.REVISED_FLIGHTS))
+    store.table.compact()
     assert store.version() == version
     assert_same(store.read(), query(awkward_dir, loading_sql.REVISED_FLIGHTS))
 
@@ -89,7 +92,7 @@ def test_a_stopped_study_trains_only_what_is_unfinished(spark, awkward_dir, tmp_
     results.run(rows, [WEAK])
     with stop_before_commit():
         results.run(rows, [WEAK, GOOD])
-    with patch.object(study, "run_experiment", wraps=study.run_experiment) as spy:
+    with patch.object(study, "train", wraps=study.train) as spy:
         ranked = results.run(rows, [WEAK, GOOD]).collect()
         assert [(row.config, row.rmse_rank) for row in ranked] == [("good", 1), ("weak", 2)]
         assert results.run(rows, [WEAK, GOOD]).collect() == ranked
@@ -98,6 +101,25 @@ def test_a_stopped_study_trains_only_what_is_unfinished(spark, awkward_dir, tmp_
         assert len(changed) == 1 and changed[0].rmse < ranked[1].rmse
 
 
+def test_a_study_trains_again_on_other_rows_but_not_on_another_layout(spark, awkward_dir, tmp_path):
+    rows, results = inputs.labelled(spark, awkward_dir), study.Study(spark, str(tmp_path))
+    (half,) = results.run(rows.where("flight_id % 2 = 0"), [GOOD]).collect()
+    (whole,) = results.run(rows, [GOOD]).collect()
+    assert whole.n > 1.5 * half.n
+    with patch.object(study, "train", wraps=study.train) as spy:
+        assert results.run(rows.repartition(3), [GOOD]).collect() == [whole]
+        assert trained_names(spy) == []
+
+
+def test_standard_models_share_a_split_and_their_training_sets(spark, awkward_dir):
+    with patch.object(trees, "TrainingSet", wraps=trees.TrainingSet) as spy:
+        found = experiments.compare_standard_models(spark, awkward_dir).orderBy("rmse").collect()
+    assert sorted(len(call.args[1].columns) for call in spy.call_args_list) == [2, 2, 4]
+    assert [row.rmse_rank for row in found] == [1, 2, 3, 4, 5, 6]
+    assert len({(row.config.partition("_")[2], row.n) for row in found}) == 2
+    assert found[0].config == "linear_airports" and found[-1].r2 > 0.7
+
+
 def test_only_a_better_model_is_promoted(spark, awkward_dir, tmp_path):
     store = FlightStore(spark, f"{tmp_path}/store")
     registry = ModelRegistry(spark, f"{tmp_path}/models")
@@ -116,17 +138,35 @@ def test_only_a_better_model_is_promoted(spark, awkward_dir, tmp_path):
     with stop_before_commit("decisions"):
         registry.retrain(store, [GOOD, TREES])
     assert registry.serving_model().terms() == weak
-    with patch.object(study, "run_experiment", wraps=study.run_experiment) as spy:
+    with patch.object(study, "train", wraps=study.train) as spy:
         assert registry.retrain(store, [GOOD, TREES])
         assert trained_names(spy) == []
     assert serving() == (2, 2, "good", True)
-    assert registry.history().where("cycle = 2").select("n").distinct().count() == 1
+    coverage = dict(registry.history().where("cycle = 2").select("config", "coverage").collect())
+    assert coverage["trees"] < coverage["good"] == 1
     good = registry.serving_model().terms()
 
     store.apply(revision(spark, 2, hour=2, flight_id=2))
     registry.retrain(store, [WEAK])
     assert serving() == (3, 2, "good", False)
     assert registry.serving_model().terms() == good != weak
+    store.table.compact()
+    assert not registry.retrain(store, [WEAK])
+
+
+def test_a_model_pays_for_the_flights_that_it_skips(spark, awkward_dir, tmp_path):
+    store = FlightStore(spark, f"{tmp_path}/store")
+    registry = ModelRegistry(spark, f"{tmp_path}/models")
+    flights = inputs.flights(spark, awkward_dir)
+    store.load(flights.withColumn("dest", F.when(F.col("flight_id") % 3 > 0, F.col("dest"))))
+    registry.retrain(store, [Config("airports", Linear(), AIRPORTS), GOOD])
+    airports, good = registry.history().orderBy("config").collect()
+    assert good.serving and airports.coverage < 0.7 and good.coverage == 1
+
+    rows = brute_force.complete(brute_force.labelled_flights(awkward_dir), NUMERIC)
+    fit, held_out = brute_force.fit(rows[rows.outer < 70], NUMERIC), rows[rows.outer >= 70]
+    sides = held_out[held_out.inner < 50], held_out[held_out.inner >= 50]
+    assert_same_rows([(good.validation_rmse, good.rmse)], [tuple(map(fit.rmse, sides))])
 
 
 def test_a_model_that_scores_nothing_does_not_block_the_others(spark, awkward_dir, tmp_path):
@@ -143,7 +183,7 @@ def test_retraining_report_serves_the_best_model_of_each_cycle(spark, awkward_di
     history = experiments.retrain_and_promote(spark, awkward_dir).toPandas()
     assert history.groupby("cycle").size().to_dict() == {1: 6, 2: 7}
     for _, cycle in history.groupby("cycle"):
-        assert list(cycle.rmse[cycle.serving]) == [cycle.rmse.min()]
+        assert list(cycle.validation_rmse[cycle.serving]) == [cycle.validation_rmse.min()]
 
 
 def test_forecasts_account_for_every_departure_once(spark, awkward_dir, tmp_path):
@@ -161,6 +201,6 @@ def test_forecasts_account_for_every_departure_once(spark, awkward_dir, tmp_path
         found = experiments.score_departures_saved_model(spark, awkward_dir, str(tmp_path))
         assert_same_rows(found.collect(), expected)
 
-    trees = TREES.learner.fit(inputs.labelled(spark, awkward_dir), AIRPORTS)
-    statuses = forecast(trees, read_table(spark, awkward_dir, "departures")).drop("prediction")
+    model = TREES.learner.fit(inputs.labelled(spark, awkward_dir), AIRPORTS)
+    statuses = forecast(model, read_table(spark, awkward_dir, "departures")).drop("prediction")
     assert_same_rows(statuses.collect(), [row[:2] for row in expected])

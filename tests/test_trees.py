@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from gatecast.dictionary import FORBIDDEN
 from gatecast.jobs.experiment import fit_mllib_pipeline
 from gatecast.models.features import AIRPORTS, ALL_NUMBERS, NUMERIC
-from gatecast.models.trees import Boosted, Forest, boosting_curve, feature_importances
+from gatecast.models.trees import Boosted, Forest, boosting_curve, ensemble, feature_importances
 from gatecast.operators.split import assign_buckets, fits, trains
-from gatecast.plans import inputs, trees
+from gatecast.plans import experiments, inputs, trees
 from gatecast.storage.models import ModelStore
 from tests import brute_force
 
@@ -40,6 +40,19 @@ def test_predictions_beat_the_mean_on_all_test_rows(spark, data_dir, flights, re
     assert mae < 0.75 * brute_force.mae_of_the_mean(flights, features, scored.label)
 
 
+@pytest.mark.parametrize(
+    ("report", "learner"),
+    [(experiments.forest_accuracy, Forest()), (experiments.boosted_accuracy, Boosted())],
+    ids=["forest", "boosted"],
+)
+def test_accuracy_is_that_of_the_seeded_model(spark, awkward_dir, report, learner):
+    model = learner.fit(inputs.training(spark, awkward_dir).repartition(3), NUMERIC)
+    scored = model.transform(inputs.held_out(spark, awkward_dir)).select("arr_delay", "prediction")
+    expected = brute_force.accuracy(*np.transpose(scored.collect()))
+    found = report(spark, awkward_dir).first()
+    assert tuple(found) == pytest.approx(expected, rel=1e-3) and found.r2 > 0.8
+
+
 def test_boosting_on_merged_rows_equals_boosting_row_by_row(spark, awkward_dir):
     rows = inputs.labelled(spark, awkward_dir).where(NUMERIC.complete())
     rows = rows.withColumn("dep_delay", F.floor(F.col("dep_delay") / 20))
@@ -48,22 +61,22 @@ def test_boosting_on_merged_rows_equals_boosting_row_by_row(spark, awkward_dir):
     assert predictions(merged, train) == pytest.approx(predictions(stock, train), abs=1e-8)
 
 
-def test_forest_on_merged_rows_is_as_accurate_as_row_by_row(spark, data_dir):
+def test_forest_is_as_accurate_as_a_pipeline_of_stock_stages(spark, data_dir):
     train = inputs.training(spark, data_dir)
     test = inputs.held_out(spark, data_dir).where(NUMERIC.complete())
     learner = Forest(trees=30)
-    merged, stock = (
+    ours, stock = (
         model.transform(test).agg(F.avg(F.abs(F.col("prediction") - F.col("arr_delay")))).first()[0]
         for model in (learner.fit(train, NUMERIC), fit_mllib_pipeline(train, NUMERIC, learner))
     )
-    assert merged < 1.05 * stock
+    assert ours < 1.05 * stock
 
 
 def test_forest_depends_on_training_rows_alone_and_survives_saving(spark, awkward_dir, tmp_path):
     rows, learner = inputs.labelled(spark, awkward_dir), Forest(trees=3, max_depth=4)
     model = learner.fit(rows.where(trains()), AIRPORTS)
-    assert model.stages[-1].getNumTrees == 3
-    assert max(tree.depth for tree in model.stages[-1].trees) == 4
+    assert ensemble(model).getNumTrees == 3
+    assert max(tree.depth for tree in ensemble(model).trees) == 4
 
     other = rows.repartition(5).withColumns({name: F.lit(7) for name in FORBIDDEN})
     store = ModelStore(spark, str(tmp_path))
@@ -129,7 +142,9 @@ def test_a_constant_has_no_importance(spark, awkward_dir):
 def test_a_single_flight_gives_a_constant_model(spark, learner):
     ddl = "flight_id long, arr_delay int, dep_delay int, taxi_out int, origin string, dest string"
     rows = assign_buckets(spark.createDataFrame([(1, 8, 2, 3, "", "A")], ddl))
-    assert predictions(learner.fit(rows, AIRPORTS), rows) == {1: 8.0}
+    model = learner.fit(rows, AIRPORTS)
+    assert predictions(model, rows) == {1: 8.0}
+    assert len(ensemble(model).trees) == 2
 
 
 def test_a_forest_on_two_flights_stays_between_their_labels(spark):
