@@ -58,6 +58,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_COMMA = re.compile("[,，、،]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Names such as "has-sidebar" or "tag-cookies" describe an element, but do not say what it is.
 _DESCRIPTIVE = re.compile(r"(?<![^\s])(?:has|with|no|is|tag|category)[-_]\S*")
@@ -213,7 +214,7 @@ def _score(
         element.parent.links += element.links + (element.tag == "a" and element.chars > 0)
 
     for holder, text in blocks:
-        points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + len(re.findall("[,，、،]", text))
+        points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + len(_COMMA.findall(text))
         is_leaf = holder.parent and not holder.holds_blocks and holder.tag != "article"
         ancestor = holder.parent if is_leaf else holder
         for share in SHARES:

@@ -84,7 +84,8 @@ def search_keys(fingerprint: Column, max_distance: int, exact_blocks: int = 2) -
         return F.transform(indices, lambda index: F.xxhash64(F.lit(number), index, exact))
 
     decoded = F.array(*(_indices(fingerprint, bit) for bit in segments)).cast("array<array<int>>")
-    return let(decoded, lambda found: F.concat(*(keys(*each, found) for each in enumerate(planned))))
+    numbered = list(enumerate(planned))
+    return let(decoded, lambda found: F.concat(*(keys(*each, found) for each in numbered)))
 
 
 def _indices(fingerprint: Column, first_bit: int) -> Column:

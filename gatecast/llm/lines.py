@@ -54,10 +54,11 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
             return F.array_join(F.transform(F.sort_array(numbers), lambda i: bound[i]), "\n")
 
         n_judged = F.size(F.filter(lines, lambda line: judged(line)))
+        n_kept = F.coalesce(F.size(found.numbers), F.lit(0))
         return {
             "text": let(lines, remaining),
             "n_lines": F.size(lines).cast("long"),
-            "n_removed_lines": (n_judged - F.coalesce(F.size(found.numbers), F.lit(0))).cast("long"),
+            "n_removed_lines": (n_judged - n_kept).cast("long"),
         }
 
     return with_facts(docs, survivors, results)
@@ -74,7 +75,8 @@ def _distinct_lines(docs: DataFrame, judged: Callable[[Column], Column]) -> Data
 
     def half(length: Column) -> Column:
         exact = F.shiftright(length, 1)
-        return exact - exact % F.pow(2, F.greatest(F.length(F.bin(exact)) - 3, F.lit(0))).cast("int")
+        dropped_digits = F.greatest(F.length(F.bin(exact)) - 3, F.lit(0))
+        return exact - exact % F.pow(2, dropped_digits).cast("int")
 
     def keys(reach: Column) -> Column:
         head, tail = F.left(line, reach), F.right(line, reach)

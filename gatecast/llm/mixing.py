@@ -84,7 +84,7 @@ def with_copies(
         rows = [(source, float(weight)) for source, weight in weights.items()]
         weights = local_table(spark, rows, "source string, weight double")
     with scratch(spark) as store:
-        sized = store(docs.select(_source_key().alias("key"), draw.alias("draw"), size.alias("size")))
+        sized = store(docs.select(_source_key(), draw, size).toDF("key", "draw", "size"))
         sources = store(_weighed_sources(sized, weights, recipe.bucket_rows))
         targets = water_fill(sources, recipe.budget, recipe.max_epochs)
         plan = materialize(_with_edge(targets, sized))

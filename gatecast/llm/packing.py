@@ -105,7 +105,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, slice_rows: int = SLICE_ROWS)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row for each sequence: its ``ids`` end to end, and its pieces' ``doc_ids`` and lengths."""
+    """One row per sequence: its ``ids`` end to end, and its pieces' ``doc_ids`` and lengths."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"))
     ids = F.array_join(F.col("parts.ids").cast("array<string>"), "").cast("binary")

@@ -64,7 +64,7 @@ def _repeated_spans(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
         candidates = store(_candidates(texts, length, widths[0]))
         pending = with_facts(
             texts, candidates, lambda found: {"tie": found.tie, "wanted": found.starts}, "inner"
-        ).select(*KEY, F.lit(0).alias("start"), F.col("text").cast("binary").alias("bytes"), "wanted")
+        ).select(*KEY, F.lit(0).alias("start"), _bytes(), "wanted")
         settled, n_segments = [], 0
         for width in widths:
             earliest = store(_earliest_segments(pending, length, width))
@@ -87,9 +87,13 @@ def _repeated_spans(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
         return materialize(spans.where(F.size("spans") > 0))
 
 
+def _bytes() -> Column:
+    return F.col("text").cast("binary").alias("bytes")
+
+
 def _candidates(texts: DataFrame, length: int, width: int) -> DataFrame:
     """For each document, the ``starts`` and ``ends`` of the segments whose anchor occurs twice."""
-    rows = keyed(texts).select(*KEY, F.col("text").cast("binary").alias("bytes"))
+    rows = keyed(texts).select(*KEY, _bytes())
     cut = rows.mapInArrow(partial(_cut, length=length, width=width), f"{_RANGE}, anchor long")
     shared = cut.groupBy("anchor").count().where("count > 1")
     found = cut.join(shared, "anchor", "left_semi").groupBy(*KEY)
@@ -102,8 +106,8 @@ def _earliest_segments(rows: DataFrame, length: int, width: int) -> DataFrame:
         partial(_contents, length=length, width=width),
         "doc_id long, tie long, start long, anchor long, bytes binary",
     )
-    earliest = contents.groupBy("anchor", "bytes").agg(F.min(F.struct(*KEY, "start")).alias("place"))
-    return earliest.select("place.*", "anchor", "bytes")
+    place = F.min(F.struct(*KEY, "start")).alias("place")
+    return contents.groupBy("anchor", "bytes").agg(place).select("place.*", "anchor", "bytes")
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +159,8 @@ def _first_windows(shard: pa.Table, length: int) -> pa.Table:
     # The segments with rivals are laid end to end, earliest first.
     data = np.frombuffer(b"".join(rows["bytes"].take(rivals).to_pylist()), np.uint8)
     owner = np.repeat(rivals, sizes[rivals])
-    within = np.arange(len(data)) - np.repeat(np.cumsum(sizes[rivals]) - sizes[rivals], sizes[rivals])
+    offsets = np.cumsum(sizes[rivals]) - sizes[rivals]
+    within = np.arange(len(data)) - np.repeat(offsets, sizes[rivals])
     is_first = np.zeros(len(data) + 1, np.int8)
     is_first[first_occurrences(data, within < windows[owner], length)] = 1
     opens, closes = np.flatnonzero(np.diff(is_first, prepend=0)).reshape(-1, 2).T
@@ -178,9 +183,8 @@ def _covered(bounds: Column, length: int) -> Column:
     """
 
     def repeats(limits: Column) -> Column:
-        pairs = F.transform(
-            below(F.shiftright(F.size(limits), 1)), lambda i: _span(limits[2 * i], limits[2 * i + 1])
-        )
+        numbers = below(F.shiftright(F.size(limits), 1))
+        pairs = F.transform(numbers, lambda i: _span(limits[2 * i], limits[2 * i + 1]))
         filled = F.filter(pairs, lambda pair: pair.start < pair.end)
         return F.transform(filled, lambda pair: _span(pair.start, pair.end + (length - 1)))
 

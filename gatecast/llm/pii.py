@@ -5,6 +5,7 @@ Positions count code points from 0, and ends are exclusive.
 """
 
 import re
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import add
@@ -154,7 +155,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "birth_date",
-        r"\b(?:[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}(?:-[0-9]{2}){2})\b",
+        r"\b(?:(?:[0-9]{1,2}[./-]){2}(?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}(?:-[0-9]{2}){2})\b",
         0.2,
         hints=_BIRTH,
     ),
@@ -206,7 +207,9 @@ def redact(text: Column | str, spans: Column) -> Column:
     def rebuild(found: Column) -> Column:
         def gap(i: Column, end: Column) -> Column:
             start = F.coalesce(F.get(found.reach, i - 1), F.lit(0))
-            return F.decode(F.substring(found.wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+            piece = F.substring(found.wide, 4 * start + 1, 4 * (end - start))
+            # Decoding drops one leading byte-order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
 
         def masked(span: Column, i: Column) -> Column:
             is_new = F.coalesce(span.end > F.get(found.reach, i - 1), F.lit(True))
@@ -243,7 +246,8 @@ def _spans_of(text: Column, recognizer: Recognizer, rank: int) -> Column:
         confirm = recognizer.confirm or (lambda match: F.lit(True))
         confirmed = F.filter(below(F.size(matches)), lambda i: confirm(matches[i]))
         steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return let(running(steps, add), lambda ends: F.transform(confirmed, lambda i: span(i, ends[i])))
+        totals = running(steps, add)
+        return let(totals, lambda ends: F.transform(confirmed, lambda i: span(i, ends[i])))
 
     def split(matches: Column) -> Column:
         gaps = F.split(text, recognizer.pattern)
@@ -256,10 +260,11 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     reach = F.lit(CONTEXT_CHARS)
     context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
     score = F.lit(recognizer.score)
-    for listed, weight in ((recognizer.hints, CONTEXT_WEIGHT), (recognizer.doubts, -CONTEXT_WEIGHT)):
+    for listed, sign in ((recognizer.hints, 1), (recognizer.doubts, -1)):
         if listed:
             any_word = "|".join(map(re.escape, listed.split()))
-            score += F.when(context.rlike(rf"(?iU)\b(?:{any_word})\b"), weight).otherwise(0.0)
+            is_near = context.rlike(rf"(?iU)\b(?:{any_word})\b")
+            score += F.when(is_near, sign * CONTEXT_WEIGHT).otherwise(0.0)
     return F.round(F.least(score, F.lit(1.0)), 6)
 
 

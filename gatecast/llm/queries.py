@@ -91,7 +91,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in every document, and counts and a digest of the core ones."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(core, lambda span: span.kind == kind)).cast("long")

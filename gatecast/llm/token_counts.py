@@ -45,7 +45,7 @@ class PieceCounter:
                 queue.append(node)
 
     def count(self, word: str) -> int:
-        """The pieces of a word, longest first. A word that cannot be cut so is one unknown piece."""
+        """The pieces of a word, longest first. One that cannot be cut so is one unknown piece."""
         children, failure, popped = self.children, self.failure, self.popped
         node, pieces = _START, 0
         for char in word:
@@ -116,7 +116,8 @@ def with_token_counts(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
         known = lru_cache(_CACHED_WORDS)(fresh)
 
         def total(text: bytes) -> int:
-            return sum((known if len(w) <= _LONGEST_CACHED_WORD else fresh)(w) for w in text.split())
+            found = text.split()
+            return sum((known if len(w) <= _LONGEST_CACHED_WORD else fresh)(w) for w in found)
 
         for texts in batches:
             yield pa.array((total(text.as_py()) for text in texts), pa.int64())
