@@ -28,7 +28,7 @@ def lookup(
     counted beforehand, so each of its keys is spread over ``STREAM_SALTS`` copies of its entry.
     """
     on = list(on)
-    table = checkpoint(table)
+    table = table if table.isLocal() else checkpoint(table)
     if _size_in_bytes(table) <= broadcast_bytes:
         return rows.join(F.broadcast(table), on, how)
     if rows.isStreaming:
