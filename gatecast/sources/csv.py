@@ -85,7 +85,7 @@ class _Layout(NamedTuple):
         return next(csv.reader([self.header]))
 
 
-class _Survey(NamedTuple):
+class _Contents(NamedTuple):
     """The layouts of some files, their lines with each one's layout, and if any has a quote."""
 
     layouts: list[_Layout]
@@ -144,7 +144,7 @@ class CsvLines:
     @property
     def columns(self) -> list[str]:
         """The names in all headers, in the order of their first appearance."""
-        return list(dict.fromkeys(c for layout in self._survey.layouts for c in layout.columns))
+        return list(dict.fromkeys(c for layout in self._contents.layouts for c in layout.columns))
 
     def file_names(self, max_files: int = MAX_FILES) -> frozenset[str]:
         """The names of the files, empty ones included. Only an archive has to be read for that."""
@@ -161,7 +161,7 @@ class CsvLines:
     def require(self, names: Sequence[str]) -> "CsvLines":
         """Fail early, and name the file, if a header lacks one of the named fields."""
         needed = [field.header for field in FIELDS if field.name in names]
-        for layout in self._survey.layouts:
+        for layout in self._contents.layouts:
             absent = [header for header in needed if header not in layout.columns]
             if absent:
                 raise ValueError(f"{layout.file_name} has no column {', '.join(absent)}.")
@@ -169,7 +169,7 @@ class CsvLines:
 
     def records(self) -> DataFrame:
         """The lines other than headers, wherever they stand, and blank ones, with a ``line_id``."""
-        return self._survey.lines.where(self._is_record())
+        return self._contents.lines.where(self._is_record())
 
     def text(self, missing: Sequence[str] = ()) -> DataFrame:
         """One row per record, with its fields as text; null if absent, empty or in ``missing``.
@@ -200,14 +200,14 @@ class CsvLines:
             *(F.array(*side) for side in zip(*numbers, strict=True)),
             lambda number, text: number.isNull() & ~text.isin("", *missing),
         )
-        width = self._by_layout([len(layout.columns) for layout in self._survey.layouts])
+        width = self._by_layout([len(layout.columns) for layout in self._contents.layouts])
         verdict = (
             F.when(~self._is_record(), "skipped")
             .when(F.size(_SPLIT) != width, "bad_shape")
             .when(F.array_contains(unreadable, True), "bad_number")
             .otherwise("loaded")
         )
-        typed = self._split(_with_ids(self._survey.lines)).withColumns(self._typed(missing))
+        typed = self._split(_with_ids(self._contents.lines)).withColumns(self._typed(missing))
         return typed.withColumn("verdict", verdict).drop(_SPLIT, _LAYOUT)
 
     def infer_types(self) -> DataFrame:
@@ -256,13 +256,13 @@ class CsvLines:
         return with_every(found, "column_name", self.columns, list(counts))
 
     @cached_property
-    def _survey(self) -> _Survey:
+    def _contents(self) -> _Contents:
         lines = self.lines
         if self.listed is not None:
             lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
         if self.header is not None:
             checked = lines.where(_has_no_other_header(self.header)) if self.quoting else lines
-            return _Survey([_Layout(self.header, "The header")], checked.drop(_URI), self.quoting)
+            return _Contents([_Layout(self.header, "The header")], checked.drop(_URI), self.quoting)
 
         headers, quoted = _find_headers(lines)
         examples = {header: _path_of(uri) for uri, header in reversed(headers.items())}
@@ -272,22 +272,22 @@ class CsvLines:
             rows = ((uri, numbers[header]) for uri, header in headers.items())
             table = local_table(lines.sparkSession, rows, f"{_URI} string, {_LAYOUT} int")
             lines = lookup(lines, table, [_URI], "left").fillna(0, [_LAYOUT])
-        return _Survey(layouts, lines.drop(_URI), quoted)
+        return _Contents(layouts, lines.drop(_URI), quoted)
 
     def _by_layout(self, values: Sequence) -> Column:
         return F.lit(values[0]) if len(values) == 1 else F.get(F.lit(list(values)), _LAYOUT)
 
     def _is_record(self) -> Column:
-        header = self._by_layout([layout.header for layout in self._survey.layouts])
+        header = self._by_layout([layout.header for layout in self._contents.layouts])
         return (F.col("line") != header) & (F.trim("line") != "")
 
     def _split(self, lines: DataFrame) -> DataFrame:
         """Add each line's fields. Only a line that has a quote needs Spark's CSV parser."""
         line, plain = F.col("line"), F.split("line", ",")
-        if not self._survey.quoted:
+        if not self._contents.quoted:
             return evaluate_once(lines, {_SPLIT: plain})
         # The parser fills a short line up with nulls, so a marker has to show where it ended.
-        widest = max(len(layout.columns) for layout in self._survey.layouts)
+        widest = max(len(layout.columns) for layout in self._contents.layouts)
         names = [f"f{i}" for i in range(widest + 1)]
         marked = F.concat(line, F.lit(f",{_END_OF_LINE}"))
         parsed = F.from_csv(marked, ", ".join(f"{name} string" for name in names), {"escape": '"'})
@@ -300,7 +300,7 @@ class CsvLines:
 
     def _text_of(self, column: str) -> Column:
         """A column's text in a split line; null if the line or its header lacks it."""
-        headers = (layout.columns for layout in self._survey.layouts)
+        headers = (layout.columns for layout in self._contents.layouts)
         places = [header.index(column) if column in header else -1 for header in headers]
         return F.get(_SPLIT, self._by_layout(places))
 
