@@ -13,7 +13,7 @@ an anchor that those bytes determine, and each shard is sorted by the difference
 Hashes only decide where a window is compared, never whether it is equal to another.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -61,7 +61,7 @@ def _repeated_spans(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
     widths = sorted({max(length // 3, 1), length * 4 // 5, length})
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     with scratch(docs.sparkSession) as store:
-        candidates = store(_candidates(texts, length, widths[0]))
+        candidates = _candidates(texts, length, widths[0], store)
         pending = with_facts(
             texts, candidates, lambda found: {"tie": found.tie, "wanted": found.starts}, "inner"
         ).select(*KEY, F.lit(0).alias("start"), _bytes(), "wanted")
@@ -91,13 +91,14 @@ def _bytes() -> Column:
     return F.col("text").cast("binary").alias("bytes")
 
 
-def _candidates(texts: DataFrame, length: int, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, length: int, width: int, store: Callable) -> DataFrame:
     """For each document, the ``starts`` and ``ends`` of the segments whose anchor occurs twice."""
     rows = keyed(texts).select(*KEY, _bytes())
     cut = rows.mapInArrow(partial(_cut, length=length, width=width), f"{_RANGE}, anchor long")
-    shared = cut.groupBy("anchor").count().where("count > 1")
-    found = cut.join(shared, "anchor", "left_semi").groupBy(*KEY)
-    return found.agg(F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends"))
+    # Once these are stored, Spark can split the join of a hot anchor among many tasks.
+    shared = store(cut.groupBy("anchor").count().where("count > 1").select("anchor"))
+    limits = F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends")
+    return store(cut.join(shared, "anchor", "left_semi").groupBy(*KEY).agg(*limits))
 
 
 def _earliest_segments(rows: DataFrame, length: int, width: int) -> DataFrame:
