@@ -16,9 +16,6 @@ from gatecast.llm.documents import unused_name
 from gatecast.operators.frames import local_table
 from gatecast.storage.shared import materialize
 
-# Pieces of one length are ranked in slices of about this many, so no length fills a task.
-SLICE_ROWS = 16_384
-
 
 class Run(NamedTuple):
     """Slots for ``pieces`` pieces of one length, from ``first_rank`` on.
@@ -62,7 +59,7 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Run]:
     return runs
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
 
     Every row gets a slot of its own, repeated rows too. Sequences are numbered from 0 and filled
@@ -83,7 +80,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, slice_rows: int = SLICE_ROWS)
     names = {hint: unused_name(hint) for hint in ("size", "slice", "before", "rank", "run")}
     size, part, before, rank, run = map(F.col, names.values())
     sizes = bounded(histogram.items(), ("length", "pieces"), names["size"])
-    draw = F.pmod(F.xxhash64("doc_id", "piece"), F.ceil(size.pieces / slice_rows))
+    # The n pieces of one length are ranked in sqrt(n) slices, so no length fills a task.
+    draw = F.pmod(F.xxhash64("doc_id", "piece"), F.ceil(F.sqrt(size.pieces)))
     sliced = pieces.join(sizes, length == size.length).withColumn(names["slice"], draw)
 
     counts = sliced.groupBy("length", part.alias("slice")).count()

@@ -63,14 +63,14 @@ def test_every_row_gets_its_own_slot_when_one_length_is_hot(spark):
     rows += [rows[0]] * 5 + [(None, 0, 3), (None, None, 3)]
     extras = ["slice", "count", "pieces", "rank"]
     pieces = made_up.with_extras(local_table(spark, rows, PIECE_COLUMNS), [*extras, "offset"])
-    placed = pack(pieces.repartition(5), 32, slice_rows=16).collect()
+    placed = pack(pieces.repartition(5), 32).collect()
 
     assert Counter(row[:3] for row in placed) == Counter(rows)
     assert made_up.extras_are_intact(placed, extras)
     rooms = brute_force.best_fit_decreasing((length for *_, length in rows), 32)
     slots = [(row.sequence_id, row.offset, row.length) for row in placed]
     assert fills(slots) == sorted(32 - room for room in rooms)
-    assert Counter(pack(pieces.coalesce(1), 32, slice_rows=16).collect()) == Counter(placed)
+    assert Counter(pack(pieces.coalesce(1), 32).collect()) == Counter(placed)
 
 
 @pytest.mark.parametrize("length", [None, 0, 33])
