@@ -32,10 +32,11 @@ _MAX_MERGED_NUMBERS = 2
 
 # MLlib keeps four bytes for each slot of each row, and some more for the row itself. A task should
 # have enough slots to be worth the histograms that it sends at every level, and no more than it
-# can hold. Between the two, tasks grow with the square root of the work.
+# can hold. Every further task sends histograms too, so only a few are added for speed alone.
 _SLOTS_PER_ROW = 64
 _MIN_SLOTS_PER_TASK = 1_200_000
 _MAX_SLOTS_PER_TASK = 64_000_000
+_TASKS_FOR_SPEED = 8
 
 _NO_PREDICTIONS = "SELECT *, double(NULL) AS prediction FROM __THIS__ WHERE false"
 
@@ -177,7 +178,8 @@ class TrainingSet:
     def _laid_out(self, table: DataFrame, count: int) -> DataFrame:
         """Lay the rows out by their values alone, so that a seed fixes the trees on any cluster."""
         work = count * self.slots
-        tasks = math.ceil(max(math.sqrt(work / _MIN_SLOTS_PER_TASK), work / _MAX_SLOTS_PER_TASK))
+        useful = min(work / _MIN_SLOTS_PER_TASK, _TASKS_FOR_SPEED)
+        tasks = math.ceil(max(useful, work / _MAX_SLOTS_PER_TASK))
         order = table.drop(_GROUP, _SPREAD).columns
         return table.repartition(tasks, *order).sortWithinPartitions(*order)
 
