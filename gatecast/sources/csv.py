@@ -314,9 +314,14 @@ class CsvLines:
         return self._split(self.records()).select(spread)
 
     def _typed(self, missing: Sequence[str]) -> dict[str, Column]:
+        # A marker without digits is no integer anyway, and testing for it doubles the code.
+        has_digits = re.search("[0-9]", "".join(missing))
+
         def parse(field: Field, text: Column) -> Column:
             present = F.when(~text.isin("", *missing), text)
-            return parse_integer(present) if field.type == "int" else present
+            if field.type == "int":
+                return parse_integer(present if has_digits else text)
+            return present
 
         return {field.name: parse(field, text) for field, text in self._fields(FIELDS)}
 
