@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gatecast.llm import extraction, lines, mixing, packing, passages, pieces, pii, quality, simhash
 from gatecast.llm import token_counts as counting
 from gatecast.llm.columns import or_empty, words
+from gatecast.llm.reading import read_corpus
 from gatecast.sources.tables import table_path
 from gatecast.storage.shared import materialize
 
@@ -23,7 +24,7 @@ PASSAGE_BYTES = 100
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "documents"))
+    return read_corpus(spark, table_path(data_dir, "documents"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -108,7 +109,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
-    pages = extraction.with_main_text(spark.read.parquet(table_path(data_dir, "pages")))
+    pages = extraction.with_main_text(read_corpus(spark, table_path(data_dir, "pages")))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
