@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,13 @@ from gatecast.storage import files
 
 SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 # Once a step is stored, nothing reads its shuffle files again.
 _STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_workspace: ContextVar[Store | None] = ContextVar("workspace", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session may do without the setting."""
@@ -36,25 +41,52 @@ def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    They stay there for as long as the caller may read them: for good, unless in a ``workspace``.
+    """
+    if store := _workspace.get():
+        return store(rows)
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, as a Parquet table: smaller, and later reads skip unused columns."""
+    if store := _workspace.get():
+        return store(rows)
     return _store(rows, output_folder(rows.sparkSession, None, "step"))
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession) -> Iterator[Store]:
     """Give a function like ``materialize`` whose tables are removed at the end of the block."""
-    folder = output_folder(spark, None, "scratch")
+    folders = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(folder := output_folder(spark, None, "scratch"))
+        return _store(rows, folder)
+
     try:
-        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield store
     finally:
-        system, location = files.resolve(spark, folder)
-        system.delete(location, True)
+        for folder in folders:
+            system, location = files.resolve(spark, folder)
+            system.delete(location, True)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, all that this thread checkpoints or materializes in it.
+
+    Results have to be written or fetched inside the block.
+    """
+    with scratch(spark) as store:
+        entered = _workspace.set(store)
+        try:
+            yield
+        finally:
+            _workspace.reset(entered)
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from gatecast.models.linear import LinearModel
 from gatecast.storage.models import ModelStore
-from gatecast.storage.shared import SETTING, checkpoint, output_folder, shared_root
+from gatecast.storage.shared import (
+    SETTING,
+    checkpoint,
+    materialize,
+    output_folder,
+    shared_root,
+    workspace,
+)
 from gatecast.storage.tables import KeyedTable, Table, publish
 from tests.stops import stop_before_commit
 
@@ -97,3 +104,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SETTING):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_workspace_removes_its_steps_and_nothing_else_also_after_an_error(spark):
+    root, kept = Path(spark.conf.get(SETTING)), materialize(spark.range(3))
+    before = set(root.glob("*/*"))
+    with pytest.raises(ZeroDivisionError), workspace(spark):
+        assert materialize(checkpoint(kept)).count() == 3
+        assert len(set(root.glob("*/*")) - before) == 2
+        raise ZeroDivisionError
+    assert set(root.glob("*/*")) == before and kept.count() == 3
