@@ -1,16 +1,21 @@
-"""Each operator with its production settings, as a report over the tables in a folder."""
+"""Each operator with its production settings, as a report over the tables in a folder.
 
+An operator that needs a package of its own is imported by its report, so the others run without it.
+"""
+
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.llm import extraction, lines, mixing, packing, passages, pieces, pii, quality, simhash
-from gatecast.llm import token_counts as counting
+from gatecast.llm import extraction, lines, mixing, packing, passages, pii, quality, simhash
 from gatecast.llm.columns import or_empty, words
 from gatecast.llm.reading import read_corpus
+from gatecast.llm.vector_codes import Quantizer
+from gatecast.operators.joins import lookup
 from gatecast.sources.tables import table_path
-from gatecast.storage.shared import materialize
+from gatecast.storage.shared import materialize, output_folder
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
@@ -21,6 +26,8 @@ MIX = mixing.Recipe(budget=1.5, max_epochs=2)
 NEAR_DUPLICATES = simhash.SimHash(width=4, max_distance=4)
 LINE_EDITS = 1
 PASSAGE_BYTES = 100
+QUANTIZER = Quantizer(parts=4, entries=256, rounds=4, scale=1024)
+MIN_REVISIT_BYTES = 0
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +41,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in the packed sequences, with a checksum of its ids."""
+    from gatecast.llm import pieces
+
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     cut = pieces.token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
     return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
@@ -46,6 +55,8 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of greedy word pieces in every document."""
+    from gatecast.llm import token_counts as counting
+
     vocabulary = counting.read_vocabulary(tokenizer_file(COUNTING_VOCABULARY))
     counted = counting.with_token_counts(read_documents(spark, data_dir), vocabulary)
     return counted.select("doc_id", "n_tokens")
@@ -124,3 +135,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's four-byte code and error, its label's error, and the codebooks' digest."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    codebooks = QUANTIZER.fit(vectors)
+    label = F.to_json(F.struct("label")).alias("label")
+    coded = materialize(codebooks.encode(vectors).select("vec_id", label, "code", "error"))
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    components = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return lookup(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files, and list the record that each has when they are read."""
+    from gatecast.llm import warc
+
+    folder = output_folder(spark, out_dir, "warc")
+    warc.write_warc(read_corpus(spark, table_path(data_dir, "pages")), folder, MIN_REVISIT_BYTES)
+    records = warc.resolve_revisits(warc.read_warc(spark, folder, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

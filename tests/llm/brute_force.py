@@ -1,8 +1,11 @@
 """What each operator computes, in the slowest and plainest way."""
 
+import heapq
+import math
 import re
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -177,3 +180,67 @@ def without_runs(text: str | None, runs: Sequence[tuple[int, int]]) -> bytes:
     for start, end in reversed(runs):
         del data[start:end]
     return bytes(data)
+
+
+def product_codes(
+    vectors: Sequence[Sequence[float]], parts: int, entries: int, rounds: int, exact=np.int64
+) -> tuple[list[bytes], list[int], np.ndarray]:
+    """The codes, errors and codebooks of ``vectors``, which are in the order of their ids."""
+    scaled = np.array([[math.floor(1024 * x) for x in vector] for vector in vectors], exact)
+    cut = scaled.reshape(len(vectors), parts, -1).swapaxes(0, 1)
+    books = cut[:, :entries].copy()
+    for finished in range(rounds + 1):
+        distances = ((cut[:, :, None] - books[:, None]) ** 2).sum(axis=3)
+        chosen = distances.argmin(axis=2)
+        for part in range(parts * (finished < rounds)):
+            for index in set(chosen[part]):
+                members = cut[part, chosen[part] == index]
+                books[part, index] = members.sum(axis=0) // len(members)
+    return list(map(bytes, chosen.T.tolist())), distances.min(axis=2).sum(axis=0).tolist(), books
+
+
+def turn_faults(rows: Sequence[tuple[str, str]]) -> str:
+    """For each ``(role, text)``: b for blank, d for duplicate, t for truncated, or a dash."""
+    seen, faults = set(), []
+    for role, text in rows:
+        last = "".join(words(text))[-1:]
+        repeated = (role, text) in seen
+        faults.append("b" if not last else "d" if repeated else "-" if last in ".!?" else "t")
+        seen.add((role, text))
+    return "".join(faults)
+
+
+def cheapest_repair(
+    rows: Sequence[tuple[str, str]], faults: str, costs: Sequence[int] = (1, 2, 5, 5)
+) -> tuple[int, str, tuple]:
+    """The cost, audit and turns, by trying partial repairs in the order of cost and then audit."""
+    rerole, delete, insert, truncated = costs
+    waiting, done = [(0, "", (), 0)], set()
+    while True:
+        cost, audit, turns, at = heapq.heappop(waiting)
+        initials = "".join(role[:1] or "?" for role, _ in turns)
+        place = at, initials[-1:], audit[len(audit.rstrip("I")) :]
+        if not re.fullmatch("s?(ua)*u?", initials) or place in done:
+            continue
+        if at == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, turns
+        done.add(place)
+        options = [(insert, "I", ((role, ""),), 0) for role in ("user", "assistant")]
+        if at < len(rows):
+            options.append((delete, "D", (), 1))
+        if at < len(rows) and faults[at] in "-t":
+            extra, text = truncated * (faults[at] == "t"), rows[at][1]
+            options.append((extra, "K", (rows[at],), 1))
+            options += [(extra + rerole, "R", ((role, text),), 1) for role in ("user", "assistant")]
+        for price, edit, added, used in options:
+            heapq.heappush(waiting, (cost + price, audit + edit, turns + added, at + used))
+
+
+def conversation_report(rows: Iterable[tuple[int | None, str, str]], costs=(1, 2, 5, 5)) -> tuple:
+    """Gaps, the three faults, illegal neighbours, cost, audit and turns of one conversation."""
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row))
+    numbers, turns = {row[0] for row in rows} - {None}, [row[1:] for row in rows]
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    pairs = (a[:1] + b[:1] for (a, _), (b, _) in pairwise(turns))
+    illegal, faults = sum(pair not in ("su", "ua", "au") for pair in pairs), turn_faults(turns)
+    return gaps, *map(faults.count, "bdt"), illegal, *cheapest_repair(turns, faults, costs)

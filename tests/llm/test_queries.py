@@ -3,9 +3,13 @@
 import hashlib
 import html
 import re
+import subprocess
+import sys
 import zlib
+from base64 import b32encode
 from collections import Counter
 from itertools import cycle
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -123,3 +127,31 @@ def test_repeated_passages(spark, small_dir, texts):
     for i, runs in zip(texts, brute_force.repeated_runs(list(texts.values()), 100), strict=True):
         n_bytes, kept = len((texts[i] or "").encode()), brute_force.without_runs(texts[i], runs)
         assert rows[i] == (i, n_bytes, n_bytes - len(kept), len(runs), sha256(kept))
+
+
+def test_vector_codes(spark, data_dir):
+    given = sorted(brute_force.read(data_dir, "embeddings"), key=lambda row: row["vec_id"])
+    codes, errors, books = brute_force.product_codes([row["embedding"] for row in given], 4, 256, 4)
+    by_label, digest = Counter(), sha256(",".join(map(str, books.ravel())).encode())
+    for row, error in zip(given, errors, strict=True):
+        by_label[row["label"]] += error
+    assert by_id(queries.vector_codes(spark, data_dir)) == {
+        row["vec_id"]: (row["vec_id"], code.hex(), error, by_label[row["label"]], digest)
+        for row, code, error in zip(given, codes, errors, strict=True)
+    }
+
+
+def test_archived_pages(spark, data_dir):
+    first, expected = {}, {}
+    for page in sorted(brute_force.read(data_dir, "pages"), key=lambda row: row["page_id"]):
+        i, payload = page["page_id"], (page["html"] or "").encode()
+        original = first.setdefault(payload, i)
+        kind = ("response", None) if original == i else ("revisit", original)
+        expected[i] = (i, len(payload), b32encode(hashlib.sha1(payload).digest()).decode(), *kind)
+    assert by_id(queries.archived_pages(spark, data_dir)) == expected
+
+
+def test_reports_can_be_imported_without_the_packages_that_only_some_need():
+    absent = dict.fromkeys(["tokenizers", "tiktoken", "sentencepiece", "zstandard"])
+    program = f"import sys; sys.modules.update({absent}); import {queries.__name__}"
+    subprocess.run([sys.executable, "-c", program], check=True, cwd=Path(__file__).parents[2])
