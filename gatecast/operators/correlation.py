@@ -1,71 +1,36 @@
 """How columns move together, and which of them are worth keeping as features."""
 
-import math
 from collections.abc import Mapping, Sequence
-from itertools import batched
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import finite
-from gatecast.operators.frames import collect_bounded, local_table, name_of, stack, with_every
+from gatecast.operators.comoments import summarise_pairs
+from gatecast.operators.frames import local_table, name_of, stack, with_every
 from gatecast.operators.joins import lookup
-from gatecast.operators.profile import numeric_columns, typical_values
+from gatecast.operators.profile import numeric_columns
 from gatecast.operators.ranks import centred_rank, running_counts
 from gatecast.storage.shared import checkpoint
 
 # A correlation below this says too little about the label.
 WEAK = 0.1
 
-_BITS_PER_WORD = 63
 _AXES = ("x", "y")
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson's ``r`` of every ordered pair ``col_a``, ``col_b``, over the ``n`` rows with both.
 
-    ``r`` is null if either column is constant there. Rows are first summed up by which of their
-    values are missing; a pair then takes the groups that have both. One scan finds a typical value
-    of each column, to centre it on, and a second serves all pairs.
+    ``r`` is null if either column is constant there. One scan serves all pairs, and each is
+    centred on its own rows, so values elsewhere in a column cost it no digits.
     """
     columns = list(numeric_columns(rows) if columns is None else columns)
-    values = [F.col(f"x{i}") for i in range(len(columns))]
-    centres = typical_values(rows, columns)
-    centred = ((finite(F.col(c)) - centres[i]).alias(f"x{i}") for i, c in enumerate(columns))
-    numbers = rows.select(*centred)
-    patterns = {
-        f"pattern{k}": sum(x.isNull().cast("bigint") * (1 << i) for i, x in enumerate(word))
-        for k, word in enumerate(batched(values, _BITS_PER_WORD))
-    }
-    value = F.col("value")
-    by_pattern = (
-        numbers.withColumns(patterns)
-        .select("*", stack(values, "own", "value"))
-        .where(value.isNotNull())
-        .groupBy(*patterns, "own")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(value).alias("total"),
-            F.sum(value * value).alias("squares"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.array(*(F.sum(value * x) for x in values)).alias("products"),
-        )
-    )
-    # Each row here holds one column's sums over the rows that also have the other column.
-    halves = (
-        by_pattern.select("*", F.posexplode("products").alias("other", "product"))
-        .where(F.col("product").isNotNull())
-        .groupBy("own", "other")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n", "total", "squares", "product")),
-            (F.min("low") < F.max("high")).alias("varies"),
-        )
-    )
-    found = collect_bounded(halves, len(columns) ** 2).to_pylist()
-    sums = {(half["own"], half["other"]): half for half in found}
+    moments = summarise_pairs(rows, columns).numbers
+    n, r = moments.n.tolist(), moments.correlations()
     pairs = (
-        (col_a, col_b, *_pearson(sums.get((a, b)), sums.get((b, a))))
+        (col_a, col_b, n[a][b], _or_none(r[a, b]))
         for a, col_a in enumerate(columns)
         for b, col_b in enumerate(columns)
     )
@@ -129,27 +94,28 @@ def explained_by_category(
     Each uses the ``n`` rows that have the label and a level, of which there are ``levels``.
     """
     as_text = (level.cast("string") for level in categories.values())
-    y, n, total = F.col("y"), F.col("n"), F.col("total")
-    centred = finite(F.col(label)) - typical_values(rows, [label])[0]
+    y, n, mean = F.col("y"), F.col("n"), F.col("mean")
     levels = (
-        rows.select(centred.alias("y"), stack(as_text, "category", "level"))
+        rows.select(finite(F.col(label)).alias("y"), stack(as_text, "category", "level"))
         .dropna()
         .groupBy("category", "level")
         .agg(
             F.count("*").alias("n"),
-            F.sum(y).alias("total"),
-            F.sum(y * y).alias("squares"),
+            F.avg(y).alias("mean"),
+            F.var_pop(y).alias("variance"),
             F.min(y).alias("low"),
             F.max(y).alias("high"),
         )
     )
-    of_the_mean = F.pow(F.sum(total), 2) / F.sum(n)
-    share = F.try_divide(F.sum(total * total / n) - of_the_mean, F.sum("squares") - of_the_mean)
-    bounded = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+    levels = checkpoint(levels)
+    overall = levels.groupBy("category").agg((F.sum(n * mean) / F.sum(n)).alias("overall"))
+    levels = levels.join(F.broadcast(overall), "category")
+    between = F.sum(n * F.pow(mean - F.col("overall"), 2))
+    share = F.try_divide(between, between + F.sum(n * F.col("variance")))
     found = levels.groupBy("category").agg(
         F.sum(n).alias("n"),
         F.count("*").alias("levels"),
-        F.when(F.min("low") < F.max("high"), bounded).alias("eta_squared"),
+        F.when(F.min("low") < F.max("high"), share).alias("eta_squared"),
     )
     return with_every(found, "category", list(categories), ["n", "levels"])
 
@@ -167,35 +133,24 @@ def screen_features(
     ``constant``: it has at most one value. ``redundant``: its absolute correlation with an earlier
     candidate, its ``twin``, reaches ``redundant``. ``weak``: its correlation with the label,
     ``label_r``, is undefined or stays below ``weak``. Else ``kept``. Text is constant or kept.
+    All verdicts come from one scan.
     """
-    matrix = correlation_matrix(rows, [*numeric, label]).collect()
-    r = {(pair.col_a, pair.col_b): pair.r for pair in matrix}
+    moments, examples = summarise_pairs(rows, [*numeric, label], text)
+    r = moments.correlations()
 
-    def verdict_of(column: str, earlier: Sequence[str]) -> tuple[str, str | None]:
-        twins = [other for other in earlier if abs(r[column, other] or 0) >= redundant]
-        if r[column, column] is None:
+    def verdict_of(own: int) -> tuple[str, str | None]:
+        if not moments.low[own, own] < moments.high[own, own]:
             return "constant", None
-        if twins:
-            return "redundant", twins[0]
-        if r[column, label] is None or abs(r[column, label]) < weak:
-            return "weak", None
-        return "kept", None
-
-    verdicts = [(c, *verdict_of(c, numeric[:i]), r[c, label]) for i, c in enumerate(numeric)]
-    if text:
-        varies = rows.agg(*((F.min(c) < F.max(c)).alias(c) for c in text)).first()
-        verdicts += [(c, "kept" if varies[c] else "constant", None, None) for c in text]
+        if len(twins := np.flatnonzero(np.abs(r[own, :own]) >= redundant)):
+            return "redundant", numeric[twins[0]]
+        return "kept" if abs(r[own, -1]) >= weak else "weak", None
+
+    verdicts = [(name, *verdict_of(i), _or_none(r[i, -1])) for i, name in enumerate(numeric)]
+    for name, values in zip(text, examples, strict=True):
+        verdicts.append((name, "kept" if len(values) > 1 else "constant", None, None))
     ddl = "column_name string, verdict string, twin string, label_r double"
     return local_table(rows.sparkSession, verdicts, ddl)
 
 
-def _pearson(a: dict | None, b: dict | None) -> tuple[int, float | None]:
-    """The count and the correlation of two columns, from the sums of each over their rows."""
-    if a is None or b is None:
-        return 0, None
-    n = a["n"]
-    spread_a, spread_b = (n * half["squares"] - half["total"] ** 2 for half in (a, b))
-    if not (a["varies"] and b["varies"] and spread_a > 0 and spread_b > 0):
-        return n, None
-    covariance = n * (a["product"] + b["product"]) / 2 - a["total"] * b["total"]
-    return n, max(-1.0, min(1.0, covariance / math.sqrt(spread_a * spread_b)))
+def _or_none(r: float) -> float | None:
+    return None if np.isnan(r) else float(r)

@@ -24,16 +24,6 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def typical_values(rows: DataFrame, columns: Sequence[str]) -> list[float]:
-    """A value near the median of each column, or 0 if it has none.
-
-    Taking it off before summing squares keeps a large offset from rounding the spread away. Unlike
-    the mean, it stays among the ordinary values when a few are extreme.
-    """
-    medians = (F.percentile_approx(finite(F.col(column)), 0.5, 10) for column in columns)
-    return [median or 0.0 for median in rows.agg(*medians).first()]
-
-
 def period_name(period: Column, is_total: Column) -> Column:
     """The text that reports give a period: its value, ``unknown`` for null, or ``all``."""
     return F.when(is_total, "all").otherwise(F.coalesce(period.cast("string"), F.lit("unknown")))

@@ -11,7 +11,6 @@ from gatecast.functions.hashing import random_bits
 from gatecast.functions.numbers import is_finite, round_down
 from gatecast.operators.bootstrap import block_totals, percentile_interval, resampled_sums
 from gatecast.operators.frames import local_table
-from gatecast.operators.profile import typical_values
 from gatecast.storage.shared import checkpoint
 
 _SAMPLE_SEED = 12348
@@ -48,17 +47,21 @@ def trend_band(rows: DataFrame, x: str, y: str, key: str, band: Band = Band()) -
 
     There are no rows unless x takes two values.
     """
-    (centre,) = typical_values(points(rows, x, y), [x])
-    across, up = F.col(x).cast("double") - centre, F.col(y).cast("double")
-    sums = [F.count("*"), F.sum(across), F.sum(up), F.sum(across * across), F.sum(across * up)]
-    blocks = block_totals(points(rows, x, y), key, [F.min(across), F.max(across), *sums])
+    across, up = F.col(x).cast("double"), F.col(y).cast("double")
+    moments = F.count("*"), F.avg(across), F.avg(up), F.var_pop(across), F.covar_pop(across, up)
+    blocks = block_totals(points(rows, x, y), key, [F.min(across), F.max(across), *moments])
+    low, high, n, mean_x, mean_y, variance, covariance = blocks.T
     ddl = "point int, x double, fit double, lower double, upper double"
-    if not len(blocks) or blocks[:, 0].min() == blocks[:, 1].max():
+    if not len(blocks) or low.min() == high.max():
         return local_table(rows.sparkSession, [], ddl)
-    grid = np.linspace(blocks[:, 0].min(), blocks[:, 1].max(), band.points)
-    (fit,) = _lines(blocks[:, 2:].sum(axis=0, keepdims=True), grid)
-    resampled = _lines(resampled_sums(blocks[:, 2:], band.resamples), grid)
-    columns = range(band.points), grid + centre, fit, *percentile_interval(resampled, band.level)
+    # Sums around a typical block's mean can be resampled, and lose nothing to a large offset.
+    centre, grid = np.median(mean_x), np.linspace(low.min(), high.max(), band.points)
+    gap = mean_x - centre
+    means = np.ones_like(n), gap, mean_y, variance + gap * gap, covariance + gap * mean_y
+    sums = np.column_stack(means) * n[:, None]
+    (fit,) = _lines(sums.sum(axis=0, keepdims=True), grid - centre)
+    resampled = _lines(resampled_sums(sums, band.resamples), grid - centre)
+    columns = range(band.points), grid, fit, *percentile_interval(resampled, band.level)
     return local_table(rows.sparkSession, zip(*columns, strict=True), ddl)
 
 
