@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gatecast.functions.metrics import ACCURACY, ACCURACY_DDL
 from gatecast.jobs.experiment import Config, holdout_metrics
 from gatecast.models.features import AIRPORTS, NUMERIC, Features
-from gatecast.models.linear import Linear, LinearFitter, predict
+from gatecast.models.linear import Linear, LinearFitter, LinearModel, predict
 from gatecast.models.trees import Boosted, Forest, TreeLearner, fit_together
 from gatecast.models.tuning import TunedLinear
 from gatecast.models.wide import fit_wide_from
@@ -110,7 +110,7 @@ def compare_feature_sets(
     bucketed: DataFrame,
     sets: Mapping[str, Features],
     extras: Sequence[str] = (),
-    strength: float = 0.1,
+    learner: Linear = Linear(),
 ) -> DataFrame:
     """The test metrics of a ridge model on each ``feature_set``, from shared passes over the rows.
 
@@ -126,14 +126,17 @@ def compare_feature_sets(
     never_null = {c: F.expr(f"coalesce(concat('=', string(`{c}`)), '')") for c in extras}
     rows = bucketed.where(union.complete()).withColumns(never_null)
     training, others, last = rows.where(trains()), tuple(extras[1:]), list(sets)[-1]
-    fitter = LinearFitter(training, union.plus(categorical=others))
-    models = {name: fitter.fit(Linear(strength), features=own) for name, own in sets.items()}
-    scored = predict(rows.where(~trains()), models).dropna(subset=list(sets))
+    fitter = LinearFitter(training, union.plus(categorical=others), max_sums=learner.max_sums)
+    models = {name: fitter.fit(learner, features=own) for name, own in sets.items()}
     if extras:
         moments = fitter.moments.total().only(sets[last].plus(categorical=others))
-        wide = fit_wide_from(moments, training, extras[0], strength)
-        scored = wide.with_effect(predict(scored, {last: wide.narrow}, unknown_effect=0.0))
-        scored = scored.withColumn(last, F.col(last) + F.coalesce("effect", F.lit(0.0)))
+        wide = fit_wide_from(moments, training, extras[0], learner)
+        coefficients = wide.narrow.intercept, wide.narrow.slopes, wide.narrow.effects
+        models["_with_extras"] = LinearModel.of(*coefficients, optional_codes=True)
+    scored = predict(rows.where(~trains()), models).dropna(subset=list(sets))
+    if extras:
+        with_extras = F.col("_with_extras") + F.coalesce("effect", F.lit(0.0))
+        scored = wide.with_effect(scored).withColumn(last, with_extras)
     labelled = scored.withColumn("label", F.col(union.label))
     return compare_predictions(labelled, list(sets), "feature_set")
 

@@ -1,5 +1,7 @@
 """Backtests of linear models with categorical features, whose codes come and go over time."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from gatecast.models.linear import Linear
 from gatecast.models.moments import moments_before
 from gatecast.operators.frames import all_present, local_table
 from gatecast.operators.joins import lookup
-from gatecast.storage.shared import checkpoint
+from gatecast.storage.shared import checkpoint, materialize
 
 
 def backtest_with_codes(
@@ -20,22 +22,31 @@ def backtest_with_codes(
     Rows that have the label and all numbers count under ``no_code`` if a code is null, else under
     ``new_code`` if no earlier labelled row has it, and else under ``n``, over which the errors are
     taken. The first period with such rows is left out. One pass sums up every period, and a second
-    one scores it.
+    one scores it. Of the models' effects, no more than the learner's ``max_sums`` are held at once.
     """
     spark, rows = rows.sparkSession, rows.where(F.col(period).isNotNull())
     fits, effects = [], {column: [] for column in features.categorical}
+    stored = {column: [] for column in effects}
+
+    def held(column: str) -> DataFrame:
+        ddl = f"`{period}` long, `{column}` string, `_{column}` double"
+        return local_table(spark, effects[column], ddl)
+
     for value, moments in moments_before(rows, features, F.col(period), learner.max_sums):
         model = learner.solve(moments)
         slopes = [model.slopes[column] for column in features.numeric]
         fits.append((value, moments.n, model.intercept, slopes))
         for column, known in model.effects.items():
+            if (len(effects[column]) + len(known)) * len(effects) > learner.max_sums:
+                stored[column].append(materialize(held(column)))
+                effects[column] = []
             effects[column] += ((value, code, effect or 0.0) for code, effect in known.items())
 
     usable = rows.where(features.labelled() & features.has_numbers())
     ddl = f"`{period}` long, n_train long, intercept double, slopes array<double>"
     scored = lookup(usable, local_table(spark, fits, ddl), [period])
-    for column, known in effects.items():
-        table = local_table(spark, known, f"`{period}` long, `{column}` string, `_{column}` double")
+    for column, earlier in stored.items():
+        table = reduce(DataFrame.union, earlier, held(column))
         scored = lookup(scored, table, [period, column], "left")
 
     terms = [F.col(column) * F.col("slopes")[i] for i, column in enumerate(features.numeric)]

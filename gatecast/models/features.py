@@ -1,6 +1,6 @@
 """What a model predicts, and from which columns."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,11 +15,13 @@ class Features:
     """Numeric columns are used as they are; a categorical one gives an indicator for each code.
 
     Features are always listed, never "all other columns", and a list that would leak is refused.
+    With ``optional_codes``, a row with a null code still counts, and sets no indicator.
     """
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
     label: str = LABEL
+    optional_codes: bool = False
 
     def __post_init__(self):
         leaks = sorted(set(self.columns) & {self.label, *FORBIDDEN})
@@ -31,7 +33,8 @@ class Features:
         return self.numeric + self.categorical
 
     def plus(self, numeric: tuple[str, ...] = (), categorical: tuple[str, ...] = ()) -> "Features":
-        return Features(self.numeric + numeric, self.categorical + categorical, self.label)
+        numeric, categorical = self.numeric + numeric, self.categorical + categorical
+        return replace(self, numeric=numeric, categorical=categorical)
 
     def labelled(self) -> Column:
         return is_finite(F.col(self.label))
@@ -41,7 +44,8 @@ class Features:
 
     def complete(self) -> Column:
         """True for the rows that a model can learn from."""
-        return self.labelled() & self.has_numbers() & all_present(self.categorical)
+        needed_codes = () if self.optional_codes else self.categorical
+        return self.labelled() & self.has_numbers() & all_present(needed_codes)
 
 
 NUMERIC = Features(("dep_delay", "taxi_out"))

@@ -31,6 +31,7 @@ class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     ``transform`` adds ``prediction`` and skips the rows with a missing feature or unknown code.
     Codes are kept in the order of their numbering. After a fit to no rows all values are None.
+    With ``optional_codes``, a null or unknown code adds nothing, and no row is skipped.
     """
 
     coefficients = Param(Params._dummy(), "coefficients", "the intercept, slopes and effects")
@@ -41,10 +42,11 @@ class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         intercept: float | None,
         slopes: Mapping[str, float | None],
         effects: Mapping[str, Mapping[str, float | None]] | None = None,
+        optional_codes: bool = False,
     ) -> "LinearModel":
         model = cls()
         values = {"intercept": intercept, "slopes": slopes, "effects": effects or {}}
-        model.set(model.coefficients, values)
+        model.set(model.coefficients, values | {"optional_codes": optional_codes})
         return model
 
     @property
@@ -59,6 +61,10 @@ class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def effects(self) -> dict[str, dict[str, float | None]]:
         return self.getOrDefault("coefficients")["effects"]
 
+    @property
+    def optional_codes(self) -> bool:
+        return self.getOrDefault("coefficients").get("optional_codes", False)
+
     def terms(self) -> list[tuple[str, float | None]]:
         """All coefficients by name: ``intercept``, the numeric columns, ``<column>=<code>``."""
         indicators = [
@@ -69,7 +75,8 @@ class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return [("intercept", self.intercept), *self.slopes.items(), *indicators]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return predict(dataset, {"prediction": self}).where(F.col("prediction").isNotNull())
+        scored = predict(dataset, {"prediction": self})
+        return scored if self.optional_codes else scored.where(F.col("prediction").isNotNull())
 
 
 def predict(
@@ -99,7 +106,8 @@ def predict(
         has_code = F.col(column).cast("string") == F.col("_code")
         scored = scored.join(F.broadcast(table), has_code, "left").drop("_code")
         for name in users:
-            predictions[name] += F.coalesce(f"_{column}_{name}", F.lit(unknown_effect))
+            unknown = 0.0 if models[name].optional_codes else unknown_effect
+            predictions[name] += F.coalesce(f"_{column}_{name}", F.lit(unknown))
     scored = evaluate_once(scored, predictions)
     kept = [column for column in rows.columns if column not in models]
     return scored.select(*kept, *(finite(F.col(name)).alias(name) for name in models))
@@ -110,13 +118,17 @@ class Linear:
     """Least squares with a penalty on the standardised slopes ``sd_j * b_j``, as in MLlib.
 
     Ridge minimises ``MSE + strength * sum((sd_j * b_j)^2) / sd_label`` and lasso
-    ``MSE + 2 * strength * sum(|sd_j * b_j|)``. A constant feature gets the slope 0. A fit that
-    needs more than ``max_steps`` steps or ``max_sums`` sums is an error.
+    ``MSE + 2 * strength * sum(|sd_j * b_j|)``. A fit that needs more than ``max_steps`` steps or
+    ``max_sums`` sums is an error.
+
+    A constant feature gets the slope 0. But no penalty falls on it, so without an intercept the
+    true minimum lets it stand in for one. ``free_constants`` allows that, for the first such one.
     """
 
     strength: float = 0.1
     fit_intercept: bool = True
     penalty: str = "ridge"
+    free_constants: bool = False
     max_steps: int = field(default=MAX_STEPS, repr=False)
     max_sums: int = field(default=MAX_SUMS, repr=False)
 
@@ -127,23 +139,18 @@ class Linear:
     def fit(self, rows: DataFrame, features: Features) -> LinearModel:
         return LinearFitter(rows, features, max_sums=self.max_sums).fit(self)
 
-    def solve(self, moments: Moments, absorbed: np.ndarray | None = None) -> LinearModel:
+    def solve(self, moments: Moments) -> LinearModel:
         """The model of the rows that ``moments`` sum up."""
-        intercept, values = None, [None] * len(moments.terms)
-        if moments.n:
-            intercept, solution = penalised_least_squares(
-                moments, self.strength, self.penalty, self.fit_intercept, absorbed, self.max_steps
-            )
-            values = solution.tolist()
-        slopes, effects = {}, {column: {} for column in moments.features.categorical}
-        by_frequency = np.argsort(-moments.seen[1:], kind="stable")
-        for position in by_frequency:
-            column, code = moments.terms[position]
-            if code is None:
-                slopes[column] = values[position]
-            elif moments.seen[1 + position]:
-                effects[column][code] = values[position]
-        return LinearModel.of(intercept, slopes, effects)
+        if not moments.n:
+            return model_of(moments, None, [None] * len(moments.terms))
+        constants = np.flatnonzero((moments.deviations()[1:] == 0) & (moments.mean[1:] != 0))
+        stands_in = self.free_constants and not self.fit_intercept and len(constants) > 0
+        intercept, slopes = penalised_least_squares(
+            moments, self.strength, self.penalty, self.fit_intercept or stands_in, self.max_steps
+        )
+        if stands_in:
+            intercept, slopes[constants[0]] = 0.0, intercept / moments.mean[1 + constants[0]]
+        return model_of(moments, intercept, slopes.tolist())
 
     def estimator(self, label: str) -> LinearRegression:
         """MLlib's estimator for the same objective."""
@@ -203,6 +210,21 @@ class LinearFitter:
         return Error(moments.n, scored.agg(*metrics(["rmse"], self.features.label)).first()[0])
 
 
+def model_of(
+    moments: Moments, intercept: float | None, values: Sequence[float | None]
+) -> LinearModel:
+    """The model with these coefficients of the terms of ``moments``, but for unseen codes."""
+    slopes, effects = {}, {column: {} for column in moments.features.categorical}
+    by_frequency = np.argsort(-moments.seen[1:], kind="stable")
+    for position in by_frequency:
+        column, code = moments.terms[position]
+        if code is None:
+            slopes[column] = values[position]
+        elif moments.seen[1 + position]:
+            effects[column][code] = values[position]
+    return LinearModel.of(intercept, slopes, effects, moments.features.optional_codes)
+
+
 def residual_weights(model: LinearModel, moments: Moments) -> np.ndarray:
     """The weights that turn a row's label and terms into its residual, but for the intercept."""
     slopes, effects = model.slopes, model.effects

@@ -9,7 +9,7 @@ rows. Pairs of codes are held only where they occur, so the number of terms has
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import batched, combinations
+from itertools import batched, combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,8 @@ MAX_SUMS = 4_000_000
 _NONE = ""
 # A full matrix multiplies faster than a list of pairs, unless it is this many times as large.
 _FULL_MATRIX_GAIN = 20
+# About as many updates of a row's sums as cost what two more scans of the row do.
+_IDLE_UPDATES_PER_SCAN = 64
 
 
 class Term(NamedTuple):
@@ -183,7 +185,8 @@ def _sums(rows: DataFrame, features: Features, part: Column) -> DataFrame:
 
     Each input row is spread over its few non-zero terms. That keeps the aggregation narrow enough
     for generated code, and tasks add up a hub airport before the shuffle like any other. A number
-    gets its covariance with each number, and a code the mean of each over its rows.
+    gets its covariance with each number, and a code the mean of each over its rows. With many of
+    both, most of these updates would be idle, so numbers, codes and pairs then get a scan each.
     """
     numbers = (features.label, *features.numeric)
     values = [F.col(f"_x{i}") for i in range(len(numbers))]
@@ -191,39 +194,45 @@ def _sums(rows: DataFrame, features: Features, part: Column) -> DataFrame:
         f"_x{i}": F.when(F.col("_complete"), F.col(number).cast("double"))
         for i, number in enumerate(numbers)
     }
+    codes = countable_codes(features.categorical)
+    if features.optional_codes:
+        codes = {column: F.col(column).cast("string") for column in codes}
     narrow = (
         rows.where(features.labelled())
         .withColumns({"_part": part, "_complete": features.complete()})
-        .withColumns(only_if_complete | countable_codes(features.categorical))
+        .withColumns(only_if_complete | codes)
     )
 
     # What a row is spread over, as (column, other column): numbers, indicators, their pairs.
-    indicators = [(column, _NONE) for column in features.categorical]
-    indicators += [(later, earlier) for earlier, later in combinations(features.categorical, 2)]
-    kinds = [(column, _NONE) for column in numbers] + indicators
-    spread = stack([*values, *(values[0] for _ in indicators)], "_kind", "_value")
-
-    def code_of(side: int) -> Column:
-        code = F.lit(_NONE)
-        for kind, columns in enumerate(indicators, len(values)):
-            if columns[side] != _NONE:
-                code = F.when(F.col("_kind") == kind, F.col(columns[side])).otherwise(code)
-        return code
-
-    of_a_number = F.when(F.col("_kind") < len(values), F.col("_value"))
-    sums = (
-        narrow.select("*", spread)
-        .groupBy("_part", "_kind", code_of(0).alias("code"), code_of(1).alias("other_code"))
-        .agg(
-            F.count("*").alias("seen"),
-            F.count("_value").alias("n"),
-            F.min("_value").alias("low"),
-            F.max("_value").alias("high"),
-            *(F.sum(x).alias(f"sum{i}") for i, x in enumerate(values)),
-            *(F.covar_pop(of_a_number, x).alias(f"covariance{i}") for i, x in enumerate(values)),
-        )
-        .dropna(subset="code")
-    )
+    kinds = [(column, _NONE) for column in (*numbers, *features.categorical)]
+    first_code, first_pair = len(numbers), len(kinds)
+    kinds += [(later, earlier) for earlier, later in combinations(features.categorical, 2)]
+
+    def summed(start: int, end: int) -> DataFrame:
+        def code_of(side: int) -> Column:
+            code = F.lit(_NONE)
+            for kind in range(max(start, first_code), end):
+                if kinds[kind][side] != _NONE:
+                    code = F.when(F.col("_kind") == kind, F.col(kinds[kind][side])).otherwise(code)
+            return code
+
+        totals = ["count(*) seen", "count(_value) n", "min(_value) low", "max(_value) high"]
+        for i in range(len(numbers)):
+            if start < first_pair:
+                totals.append(f"sum(_x{i}) sum{i}")
+            if start < first_code:
+                totals.append(f"covar_pop(if(_kind < {first_code}, _value, NULL), _x{i}) covar{i}")
+        own = (values[kind if kind < first_code else 0] for kind in range(start, end))
+        spread = narrow.select("*", stack(own, "_place", "_value"))
+        keys = "_part", "_kind", code_of(0).alias("code"), code_of(1).alias("other_code")
+        grouped = spread.withColumn("_kind", F.col("_place") + start).groupBy(*keys)
+        return grouped.agg(*map(F.expr, totals)).dropna(subset=["code", "other_code"])
+
+    cuts = {0, len(kinds)}
+    if (len(kinds) - first_code) * len(numbers) > _IDLE_UPDATES_PER_SCAN:
+        cuts |= {first_code, first_pair}
+    each = (summed(*bounds) for bounds in pairwise(sorted(cuts)))
+    sums = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), each)
     columns, other_columns = (name_of("_kind", names) for names in zip(*kinds, strict=True))
     return sums.withColumns({"column": columns, "other_column": other_columns})
 
@@ -269,7 +278,7 @@ def _by_part(sums: pa.Table, features: Features, terms: list[Term]) -> Iterator[
             nothing,
             n=n,
             mean=mean,
-            comoments=np.vstack([n * matrix("covariance")[:k], of_codes]),
+            comoments=np.vstack([n * matrix("covar")[:k], of_codes]),
             pairs=np.column_stack([*sides, pairs["n"].to_numpy()]).astype(np.int64),
             low=column("low", np.inf)[:k],
             high=column("high", -np.inf)[:k],

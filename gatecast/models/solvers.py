@@ -27,22 +27,13 @@ def penalised_least_squares(
     strength: float,
     penalty: str,
     fit_intercept: bool,
-    absorbed: np.ndarray | None = None,
     max_steps: int = MAX_STEPS,
 ) -> tuple[float, np.ndarray]:
-    """The intercept and slopes that minimise the objective described in ``linear.Linear``.
-
-    ``absorbed`` is the share of the mean products that terms fitted elsewhere account for. It runs
-    over the constant 1, and the centred label and terms.
-    """
+    """The intercept and slopes that minimise the objective described in ``linear.Linear``."""
     covariance, mean, sd = moments.covariance(), moments.mean, moments.deviations()
-    # What an intercept makes up for, beyond the means, once the absorbed terms have had their say.
-    drift = np.zeros(len(mean)) if absorbed is None else absorbed[0, 1:] / (1 - absorbed[0, 0])
 
     def products(vector: np.ndarray) -> np.ndarray:
         found = covariance(vector)
-        if absorbed is not None:
-            found -= absorbed[1:, 1:] @ vector + absorbed[0, 1:] * (drift @ vector)
         return found if fit_intercept else found + mean * (mean @ vector)
 
     # In standard units, in which the label and constant terms have no say.
@@ -57,23 +48,34 @@ def penalised_least_squares(
     if target.any() and (sd[0] > 0 or (penalty == "lasso" and not fit_intercept)):
         if penalty == "ridge" or strength == 0:
             shrink = strength and strength / sd[0]
-            effects = _conjugate_gradients(lambda u: gram(u) + shrink * u, target, max_steps)
+            effects = conjugate_gradients(lambda u: gram(u) + shrink * u, target, max_steps)
         else:
             effects = _lasso(gram, target, strength, max_steps)
-    slopes, centre = scale * effects, (mean - drift) * fit_intercept
+    slopes, centre = scale * effects, mean * fit_intercept
     return float(centre[0] - centre @ slopes), slopes[1:]
 
 
-def _conjugate_gradients(matrix: Product, target: np.ndarray, max_steps: int) -> np.ndarray:
-    """Solve ``matrix(u) = target``, for a matrix without negative eigenvalues."""
-    effects, residual, direction = np.zeros(len(target)), target, target
+def conjugate_gradients(
+    matrix: Product,
+    target: np.ndarray,
+    max_steps: int,
+    tolerance: float = _RIDGE_TOLERANCE,
+    guide: Product | None = None,
+) -> np.ndarray:
+    """Solve ``matrix(u) = target``, for a matrix without negative eigenvalues.
+
+    A ``guide`` that roughly solves a similar system, a preconditioner, saves steps.
+    """
+    effects, residual = np.zeros(len(target)), target
+    direction = guide(target) if guide else target
     for _ in range(max_steps):
-        moved, size = matrix(direction), residual @ residual
-        step = size / (direction @ moved)
+        moved = matrix(direction)
+        step = (direction @ residual) / (direction @ moved)
         effects, residual = effects + step * direction, residual - step * moved
-        if residual @ residual <= _RIDGE_TOLERANCE**2 * (target @ target):
+        if residual @ residual <= tolerance**2 * (target @ target):
             return effects
-        direction = residual + (residual @ residual) / size * direction
+        proposed = guide(residual) if guide else residual
+        direction = proposed - (proposed @ moved) / (direction @ moved) * direction
     raise NotConverged(f"The ridge fit has not converged in {max_steps} steps.")
 
 

@@ -1,4 +1,4 @@
-"""Random fogaps and gradient-boosted trees, grown by MLlib.
+"""Random forests and gradient-boosted trees, grown by MLlib.
 
 MLlib reads its training set once for every level of every tree. With squared loss, rows that have
 equal features act like one row with their mean label and their count as its weight. Delays and
@@ -10,7 +10,7 @@ single rows for its bootstrap, so these learn from the rows, which are shuffled
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
@@ -42,7 +42,12 @@ _NO_PREDICTIONS = "SELECT *, double(NULL) AS prediction FROM __THIS__ WHERE fals
 
 
 class TreeLearner(ABC):
-    """Fits encoding and trees as one ``PipelineModel``, to rows from ``operators.split``."""
+    """Fits encoding and trees as one ``PipelineModel``, to rows from ``operators.split``.
+
+    More than ``max_codes`` codes are an error.
+    """
+
+    max_codes: int
 
     @abstractmethod
     def estimator(self, label: str) -> GBTRegressor | RandomForestRegressor:
@@ -57,7 +62,13 @@ class TreeLearner(ABC):
         return [self.estimator(_LABEL).setWeightCol(_WEIGHT).fit(vectors)]
 
     def fit(self, rows: DataFrame, features: Features) -> PipelineModel:
-        return TrainingSet(rows, features, self.merges(features)).fit([self])[0]
+        return self.training_set(rows, features).fit([self])[0]
+
+    def training_set(
+        self, rows: DataFrame, features: Features, group: Column | None = None
+    ) -> "TrainingSet":
+        """The rows in the form that this learner needs."""
+        return TrainingSet(rows, features, self.merges(features), group, self.max_codes)
 
 
 @dataclass(frozen=True)
@@ -68,6 +79,7 @@ class Forest(TreeLearner):
     max_depth: int = 10
     max_bins: int = 32
     seed: int = SEED
+    max_codes: int = field(default=MAX_CODES, repr=False)
 
     def merges(self, features: Features) -> bool:
         return False
@@ -99,6 +111,7 @@ class Boosted(TreeLearner):
     max_bins: int = 32
     step: float = 0.1
     seed: int = SEED
+    max_codes: int = field(default=MAX_CODES, repr=False)
 
     def merges(self, features: Features) -> bool:
         return not features.categorical and len(features.numeric) <= _MAX_MERGED_NUMBERS
@@ -196,7 +209,8 @@ def fit_together(
     models = {}
     for merged in {learner.merges(features) for learner in learners}:
         own = [learner for learner in learners if learner.merges(features) == merged]
-        models |= zip(own, TrainingSet(rows, features, merged).fit(own), strict=True)
+        most_lenient = max(own, key=lambda learner: learner.max_codes)
+        models |= zip(own, most_lenient.training_set(rows, features).fit(own), strict=True)
     return [models[learner] for learner in learners]
 
 
@@ -204,7 +218,7 @@ def feature_importances(
     train: DataFrame, features: Features, learner: TreeLearner = Forest()
 ) -> tuple[int, dict[str, float]]:
     """The number of training rows, and each numeric feature's share of the error removed."""
-    rows = TrainingSet(train, features, learner.merges(features))
+    rows = learner.training_set(train, features)
     trees, shares = ensemble(*rows.fit([learner])), [0.0] * len(features.numeric)
     if trees is not None:
         shares = trees.featureImportances.toArray()[-len(shares) :].tolist()
@@ -215,7 +229,7 @@ def boosting_curve(
     train: DataFrame, features: Features, learner: Boosted
 ) -> list[tuple[Error, Error]]:
     """The error on the fitted and on the validating rows after each tree of one sequence."""
-    rows = TrainingSet(train, features, learner.merges(features), fits())
+    rows = learner.training_set(train, features, fits())
     (model,) = rows.fit([learner], _FIT)
 
     def curve(group: bool) -> list[Error]:
@@ -229,7 +243,7 @@ def boosting_curve(
 
 def boosted_search(train: DataFrame, features: Features, grid: Sequence[Boosted]) -> GridSearch:
     """Validate every setting and refit the best, or else the first, on all rows."""
-    rows = TrainingSet(train, features, grid[0].merges(features), fits())
+    rows = grid[0].training_set(train, features, fits())
     models, n = rows.fit(grid, _FIT), rows.size(_VALIDATE)
     errors = concurrently(train.sparkSession, lambda model: rows.rmse(model, _VALIDATE), models)
     best = lowest(errors)

@@ -65,7 +65,7 @@ def cross_validate(
     train: DataFrame, features: Features, grid: Sequence[Linear] = GRID, folds: int = 5
 ) -> list[tuple[float | None, float | None]]:
     """For each setting, the mean and the sample deviation of its RMSE on the left-out folds."""
-    fitter = LinearFitter(train, features, F.col(TUNING_BUCKET) % folds)
+    fitter = LinearFitter(train, features, F.col(TUNING_BUCKET) % folds, grid[0].max_sums)
 
     def left_out_rmse(learner: Linear, fold: int) -> float | None:
         model = fitter.fit(learner, [other for other in range(folds) if other != fold])
@@ -79,7 +79,7 @@ def forward_selection(
     train: DataFrame, candidates: Features, steps: int, learner: Linear = Linear()
 ) -> list[tuple[str, float | None]]:
     """Add the numeric candidate with the lowest validation RMSE, ``steps`` times over."""
-    fitter = LinearFitter(train, candidates, fits())
+    fitter = LinearFitter(train, candidates, fits(), learner.max_sums)
     chosen, unused, path = replace(candidates, numeric=()), list(candidates.numeric), []
     for _ in range(min(steps, len(unused))):
         models = (fitter.fit(learner, _FIT, chosen.plus((column,))) for column in unused)
@@ -91,15 +91,18 @@ def forward_selection(
 
 
 def lasso_path(
-    train: DataFrame, candidates: Features, strengths: Sequence[float]
+    train: DataFrame,
+    candidates: Features,
+    strengths: Sequence[float],
+    learner: Linear = Linear(penalty="lasso"),
 ) -> list[dict[str, float | None]]:
     """For each strength, the lasso's slopes in label units per standard deviation of a feature."""
-    fitter = LinearFitter(train, candidates)
+    fitter = LinearFitter(train, candidates, max_sums=learner.max_sums)
     moments = fitter.moments.total()
     if not moments.n:
         return [dict.fromkeys(candidates.numeric) for _ in strengths]
     sd = dict(zip(candidates.numeric, moments.deviations()[1:].tolist(), strict=False))
-    models = (fitter.fit(Linear(strength, penalty="lasso")) for strength in strengths)
+    models = (fitter.fit(replace(learner, strength=strength)) for strength in strengths)
     return [{column: sd[column] * b for column, b in model.slopes.items()} for model in models]
 
 
@@ -114,7 +117,7 @@ def learning_curve(
         raise ValueError(f"Only {TRAIN_PERCENT}% of the rows are training rows.")
     edges = sorted({*shares, TRAIN_PERCENT})
     band = sum((F.col(SPLIT_BUCKET) >= edge).cast("int") for edge in edges)
-    fitter = LinearFitter(rows.where(features.complete()), features, band)
+    fitter = LinearFitter(rows.where(features.complete()), features, band, learner.max_sums)
     curve = []
     for share in shares:
         bands = range(edges.index(share) + 1)

@@ -1,30 +1,28 @@
 """Ridge regression with one categorical column that may have any number of codes.
 
 No row has two codes of one column, so once the other coefficients are known, each code's effect
-is a shrunken mean of its residuals. Substituting that back leaves a small system in the other
-terms (the Frisch-Waugh-Lovell theorem). The fit is exact after two passes over the rows, and the
-wide column's codes and effects stay on the executors.
+is a shrunken mean of its residuals. Substituting that back leaves a system in the other terms (the
+Frisch-Waugh-Lovell theorem). Its matrix is never formed. Conjugate gradients only multiply by it,
+for which the sums of the terms that occur with each code are enough, and the fit without the wide
+column tells them where to go. So the fit is exact after three narrow scans, and memory grows
+with the terms, not with their square.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.models.features import Features
-from gatecast.models.linear import Linear, LinearModel, residual_weights
+from gatecast.models.linear import Linear, LinearModel, model_of
 from gatecast.models.moments import Moments, summarise
-from gatecast.operators.frames import TooLarge, collect_bounded, local_table
+from gatecast.models.solvers import conjugate_gradients
+from gatecast.models.sparse import LOCAL_ENTRIES, SparseRows
+from gatecast.operators.frames import local_table, stack
 from gatecast.operators.joins import lookup
-from gatecast.storage.shared import checkpoint
 
-# The default for the most terms beside the wide column's. Each task holds a full matrix of them.
-MAX_OTHER_TERMS = 8192
-
-# Tasks make the sums of this many codes dense at a time.
-_CODES_PER_PRODUCT = 1000
+_TOLERANCE, _GUIDE_TOLERANCE = 1e-12, 1e-5
 
 
 @dataclass(frozen=True)
@@ -52,110 +50,99 @@ def fit_wide(
     rows: DataFrame,
     features: Features,
     column: str,
-    strength: float = 0.1,
-    max_other_terms: int = MAX_OTHER_TERMS,
+    learner: Linear = Linear(),
+    local_entries: int = LOCAL_ENTRIES,
 ) -> WideModel:
-    """Fit ``linear.Linear``'s ridge objective on ``features`` and the indicators of ``column``."""
+    """Fit a ridge ``learner`` on ``features`` and the indicators of ``column``.
+
+    ``local_entries`` is as in ``sparse.SparseRows``, and changes only where products are computed.
+    """
     rows = rows.where(features.plus(categorical=(column,)).complete())
-    moments = summarise(rows, features, F.lit(0)).total()
-    return fit_wide_from(moments, rows, column, strength, max_other_terms)
+    moments = summarise(rows, features, F.lit(0), learner.max_sums).total()
+    return fit_wide_from(moments, rows, column, learner, local_entries)
 
 
 def fit_wide_from(
     moments: Moments,
     rows: DataFrame,
     column: str,
-    strength: float = 0.1,
-    max_other_terms: int = MAX_OTHER_TERMS,
+    learner: Linear = Linear(),
+    local_entries: int = LOCAL_ENTRIES,
 ) -> WideModel:
     """``fit_wide`` for complete ``rows`` whose ``moments`` of the other features are at hand."""
-    if len(moments.terms) > max_other_terms:
-        raise TooLarge(f"{len(moments.terms)} terms beside {column}, over {max_other_terms}")
-    learner, totals = Linear(strength), checkpoint(_totals_per_code(rows, column, moments))
-    n, codes = moments.n, totals.count()
-    n_features = len(moments.terms) + codes
-    if not n:
-        no_effects = totals.select(column, F.lit(0.0).alias("effect"))
-        return WideModel(learner.solve(moments), column, no_effects, n_features, 0, None)
-
-    # A code's effect is its sum of residuals times this. A constant label or column gets none.
-    sd, count, shrinkage = moments.deviations(), F.col("count"), F.lit(0.0)
-    if codes > 1 and sd[0] > 0:
-        shrinkage = 1 / (count + strength / float(sd[0]) * count * (1 - count / n))
-    absorbed = _absorbed_products(totals, shrinkage, moments) / n
-    narrow = learner.solve(moments, absorbed)
-
-    weights = residual_weights(narrow, moments)
-    bias = weights @ moments.mean - narrow.intercept
-    of_codes = weights[moments.numbers :] @ moments.mean[moments.numbers :]
-    effects = _with_residuals(totals, np.append(bias - of_codes, weights)).select(
-        column, (F.col("residuals") * shrinkage).alias("effect")
+    if learner.penalty != "ridge" or not (learner.strength and learner.fit_intercept):
+        raise ValueError(f"Needs a ridge with an intercept and a positive strength: {learner}")
+    if not (n := moments.n):
+        no_effects = local_table(rows.sparkSession, [], f"`{column}` string, effect double")
+        return WideModel(learner.solve(moments), column, no_effects, len(moments.terms), 0, None)
+
+    # Vectors run over the constant 1, and the centred label and terms.
+    sd, covariance = moments.deviations(), moments.covariance()
+    shares = np.append(np.zeros(moments.numbers + 1), moments.mean[moments.numbers :])
+    one, label = np.eye(2, len(shares))
+    shrink = learner.strength / float(sd[0] or 1)
+    by_code = SparseRows(_sums_per_code(rows, column, moments, shrink), local_entries)
+
+    def uncentred(weights: np.ndarray) -> np.ndarray:
+        return weights - one * (shares @ weights)
+
+    def narrow(weights: np.ndarray) -> np.ndarray:
+        return np.append(weights[0], covariance(weights[1:]))
+
+    def remaining(weights: np.ndarray) -> np.ndarray:
+        absorbed = by_code.gram(uncentred(weights)) / n
+        return narrow(weights) - (absorbed - shares * absorbed[0])
+
+    # The unknowns are in standard units, in which the label and constant terms have no say.
+    scale = np.append([1.0, 0.0], np.divide(1, sd, out=np.zeros(len(sd)), where=sd > 0)[1:])
+    penalty, effects = shrink * (1 - one), np.zeros(len(shares))
+
+    def solve(products, target: np.ndarray, tolerance: float, guide=None) -> np.ndarray:
+        def matrix(vector: np.ndarray) -> np.ndarray:
+            return scale * products(scale * vector) + penalty * vector
+
+        return conjugate_gradients(matrix, target, learner.max_steps, tolerance, guide)
+
+    if sd[0] > 0 and (target := scale * remaining(label)).any():
+        effects = solve(remaining, target, _TOLERANCE, lambda r: solve(narrow, r, _GUIDE_TOLERANCE))
+    coefficients = scale * effects
+    residual = label - coefficients
+    intercept = moments.mean[0] + coefficients[0] - coefficients[2:] @ moments.mean[1:]
+    return WideModel(
+        model_of(moments, float(intercept), coefficients[2:].tolist()),
+        column,
+        by_code.dots(uncentred(residual), column, "effect"),
+        len(moments.terms) + by_code.count,
+        n,
+        float(max(residual @ remaining(residual), 0.0) + penalty @ effects**2),
     )
-    centred = np.append(bias, weights)
-    squares = weights @ moments.covariance()(weights) + bias**2 - centred @ absorbed @ centred
-    penalty = strength * np.sum((sd[1:] * weights[1:]) ** 2) / (sd[0] or 1.0)
-    return WideModel(narrow, column, effects, n_features, n, float(max(squares, 0.0) + penalty))
 
 
-def _totals_per_code(rows: DataFrame, column: str, moments: Moments) -> DataFrame:
-    """For each code, its ``count`` and the non-zero ``sums`` of its rows' other terms.
+def _sums_per_code(rows: DataFrame, column: str, moments: Moments, shrink: float) -> DataFrame:
+    """For each code, the sums over its rows of 1, the centred numbers and the indicators it meets.
 
-    Slots run over the constant 1, the centred numbers and the indicators, as in ``moments``.
+    A code's effect is its sum of residuals times its ``weight``. A constant column gets none.
     """
-    features = moments.features
+    features, code = moments.features, F.col(column).cast("string").alias("code")
     names = [features.label, *(term.column for term in moments.terms[: moments.numbers - 1])]
     centred = (F.col(name) - mean for name, mean in zip(names, moments.mean.tolist(), strict=False))
-    entries = [(F.lit(slot), number) for slot, number in enumerate([F.lit(1), *centred])]
-    for other in features.categorical:
-        slots = [(t.code, i + 2) for i, t in enumerate(moments.terms) if t.column == other]
-        table = local_table(rows.sparkSession, slots, f"`{other}` string, `_{other}_slot` int")
-        rows = rows.join(F.broadcast(table), other)
-        entries.append((F.col(f"_{other}_slot"), F.lit(1)))
-    spread = (F.struct(s.alias("slot"), v.cast("double").alias("value")) for s, v in entries)
-    return (
-        rows.select(column, F.inline(F.array(*spread)))
-        .groupBy(column, "slot")
-        .agg(F.sum("value").alias("total"))
-        .groupBy(column)
-        .agg(
-            F.sum(F.when(F.col("slot") == 0, F.col("total"))).alias("count"),
-            F.collect_list(F.struct("slot", "total")).alias("sums"),
-        )
-    )
-
-
-def _with_residuals(totals: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add each code's sum of ``residuals``: the dot product of its sums with the weights."""
-    table = local_table(totals.sparkSession, [[weights.tolist()]], "weights array<double>")
-    residuals = F.aggregate(
-        "sums", F.lit(0.0), lambda so_far, s: so_far + s["total"] * F.get("weights", s["slot"])
-    )
-    return totals.withColumn("weights", table.scalar()).withColumn("residuals", residuals)
-
-
-def _absorbed_products(totals: DataFrame, shrinkage: Column, moments: Moments) -> np.ndarray:
-    """The sum over all codes of ``shrinkage * outer(sums, sums)``, with the indicators centred."""
-    shares = np.append(np.zeros(moments.numbers + 1), moments.mean[moments.numbers :])
-    size = len(shares)
-
-    def add_up(batches):
-        products = np.zeros((size, size))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _CODES_PER_PRODUCT):
-                slots, sums, weight = batch.slice(start, _CODES_PER_PRODUCT).columns
-                dense = np.zeros((len(weight), size))
-                owner = np.repeat(np.arange(len(weight)), slots.value_lengths())
-                dense[owner, slots.flatten().to_numpy()] = sums.flatten().to_numpy()
-                dense -= np.outer(dense[:, 0], shares)
-                products += dense.T @ (dense * weight.to_numpy()[:, None])
-        i, j = np.nonzero(np.triu(products))
-        yield pa.record_batch({"i": i, "j": j, "product": products[i, j]})
-
-    partial = totals.select("sums.slot", "sums.total", shrinkage.alias("weight")).mapInArrow(
-        add_up, "i bigint, j bigint, product double"
+    count = F.count("*").cast("double")
+    weight = F.when(count < moments.n, 1 / (count + shrink * count * (1 - count / moments.n)))
+    of_numbers = rows.groupBy(code).agg(
+        weight.otherwise(0.0).alias("weight"),
+        F.sequence(F.lit(0), F.lit(len(names))).alias("slots"),
+        F.array(count, *map(F.sum, centred)).alias("values"),
     )
-    upper = partial.groupBy("i", "j").agg(F.sum("product").alias("product"))
-    i, j, values = (c.to_numpy() for c in collect_bounded(upper, size * size).columns)
-    absorbed = np.zeros((size, size))
-    absorbed[i, j] = absorbed[j, i] = values
-    return absorbed
+    if not features.categorical:
+        return of_numbers
+
+    indicators = list(enumerate(moments.terms, 2))[moments.numbers - 1 :]
+    slots = ((features.categorical.index(t.column), t.code, slot) for slot, t in indicators)
+    slots = local_table(rows.sparkSession, slots, "role int, other string, slot int")
+    others = stack((F.col(name).cast("string") for name in features.categorical), "role", "other")
+    met = rows.select(code, others).groupBy("code", "role", "other").agg(count.alias("n"))
+    # Gathering shrinks nothing, so it is cheaper after the shuffle than before it.
+    met = met.join(F.broadcast(slots), ["role", "other"]).repartition("code").groupBy("code")
+    both = of_numbers.join(met.agg(F.collect_list(F.struct("slot", "n")).alias("met")), "code")
+    whole = {"slots": F.concat("slots", "met.slot"), "values": F.concat("values", "met.n")}
+    return both.withColumns(whole).drop("met")

@@ -1,6 +1,7 @@
 """The linear models that SQL cannot state, against dense single-machine fits."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from gatecast.jobs.experiment import fit_mllib_pipeline
 from gatecast.jobs.study import FEATURE_EXTRAS, FEATURE_STUDY
+from gatecast.models import tuning
+from gatecast.models.backtest import backtest_with_codes
 from gatecast.models.features import AIRPORTS, ALL_NUMBERS, NUMERIC, Features
 from gatecast.models.linear import Linear, LinearFitter
 from gatecast.models.robust import fit_huber
 from gatecast.models.solvers import NotConverged
+from gatecast.models.trees import Boosted, Forest, fit_together
 from gatecast.models.tuning import GRID, grid_search
 from gatecast.models.wide import fit_wide
 from gatecast.operators.frames import TooLarge
@@ -114,6 +118,27 @@ def test_a_fit_beyond_its_limits_is_an_error(spark, awkward_dir):
         Linear(max_sums=10).fit(rows, AIRPORTS)
 
 
+def test_every_search_and_tree_learner_takes_its_limits_from_the_caller(spark, awkward_dir):
+    rows, tight = inputs.training(spark, awkward_dir), Linear(max_sums=2)
+    for search in (
+        lambda: tuning.cross_validate(rows, NUMERIC, [tight]),
+        lambda: tuning.forward_selection(rows, NUMERIC, 1, tight),
+        lambda: tuning.lasso_path(rows, NUMERIC, [1.0], tight),
+        lambda: tuning.learning_curve(rows, NUMERIC, [7], tight),
+        lambda: Forest(max_codes=2).fit(rows, AIRPORTS),
+        lambda: fit_together(rows, AIRPORTS, [Boosted(max_codes=2)]),
+    ):
+        with pytest.raises(TooLarge):
+            search()
+
+
+def test_a_backtest_stores_the_effects_that_it_may_not_hold(spark, awkward_dir):
+    rows, features = inputs.flights(spark, awkward_dir), NUMERIC.plus((), ("unique_carrier",))
+    learners = Linear(), Linear(max_sums=12)
+    results = (backtest_with_codes(rows, features, "flight_year", each) for each in learners)
+    assert_same_rows(*(result.collect() for result in results))
+
+
 def test_a_large_offset_moves_only_the_intercept(spark, awkward_dir, train):
     shifted = inputs.training(spark, awkward_dir).withColumn("taxi_out", F.col("taxi_out") + 2e9)
     found = dict(Linear().fit(shifted, AIRPORTS).terms())
@@ -270,6 +295,21 @@ def test_constants_get_no_slope(spark, penalty):
     assert dict(model.terms()) == pytest.approx({"intercept": 0.1, "dep_delay": 0, "taxi_out": 0})
 
 
+def test_with_free_constants_all_eight_settings_reach_their_minimum(spark, awkward_dir, train):
+    rows = inputs.training(spark, awkward_dir).withColumn("taxi_out", F.lit(15))
+    fitter, usable = LinearFitter(rows, NUMERIC), train.dropna(subset="dep_delay")
+    x, y = usable.dep_delay.to_numpy(), usable.arr_delay.to_numpy()
+    covariance = np.cov(x, y, bias=True)[0, 1]
+    for setting in GRID:
+        slope = (covariance - setting.strength * x.std()) / x.var()
+        if setting.penalty == "ridge":
+            slope = covariance / x.var() / (1 + setting.strength / y.std())
+        level = y.mean() - slope * x.mean()
+        expected = [level, slope, 0] if setting.fit_intercept else [0, slope, level / 15]
+        model = fitter.fit(replace(setting, free_constants=True))
+        assert [value for _, value in model.terms()] == pytest.approx(expected, abs=1e-8)
+
+
 def test_saved_model_keeps_its_coefficients_and_numbering(spark, awkward_dir, tmp_path):
     model = Linear().fit(inputs.training(spark, awkward_dir), AIRPORTS)
     store = ModelStore(spark, str(tmp_path))
