@@ -59,3 +59,9 @@ ALLOWED_TEXT = tuple(f.name for f in FIELDS if f.type == "string" and not f.forb
 
 # Numbers that a model might learn from. A flight with a label has flown, so `cancelled` is not one.
 CANDIDATES = tuple(name for name in ALLOWED_NUMERIC if name not in (LABEL, "cancelled"))
+
+# The fields that a timetable has, long before a flight departs.
+TIMETABLE = (
+    *("flight_year", "flight_month", "day_of_month", "day_of_week", "crs_dep_time", "crs_arr_time"),
+    *("unique_carrier", "flight_num", "crs_elapsed_time", "origin", "dest", "distance"),
+)

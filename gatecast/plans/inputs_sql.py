@@ -51,16 +51,24 @@ def ridge(source: str, by: str = "") -> str:
         )"""
 
 
-def grid_fits(source: str) -> str:
+def grid_fits(source: str, free_constants: bool = False) -> str:
     """A query for the model of each ``part`` of the source under each of the eight settings.
 
-    A lasso's minimum is among the solutions for the nine patterns of the two slopes' signs.
+    A lasso's minimum is among the solutions for the nine patterns of the two slopes' signs. With
+    ``free_constants``, a constant feature stands in for a missing intercept.
     """
     return f"""
         SELECT part, candidate, strength, fit_intercept, penalty,
-            u1 / s1 AS b1, u2 / s2 AS b2, k * (my - b1 * m1 - b2 * m2) AS intercept
+            k * (my - u1 / s1 * m1 - u2 / s2 * m2) AS level,
+            if(stand_in = 1, level / m1, u1 / s1) AS b1,
+            if(stand_in = 2, level / m2, u2 / s2) AS b2,
+            if(stand_in = 0, level, 0) AS intercept
         FROM (
-            SELECT *, fit_intercept::INT AS k,
+            SELECT *,
+                CASE WHEN fit_intercept OR NOT {free_constants} THEN 0
+                    WHEN sd1 = 0 AND m1 <> 0 THEN 1 WHEN sd2 = 0 AND m2 <> 0 THEN 2 ELSE 0
+                END AS stand_in,
+                (fit_intercept OR stand_in > 0)::INT AS k,
                 CASE WHEN penalty = 'ridge' AND sy > 0 THEN strength / sy ELSE 0 END AS l2,
                 if(sd1 > 0, sd1, 1) AS s1,
                 if(sd2 > 0, sd2, 1) AS s2,
@@ -98,6 +106,47 @@ def grid_fits(source: str) -> str:
         ) = 1"""
 
 
+def swept(values: str, size: int, strength: float = 0) -> str:
+    """Regress column 0 of ``values(flight_id, i, x)`` on the columns 1 to ``size``.
+
+    ``centred`` has the values less their means, and ``products(i, j, v)`` their summed products.
+    After Gauss-Jordan steps, ``swept`` has the slopes at ``j = 0``, the inverse matrix beside them
+    and the residual squares at ``(0, 0)``. All is null if columns are dependent.
+    """
+    steps = (
+        f"""
+    step{k} AS MATERIALIZED (
+        SELECT a.i, a.j,
+            CASE WHEN a.i = {k} AND a.j = {k} THEN 1 / pivot_value
+                WHEN a.i = {k} THEN a.v / pivot_value WHEN a.j = {k} THEN -a.v / pivot_value
+                ELSE a.v - c.v * r.v / pivot_value END AS v
+        FROM step{k - 1} a
+            JOIN step{k - 1} c ON c.i = a.i AND c.j = {k}
+            JOIN step{k - 1} r ON r.j = a.j AND r.i = {k},
+            (SELECT if(now.v > 1e-12 * step0.v, now.v, NULL) AS pivot_value
+             FROM step{k - 1} now JOIN step0 USING (i, j) WHERE i = {k} AND j = {k})
+    )"""
+        for k in range(1, size + 1)
+    )
+    return f"""
+    centred AS MATERIALIZED (
+        SELECT *, if(min(x) OVER own < max(x) OVER own, x - avg(x) OVER own, 0) AS gap
+        FROM {values} WINDOW own AS (PARTITION BY i)
+    ),
+    products AS MATERIALIZED (
+        SELECT a.i, b.i AS j, fsum(a.gap * b.gap) AS v
+        FROM centred a JOIN centred b USING (flight_id) GROUP BY ALL
+    ),
+    step0 AS MATERIALIZED (
+        SELECT i, j,
+            CASE WHEN i <> j OR i = 0 THEN v WHEN v > 0 THEN v * (1 + shrink) ELSE 1 END AS v
+        FROM products,
+            (SELECT coalesce({strength} / nullif(stddev_pop(gap), 0), {strength}) AS shrink
+             FROM centred WHERE i = 0)
+    ),{",".join(steps)},
+    swept AS (FROM step{size})"""
+
+
 PREDICTION = "(intercept + b1 * dep_delay + b2 * taxi_out)"
 IS_USABLE = "arr_delay IS NOT NULL AND dep_delay IS NOT NULL AND taxi_out IS NOT NULL"
 

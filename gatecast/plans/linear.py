@@ -9,6 +9,7 @@ from gatecast.jobs.experiment import fit_mllib_pipeline
 from gatecast.models import grouped, tuning
 from gatecast.models.backtest import backtest_with_codes
 from gatecast.models.features import AIRPORTS, ALL_NUMBERS, NUMERIC
+from gatecast.models.inference import coefficient_table
 from gatecast.models.linear import Linear, LinearFitter, predict
 from gatecast.models.robust import fit_huber
 from gatecast.models.tuning import GRID
@@ -52,6 +53,13 @@ def airport_effects(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return local_table(spark, model.terms(), _TERMS_DDL)
 
 
+def coefficient_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which numbers have a real effect, also if the flights of one day share their errors."""
+    day = ("flight_year", "flight_month", "day_of_month")
+    table = coefficient_table(inputs.training(spark, data_dir), ALL_NUMBERS, day)
+    return table.withColumnRenamed("cluster_std_error", "day_std_error")
+
+
 def linear_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The validation error of the eight linear settings. The winner is refitted and saved."""
     search = tuning.grid_search(inputs.training(spark, data_dir), NUMERIC)

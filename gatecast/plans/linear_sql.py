@@ -1,5 +1,6 @@
-"""The reports on two-feature linear models in DuckDB SQL."""
+"""The reports on linear models of numbers in DuckDB SQL."""
 
+from gatecast.dictionary import CANDIDATES, LABEL
 from gatecast.plans.inputs_sql import (
     IS_USABLE,
     LATEST_REVISIONS,
@@ -8,6 +9,7 @@ from gatecast.plans.inputs_sql import (
     SPLIT,
     grid_fits,
     ridge,
+    swept,
 )
 
 _RMSE = f"sqrt(avg(({PREDICTION} - arr_delay) ^ 2))"
@@ -73,3 +75,50 @@ FITS_AROUND_REVISIONS = f"WITH {LATEST_REVISIONS}" + " UNION ALL ".join(
     FROM ({ridge(f"(SELECT * FROM {table} WHERE {IS_USABLE})")})"""
     for stage, table in (("before", "flights"), ("after", "revised"))
 )
+
+_NUMBERS = (LABEL, *CANDIDATES)
+
+COEFFICIENT_ERRORS = f"""
+    WITH {SPLIT},
+    complete AS (FROM train WHERE {" AND ".join(f"{name} IS NOT NULL" for name in _NUMBERS)}),
+    numbers AS (
+        SELECT flight_id, unnest(range({len(_NUMBERS)})) AS i,
+            unnest([{", ".join(_NUMBERS)}])::DOUBLE AS x
+        FROM complete
+    ),{swept("numbers", len(CANDIDATES))},
+    size AS (SELECT count(*) AS n FROM complete),
+    fitted AS (
+        SELECT i AS j, avg(x) AS mean FROM numbers GROUP BY i HAVING i > 0 AND min(x) < max(x)
+    ),
+    residuals AS (
+        SELECT flight_id, sum(if(i = 0, gap, -gap * v)) AS e
+        FROM centred JOIN swept USING (i) WHERE j = 0 GROUP BY flight_id
+    ),
+    slope_weights AS (
+        SELECT flight_id, j, any_value(mean) AS mean, sum(gap * v) AS weight
+        FROM centred JOIN swept USING (i) JOIN fitted USING (j) WHERE i > 0 GROUP BY flight_id, j
+    ),
+    weights AS (
+        SELECT flight_id, j, weight FROM slope_weights
+        UNION ALL
+        SELECT flight_id, 0, 1 / any_value(n) - coalesce(sum(mean * weight), 0)
+        FROM size, complete LEFT JOIN slope_weights USING (flight_id) GROUP BY flight_id
+    ),
+    days AS (
+        SELECT j, fsum(weight * arr_delay) AS share, sum(weight * e) AS pull, sum(weight ^ 2) AS w2
+        FROM weights JOIN residuals USING (flight_id) JOIN complete USING (flight_id)
+        GROUP BY j, flight_year, flight_month, day_of_month
+    ),
+    noise AS (
+        SELECT v / freedom AS variance
+        FROM swept, (SELECT n - 1 - (SELECT count(*) FROM fitted) AS freedom FROM size)
+        WHERE i = 0 AND j = 0 AND v IS NOT NULL AND freedom > 0
+    ),
+    terms AS (
+        SELECT j, sum(share) AS coefficient, sqrt(variance * sum(w2)) AS std_error,
+            sqrt(sum(pull ^ 2)) AS day_std_error, if(j > 0, sum(w2) * v, NULL) AS vif
+        FROM noise, days JOIN products USING (j) WHERE i = j GROUP BY j, variance, v
+    )
+    SELECT {["intercept", *CANDIDATES]}[j + 1] AS term, n AS n_train, coefficient, std_error,
+        coefficient / nullif(std_error, 0) AS t_value, day_std_error, vif
+    FROM size, range({len(_NUMBERS)}) AS t(j) LEFT JOIN terms USING (j)"""
