@@ -59,7 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train a delay model on CSV files and print its holdout accuracy."""
-    return run_delay_job(spark, args.csv, args.technique, args.airports, args.model_dir)
+    choices = args.technique, args.airports, args.model_dir, args.missing
+    return run_delay_job(spark, args.csv, *choices)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,6 +73,12 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return forecasts.groupBy("status").count()
 
 
+def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply a saved model to any table that has its fields, such as a timetable."""
+    model, rows = ModelStore(spark, args.model_dir).load(), spark.read.parquet(args.table)
+    return publish(model.transform(rows).select(*rows.columns, "prediction"), args.out_dir)
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the data for a plot of distance against delay, and print its trend line."""
     return run_exploration_job(spark, args.csv, args.out_dir)
@@ -86,9 +93,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new CSV files into a table by year, and print what became of their lines."""
     loaded = LoadedFiles(spark, args.out_dir)
     load = loaded.load if args.replace else loaded.load_new
-    load(CsvLines.open(spark, args.csv, args.root))
-    if args.store:
-        loaded.deliver(FlightStore(spark, args.store))
+    store = FlightStore(spark, args.store) if args.store else None
+    load(CsvLines.open(spark, args.csv, args.root), taken=store and store.revised_ids())
+    if store:
+        loaded.deliver(store)
     return loaded.report().orderBy("file_name")
 
 
@@ -139,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--technique", type=int, choices=TECHNIQUES, required=True, help=techniques)
     train.add_argument("--airports", action="store_true", help="also learn from origin and dest")
     train.add_argument("--model-dir", help="where to save the model")
+    train.add_argument("--missing", nargs="*", default=[], help="codes that mean no airport, as NA")
 
     forecast = command(_forecast)
     forecast.add_argument("departures", help="a Parquet table of departures")
@@ -147,6 +156,11 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--model-dir", help="use the latest model saved here")
     model.add_argument("--registry", help="use the serving model of this registry")
 
+    predict = command(_predict)
+    predict.add_argument("model_dir", help="use the latest model saved here")
+    predict.add_argument("table", help="a Parquet table of flights")
+    predict.add_argument("out_dir", help="the table of these flights with their predictions")
+
     explore = command(_explore)
     explore.add_argument("csv", help=csv_help)
     explore.add_argument("out_dir", help="where to write the plot's tables")

@@ -10,6 +10,7 @@ from gatecast.models.features import NUMERIC, Features
 from gatecast.models.linear import Linear, predict
 from gatecast.operators.split import SPLIT_BUCKET, trains
 from gatecast.sources.csv import CsvLines
+from gatecast.sources.ids import bucket_of
 from gatecast.storage.models import ModelStore
 
 
@@ -27,7 +28,7 @@ class FilesToModel:
 
     def accept(self, csv: CsvLines) -> None:
         """Validate a delivery of files into the store, in place of files with the same names."""
-        self.files.load(csv)
+        self.files.load(csv, self.store.revised_ids())
         self.files.deliver(self.store)
 
     def train(self, learner: Linear = Linear()) -> str:
@@ -37,7 +38,7 @@ class FilesToModel:
     def forecasts(self, version: str | None = None) -> DataFrame:
         """Each stored flight's ``side``, ``label`` and ``prediction`` by a saved model, if any.
 
-        A flight that only a revision has added was never trained on, and counts as a test flight.
+        The side is read off the flight's id, so a revision never moves a flight to the other one.
         """
         scored = predict(self._flights(), {"prediction": self.models.load(version)})
         side = F.when(trains(), "train").otherwise("test").alias("side")
@@ -45,4 +46,4 @@ class FilesToModel:
 
     def _flights(self) -> DataFrame:
         stored = self.store.read().select(KEY, LABEL, *self.features.columns)
-        return stored.join(self.files.split_buckets().select(KEY, SPLIT_BUCKET), KEY, "left")
+        return stored.withColumn(SPLIT_BUCKET, bucket_of(KEY))

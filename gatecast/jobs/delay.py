@@ -1,5 +1,8 @@
 """The whole delay job: from raw CSV files to a trained model and its holdout accuracy."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +12,17 @@ from gatecast.functions.numbers import finite
 from gatecast.jobs.experiment import run_experiment, standard_config
 from gatecast.models.features import AIRPORTS, Features
 from gatecast.models.linear import Linear, predict
+from gatecast.models.tuning import GRID, TunedLinear
 from gatecast.operators.frames import local_table
 from gatecast.operators.prepare import cast_numeric, drop_forbidden
 from gatecast.operators.split import SPLIT_BUCKET, TUNING_BUCKET, assign_buckets, trains
 from gatecast.session import cached
 from gatecast.sources.csv import CsvLines
 from gatecast.storage.models import ModelStore
-from gatecast.storage.shared import checkpoint
+from gatecast.storage.shared import checkpoint, workspace
+
+# A small export may hold one value of a feature. Each candidate then still reaches its minimum.
+_TUNED_LINEAR = TunedLinear(tuple(replace(setting, free_constants=True) for setting in GRID))
 
 
 def run_delay_job(
@@ -24,14 +31,19 @@ def run_delay_job(
     technique: int,
     use_airports: bool = False,
     model_dir: str | None = None,
+    missing: Sequence[str] = (),
 ) -> DataFrame:
     """Train on 70% of the flights in the CSV files at ``path`` and measure on the others.
 
     ``technique`` is 1 for a tuned linear model, 2 for a random forest and 3 for boosted trees.
     Returns one row of metrics. With a ``model_dir``, the model is saved there as a new version.
+    An unreadable number is missing, and so is a code that is empty or among ``missing``.
     """
     config = standard_config(technique, use_airports)
-    with cached(labelled_lines(CsvLines.open(spark, path), config.features)) as rows:
+    if isinstance(config.learner, TunedLinear):
+        config = replace(config, learner=_TUNED_LINEAR)
+    csv = CsvLines.open(spark, path)
+    with workspace(spark), cached(labelled_lines(csv, config.features, missing)) as rows:
         model, accuracy = run_experiment(rows, config)
     if model_dir:
         ModelStore(spark, model_dir).save(model)
@@ -55,20 +67,20 @@ def accuracy_by_group(
         return checkpoint(tested.groupBy("group").agg(F.count("*").alias("n_records"), *errors))
 
 
-def labelled_lines(csv: CsvLines, features: Features) -> DataFrame:
+def labelled_lines(csv: CsvLines, features: Features, missing: Sequence[str] = ()) -> DataFrame:
     """The label, the features and the split buckets of each line that has a label."""
-    records = _bucketed_records(csv, features).where(features.labelled())
+    records = _bucketed_records(csv, features, missing).where(features.labelled())
     return records.select(features.label, *features.columns, SPLIT_BUCKET, TUNING_BUCKET)
 
 
-def _bucketed_records(csv: CsvLines, features: Features) -> DataFrame:
+def _bucketed_records(csv: CsvLines, features: Features, missing: Sequence[str] = ()) -> DataFrame:
     """Every record, with the features' numbers read and its split buckets.
 
     Its ``flight_id`` decides its side, or where it has none the text of its line. A repeated line
     can therefore never be tested after it has been trained on.
     """
     numbers = (features.label, *features.numeric)
-    text = drop_forbidden(csv.require([*numbers, *features.categorical]).text())
+    text = drop_forbidden(csv.require([*numbers, *features.categorical]).text(missing))
     records = cast_numeric(text, {name: name for name in numbers})
     records = records.withColumns({name: finite(F.col(name)) for name in numbers})
     identity = F.coalesce(KEY, "line") if KEY in records.columns else F.col("line")

@@ -7,6 +7,7 @@ from gatecast.operators.prepare import cast_numeric, drop_forbidden
 from gatecast.operators.scatter import points, scatter_density, trend_band, trend_line
 from gatecast.session import cached
 from gatecast.sources.csv import CsvLines
+from gatecast.storage.shared import workspace
 from gatecast.storage.tables import publish
 
 X, Y = LABEL, "distance"
@@ -19,9 +20,12 @@ def run_exploration_job(spark: SparkSession, path: str, out_dir: str) -> DataFra
     The cloud counts flights per cell, and the band bounds the line with 95% confidence. Neither
     grows with the number of flights.
     """
-    allowed = drop_forbidden(CsvLines.open(spark, path).require([X, Y]).text())
-    numbers = cast_numeric(allowed, {X: X, Y: Y})
-    with cached(points(numbers.select("line_id", X, Y), X, Y)) as drawn:
+    with workspace(spark), cached(_points_of(CsvLines.open(spark, path))) as drawn:
         publish(scatter_density(drawn, X, Y, MINUTES_PER_CELL, MILES_PER_CELL), f"{out_dir}/cloud")
         publish(trend_band(drawn, X, Y, "line_id"), f"{out_dir}/band")
         return publish(trend_line(drawn, X, Y), f"{out_dir}/line")
+
+
+def _points_of(csv: CsvLines) -> DataFrame:
+    numbers = cast_numeric(drop_forbidden(csv.require([X, Y]).text()), {X: X, Y: Y})
+    return points(numbers.select("line_id", X, Y), X, Y)

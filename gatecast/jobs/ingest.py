@@ -1,20 +1,20 @@
 """Loading raw CSV files: leniently for the reports, or with every line accounted for."""
 
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.dictionary import KEY, LABEL, NAMES
-from gatecast.functions.hashing import percent_bucket
 from gatecast.jobs.revisions import FlightStore
 from gatecast.operators.frames import collect_bounded, local_table
 from gatecast.operators.joins import lookup
-from gatecast.operators.split import SEED, SPLIT_BUCKET
-from gatecast.sources.csv import MAX_FILES, CsvLines
+from gatecast.sources.csv import CsvLines
+from gatecast.sources.ids import MOVED_FROM, PROOF, find_moves, first_choices, with_moves
 from gatecast.sources.tables import FILES_PER_BATCH, table_path
-from gatecast.storage.commits import PART
-from gatecast.storage.shared import checkpoint
+from gatecast.storage.commits import PART, Part
+from gatecast.storage.shared import checkpoint, materialize, workspace
 from gatecast.storage.tables import KeyedTable, Table
 
 VERDICTS = ("skipped", "bad_shape", "bad_number", "loaded")
@@ -27,8 +27,11 @@ def convert_to_flights(csv: CsvLines, data_dir: str) -> None:
 
     Unreadable fields become null. An existing table is an error and stays as it is.
     """
-    records = csv.require(NAMES).typed(ids=True).select(KEY, *NAMES)
-    records.write.parquet(table_path(data_dir, "flights"))
+    records = csv.require(NAMES).typed(ids=True).select(KEY, PROOF, *NAMES)
+    with workspace(records.sparkSession):
+        records = materialize(records)
+        flights = with_moves(records, find_moves(records)).select(KEY, *NAMES)
+        flights.write.parquet(table_path(data_dir, "flights"))
 
 
 class LoadedFiles:
@@ -46,31 +49,36 @@ class LoadedFiles:
         self.delivered = KeyedTable(spark, f"{path}/delivered", ["file_name"])
 
     def load_new(
-        self, csv: CsvLines, files_per_load: int = FILES_PER_BATCH, max_files: int = MAX_FILES
+        self, csv: CsvLines, files_per_load: int = FILES_PER_BATCH, taken: DataFrame | None = None
     ) -> None:
         """Load the files that are not in the ledger, in steps that a stop does not undo."""
-        new = csv.file_names(max_files)
+        new = csv.file_names()
         if self.ledger.exists():
-            done = collect_bounded(self.ledger.read().select("file_name"), max_files)
+            done = collect_bounded(self.ledger.read().select("file_name"), csv.max_files)
             new -= set(done["file_name"].to_pylist())
         for names in batched(sorted(new), files_per_load):
-            self.load(csv.of_files(names))
+            self.load(csv.of_files(names), taken)
 
-    def load(self, csv: CsvLines) -> None:
-        """Load files in one step, in place of any that were loaded under the same names."""
+    def load(self, csv: CsvLines, taken: DataFrame | None = None) -> None:
+        """Load files in one step, in place of any that were loaded under the same names.
+
+        A line that was ever loaded keeps its id. A new one gets none that another line has had, or
+        that is among the ``taken`` ids. Should that ever move an id, the lines are written twice.
+        """
         verdict = F.col("verdict")
         is_loaded = verdict == "loaded"
-        lines = csv.require(NAMES).checked().select("file_name", "verdict", "line", KEY, *NAMES)
+        columns = ["file_name", "verdict", "line", KEY, PROOF, *NAMES]
+        lines = csv.require(NAMES).checked().select(columns)
         lines = lines.withColumns(
             {
-                SPLIT_BUCKET: percent_bucket(F.col("line"), SEED),
                 "line": F.when(verdict.isin(*_QUARANTINED), F.col("line")),
                 "flight_year": F.when(is_loaded, F.col("flight_year")),
             }
         )
-        # Late records would leave a tiny file for every year in every task. Rebalancing gathers
-        # each year, and adaptive execution cuts the large years into several tasks again.
-        part = self.lines.append(lines.hint("rebalance", *self.lines.partition_by))
+        part = self._append(with_moves(lines, None))
+        lines = self.lines.scan([part]).select(columns)
+        if (moves := find_moves(lines.where(is_loaded), self._held_ids(taken))) is not None:
+            part = self._append(with_moves(lines, moves))
         names = local_table(self.spark, zip(csv.listed or ()), "file_name string")
         written = self.lines.scan([part]).unionByName(names, allowMissingColumns=True)
         counts = written.groupBy("file_name").agg(
@@ -106,15 +114,29 @@ class LoadedFiles:
         """The loaded rows. A filter on ``flight_year`` reads only that year's folders."""
         return self._current("loaded").select("file_name", KEY, *NAMES)
 
-    def split_buckets(self) -> DataFrame:
-        """Each flight's bucket by the text of its line, which keeps repeats on one side."""
-        return self._current("loaded").select(KEY, SPLIT_BUCKET)
+    def ids_of(self, lines: DataFrame) -> DataFrame:
+        """The ``flight_id`` that each ``line_id`` of an archive has here, if it was loaded."""
+        moved = self._current("loaded").dropna(subset=MOVED_FROM).select(MOVED_FROM, PROOF, KEY)
+        found = lookup(first_choices(lines), moved.toDF(KEY, PROOF, "moved"), [KEY, PROOF], "left")
+        return found.select("line_id", F.coalesce("moved", KEY).alias(KEY))
 
     def quarantine(self) -> DataFrame:
         """The malformed lines, each with its file, its text and the ``reason``."""
         reason = F.col("verdict").alias("reason")
         return self._current(*_QUARANTINED).select("file_name", "line", reason)
 
+    def _append(self, lines: DataFrame) -> Part:
+        # Late records would leave a tiny file for every year in every task. Rebalancing gathers
+        # each year, and adaptive execution cuts the large years into several tasks again.
+        return self.lines.append(lines.hint("rebalance", *self.lines.partition_by))
+
+    def _held_ids(self, taken: DataFrame | None) -> DataFrame | None:
+        held = [] if taken is None else [taken.select(KEY, F.lit(None).cast("long").alias(PROOF))]
+        if self.ledger.exists():
+            loads = F.explode(F.array_append("earlier_loads", F.col("load_id"))).alias(PART)
+            held.append(self._loaded_in(self.ledger.read().select(loads)).select(KEY, PROOF))
+        return reduce(DataFrame.union, held) if held else None
+
     def _with_history(self, entries: DataFrame) -> DataFrame:
         none = F.array().cast("array<string>")
         if not self.ledger.exists():
@@ -131,7 +153,11 @@ class LoadedFiles:
     def _flights_of(self, loads: DataFrame) -> DataFrame:
         """The flights that the given loads have of the given files."""
         loads = loads.toDF("file_name", PART)
+        lines = lookup(self._loaded_in(loads), loads, ["file_name", PART], "left_semi")
+        return lines.select(KEY, *NAMES)
+
+    def _loaded_in(self, loads: DataFrame) -> DataFrame:
+        """The loaded lines of the parts that ``loads`` name. Other parts are not opened."""
         parts = collect_bounded(loads.select(PART).distinct(), len(self.lines.log.history()))
         wanted = F.col(PART).isin(parts[PART].to_pylist()) & (F.col("verdict") == "loaded")
-        lines = lookup(self.lines.scan().where(wanted), loads, ["file_name", PART], "left_semi")
-        return lines.select(KEY, *NAMES)
+        return self.lines.scan().where(wanted)

@@ -46,6 +46,12 @@ class FlightStore:
         """The current flights, with the ``revision_id`` that they come from, if any."""
         return self.table.read().where(~F.col("withdrawn")).select(KEY, "revision_id", *NAMES)
 
+    def revised_ids(self) -> DataFrame | None:
+        """The ids that revisions have named, some of them repeatedly; None for a new store."""
+        if not self.table.exists():
+            return None
+        return self.table.scan().where(F.col("revision_id").isNotNull()).select(KEY)
+
     def version(self) -> str:
         """A name for the content. Compaction keeps it, as do revisions that change nothing."""
         parts = self.table.log.current()

@@ -1,23 +1,23 @@
 """Whole training jobs, studies that compare them, and putting a model to use."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.dictionary import KEY
+from gatecast.dictionary import KEY, LABEL
 from gatecast.functions.metrics import ACCURACY_DDL
-from gatecast.jobs import forecast, study
+from gatecast.jobs import forecast, study, timetable
 from gatecast.jobs.arriving_files import FilesToModel
 from gatecast.jobs.delay import run_delay_job
 from gatecast.jobs.experiment import STANDARD_CONFIGS, Config, run_experiment, standard_config
 from gatecast.jobs.retrain import ModelRegistry
 from gatecast.jobs.revisions import FlightStore
+from gatecast.models.features import AIRPORTS
+from gatecast.models.filling import FilledLinear
 from gatecast.operators.frames import local_table
-from gatecast.operators.ranks import with_row_numbers
 from gatecast.plans import inputs
-from gatecast.sources.csv import lasting_id
 from gatecast.sources.tables import read_table
 from gatecast.storage.models import ModelStore
-from gatecast.storage.shared import output_folder
+from gatecast.storage.shared import output_folder, workspace
 
 
 def delay_job_linear_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +93,31 @@ def files_to_model_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     for delivery in (names[: len(names) // 2], names[len(names) // 2 :]):
         job.accept(csv.of_files(delivery))
     forecasts = job.forecasts(job.train())
+    return job.files.ids_of(csv.lines).join(forecasts, KEY).select("line_id", *forecasts.columns)
 
-    text = lasting_id(F.lit(0)).alias("text")
-    lines = with_row_numbers(csv.lines.select("*", text), ["text"], [F.asc("line_id")], "repeat")
-    ids = lines.select("line_id", lasting_id(F.col("repeat")).alias(KEY))
-    return ids.join(forecasts, KEY).select("line_id", *forecasts.columns)
+
+def fill_and_forecast_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save an airport model that fills missing features, and forecast every test flight with it."""
+    models = ModelStore(spark, output_folder(spark, out_dir, "filled-model"))
+    version = models.save(FilledLinear().fit(inputs.training(spark, data_dir), AIRPORTS))
+    scored = models.load(version).transform(inputs.held_out(spark, data_dir))
+    filled = (f"{name}_filled" for name in AIRPORTS.numeric)
+    n_filled = sum(F.col(f"{name}_missing") for name in AIRPORTS.numeric).alias("n_filled")
+    return scored.select(KEY, _label(), *filled, n_filled, "prediction")
+
+
+def timetable_forecast_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save a model of the timetable alone, and forecast each flight without its own delay."""
+    models = ModelStore(spark, output_folder(spark, out_dir, "timetable-model"))
+    rows = timetable.with_folds(inputs.labelled(spark, data_dir))
+    with workspace(spark):
+        version = models.save(timetable.fit_timetable_model(rows))
+    scored = models.load(version).transform(rows)
+    return scored.select(KEY, "fold", _label(), "route_effect", "prediction")
 
 
 def retrain_and_promote(
@@ -125,6 +145,10 @@ def score_departures_saved_model(
     return forecast.write_forecasts(model, departures, f"{folder}/forecasts")
 
 
+def _label() -> Column:
+    return F.col(LABEL).cast("double").alias("label")
+
+
 def _accuracy(spark: SparkSession, data_dir: str, config: Config) -> DataFrame:
     outcome = run_experiment(inputs.labelled(spark, data_dir), config)
     return local_table(spark, [outcome.metrics], ACCURACY_DDL)

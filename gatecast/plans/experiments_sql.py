@@ -1,18 +1,20 @@
-"""The whole job with the tuned numeric linear model in DuckDB SQL."""
+"""The whole jobs with linear models of numbers in DuckDB SQL."""
 
 from gatecast.plans.inputs_sql import (
     IS_USABLE,
     PREDICTION,
     RECORDS,
     SETTINGS,
+    SPLIT,
     accuracy,
     bucket,
     finite_number,
     grid_fits,
+    swept,
 )
 
 
-def _tuned_accuracy(source: str, key: str) -> str:
+def _tuned_accuracy(source: str, key: str, free_constants: bool = False) -> str:
     return f"""{SETTINGS},
     usable AS (
         SELECT *, {bucket(12345, key)} < 70 AS trains, {bucket(12346, key)} < 70 AS fits
@@ -23,7 +25,7 @@ def _tuned_accuracy(source: str, key: str) -> str:
         UNION ALL
         SELECT 'whole', * FROM usable WHERE trains
     ),
-    models AS ({grid_fits("fitted")}),
+    models AS ({grid_fits("fitted", free_constants)}),
     winner AS (
         SELECT candidate FROM models, usable WHERE part = 'inner' AND trains AND NOT fits
         GROUP BY candidate ORDER BY avg(({PREDICTION} - arr_delay) ^ 2), candidate LIMIT 1
@@ -41,4 +43,57 @@ TUNED_LINEAR_ACCURACY_FROM_CSV = f"""
             {finite_number("f[21]")} AS taxi_out
         FROM records
     ),
-    {_tuned_accuracy("numbers", "line")}"""
+    {_tuned_accuracy("numbers", "line", free_constants=True)}"""
+
+TIMETABLE_FORECASTS = f"""
+    WITH {SPLIT},
+    folded AS (
+        SELECT *, if(trains, tuning_bucket % 5, NULL)::INT AS fold, arr_delay::DOUBLE AS label
+        FROM labelled
+    ),
+    levels AS MATERIALIZED (
+        SELECT flight_id, coalesce(fold, 5) AS own_fold, label, unnest(range(1, 8)) AS i,
+            unnest([
+                [unique_carrier], [origin], [dest], [origin, dest], [flight_month::VARCHAR],
+                [day_of_week::VARCHAR], [floor(crs_dep_time / 100)::BIGINT::VARCHAR]
+            ]) AS level
+        FROM folded
+    ),
+    sources AS (
+        SELECT left_out, i, level, count(*) AS n, sum(label) AS total,
+            sum(n) OVER every AS all_n, sum(total) OVER every AS all_total
+        FROM levels JOIN range(6) AS t(left_out) ON own_fold NOT IN (left_out, 5)
+        GROUP BY left_out, i, level WINDOW every AS (PARTITION BY left_out, i)
+    ),
+    effects AS MATERIALIZED (
+        SELECT flight_id, l.i, coalesce((total * all_n - n * all_total) / all_n / (n + 20), 0) AS x
+        FROM levels l LEFT JOIN sources s
+            ON left_out = own_fold AND s.i = l.i AND s.level IS NOT DISTINCT FROM l.level
+        UNION ALL
+        SELECT flight_id, 0, label FROM folded
+    ),
+    learned AS (SELECT effects.* FROM effects JOIN folded USING (flight_id) WHERE trains),
+    {swept("learned", 7, 0.1)},
+    model AS (
+        SELECT i, if(i = 0, 0, v) AS slope, if(i = 0, mean, -v * mean) AS shift
+        FROM swept JOIN (SELECT i, avg(x) AS mean FROM learned GROUP BY i) USING (i) WHERE j = 0
+    )
+    SELECT flight_id, fold, label, max(x) FILTER (i = 4) AS route_effect,
+        sum(slope * x + shift) AS prediction
+    FROM folded JOIN effects USING (flight_id) LEFT JOIN model USING (i)
+    GROUP BY flight_id, fold, label"""
+
+# All columns but the prediction, whose hundreds of indicators are beyond SQL.
+FILLED_TEST_FEATURES = f"""
+    WITH {SPLIT},
+    medians AS (
+        SELECT origin, grouping(origin) = 1 AS overall,
+            quantile_disc(dep_delay, 0.5) AS dep_delay, quantile_disc(taxi_out, 0.5) AS taxi_out
+        FROM labelled WHERE trains GROUP BY ROLLUP (origin)
+    )
+    SELECT flight_id, arr_delay::DOUBLE AS label,
+        coalesce(f.dep_delay, own.dep_delay, every.dep_delay, 0)::DOUBLE AS dep_delay_filled,
+        coalesce(f.taxi_out, own.taxi_out, every.taxi_out, 0)::DOUBLE AS taxi_out_filled,
+        (f.dep_delay IS NULL)::INT + (f.taxi_out IS NULL)::INT AS n_filled
+    FROM labelled f LEFT JOIN medians own USING (origin) LEFT JOIN medians every ON every.overall
+    WHERE NOT trains"""

@@ -1,14 +1,13 @@
-"""Headed CSV files of flight records.
+"""Headed CSV files, as spreadsheets, databases and data-frame libraries export them.
 
-``read_csv`` is Spark's CSV reader, for well-formed files of one layout. ``CsvLines`` keeps the text
-of every line beside its fields, which is what it takes to account for malformed lines one by one
-and to split rows that have no id reproducibly. It finds the columns by each file's own header.
-Fields may be quoted, but no field may hold a line break.
+``read_csv`` gives any such files as a typed table. ``CsvLines`` keeps the text of every record
+beside its fields, which is what it takes to account for malformed ones one by one and to split rows
+that have no id reproducibly. Both find the columns by each file's own header, and read quoted
+fields with separators, doubled quotes and line breaks, in files that any number of tasks share.
 """
 
-import csv
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -17,18 +16,23 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from gatecast.dictionary import FIELDS, HEADER, KEY, Field
-from gatecast.functions.numbers import finite, parse_integer, parse_number
+from gatecast.functions.numbers import finite, parse_number
+from gatecast.functions.types import narrowest_type, parse_as, types_that_fit
 from gatecast.operators.frames import (
     collect_bounded,
     evaluate_once,
     local_table,
-    name_of,
     stack,
     with_every,
 )
 from gatecast.operators.joins import lookup
+from gatecast.sources.dialect import Dialect
+from gatecast.sources.headers import Finding, header_of_each, inspect, readable_under
+from gatecast.sources.ids import with_ids
+from gatecast.sources.multiline import whole_records
 from gatecast.sources.tables import FILES_PER_BATCH, SCHEMAS, file_stream, watched_path
 from gatecast.storage import files
 
@@ -40,33 +44,39 @@ MISSING_MARKERS = (
     *("NaN", "-NaN", "nan", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )
 
-# The most file names that are held in memory, as Spark holds those of any table that it reads.
+# The default for the most files, and splits of files, whose names are held in memory. Spark holds
+# those of any table that it reads, too.
 MAX_FILES = 10_000_000
 
-_URI, _LAYOUT, _QUOTED, _SPLIT = "_uri", "_layout", "_quoted", "_fields"
-_IN_HEADERS = "ArrDelay"
-_END_OF_LINE = "<end of line>"
+_URI, _LAYOUT, _SPLIT = "_uri", "_layout", "_fields"
 _LOCAL_SCHEME = "^file:/+"
-_REPEATS_PER_ARRAY = 100_000
-_TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: str | None = None,
-    null_value: str | None = None,
+    null_value: str | Sequence[str] = (),
     sep: str = ",",
+    quoting: bool = True,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
-    """Read headed CSV files. Without a ``schema``, an extra pass infers the types.
+    """Read CSV files that each start with a header, and skip blank lines and repeated headers.
 
-    ``null_value=MISSING`` keeps numeric columns numeric; otherwise one ``NA`` makes a column text.
-    For several such markers, see ``CsvLines.text`` and ``CsvLines.typed``.
+    Without a ``schema``, which names and types the columns in their order, an extra pass infers
+    the types. An empty field is null, and so is one that is ``null_value`` or any of several, such
+    as ``MISSING_MARKERS``; otherwise one ``NA`` makes a column text. A short record lacks its last
+    fields, and surplus ones are ignored. A file that ends inside quotes is refused by name.
     """
-    infer = schema is None
-    return spark.read.csv(
-        path, schema=schema, sep=sep, header=True, inferSchema=infer, nullValue=null_value
-    )
+    dialect = Dialect(sep, quoting, header_column=None)
+    lines = CsvLines.open(spark, path, dialect=dialect, max_files=max_files)
+    missing = [null_value] if isinstance(null_value, str) else null_value
+    if schema is None:
+        return lines.table(lines.column_types(missing), missing)
+    declared = StructType.fromDDL(schema)
+    names = [*lines.columns, *(f"_c{place}" for place in range(len(lines.columns), len(declared)))]
+    types = {name: field.dataType.simpleString() for name, field in zip(names, declared)}
+    return lines.table(types, missing).toDF(*declared.names)
 
 
 def with_field_names(rows: DataFrame) -> DataFrame:
@@ -75,18 +85,15 @@ def with_field_names(rows: DataFrame) -> DataFrame:
 
 
 class _Layout(NamedTuple):
-    """A header line, and one file that has it."""
+    """A header, its columns, and one file that has it."""
 
     header: str
+    columns: list[str]
     file_name: str
 
-    @property
-    def columns(self) -> list[str]:
-        return next(csv.reader([self.header]))
-
 
 class _Contents(NamedTuple):
-    """The layouts of some files, their lines with each one's layout, and if any has a quote."""
+    """The layouts of some files, their records with each one's layout, and if any has a quote."""
 
     layouts: list[_Layout]
     lines: DataFrame
@@ -97,30 +104,45 @@ class _Contents(NamedTuple):
 class CsvLines:
     """The lines of CSV files, as rows with ``file_name`` and ``line``.
 
-    ``header`` is None if each file brings its own. ``listed`` is None for archives and streams.
+    All methods take a record that spans lines for one line. ``header`` is None if each file brings
+    its own. ``listed`` and ``rejoin``, which reads such records, are None for archives and streams.
     """
 
     lines: DataFrame
     header: str | None = None
+    dialect: Dialect = Dialect()
+    max_files: int = MAX_FILES
     listed: frozenset[str] | None = None
-    quoting: bool = True
+    rejoin: Callable[[Collection[str]], DataFrame] | None = None
 
     @classmethod
     def open(
-        cls, spark: SparkSession, path: str, root: str | None = None, header: str | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        root: str | None = None,
+        header: str | None = None,
+        dialect: Dialect = Dialect(),
+        max_files: int = MAX_FILES,
     ) -> "CsvLines":
         """Read the CSV files at or below ``path``, or an archive if it ends in ``.parquet``.
 
-        A file's name is its whole path, or the part of that below the folder ``root``. Its header
-        is its first line with the column ``ArrDelay``, and a file of records without one is
-        refused, unless ``header`` says what all files hold. Archives are tables of lines in the
-        standard order, in which every comma separates.
+        A file's name is its whole path, or the part of that below the folder ``root``. A file of
+        records without a header is refused, unless ``header`` says what all files hold. Archives
+        are tables of lines in the standard order, in which every comma separates.
         """
         if _is_archive(path):
-            return cls._of_archive(spark.read, path)
+            return replace(cls._of_archive(spark.read, path), max_files=max_files)
         text, prefix = spark.read.text(path, recursiveFileLookup=True), _prefix(spark, root)
         listed = frozenset(_path_of(uri).removeprefix(prefix) for uri in text.inputFiles())
-        return cls(_named_lines(text, prefix), header, listed)
+
+        def rejoin(uris: Collection[str]) -> DataFrame:
+            uncut = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+            chosen = uncut.where(F.col("_metadata.file_path").isin(*uris))
+            records = whole_records(chosen, dialect, max_files)
+            return records.select(*_named(F.col("uri"), prefix), "line", "position")
+
+        return cls(_named_lines(text, prefix), header, dialect, max_files, listed, rejoin)
 
     @classmethod
     def watch(
@@ -130,7 +152,10 @@ class CsvLines:
         header: str = HEADER,
         files_per_batch: int = FILES_PER_BATCH,
     ) -> "CsvLines":
-        """Stream the files with this ``header``, or the parts of an archive, that arrive."""
+        """Stream the files with this ``header``, or the parts of an archive, that arrive.
+
+        A stream is read in one pass, so a file with a record that spans lines is refused by name.
+        """
         reader, watched = file_stream(spark, files_per_batch), watched_path(spark, path)
         if _is_archive(path):
             return cls._of_archive(reader, watched)
@@ -139,18 +164,18 @@ class CsvLines:
     @classmethod
     def _of_archive(cls, reader: DataFrameReader | DataStreamReader, path: str) -> "CsvLines":
         lines = reader.schema(SCHEMAS["flight_lines"]).parquet(path)
-        return cls(lines.drop("line_no"), HEADER, quoting=False)
+        return cls(lines.drop("line_no"), HEADER, Dialect(quoting=False, header_column=None))
 
     @property
     def columns(self) -> list[str]:
         """The names in all headers, in the order of their first appearance."""
         return list(dict.fromkeys(c for layout in self._contents.layouts for c in layout.columns))
 
-    def file_names(self, max_files: int = MAX_FILES) -> frozenset[str]:
+    def file_names(self) -> frozenset[str]:
         """The names of the files, empty ones included. Only an archive has to be read for that."""
         if self.listed is not None:
             return self.listed
-        names = collect_bounded(self.lines.select("file_name").distinct(), max_files)
+        names = collect_bounded(self.lines.select("file_name").distinct(), self.max_files)
         return frozenset(names["file_name"].to_pylist())
 
     def of_files(self, names: Collection[str]) -> "CsvLines":
@@ -171,6 +196,23 @@ class CsvLines:
         """The lines other than headers, wherever they stand, and blank ones, with a ``line_id``."""
         return self._contents.lines.where(self._is_record())
 
+    def table(self, types: Mapping[str, str], missing: Sequence[str] = ()) -> DataFrame:
+        """One row per record, with these columns in these types; null if missing or unreadable."""
+        values = (_value(self._text_of(c), own, missing).alias(c) for c, own in types.items())
+        return self._split(self.records()).select(*values)
+
+    def flight_table(self, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+        """All columns: ids and flight fields under their names and types, and others as text."""
+        known = {KEY: "bigint"} | {field.header: field.type for field in FIELDS}
+        types = {column: known.get(column, "string") for column in self.columns}
+        return with_field_names(self.table(types, missing))
+
+    def column_types(self, missing: Sequence[str] = ()) -> dict[str, str]:
+        """The narrowest type that holds all values of each column. One without values is text."""
+        found = self._fitting_types(missing).select("column_name", narrowest_type(F.col("fitting")))
+        by_place = dict(found.collect())
+        return {name: by_place.get(place, "string") for place, name in enumerate(self.columns)}
+
     def text(self, missing: Sequence[str] = ()) -> DataFrame:
         """One row per record, with its fields as text; null if absent, empty or in ``missing``.
 
@@ -183,9 +225,9 @@ class CsvLines:
     def typed(self, missing: Sequence[str] = (MISSING,), ids: bool = False) -> DataFrame:
         """One row per record, with its fields typed; null if missing or unreadable.
 
-        With ``ids``, each has its ``lasting_id`` as ``flight_id``, at the cost of one shuffle.
+        With ``ids``, each has the id and proof of ``ids.with_ids``, at the cost of one shuffle.
         """
-        records = _with_ids(self.records()) if ids else self.records()
+        records = with_ids(self.records()) if ids else self.records()
         return self._split(records).withColumns(self._typed(missing)).drop(_SPLIT, _LAYOUT)
 
     def checked(self, missing: Sequence[str] = (MISSING,)) -> DataFrame:
@@ -207,32 +249,21 @@ class CsvLines:
             .when(F.array_contains(unreadable, True), "bad_number")
             .otherwise("loaded")
         )
-        typed = self._split(_with_ids(self._contents.lines)).withColumns(self._typed(missing))
+        typed = self._split(with_ids(self._contents.lines)).withColumns(self._typed(missing))
         return typed.withColumn("verdict", verdict).drop(_SPLIT, _LAYOUT)
 
     def infer_types(self) -> DataFrame:
-        """For each column, the narrowest type that holds all of its values.
+        """For each column, the narrowest type of number that holds all of its values, or text.
 
         ``type_as_read`` takes ``NA`` for text and ``type_with_na`` takes it for a missing value.
         A column without values is text.
         """
-        text = F.col("text")
-        unpadded = ~text.contains(" ")
-        width = (
-            F.when(text.isNull() | text.isin("", MISSING), None)
-            .when(unpadded & parse_integer(text).isNotNull(), 0)
-            .when(unpadded & parse_integer(text, "bigint").isNotNull(), 1)
-            .when(parse_number(text).isNotNull(), 2)
-            .otherwise(3)
-        )
-        by_column = self._values().groupBy("column_name")
-        widest = by_column.agg(F.max(width).alias("width"), F.bool_or(text == MISSING).alias("na"))
-        narrowest = F.coalesce(name_of("width", _TYPES_BY_WIDTH), F.lit("string"))
+        narrowest = narrowest_type(F.col("fitting").bitwiseAND(NUMBERS))
         place = F.array_position(F.lit(self.columns), F.col("column_name")).cast("int")
-        return with_every(widest, "column_name", self.columns).select(
+        return with_every(self._fitting_types([MISSING]), "column_name", self.columns).select(
             "column_name",
             place.alias("column_no"),
-            F.when(F.col("na"), "string").otherwise(narrowest).alias("type_as_read"),
+            F.when(F.col("marked"), "string").otherwise(narrowest).alias("type_as_read"),
             narrowest.alias("type_with_na"),
         )
 
@@ -257,16 +288,20 @@ class CsvLines:
 
     @cached_property
     def _contents(self) -> _Contents:
-        lines = self.lines
+        lines, dialect, findings = self.lines, self.dialect, []
         if self.listed is not None:
+            lines, findings = self._inspected()
             lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+        quoted = any(f.has_quote for f in findings) or (lines.isStreaming and dialect.quoting)
         if self.header is not None:
-            checked = lines.where(_has_no_other_header(self.header)) if self.quoting else lines
-            return _Contents([_Layout(self.header, "The header")], checked.drop(_URI), self.quoting)
+            layout = _Layout(self.header, dialect.names(self.header), "The header")
+            readable = lines.where(readable_under(self.header, dialect))
+            return _Contents([layout], readable.drop(_URI), quoted)
 
-        headers, quoted = _find_headers(lines)
+        headers = header_of_each(findings, dialect)
         examples = {header: _path_of(uri) for uri, header in reversed(headers.items())}
-        layouts = [_Layout(*layout) for layout in sorted(examples.items())] or [_Layout(HEADER, "")]
+        examples = sorted(examples.items()) or [(HEADER if dialect.header_column else "", "")]
+        layouts = [_Layout(header, dialect.names(header), name) for header, name in examples]
         if len(layouts) > 1:
             numbers = {layout.header: number for number, layout in enumerate(layouts)}
             rows = ((uri, numbers[header]) for uri, header in headers.items())
@@ -274,6 +309,20 @@ class CsvLines:
             lines = lookup(lines, table, [_URI], "left").fillna(0, [_LAYOUT])
         return _Contents(layouts, lines.drop(_URI), quoted)
 
+    def _inspected(self) -> tuple[DataFrame, list[Finding]]:
+        """Whole records, and findings about them. Only files that need it are read again."""
+
+        def findings_in(lines: DataFrame, position: Column | str) -> list[Finding]:
+            placed = lines.select(_URI, position, "line").toDF("uri", "position", "line")
+            return inspect(placed, self.dialect, self.max_files)
+
+        findings = findings_in(self.lines, F.monotonically_increasing_id())
+        if not (spanning := {finding.uri for finding in findings if finding.spans_lines}):
+            return self.lines, findings
+        records, plain = self.rejoin(spanning), self.lines.where(~F.col(_URI).isin(*spanning))
+        findings = [f for f in findings if f.uri not in spanning] + findings_in(records, "position")
+        return plain.unionByName(records.drop("position")), findings
+
     def _by_layout(self, values: Sequence) -> Column:
         return F.lit(values[0]) if len(values) == 1 else F.get(F.lit(list(values)), _LAYOUT)
 
@@ -282,21 +331,9 @@ class CsvLines:
         return (F.col("line") != header) & (F.trim("line") != "")
 
     def _split(self, lines: DataFrame) -> DataFrame:
-        """Add each line's fields. Only a line that has a quote needs Spark's CSV parser."""
-        line, plain = F.col("line"), F.split("line", ",")
-        if not self._contents.quoted:
-            return evaluate_once(lines, {_SPLIT: plain})
-        # The parser fills a short line up with nulls, so a marker has to show where it ended.
-        widest = max(len(layout.columns) for layout in self._contents.layouts)
-        names = [f"f{i}" for i in range(widest + 1)]
-        marked = F.concat(line, F.lit(f",{_END_OF_LINE}"))
-        parsed = F.from_csv(marked, ", ".join(f"{name} string" for name in names), {"escape": '"'})
-        lines = evaluate_once(lines, {_QUOTED: F.when(line.contains('"'), parsed)})
-        texts = F.array(*(F.coalesce(F.col(_QUOTED)[name], F.lit("")) for name in names))
-        end = F.nullif(F.array_position(texts, _END_OF_LINE).cast("int"), F.lit(0))
-        quoted = F.slice(texts, 1, F.coalesce(end - 1, F.lit(len(names))))
-        fields = F.when(F.isnull(_QUOTED), plain).otherwise(quoted)
-        return evaluate_once(lines, {_SPLIT: fields}).drop(_QUOTED)
+        """Add each line's fields. Without any quotes, all of that stays in generated code."""
+        fields = self.dialect.fields if self._contents.quoted else self.dialect.plain_fields
+        return evaluate_once(lines, {_SPLIT: fields(F.col("line"))})
 
     def _text_of(self, column: str) -> Column:
         """A column's text in a split line; null if the line or its header lacks it."""
@@ -313,69 +350,22 @@ class CsvLines:
         spread = stack(map(self._text_of, self.columns), "column_name", "text")
         return self._split(self.records()).select(spread)
 
-    def _typed(self, missing: Sequence[str]) -> dict[str, Column]:
-        # A marker without digits is no integer anyway, and testing for it doubles the code.
-        has_digits = re.search("[0-9]", "".join(missing))
-
-        def parse(field: Field, text: Column) -> Column:
-            present = F.when(~text.isin("", *missing), text)
-            if field.type == "int":
-                return parse_integer(present if has_digits else text)
-            return present
-
-        return {field.name: parse(field, text) for field, text in self._fields(FIELDS)}
-
-
-def lasting_id(repeat: Column) -> Column:
-    """A 64-bit hash of ``file_name``, ``line`` and which ``repeat`` of it that is, from 0.
-
-    Among n lines, the chance that any two share an id is about (n / 6e9) squared.
-    """
-    return F.xxhash64("file_name", "line", repeat.cast("long"))
-
-
-def _with_ids(lines: DataFrame) -> DataFrame:
-    """Equal lines of a file are counted and then written out again, so none has to be sorted."""
-    count, first = F.col("count"), F.col("first")
-    counted = lines.groupBy(lines.drop("line_id").columns).count()
-    firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_REPEATS_PER_ARRAY)))
-    repeats = F.explode(F.sequence(first, F.least(first + _REPEATS_PER_ARRAY, count) - 1))
-    numbered = counted.withColumn("first", firsts).withColumn("repeat", repeats)
-    return numbered.withColumn(KEY, lasting_id(F.col("repeat"))).drop("count", "first", "repeat")
-
-
-def _is_header() -> Column:
-    line = F.col("line")
-    return line.contains(_IN_HEADERS) & line.rlike(f'(^|,)("?){_IN_HEADERS}\\2(,|$)')
-
-
-def _has_no_other_header(header: str) -> Column:
-    """Fail at a header with other columns, whose records would be misread without a trace."""
-    agrees = F.col("line").startswith(header) | F.lit(header).startswith(F.col("line"))
-    error = F.raise_error(F.concat("file_name", F.lit(f" has another header than {header}")))
-    return F.when(_is_header() & ~agrees, error).otherwise(True)
+    def _fitting_types(self, missing: Sequence[str]) -> DataFrame:
+        """For each column, the set of ``fitting`` types, and whether any value is ``marked``."""
+        text, marked = F.col("text"), F.col("text").isin(list(missing))
+        fitting = F.bit_and(F.when((text != "") & ~marked, types_that_fit(text)))
+        by_column = self._values().groupBy("column_name")
+        return by_column.agg(fitting.alias("fitting"), F.bool_or(marked).alias("marked"))
 
+    def _typed(self, missing: Sequence[str]) -> dict[str, Column]:
+        return {f.name: _value(text, f.type, missing) for f, text in self._fields(FIELDS)}
 
-def _find_headers(lines: DataFrame) -> tuple[dict[str, str], bool]:
-    """From one pass, the header of each file that is not blank, and whether any line has a quote.
 
-    A header may come again, also cut short or with surplus fields, but not with other columns.
-    """
-    found = (
-        lines.where(F.trim("line") != "")
-        .groupBy(_URI, F.when(_is_header(), F.col("line")).alias("header"))
-        .agg(F.min("line_id").alias("first"), F.max(F.col("line").contains('"')).alias("quoted"))
-    )
-    table = collect_bounded(found, 2 * MAX_FILES).sort_by("first").to_pydict()
-    headers: dict[str, str] = {}
-    for uri, header in zip(table[_URI], table["header"], strict=True):
-        if header is not None:
-            known = headers.setdefault(uri, header)
-            if not (known.startswith(header) or header.startswith(known)):
-                raise ValueError(f"{_path_of(uri)} has two different headers.")
-    if headless := set(table[_URI]) - set(headers):
-        raise ValueError(f"{_path_of(min(headless))} has no header with the column {_IN_HEADERS}.")
-    return headers, any(table["quoted"])
+def _value(text: Column, data_type: str, missing: Sequence[str]) -> Column:
+    # A marker without digits is no integer anyway, and testing for it doubles the generated code.
+    if data_type in ("int", "bigint") and not re.search("[0-9]", "".join(missing)):
+        return parse_as(text, data_type)
+    return F.when(~text.isin("", *missing), parse_as(text, data_type))
 
 
 def _is_archive(path: str) -> bool:
@@ -393,8 +383,11 @@ def _prefix(spark: SparkSession, root: str | None) -> str:
 
 
 def _named_lines(text: DataFrame, prefix: str) -> DataFrame:
+    return text.select(*_named(F.col("_metadata.file_path"), prefix), text.value.alias("line"))
+
+
+def _named(uri: Column, prefix: str) -> tuple[Column, Column]:
     # Spark gives the path as in a URL, where a plus sign stands for itself.
-    uri = F.col("_metadata.file_path")
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     name = F.regexp_replace(F.regexp_replace(path, _LOCAL_SCHEME, "/"), rf"^\Q{prefix}\E", "")
-    return text.select(uri.alias(_URI), name.alias("file_name"), text.value.alias("line"))
+    return uri.alias(_URI), name.alias("file_name")

@@ -20,7 +20,8 @@ from gatecast.models.linear import Linear
 from gatecast.models.tuning import GRID
 from gatecast.operators.evaluation import regression_metrics, score
 from gatecast.operators.prepare import model_table, training_rows
-from gatecast.plans import experiments, inputs, loading_sql
+from gatecast.plans import experiments, experiments_sql, inputs, loading_sql
+from gatecast.sources import ids
 from gatecast.sources.csv import MISSING, MISSING_MARKERS, CsvLines, read_csv, with_field_names
 from gatecast.storage.models import ModelStore
 from gatecast.storage.tables import Table
@@ -126,7 +127,7 @@ def test_columns_are_found_by_their_header(spark, tmp_path):
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     damaged = ["ArrDelay,DepDelay,TaxiOut,", "ArrDelay,Dep", "ArrDelay was resent"]
     write_csv(tmp_path / "a.csv", "1,2,3", *damaged, header="ArrDelay,DepDelay,TaxiOut")
-    quoted = ['"1","a, ""b""","3","1","2"', '2,,3,"1"', '"3","unclosed']
+    quoted = ['"1","a, ""b""","3","1","2"', '2,,3,"1"', '"3","two\nlines"']
     write_csv(tmp_path / "b.csv", *quoted, header='"","TailNum","TaxiOut","ArrDelay","DepDelay"')
     records = CsvLines.open(spark, str(tmp_path)).typed()
     found = records.dropna(subset="taxi_out").select("arr_delay", *NUMERIC.numeric, "tail_num")
@@ -140,6 +141,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         (["delay,late,taxi", "1,2,3"], "b.csv has no header"),
         ([made_up.csv_line(RECORD)], "b.csv has no header"),
         (["ArrDelay,DepDelay", "1,2"], "b.csv has no column TaxiOut"),
+        ([HEADER, '"3","unclosed'], "b.csv ends inside a quoted field"),
         ([HEADER, "TaxiOut,ArrDelay,DepDelay"], "b.csv has two different headers"),
     ],
 )
@@ -192,6 +194,22 @@ def test_linear_job_with_airports_is_the_best_candidate_refitted(spark, data_dir
     assert tuple(found) == pytest.approx(expected, rel=1e-5)
 
 
+def test_linear_job_lets_a_constant_feature_stand_in_for_the_intercept(spark, tmp_path):
+    rng, records = random.Random(5), []
+    while len(records) < 400:
+        delay, taxi = rng.randrange(60), rng.choice([15, 15, 30])
+        label = delay + taxi + rng.randrange(3)
+        line = made_up.csv_line(RECORD | {"dep_delay": delay, "taxi_out": taxi, "arr_delay": label})
+        outer, inner = (brute_force.bucket(seed, [line])[0] for seed in (12345, 12346))
+        # Only lines that validate or test have another taxi time, so no intercept may win.
+        if taxi == 15 or max(outer, inner) >= 70:
+            records.append({"line_id": len(records), "file_name": "a.csv", "line": line})
+    made_up.write_tables(tmp_path, {"flight_lines": records})
+    found = run_delay_job(spark, inputs.lines_path(str(tmp_path)), 1, model_dir=f"{tmp_path}/model")
+    assert_same(found, query(str(tmp_path), experiments_sql.TUNED_LINEAR_ACCURACY_FROM_CSV))
+    assert ModelStore(spark, f"{tmp_path}/model").load().intercept == 0
+
+
 @pytest.mark.parametrize(
     ("job", "features"),
     [
@@ -329,6 +347,30 @@ def test_a_reloaded_file_replaces_its_flights_in_the_store_also_after_a_stop(spa
     assert sorted(row.arr_delay for row in job.store.read().collect()) == [1, 5, 6]
 
 
+def test_a_clashing_newcomer_gets_an_unused_id_and_stored_ids_stay(spark, tmp_path, monkeypatch):
+    def delivery(name: str, count: int) -> CsvLines:
+        lines = [made_up.csv_line(RECORD)] * count
+        return CsvLines.open(spark, write_csv(tmp_path / "inbox" / name, *lines), str(tmp_path))
+
+    def ids_of(name: str) -> set[int]:
+        return {row.flight_id for row in loaded.flights().collect() if name in row.file_name}
+
+    # These lines then have only sixteen ids to choose from, of which four are taken.
+    monkeypatch.setattr(ids, "_HASH_BITS", 4)
+    (bucket,) = brute_force.bucket(12345, [made_up.csv_line(RECORD)])
+    taken = spark.range(4).select((F.col("id") * 100 + int(bucket)).alias("flight_id"))
+    loaded = LoadedFiles(spark, f"{tmp_path}/table")
+    loaded.load(delivery("a.csv", 3), taken)
+    first = ids_of("a.csv")
+    loaded.load(second := delivery("b.csv", 3), taken)
+    loaded.load(delivery("a.csv", 3), taken)
+    both = first | ids_of("b.csv")
+    assert ids_of("a.csv") == first and len(both) == 6
+    assert both <= {100 * slot + bucket for slot in range(4, 16)}
+    assert loaded.lines.read().dropna(subset=ids.MOVED_FROM).count() > 0
+    assert {row.flight_id for row in loaded.ids_of(second.records()).collect()} == both - first
+
+
 def test_from_files_through_the_store_to_forecasts(spark, awkward_dir):
     found = experiments.files_to_model_job(spark, awkward_dir).toPandas().sort_values("line_id")
     typed = query(awkward_dir, loading_sql.TYPED_RECORDS).to_pandas()

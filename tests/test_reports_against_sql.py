@@ -45,6 +45,7 @@ STATED = {
     preparation.delays_known_at_takeoff: preparation_sql.RECENT_DELAYS,
     linear.ridge_coefficients: linear_sql.RIDGE_COEFFICIENTS,
     linear.mllib_ridge_coefficients: linear_sql.RIDGE_COEFFICIENTS,
+    linear.coefficient_significance: linear_sql.COEFFICIENT_ERRORS,
     linear.linear_grid_search: linear_sql.GRID_ERRORS,
     linear.linear_cross_validation: linear_sql.CROSS_VALIDATED_ERRORS,
     linear.per_origin_models: linear_sql.MODELS_PER_ORIGIN,
@@ -52,6 +53,7 @@ STATED = {
     linear.refit_after_revisions: linear_sql.FITS_AROUND_REVISIONS,
     experiments.linear_accuracy: experiments_sql.TUNED_LINEAR_ACCURACY,
     experiments.delay_job_linear_numeric: experiments_sql.TUNED_LINEAR_ACCURACY_FROM_CSV,
+    experiments.timetable_forecast_job: experiments_sql.TIMETABLE_FORECASTS,
     evaluation.score_holdout: evaluation_sql.HOLDOUT_PREDICTIONS,
     evaluation.regression_metrics: evaluation_sql.CARRY_OVER_ACCURACY,
     evaluation.baseline_comparison: evaluation_sql.BASELINE_ERRORS,
