@@ -1,92 +1,70 @@
 """The main text of web pages, chosen by scoring their trees.
 
 Every block of text earns points for its length and its commas, and passes them up to its
-ancestors. Points are discounted by the share of text inside links. The best container is kept,
-with those of its siblings that look like more of the same.
+ancestors. Points are discounted by the share of text inside links, and by suspect names on the way.
+The best container is kept, whatever lies around it, with those of its siblings that look like more
+of the same. Inside these, a suspect part stays if it outweighs the rest even after its discount.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
-from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.llm.columns import or_empty
-
-# HTML elements by their part in a page.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-RAW_TEXT = set("script style title textarea noscript iframe noembed noframes".split())
-HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | set("p pre blockquote figcaption".split())
-BLOCKS = PARAGRAPHS | set(
-    "address article aside body caption center dd details dialog div dl dt fieldset figure footer "
-    "form header hgroup hr html li main menu nav ol section summary table tbody td tfoot th thead "
-    "tr ul".split()
-)
-FURNITURE = set("aside button dialog footer form menu nav object select svg template".split())
-# The open elements that a start tag ends without saying so.
-IMPLIED_ENDS = {
-    "a": {"a"},
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"tr", "td", "th"},
-}
-# Words in a class, id or role that mark what surrounds an article, and those that mark the article.
-FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus "
-    "footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice overlay pager "
-    "pagination popup promo recommended related replies reply share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
-)
-CONTENT_WORDS = set("article content entry main post story".split())
+from gatecast.llm.html_hints import DOUBTFUL, FURNITURE, THREAD, THREAD_HEADING, Hint, hint_of
+from gatecast.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, parse, text_of
 
 # The part of a block's points that its container, and then each further ancestor, receives.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
-    re.DOTALL,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# For each degree of suspicion, the part of its points that text keeps: in an element that holds
+# the title, in one that might still be the article, and in one beside a story found elsewhere.
+TITLED_WEIGHTS = (1, 1, 0.5, 0.5, 0)
+OPEN_WEIGHTS = (1, 0.5, 0.2, 0.05, 0)
+SETTLED_WEIGHTS = (1, 0.5, 0.02, 0, 0)
+
+# About the points of one real paragraph, and what a suspect part needs after its discount.
+STORY_POINTS = 3
+MIN_SUSPECT_MASS = 1.5
+
 _COMMA = re.compile("[,，、،]")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Names such as "has-sidebar" or "tag-cookies" describe an element, but do not say what it is.
-_DESCRIPTIVE = re.compile(r"(?<![^\s])(?:has|with|no|is|tag|category)[-_]\S*")
+_COMMENTS = Hint(THREAD, "comments")
 
 
 @dataclass(eq=False, slots=True)
-class _Element:
-    tag: str
-    parent: "_Element | None" = None
-    block: "_Element | None" = None
-    article: "_Element | None" = None
-    in_link: bool = False
-    furniture: bool = False
-    promising: bool = False
-    holds_title: bool = False
-    holds_article: bool = False
-    holds_blocks: bool = False
-    chars: int = 0
-    link_chars: int = 0
+class Node:
+    """An element with its figures. ``mass`` is all points inside it, and ``points`` its shares.
+
+    ``suspect`` is the innermost node around it, or itself, that looks like furniture or worse and
+    holds no title. Its blocks are those numbered from ``first`` to ``last``.
+    """
+
+    element: Element
+    parent: "Node | None"
+    hint: Hint
+    suspect: "Node | None" = None
+    first: int | None = None
+    last: int | None = None
+    weight: float = 1.0
+    chars: float = 0.0
+    link_chars: float = 0.0
     links: int = 0
+    mass: float = 0.0
     points: float = 0.0
 
     def link_density(self) -> float:
         return self.link_chars / self.chars if self.chars else 1.0
 
     def score(self) -> float:
-        trust = (3 if self.article else 1) * (1.5 if self.promising else 1)
-        return self.points * trust * (1 - self.link_density())
+        article = self.element.article
+        signs = bool(article) + self.hint.promising + (article or self.element).holds_title
+        return self.points * 1.5**signs * (1 - self.link_density())
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -108,132 +86,181 @@ def main_text(html: str) -> str:
 
     Any string is accepted, however malformed or deeply nested. Of equal containers the first wins.
     """
-    elements, runs = _parse(html)
-    blocks = _score(elements, runs)
-    best = max(elements, key=_Element.score)
-    if best.score() <= 0:
-        return ""
-    kept = _with_siblings(best, elements)
-    for element in elements[1:]:
-        is_menu = element.links > 1 and element.link_density() > 0.8
-        if element.parent in kept and not (is_menu and element.tag not in PARAGRAPHS):
-            kept.add(element)
-    return "\n\n".join(text for element, text in blocks if element in kept)
-
-
-def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
-    """Each piece of text, with the tag after it: its name, whether it closes, its attributes."""
-    at = 0
-    while markup := _MARKUP.search(html, at):
-        closing, tag, attributes = markup.groups("")
-        text, tag, at = html[at : markup.start()], tag.lower(), markup.end()
-        if tag in RAW_TEXT and not closing:
-            end = re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE).search(html, at)
-            tag, at = "", end.end()
-        yield text, tag, bool(closing), attributes
-    yield html[at:], "", False, ""
-
-
-def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None]]]:
-    """The elements, parents first, and their runs of text in page order. None ends a block."""
-    top = root = _Element("")
-    root.block = root
-    elements, runs, open_tags = [root], [], Counter()
-
-    def close(last: _Element) -> None:
-        nonlocal top
-        while top is not last.parent:
-            open_tags[top.tag] -= 1
-            top = top.parent
-
-    for text, tag, closing, attributes in _tokens(html):
-        if text or tag == "br":
-            runs.append((top, unescape(text) + " " * (tag == "br")))
-        if tag in BLOCKS:
-            runs.append((top, None))
-        if closing and open_tags[tag]:
-            last = top
-            while last.tag != tag:
-                last = last.parent
-            close(last)
-        elif tag and not closing:
-            if tag in BLOCKS and (top.block.tag == "p" or {tag, top.block.tag} <= HEADINGS):
-                close(top.block)
-            while (last := top if tag == "a" else top.block).tag in IMPLIED_ENDS.get(tag, ()):
-                close(last)
-            if tag not in VOID and (tag in BLOCKS or not attributes.endswith((" /", '"/'))):
-                top = _open(tag, attributes, top)
-                elements.append(top)
-                open_tags[tag] += 1
-    return elements, runs
-
-
-def _open(tag: str, attributes: str, parent: _Element) -> _Element:
-    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _DESCRIPTIVE.sub("", " ".join(given.get(key, "") for key in ("class", "id", "role")))
-    hints = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-    element = _Element(tag, parent, in_link=parent.in_link or (tag == "a" and "href" in given))
-    element.block = element if tag in BLOCKS else parent.block
-    element.article = element if tag == "article" else parent.article
-    element.promising = tag == "main" or not hints.isdisjoint(CONTENT_WORDS)
-    is_page_header = "header" in hints | {tag} and not (element.article or element.promising)
-    is_hidden = "hidden" in given or _HIDDEN_STYLE.search(given.get("style", ""))
-    is_marked = tag not in ("html", "body", "main") and not hints.isdisjoint(FURNITURE_WORDS)
-    element.furniture = bool(tag in FURNITURE or is_page_header or is_hidden or is_marked)
-    return element
-
-
-def _score(
-    elements: list[_Element], runs: list[tuple[_Element, str | None]]
-) -> list[tuple[_Element, str]]:
-    """Give the elements their sizes and points, and return the blocks outside all furniture."""
-    for element in reversed(elements[1:]):
-        parent = element.parent
-        # A form or a column that wraps the article itself is layout, whatever it is called.
-        element.furniture &= not (element.holds_article and element.holds_title)
-        parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
-        parent.holds_article |= element.holds_article or element.tag in ("article", "main")
-        parent.holds_blocks |= element.holds_blocks or element.tag in BLOCKS
-    for element in elements[1:]:
-        element.furniture |= element.parent.furniture
-
-    blocks, pieces, holder = [], [], elements[0]
-    for element, text in [*runs, (holder, None)]:
-        if text is None:
-            if joined := " ".join("".join(pieces).split()):
-                blocks.append((holder, joined))
-            pieces = []
-        elif not element.furniture:
-            pieces.append(text)
-            holder, size = element.block, len(text.strip())
-            element.chars += size
-            element.link_chars += size * element.in_link
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-        element.parent.links += element.links + (element.tag == "a" and element.chars > 0)
-
-    for holder, text in blocks:
-        points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + len(_COMMA.findall(text))
-        is_leaf = holder.parent and not holder.holds_blocks and holder.tag != "article"
-        ancestor = holder.parent if is_leaf else holder
+    elements, blocks = parse(html)
+    nodes = score_tree(elements, blocks)
+    best = max(nodes, key=Node.score)
+    if best.suspect and _is_slight(best.suspect):
+        best = max((node for node in nodes if not node.suspect), key=Node.score)
+    kept = {node.element for node in _kept(best, nodes)} if best.score() > 0 else ()
+    texts = (text_of([run for run in block.runs if run[0] in kept]) for block in blocks)
+    return "\n\n".join(filter(None, texts))
+
+
+def score_tree(elements: list[Element], blocks: list[Block]) -> list[Node]:
+    """A node for each element, in the same order."""
+    node_of: dict[Element, Node] = {}
+    for element in elements:
+        node_of[element] = Node(element, node_of.get(element.parent), hint_of(element))
+    nodes, holders = list(node_of.values()), [node_of[block.holder] for block in blocks]
+    earned = list(map(_points, blocks))
+    _locate(nodes, holders)
+    _weigh(nodes, holders, blocks, earned)
+
+    for block, holder, points in zip(blocks, holders, earned, strict=True):
+        for element, text in block.runs:
+            size = len(text.strip()) * node_of[element].weight
+            node_of[element].chars += size
+            node_of[element].link_chars += size * element.in_link
+        holder.mass += points * holder.weight
+        ancestor = _container(holder)
         for share in SHARES:
             if ancestor:
-                ancestor.points += points * share * (1 - holder.link_density())
+                ancestor.points += points * holder.weight * share
                 ancestor = ancestor.parent
-    return blocks
-
-
-def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
-    """The container to keep and its worthy siblings. An ``article`` is complete in itself."""
-    if best.article:
-        return {best.article}
-    bar = SIBLING_SHARE * best.points * (1 - best.link_density())
-    while best.parent and best.parent.chars == best.chars:
-        best = best.parent
-
-    def belongs(sibling: _Element) -> bool:
-        is_prose = sibling.tag in PARAGRAPHS or sibling.holds_title and sibling.tag != "main"
-        return sibling.score() >= bar or is_prose and sibling.link_density() < 0.25
-
-    return {best, *(e for e in elements if e.parent is best.parent and belongs(e))}
+    for node in reversed(nodes[1:]):
+        node.parent.chars += node.chars
+        node.parent.link_chars += node.link_chars
+        node.parent.links += node.links + (node.element.tag == "a" and node.chars > 0)
+        node.parent.mass += node.mass
+    return nodes
+
+
+def _points(block: Block) -> float:
+    sizes = [(len(text.strip()), element.in_link) for element, text in block.runs]
+    unlinked = sum(size for size, in_link in sizes if not in_link) / sum(size for size, _ in sizes)
+    length, commas = len(block.text), len(_COMMA.findall(block.text))
+    return (min(length / 25, 1) + min(length / 100, 3) + commas) * unlinked
+
+
+def _container(holder: Node) -> Node:
+    is_leaf = holder.parent and not holder.element.holds_blocks and holder.element.tag != "article"
+    return holder.parent if is_leaf else holder
+
+
+def _is_slight(suspect: Node) -> bool:
+    """Whether a page that has nothing better has no article, as with a notice or a few comments."""
+    is_brief = suspect.first is None or suspect.last - suspect.first < 2
+    return suspect.mass < MIN_SUSPECT_MASS and (is_brief or suspect.hint.suspicion >= THREAD)
+
+
+def _locate(nodes: list[Node], holders: list[Node]) -> None:
+    """Give each node its range of blocks, and the suspect that it lies in."""
+    numbered = list(enumerate(holders))
+    for end, in_order in (("first", numbered), ("last", reversed(numbered))):
+        for number, node in in_order:
+            while node and getattr(node, end) is None:
+                setattr(node, end, number)
+                node = node.parent
+    for node in nodes[1:]:
+        is_suspect = node.hint.suspicion >= FURNITURE and not node.element.holds_title
+        node.suspect = node if is_suspect or node.hint.suspicion > THREAD else node.parent.suspect
+
+
+def _weigh(
+    nodes: list[Node], holders: list[Node], blocks: list[Block], earned: list[float]
+) -> None:
+    """Give each node the product of the discounts around it. One name discounts only once."""
+    prose, story = [], []
+    for holder, points in zip(holders, earned, strict=True):
+        around = _container(holder)
+        is_placed = around.element.holds_title or around.element.article or around.hint.promising
+        prose.append(0 if holder.suspect or holder.element.tag in HEADINGS else points)
+        story.append(prose[-1] if is_placed else 0)
+    before = (list(accumulate(points, initial=0)) for points in (earned, prose, story))
+    all_before, prose_before, story_before = before
+    _mark_headed_threads(nodes, holders, blocks, prose_before)
+
+    discounted = {nodes[0]: frozenset()}
+    for node in nodes[1:]:
+        element, first = node.element, node.first or 0
+        if element.tag == "article" and not element.holds_title and node.first:
+            own = all_before[node.last + 1] - all_before[first]
+            if story_before[first] >= max(STORY_POINTS, own / 2):
+                node.hint = _COMMENTS
+        # Comments follow what they are about, while furniture may stand anywhere around a story.
+        if node.hint.suspicion == THREAD:
+            evidence = (story_before if element.holds_title else prose_before)[first]
+            is_settled = evidence >= (STORY_POINTS if element.holds_title else 1)
+        else:
+            is_settled = story_before[-1] >= STORY_POINTS and not element.holds_title
+        weights = TITLED_WEIGHTS if element.holds_title else OPEN_WEIGHTS
+        discount = (SETTLED_WEIGHTS if is_settled else weights)[node.hint.suspicion]
+        node.weight, discounted[node] = node.parent.weight, discounted[node.parent]
+        if discount < 1 and node.weight and node.hint.name not in discounted[node]:
+            node.weight *= discount
+            discounted[node] |= {node.hint.name}
+
+
+def _mark_headed_threads(
+    nodes: list[Node], holders: list[Node], blocks: list[Block], prose_before: list[float]
+) -> None:
+    """After some prose, a heading such as "3 Comments" marks what it opens, or what follows it."""
+    headings = set()
+    for number, (block, opened) in enumerate(zip(blocks, holders, strict=True)):
+        if prose_before[number] >= 1 and (heading := THREAD_HEADING.fullmatch(block.text)):
+            while opened.parent and opened.parent.first == number:
+                opened = opened.parent
+            if opened.first < number or opened.element.holds_title:
+                continue
+            if opened.last > number:
+                opened.hint = _COMMENTS
+            elif block.holder.tag in HEADINGS and not heading["bare"]:
+                headings.add(opened)
+    ended = set()
+    for node in nodes if headings else ():
+        if node in headings or node.parent in ended:
+            node.hint = _COMMENTS
+            ended.add(node.parent)
+
+
+def _kept(best: Node, nodes: list[Node]) -> set[Node]:
+    """The best container and its worthy siblings, with all inside them that belongs."""
+    around, node = {}, best
+    while node:
+        around[node.element], node = node, node.parent
+    core = around.get(best.element.article, best)
+    while core.parent and not core.element.article and core.parent.chars == core.chars:
+        core = core.parent
+    inside = set(_with_siblings(core, best, nodes))
+    tops, mass_of_name = frozenset(inside), Counter()
+    for node in nodes:
+        if node in tops or node.parent in inside:
+            inside.add(node)
+            mass_of_name[node.hint.name] += node.mass
+    majority = max(sum(node.mass for node in tops) / 2, MIN_SUSPECT_MASS)
+
+    def belongs(node: Node) -> bool:
+        if node.hint.suspicion >= FURNITURE:
+            is_own_header = node.hint.name == "header" and node.parent.hint.promising
+            outweighs = node.weight and mass_of_name[node.hint.name] > majority
+            return outweighs or (is_own_header and node.element.holds_title)
+        if node.element.block.tag in PARAGRAPHS:
+            return True
+        most_links, densest = (0, 1 / 3) if node.hint.suspicion == DOUBTFUL else (1, 0.8)
+        return node.links <= most_links or node.link_density() <= densest
+
+    kept = set()
+    for node in nodes:
+        if (node in tops or node.parent in kept) and (node.element in around or belongs(node)):
+            kept.add(node)
+    return kept
+
+
+def _with_siblings(core: Node, best: Node, nodes: list[Node]) -> list[Node]:
+    """The siblings from the first worthy one to the last. An ``article`` is complete in itself."""
+    if core.element.article:
+        return [core]
+    bar, like = SIBLING_SHARE * best.points * (1 - best.link_density()), core.element
+
+    def is_worthy(sibling: Node) -> bool:
+        element, style = sibling.element, sibling.element.attributes.get("class")
+        is_twin = (element.tag, style) == (like.tag, like.attributes.get("class"))
+        is_prose = element.tag in PARAGRAPHS or (element.holds_title and element.tag != "main")
+        is_prose |= is_twin and bool(style or element.tag == "section")
+        is_prose &= sibling.link_density() < 0.25
+        return sibling is core or sibling.score() >= bar or is_prose
+
+    siblings = [n for n in nodes if n.parent is core.parent and n.element.tag != "article"]
+    worthy = [position for position, sibling in enumerate(siblings) if is_worthy(sibling)]
+    plain = [p for p in worthy if siblings[p] is core or siblings[p].hint.suspicion < FURNITURE]
+    return [siblings[p] for p in sorted({*worthy, *range(plain[0], plain[-1])})]

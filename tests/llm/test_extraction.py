@@ -1,10 +1,13 @@
 """The article is found in pages of many layouts, whole, and without what surrounds it."""
 
+import math
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gatecast.llm.extraction import main_text, with_main_text
+from gatecast.llm.extraction import SHARES, main_text, score_tree, with_main_text
+from gatecast.llm.html_tree import parse
 from gatecast.operators.frames import local_table
 from tests.llm import made_up
 
@@ -19,6 +22,11 @@ def paragraphs(blocks: list[str]) -> str:
     return "".join(f"<p>{block}</p>" for block in blocks)
 
 
+def each_in(name: str, depth: int = 1) -> str:
+    opening, closing = f'<div class="{name}">' * depth, "</div>" * depth
+    return "".join(f"{opening}<p>{block}</p>{closing}" for block in BLOCKS)
+
+
 BODY = f"<h1>{TITLE}</h1>{paragraphs(BLOCKS)}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{i}">Another page, {i}</a>' for i in range(30)) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader</b><p>{OTHER}</p></div>" for _ in range(40))
@@ -48,6 +56,34 @@ LAYOUTS = {
     "inside_a_form": f"<form><div>{LINKS}</div><article>{BODY}</article></form>",
     "unclosed": f"<div>{LINKS}</div><DIV><H1>{TITLE}</H1><P><B>" + "<br><P>".join(BLOCKS),
     "deep": "<div>" * 20_000 + BODY,
+    "suspect_wrapper": f'<div class="content-sidebar-wrap">{BODY}</div><div>Printed in 2009</div>',
+    "sidebar_in_the_wrapper": (
+        f'<div class="sidebar-right"><div>{BODY}</div>'
+        f'<div class="sidebar">{paragraphs([OTHER] * 30)}</div></div>'
+    ),
+    "widget": f'<div class="widget Blog">{BODY}</div><div class="widget"><p>{OTHER}</p></div>',
+    "open_for_comments": f'<article class="post comments-open">{BODY}</article>',
+    "page_wide_form": f'<form><div>{LINKS}</div><div id="content">{BODY}</div></form>',
+    "title_outside_the_wrapper": (
+        f'<main><h1>{TITLE}</h1><div class="sidebar-right">{paragraphs(BLOCKS)}</div></main>'
+    ),
+    "page_builder": f"<div><h1>{TITLE}</h1>{each_in('elementor-widget-container')}</div>",
+    "deep_page_builder": f"<h1>{TITLE}</h1>{each_in('elementor-widget', 4)}",
+    "plain_widgets": f"<article><h1>{TITLE}</h1>{each_in('widget-container')}</article>",
+    "ids_from_headings": (
+        f'<article><h2 id="social-impact">{TITLE}</h2>{paragraphs(BLOCKS[:3])}'
+        f'<section id="related-work"><p>{BLOCKS[3]}</section><div id="cookie-dough">{BLOCKS[4]}'
+        f'</div><table><tr class="header"><td><span class="comment">{BLOCKS[5]}</table></article>'
+    ),
+    "comment_as_an_article": f"<div>{BODY}</div><article>{paragraphs([OTHER] * 20)}</article>",
+    "nested_comment": f"<article>{BODY}<article><p>{OTHER}</p></article></article>",
+    "headed_comments": f"<div>{BODY}</div><div><h3>3 Comments</h3>{paragraphs([OTHER] * 99)}</div>",
+    "comments_after_a_heading": f"<div>{BODY}<h2>Leave a Reply</h2>{COMMENTS}</div>",
+    "long_thread": f'<div>{BODY}</div><ol class="comment-list">{COMMENTS * 50}</ol>',
+    "own_header": (
+        f'<header><h1>The site</h1></header><div class="post"><header><h1>{TITLE}</h1></header>'
+        f'{paragraphs(BLOCKS)}<div class="jp-related">Read on: <a href="/">{OTHER}</a></div></div>'
+    ),
 }
 
 
@@ -65,7 +101,66 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "Fish &amp; chips, éé🙂 <p> a < b see\n\none\n\ntwo\n\na b"
 
 
-@pytest.mark.parametrize("page", ["", " ", f"<nav>{LINKS}</nav>", LINKS, "<script>x", "<!-- x"])
+def test_references_of_any_length():
+    page = f"<p>a &#{'9' * 5000}; b &#{'0' * 5000}65; c &#x{'f' * 5000};</p>"
+    assert main_text(page) == "a \ufffd b A c \ufffd"
+
+
+@pytest.mark.parametrize("wrapper", ["<form>", '<div class="widget">', '<div id="sidebar-left">'])
+def test_a_short_story_without_a_title_is_kept_in_any_wrapper(wrapper):
+    lines = ["It rained all day.", "The river rose.", "Nobody was hurt."]
+    assert main_text(f"<nav>{LINKS}</nav>{wrapper}{paragraphs(lines)}") == "\n\n".join(lines)
+
+
+def test_a_short_story_wins_against_much_furniture():
+    page = f'<div><h1>{TITLE}</h1><p>{BLOCKS[0]}</div><div id="sidebar">{paragraphs([OTHER] * 30)}'
+    assert main_text(page) == f"{TITLE}\n\n{BLOCKS[0]}"
+
+
+# A paragraph is its letters, commas and linked letters. A container is its class and its children.
+DISCOUNTS = {"": 1, "sidebar": 0.2, "promo": 0.2, "fancy-widget": 0.5}
+TREES = st.recursive(
+    st.tuples(st.integers(1, 400), st.integers(0, 5), st.sampled_from([0, 0, 9, 200])),
+    lambda children: st.tuples(st.sampled_from(list(DISCOUNTS)), st.lists(children, min_size=1)),
+)
+
+
+def render(tree: tuple) -> str:
+    if len(tree) == 3:
+        return f'<p>{"x" * tree[0]}{"," * tree[1]}<a href="/">{"y" * tree[2]}</a></p>'
+    return f'<div class="{tree[0]}">{"".join(map(render, tree[1]))}</div>'
+
+
+def recursive_scores(tree: tuple, names: frozenset = frozenset()) -> tuple[list, list]:
+    """The containers' scores in page order, and each paragraph's depth, points and sizes."""
+    if len(tree) == 3:
+        length, weight = sum(tree), math.prod(map(DISCOUNTS.get, names))
+        points = (min(length / 25, 1) + min(length / 100, 3) + tree[1]) * (1 - tree[2] / length)
+        return [], [(0, weight * points, weight * length, weight * tree[2])]
+    below = [recursive_scores(child, names | {tree[0]}) for child in tree[1]]
+    inside = [paragraph for _, own in below for paragraph in own]
+    points = sum(points * SHARES[depth] for depth, points, _, _ in inside if depth < len(SHARES))
+    density = sum(paragraph[3] for paragraph in inside) / sum(paragraph[2] for paragraph in inside)
+    scores = [points * (1 - density), *(score for own, _ in below for score in own)]
+    return scores, [(depth + 1, *rest) for depth, *rest in inside]
+
+
+@settings(deadline=None, max_examples=300)
+@given(TREES)
+def test_scores_are_those_of_a_plain_recursion(tree):
+    nodes = score_tree(*parse(render(tree)))
+    found = [node.score() for node in nodes if node.element.tag == "div"]
+    assert found == pytest.approx(recursive_scores(tree)[0])
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        *("", " ", f"<nav>{LINKS}</nav>", LINKS, "<script>x", "<!-- x"),
+        f'<div class="cookie-notice"><p>{OTHER}</p></div><footer>{paragraphs(BLOCKS)}</footer>',
+        f'<div id="comments">{paragraphs([OTHER] * 3)}</div>',
+    ],
+)
 def test_a_page_without_an_article_has_no_text(page):
     assert main_text(page) == ""
 
