@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

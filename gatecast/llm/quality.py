@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.llm.columns import below, has_word, let, or_empty, shingle, words
+from gatecast.llm.columns import WHITE_SPACE, below, has_word, let, or_empty, shingle, words
 from gatecast.llm.documents import with_fields
 
 # The commonest function words of each language that the stop-word rule knows.
@@ -18,14 +18,15 @@ STOP_WORDS = {
 }
 
 REPEAT_WINDOW = 3
-_CUT_OFF = r"(\.\.\.|…)\s*$"
+_BEYOND_LATIN = r"[^\x00-\u024F\u2000-\u206F]"
 
 
 @dataclass(frozen=True)
 class Rule:
     """A text passes if ``count``, divided by ``per`` if that is given, lies within the bounds.
 
-    Both name a field of ``text_counts``. A ratio with nothing to divide by passes.
+    Both name a field of ``text_counts``. A null count passes, as does a ratio with nothing to
+    divide by.
     """
 
     name: str
@@ -57,15 +58,19 @@ RULES = (
 )
 
 
-def text_counts(text: Column | str, stop_words: Sequence[str] | None = None) -> Column:
+def text_counts(
+    text: Column | str, stop_words: Sequence[str] | None = None, language: Column | None = None
+) -> Column:
     """A struct of the counts that rules refer to, over the whole text. A null text counts nothing.
 
     Only lines with a word are lines. ``n_dup_lines`` equal an earlier one, and ``n_repeat_words``
     lie in a run of three words that the text has more than once. ``stop_words`` are in lower case
-    and default to those of all languages in ``STOP_WORDS``.
+    and default to those of all languages in ``STOP_WORDS``. These say nothing about a text in
+    another ``language``, or mostly in another script, whose ``n_stop_words`` is therefore null.
     """
-    text = or_empty(text)
+    text, unlisted = or_empty(text), F.lit(False)
     if stop_words is None:
+        unlisted = _is_unlisted(text, F.lit(language).cast("string"))
         stop_words = sorted({word for listed in STOP_WORDS.values() for word in listed.split()})
 
     def count(items: Column, wanted: Callable[[Column], Column]) -> Column:
@@ -76,12 +81,13 @@ def text_counts(text: Column | str, stop_words: Sequence[str] | None = None) ->
 
     def counts(parts: Column) -> Column:
         tokens, lines = parts.words, parts.lines
+        n_stop_words = count(words(F.lower(text)), lambda word: word.isin(*stop_words))
         found = {
             "n_words": F.size(tokens),
             "word_chars": chars(tokens),
             "n_text_chars": F.length(text),
             "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
-            "n_stop_words": count(words(F.lower(text)), lambda word: word.isin(*stop_words)),
+            "n_stop_words": F.when(unlisted, None).otherwise(n_stop_words),
             "n_letterless_words": count(tokens, lambda word: ~word.rlike(r"\p{L}")),
             "n_upper_words": count(tokens, lambda word: word.rlike(r"^\P{L}*+\p{Lu}{2}")),
             "n_repeat_words": _repeated_words(tokens),
@@ -89,7 +95,7 @@ def text_counts(text: Column | str, stop_words: Sequence[str] | None = None) ->
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "dup_line_chars": chars(lines) - chars(F.array_distinct(lines)),
             "n_bullet_lines": count(lines, lambda line: line.rlike(r"^\s*+[-*•‣◦▪]")),
-            "n_ellipsis_lines": count(lines, lambda line: F.right(line, F.lit(8)).rlike(_CUT_OFF)),
+            "n_ellipsis_lines": count(lines, _is_cut_off),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in found.items()))
 
@@ -98,7 +104,10 @@ def text_counts(text: Column | str, stop_words: Sequence[str] | None = None) ->
 
 
 def judge(
-    text: Column | str, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] | None = None
+    text: Column | str,
+    rules: Sequence[Rule] = RULES,
+    stop_words: Sequence[str] | None = None,
+    language: Column | None = None,
 ) -> Column:
     """A struct of the text's ``counts``, the names of its ``broken_rules``, and ``kept``."""
 
@@ -108,21 +117,39 @@ def judge(
         kept = F.size(broken) == 0
         return F.struct(counts.alias("counts"), broken.alias("broken_rules"), kept.alias("kept"))
 
-    return let(text_counts(text, stop_words), verdict)
+    return let(text_counts(text, stop_words, language), verdict)
 
 
 def with_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add the fields of ``judge`` to every row. Empty and null texts break ``too_short``."""
-    return with_fields(docs, judge("text", rules, stop_words))
+    """Add the fields of ``judge`` to every row. Empty and null texts break ``too_short``.
+
+    A column ``lang``, if there is one, gives each text's language as a code such as ``de``.
+    """
+    return with_fields(docs, judge("text", rules, stop_words, _language(docs)))
 
 
 def keep_good(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows that break no rule, unchanged. Each row is judged alone, repeated ones too."""
-    return docs.where(judge("text", rules, stop_words).kept)
+    return docs.where(judge("text", rules, stop_words, _language(docs)).kept)
+
+
+def _language(docs: DataFrame) -> Column | None:
+    return F.col("lang") if "lang" in docs.columns else None
+
+
+def _is_unlisted(text: Column, language: Column) -> Column:
+    letters, latin = (F.regexp_count(text, F.lit(kind)) for kind in (r"\p{L}", r"\p{IsLatin}"))
+    other_script = text.rlike(_BEYOND_LATIN) & (2 * latin < letters)
+    return ~language.rlike(rf"(?i)^(({'|'.join(STOP_WORDS)})([-_].*)?)?$") | other_script
+
+
+def _is_cut_off(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(WHITE_SPACE))
+    return trimmed.endswith("...") | trimmed.endswith("…")
 
 
 def _repeated_words(tokens: Column) -> Column:

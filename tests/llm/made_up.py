@@ -40,6 +40,11 @@ def prose(seed: int, n_words: int, words_per_line: int = 12) -> str:
     return "\n".join(" ".join(word() for _ in range(size)) + "." for size in sizes)
 
 
+def cyrillic(text: str) -> str:
+    """The same words in another script, so that none of them is a known stop word."""
+    return text.translate({ord("a") + i: 0x430 + i for i in range(26)})
+
+
 def texts(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """``(doc_id, text)`` rows, spread over several partitions."""
     return local_table(spark, rows, "doc_id long, text string").repartition(3)
