@@ -95,6 +95,34 @@ _BIRTH = "born birth birthday dob né née naissance geboren geburtsdatum nacido
 # Words that announce numbers which are nobody's.
 _ITEM = "order invoice serial isbn sku part tracking version build release"
 
+# The countries whose IBANs have each length, by the IBAN registry. Knowing it keeps a following
+# word such as BIC or EUR out of the number.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_LISTED_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+_ANY_IBAN = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
+
 # Possessive repeats and look-behinds keep the search linear and off the stack on long runs.
 RECOGNIZERS = (
     Recognizer(
@@ -141,7 +169,7 @@ RECOGNIZERS = (
     Recognizer("phone", r"\b[0-9](?:[ ./-]?[0-9])++\b", 0.2, _digit_count(7, 12), _PHONE, _ITEM),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        rf"(?=[A-Z]{{2}}[0-9])\b(?:{_LISTED_IBAN}|{_ANY_IBAN})\b",
         0.9,
         passes_mod_97,
         _BANK,

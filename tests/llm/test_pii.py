@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from gatecast.llm.pii import redact, with_spans
+from gatecast.llm.pii import IBAN_COUNTRIES, redact, with_spans
 from tests.llm import brute_force, made_up
 
 EXAMPLES = {
@@ -40,6 +40,21 @@ def test_examples_and_their_look_alikes(spark):
         assert found == EXAMPLES[row.text]
 
 
+def test_an_iban_of_any_country_is_found_before_any_word(spark):
+    rng, numbers = random.Random(1), ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"]
+    for length, countries in IBAN_COUNTRIES.items():
+        for country in countries.split():
+            account = "".join(rng.choices("ABCDEFGH0123456789", k=length - 4))
+            rest = int("".join(str(int(char, 36)) for char in f"{account}{country}00")) % 97
+            number = f"{country}{98 - rest:02d}{account}"
+            numbers += [number, " ".join(number[at : at + 4] for at in range(0, length, 4))]
+    following = ("", " BIC", " EUR.", " SEPA", " 12")
+    planted = {f"To {number}{word}": number for number in numbers for word in following}
+    for row in with_spans(made_up.numbered(spark, planted)).collect():
+        found = [row.text[span.start : span.end] for span in row.pii if span.kind == "iban"]
+        assert found == [planted[row.text]]
+
+
 def test_context_words_move_the_score(spark):
     values = ["version 192.0.2.44", "see 192.0.2.44", "server 192.0.2.44"]
     rows = with_spans(made_up.numbered(spark, values)).orderBy("doc_id").collect()
