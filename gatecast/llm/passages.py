@@ -63,7 +63,7 @@ def _repeated_spans(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
     with scratch(docs.sparkSession) as store:
         candidates = _candidates(texts, length, widths[0], store)
         pending = with_facts(
-            texts, candidates, lambda found: {"tie": found.tie, "wanted": found.starts}, "inner"
+            texts, candidates, lambda found: {"tie": found.tie, "wanted": found.bounds}, "inner"
         ).select(*KEY, F.lit(0).alias("start"), _bytes(), "wanted")
         settled, n_segments = [], 0
         for width in widths:
@@ -79,9 +79,7 @@ def _repeated_spans(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
         shard = F.pmod(F.xxhash64("anchor"), F.lit(n_segments // shard_rows + 1))
         shards = reduce(DataFrame.unionByName, settled).withColumn("shard", shard).groupBy("shard")
         firsts = shards.applyInArrow(lambda table: _first_windows(table, length), _RANGE)
-        bounds = firsts.select(*KEY, F.array("start", "end").alias("bounds")).union(
-            candidates.select(*KEY, F.concat("starts", "ends"))
-        )
+        bounds = firsts.select(*KEY, F.array("start", "end").alias("bounds")).union(candidates)
         merged = F.sort_array(F.flatten(F.collect_list("bounds")))
         spans = bounds.groupBy(*KEY).agg(_covered(merged, length).alias("spans"))
         return materialize(spans.where(F.size("spans") > 0))
@@ -92,13 +90,14 @@ def _bytes() -> Column:
 
 
 def _candidates(texts: DataFrame, length: int, width: int, store: Callable) -> DataFrame:
-    """For each document, the ``starts`` and ``ends`` of the segments whose anchor occurs twice."""
+    """For each document, the sorted ``bounds`` of the segments whose anchor occurs twice."""
     rows = keyed(texts).select(*KEY, _bytes())
-    cut = rows.mapInArrow(partial(_cut, length=length, width=width), f"{_RANGE}, anchor long")
+    cutter = partial(_cut, length=length, width=width)
+    cut = rows.mapInArrow(cutter, f"{_RANGE}, anchor long, n int")
     # Once these are stored, Spark can split the join of a hot anchor among many tasks.
-    shared = store(cut.groupBy("anchor").count().where("count > 1").select("anchor"))
-    limits = F.collect_set("start").alias("starts"), F.collect_set("end").alias("ends")
-    return store(cut.join(shared, "anchor", "left_semi").groupBy(*KEY).agg(*limits))
+    shared = store(cut.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
+    bounds = F.sort_array(F.concat(F.collect_set("start"), F.collect_set("end"))).alias("bounds")
+    return store(cut.join(shared, "anchor", "left_semi").groupBy(*KEY).agg(bounds))
 
 
 def _earliest_segments(rows: DataFrame, length: int, width: int) -> DataFrame:
@@ -122,24 +121,29 @@ def _with_keys(rows: pa.RecordBatch, owners: np.ndarray, **columns) -> pa.Record
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
+    """The ranges of ``n`` segments in a row with one anchor. A text that stutters has few."""
     for rows in _in_parts(batches):
         found = [segments(data.as_py(), length, width) for data in rows["bytes"]]
         starts, ends, anchors = map(np.concatenate, zip(*found, strict=True))
         owners = np.repeat(np.arange(len(rows)), [len(each[0]) for each in found])
-        yield _with_keys(rows, owners, start=starts, end=ends, anchor=anchors)
+        firsts = np.flatnonzero((starts == 0) | (anchors != np.roll(anchors, 1)))
+        n = np.diff(firsts, append=len(starts)).astype(np.int32)
+        ranges = {"start": starts[firsts], "end": ends[firsts + n - 1], "anchor": anchors[firsts]}
+        yield _with_keys(rows, owners[firsts], **ranges, n=n)
 
 
 def _contents(
     batches: Iterator[pa.RecordBatch], length: int, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """The distinct segments of each row; only those that start at ``wanted``, if that is given."""
+    """The distinct segments of each row; only those within the bounds ``wanted``, if given."""
     for rows in _in_parts(batches):
         found = {}
         for owner, offset in enumerate(rows["start"].to_pylist()):
             data = rows["bytes"][owner].as_py()
             cut = np.column_stack(segments(data, length, width))
             if "wanted" in rows.schema.names:
-                cut = cut[np.isin(cut[:, 0], rows["wanted"][owner].values.to_numpy())]
+                bounds = rows["wanted"][owner].values.to_numpy()
+                cut = cut[np.searchsorted(bounds, cut[:, 0], "right") % 2 == 1]
             for start, end, anchor in cut.tolist():
                 found.setdefault((owner, data[start : end + length - 1]), (offset + start, anchor))
         owners, contents = zip(*found, strict=True)

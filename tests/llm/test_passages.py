@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gatecast.llm.minimizers import segments
-from gatecast.llm.passages import remove_repeated_passages
+from gatecast.llm.passages import _candidates, remove_repeated_passages
 from gatecast.llm.suffix_array import suffix_array
+from gatecast.storage.shared import materialize
 from tests.llm import brute_force, made_up
 
 
@@ -68,3 +69,9 @@ def test_repeated_rows_are_one_document_and_a_null_id_is_first(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(made_up.numbered(spark, [])).collect() == []
+
+
+def test_a_text_that_stutters_is_one_range_and_not_a_segment_for_each_byte(spark):
+    docs = made_up.numbered(spark, ["a" * 1_000_000, "abc" * 100_000])
+    found = _candidates(docs, 100, 33, materialize).orderBy("doc_id").collect()
+    assert [row.bounds for row in found] == [[0, 999_901], [0, 299_901]]
