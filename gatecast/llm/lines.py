@@ -14,35 +14,37 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.llm.columns import below, has_word, let, or_empty
+from gatecast.llm.columns import WHITE_SPACE, below, let, or_empty, running
 from gatecast.llm.documents import KEY, keyed, with_facts
-from gatecast.storage.shared import materialize, scratch
+from gatecast.storage.shared import Store, materialize, scratch
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int = 1, min_near_chars: int = 1
+) -> DataFrame:
     """Drop from ``text`` each line within ``max_edits`` characters of an earlier line of the input.
 
     Lines end at ``\\n``, and may be of any length. The earlier line may be in the same document,
-    and may itself be dropped. Lines without a word or with fewer than ``min_chars`` characters are
-    left alone. Every row stays, a null text as an empty one, and gains ``n_lines`` and
-    ``n_removed_lines``. Beyond one edit, a line of n characters has about n ** max_edits variants,
-    which suits short lines only.
+    and may itself be dropped. Short lines are often alike by chance, as are "Chapter 1" and
+    "Chapter 2". So, not counting white space at its ends, a line of fewer than ``min_chars``
+    characters is left alone, and one of fewer than ``min_near_chars`` matches only exact copies.
+
+    Every row stays, a null text as an empty one, and gains ``n_lines`` and ``n_removed_lines``.
+    Beyond one edit, a line of n characters has about n ** max_edits variants, which suits short
+    lines only.
     """
     if max_edits < 0:
         raise ValueError("The number of edits cannot be negative.")
 
     def judged(line: Column) -> Column:
-        return has_word(line) & (F.length(line) >= min_chars)
+        return _trimmed_length(line) >= max(min_chars, 1)
 
     with scratch(docs.sparkSession) as store:
-        firsts = store(_distinct_lines(keyed(docs), judged))
+        firsts = store(_distinct_lines(keyed(docs), judged, min_near_chars))
         kept = firsts.select("place")
         if max_edits > 0:
-            suspects = _sharing(firsts.select("place", F.explode("ends").alias("key")))
-            lines = store(_text_at(docs, suspects if max_edits == 1 else kept))
-            whole = lines.select("place", F.lit(0).alias("key"), F.col("line").alias("core"))
-            cores = store(_sharing(_windows(lines))) if max_edits == 1 else whole
-            kept = kept.join(_close_to_earlier(cores, max_edits), "place", "left_anti")
+            cores = _cores(docs, firsts.dropna(subset="ends"), max_edits, store)
+            kept = kept.join(_close_to_earlier(cores, max_edits, store), "place", "left_anti")
         survivors = materialize(_by_document(kept))
 
     def results(found: Column) -> dict[str, Column]:
@@ -64,12 +66,18 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
     return with_facts(docs, survivors, results)
 
 
-def _distinct_lines(docs: DataFrame, judged: Callable[[Column], Column]) -> DataFrame:
+def _trimmed_length(line: Column) -> Column:
+    return F.length(F.btrim(line, F.lit(WHITE_SPACE)))
+
+
+def _distinct_lines(
+    docs: DataFrame, judged: Callable[[Column], Column], min_near_chars: int
+) -> DataFrame:
     """The earliest ``place`` of each line, known by 128 bits of hash, and the keys of its ``ends``.
 
     One edit leaves the first or the last half of the shorter line intact. Rounding that half down
     to three binary digits gives most lines the same length of ends whether they are the shorter
-    line or the longer, and so two keys instead of four.
+    line or the longer, and so two keys instead of four. A line too short for edits has none.
     """
     line = F.col("line")
 
@@ -84,19 +92,34 @@ def _distinct_lines(docs: DataFrame, judged: Callable[[Column], Column]) -> Data
 
     reaches = let(F.length(line), lambda n: F.array_distinct(F.array(half(n), half(n - 1))))
     lines = docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    ends = F.flatten(F.transform(reaches, keys))
     hashed = lines.where(judged(line)).select(
         F.struct(*KEY, "number").alias("place"),
         F.xxhash64(line).alias("high"),
         F.xxhash64(F.lit("low"), line).alias("low"),
-        F.flatten(F.transform(reaches, keys)).alias("ends"),
+        F.when(_trimmed_length(line) >= min_near_chars, ends).alias("ends"),
     )
     firsts = hashed.groupBy("high", "low").agg(F.min("place"), F.any_value("ends"))
     return firsts.drop("high", "low").toDF("place", "ends")
 
 
-def _sharing(rows: DataFrame) -> DataFrame:
-    """The rows whose ``key`` another row has too."""
-    return rows.join(rows.groupBy("key").count().where("count > 1"), "key", "left_semi")
+def _cores(docs: DataFrame, firsts: DataFrame, max_edits: int, store: Store) -> DataFrame:
+    """The parts of lines that need variants, each with a ``key`` that close lines share."""
+    if max_edits > 1:
+        lines = store(_text_at(docs, firsts))
+        return lines.select("place", F.lit(0).alias("key"), F.col("line").alias("core"))
+    suspects = _sharing(firsts.select("place", F.explode("ends").alias("key")), store)
+    return store(_sharing(_windows(store(_text_at(docs, suspects))), store))
+
+
+def _sharing(rows: DataFrame, store: Store) -> DataFrame:
+    """The rows whose ``key`` another place has too.
+
+    The shared keys are stored, so that Spark can split the join of a hot one among many tasks.
+    """
+    is_shared = F.min(F.xxhash64("place")) < F.max(F.xxhash64("place"))
+    keys = rows.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared").select("key")
+    return rows.join(store(keys), "key", "left_semi")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -124,24 +147,43 @@ def _windows(lines: DataFrame) -> DataFrame:
 
     A line is cut into windows of the square root of its length, once as it is and once as if it
     had gained a character. Lines one edit apart then share a key, and their cores hold the edit.
+    Each window is hashed once, and keys combine these hashes, so the work is linear in the line.
     """
-    base, start, length = F.col("base"), F.col("start"), F.col("length")
-    width = F.greatest(F.ceil(F.sqrt(base)).cast("int"), F.lit(1))
-    windows = (
-        lines.withColumn("length", F.length("line"))
-        .withColumn("base", F.explode(F.array(length, length - 1)))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(base - 1, F.lit(0)), width)))
-    )
-    after = F.greatest(base - start - width, F.lit(0))
-    tail = F.substring("line", length - after + 1, after)
-    return windows.select(
-        "place",
-        F.xxhash64(base, start, F.left("line", start), tail).alias("key"),
-        F.substring("line", start + 1, length - after - start).alias("core"),
-    )
+    gained, base = F.col("gained"), F.col("base")
+    pattern = F.format_string("(?s).{1,%d}+", F.greatest(F.ceil(F.sqrt(base)), F.lit(1)))
+
+    def cut(start: Column) -> Column:
+        return F.regexp_extract_all(F.substring("line", start + 1, base), pattern, 0)
+
+    def hashes(windows: Column) -> Column:
+        return F.transform(windows, lambda window, i: F.xxhash64(i, window))
+
+    def xor(a: Column, b: Column) -> Column:
+        return a.bitwiseXOR(b)
+
+    # The windows before a gained character lie `early`, and those after it one place `late`.
+    def with_sums(both: Column) -> Column:
+        total = F.aggregate(hashes(both.late), F.lit(0).cast("long"), xor)
+        changes = running(F.zip_with(hashes(both.early), hashes(both.late), xor), xor)
+        sums = F.struct(total.alias("total"), F.when(gained == 1, changes).alias("changes"))
+        return let(sums, lambda found: F.transform(both.late, window(both.early, found)))
+
+    def window(early: Column, sums: Column) -> Callable[[Column, Column], Column]:
+        def entry(late: Column, i: Column) -> Column:
+            changed = F.coalesce(F.get(sums.changes, i - 1), F.lit(0))
+            key = F.xxhash64(base, i, xor(xor(sums.total, F.xxhash64(i, late)), changed))
+            core = F.concat(F.left(early[i], gained), late)
+            return F.struct(key.alias("key"), core.alias("core"))
+
+        return entry
+
+    both = F.struct(cut(F.lit(0)).alias("early"), cut(gained).alias("late"))
+    ways = lines.withColumn("gained", F.explode(F.lit([0, 1])))
+    ways = ways.withColumn("base", F.length("line") - gained)
+    return ways.select("place", F.inline(let(both, with_sums)))
 
 
-def _close_to_earlier(cores: DataFrame, max_edits: int) -> DataFrame:
+def _close_to_earlier(cores: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The places whose core is within ``max_edits`` of an earlier one with the same ``key``.
 
     Cores that reach a variant by deletions of the same ``shape`` are equally close to any other
@@ -160,7 +202,7 @@ def _close_to_earlier(cores: DataFrame, max_edits: int) -> DataFrame:
         & (F.col("earliest.place") < F.col("place"))
         & (F.levenshtein("core", "earliest.core", max_edits) >= 0)
     )
-    return variants.join(rivals, close, "left_semi").select("place").distinct()
+    return variants.join(store(rivals), close, "left_semi").select("place").distinct()
 
 
 def _delete_one(variants: DataFrame) -> DataFrame:

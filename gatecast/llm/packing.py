@@ -59,42 +59,57 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Run]:
     return runs
 
 
-def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, epochs: int = 1) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
 
     Every row gets a slot of its own, repeated rows too. Sequences are numbered from 0 and filled
     without gaps, the same way on any cluster. A length that is null, below 1 or above ``capacity``
     is an error. All columns are stored and shuffled once, so drop those that are not needed.
+
+    With several ``epochs``, pieces also need the number of their ``copy``. Copies are dealt out to
+    the epochs in turn, and each epoch fills its own sequences, after those of the one before.
     """
-    spark, pieces = pieces.sparkSession, materialize(pieces)
-    length = F.col("length")
-    fitting = F.when(length.between(1, capacity), length)
-    histogram = dict(pieces.groupBy(fitting).count().collect())
+    hints = ("kind", "size", "slice", "before", "rank", "run")
+    names = {hint: unused_name(hint) for hint in hints}
+    kind, size, part, before, rank, run = map(F.col, names.values())
+    # Pieces of one kind, which is one epoch and one length, are interchangeable.
+    length, kinds = F.col("length"), capacity + 1
+    epoch = F.pmod("copy", F.lit(epochs)) if epochs > 1 else F.lit(0)
+    own_kind = F.when(length.between(1, capacity), F.coalesce(epoch, F.lit(0)) * kinds + length)
+    spark, pieces = pieces.sparkSession, materialize(pieces.withColumn(names["kind"], own_kind))
+    histogram = dict(pieces.groupBy(kind).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
 
+    plan, n_sequences = [], 0
+    for base in range(0, epochs * kinds, kinds):
+        own = {key - base: count for key, count in histogram.items() if base < key < base + kinds}
+        first = n_sequences
+        for each in plan_slots(own, capacity):
+            each = each._replace(first_sequence=first + each.first_sequence)
+            plan.append((base + each.length, *each))
+            n_sequences = max(n_sequences, each.first_sequence + each.pieces // each.per_sequence)
+
     def bounded(rows, fields: tuple[str, ...], name: str) -> DataFrame:
         table = local_table(spark, rows, ", ".join(f"{field} long" for field in fields))
         return F.broadcast(table.select(F.struct("*").alias(name)))
 
-    names = {hint: unused_name(hint) for hint in ("size", "slice", "before", "rank", "run")}
-    size, part, before, rank, run = map(F.col, names.values())
-    sizes = bounded(histogram.items(), ("length", "pieces"), names["size"])
-    # The n pieces of one length are ranked in sqrt(n) slices, so no length fills a task.
-    draw = F.pmod(F.xxhash64("doc_id", "piece"), F.ceil(F.sqrt(size.pieces)))
-    sliced = pieces.join(sizes, length == size.length).withColumn(names["slice"], draw)
+    sizes = bounded(histogram.items(), ("kind", "pieces"), names["size"])
+    # The n pieces of one kind are ranked in sqrt(n) slices, so no length fills a task.
+    draw = F.pmod(F.xxhash64("doc_id", "piece", epoch), F.ceil(F.sqrt(size.pieces)))
+    sliced = pieces.join(sizes, kind == size.kind).withColumn(names["slice"], draw)
 
-    counts = sliced.groupBy("length", part.alias("slice")).count()
-    upto = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
-    offsets = counts.select("length", "slice", (upto - F.col("count")).alias("pieces"))
+    counts = sliced.groupBy(kind.alias("kind"), part.alias("slice")).count()
+    upto = F.sum("count").over(Window.partitionBy("kind").orderBy("slice"))
+    offsets = counts.select("kind", "slice", (upto - F.col("count")).alias("pieces"))
     offsets = offsets.select(F.struct("*").alias(names["before"]))
-    within = F.row_number().over(Window.partitionBy(length, part).orderBy("doc_id", "piece"))
-    ranked = sliced.join(offsets, (length == before.length) & (part == before.slice))
+    within = F.row_number().over(Window.partitionBy(kind, part).orderBy("doc_id", "piece"))
+    ranked = sliced.join(offsets, (kind == before.kind) & (part == before.slice))
     ranked = ranked.withColumn(names["rank"], before.pieces + within - 1)
 
     slot = rank - run.first_rank
-    runs = bounded(plan_slots(histogram, capacity), Run._fields, names["run"])
-    placed = ranked.join(runs, (length == run.length) & (slot >= 0) & (slot < run.pieces))
+    runs = bounded(plan, ("kind", *Run._fields), names["run"])
+    placed = ranked.join(runs, (kind == run.kind) & (slot >= 0) & (slot < run.pieces))
     place = {
         "sequence_id": run.first_sequence + F.call_function("div", slot, run.per_sequence),
         "offset": run.offset + slot % run.per_sequence * length,

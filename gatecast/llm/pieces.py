@@ -2,6 +2,7 @@
 
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -9,16 +10,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from gatecast.llm.columns import or_empty
+from gatecast.llm.columns import below, or_empty
 
 # How byte-level tokenizers cut a text into words before they merge bytes.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PIECES = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long, copies long"
 _ROWS_PER_BATCH = 256
 _LONG_TEXT = 20_000
 _LONG_RUN = re.compile(r"(?<!\S)\S{5000}|(?<!\s)\s{5000}")
@@ -71,34 +74,45 @@ class Encoder:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    max_length: int = 2048,
+    end_id: int = 0,
+    id_bytes: int = 4,
+    copies: Column | None = None,
 ) -> DataFrame:
-    """Each row's ids, followed by ``end_id``, as ``(doc_id, piece, start, length, ids)``.
+    """Each row's ids, followed by ``end_id``, as ``(doc_id, piece, start, length, ids, ...)``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. Only a document of more than
-    ``max_length`` ids is cut: into full pieces, after a first one that takes the remainder. A null
-    or empty text is the piece ``[end_id]``, and a repeated row gives its pieces again.
+    ``ids`` holds little-endian unsigned integers of ``id_bytes`` bytes, and ``ids_crc32`` is their
+    checksum at four bytes each. Only a document of more than ``max_length`` ids is cut: into full
+    pieces, after a first one that takes the remainder. A null or empty text is the piece
+    ``[end_id]``, and a repeated row gives its pieces again. A row that stands for several
+    ``copies`` is tokenized once, and gives its pieces for each ``copy``, numbered from 0.
     """
     encoder = Encoder(Path(tokenizer_file).read_text("utf-8"))
 
-    def pieces_of(doc_id: int | None, text: bytes) -> Iterator[tuple]:
+    def pieces_of(doc_id: int | None, text: bytes, count: int) -> Iterator[tuple]:
         ids = np.append(encoder.encode(text.decode(errors="replace")), end_id).astype("<u4")
+        if int(ids.max()) >> 8 * id_bytes:
+            raise ValueError(f"The id {ids.max()} does not fit into {id_bytes} bytes.")
         ends = range((len(ids) - 1) % max_length + 1, len(ids) + 1, max_length)
         for piece, end in enumerate(ends):
-            start = max(end - max_length, 0)
-            yield doc_id, piece, start, end - start, ids[start:end].tobytes()
+            own = ids[(start := max(end - max_length, 0)) : end]
+            packed = own.astype(f"<u{id_bytes}").tobytes()
+            yield doc_id, piece, start, end - start, packed, zlib.crc32(own), count
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()
         for batch in batches:
             for first in range(0, len(batch), _ROWS_PER_BATCH):
                 part = batch.slice(first, _ROWS_PER_BATCH).to_pydict().values()
                 rows = [piece for row in zip(*part, strict=True) for piece in pieces_of(*row)]
-                arrays = list(map(pa.array, zip(*rows, strict=True), types))
-                yield pa.record_batch(arrays, ["doc_id", "piece", "start", "length", "ids"])
+                yield pa.record_batch(list(zip(*rows, strict=True)), arrow_schema)
 
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary"))
-    return texts.mapInArrow(cut, _PIECES)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(_PIECES))
+    count = F.lit(1 if copies is None else copies).cast("long").alias("copies")
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary"), count)
+    pieces = texts.mapInArrow(cut, _PIECES)
+    return pieces.withColumn("copy", F.explode(below(F.col("copies")))).drop("copies")
 
 
 def _is_plain_byte_level(spec: dict) -> bool:

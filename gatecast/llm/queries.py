@@ -4,6 +4,7 @@ An operator that needs a package of its own is imported by its report, so the ot
 """
 
 import hashlib
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +20,13 @@ from gatecast.storage.shared import materialize, output_folder
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
+ID_BYTES = 2
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = mixing.Recipe(budget=1.5, max_epochs=2)
 NEAR_DUPLICATES = simhash.SimHash(width=4, max_distance=4)
-LINE_EDITS = 1
+REPEATED_LINES = {"max_edits": 1, "min_chars": 8, "min_near_chars": 20}
 PASSAGE_BYTES = 100
 QUANTIZER = Quantizer(parts=4, entries=256, rounds=4, scale=1024)
 MIN_REVISIT_BYTES = 0
@@ -45,7 +47,18 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     cut = pieces.token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return packing.pack(cut.drop("ids", "copy"), SEQUENCE_LENGTH)
+
+
+def packed_mix(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``sequence_layout`` with the ``ids``, in which each ``copy`` of a row has its own epoch."""
+    from gatecast.llm import pieces
+
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    counted = docs.groupBy("doc_id", or_empty("text").alias("text")).count()
+    settings = SEQUENCE_LENGTH, END_OF_DOCUMENT, ID_BYTES
+    cut = pieces.token_pieces(counted, tokenizer, *settings, copies=F.col("count"))
+    return packing.pack(cut, SEQUENCE_LENGTH, math.ceil(MIX.max_epochs))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +108,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are within one edit of an earlier line."""
-    cleaned = lines.remove_repeated_lines(read_documents(spark, data_dir), LINE_EDITS)
+    cleaned = lines.remove_repeated_lines(read_documents(spark, data_dir), **REPEATED_LINES)
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 

@@ -114,14 +114,19 @@ def within_edits(a: str, b: str, edits: int) -> bool:
 
 
 def without_repeated_lines(
-    texts: Sequence[str | None], max_edits: int, min_chars: int = 1
+    texts: Sequence[str | None], max_edits: int, min_chars: int = 1, min_near_chars: int = 1
 ) -> list[str]:
     """``texts`` are in order, earliest first."""
     by_length: dict[int, set[str]] = {}
+    short = Counter()
 
     def is_new(line: str) -> bool:
-        if not words(line) or len(line) < min_chars:
+        size = len(line.strip(" \t\n\x0b\x0c\r"))
+        if not words(line) or size < min_chars:
             return True
+        if size < min_near_chars:
+            short[line] += 1
+            return short[line] == 1
         lengths = range(len(line) - max_edits, len(line) + max_edits + 1)
         earlier = (other for length in lengths for other in by_length.get(length, ()))
         repeated = any(within_edits(line, other, max_edits) for other in earlier)

@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
-from gatecast.llm.lines import remove_repeated_lines
-from tests.llm import brute_force, made_up
+from gatecast.llm.lines import _sharing, remove_repeated_lines
+from gatecast.storage.shared import materialize
+from tests.llm import brute_force, made_up, skew
 
 
 def edited(rng: random.Random, line: str, letters: str) -> str:
@@ -26,10 +27,10 @@ def families(rng: random.Random, lengths, letters: str) -> list[str]:
     return ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)]
 
 
-def assert_like_brute_force(spark, values, max_edits: int, min_chars: int = 1) -> None:
-    cleaned = remove_repeated_lines(made_up.numbered(spark, values), max_edits, min_chars)
+def assert_like_brute_force(spark, values, max_edits: int, **shortest: int) -> None:
+    cleaned = remove_repeated_lines(made_up.numbered(spark, values), max_edits, **shortest)
     found = cleaned.orderBy("doc_id").collect()
-    expected = brute_force.without_repeated_lines(values, max_edits, min_chars)
+    expected = brute_force.without_repeated_lines(values, max_edits, **shortest)
     assert [row.text for row in found] == expected
     for row, text in zip(found, values, strict=True):
         assert row.n_lines == (text or "").count("\n") + 1
@@ -49,6 +50,24 @@ def test_other_edit_bounds(spark, max_edits):
     assert_like_brute_force(spark, values, max_edits, min_chars=4)
 
 
+def test_short_lines_match_only_exactly_or_not_at_all(spark):
+    values = families(random.Random(3), [*range(1, 16)] * 3, "abc ")
+    assert_like_brute_force(spark, values, 1, min_chars=3, min_near_chars=8)
+
+
+def test_lines_of_ten_million_characters_also_in_a_repeated_row(spark):
+    line = random.Random(4).randbytes(5_000_000).hex()
+    rows = [(1, line), (1, line), (2, f"{line[:7_000_001]}é{line[7_000_001:]}")]
+    found = remove_repeated_lines(made_up.texts(spark, rows)).select("doc_id", "n_removed_lines")
+    assert sorted(found.collect()) == [(1, 0), (1, 0), (2, 1)]
+
+
+def test_lines_with_one_head_are_spread_over_many_tasks(spark):
+    lines = skew.session(spark).range(60_000, numPartitions=12).selectExpr("id place", "7L key")
+    sharing = _sharing(materialize(lines), materialize)
+    assert skew.largest_share(sharing) < 1 / 4 and sharing.count() == 60_000
+
+
 def test_a_hot_line_a_hot_variant_and_a_very_long_line(spark):
     long = made_up.prose(1, 20_000).replace("\n", " ")
     values = [f"All rights reserved.\nPage {chr(0x4E00 + i)} of the site" for i in range(300)]

@@ -73,6 +73,18 @@ def test_every_row_gets_its_own_slot_when_one_length_is_hot(spark):
     assert Counter(pack(pieces.coalesce(1), 32).collect()) == Counter(placed)
 
 
+def test_each_epoch_fills_its_own_sequences_by_best_fit(spark):
+    rng = random.Random(3)
+    lengths = [rng.randint(1, 32) for _ in range(200)]
+    rows = [(i, 0, length, copy) for i, length in enumerate(lengths) for copy in range(1 + i % 2)]
+    placed = pack(local_table(spark, rows, f"{PIECE_COLUMNS}, copy int"), 32, epochs=3).collect()
+    first, second = ([row.sequence_id for row in placed if row["copy"] == c] for c in (0, 1))
+    assert max(first) < min(second)
+    rooms = [brute_force.best_fit_decreasing(own, 32) for own in (lengths, lengths[1::2])]
+    slots = [(row.sequence_id, row.offset, row.length) for row in placed]
+    assert fills(slots) == sorted(32 - room for own in rooms for room in own)
+
+
 @pytest.mark.parametrize("length", [None, 0, 33])
 def test_a_piece_that_fits_no_sequence_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces have no length"):

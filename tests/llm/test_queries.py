@@ -99,7 +99,7 @@ def test_simhash_components(spark, small_dir, texts):
 
 def test_line_dedup(spark, small_dir, texts):
     rows = by_id(queries.line_dedup(spark, small_dir))
-    expected = brute_force.without_repeated_lines(list(texts.values()), 1)
+    expected = brute_force.without_repeated_lines(list(texts.values()), **queries.REPEATED_LINES)
     assert [rows[i].text for i in texts] == expected
 
 
