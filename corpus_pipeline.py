@@ -1,16 +1,22 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
-Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet to the
-shared folder and read again as the next stage's ``docs``, so a lost executor costs only tasks of
-the running stage. All stages but the last return the columns that they were given.
+Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
+again as the next stage's ``docs``, so a lost executor costs only tasks of the running stage. All
+stages read whole texts of any length, and give no rows for no rows. All but the last return the
+columns that they were given, whatever these are called; the last reads only ids and texts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.llm import lines, mixing, quality, queries, simhash
+from gatecast.llm import lines, mixing, packing, quality, queries, simhash
 from gatecast.llm.columns import has_word
-from gatecast.storage.shared import materialize, scratch
+from gatecast.storage.commits import CommitLog
+from gatecast.storage.shared import output_folder, workspace
+
+SEQUENCES = "sequences"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,10 +27,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines within one edit of an earlier line, and documents that have no word left.
 
-    ``n_chars`` is brought up to date. Repeated rows stay repeated, for the next stage to drop.
+    Very short lines stay, and short ones go only as exact copies. ``n_chars`` is brought up to
+    date. Repeated rows stay repeated, for the next stage to drop.
     """
     packed = docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("others"))
-    cleaned = lines.remove_repeated_lines(packed, queries.LINE_EDITS).where(has_word(F.col("text")))
+    cleaned = lines.remove_repeated_lines(packed, **queries.REPEATED_LINES)
+    cleaned = cleaned.where(has_word(F.col("text")))
     fresh = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*(fresh.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
@@ -47,8 +55,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, a slot. An empty text is one token."""
-    return queries.sequence_layout(docs)
+    """Give every piece of every row its token ids and a slot. An empty text is one token.
+
+    A repeated row's second copy lies in later sequences than all first copies.
+    """
+    return queries.packed_mix(docs)
 
 
 STAGES = [
@@ -60,11 +71,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the last result."""
-    docs = queries.read_documents(spark, sf_dir)
-    *cleaning, (_, last) = STAGES
-    with scratch(spark) as store:
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the placed pieces.
+
+    ``out_dir``, by default a new one in the shared folder, gets a table for each stage and the
+    table ``sequences``. Steps that it has already are not run again, so a stopped run resumes, and
+    another corpus needs another folder.
+    """
+    folder = output_folder(spark, out_dir, "corpus")
+
+    def step(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        log = CommitLog(spark, f"{folder}/{name}")
+        if not log.history():
+            with workspace(spark), log.commit() as part:
+                compute().write.parquet(log.folder(part), compression="zstd")
+        return read_step(spark, folder, name)
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return queries.read_documents(spark, sf_dir)
+        name, stage = STAGES[count - 1]
+        return step(name, lambda: stage(spark, after(count - 1), sf_dir))
+
+    placed = after(len(STAGES))
+    step(SEQUENCES, lambda: packing.assemble_sequences(placed))
+    return placed
+
+
+def read_step(spark: SparkSession, out_dir: str, name: str = SEQUENCES) -> DataFrame:
+    """What a run has left under a stage's name, or its sequences of 16-bit token ids."""
+    log = CommitLog(spark, f"{out_dir}/{name}")
+    if not (parts := log.current()):
+        raise FileNotFoundError(f"No run has finished {name} at {out_dir}")
+    return spark.read.parquet(log.folder(parts[-1]))
