@@ -1,14 +1,17 @@
 """Every stage acts on what the one before it kept, and accepts odd rows."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from gatecast.llm import queries
-from gatecast.storage.shared import materialize
+from gatecast.storage.shared import SETTING, materialize
 from tests.llm import brute_force, made_up
 from tests.llm.test_packing import fills, ids_of
+from tests.stops import stop_before_commit
 
 STAGES = dict(corpus_pipeline.STAGES)
 EXTRAS = ["others", "size", "kept", "n_lines", "fingerprint", "copies", "length", "offset"]
@@ -68,8 +71,43 @@ def test_stage_accepts_odd_rows_and_no_rows(spark, name, n_rows):
     assert STAGES[name](spark, made_up.documents(spark, []), "").collect() == []
 
 
-def test_run_packs_only_documents_of_good_quality(spark, small_dir):
-    packed = corpus_pipeline.run(spark, small_dir).collect()
+def test_short_lines_and_a_fifth_language_survive_the_filters(spark):
+    short = ["Chapter 1\nTotal: 100\n}\n是", "Chapter 2\nTotal: 900\n}\n否"]
+    values = [f"{CLEAN[1]}\n{short[0]}", f"{CLEAN[2]}\n{short[1]}", made_up.cyrillic(CLEAN[3])]
+    docs = made_up.documents(spark, [(i, text, "a") for i, text in enumerate(values)])
+    cleaned = STAGES["line_dedup"](spark, materialize(STAGES["quality_rules"](spark, docs, "")), "")
+    assert texts_of(cleaned) == Counter(enumerate(values))
+
+
+@pytest.fixture(scope="module")
+def out_dir(spark, small_dir, tmp_path_factory) -> str:
+    """The folder of a run that was stopped and resumed, and has left nothing elsewhere."""
+    folder, shared = tmp_path_factory.mktemp("corpus"), Path(spark.conf.get(SETTING))
+    before = set(shared.glob("*/*"))
+    with stop_before_commit("source_mixing"):
+        corpus_pipeline.run(spark, small_dir, str(folder))
+    corpus_pipeline.run(spark, "the input is not read again", str(folder))
+    assert set(shared.glob("*/*")) == before
+    return str(folder)
+
+
+def test_every_sequence_can_be_rebuilt_from_what_a_run_leaves(spark, out_dir):
+    mixed, placed, sequences = (
+        corpus_pipeline.read_step(spark, out_dir, name).collect()
+        for name in ("source_mixing", "best_fit_packing", "sequences")
+    )
+    ids = {row.doc_id: [*ids_of(row.text), 0] for row in mixed}
+    rebuilt = defaultdict(list)
+    for row in sorted(placed, key=lambda row: row.offset):
+        rebuilt[row.sequence_id] += ids[row.doc_id][row.start : row.start + row.length]
+    assert {row.sequence_id: np.frombuffer(row.ids, "<u2").tolist() for row in sequences} == rebuilt
+    assert sum(map(len, rebuilt.values())) == sum(len(ids[row.doc_id]) for row in mixed)
+    assert len(ids) < len(mixed)
+    assert all(len(set(row.doc_ids)) == len(row.doc_ids) for row in sequences)
+
+
+def test_run_packs_only_documents_of_good_quality(spark, small_dir, out_dir):
+    packed = corpus_pipeline.run(spark, small_dir, out_dir).collect()
     good = {row.doc_id for row in queries.quality_rules(spark, small_dir).where("kept").collect()}
     assert len(good) / 2 < len({row.doc_id for row in packed} & good)
     assert {row.doc_id for row in packed} <= good < {
