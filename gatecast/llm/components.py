@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.storage.shared import materialize, scratch
+from gatecast.storage.shared import Store, materialize, scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,13 +12,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     The root is the smallest node of the component. Large-star and small-star steps alternate
     until every component is a star (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014), which takes about log n rounds even for chains. Neighbours are never gathered:
-    each step is a minimum and a join, so a node may have any number of them.
+    each step is a minimum and a join, so a node may have any number of them. The minima are
+    stored first, because Spark splits a hot key among tasks only in a join of two plain tables.
     """
     a, b = links.columns
     with scratch(links.sparkSession) as store:
         edges = store(_tidy(links.select(F.greatest(a, b), F.least(a, b))))
         while not _all_stars(edges):
-            edges = store(_small_star(_large_star(edges)))
+            edges = store(_small_star(store(_large_star(edges, store)), store))
         return materialize(edges.toDF("node", "root"))
 
 
@@ -31,16 +32,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "node"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, store: Store) -> DataFrame:
     """Point each node's larger neighbours at the smallest node around it."""
     lowest = edges.groupBy(F.col("node").alias("other")).agg(F.min("other").alias("lowest"))
-    moved = edges.join(lowest, "other", "left")
+    moved = edges.join(store(lowest), "other", "left")
     return moved.select("node", F.coalesce("lowest", "other").alias("other"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
+    lowest = store(edges.groupBy("node").agg(F.min("other").alias("lowest")))
     return _tidy(edges.join(lowest, "node").select("other", "lowest").union(lowest))
 
 

@@ -23,6 +23,7 @@ SEGMENT_BITS, CHECK_BITS = 23, 11
 # The generator polynomial of the binary Golay code: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101
 _TOLERATED = 2
+_MOST_EXACT_BLOCKS = 6
 
 
 class Probe(NamedTuple):
@@ -72,6 +73,19 @@ def probes(max_distance: int, exact_blocks: int = 2, first_bit: int = 0) -> list
     ]
 
 
+def cheapest_exact_blocks(count: int, max_distance: int) -> int:
+    """How many blocks give ``count`` fingerprints the fewest keys and chance meetings."""
+
+    def work(exact_blocks: int) -> float:
+        total = 0.0
+        for probe in probes(max_distance, exact_blocks):
+            keys, bits = (1, 0) if probe.fuzzy is None else (6, SEGMENT_BITS - CHECK_BITS)
+            total += keys * (1 + count * keys / 2 ** (bits + probe.mask.bit_count()))
+        return total
+
+    return min(range(2, _MOST_EXACT_BLOCKS + 1), key=work)
+
+
 def search_keys(fingerprint: Column, max_distance: int, exact_blocks: int = 2) -> Column:
     """An array of all the keys of a fingerprint; about 65 for a distance of 4."""
     planned = probes(max_distance, exact_blocks)

@@ -16,21 +16,25 @@ from pyspark.sql import functions as F
 from gatecast.llm.columns import below, shingle_hashes
 from gatecast.llm.components import connected_components
 from gatecast.llm.documents import KEY, keyed, unused_name, with_facts
-from gatecast.llm.golay import search_keys
-from gatecast.storage.shared import materialize, scratch
+from gatecast.llm.golay import cheapest_exact_blocks, search_keys
+from gatecast.storage.shared import materialize, scratch, workspace
+
+# A fingerprint is small but has many keys, so a table's size says little about the tasks it needs.
+_PRINTS_PER_TASK = 16_384
 
 
 @dataclass(frozen=True)
 class SimHash:
     """Shingles have ``width`` words, and fingerprints link at ``max_distance`` bits or fewer.
 
-    The other settings change only the cost. More ``exact_blocks`` give more keys and emptier
-    buckets. A bucket of over ``tile_rows`` fingerprints is verified in tiles, by many tasks.
+    The other settings change only the cost. A bucket of over ``tile_rows`` fingerprints is
+    verified in tiles, by many tasks. More ``exact_blocks`` give more and longer keys, and so
+    emptier buckets; by default they are chosen by the number of distinct fingerprints.
     """
 
     width: int = 4
     max_distance: int = 4
-    exact_blocks: int = 2
+    exact_blocks: int | None = None
     tile_rows: int = 2048
 
 
@@ -64,11 +68,14 @@ def near_links(prints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     They give the same components as all close pairs would, with fewer links than members in each
     bucket. A crowded bucket is cut into slices, and every two slices meet in a tile of their own.
     """
-    keys = search_keys(F.col("fingerprint"), settings.max_distance, settings.exact_blocks)
-    entries = prints.select("fingerprint", F.explode(keys).alias("key"))
-    slices = F.ceil(F.count("*") / settings.tile_rows).cast("int").alias("slices")
-    crowded = materialize(entries.groupBy("key").agg(slices).where(F.col("slices") > 1))
-    entries = entries.join(crowded, "key", "left").fillna(1, ["slices"])
+    count, cores = prints.count(), prints.sparkSession.sparkContext.defaultParallelism
+    exact_blocks = settings.exact_blocks or cheapest_exact_blocks(count, settings.max_distance)
+    keys = search_keys(F.col("fingerprint"), settings.max_distance, exact_blocks)
+    spread = prints.repartition(max(count // _PRINTS_PER_TASK, cores), "fingerprint")
+    entries = spread.select("fingerprint", F.explode(keys).alias("key"))
+    slices = F.ceil(F.col("count") / settings.tile_rows).cast("int").alias("slices")
+    shared = materialize(entries.groupBy("key").count().where("count > 1").select("key", slices))
+    entries = entries.join(shared, "key")
     own = F.pmod(F.xxhash64("fingerprint"), "slices").cast("int").alias("own")
     met = entries.select("key", "fingerprint", own, F.explode(below(F.col("slices"))).alias("met"))
     tile = F.xxhash64("key", F.least("own", "met"), F.greatest("own", "met"))
@@ -111,11 +118,13 @@ def _components(docs: DataFrame, settings: SimHash) -> DataFrame:
     with scratch(docs.sparkSession) as store:
         prints = store(fingerprints(docs, settings.width))
         classes = store(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")))
-        roots = connected_components(near_links(classes, settings)).toDF("fingerprint", "root")
-        rooted = classes.join(roots, "fingerprint", "left")
-        rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-        firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-        labels = rooted.drop("first").join(firsts, "root").drop("root")
+        with workspace(docs.sparkSession):
+            roots = connected_components(near_links(classes, settings)).toDF("fingerprint", "root")
+            rooted = classes.join(roots, "fingerprint", "left")
+            rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+        # Both sides of these joins are stored, so that Spark can split a huge component.
+        firsts = store(rooted.groupBy("root").agg(F.min("first").alias("first")))
+        labels = store(rooted.drop("first").join(firsts, "root").drop("root"))
         return materialize(prints.join(labels, "fingerprint"))
 
 

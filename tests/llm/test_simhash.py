@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatecast.llm import golay
-from gatecast.llm.components import connected_components
+from gatecast.llm.components import _large_star, connected_components
 from gatecast.llm.simhash import SimHash, drop_near_duplicates, near_links, with_components
 from gatecast.operators.frames import local_table
-from tests.llm import brute_force, made_up
+from gatecast.storage.shared import materialize
+from tests.llm import brute_force, made_up, skew
 
 
 def signed(value: int) -> int:
@@ -71,6 +72,18 @@ def test_components_of_a_chain_a_star_and_loose_pairs(spark):
     assert dict(found.collect()) == {node: root for node, root in expected.items() if node != root}
 
 
+def test_the_links_of_a_huge_component_are_spread_over_many_tasks(spark):
+    star = skew.session(spark).range(2, 60_000, numPartitions=12).selectExpr("id node", "1L other")
+    moved = _large_star(materialize(star.union(star.limit(1).selectExpr("1L", "0L"))), materialize)
+    assert skew.largest_share(moved) < 1 / 4
+    assert moved.groupBy("other").count().collect() == [(0, 59_999)]
+
+
+def test_keys_grow_longer_with_the_corpus():
+    blocks = [golay.cheapest_exact_blocks(10**digits, 4) for digits in (3, 7, 9, 11)]
+    assert blocks == sorted(blocks) and blocks[1] == 2 < blocks[2]
+
+
 def test_crowded_buckets_lose_no_link(spark):
     rng = random.Random(3)
     centre = rng.getrandbits(64)
