@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from gatecast.llm.columns import let, or_empty
+from gatecast.llm.columns import WHITE_SPACE, let, or_empty
 from gatecast.llm.turn_edits import (
     BLANK,
     DUPLICATE,
@@ -35,13 +35,12 @@ from gatecast.llm.turn_edits import (
 from gatecast.operators.frames import evaluate_once
 from gatecast.operators.joins import join_null_safe
 from gatecast.operators.ranks import with_row_numbers
-from gatecast.storage.shared import Store, materialize, scratch
+from gatecast.storage.shared import Store, materialize, scratch, workspace
 
 COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
 
 _ORDER = ("turn", "role", "text")
 _SEGMENT = ["conv_id", "segment"]
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
 _LEGAL_PAIRS = ("su", "ua", "au")
 _CACHED_SHAPES = 4096
 _ROWS_PER_BATCH = 4096
@@ -126,7 +125,8 @@ def _segments(rows: DataFrame, costs: Costs, size: SegmentSize) -> DataFrame:
     if long.isEmpty():
         return _whole(rows)
     with scratch(rows.sparkSession) as store:
-        cut = store(_gathered(_cut(join_null_safe(rows, long, ["conv_id"]), store)))
+        with workspace(rows.sparkSession):
+            cut = store(_gathered(_cut(join_null_safe(rows, long, ["conv_id"])), _SEGMENT))
         last = F.element_at("rows", -1).withField("text", F.lit("")).alias("previous")
         lasts = cut.select("conv_id", (F.col("segment") + 1).alias("segment"), last)
         linked = join_null_safe(cut, _routes(cut, costs, store), _SEGMENT)
@@ -136,39 +136,40 @@ def _segments(rows: DataFrame, costs: Costs, size: SegmentSize) -> DataFrame:
 
 def _whole(rows: DataFrame) -> DataFrame:
     """Conversations as one segment each."""
-    alone = {"segment": F.lit(0).cast("long"), "repeats": F.lit(False)}
+    gathered = _gathered(rows.withColumn("repeats", F.lit(False)), ["conv_id"])
     surroundings = {
+        "segment": F.lit(0).cast("long"),
         "n_segments": F.lit(1).cast("long"),
         "entry": F.lit(START),
         "exit": F.lit(None).cast("int"),
         "previous": F.get("rows", -1),
     }
-    return _gathered(rows.withColumns(alone)).withColumns(surroundings)
+    return gathered.withColumns(surroundings)
 
 
-def _cut(rows: DataFrame, store: Store) -> DataFrame:
+def _cut(rows: DataFrame) -> DataFrame:
     """Give every ``step`` rows a ``segment``, and mark the ``repeats`` of earlier segments."""
     # Equal rows are told apart, so that Spark can deal even those out among tasks.
-    rows = store(rows.withColumn("serial", F.monotonically_increasing_id()))
+    rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     order = [F.asc(name) for name in (*_ORDER, "serial")]
     content = F.concat(*(F.unhex(F.sha2(name, 256)) for name in ("role", "text")))
     numbered = with_row_numbers(rows, ["conv_id"], order, "position")
     segment = F.expr("position div greatest(step, 1)").alias("segment")
-    cut = store(numbered.select("conv_id", segment, *_ORDER, content.alias("content")))
-    firsts = store(cut.groupBy("conv_id", "content").agg(F.min("segment").alias("first")))
+    cut = materialize(numbered.select("conv_id", segment, *_ORDER, content.alias("content")))
+    firsts = materialize(cut.groupBy("conv_id", "content").agg(F.min("segment").alias("first")))
     marked = join_null_safe(cut, firsts, ["conv_id", "content"])
     return marked.withColumn("repeats", F.col("first") < F.col("segment"))
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
+def _gathered(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Each segment's ``rows`` in order, with a letter for each in ``initials`` and ``faults``."""
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, "repeats"))).alias("rows")
     # Gathering shrinks nothing, so it is cheaper after the shuffle than before it.
-    segments = rows.repartition(*_SEGMENT).groupBy(*_SEGMENT).agg(in_order)
+    segments = rows.repartition(*keys).groupBy(*keys).agg(in_order)
 
     def faults(contents: Column) -> Column:
         def fault(row: Column, position: Column) -> Column:
-            text = F.rtrim(row.text, F.lit(_WHITE_SPACE))
+            text = F.rtrim(row.text, F.lit(WHITE_SPACE))
             is_complete = text.endswith(".") | text.endswith("!") | text.endswith("?")
             is_repeat = row.repeats | (F.array_position(contents, contents[position]) <= position)
             found = F.when(text == "", BLANK).when(is_repeat, DUPLICATE)
