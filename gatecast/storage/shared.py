@@ -18,7 +18,7 @@ Store = Callable[[DataFrame], DataFrame]
 # Once a step is stored, nothing reads its shuffle files again.
 _STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_workspace: ContextVar[Store | None] = ContextVar("workspace", default=None)
+_workspace: ContextVar[list[str] | None] = ContextVar("workspace", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,34 +45,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     They stay there for as long as the caller may read them: for good, unless in a ``workspace``.
     """
-    if store := _workspace.get():
-        return store(rows)
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _workspace.get()) is not None:
+        folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+        made += [folder.get()] if folder.isDefined() else []
+    return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, as a Parquet table: smaller, and later reads skip unused columns."""
-    if store := _workspace.get():
-        return store(rows)
-    return _store(rows, output_folder(rows.sparkSession, None, "step"))
+    return _store(rows, _workspace.get())
 
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
     """Give a function like ``materialize`` whose tables are removed at the end of the block."""
-    folders = []
-
-    def store(rows: DataFrame) -> DataFrame:
-        folders.append(folder := output_folder(spark, None, "scratch"))
-        return _store(rows, folder)
-
-    try:
-        yield store
-    finally:
-        for folder in folders:
-            system, location = files.resolve(spark, folder)
-            system.delete(location, True)
+    with _removing(spark) as made:
+        yield lambda rows: _store(rows, made)
 
 
 @contextmanager
@@ -81,16 +71,31 @@ def workspace(spark: SparkSession) -> Iterator[None]:
 
     Results have to be written or fetched inside the block.
     """
-    with scratch(spark) as store:
-        entered = _workspace.set(store)
+    with _removing(spark) as made:
+        entered = _workspace.set(made)
         try:
             yield
         finally:
             _workspace.reset(entered)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
+@contextmanager
+def _removing(spark: SparkSession) -> Iterator[list[str]]:
+    """A list for the folders that this module makes in the block, and then removes."""
+    made: list[str] = []
+    try:
+        yield made
+    finally:
+        for folder in made:
+            system, location = files.resolve(spark, folder)
+            system.delete(location, True)
+
+
+def _store(rows: DataFrame, made: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
+    folder = output_folder(spark, None, "step")
+    if made is not None:
+        made.append(folder)
     with default_settings(spark, _STEP_SETTINGS):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
