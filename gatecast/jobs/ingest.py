@@ -1,5 +1,6 @@
 """Loading raw CSV files: leniently for the reports, or with every line accounted for."""
 
+from dataclasses import replace
 from functools import reduce
 from itertools import batched
 
@@ -11,10 +12,17 @@ from gatecast.jobs.revisions import FlightStore
 from gatecast.operators.frames import collect_bounded, local_table
 from gatecast.operators.joins import lookup
 from gatecast.sources.csv import CsvLines
-from gatecast.sources.ids import MOVED_FROM, PROOF, find_moves, first_choices, with_moves
+from gatecast.sources.ids import (
+    MOVED_FROM,
+    PROOF,
+    claimed_ids,
+    find_moves,
+    first_choices,
+    with_moves,
+)
 from gatecast.sources.tables import FILES_PER_BATCH, table_path
 from gatecast.storage.commits import PART, Part
-from gatecast.storage.shared import checkpoint, materialize, workspace
+from gatecast.storage.shared import checkpoint, workspace
 from gatecast.storage.tables import KeyedTable, Table
 
 VERDICTS = ("skipped", "bad_shape", "bad_number", "loaded")
@@ -27,10 +35,11 @@ def convert_to_flights(csv: CsvLines, data_dir: str) -> None:
 
     Unreadable fields become null. An existing table is an error and stays as it is.
     """
-    records = csv.require(NAMES).typed(ids=True).select(KEY, PROOF, *NAMES)
-    with workspace(records.sparkSession):
-        records = materialize(records)
-        flights = with_moves(records, find_moves(records)).select(KEY, *NAMES)
+    with workspace(csv.lines.sparkSession):
+        # A copy keeps what the workspace removes out of the caller's object.
+        csv = replace(csv).require(NAMES)
+        moves = find_moves(claimed_ids(csv.records()))
+        flights = with_moves(csv.typed(ids=True), moves).select(KEY, *NAMES)
         flights.write.parquet(table_path(data_dir, "flights"))
 
 

@@ -56,7 +56,7 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: str | None = None,
-    null_value: str | Sequence[str] = (),
+    null_value: str | Sequence[str] | None = None,
     sep: str = ",",
     quoting: bool = True,
     max_files: int = MAX_FILES,
@@ -70,7 +70,7 @@ def read_csv(
     """
     dialect = Dialect(sep, quoting, header_column=None)
     lines = CsvLines.open(spark, path, dialect=dialect, max_files=max_files)
-    missing = [null_value] if isinstance(null_value, str) else null_value
+    missing = [null_value] if isinstance(null_value, str) else null_value or ()
     if schema is None:
         return lines.table(lines.column_types(missing), missing)
     declared = StructType.fromDDL(schema)

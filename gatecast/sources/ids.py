@@ -34,16 +34,16 @@ def with_ids(lines: DataFrame) -> DataFrame:
 
     Equal lines of a file are counted and then written out again, so none has to be sorted.
     """
-    count, first = F.col("count"), F.col("first")
-    counted = lines.groupBy(lines.drop("line_id").columns).count().withColumns(_hashes())
-    firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_REPEATS_PER_ARRAY)))
-    repeats = F.explode(F.sequence(first, F.least(first + _REPEATS_PER_ARRAY, count) - 1))
-    numbered = counted.withColumn("first", firsts).withColumn("repeat", repeats)
-    return _identified(numbered).drop("count", "first")
+    return _repeated(lines.groupBy(lines.drop("line_id").columns).count().withColumns(_hashes()))
+
+
+def claimed_ids(lines: DataFrame) -> DataFrame:
+    """Only the ids and proofs that ``with_ids`` would give, for which no text is shuffled."""
+    return _repeated(lines.withColumns(_hashes()).groupBy(*_hashes()).count())
 
 
 def first_choices(lines: DataFrame) -> DataFrame:
-    """The same for each ``line_id``, whose order numbers the repeats. Only hashes are shuffled."""
+    """``claimed_ids``, each with its ``line_id``, whose order numbers the repeats."""
     hashed = lines.withColumns(_hashes()).select("line_id", *_hashes())
     return _identified(with_row_numbers(hashed, ["_high", "_low"], [F.asc("line_id")], "repeat"))
 
@@ -93,6 +93,14 @@ def _hashes() -> dict[str, Column]:
     }
 
 
+def _repeated(counted: DataFrame) -> DataFrame:
+    count, first = F.col("count"), F.col("first")
+    firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_REPEATS_PER_ARRAY)))
+    repeats = F.explode(F.sequence(first, F.least(first + _REPEATS_PER_ARRAY, count) - 1))
+    numbered = counted.withColumn("first", firsts).withColumn("repeat", repeats)
+    return _identified(numbered).drop("count", "first")
+
+
 def _identified(numbered: DataFrame) -> DataFrame:
     high, low = (F.xxhash64(name, F.col("repeat").cast("long")) for name in ("_high", "_low"))
     identity = {KEY: _as_id(high, F.col("_bucket")), PROOF: low}

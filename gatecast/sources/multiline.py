@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecast.operators.frames import collect_bounded
-from gatecast.session import send_with_tasks
+from gatecast.session import default_settings, send_with_tasks
 from gatecast.sources.dialect import Dialect
 from gatecast.storage.shared import materialize
 
@@ -39,12 +39,15 @@ def whole_records(text: DataFrame, dialect: Dialect, max_splits: int) -> DataFra
     order the records of a file. A file that ends inside quotes is refused by name. The records are
     stored in the shared folder, so that they are joined only once.
     """
-    lines = _lines(text, dialect)
-    flips = _flips(lines, max_splits)
-    joined = lines.mapInArrow(lambda batches: _join(batches, flips), _JOINED)
+    spark, lines = text.sparkSession, _lines(text, dialect)
     content, is_whole = F.col("text").cast("string"), F.col("begins") & F.col("ends")
     texts = {"line": F.when(is_whole, content), "part": F.when(~is_whole, content)}
-    stored = materialize(joined.withColumns(texts).drop("text"))
+    # Spark sizes splits by the cores that it has, which a lost executor would change in between.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
+        flips = _flips(lines, max_splits)
+        joined = lines.mapInArrow(lambda batches: _join(batches, flips), _JOINED)
+        stored = materialize(joined.withColumns(texts).drop("text"))
 
     # A split has at most two parts, so this window is tiny beside its file.
     so_far = Window.partitionBy("uri").orderBy("position")
@@ -86,7 +89,7 @@ def _flips(lines: DataFrame, max_splits: int) -> dict[str, list[int]]:
             own.append(effect["split"])
     if unclosed := [uri for uri, own in flips.items() if len(own) % 2]:
         raise ValueError(f"{unquote(min(unclosed))} ends inside a quoted field.")
-    return flips
+    return {uri: own for uri, own in flips.items() if own}
 
 
 def _join(
