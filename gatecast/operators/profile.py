@@ -54,6 +54,17 @@ def table_profile(rows: DataFrame) -> DataFrame:
     return one_row_each(rows, columns)
 
 
+def missing_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each set of columns that rows lack together, as ``missing``, its size, and its ``n`` rows.
+
+    It tells why the pairs of a correlation matrix rest on different rows, and what a model loses.
+    """
+    flags = rows.groupBy(*(F.isnull(name).alias(f"_{i}") for i, name in enumerate(columns))).count()
+    names = F.array_compact(F.array(*(F.when(F.col(f"_{i}"), c) for i, c in enumerate(columns))))
+    sizes = F.size(names).alias("n_missing"), F.col("count").alias("n")
+    return flags.select(F.array_join(names, ",").alias("missing"), *sizes)
+
+
 def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact, interpolated quartiles of each column."""
     columns = numeric_columns(rows) if columns is None else columns

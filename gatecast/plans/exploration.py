@@ -48,6 +48,11 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.table_profile(allowed_columns(spark, data_dir).drop(KEY))
 
 
+def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which numeric fields are missing together, and in how many flights."""
+    return profile.missing_patterns(allowed_columns(spark, data_dir), ALLOWED_NUMERIC)
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric field."""
     return profile.describe(allowed_columns(spark, data_dir), ALLOWED_NUMERIC)
@@ -130,6 +135,4 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _categories(*names: str) -> dict[str, Column]:
-    """The named columns, and the route. Its text has the origin's length, to be unambiguous."""
-    route = F.concat(F.length("origin").cast("string"), F.lit(":"), "origin", "dest")
-    return {**{name: F.col(name) for name in names}, "route": route}
+    return {**{name: F.col(name) for name in names}, "route": inputs.route()}

@@ -153,3 +153,11 @@ SCATTER_CELLS = """
         (floor(distance / 100) * 100)::BIGINT AS distance_from, count(*) AS n
     FROM flights WHERE arr_delay IS NOT NULL AND distance IS NOT NULL
     GROUP BY 1, 2"""
+
+_MISSING_NAMES = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in ALLOWED_NUMERIC)
+
+MISSING_PATTERNS = f"""
+    SELECT coalesce(array_to_string(names, ','), '') AS missing, len(names)::INT AS n_missing,
+        count(*) AS n
+    FROM (SELECT [name FOR name IN [{_MISSING_NAMES}] IF name IS NOT NULL] AS names FROM flights)
+    GROUP BY names"""

@@ -1,6 +1,7 @@
 """The inputs that many reports share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatecast.models.features import NUMERIC
 from gatecast.models.linear import Linear, LinearModel
@@ -23,6 +24,11 @@ def csv_lines(spark: SparkSession, data_dir: str) -> CsvLines:
     return CsvLines.open(spark, lines_path(data_dir))
 
 
+def route() -> Column:
+    """Origin and destination as one text, which has the origin's length to be unambiguous."""
+    return F.concat(F.length("origin").cast("string"), F.lit(":"), "origin", "dest")
+
+
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that have an arrival delay, with their split buckets."""
     return assign_buckets(flights(spark, data_dir).where(NUMERIC.labelled()))

@@ -17,6 +17,7 @@ from gatecast.models.wide import fit_wide
 from gatecast.operators.evaluation import score
 from gatecast.operators.frames import local_table
 from gatecast.operators.revisions import STAGES, before_and_after
+from gatecast.operators.split import trains
 from gatecast.plans import inputs
 from gatecast.sources.tables import read_table
 from gatecast.storage.models import ModelStore
@@ -105,15 +106,13 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether carrier and aircraft help: the fit and test error with an indicator for each."""
-    features = AIRPORTS.plus(categorical=("unique_carrier",))
-    model = fit_wide(inputs.training(spark, data_dir), features, "tail_num")
-    scored = score(model, inputs.held_out(spark, data_dir), LABEL)
-    return scored.agg(
-        F.lit(model.n_features).cast("int").alias("n_features"),
-        F.lit(model.n_train).cast("bigint").alias("n_train"),
-        F.lit(model.objective).cast("double").alias("objective"),
-        *metrics(["n", "rmse"]),
-    )
+    return _wide_accuracy(inputs.labelled(spark, data_dir), "unique_carrier")
+
+
+def route_aircraft_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether single routes help beyond their airports: the wide model, with routes as well."""
+    rows = inputs.labelled(spark, data_dir).withColumn("route", inputs.route())
+    return _wide_accuracy(rows, "unique_carrier", "route")
 
 
 def robust_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +160,16 @@ def refit_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, f"stage string, n bigint, {_COEFFICIENTS_DDL}")
 
 
+def _wide_accuracy(bucketed: DataFrame, *categories: str) -> DataFrame:
+    model = fit_wide(bucketed.where(trains()), AIRPORTS.plus(categorical=categories), "tail_num")
+    return score(model, bucketed.where(~trains()), LABEL).agg(
+        F.lit(model.n_features).cast("int").alias("n_features"),
+        F.lit(model.n_train).cast("bigint").alias("n_train"),
+        F.lit(model.objective).cast("double").alias("objective"),
+        *metrics(["n", "rmse"]),
+    )
+
+
 def _per_setting(errors: list[tuple], best: int | None) -> list[tuple]:
     return [
         (i + 1, setting.strength, setting.fit_intercept, setting.penalty, *error, i == best)

@@ -219,15 +219,20 @@ def test_feature_sets_share_their_rows(spark, awkward_dir, train, test):
     assert_same_rows(experiments.compare_feature_sets(spark, awkward_dir).collect(), expected)
 
 
-def test_wide_model_equals_a_dense_fit(spark, awkward_dir, train, test):
-    features = AIRPORTS.plus(categorical=("unique_carrier", "tail_num"))
+@pytest.mark.parametrize(
+    ("report", "further"),
+    [(linear.wide_linear_model, ()), (linear.route_aircraft_model, ("route",))],
+)
+def test_wide_model_equals_a_dense_fit(spark, awkward_dir, train, test, report, further):
+    train, test = (side.assign(route=side.origin + " to " + side.dest) for side in (train, test))
+    features = AIRPORTS.plus(categorical=("unique_carrier", "tail_num", *further))
     usable = brute_force.complete(train, features)
     fit = brute_force.fit(usable, features)
     penalty = 0.1 * np.sum((fit.sd * fit.slopes) ** 2) / usable.arr_delay.std(ddof=0)
     scored = brute_force.scorable(test, features, fit.codes)
     objective = fit.rmse(usable) ** 2 + penalty
     expected = (len(fit.slopes), len(usable), objective, len(scored), fit.rmse(scored))
-    assert_same_rows(linear.wide_linear_model(spark, awkward_dir).collect(), [expected])
+    assert_same_rows(report(spark, awkward_dir).collect(), [expected])
 
 
 def test_wide_column_with_one_code_changes_nothing(spark, awkward_dir):

@@ -67,6 +67,7 @@ STATED = {
     exploration.trend_line: exploration_sql.TREND_LINE,
     exploration.preview_rows: exploration_sql.FIRST_ROWS,
     exploration.table_profile: exploration_sql.TABLE_PROFILE,
+    exploration.missing_value_patterns: exploration_sql.MISSING_PATTERNS,
     exploration.describe_numeric: exploration_sql.NUMERIC_SUMMARY,
     exploration.correlation_matrix: exploration_sql.CORRELATIONS,
     exploration.correlation_by_year: exploration_sql.CORRELATIONS_BY_YEAR,
