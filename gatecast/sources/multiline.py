@@ -56,7 +56,8 @@ def whole_records(text: DataFrame, dialect: Dialect, max_splits: int) -> DataFra
     in_order = F.sort_array(F.collect_list(F.struct("position", "part")))
     straddling = parts.groupBy("uri", "start").agg(F.array_join(in_order["part"], ""))
     records = stored.dropna(subset="line").select("uri", "position", "line").union(straddling)
-    return records.withColumn("line", F.rtrim("line", F.lit("\r\n")))
+    line_break = F.when(F.col("line").endswith("\r\n"), 2).otherwise(1)
+    return records.withColumn("line", F.left("line", F.length("line") - line_break))
 
 
 def _lines(text: DataFrame, dialect: Dialect) -> DataFrame:
