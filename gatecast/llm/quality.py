@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.llm.columns import WHITE_SPACE, below, has_word, let, or_empty, shingle, words
+from gatecast.llm.columns import below, has_word, let, or_empty, shingle, words
 from gatecast.llm.documents import with_fields
 
 # The commonest function words of each language that the stop-word rule knows.
@@ -76,20 +76,28 @@ def text_counts(
     def count(items: Column, wanted: Callable[[Column], Column]) -> Column:
         return F.size(F.filter(items, wanted))
 
+    def is_stop_word(word: Column) -> Column:
+        is_short = F.length(word) <= max(map(len, stop_words), default=0)
+        return is_short & F.lower(word).isin(list(stop_words))
+
+    def matching(pattern: str) -> Callable[[Column], Column]:
+        """For patterns that no word from a to z matches, which spares most words the search."""
+        return lambda word: ((word < "a") | (word >= "{")) & word.rlike(pattern)
+
     def chars(items: Column) -> Column:
         return F.length(F.array_join(items, ""))
 
     def counts(parts: Column) -> Column:
         tokens, lines = parts.words, parts.lines
-        n_stop_words = count(words(F.lower(text)), lambda word: word.isin(*stop_words))
+        n_stop_words = count(tokens, is_stop_word)
         found = {
             "n_words": F.size(tokens),
             "word_chars": chars(tokens),
             "n_text_chars": F.length(text),
             "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
             "n_stop_words": F.when(unlisted, None).otherwise(n_stop_words),
-            "n_letterless_words": count(tokens, lambda word: ~word.rlike(r"\p{L}")),
-            "n_upper_words": count(tokens, lambda word: word.rlike(r"^\P{L}*+\p{Lu}{2}")),
+            "n_letterless_words": count(tokens, matching(r"^\P{L}*+\z")),
+            "n_upper_words": count(tokens, matching(r"^\P{L}*+\p{Lu}{2}")),
             "n_repeat_words": _repeated_words(tokens),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -148,26 +156,37 @@ def _is_unlisted(text: Column, language: Column) -> Column:
 
 
 def _is_cut_off(line: Column) -> Column:
-    trimmed = F.rtrim(line, F.lit(WHITE_SPACE))
-    return trimmed.endswith("...") | trimmed.endswith("…")
+    return (line.contains("...") | line.contains("…")) & line.rlike(r"(\.\.\.|…)\s*+\z")
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the words that those cover."""
-    windows = F.transform(
-        below(F.size(tokens) - (REPEAT_WINDOW - 1)),
-        lambda at: F.struct(shingle(tokens, at, REPEAT_WINDOW).alias("words"), at.alias("at")),
-    )
+    """Sort the windows, so that equal ones are neighbours, and count the words that those cover.
+
+    They are first sorted as numbers, with a hash above the position. Only the few whose hashes
+    agree are then spelled out and compared exactly.
+    """
 
-    def covered(ordered: Column) -> Column:
-        def repeats(window: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (window.words == before.words) | (window.words == after.words)
+    def with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+        def among(ordered: Column) -> Column:
+            def has_twin(item: Column, i: Column) -> Column:
+                return key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
 
-        positions = F.transform(
-            F.filter(ordered, repeats),
-            lambda window: F.sequence(window.at, window.at + (REPEAT_WINDOW - 1)),
-        )
-        return F.size(F.array_distinct(F.flatten(positions)))
+            return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(windows), covered)
+        return let(F.sort_array(items), among)
+
+    def hashed(at: Column) -> Column:
+        window = F.xxhash64(*(F.get(tokens, at + step) for step in range(REPEAT_WINDOW)))
+        return F.shiftleft(window, 32) + at
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(shingle(tokens, at, REPEAT_WINDOW).alias("words"), at.alias("at"))
+
+    numbers = F.transform(below(F.size(tokens) - (REPEAT_WINDOW - 1)), hashed)
+    likely = F.transform(with_twins(numbers, lambda number: F.shiftright(number, 32)), spelled)
+    positions = F.transform(
+        with_twins(likely, lambda window: window.words),
+        lambda window: F.sequence(window.at, window.at + (REPEAT_WINDOW - 1)),
+    )
+    return F.size(F.array_distinct(F.flatten(positions)))
