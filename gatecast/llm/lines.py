@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.llm.columns import WHITE_SPACE, below, let, or_empty, running
+from gatecast.llm.columns import below, let, or_empty, running
 from gatecast.llm.documents import KEY, keyed, with_facts
 from gatecast.storage.shared import Store, materialize, scratch
 
@@ -37,7 +37,7 @@ def remove_repeated_lines(
         raise ValueError("The number of edits cannot be negative.")
 
     def judged(line: Column) -> Column:
-        return _trimmed_length(line) >= max(min_chars, 1)
+        return _has_chars(line, min_chars)
 
     with scratch(docs.sparkSession) as store:
         firsts = store(_distinct_lines(keyed(docs), judged, min_near_chars))
@@ -66,8 +66,9 @@ def remove_repeated_lines(
     return with_facts(docs, survivors, results)
 
 
-def _trimmed_length(line: Column) -> Column:
-    return F.length(F.btrim(line, F.lit(WHITE_SPACE)))
+def _has_chars(line: Column, count: int) -> Column:
+    """Whether a line has a word, and ``count`` characters between the white space at its ends."""
+    return line.rlike(rf"(?s)\A\s*+.{{{max(count - 1, 0)}}}\s*+\S")
 
 
 def _distinct_lines(
@@ -97,7 +98,7 @@ def _distinct_lines(
         F.struct(*KEY, "number").alias("place"),
         F.xxhash64(line).alias("high"),
         F.xxhash64(F.lit("low"), line).alias("low"),
-        F.when(_trimmed_length(line) >= min_near_chars, ends).alias("ends"),
+        F.when(_has_chars(line, min_near_chars), ends).alias("ends"),
     )
     firsts = hashed.groupBy("high", "low").agg(F.min("place"), F.any_value("ends"))
     return firsts.drop("high", "low").toDF("place", "ends")
