@@ -96,8 +96,9 @@ def test_other_writers_may_use_no_dictionary_and_several_frames():
     content = b"".join(zstandard.compress(record[at : at + 99]) for at in range(0, len(record), 99))
     ((offset, length, found),) = read_archive("other", memoryview(content))
     assert (offset, length, found.page_id, found.payload) == (0, len(content), 9, b"some payload")
+    altered = zstandard.compress(record.replace(b"some", b"same"))
     with pytest.raises(ValueError, match="stated digest"):
-        list(read_archive("other", memoryview(zstandard.compress(record.replace(b"some", b"same")))))
+        list(read_archive("other", memoryview(altered)))
 
 
 def test_no_pages_give_no_records_and_no_folder_is_overwritten(spark, tmp_path):
