@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from gatecast.dictionary import FIELDS, HEADER, KEY, Field
 from gatecast.functions.numbers import finite, parse_number
-from gatecast.functions.types import narrowest_type, parse_as, types_that_fit
+from gatecast.functions.types import NUMBERS, narrowest_type, parse_as, types_that_fit
 from gatecast.operators.frames import (
     collect_bounded,
     evaluate_once,
