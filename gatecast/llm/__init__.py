@@ -1,6 +1,7 @@
 """Operators that turn raw documents into training data for language models.
 
-They take DataFrames with the columns ``doc_id`` (an integer) and ``text``, and agree on odd rows:
+Those on pages, embeddings and conversations describe their own tables. The others take DataFrames
+with the columns ``doc_id`` (an integer) and ``text``, and agree on odd rows:
 
 - A null text is an empty text.
 - "Earlier" means a smaller ``doc_id``, with null first. Rows that share an id are ordered by a

@@ -16,8 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.llm.columns import or_empty
-from gatecast.llm.html_hints import DOUBTFUL, FURNITURE, THREAD, THREAD_HEADING, Hint, hint_of
-from gatecast.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, parse, text_of
+from gatecast.llm.html_hints import (
+    DOUBTFUL,
+    FURNITURE,
+    REPLY_LINKS,
+    THREAD,
+    THREAD_HEADING,
+    Hint,
+    hint_of,
+)
+from gatecast.llm.html_tree import HEADINGS, ITEMS, PARAGRAPHS, Block, Element, parse, text_of
 
 # The part of a block's points that its container, and then each further ancestor, receives.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -168,7 +176,7 @@ def _weigh(
         story.append(prose[-1] if is_placed else 0)
     before = (list(accumulate(points, initial=0)) for points in (earned, prose, story))
     all_before, prose_before, story_before = before
-    _mark_headed_threads(nodes, holders, blocks, prose_before)
+    _mark_nameless_threads(nodes, holders, blocks, prose_before)
 
     discounted = {nodes[0]: frozenset()}
     for node in nodes[1:]:
@@ -191,16 +199,25 @@ def _weigh(
             discounted[node] |= {node.hint.name}
 
 
-def _mark_headed_threads(
+def _mark_nameless_threads(
     nodes: list[Node], holders: list[Node], blocks: list[Block], prose_before: list[float]
 ) -> None:
-    """After some prose, a heading such as "3 Comments" marks what it opens, or what follows it."""
+    """After some prose, a heading such as "3 Comments" marks what it opens, or what follows it.
+
+    A bare "Comments" does so only at the end of the page. A reply link marks the box that it ends.
+    """
     headings = set()
     for number, (block, opened) in enumerate(zip(blocks, holders, strict=True)):
-        if prose_before[number] >= 1 and (heading := THREAD_HEADING.fullmatch(block.text)):
+        box = _container(opened)
+        if block.text.lower() in REPLY_LINKS and not box.element.holds_title:
+            if 0 < prose_before[box.last + 1] <= 2 * prose_before[box.first]:
+                box.hint = _COMMENTS
+        heading = block.holder.tag not in ITEMS and THREAD_HEADING.fullmatch(block.text)
+        if heading and prose_before[number] >= 1:
             while opened.parent and opened.parent.first == number:
                 opened = opened.parent
-            if opened.first < number or opened.element.holds_title:
+            goes_on = prose_before[-1] - prose_before[opened.last + 1] >= STORY_POINTS
+            if opened.first < number or opened.element.holds_title or (heading["bare"] and goes_on):
                 continue
             if opened.last > number:
                 opened.hint = _COMMENTS

@@ -3,7 +3,7 @@
 import re
 from typing import NamedTuple
 
-from gatecast.llm.html_tree import BLOCKS, PARAGRAPHS, Element
+from gatecast.llm.html_tree import BLOCKS, ITEMS, PARAGRAPHS, Element
 
 # Growing reasons to take an element for something other than the article: a name that may mean
 # anything, the name of page furniture, that of readers' comments, and a tag or role that says so.
@@ -35,16 +35,17 @@ LAYOUT_WORDS = set(
 # Headings of readers' comments. A bare one might also head a section of the article.
 _COMMENTS = "(comments?|responses?|repl(y|ies)|commentaires?|kommentare?|comentarios?)"
 THREAD_HEADING = re.compile(
-    rf"(\d[\d,.]*|one|no) ({_COMMENTS}|thoughts?)( (on|to) .*)?|{_COMMENTS}:? ?[(\[]?\d+[)\]]?"
-    r"|(reader|user|your|all)\S* comments|(leave|add|post|write) a (reply|comment)"
+    rf"(\d[\d,.]*|one) ({_COMMENTS}|thoughts?)( (on|to) .*)?|{_COMMENTS}:? ?[(\[]?\d+[)\]]?"
+    r"|(reader\S*|user|your|all|no) comments|(leave|add|post|write) a (reply|comment)"
     r"|(?P<bare>comments|commentaires|kommentare|comentarios):?",
     re.IGNORECASE,
 )
+# The link under each comment.
+REPLY_LINKS = set("reply répondre antworten responder".split())
 
 _SUSPECT_WORDS = THREAD_WORDS | FURNITURE_WORDS | VAGUE_WORDS
 _KNOWN_WORDS = _SUSPECT_WORDS | CONTENT_WORDS | WRAPPER_WORDS | LAYOUT_WORDS
 _NEVER_SUSPECT = set("html body main thead tr th".split())
-_TEXT_BLOCKS = PARAGRAPHS | set("dd dt li td th".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "comments-open" describe an element, but do not say what it is.
 _DESCRIPTIVE = re.compile(
@@ -87,7 +88,8 @@ def _suspicion_of_name(words: set[str], is_id: bool, element: Element) -> int:
         words = words - {"header"}
     if words.isdisjoint(_SUSPECT_WORDS) or element.tag in _NEVER_SUSPECT:
         return PLAIN
-    if element.tag not in BLOCKS and element.block.tag in _TEXT_BLOCKS and not element.holds_blocks:
+    is_in_text = element.block.tag in PARAGRAPHS or element.block.tag in ITEMS
+    if element.tag not in BLOCKS and is_in_text and not element.holds_blocks:
         return PLAIN if words.isdisjoint(ADVERT_WORDS) else FURNITURE
     is_plain_spoken = words <= _KNOWN_WORDS
     if is_id and not is_plain_spoken:

@@ -79,6 +79,7 @@ LAYOUTS = {
     "nested_comment": f"<article>{BODY}<article><p>{OTHER}</p></article></article>",
     "headed_comments": f"<div>{BODY}</div><div><h3>3 Comments</h3>{paragraphs([OTHER] * 99)}</div>",
     "comments_after_a_heading": f"<div>{BODY}<h2>Leave a Reply</h2>{COMMENTS}</div>",
+    "reply_links": f"<div>{BODY}</div>" + f'<div><p>{OTHER}</p><a href="#">Reply</a></div>' * 20,
     "long_thread": f'<div>{BODY}</div><ol class="comment-list">{COMMENTS * 50}</ol>',
     "own_header": (
         f'<header><h1>The site</h1></header><div class="post"><header><h1>{TITLE}</h1></header>'
@@ -112,6 +113,15 @@ def test_a_short_story_without_a_title_is_kept_in_any_wrapper(wrapper):
     assert main_text(f"<nav>{LINKS}</nav>{wrapper}{paragraphs(lines)}") == "\n\n".join(lines)
 
 
+def test_an_article_may_itself_speak_of_comments_and_responses():
+    page = (
+        f"<article>{BODY}<table><tr><td>2 responses<td>7%</table>"
+        f"<section><h2>Comments</h2><p>{OTHER}</section>{paragraphs(BLOCKS)}</article>"
+    )
+    expected = [ARTICLE, "2 responses", "7%", "Comments", OTHER, *BLOCKS]
+    assert main_text(page) == "\n\n".join(expected)
+
+
 def test_a_short_story_wins_against_much_furniture():
     page = f'<div><h1>{TITLE}</h1><p>{BLOCKS[0]}</div><div id="sidebar">{paragraphs([OTHER] * 30)}'
     assert main_text(page) == f"{TITLE}\n\n{BLOCKS[0]}"
