@@ -4,7 +4,8 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +19,18 @@ from tokenizers import Tokenizer
 
 from gatecast.llm.columns import below, or_empty
 
-# How byte-level tokenizers cut a text into words before they merge bytes.
-BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level tokenizers cut a text into words before they merge bytes. They also cut before the
+# last of several spaces. Doing that beforehand spares the pattern a look-ahead, which is slow.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_BEFORE_LAST_SPACE = re.compile(f"[{_SPACES}](?=[{_SPACES}][^{_SPACES}])")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long, copies long"
 _ROWS_PER_BATCH = 256
 _LONG_TEXT = 20_000
-_LONG_RUN = re.compile(r"(?<!\S)\S{5000}|(?<!\s)\s{5000}")
+# A run of twice this many characters fills one of the text's blocks of this size.
+_BLOCK = 2500
+_LONG_RUN = re.compile(rf"\S{{{_BLOCK}}}|\s{{{_BLOCK}}}")
 
 
 class Encoder:
@@ -38,9 +44,12 @@ class Encoder:
         self.definition = definition
 
     def encode(self, text: str) -> np.ndarray:
-        endless = len(text) > _LONG_TEXT and _LONG_RUN.search(text)
+        blocks = range(0, len(text), _BLOCK) if len(text) > _LONG_TEXT else ()
+        endless = any(_LONG_RUN.match(text, start) for start in blocks)
         if self._quick and not endless and not any(token in text for token in self._added):
-            return self._quick.encode_to_numpy(text, disallowed_special=())
+            cuts = [0, *(space.end() for space in _BEFORE_LAST_SPACE.finditer(text)), len(text)]
+            encode = partial(self._quick.encode_to_numpy, disallowed_special=())
+            return np.concatenate([encode(text[start:end]) for start, end in pairwise(cuts)])
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
     @cached_property
