@@ -23,8 +23,7 @@ def segments(data: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarr
     stretch = (1 << _POSITION_BITS) - length
     found = [(np.empty(0, np.int64),) * 3]
     for first in range(0, len(data) - length + 1, stretch):
-        values = np.frombuffer(data[first : first + stretch + length - 1], np.uint8)
-        hashes = _over_windows(values.astype(np.uint64) + 1, width, _mix) * _ODD_MULTIPLIER
+        hashes = _hashes(data[first : first + stretch + length - 1], width)
         numbered = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
         smallest = _over_windows(numbered, length - width + 1, np.minimum)
         cuts = np.flatnonzero(smallest[1:] != smallest[:-1]) + 1
@@ -35,13 +34,19 @@ def segments(data: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarr
     return starts, ends, anchors
 
 
+def _hashes(data: bytes, width: int) -> np.ndarray:
+    """A hash of every ``width`` bytes. An overlapping view reads up to eight as one number."""
+    size = min(1 << width.bit_length() - 1, 8)
+    numbers = np.ndarray(len(data) - size + 1, f"<u{size}", data, strides=(1,)).astype(np.uint64)
+    return _mix(_over_windows(numbers, width, _mix, size), np.uint64(0))
+
+
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left ^ left >> np.uint64(29)) * _ODD_MULTIPLIER + right * np.uint64(3)
+    return (left ^ left >> np.uint64(29)) * _ODD_MULTIPLIER + right
 
 
-def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+def _over_windows(values: np.ndarray, width: int, combine: Callable, covered=1) -> np.ndarray:
     """Combine every ``width`` consecutive values, doubling the stretch covered in each step."""
-    covered = 1
     while covered < width:
         step = min(covered, width - covered)
         values = combine(values[:-step], values[step:])
