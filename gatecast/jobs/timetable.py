@@ -37,7 +37,7 @@ def fit_timetable_model(
     model forecasts every flight, and one that has a fold from the other folds alone.
     """
     known = (name for name in TIMETABLE if name in rows.columns)
-    training = rows.select(*known, LABEL, FOLD).dropna(subset=FOLD)
-    encoder = encoding.fit(training, LABEL)
-    effects = Features(encoding.columns, optional_codes=True)
+    training = rows.select(*known, F.col(LABEL).alias("_label"), FOLD).dropna(subset=FOLD)
+    encoder = encoding.fit(training, "_label")
+    effects = Features(encoding.columns, label="_label", optional_codes=True)
     return PipelineModel([encoder, learner.fit(encoder.transform(training), effects)])
