@@ -3,11 +3,12 @@
 Every block of text earns points for its length and its commas, and passes them up to its
 ancestors. Points are discounted by the share of text inside links, and by suspect names on the way.
 The best container is kept, whatever lies around it, with those of its siblings that look like more
-of the same. Inside these, a suspect part stays if it outweighs the rest even after its discount.
+of the same, and its title. Inside these, a suspect part stays if it outweighs the rest even after
+its discount.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -17,15 +18,29 @@ from pyspark.sql import functions as F
 
 from gatecast.llm.columns import or_empty
 from gatecast.llm.html_hints import (
+    ADVERT_LABEL,
+    BYLINE,
     DOUBTFUL,
     FURNITURE,
+    HOME_ADDRESS,
+    LANDMARK,
+    NOTICE,
     REPLY_LINKS,
     THREAD,
     THREAD_HEADING,
     Hint,
     hint_of,
 )
-from gatecast.llm.html_tree import HEADINGS, ITEMS, PARAGRAPHS, Block, Element, parse, text_of
+from gatecast.llm.html_tree import (
+    HEADINGS,
+    ITEMS,
+    LISTS,
+    PARAGRAPHS,
+    Block,
+    Element,
+    parse,
+    text_of,
+)
 
 # The part of a block's points that its container, and then each further ancestor, receives.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -43,6 +58,7 @@ MIN_SUSPECT_MASS = 1.5
 
 _COMMA = re.compile("[,，、،]")
 _COMMENTS = Hint(THREAD, "comments")
+_LABELLED = Hint(FURNITURE, "label")
 
 
 @dataclass(eq=False, slots=True)
@@ -69,6 +85,14 @@ class Node:
     def link_density(self) -> float:
         return self.link_chars / self.chars if self.chars else 1.0
 
+    def is_brief(self) -> bool:
+        return self.first is None or self.last - self.first < 2
+
+    def is_own_header(self) -> bool:
+        """Whether it is the header of the content, and not that of the site."""
+        is_header = self.hint.name == "header" and self.element.holds_title
+        return is_header and self.parent.hint.promising
+
     def score(self) -> float:
         article = self.element.article
         signs = bool(article) + self.hint.promising + (article or self.element).holds_title
@@ -147,8 +171,8 @@ def _container(holder: Node) -> Node:
 
 def _is_slight(suspect: Node) -> bool:
     """Whether a page that has nothing better has no article, as with a notice or a few comments."""
-    is_brief = suspect.first is None or suspect.last - suspect.first < 2
-    return suspect.mass < MIN_SUSPECT_MASS and (is_brief or suspect.hint.suspicion >= THREAD)
+    is_minor = suspect.is_brief() or suspect.hint.suspicion >= THREAD
+    return suspect.mass < MIN_SUSPECT_MASS and is_minor
 
 
 def _locate(nodes: list[Node], holders: list[Node]) -> None:
@@ -177,6 +201,8 @@ def _weigh(
     before = (list(accumulate(points, initial=0)) for points in (earned, prose, story))
     all_before, prose_before, story_before = before
     _mark_nameless_threads(nodes, holders, blocks, prose_before)
+    _mark_signed_lists(holders, blocks, story_before)
+    _mark_labelled_boxes(holders, blocks, prose_before)
 
     discounted = {nodes[0]: frozenset()}
     for node in nodes[1:]:
@@ -230,15 +256,55 @@ def _mark_nameless_threads(
             ended.add(node.parent)
 
 
+def _mark_signed_lists(holders: list[Node], blocks: list[Block], story_before: list[float]) -> None:
+    """After a story, a box is a thread if it holds only entries that each open with a byline."""
+    entries = defaultdict(list)
+    for number, (block, entry) in enumerate(zip(blocks, holders, strict=True)):
+        if story_before[number] >= STORY_POINTS and BYLINE.fullmatch(block.text):
+            while entry.parent and entry.last in (number, entry.parent.last):
+                if entry.parent.first < number:
+                    break
+                entry = entry.parent
+            if entry.first == number < entry.last:
+                entries[entry.parent].append(entry.last - number + 1)
+    for box, sizes in entries.items():
+        # One block more may be the list's heading.
+        is_list = len(sizes) > 1 and sum(sizes) >= box.last - box.first
+        if is_list and not (box.element.holds_title or box.element.article):
+            box.hint = max(box.hint, _COMMENTS)
+
+
+def _mark_labelled_boxes(
+    holders: list[Node], blocks: list[Block], prose_before: list[float]
+) -> None:
+    """A brief box is furniture if it calls itself an advert, or is a notice at the page's edge.
+
+    A paragraph about copyright or cookies that stands among the story's own is no such notice.
+    """
+    for number, (block, box) in enumerate(zip(blocks, holders, strict=True)):
+        is_advert = ADVERT_LABEL.fullmatch(block.text)
+        if not (is_advert or NOTICE.match(block.text)) or block.holder.tag in HEADINGS | ITEMS:
+            continue
+        while box.parent and box.parent.first == number and box.parent.is_brief():
+            box = box.parent
+        before, after = prose_before[box.first], prose_before[-1] - prose_before[box.last + 1]
+        stands_apart = not (box.element.article or box.element.tag in PARAGRAPHS)
+        is_notice = stands_apart and min(before, after) < 1
+        is_own_box = box.first == number and box.is_brief() and not box.element.holds_title
+        if (is_advert or is_notice) and is_own_box and 2 * (before + after) > prose_before[-1]:
+            box.hint = max(box.hint, _LABELLED)
+
+
 def _kept(best: Node, nodes: list[Node]) -> set[Node]:
-    """The best container and its worthy siblings, with all inside them that belongs."""
+    """The best container, its worthy siblings and its title, with all inside them that belongs."""
     around, node = {}, best
     while node:
         around[node.element], node = node, node.parent
     core = around.get(best.element.article, best)
     while core.parent and not core.element.article and core.parent.chars == core.chars:
         core = core.parent
-    inside = set(_with_siblings(core, best, nodes))
+    story = _with_siblings(core, best, nodes)
+    inside = {*story, *_title_before(story, set(around.values()), nodes)}
     tops, mass_of_name = frozenset(inside), Counter()
     for node in nodes:
         if node in tops or node.parent in inside:
@@ -248,9 +314,8 @@ def _kept(best: Node, nodes: list[Node]) -> set[Node]:
 
     def belongs(node: Node) -> bool:
         if node.hint.suspicion >= FURNITURE:
-            is_own_header = node.hint.name == "header" and node.parent.hint.promising
             outweighs = node.weight and mass_of_name[node.hint.name] > majority
-            return outweighs or (is_own_header and node.element.holds_title)
+            return outweighs or node.is_own_header()
         if node.element.block.tag in PARAGRAPHS:
             return True
         most_links, densest = (0, 1 / 3) if node.hint.suspicion == DOUBTFUL else (1, 0.8)
@@ -260,7 +325,48 @@ def _kept(best: Node, nodes: list[Node]) -> set[Node]:
     for node in nodes:
         if (node in tops or node.parent in kept) and (node.element in around or belongs(node)):
             kept.add(node)
-    return kept
+    return kept - _headings_of_nothing(kept, nodes)
+
+
+def _title_before(story: list[Node], around: set[Node], nodes: list[Node]) -> list[Node]:
+    """For a story that has no title inside, the box with the heading that stands over it.
+
+    A site's name is no title: it lies in furniture, links to the front page, or a menu follows it.
+    """
+    start = min((node.first for node in story if node.first is not None), default=0)
+    headings = [node for node in nodes if node.element.tag in HEADINGS and node.first is not None]
+    has_title = any(node.element.holds_title or node.element.tag == "h1" for node in story)
+    earlier = (heading for heading in headings if heading.last < start)
+    over = [h for h in earlier if h.element.tag == "h1" or h.last + 1 == start]
+    if has_title or not over or any(heading.first == start for heading in headings):
+        return []
+    title = box = outer = next((h for h in reversed(over) if h.element.tag == "h1"), over[-1])
+    while outer not in around:
+        if outer.hint.suspicion >= FURNITURE and not outer.is_own_header():
+            return []
+        box, outer = outer if outer.first == title.first else box, outer.parent
+    for node in nodes:
+        address = node.element.block is title.element and node.element.attributes.get("href")
+        is_between = node.first is not None and title.last < node.first and node.last < start
+        is_menu = node.hint.suspicion == LANDMARK or (node.links > 2 and not node.suspect)
+        if (address and HOME_ADDRESS.fullmatch(address)) or (is_between and is_menu):
+            return []
+    return [box]
+
+
+def _headings_of_nothing(kept: set[Node], nodes: list[Node]) -> set[Node]:
+    """The subheadings, with all inside them, that head only a list of links which was left out."""
+    placed = [node for node in nodes if node.first is not None]
+    last_child = {node.parent: node for node in placed if node in kept}
+    found = set()
+    for node in placed:
+        if node.links > 1 and node not in kept and (heading := last_child.get(node.parent)):
+            if heading.element.tag in HEADINGS - {"h1"} and heading.last + 1 == node.first:
+                found.add(heading)
+    for node in nodes if found else ():
+        if node.parent in found:
+            found.add(node)
+    return found
 
 
 def _with_siblings(core: Node, best: Node, nodes: list[Node]) -> list[Node]:
@@ -268,16 +374,18 @@ def _with_siblings(core: Node, best: Node, nodes: list[Node]) -> list[Node]:
     if core.element.article:
         return [core]
     bar, like = SIBLING_SHARE * best.points * (1 - best.link_density()), core.element
+    siblings = [n for n in nodes if n.parent is core.parent and n.element.tag != "article"]
+    follows_title = any(sibling.element.tag == "h1" for sibling in siblings)
 
     def is_worthy(sibling: Node) -> bool:
         element, style = sibling.element, sibling.element.attributes.get("class")
         is_twin = (element.tag, style) == (like.tag, like.attributes.get("class"))
         is_prose = element.tag in PARAGRAPHS or (element.holds_title and element.tag != "main")
         is_prose |= is_twin and bool(style or element.tag == "section")
+        is_prose |= element.tag in LISTS and follows_title and element.parent.tag != "body"
         is_prose &= sibling.link_density() < 0.25
         return sibling is core or sibling.score() >= bar or is_prose
 
-    siblings = [n for n in nodes if n.parent is core.parent and n.element.tag != "article"]
     worthy = [position for position, sibling in enumerate(siblings) if is_worthy(sibling)]
     plain = [p for p in worthy if siblings[p] is core or siblings[p].hint.suspicion < FURNITURE]
     return [siblings[p] for p in sorted({*worthy, *range(plain[0], plain[-1])})]

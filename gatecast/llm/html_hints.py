@@ -1,6 +1,7 @@
 """What an element's tag and names suggest about its part in a page."""
 
 import re
+from functools import lru_cache
 from typing import NamedTuple
 
 from gatecast.llm.html_tree import BLOCKS, ITEMS, PARAGRAPHS, Element
@@ -16,7 +17,9 @@ LANDMARK_ROLES = set(
 
 # Words in classes and ids. Vague ones also occur in the names of an article's own parts, and
 # layout words say nothing by themselves.
-ADVERT_WORDS = set("ad ads advert advertisement advertising adverts sponsor sponsored".split())
+ADVERT_WORDS = set(
+    "ad ads adsbygoogle advert advertisement advertising adverts sponsor sponsored".split()
+)
 THREAD_WORDS = set("comment comments disqus replies reply respond".split())
 FURNITURE_WORDS = ADVERT_WORDS | set(
     "alert banner breadcrumb breadcrumbs consent cookie cookies footer gdpr masthead menu menubar "
@@ -42,9 +45,26 @@ THREAD_HEADING = re.compile(
 )
 # The link under each comment.
 REPLY_LINKS = set("reply répondre antworten responder".split())
+# The line over each comment: a name, and then a verb or an age.
+BYLINE = re.compile(
+    r".{1,60} ((says|said|wrote|dit|sagt|schrieb|dice) ?:"
+    r"|\d+ (minute|hour|day|week|month|year)s? ago)",
+    re.IGNORECASE,
+)
+# What adverts call themselves, and how notices about cookies and copyright begin.
+ADVERT_LABEL = re.compile(
+    r"\W{0,3}(advertisement|sponsored( content| links)?|publicité|anzeige|publicidad)\W{0,3}",
+    re.IGNORECASE,
+)
+NOTICE = re.compile(
+    r"©|copyright (©|\d{4})|(we|(this|our) (web)?site) uses? cookies", re.IGNORECASE
+)
+# The address of a site's front page, to which its name or logo links.
+HOME_ADDRESS = re.compile(r"(https?://[^/]+/?|/)(index\.\w+)?|index\.\w+")
 
 _SUSPECT_WORDS = THREAD_WORDS | FURNITURE_WORDS | VAGUE_WORDS
 _KNOWN_WORDS = _SUSPECT_WORDS | CONTENT_WORDS | WRAPPER_WORDS | LAYOUT_WORDS
+_LONGEST_WORD = max(map(len, _KNOWN_WORDS))
 _NEVER_SUSPECT = set("html body main thead tr th".split())
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "comments-open" describe an element, but do not say what it is.
@@ -65,24 +85,38 @@ def hint_of(element: Element) -> Hint:
     """An element is ``promising`` if its tag or one of its names speaks of content."""
     tag, given = element.tag, element.attributes
     found, promising = [(PLAIN, "")], tag == "main" or given.get("role") == "main"
-    for attribute in ("class", "id"):
+    for attribute in ("class", "id", "itemprop"):
         for name in given.get(attribute, "").split():
             if not _DESCRIPTIVE.fullmatch(name):
-                words = {word.lower() for word in _WORD.findall(name)}
+                words = _words_in(name)
                 suspicion = _suspicion_of_name(words, attribute == "id", element)
                 promising |= suspicion < FURNITURE and not words.isdisjoint(CONTENT_WORDS)
                 found.append((suspicion, name))
     if tag == "form" or (tag == "header" and not (element.article or promising)):
         found.append((FURNITURE, tag))
+    if tag in BLOCKS and given.get("aria-hidden") == "true":
+        found.append((FURNITURE, "aria-hidden"))
+    is_credit = tag == "footer" and element.parent.tag in ("blockquote", "figure")
+    is_landmark = (tag in LANDMARK_TAGS and not is_credit) or given.get("role") in LANDMARK_ROLES
     # A landmark around the whole article is only one whose end tag is missing.
-    is_landmark = tag in LANDMARK_TAGS or given.get("role") in LANDMARK_ROLES
     if is_landmark and not (element.holds_article and element.holds_title):
         found.append((LANDMARK, tag))
     suspicion, name = max(found)
     return Hint(suspicion, name if suspicion >= FURNITURE else "", promising)
 
 
-def _suspicion_of_name(words: set[str], is_id: bool, element: Element) -> int:
+@lru_cache(4096)
+def _words_in(name: str) -> frozenset[str]:
+    """The words of a name in lower case. Two known ones may be run together, as in "pagefooter"."""
+    words = set()
+    for word in map(str.lower, _WORD.findall(name)):
+        cuts = () if word in _KNOWN_WORDS else range(2, min(len(word), _LONGEST_WORD + 1))
+        halves = ({word[:cut], word[cut:]} for cut in cuts)
+        words |= next((both for both in halves if both <= _KNOWN_WORDS), {word})
+    return frozenset(words)
+
+
+def _suspicion_of_name(words: frozenset[str], is_id: bool, element: Element) -> int:
     """An id with words of its own is usually made from a heading, as in "related-work"."""
     if element.article or words & CONTENT_WORDS - {"main"}:
         words = words - {"header"}

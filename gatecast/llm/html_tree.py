@@ -13,6 +13,7 @@ NOT_TEXT = set("button object select svg template".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | set("p pre blockquote figcaption".split())
 ITEMS = set("dd dt li td th".split())
+LISTS = set("dl ol table ul".split())
 BLOCKS = PARAGRAPHS | set(
     "address article aside body caption center dd details dialog div dl dt fieldset figure footer "
     "form header hgroup hr html li main menu nav ol section summary table tbody td tfoot th thead "

@@ -27,10 +27,13 @@ def each_in(name: str, depth: int = 1) -> str:
     return "".join(f"{opening}<p>{block}</p>{closing}" for block in BLOCKS)
 
 
-BODY = f"<h1>{TITLE}</h1>{paragraphs(BLOCKS)}"
+STORY, OTHERS = paragraphs(BLOCKS), paragraphs([OTHER] * 8)
+BODY = f"<h1>{TITLE}</h1>{STORY}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{i}">Another page, {i}</a>' for i in range(30)) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader</b><p>{OTHER}</p></div>" for _ in range(40))
 SOUP = '<p> </p> <a> </a> <li> <td> </div> <div <h1> <!-- " > x, &#'.split()
+SOUP += ["<div>", "<h2>", "</h1>", "<ul>", "<article>", "<footer>", "©", "Sponsored", "Kim says:"]
+SOUP += [LINKS, BODY]
 
 LAYOUTS = {
     "semantic": (
@@ -85,6 +88,31 @@ LAYOUTS = {
         f'<header><h1>The site</h1></header><div class="post"><header><h1>{TITLE}</h1></header>'
         f'{paragraphs(BLOCKS)}<div class="jp-related">Read on: <a href="/">{OTHER}</a></div></div>'
     ),
+    "title_over_the_article": f"{LINKS}<div><h1>{TITLE}</h1></div><article>{STORY}</article>",
+    "title_over_two_columns": (
+        f"<main><header><h1>{TITLE}</h1></header><div><div>{STORY}</div><div>{LINKS}</div></div>"
+    ),
+    "linked_title": f'<div><h2><a href="/story">{TITLE}</a></h2><div>{STORY}</div></div>',
+    "site_name_over_a_title": f"<h1>The site</h1><article><h2>{TITLE}</h2>{STORY}</article>",
+    "run_together_names": (
+        f'<div class="cookiebanner">{OTHERS}</div><div>{BODY}</div><ol class="commentlist">'
+        f'{COMMENTS}</ol><div id="rightsidebar">{OTHERS}</div><div id="pagefooter">{OTHERS}</div>'
+    ),
+    "marked_for_machines": (
+        f'<div aria-hidden="true">{OTHERS}</div><div>{BODY}</div>'
+        f'<div itemprop="comment">{OTHERS}</div>'
+    ),
+    "behind_an_open_dialog": f'<div aria-hidden="true">{BODY}</div><dialog>{OTHERS}</dialog>',
+    "labelled_adverts": (
+        f"<article><h1>{TITLE}</h1><div>- Advertisement -</div>{paragraphs(BLOCKS[:3])}<div>"
+        f'<b>Sponsored</b><p><a href="/">{OTHER}</a></div>{paragraphs(BLOCKS[3:])}</article>'
+    ),
+    "headed_links": f"<article>{BODY}<div><h3>Read <i>on</i></h3>{LINKS}</div><h3>More</h3>{LINKS}",
+    "signed_comments": f"<div>{BODY}</div><ol>" + f"<li><div>Kim says:</div><p>{OTHER}" * 30,
+    "dated_comments": (
+        f"<div>{BODY}</div><div><h3>Have your say</h3>"
+        + f"<div><div><p><b>Kim</b> <time>2 days ago</time><p>{OTHER}</div></div>" * 30
+    ),
 }
 
 
@@ -122,6 +150,39 @@ def test_an_article_may_itself_speak_of_comments_and_responses():
     assert main_text(page) == "\n\n".join(expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "<header><h1>The site</h1></header>",
+        '<h1><a href="https://example.org/">The site</a></h1>',
+        f"<h1>The site</h1>{LINKS}",
+        f"<h1>The site</h1><nav>{LINKS}</nav>",
+    ],
+    ids=["in_furniture", "links_home", "over_links", "over_a_menu"],
+)
+def test_the_name_of_the_site_is_no_title(name):
+    assert main_text(f"{name}<article>{STORY}</article>") == "\n\n".join(BLOCKS)
+
+
+def test_a_notice_goes_only_if_it_stands_apart():
+    cookies, rights = f"We use cookies, {OTHER}", f"Copyright 2009, {OTHER}"
+    story = f"<h1>{TITLE}</h1>{paragraphs(BLOCKS[:2])}"
+    apart = f"<div><p>{cookies}</div><div>{story}</div><div><p>{rights}</div>"
+    assert main_text(apart) == "\n\n".join([TITLE, *BLOCKS[:2]])
+    among = f"<div>{story}<p>{cookies}<p>{rights}</div>"
+    assert main_text(among) == "\n\n".join([TITLE, *BLOCKS[:2], cookies, rights])
+
+
+def test_lists_credits_and_quoted_speakers_belong_to_the_story():
+    page = (
+        f"{LINKS}<div><h1>{TITLE}</h1><div>{STORY}<div><p>Kim said:<p>{OTHER}</div>"
+        f"<div><p>Lee said:<blockquote>No.<footer>The mayor</footer></blockquote></div></div>"
+        "<ul><li>Flour<li>Advertisement</ul><table><tr><td>2009<td>14</table></div>"
+    )
+    rest = ["Kim said:", OTHER, "Lee said:", "No.", "The mayor", "Flour", "Advertisement"]
+    assert main_text(page) == "\n\n".join([ARTICLE, *rest, "2009", "14"])
+
+
 def test_a_short_story_wins_against_much_furniture():
     page = f'<div><h1>{TITLE}</h1><p>{BLOCKS[0]}</div><div id="sidebar">{paragraphs([OTHER] * 30)}'
     assert main_text(page) == f"{TITLE}\n\n{BLOCKS[0]}"
