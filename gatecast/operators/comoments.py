@@ -7,9 +7,9 @@ and LeVeque, "Updating Formulae and a Pairwise Algorithm for Computing Sample Va
 The same merge combines batches, tasks and whole tables. Only these summaries are ever shuffled.
 """
 
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +17,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gatecast.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+# A summary as one row, with its square arrays flattened.
+SUMMARY_DDL = (
+    "n array<long>, low array<double>, high array<double>, rise array<double>, "
+    "squares array<double>, products array<double>, examples array<array<binary>>"
+)
+
 # Groups are merged so many at a time that their arrays have about this many cells.
 _CELLS_PER_MERGE = 1 << 20
 
@@ -78,6 +86,18 @@ class Summary(NamedTuple):
     numbers: PairMoments
     examples: list[list]
 
+    @classmethod
+    def of_row(cls, row: Mapping) -> "Summary":
+        """The summary that ``as_row`` gave."""
+        size = isqrt(len(row["n"]))
+        arrays = (np.reshape(row[name], (size, size)) for name in PairMoments._fields)
+        return cls(PairMoments(*arrays), row["examples"])
+
+    def as_row(self) -> dict[str, list]:
+        """The columns of ``SUMMARY_DDL``, in which a summary is shuffled or stored exactly."""
+        arrays = {name: array.ravel().tolist() for name, array in self.numbers._asdict().items()}
+        return arrays | {"examples": self.examples}
+
     def merge(self, other: "Summary") -> "Summary":
         """The summary of the rows of both, such as those of last year and this year."""
         both = zip(self.examples, other.examples, strict=True)
@@ -86,7 +106,7 @@ class Summary(NamedTuple):
 
 def summarise_pairs(rows: DataFrame, numeric: Sequence[str], text: Sequence[str] = ()) -> Summary:
     """Scan the rows once. Null, NaN and the infinities are missing values."""
-    size = len(numeric)
+    size, arrow_schema = len(numeric), to_arrow_schema(StructType.fromDDL(SUMMARY_DDL))
     nothing = Summary(PairMoments.of(np.zeros((size, 0))), [[] for _ in text])
 
     def of_batch(batch: pa.RecordBatch) -> Summary:
@@ -96,20 +116,19 @@ def summarise_pairs(rows: DataFrame, numeric: Sequence[str], text: Sequence[str]
         return Summary(PairMoments.of(np.reshape(values, (size, len(batch)))), examples)
 
     def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Summary]:
-        for packed in (cell.as_py() for batch in batches for cell in batch.column(0)):
-            arrays, examples = pickle.loads(packed)
-            yield Summary(PairMoments(*arrays), examples)
+        singly = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+        return (Summary.of_row(*row.to_pylist()) for row in singly)
 
     def merged(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
-        numbers, examples = reduce(Summary.merge, summaries, nothing)
-        yield pa.record_batch({"summary": [pickle.dumps((tuple(numbers), examples))]})
+        total = reduce(Summary.merge, summaries, nothing)
+        yield pa.RecordBatch.from_pylist([total.as_row()], arrow_schema)
 
     numbers = (F.col(f"`{name}`").cast("double") for name in numeric)
     columns = [*numbers, *(F.col(f"`{name}`").cast("string").cast("binary") for name in text)]
     narrow = rows.select(*(column.alias(f"c{i}") for i, column in enumerate(columns)))
-    by_task = narrow.mapInArrow(lambda batches: merged(map(of_batch, batches)), "summary binary")
+    by_task = narrow.mapInArrow(lambda batches: merged(map(of_batch, batches)), SUMMARY_DDL)
     # Spark packs the tasks' summaries into partitions by their size, and each of these gives one.
-    few = by_task.hint("rebalance").mapInArrow(lambda some: merged(unpacked(some)), by_task.schema)
+    few = by_task.hint("rebalance").mapInArrow(lambda some: merged(unpacked(some)), SUMMARY_DDL)
     return reduce(Summary.merge, unpacked(few.toArrow().to_batches()), nothing)
 
 

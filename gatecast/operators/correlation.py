@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import finite
-from gatecast.operators.comoments import summarise_pairs
+from gatecast.operators.comoments import Summary, summarise_pairs
 from gatecast.operators.frames import local_table, name_of, stack, with_every
 from gatecast.operators.joins import lookup
 from gatecast.operators.profile import numeric_columns
@@ -16,6 +16,8 @@ from gatecast.storage.shared import checkpoint
 
 # A correlation below this says too little about the label.
 WEAK = 0.1
+# From this correlation on, two features say the same.
+REDUNDANT = 0.9
 
 _AXES = ("x", "y")
 
@@ -27,14 +29,18 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
     centred on its own rows, so values elsewhere in a column cost it no digits.
     """
     columns = list(numeric_columns(rows) if columns is None else columns)
-    moments = summarise_pairs(rows, columns).numbers
-    n, r = moments.n.tolist(), moments.correlations()
+    return matrix_of(rows.sparkSession, summarise_pairs(rows, columns), columns)
+
+
+def matrix_of(spark: SparkSession, summary: Summary, columns: Sequence[str]) -> DataFrame:
+    """The ``correlation_matrix`` of rows whose ``summary`` of these columns is at hand."""
+    n, r = summary.numbers.n.tolist(), summary.numbers.correlations()
     pairs = (
         (col_a, col_b, n[a][b], _or_none(r[a, b]))
         for a, col_a in enumerate(columns)
         for b, col_b in enumerate(columns)
     )
-    return local_table(rows.sparkSession, pairs, "col_a string, col_b string, n bigint, r double")
+    return local_table(spark, pairs, "col_a string, col_b string, n bigint, r double")
 
 
 def correlations_by_group(
@@ -125,7 +131,7 @@ def screen_features(
     label: str,
     numeric: Sequence[str],
     text: Sequence[str] = (),
-    redundant: float = 0.9,
+    redundant: float = REDUNDANT,
     weak: float = WEAK,
 ) -> DataFrame:
     """Give each candidate the first ``verdict`` that applies.
@@ -135,7 +141,20 @@ def screen_features(
     ``label_r``, is undefined or stays below ``weak``. Else ``kept``. Text is constant or kept.
     All verdicts come from one scan.
     """
-    moments, examples = summarise_pairs(rows, [*numeric, label], text)
+    summary = summarise_pairs(rows, [*numeric, label], text)
+    return verdicts_of(rows.sparkSession, summary, numeric, text, redundant, weak)
+
+
+def verdicts_of(
+    spark: SparkSession,
+    summary: Summary,
+    numeric: Sequence[str],
+    text: Sequence[str] = (),
+    redundant: float = REDUNDANT,
+    weak: float = WEAK,
+) -> DataFrame:
+    """``screen_features`` from a ``summary`` whose numbers are ``numeric`` and then the label."""
+    moments, examples = summary
     r = moments.correlations()
 
     def verdict_of(own: int) -> tuple[str, str | None]:
@@ -149,7 +168,7 @@ def screen_features(
     for name, values in zip(text, examples, strict=True):
         verdicts.append((name, "kept" if len(values) > 1 else "constant", None, None))
     ddl = "column_name string, verdict string, twin string, label_r double"
-    return local_table(rows.sparkSession, verdicts, ddl)
+    return local_table(spark, verdicts, ddl)
 
 
 def _or_none(r: float) -> float | None:

@@ -6,10 +6,13 @@ interval for ``every``, a call keeps its table current until the job is stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatecast.dictionary import ALLOWED_TEXT, LABEL
 from gatecast.plans import inputs
+from gatecast.plans.exploration import SCREENING_ORDER
 from gatecast.sources.csv import CsvLines
 from gatecast.sources.tables import read_feed
 from gatecast.storage.shared import output_folder
+from gatecast.streaming.correlation import RunningCorrelations
 from gatecast.streaming.ingest import CsvToModelTable
 from gatecast.streaming.labels import OverdueLabels, TrainingTable
 from gatecast.streaming.monitoring import DailyAccuracy, FeatureWindows, UnknownAirports
@@ -92,5 +95,28 @@ def stream_online_fit(
     return job.read()
 
 
+def stream_correlation_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Pearson's correlation of every pair of numeric fields, updated as flight records arrive."""
+    return _correlations(spark, data_dir, out_dir, every).matrix()
+
+
+def stream_screen_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Whether each field is worth keeping as a feature, judged anew as flight records arrive."""
+    return _correlations(spark, data_dir, out_dir, every).verdicts()
+
+
+def _correlations(
+    spark: SparkSession, data_dir: str, out_dir: str | None, every: str | None
+) -> RunningCorrelations:
+    job = RunningCorrelations(spark, output_folder(spark, out_dir, "correlations"), every)
+    flights = read_feed(spark, data_dir, "flights")
+    job.start(flights, LABEL, SCREENING_ORDER, ALLOWED_TEXT).awaitTermination()
+    return job
+
+
 def _both_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_feed(spark, data_dir, "departures"), read_feed(spark, data_dir, "arrivals")

@@ -84,6 +84,8 @@ STATED = {
     live.stream_feature_windows: live_sql.FEATURE_WINDOWS,
     live.stream_unknown_airports: live_sql.UNKNOWN_AIRPORTS,
     live.stream_online_fit: live_sql.MODELS_PER_CARRIER,
+    live.stream_correlation_matrix: exploration_sql.CORRELATIONS,
+    live.stream_screen_features: exploration_sql.FEATURE_VERDICTS,
 }
 
 FITTING = [

@@ -4,14 +4,16 @@ import os
 from datetime import timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from gatecast.dictionary import HEADER
 from gatecast.models.linear import LinearModel
 from gatecast.operators.joins import lookup
-from gatecast.plans import live, live_sql
+from gatecast.plans import exploration_sql, live, live_sql
 from gatecast.sources.csv import CsvLines
 from gatecast.sources.tables import read_feed, read_table
+from gatecast.streaming.correlation import RunningCorrelations
 from gatecast.streaming.ingest import CsvToModelTable
 from gatecast.streaming.labels import OverdueLabels, TrainingTable
 from gatecast.streaming.monitoring import DailyAccuracy
@@ -29,6 +31,8 @@ JOBS = {
     live.stream_feature_windows: (live_sql.FEATURE_WINDOWS, ["departures"]),
     live.stream_unknown_airports: (live_sql.UNKNOWN_AIRPORTS, ["departures"]),
     live.stream_online_fit: (live_sql.MODELS_PER_CARRIER, ["flights"]),
+    live.stream_correlation_matrix: (exploration_sql.CORRELATIONS, ["flights"]),
+    live.stream_screen_features: (exploration_sql.FEATURE_VERDICTS, ["flights"]),
 }
 APPENDING = (live.stream_csv_to_model_table, live.stream_score_departures)
 
@@ -85,6 +89,21 @@ def test_an_extreme_label_that_is_corrected_after_a_stop_leaves_no_trace(spark,
     assert daily.read().first()[1:] == (2, 3.25, 3.25, 3.25)
 
 
+def test_batches_far_apart_merge_into_the_correlations_of_all_rows(spark, tmp_path):
+    labelled = [{"flight_num": 2 * 10**9 + i % 7, "arr_delay": i % 7 + i % 5} for i in range(90)]
+    unlabelled = [{"flight_num": i, "arr_delay": None} for i in range(200)]
+    job, feed = RunningCorrelations(spark, f"{tmp_path}/job"), (spark, str(tmp_path), "flights")
+    for rows, origin in [(unlabelled, "A"), (labelled[:40], "A"), (labelled[40:], "B")]:
+        made_up.deliver(tmp_path, "flights", [row | {"origin": origin} for row in rows])
+        job.start(read_feed(*feed), "arr_delay", ["flight_num"], ["origin"]).awaitTermination()
+    r = pytest.approx(pd.DataFrame(labelled + unlabelled).corr().iloc[0, 1], abs=1e-6)
+    expected = [("flight_num", "kept", None, r), ("origin", "kept", None, None)]
+    assert job.verdicts().collect() == expected
+    assert job.verdicts(weak=0.99).first().verdict == "weak"
+    with pytest.raises(ValueError, match="follows .*flight_num"):
+        job.start(read_feed(*feed), "arr_delay", ["distance"], ["origin"])
+
+
 def test_a_stream_is_joined_to_a_table_that_is_too_large_to_broadcast(spark, awkward_dir, tmp_path):
     feed, path = read_feed(spark, awkward_dir, "departures"), f"{tmp_path}/table"
     areas = read_table(spark, awkward_dir, "airports").selectExpr("airport_code AS origin", "area")
