@@ -29,15 +29,15 @@ send_with_tasks(__name__)
 
 # `opens` and `stays` tell whether some text ends in quotes, if it starts outside and inside them.
 _EFFECTS = "uri string, split long, opens boolean, stays boolean"
-_JOINED = "uri string, position long, text binary, begins boolean, ends boolean"
+_JOINED = "uri string, split long, position long, text binary, begins boolean, ends boolean"
 
 
 def whole_records(text: DataFrame, dialect: Dialect, max_splits: int) -> DataFrame:
     """The ``uri``, ``position`` and ``line`` of each record, from files that were cut at LF alone.
 
     Records end at LF, CRLF or CR, and line breaks inside quotes are kept as they are. Positions
-    order the records of a file. A file that ends inside quotes is refused by name. The records are
-    stored in the shared folder, so that they are joined only once.
+    count records from their split's first byte. A file that ends inside quotes is refused by name.
+    The records are stored in the shared folder, so that they are joined only once.
     """
     spark, lines = text.sparkSession, _lines(text, dialect)
     content, is_whole = F.col("text").cast("string"), F.col("begins") & F.col("ends")
@@ -49,13 +49,15 @@ def whole_records(text: DataFrame, dialect: Dialect, max_splits: int) -> DataFra
         joined = lines.mapInArrow(lambda batches: _join(batches, flips), _JOINED)
         stored = materialize(joined.withColumns(texts).drop("text"))
 
-    # A split has at most two parts, so this window is tiny beside its file.
-    so_far = Window.partitionBy("uri").orderBy("position")
-    start = F.max(F.when(F.col("begins"), F.col("position"))).over(so_far)
+    # A split has at most two parts, so this window is tiny beside its file. A compressed split may
+    # have more records than bytes, so positions alone would not order them.
+    so_far = Window.partitionBy("uri").orderBy("split", "position")
+    start = F.max(F.when(F.col("begins"), F.struct("split", "position"))).over(so_far)
     parts = stored.dropna(subset="part").withColumn("start", start)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "part")))
-    straddling = parts.groupBy("uri", "start").agg(F.array_join(in_order["part"], ""))
-    records = stored.dropna(subset="line").select("uri", "position", "line").union(straddling)
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "part")))
+    straddling = parts.groupBy("uri", "start").agg(F.array_join(in_order["part"], "").alias("line"))
+    records = stored.dropna(subset="line").select("uri", "position", "line")
+    records = records.union(straddling.select("uri", "start.position", "line"))
     line_break = F.when(F.col("line").endswith("\r\n"), 2).otherwise(1)
     return records.withColumn("line", F.left("line", F.length("line") - line_break))
 
@@ -104,20 +106,27 @@ def _join(
             states = _in_quotes(run, inside)
             bounds = np.append(0, len(pending) + np.flatnonzero(~states) + 1).astype(np.int32)
             texts = pa.concat_arrays([pending, run["text"].cast(pa.binary())])
-            yield _joined(uri, position, texts, bounds, straddles and position == split, True)
+            yield _joined(uri, split, position, texts, bounds, straddles, True)
             inside, position, pending = states[-1], position + len(bounds) - 1, texts[bounds[-1] :]
         if len(pending):
             bounds = np.array([0, len(pending)], np.int32)
-            yield _joined(uri, position, pending, bounds, straddles and position == split, False)
+            yield _joined(uri, split, position, pending, bounds, straddles, False)
 
 
 def _joined(
-    uri: str, position: int, texts: pa.Array, bounds: np.ndarray, continues: bool, ends: bool
+    uri: str,
+    split: int,
+    position: int,
+    texts: pa.Array,
+    bounds: np.ndarray,
+    straddles: bool,
+    ends: bool,
 ) -> pa.RecordBatch:
-    numbers = np.arange(len(bounds) - 1)
+    numbers, continues = np.arange(len(bounds) - 1), straddles and position == split
     return pa.record_batch(
         {
             "uri": pa.repeat(uri, len(numbers)),
+            "split": pa.repeat(split, len(numbers)),
             "position": position + numbers,
             "text": pc.binary_join(pa.ListArray.from_arrays(bounds, texts), b""),
             "begins": numbers >= continues,

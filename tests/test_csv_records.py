@@ -1,5 +1,6 @@
 """Quoted CSV is read as Python and pandas read it. All files and their damage are made up."""
 
+import bz2
 import csv
 import gzip
 import io
@@ -97,6 +98,16 @@ def test_records_are_whole_however_their_files_are_split(spark, tmp_path, split_
     assert Counter(map(tuple, found)) == Counter(rows)
 
 
+def test_a_compressed_split_may_hold_more_records_than_bytes(spark, tmp_path):
+    rows = [(f"n{i // 5000}", f"late {i // 5000}" + "\nfog" * 9) for i in range(40_000)]
+    content = bz2.compress(written([("id", "remark"), *rows]), compresslevel=1)
+    (tmp_path / "a.csv.bz2").write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", len(content) // 7)
+    found = read_csv(session, str(tmp_path)).groupBy("id", "remark").count().collect()
+    assert {row[:2]: row["count"] for row in found} == Counter(rows)
+
+
 def test_the_plain_reader_gives_what_pandas_gives(spark, tmp_path):
     remarks = [*REMARKS[1:], *MISSING_MARKERS, " NA", '"']
     rows = [[text, i if i % 3 else "N/A", i / 4, i % 2 == 0] for i, text in enumerate(remarks)]
