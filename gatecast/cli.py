@@ -24,9 +24,10 @@ from gatecast.plans import (
     trees,
 )
 from gatecast.session import build_session
-from gatecast.sources.csv import CsvLines
+from gatecast.sources.csv import MISSING, CsvLines
 from gatecast.storage.models import ModelStore
 from gatecast.storage.tables import publish
+from gatecast.streaming.ingest import IngestFiles
 
 _PLANS = (loading, exploration, preparation, linear, trees, evaluation, experiments, live)
 
@@ -91,7 +92,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new CSV files into a table by year, and print what became of their lines."""
-    loaded = LoadedFiles(spark, args.out_dir)
+    loaded = LoadedFiles(spark, args.out_dir, args.missing)
     load = loaded.load if args.replace else loaded.load_new
     store = FlightStore(spark, args.store) if args.store else None
     load(CsvLines.open(spark, args.csv, args.root), taken=store and store.revised_ids())
@@ -100,6 +101,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loaded.report().orderBy("file_name")
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Ingest CSV files as they arrive, and print those that had to be set aside."""
+    job = IngestFiles(spark, args.out_dir, args.every, args.missing)
+    store = FlightStore(spark, args.store) if args.store else None
+    job.start(args.csv, args.root, store).awaitTermination()
+    return job.refused().orderBy("file_name")
+
+
 def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add flights and deliveries of revisions to a flight store."""
     store = FlightStore(spark, args.store)
@@ -170,12 +179,15 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("data_dir", help="where to write flights.parquet")
     convert.add_argument("--root", help=root_help)
 
-    ingest = command(_ingest)
-    ingest.add_argument("csv", help=csv_help)
-    ingest.add_argument("out_dir", help="the table of loaded files")
+    ingest, watch = command(_ingest), command(_watch)
+    for loader in (ingest, watch):
+        loader.add_argument("csv", help=csv_help)
+        loader.add_argument("out_dir", help="the table of loaded files")
+        loader.add_argument("--root", help=root_help)
+        loader.add_argument("--store", help="a flight store to keep in step with the loaded files")
+        loader.add_argument("--missing", nargs="*", default=[MISSING], help="markers of no value")
     ingest.add_argument("--replace", action="store_true", help="also load files loaded before")
-    ingest.add_argument("--root", help=root_help)
-    ingest.add_argument("--store", help="a flight store to keep in step with the loaded files")
+    watch.add_argument("--every", help="keep running, and look for files every '1 minute' or so")
 
     revise = command(_revise)
     revise.add_argument("store", help="the flight store")

@@ -1,5 +1,6 @@
 """Loading raw CSV files: leniently for the reports, or with every line accounted for."""
 
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import batched
@@ -11,7 +12,7 @@ from gatecast.dictionary import KEY, LABEL, NAMES
 from gatecast.jobs.revisions import FlightStore
 from gatecast.operators.frames import collect_bounded, local_table
 from gatecast.operators.joins import lookup
-from gatecast.sources.csv import CsvLines
+from gatecast.sources.csv import MISSING, CsvLines
 from gatecast.sources.ids import (
     MOVED_FROM,
     PROOF,
@@ -48,11 +49,12 @@ class LoadedFiles:
 
     A load writes its lines, in folders by verdict and year, and then enters its files in a ledger.
     Only the load that the ledger names for a file counts. So loading a file again replaces its
-    rows, and a load that stops half-way shows nothing and can simply be run again.
+    rows, and a load that stops half-way shows nothing and can simply be run again. A field that is
+    empty or one of the ``missing`` markers is null.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, missing: Sequence[str] = (MISSING,)):
+        self.spark, self.missing = spark, missing
         self.lines = Table(spark, f"{path}/lines", ["verdict", "flight_year"])
         self.ledger = KeyedTable(spark, f"{path}/ledger", ["file_name"])
         self.delivered = KeyedTable(spark, f"{path}/delivered", ["file_name"])
@@ -61,13 +63,17 @@ class LoadedFiles:
         self, csv: CsvLines, files_per_load: int = FILES_PER_BATCH, taken: DataFrame | None = None
     ) -> None:
         """Load the files that are not in the ledger, in steps that a stop does not undo."""
-        new = csv.file_names()
-        if self.ledger.exists():
-            done = collect_bounded(self.ledger.read().select("file_name"), csv.max_files)
-            new -= set(done["file_name"].to_pylist())
-        for names in batched(sorted(new), files_per_load):
+        for names in batched(self.not_loaded(csv.file_names()), files_per_load):
             self.load(csv.of_files(names), taken)
 
+    def not_loaded(self, names: Collection[str]) -> list[str]:
+        """Those of the named files that are not in the ledger, in order."""
+        if not self.ledger.exists():
+            return sorted(names)
+        asked = local_table(self.spark, zip(names), "file_name string")
+        new = collect_bounded(asked.join(self.ledger.scan(), "file_name", "left_anti"), len(names))
+        return sorted(new["file_name"].to_pylist())
+
     def load(self, csv: CsvLines, taken: DataFrame | None = None) -> None:
         """Load files in one step, in place of any that were loaded under the same names.
 
@@ -77,7 +83,7 @@ class LoadedFiles:
         verdict = F.col("verdict")
         is_loaded = verdict == "loaded"
         columns = ["file_name", "verdict", "line", KEY, PROOF, *NAMES]
-        lines = csv.require(NAMES).checked().select(columns)
+        lines = csv.require(NAMES).checked(self.missing).select(columns)
         lines = lines.withColumns(
             {
                 "line": F.when(verdict.isin(*_QUARANTINED), F.col("line")),

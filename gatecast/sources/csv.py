@@ -30,7 +30,7 @@ from gatecast.operators.frames import (
 )
 from gatecast.operators.joins import lookup
 from gatecast.sources.dialect import Dialect
-from gatecast.sources.headers import Finding, header_of_each, inspect, readable_under
+from gatecast.sources.headers import Finding, RefusedFiles, header_of_each, inspect, readable_under
 from gatecast.sources.ids import with_ids
 from gatecast.sources.multiline import whole_records
 from gatecast.sources.tables import FILES_PER_BATCH, SCHEMAS, file_stream, watched_path
@@ -79,17 +79,27 @@ def read_csv(
     return lines.table(types, missing).toDF(*declared.names)
 
 
+def arriving_names(
+    spark: SparkSession, path: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of each new file's ``file_name``, as ``CsvLines.open`` gives it. None is opened."""
+    reader = file_stream(spark, files_per_batch).format("binaryFile")
+    reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    found = reader.load(watched_path(spark, path), recursiveFileLookup=True)
+    return found.select(*_named(F.col("_metadata.file_path"), _prefix(spark, root))).drop(_URI)
+
+
 def with_field_names(rows: DataFrame) -> DataFrame:
     """Rename columns from their CSV headers to the names that the rest of the library uses."""
     return rows.withColumnsRenamed({field.header: field.name for field in FIELDS})
 
 
 class _Layout(NamedTuple):
-    """A header, its columns, and one file that has it."""
+    """A header, its columns, and the files that have it."""
 
     header: str
     columns: list[str]
-    file_name: str
+    paths: list[str]
 
 
 class _Contents(NamedTuple):
@@ -106,6 +116,7 @@ class CsvLines:
 
     All methods take a record that spans lines for one line. ``header`` is None if each file brings
     its own. ``listed`` and ``rejoin``, which reads such records, are None for archives and streams.
+    A file's path is ``prefix`` and then its name.
     """
 
     lines: DataFrame
@@ -114,6 +125,7 @@ class CsvLines:
     max_files: int = MAX_FILES
     listed: frozenset[str] | None = None
     rejoin: Callable[[Collection[str]], DataFrame] | None = None
+    prefix: str = ""
 
     @classmethod
     def open(
@@ -142,7 +154,7 @@ class CsvLines:
             records = whole_records(chosen, dialect, max_files)
             return records.select(*_named(F.col("uri"), prefix), "line", "position")
 
-        return cls(_named_lines(text, prefix), header, dialect, max_files, listed, rejoin)
+        return cls(_named_lines(text, prefix), header, dialect, max_files, listed, rejoin, prefix)
 
     @classmethod
     def watch(
@@ -155,6 +167,7 @@ class CsvLines:
         """Stream the files with this ``header``, or the parts of an archive, that arrive.
 
         A stream is read in one pass, so a file with a record that spans lines is refused by name.
+        ``streaming.ingest.IngestFiles`` takes such files, and any headers.
         """
         reader, watched = file_stream(spark, files_per_batch), watched_path(spark, path)
         if _is_archive(path):
@@ -189,9 +202,24 @@ class CsvLines:
         for layout in self._contents.layouts:
             absent = [header for header in needed if header not in layout.columns]
             if absent:
-                raise ValueError(f"{layout.file_name} has no column {', '.join(absent)}.")
+                raise RefusedFiles(layout.paths, f"has no column {', '.join(absent)}")
         return self
 
+    def without_refused(self, names: Sequence[str]) -> tuple["CsvLines", dict[str, str]]:
+        """The files that ``require`` would accept, and by name the reason against each other one.
+
+        Files with the same fault are set aside together, so only each kind of fault costs a scan.
+        """
+        try:
+            return self.require(names), {}
+        except RefusedFiles as refusal:
+            paths = (re.sub(_LOCAL_SCHEME, "/", path) for path in refusal.paths)
+            reasons = {path.removeprefix(self.prefix): refusal.reason for path in paths}
+            if reasons.keys().isdisjoint(self.listed or ()):
+                raise
+        accepted, further = self.of_files(self.listed.difference(reasons)).without_refused(names)
+        return accepted, reasons | further
+
     def records(self) -> DataFrame:
         """The lines other than headers, wherever they stand, and blank ones, with a ``line_id``."""
         return self._contents.lines.where(self._is_record())
@@ -294,14 +322,15 @@ class CsvLines:
             lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
         quoted = any(f.has_quote for f in findings) or (lines.isStreaming and dialect.quoting)
         if self.header is not None:
-            layout = _Layout(self.header, dialect.names(self.header), "The header")
+            layout = _Layout(self.header, dialect.names(self.header), ["The header"])
             readable = lines.where(readable_under(self.header, dialect))
             return _Contents([layout], readable.drop(_URI), quoted)
 
-        headers = header_of_each(findings, dialect)
-        examples = {header: _path_of(uri) for uri, header in reversed(headers.items())}
-        examples = sorted(examples.items()) or [(HEADER if dialect.header_column else "", "")]
-        layouts = [_Layout(header, dialect.names(header), name) for header, name in examples]
+        headers, paths = header_of_each(findings, dialect), {}
+        for uri, header in headers.items():
+            paths.setdefault(header, []).append(_path_of(uri))
+        found = sorted(paths.items()) or [(HEADER if dialect.header_column else "", [""])]
+        layouts = [_Layout(header, dialect.names(header), own) for header, own in found]
         if len(layouts) > 1:
             numbers = {layout.header: number for number, layout in enumerate(layouts)}
             rows = ((uri, numbers[header]) for uri, header in headers.items())

@@ -1,6 +1,6 @@
 """What one scan tells about CSV files: their headers, and how they use quotes."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -11,6 +11,14 @@ from gatecast.operators.frames import collect_bounded
 from gatecast.sources.dialect import Dialect
 
 
+class RefusedFiles(ValueError):
+    """The files at these ``paths`` cannot be read safely, all for the same ``reason``."""
+
+    def __init__(self, paths: Collection[str], reason: str):
+        super().__init__(f"{min(paths)} {reason}.")
+        self.paths, self.reason = paths, reason
+
+
 class Finding(NamedTuple):
     """About the lines of a file that are one ``header``, or with None about its other lines."""
 
@@ -35,16 +43,17 @@ def inspect(lines: DataFrame, dialect: Dialect, max_files: int) -> list[Finding]
 
 def header_of_each(findings: Iterable[Finding], dialect: Dialect) -> dict[str, str]:
     """A header may come again, also cut short or with surplus fields, but no other may."""
-    headers, uris = {}, set()
+    headers, uris, mixed = {}, set(), set()
     for uri, header, *_ in findings:
         uris.add(uri)
         if header is not None:
             known = headers.setdefault(uri, header)
             if not (known.startswith(header) or header.startswith(known)):
-                raise ValueError(f"{unquote(uri)} has two different headers.")
-    if headless := uris - set(headers):
-        name = unquote(min(headless))
-        raise ValueError(f"{name} has no header with the column {dialect.header_column}.")
+                mixed.add(unquote(uri))
+    if mixed:
+        raise RefusedFiles(mixed, "has two different headers")
+    if headless := set(map(unquote, uris - set(headers))):
+        raise RefusedFiles(headless, f"has no header with the column {dialect.header_column}")
     return headers
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gatecast.operators.frames import collect_bounded
 from gatecast.session import default_settings, send_with_tasks
 from gatecast.sources.dialect import Dialect
+from gatecast.sources.headers import RefusedFiles
 from gatecast.storage.shared import materialize
 
 send_with_tasks(__name__)
@@ -90,8 +91,8 @@ def _flips(lines: DataFrame, max_splits: int) -> dict[str, list[int]]:
         inside = len(own) % 2 == 1
         if effect["stays" if inside else "opens"] != inside:
             own.append(effect["split"])
-    if unclosed := [uri for uri, own in flips.items() if len(own) % 2]:
-        raise ValueError(f"{unquote(min(unclosed))} ends inside a quoted field.")
+    if unclosed := [unquote(uri) for uri, own in flips.items() if len(own) % 2]:
+        raise RefusedFiles(unclosed, "ends inside a quoted field")
     return {uri: own for uri, own in flips.items() if own}
 
 

@@ -1,10 +1,22 @@
-"""Turning CSV files into model-table rows as they arrive."""
+"""Turning CSV files into model-table rows, or into validated flights, as they arrive."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gatecast.dictionary import NAMES
+from gatecast.jobs.ingest import LoadedFiles
+from gatecast.jobs.revisions import FlightStore
+from gatecast.operators.frames import collect_bounded, local_table
 from gatecast.operators.prepare import CASTS, finite_model_table
-from gatecast.sources.csv import CsvLines
-from gatecast.streaming.base import AppendJob
+from gatecast.sources.csv import MAX_FILES, MISSING, CsvLines, arriving_names
+from gatecast.sources.tables import FILES_PER_BATCH
+from gatecast.storage.shared import workspace
+from gatecast.storage.tables import KeyedTable
+from gatecast.streaming.base import AppendJob, StreamJob
+
+_REFUSALS = "file_name string, reason string"
 
 
 class CsvToModelTable(AppendJob):
@@ -14,3 +26,58 @@ class CsvToModelTable(AppendJob):
         table = finite_model_table(csv.require(["origin", "dest", *CASTS.values()]).text())
         provenance = [column for column in csv.lines.columns if column != "line"]
         return self._start(table.select(*provenance, "origin", "dest", *CASTS))
+
+
+class IngestFiles(StreamJob):
+    """Validates exports into the ``LoadedFiles`` at ``path`` as they arrive.
+
+    The stream carries only the files' names, and each batch reads its own files as a batch job
+    would. So they may have any headers, and records that span lines, and are still split among
+    tasks. A file that cannot be read is set aside with the reason, and does not hold up the others.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        every: str | None = None,
+        missing: Sequence[str] = (MISSING,),
+    ):
+        super().__init__(spark, path, every)
+        self.loaded = LoadedFiles(spark, path, missing)
+        self.refusals = KeyedTable(spark, f"{path}/refusals", ["file_name"])
+
+    def start(
+        self,
+        inbox: str,
+        root: str | None = None,
+        store: FlightStore | None = None,
+        files_per_batch: int = FILES_PER_BATCH,
+    ) -> StreamingQuery:
+        """Watch ``inbox``, in which files must appear whole, and keep ``store`` in step with it."""
+
+        def load(batch: DataFrame, number: int) -> None:
+            names = collect_bounded(batch, MAX_FILES)["file_name"].to_pylist()
+            with workspace(self.spark):
+                csv = CsvLines.open(self.spark, inbox, root).of_files(self.loaded.not_loaded(names))
+                csv, reasons = csv.without_refused(NAMES)
+                if reasons:
+                    self.refusals.upsert(local_table(self.spark, reasons.items(), _REFUSALS))
+                if csv.listed or not self.loaded.ledger.exists():
+                    self.loaded.load(csv, store and store.revised_ids())
+                if store:
+                    self.loaded.deliver(store)
+
+        arrivals = arriving_names(self.spark, inbox, root, files_per_batch)
+        return self._launch(arrivals.writeStream.foreachBatch(load))
+
+    def refused(self) -> DataFrame:
+        """The files that were set aside, each with its ``reason``.
+
+        The stream sees a name once. A mended file leaves the list when ``LoadedFiles`` loads it.
+        """
+        if not self.refusals.exists():
+            return local_table(self.spark, [], _REFUSALS)
+        if not self.loaded.ledger.exists():
+            return self.refusals.read()
+        return self.refusals.read().join(self.loaded.ledger.scan(), "file_name", "left_anti")
