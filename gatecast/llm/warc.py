@@ -5,6 +5,7 @@ the pages that it reads into whole files, and Spark's own writer commits them. S
 will do, and a lost executor leaves no half-written or doubled archive.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -61,8 +62,15 @@ def write_warc(
     The payload is the whole ``html`` in UTF-8, and empty for null. Of pages with equal payloads of
     at least ``min_revisit_bytes``, the first by id and then by URL, with null first, is a response,
     and the others revisit it. A repeated row gives its record again, and no rows give no archives.
+
+    The folder gets its name last, so a run that stops shows no pages and can simply be repeated. It
+    leaves only a draft beside the folder, whose leading underscore hides it from readers.
     """
     spark = pages.sparkSession
+    system, final = files.resolve(spark, folder)
+    if system.exists(final):
+        raise FileExistsError(f"{folder} already exists.")
+    draft = f"{files.qualified(spark, folder).rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = or_empty("html").cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
@@ -78,8 +86,10 @@ def write_warc(
         # The text writer copies bytes as they are, and ends each file with its line separator.
         whole = marked.mapInArrow(archives, "archive binary").selectExpr("string(archive)")
         writer = whole.write.option("maxRecordsPerFile", 1)
-        writer.text(folder, compression="none", lineSep=EMPTY_FRAME.decode())
-    _name_archives(spark, folder)
+        writer.text(draft, compression="none", lineSep=EMPTY_FRAME.decode())
+    _name_archives(spark, draft)
+    if system.exists(final) or not system.rename(files.resolve(spark, draft)[1], final):
+        raise OSError(f"{draft} could not be renamed to {folder}.")
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:

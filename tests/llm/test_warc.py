@@ -4,10 +4,12 @@ import struct
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 import zstandard
 
+from gatecast.llm import warc
 from gatecast.llm.warc import Compression, read_pages, read_warc, resolve_revisits, write_warc
 from gatecast.llm.warc_frames import read_archive
 from gatecast.llm.warc_records import Page, page_record
@@ -101,6 +103,20 @@ def test_other_writers_may_use_no_dictionary_and_several_frames():
         list(read_archive("other", memoryview(altered)))
 
 
+def test_a_write_that_stops_shows_no_pages_and_can_be_repeated(spark, tmp_path):
+    def name_one_and_stop(spark, rename, names):
+        rename(names[0])
+        raise OSError("stopped for the test")
+
+    rows = [(i, f"http://example.org/{i}", made_up.prose(i, 20)) for i in range(30)]
+    with patch.object(warc, "concurrently", name_one_and_stop):
+        with pytest.raises(OSError, match="stopped for the test"):
+            write_warc(table(spark, rows), f"{tmp_path}/out")
+    assert read_pages(spark, str(tmp_path)).collect() == []
+    write_warc(table(spark, rows), f"{tmp_path}/out/")
+    assert sorted(read_pages(spark, str(tmp_path)).collect()) == rows
+
+
 def test_no_pages_give_no_records_and_no_folder_is_overwritten(spark, tmp_path):
     write_warc(table(spark, []), f"{tmp_path}/out")
     assert read_pages(spark, f"{tmp_path}/out").collect() == []
