@@ -25,6 +25,8 @@ from gatecast.operators.frames import collect_bounded
 
 # Tasks report their totals in digits of this base, whose sums cannot overflow in Spark.
 _DIGIT_BASE = 1 << 32
+# About the most components that a task works on at a time, after short vectors are filled up.
+_COMPONENTS_PER_STEP = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -41,15 +43,18 @@ class Codebooks:
         longer than those that the codebooks were learned from.
         """
 
-        @F.arrow_udf("code binary, error long")
-        def encoded(batch: pa.Array) -> pa.Array:
-            found = list(map(nearest_entries, self._parts(batch), self.entries))
+        def codes_of(cut: np.ndarray) -> pa.Array:
+            found = list(map(nearest_entries, cut, self.entries))
             indexes = np.column_stack([each.index for each in found]).astype(np.uint8)
             codes = pa.array(map(bytes, indexes), pa.binary())
             errors = sum(each.distance.astype(object) for each in found)
             errors = pa.array(np.where(errors < 2**63, errors, None), pa.int64())
             return pa.StructArray.from_arrays([codes, errors], ["code", "error"])
 
+        @F.arrow_udf("code binary, error long")
+        def encoded(batch: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(map(codes_of, self._in_steps(batch))))
+
         return with_fields(usable(vectors), encoded("embedding"))
 
     def decode(self, code: Column | str) -> Column:
@@ -73,8 +78,7 @@ class Codebooks:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros(shape, np.int64)
-            for batch in batches:
-                cut = self._parts(batch.column(0))
+            for cut in (cut for batch in batches for cut in self._in_steps(batch.column(0))):
                 totals = totals + np.stack(list(map(_totals_by_entry, cut, self.entries)))
             yield from _digits(totals.ravel())
 
@@ -88,9 +92,12 @@ class Codebooks:
         moved = np.where(members > 0, sums // np.maximum(members, 1), self.entries)
         return Codebooks(_as_integers(moved), self.scale)
 
-    def _parts(self, vectors: pa.Array) -> np.ndarray:
+    def _in_steps(self, vectors: pa.Array) -> Iterator[np.ndarray]:
+        """The vectors' parts, so few rows at a time that one long vector cannot inflate a batch."""
         parts, _, width = self.entries.shape
-        return _cut(vectors, parts, width, self.scale)
+        step = _COMPONENTS_PER_STEP // max(parts * width, 1) + 1
+        for start in range(0, max(len(vectors), 1), step):
+            yield _cut(vectors[start : start + step], parts, width, self.scale)
 
 
 @dataclass(frozen=True)
