@@ -7,18 +7,19 @@ and LeVeque, "Updating Formulae and a Pairwise Algorithm for Computing Sample Va
 The same merge combines batches, tasks and whole tables. Only these summaries are ever shuffled.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
+from itertools import groupby, pairwise
 from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from gatecast.session import send_with_tasks
 
@@ -32,6 +33,8 @@ SUMMARY_DDL = (
 
 # Groups are merged so many at a time that their arrays have about this many cells.
 _CELLS_PER_MERGE = 1 << 20
+# A group's summaries from so many tasks are merged first, and then the results of that.
+_TASKS_PER_MERGE = 1024
 
 
 class PairMoments(NamedTuple):
@@ -109,27 +112,87 @@ def summarise_pairs(rows: DataFrame, numeric: Sequence[str], text: Sequence[str]
     size, arrow_schema = len(numeric), to_arrow_schema(StructType.fromDDL(SUMMARY_DDL))
     nothing = Summary(PairMoments.of(np.zeros((size, 0))), [[] for _ in text])
 
-    def of_batch(batch: pa.RecordBatch) -> Summary:
-        values = [column.to_numpy(zero_copy_only=False) for column in batch.columns[:size]]
-        extremes = (pc.min_max(column).as_py().values() for column in batch.columns[size:])
-        examples = [[value for value in own if value is not None] for own in extremes]
-        return Summary(PairMoments.of(np.reshape(values, (size, len(batch)))), examples)
-
-    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Summary]:
-        singly = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
-        return (Summary.of_row(*row.to_pylist()) for row in singly)
-
     def merged(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
         total = reduce(Summary.merge, summaries, nothing)
         yield pa.RecordBatch.from_pylist([total.as_row()], arrow_schema)
 
-    numbers = (F.col(f"`{name}`").cast("double") for name in numeric)
-    columns = [*numbers, *(F.col(f"`{name}`").cast("string").cast("binary") for name in text)]
-    narrow = rows.select(*(column.alias(f"c{i}") for i, column in enumerate(columns)))
+    narrow, of_batch = rows.select(*_inputs(numeric, text)), partial(_of_batch, size)
     by_task = narrow.mapInArrow(lambda batches: merged(map(of_batch, batches)), SUMMARY_DDL)
     # Spark packs the tasks' summaries into partitions by their size, and each of these gives one.
-    few = by_task.hint("rebalance").mapInArrow(lambda some: merged(unpacked(some)), SUMMARY_DDL)
-    return reduce(Summary.merge, unpacked(few.toArrow().to_batches()), nothing)
+    few = by_task.hint("rebalance").mapInArrow(lambda some: merged(_unpacked(some)), SUMMARY_DDL)
+    return reduce(Summary.merge, _unpacked(few.toArrow().to_batches()), nothing)
+
+
+def report_by_group(
+    rows: DataFrame,
+    group: str,
+    numeric: Sequence[str],
+    text: Sequence[str],
+    report: Callable[[Summary], Iterable[Sequence]],
+    ddl: str,
+) -> DataFrame:
+    """Each value of ``group``, null too, with the rows of ``ddl`` that ``report`` makes for it.
+
+    One scan serves any number of groups, and a task holds one summary at a time. However many rows
+    a group has, each task sends it just one.
+    """
+    carried = StructField("_group", rows.schema[group].dataType)
+    key = F.col("_group").cast("string").cast("binary").alias("_key")
+
+    def step(table: DataFrame, summarise: Callable, rows_of: Callable, ddl: str) -> DataFrame:
+        fields = StructType.fromDDL(ddl)
+        row_type = pa.struct(to_arrow_schema(fields))
+
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, runs in groupby(_runs(batches), lambda run: run["_key"][0].as_py()):
+                value, total = None, None
+                for run in runs:
+                    value, own = run["_group"][0], summarise(run.drop_columns(["_key", "_group"]))
+                    total = own if total is None else total.merge(own)
+                found = pa.array(map(tuple, rows_of(total)), row_type)
+                batch = pa.RecordBatch.from_struct_array(found)
+                yield batch.add_column(0, "_group", pa.repeat(value, len(batch)))
+
+        in_runs = table.sortWithinPartitions("_group").select(key, "*")
+        return in_runs.mapInArrow(of_task, StructType([carried, *fields]))
+
+    def merge(run: pa.RecordBatch) -> Summary:
+        return reduce(Summary.merge, _unpacked([run]))
+
+    def packed(summary: Summary) -> list:
+        return [summary.as_row().values()]
+
+    narrow = rows.select(F.col(f"`{group}`").alias("_group"), *_inputs(numeric, text))
+    by_task = step(narrow, partial(_of_batch, len(numeric)), packed, SUMMARY_DDL)
+    by_task = by_task.withColumn("_block", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    few = step(by_task.repartition("_group", "_block").drop("_block"), merge, packed, SUMMARY_DDL)
+    return step(few.repartition("_group"), merge, report, ddl).withColumnRenamed("_group", group)
+
+
+def _inputs(numeric: Sequence[str], text: Sequence[str]) -> list[Column]:
+    numbers = (F.col(f"`{name}`").cast("double") for name in numeric)
+    columns = [*numbers, *(F.col(f"`{name}`").cast("string").cast("binary") for name in text)]
+    return [column.alias(f"c{i}") for i, column in enumerate(columns)]
+
+
+def _of_batch(size: int, batch: pa.RecordBatch) -> Summary:
+    """The summary of a batch whose first ``size`` columns are the numbers."""
+    values = [column.to_numpy(zero_copy_only=False) for column in batch.columns[:size]]
+    extremes = (pc.min_max(column).as_py().values() for column in batch.columns[size:])
+    examples = [sorted(set(own) - {None}) for own in extremes]
+    return Summary(PairMoments.of(np.reshape(values, (size, len(batch)))), examples)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Summary]:
+    singly = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+    return (Summary.of_row(*row.to_pylist()) for row in singly)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever ``_key`` changes."""
+    for batch in batches:
+        ends = pc.run_end_encode(batch["_key"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
 
 
 def _of_groups(values: np.ndarray, counts: np.ndarray) -> PairMoments:

@@ -1,25 +1,31 @@
 """How columns move together, and which of them are worth keeping as features."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import finite
-from gatecast.operators.comoments import Summary, summarise_pairs
+from gatecast.operators.comoments import Summary, report_by_group, summarise_pairs
 from gatecast.operators.frames import local_table, name_of, stack, with_every
 from gatecast.operators.joins import lookup
 from gatecast.operators.profile import numeric_columns
 from gatecast.operators.ranks import centred_rank, running_counts
+from gatecast.session import send_with_tasks
 from gatecast.storage.shared import checkpoint
 
+send_with_tasks(__name__)
+
 # A correlation below this says too little about the label.
 WEAK = 0.1
 # From this correlation on, two features say the same.
 REDUNDANT = 0.9
 
 _AXES = ("x", "y")
+_PAIRS_DDL = "col_a string, col_b string, n bigint, r double"
+_VERDICTS_DDL = "column_name string, verdict string, twin string, label_r double"
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -34,13 +40,12 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str] | None = None) ->
 
 def matrix_of(spark: SparkSession, summary: Summary, columns: Sequence[str]) -> DataFrame:
     """The ``correlation_matrix`` of rows whose ``summary`` of these columns is at hand."""
-    n, r = summary.numbers.n.tolist(), summary.numbers.correlations()
-    pairs = (
-        (col_a, col_b, n[a][b], _or_none(r[a, b]))
-        for a, col_a in enumerate(columns)
-        for b, col_b in enumerate(columns)
-    )
-    return local_table(spark, pairs, "col_a string, col_b string, n bigint, r double")
+    return local_table(spark, _pairs(columns, summary), _PAIRS_DDL)
+
+
+def matrix_by_group(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """The ``correlation_matrix`` of each ``group``, null too. One scan serves them all."""
+    return report_by_group(rows, group, columns, (), partial(_pairs, columns), _PAIRS_DDL)
 
 
 def correlations_by_group(
@@ -145,6 +150,20 @@ def screen_features(
     return verdicts_of(rows.sparkSession, summary, numeric, text, redundant, weak)
 
 
+def screen_by_group(
+    rows: DataFrame,
+    group: str,
+    label: str,
+    numeric: Sequence[str],
+    text: Sequence[str] = (),
+    redundant: float = REDUNDANT,
+    weak: float = WEAK,
+) -> DataFrame:
+    """``screen_features`` as if each ``group``, null too, were the whole table, from one scan."""
+    report = partial(_verdicts, numeric, text, redundant, weak)
+    return report_by_group(rows, group, [*numeric, label], text, report, _VERDICTS_DDL)
+
+
 def verdicts_of(
     spark: SparkSession,
     summary: Summary,
@@ -154,6 +173,21 @@ def verdicts_of(
     weak: float = WEAK,
 ) -> DataFrame:
     """``screen_features`` from a ``summary`` whose numbers are ``numeric`` and then the label."""
+    return local_table(spark, _verdicts(numeric, text, redundant, weak, summary), _VERDICTS_DDL)
+
+
+def _pairs(columns: Sequence[str], summary: Summary) -> list[tuple]:
+    n, r = summary.numbers.n.tolist(), summary.numbers.correlations()
+    return [
+        (col_a, col_b, n[a][b], _or_none(r[a, b]))
+        for a, col_a in enumerate(columns)
+        for b, col_b in enumerate(columns)
+    ]
+
+
+def _verdicts(
+    numeric: Sequence[str], text: Sequence[str], redundant: float, weak: float, summary: Summary
+) -> list[tuple]:
     moments, examples = summary
     r = moments.correlations()
 
@@ -167,8 +201,7 @@ def verdicts_of(
     verdicts = [(name, *verdict_of(i), _or_none(r[i, -1])) for i, name in enumerate(numeric)]
     for name, values in zip(text, examples, strict=True):
         verdicts.append((name, "kept" if len(values) > 1 else "constant", None, None))
-    ddl = "column_name string, verdict string, twin string, label_r double"
-    return local_table(spark, verdicts, ddl)
+    return verdicts
 
 
 def _or_none(r: float) -> float | None:

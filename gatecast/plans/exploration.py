@@ -76,6 +76,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_matrix(allowed_columns(spark, data_dir), ALLOWED_NUMERIC)
 
 
+def correlation_matrix_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A heat map's numbers for each carrier: do the same fields move together in all of them?"""
+    rows = allowed_columns(spark, data_dir)
+    return correlation.matrix_by_group(rows, "unique_carrier", ALLOWED_NUMERIC)
+
+
 def correlation_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's correlation with the delay per year: does one year's choice hold for all?"""
     columns = [name for name in ALLOWED_NUMERIC if name not in (LABEL, "flight_year")]
@@ -95,6 +101,12 @@ def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.screen_features(rows, LABEL, SCREENING_ORDER, ALLOWED_TEXT)
 
 
+def screen_features_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts that each year's flights alone would give: which hold beyond one year's file?"""
+    rows = allowed_columns(spark, data_dir)
+    return correlation.screen_by_group(rows, "flight_year", LABEL, SCREENING_ORDER, ALLOWED_TEXT)
+
+
 def category_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the delay's variance that each categorical field explains."""
     categories = _categories(

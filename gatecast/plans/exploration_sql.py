@@ -19,6 +19,27 @@ def _correlation(a: str, b: str) -> str:
     return f"CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END"
 
 
+def _correlations_by(group: str) -> str:
+    return f"""
+    WITH cells AS (
+        UNPIVOT (SELECT flight_id, {group} AS part, {", ".join(ALLOWED_NUMERIC)} FROM flights)
+        ON COLUMNS(* EXCLUDE (flight_id, part)) INTO NAME col VALUE v
+    ),
+    wanted AS (
+        SELECT *, unnest({list(ALLOWED_NUMERIC)}) AS col_b
+        FROM (
+            SELECT *, unnest({list(ALLOWED_NUMERIC)}) AS col_a
+            FROM (SELECT DISTINCT {group} FROM flights)
+        )
+    ),
+    found AS (
+        SELECT a.part, a.col AS a, b.col AS b, count(*) AS n, {_correlation("a.v", "b.v")} AS r
+        FROM cells a JOIN cells b USING (flight_id) GROUP BY 1, 2, 3
+    )
+    SELECT {group}, col_a, col_b, coalesce(n, 0) AS n, r
+    FROM wanted LEFT JOIN found ON part IS NOT DISTINCT FROM {group} AND a = col_a AND b = col_b"""
+
+
 TREND_LINE = _trend("SELECT arr_delay AS x, distance AS y FROM flights")
 
 TREND_LINE_FROM_CSV = f"WITH {RECORDS}" + _trend(
@@ -57,6 +78,8 @@ CORRELATIONS = f"""
     SELECT a.name AS col_a, b.name AS col_b, coalesce(n, 0) AS n, r
     FROM names a JOIN names b ON true LEFT JOIN found ON col_a = a.name AND col_b = b.name"""
 
+CORRELATIONS_BY_CARRIER = _correlations_by("unique_carrier")
+
 CORRELATIONS_BY_YEAR = " UNION ALL ".join(
     f"""
     SELECT flight_year, '{name}' AS column_name, count(x) AS n, {_correlation("x", "y")} AS r,
@@ -115,6 +138,30 @@ FEATURE_VERDICTS = f"""
     for name in ALLOWED_TEXT
 )
 
+FEATURE_VERDICTS_BY_YEAR = f"""
+    WITH matrix AS (
+        SELECT *, list_position({list(SCREENING_ORDER)}, col_a) AS place_a,
+            list_position({list(SCREENING_ORDER)}, col_b) AS place_b
+        FROM ({_correlations_by("flight_year")})
+    ),
+    facts AS (
+        SELECT flight_year, col_a, bool_or(col_a = col_b AND r IS NULL) AS is_constant,
+            max(r) FILTER (col_b = 'arr_delay') AS label_r,
+            arg_min(col_b, place_b) FILTER (place_b < place_a AND abs(r) >= 0.9) AS twin
+        FROM matrix WHERE place_a IS NOT NULL GROUP BY 1, 2
+    )
+    SELECT flight_year, col_a AS column_name,
+        CASE WHEN is_constant THEN 'constant' WHEN twin IS NOT NULL THEN 'redundant'
+            WHEN abs(label_r) >= 0.1 THEN 'kept' ELSE 'weak' END AS verdict,
+        twin, label_r
+    FROM facts""" + "".join(
+    f"""
+    UNION ALL
+    SELECT flight_year, '{name}', if(count(DISTINCT {name}) > 1, 'kept', 'constant'), NULL, NULL
+    FROM flights GROUP BY flight_year"""
+    for name in ALLOWED_TEXT
+)
+
 _CATEGORIES = {
     **{name: name for name in ("unique_carrier", "tail_num", "origin", "dest", "flight_num")},
     **{name: name for name in ("flight_month", "day_of_week")},

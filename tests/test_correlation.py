@@ -13,7 +13,12 @@ from hypothesis import strategies as st
 from gatecast.dictionary import ALLOWED_NUMERIC
 from gatecast.operators import comoments
 from gatecast.operators.comoments import PairMoments
-from gatecast.operators.correlation import correlation_matrix, screen_features
+from gatecast.operators.correlation import (
+    correlation_matrix,
+    matrix_by_group,
+    screen_by_group,
+    screen_features,
+)
 from gatecast.operators.frames import local_table
 from gatecast.plans import exploration, exploration_sql
 from tests import brute_force, made_up
@@ -88,6 +93,35 @@ def test_matrix_and_screening_each_read_the_rows_once(spark):
     assert correlation_matrix(rows).count() == 4 and passed.value == 3000
     verdicts = screen_features(rows, "y", ["x"], ["t", "u"]).select("verdict").collect()
     assert verdicts == [("kept",), ("kept",), ("constant",)] and passed.value == 6000
+    by_group = [row.verdict for row in screen_by_group(rows, "t", "y", ["x"], ["t"]).collect()]
+    assert by_group == ["kept", "constant"] * 3 and passed.value == 9000
+
+
+@pytest.mark.parametrize(
+    ("kind", "odd_keys"), [("string", [None, "", "null", "é"]), ("double", [None, math.nan, 0.5])]
+)
+def test_each_group_is_correlated_on_its_own_rows(spark, monkeypatch, kind, odd_keys):
+    monkeypatch.setattr(comoments, "_TASKS_PER_MERGE", 2)
+    session, rng = spark.newSession(), np.random.default_rng(2)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    keys = [*odd_keys, *map(str if kind == "string" else float, range(1, 200))]
+    places = np.r_[np.zeros(1000, int), rng.integers(0, 40, 1800), np.arange(len(keys))]
+    values = rng.integers(0, 9, (3, len(places))).cumsum(axis=0) + (places % 2) * 1e15
+    values[rng.random(values.shape) < 0.2] = np.nan
+    rows = [(keys[place], *own) for place, own in zip(places, values.T.tolist(), strict=True)]
+    table = local_table(session, rows, f"low {kind}, n double, r double, _key double")
+
+    names = ["n", "r", "_key"]
+    found = matrix_by_group(table.repartition(5), "low", names).collect()
+    expected = {
+        (repr(key), col_a, col_b): plain_r(a[places == place], b[places == place])
+        for place, key in enumerate(keys)
+        for col_a, a in zip(names, values, strict=True)
+        for col_b, b in zip(names, values, strict=True)
+    }
+    assert len(found) == len(expected)
+    found = {(repr(key), a, b): math.nan if r is None else r for key, a, b, _, r in found}
+    assert found == pytest.approx(expected, abs=1e-12, nan_ok=True)
 
 
 def test_screening_of_a_table_worked_out_by_hand(spark):

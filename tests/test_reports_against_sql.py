@@ -70,9 +70,11 @@ STATED = {
     exploration.missing_value_patterns: exploration_sql.MISSING_PATTERNS,
     exploration.describe_numeric: exploration_sql.NUMERIC_SUMMARY,
     exploration.correlation_matrix: exploration_sql.CORRELATIONS,
+    exploration.correlation_matrix_by_carrier: exploration_sql.CORRELATIONS_BY_CARRIER,
     exploration.correlation_by_year: exploration_sql.CORRELATIONS_BY_YEAR,
     exploration.rank_correlation_with_label: exploration_sql.RANK_CORRELATIONS,
     exploration.screen_features: exploration_sql.FEATURE_VERDICTS,
+    exploration.screen_features_by_year: exploration_sql.FEATURE_VERDICTS_BY_YEAR,
     exploration.category_association: exploration_sql.VARIANCE_BY_CATEGORY,
     exploration.delay_by_calendar: exploration_sql.DELAY_BY_CALENDAR,
     exploration.scatter_density: exploration_sql.SCATTER_CELLS,
