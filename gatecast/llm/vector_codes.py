@@ -11,17 +11,19 @@ a null or non-finite component. Shorter vectors, empty ones too, are filled up w
 length of the longest, and all to a multiple of the number of parts. Repeated rows count each time.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.llm.documents import with_fields
 from gatecast.llm.nearest import nearest_entries
 from gatecast.operators.frames import collect_bounded
+from gatecast.storage import files
 
 # Tasks report their totals in digits of this base, whose sums cannot overflow in Spark.
 _DIGIT_BASE = 1 << 32
@@ -36,6 +38,18 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file. An old one is never replaced, as stored codes depend on it."""
+        stored = {"scale": self.scale, "shape": self.entries.shape}
+        files.create(spark, path, json.dumps(stored | {"entries": self.entries.ravel().tolist()}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """The saved codebooks exactly, to decode stored codes or to encode further vectors."""
+        stored = json.loads(files.read_text(spark, path))
+        entries = np.array(stored["entries"], object).reshape(stored["shape"])
+        return cls(_as_integers(entries), stored["scale"])
+
     def encode(self, vectors: DataFrame) -> DataFrame:
         """Add each usable row's ``code``, one byte for each part, and its squared ``error``.
 
