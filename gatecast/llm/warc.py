@@ -6,9 +6,10 @@ will do, and a lost executor leaves no half-written or doubled archive.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gatecast.llm.columns import or_empty
-from gatecast.llm.warc_frames import EMPTY_FRAME, read_archive, train_dictionary, write_archives
+from gatecast.llm.stored_bytes import StoredBytes
+from gatecast.llm.warc_frames import (
+    EMPTY_FRAME,
+    Placed,
+    read_archive,
+    read_at,
+    train_dictionary,
+    write_archives,
+)
 from gatecast.llm.warc_records import RESPONSE, REVISIT, Page, info_record, page_record
 from gatecast.operators.joins import lookup
 from gatecast.session import concurrently
@@ -25,6 +34,7 @@ from gatecast.storage import files
 from gatecast.storage.shared import materialize, workspace
 
 EXTENSION = ".warc.zst"
+WHOLE_BYTES = 64 << 20
 
 _RECORDS = (
     "archive string, offset long, length long, record_type string, record_id string, date string, "
@@ -33,6 +43,8 @@ _RECORDS = (
 )
 _BYTES_PER_BATCH = 8 << 20
 _BYTES_PER_HEAD = 1 << 10
+_BYTES_PER_SCAN, _BYTES_PER_FETCH = 8 << 20, 128 << 10
+_PLACE = ["archive", "offset"]
 
 
 @dataclass(frozen=True)
@@ -92,33 +104,51 @@ def write_warc(
         raise OSError(f"{draft} could not be renamed to {folder}.")
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, payloads: bool = True, whole_bytes: int = WHOLE_BYTES
+) -> DataFrame:
     """One row for each record of the ``.warc.zst`` files at or below ``path``.
 
     It has the fields of ``warc_records.Record``, and the ``archive``, ``offset`` and ``length`` at
     which the record lies. Checksums, lengths and digests are verified, and a damaged file is
-    refused by name. A task holds one file at a time. Without ``payloads`` that column is null.
+    refused by name. Without ``payloads`` that column is null, which makes an index.
+
+    Spark hands a task the files of up to ``whole_bytes`` whole. Larger ones, as crawlers write
+    them, are read in blocks through Arrow, which must then have access to their file system.
     """
-    schema = StructType.fromDDL(_RECORDS)
-    arrow_schema = to_arrow_schema(schema)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        for name, content in (pair for batch in batches for pair in zip(*batch, strict=True)):
-            name, content = name.as_py(), memoryview(content.as_buffer())
-            for offset, length, record in read_archive(name, content):
-                payload = record.payload if payloads else None
-                rows.append((name, offset, length, *record[:-1], payload))
-                held += _BYTES_PER_HEAD + len(payload or b"")
-                if held >= _BYTES_PER_BATCH:
-                    yield pa.record_batch(list(zip(*rows, strict=True)), arrow_schema)
-                    rows, held = [], 0
-        if rows:
-            yield pa.record_batch(list(zip(*rows, strict=True)), arrow_schema)
+    def scan(rows: Iterator[tuple]) -> Iterator[tuple[str, Placed]]:
+        for name, whole in rows:
+            name, whole = name.as_py(), whole.as_buffer()
+            content = StoredBytes(name, _BYTES_PER_SCAN) if whole is None else memoryview(whole)
+            with content:
+                yield from ((name, placed) for placed in read_archive(name, content))
 
     options = {"pathGlobFilter": f"*{EXTENSION}", "recursiveFileLookup": True}
     archives = spark.read.load(path, "binaryFile", **options)
-    return archives.select("path", "content").mapInArrow(parse, schema)
+    small = archives.where(F.col("length") <= whole_bytes).select("path", "content")
+    large = archives.where(F.col("length") > whole_bytes).select("path")
+    return _parsed(small.unionByName(large, allowMissingColumns=True), scan, payloads)
+
+
+def fetch_records(places: DataFrame) -> DataFrame:
+    """The row of ``read_warc`` at each distinct ``archive`` and ``offset`` that is not null.
+
+    Only these frames and their files' dictionaries are read, through Arrow. A place at which no
+    record starts is refused. A large archive is shared among tasks.
+    """
+
+    def fetch(rows: Iterator[tuple]) -> Iterator[tuple[str, Placed]]:
+        for name, own in groupby(rows, lambda row: row[0].as_py()):
+            offsets = (offset.as_py() for _, offset in own)
+            with StoredBytes(name, _BYTES_PER_FETCH) as content:
+                yield from ((name, placed) for placed in read_at(name, content, offsets))
+
+    wanted = places.select(_PLACE).dropna().distinct()
+    # Places are tiny beside their records, so Spark must not size the tasks by them.
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = wanted.repartition(tasks, "archive", F.floor(F.col("offset") / WHOLE_BYTES))
+    return _parsed(dealt.sortWithinPartitions(_PLACE), fetch, payloads=True)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -139,8 +169,39 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """The ``page_id``, ``url`` and ``html`` of every page that was archived at ``path``."""
-    pages = resolve_revisits(read_warc(spark, path))
-    return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+    return _as_pages(resolve_revisits(read_warc(spark, path)))
+
+
+def fetch_pages(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``read_pages`` for only the ``wanted`` rows of a stored ``index``, without a scan."""
+    revisited = wanted.select(F.col("refers_to_record").alias("record_id")).distinct()
+    originals = index.join(revisited, "record_id", "left_semi")
+    records = fetch_records(wanted.select(_PLACE).union(originals.select(_PLACE)))
+    return _as_pages(resolve_revisits(records).join(wanted, _PLACE, "left_semi"))
+
+
+def _as_pages(records: DataFrame) -> DataFrame:
+    return records.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+
+
+def _parsed(sources: DataFrame, read: Callable, payloads: bool) -> DataFrame:
+    """The records that ``read`` finds for the rows of a task, in batches of bounded size."""
+    schema = StructType.fromDDL(_RECORDS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given, rows, held = (row for batch in batches for row in zip(*batch, strict=True)), [], 0
+        for name, (offset, length, record) in read(given):
+            payload = record.payload if payloads else None
+            rows.append((name, offset, length, *record[:-1], payload))
+            held += _BYTES_PER_HEAD + len(payload or b"")
+            if held >= _BYTES_PER_BATCH:
+                yield pa.record_batch(list(zip(*rows, strict=True)), arrow_schema)
+                rows, held = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows, strict=True)), arrow_schema)
+
+    return sources.mapInArrow(parse, schema)
 
 
 def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:

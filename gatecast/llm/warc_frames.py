@@ -9,12 +9,18 @@ from collections.abc import Iterable, Iterator
 
 import zstandard
 
+from gatecast.llm.stored_bytes import StoredBytes
 from gatecast.llm.warc_records import Record, info_record, parse_record
 
 # A skippable frame starts with one of sixteen magic numbers, and then gives its size.
 _SKIPPABLE_HEAD, _SKIPPABLE_HEAD_BYTES = "<II", 8
 _FIRST_SKIPPABLE_MAGIC, _DICTIONARY_MAGIC = 0x184D2A50, 0x184D2A5D
 _READ_BYTES = 1 << 14
+_DAMAGE = ValueError, struct.error, zstandard.ZstdError
+
+Content = memoryview | StoredBytes
+# A record after its offset and length.
+Placed = tuple[int, int, Record]
 
 # A frame that every reader skips. All of its bytes are ASCII.
 EMPTY_FRAME = struct.pack(_SKIPPABLE_HEAD, _FIRST_SKIPPABLE_MAGIC, 0)
@@ -46,12 +52,33 @@ def write_archives(
         yield bytes(archive)
 
 
-def read_archive(name: str, content: memoryview) -> Iterator[tuple[int, int, Record]]:
-    """Each record of a file, after its offset and length. Damage raises ``ValueError``."""
-    decompressor, at, start, pending = zstandard.ZstdDecompressor(), 0, 0, b""
+def read_archive(name: str, content: Content) -> Iterator[Placed]:
+    """Each record of a file. Damage raises ``ValueError``."""
+    return _read_from(name, content, 0, zstandard.ZstdDecompressor())
+
+
+def read_at(name: str, content: Content, offsets: Iterable[int]) -> Iterator[Placed]:
+    """The records that start at ``offsets``. Of the rest, only the dictionary is read."""
+    decompressor = zstandard.ZstdDecompressor()
+    try:
+        magic, size = struct.unpack(_SKIPPABLE_HEAD, content[:_SKIPPABLE_HEAD_BYTES])
+        if magic == _DICTIONARY_MAGIC:
+            end = _SKIPPABLE_HEAD_BYTES + size
+            decompressor = _with_dictionary(content[_SKIPPABLE_HEAD_BYTES:end])
+    except _DAMAGE as error:
+        raise ValueError(f"{name} is damaged at byte 0: {error}") from error
+    for offset in offsets:
+        found = next(_read_from(name, content, max(offset, 0), decompressor), None)
+        if not found or found[0] != offset:
+            raise ValueError(f"{name} has no record at byte {offset}")
+        yield found
+
+
+def _read_from(name: str, content: Content, at: int, decompressor) -> Iterator[Placed]:
+    start, pending = at, b""
     try:
         while at < len(content):
-            magic, size = struct.unpack_from(_SKIPPABLE_HEAD, content, at)
+            magic, size = struct.unpack(_SKIPPABLE_HEAD, content[at : at + _SKIPPABLE_HEAD_BYTES])
             if magic >> 4 == _FIRST_SKIPPABLE_MAGIC >> 4:
                 at += _SKIPPABLE_HEAD_BYTES + size
                 if magic == _DICTIONARY_MAGIC:
@@ -64,7 +91,7 @@ def read_archive(name: str, content: memoryview) -> Iterator[tuple[int, int, Rec
             start = start if pending else at
         if pending or at > len(content):
             raise ValueError("the file ends too early")
-    except (ValueError, struct.error, zstandard.ZstdError) as error:
+    except _DAMAGE as error:
         raise ValueError(f"{name} is damaged at byte {start}: {error}") from error
 
 
@@ -74,7 +101,7 @@ def _with_dictionary(stored: memoryview) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(stored)))
 
 
-def _read_frame(decompressor, content: memoryview, at: int) -> tuple[bytes, int]:
+def _read_frame(decompressor, content: Content, at: int) -> tuple[bytes, int]:
     """The data of the frame that starts ``at``, and where it ends."""
     frame, parts = decompressor.decompressobj(), []
     while not frame.eof:

@@ -1,6 +1,8 @@
 """Archives follow the format, and give every page back. The pages and the damage are made up."""
 
+import random
 import struct
+import tracemalloc
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -10,8 +12,17 @@ import pytest
 import zstandard
 
 from gatecast.llm import warc
-from gatecast.llm.warc import Compression, read_pages, read_warc, resolve_revisits, write_warc
-from gatecast.llm.warc_frames import read_archive
+from gatecast.llm.stored_bytes import StoredBytes
+from gatecast.llm.warc import (
+    Compression,
+    fetch_pages,
+    fetch_records,
+    read_pages,
+    read_warc,
+    resolve_revisits,
+    write_warc,
+)
+from gatecast.llm.warc_frames import EMPTY_FRAME, read_archive, read_at
 from gatecast.llm.warc_records import Page, page_record
 from gatecast.operators.frames import local_table
 from tests.llm import made_up
@@ -93,6 +104,65 @@ def test_a_damaged_archive_is_refused_by_name(spark, site, tmp_path, damage):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_files_read_in_blocks_give_the_same_records(spark, site, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_BYTES_PER_SCAN", 100)
+    sizes = sorted(
+        (tmp_path / f"{number} 50% #é?.warc.zst").write_bytes(path.read_bytes())
+        for number, path in enumerate(site.glob("*.warc.zst"))
+    )
+    whole, mixed, in_blocks = (
+        sorted(read_warc(spark, str(tmp_path), whole_bytes=limit).collect())
+        for limit in (sizes[-1], sizes[0], 0)
+    )
+    assert whole == mixed == in_blocks and len(whole) == 600 + len(sizes)
+
+
+def test_an_archive_may_be_larger_than_any_value_of_spark(spark, tmp_path):
+    frame, gap = zstandard.compress(page_record(Page(9, "a"), b"far apart", DATE)), 3 << 30
+    with open(tmp_path / "sparse.warc.zst", "wb") as archive:
+        archive.write(frame + EMPTY_FRAME[:4] + struct.pack("<I", gap))
+        offset = archive.seek(gap, 1)
+        archive.write(frame)
+    records = read_warc(spark, str(tmp_path))
+    for found in (records, fetch_records(records)):
+        placed = sorted(found.select("offset", "payload").collect())
+        assert placed == [(0, b"far apart"), (offset, b"far apart")]
+
+
+def test_a_file_read_in_blocks_is_never_held(tmp_path):
+    record = page_record(Page(1, "a"), random.Random(0).randbytes(100_000), DATE)
+    (tmp_path / "large").write_bytes(zstandard.compress(record) * 400)
+    tracemalloc.start()
+    with StoredBytes(f"file:{tmp_path}/large", 1 << 20) as content:
+        count = sum(1 for _ in read_archive("large", content))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 400 and peak_bytes < len(content) / 8
+
+
+def test_wanted_pages_are_fetched_although_all_others_are_destroyed(spark, site, tmp_path):
+    for path in site.glob("*.warc.zst"):
+        (tmp_path / path.name).write_bytes(path.read_bytes())
+    read_warc(spark, str(tmp_path), payloads=False).write.parquet(f"{tmp_path}/index")
+    index, condition = spark.read.parquet(f"{tmp_path}/index"), "page_id IN (3, 7, 300, 599)"
+    for row in index.where(f"page_id > 0 AND NOT {condition}").collect():
+        with open(row.archive.removeprefix("file:"), "r+b") as archive:
+            archive.seek(row.offset)
+            archive.write(bytes(row.length))
+    wanted, expected = index.where(condition), read_pages(spark, str(site)).where(condition)
+    found = fetch_pages(index, wanted.union(wanted)).collect()
+    assert sorted(found) == sorted(expected.collect()) and len(found) == 4
+    nowhere = local_table(spark, [(None, 0), ("file:/none", None)], "archive string, offset long")
+    assert fetch_records(nowhere).collect() == []
+
+
+@pytest.mark.parametrize("offset", [-1, 0, 11, 10**9])
+def test_a_place_without_a_record_is_refused_by_name(site, offset):
+    content = memoryview(next(site.glob("*.warc.zst")).read_bytes())
+    with pytest.raises(ValueError, match=f"^some .* at byte {offset}"):
+        list(read_at("some", content, [offset]))
+
+
 def test_other_writers_may_use_no_dictionary_and_several_frames():
     record = page_record(Page(9, "http://example.org/"), b"some payload", DATE)
     content = b"".join(zstandard.compress(record[at : at + 99]) for at in range(0, len(record), 99))
