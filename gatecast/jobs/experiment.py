@@ -7,8 +7,10 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, Row
 
 from gatecast.models.encoding import feature_stages, learn_codes
+from gatecast.models.extras import WideLinear
 from gatecast.models.features import AIRPORTS, NUMERIC, Features
 from gatecast.models.linear import Linear
+from gatecast.models.screening import Screened
 from gatecast.models.trees import Boosted, Forest, TreeLearner
 from gatecast.models.tuning import TunedLinear
 from gatecast.operators.evaluation import regression_metrics, score
@@ -22,9 +24,16 @@ class Config:
     """A learner and the features that it learns from, under a name for reports."""
 
     name: str
-    learner: Linear | TunedLinear | TreeLearner
+    learner: Linear | TunedLinear | WideLinear | Screened | TreeLearner
     features: Features
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The label and all other columns that the learner reads."""
+        learner = self.learner.learner if isinstance(self.learner, Screened) else self.learner
+        extras = learner.extras if isinstance(learner, WideLinear) else ()
+        return (self.features.label, *self.features.columns, *extras)
+
     @property
     def settings(self) -> str:
         return f"{self.learner!r} on {self.features!r}"

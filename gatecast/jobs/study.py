@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.metrics import ACCURACY, ACCURACY_DDL
 from gatecast.jobs.experiment import Config, holdout_metrics
+from gatecast.models.extras import WideLinear, never_null
 from gatecast.models.features import AIRPORTS, NUMERIC, Features
 from gatecast.models.linear import Linear, LinearFitter, LinearModel, predict
+from gatecast.models.screening import Screened
 from gatecast.models.trees import Boosted, Forest, TreeLearner, fit_together
 from gatecast.models.tuning import TunedLinear
 from gatecast.models.wide import fit_wide_from
@@ -47,6 +49,16 @@ FEATURE_STUDY = {
 # Allowed fields that are often null or new, so that no row may be lost to them. The first has most.
 FEATURE_EXTRAS = ("tail_num", "cancelled", "cancellation_code")
 
+# From all allowed fields to the standard linear models. Screening finds the lists in between.
+_WIDE, _ALL_ALLOWED = WideLinear(FEATURE_EXTRAS), FEATURE_STUDY["all_allowed"]
+SCREENED = Config("linear_screened", Screened(_WIDE), _ALL_ALLOWED)
+SCREENING_STUDY = (
+    Config("linear_all_allowed", _WIDE, _ALL_ALLOWED),
+    Config("linear_not_redundant", Screened(_WIDE, weak=0), _ALL_ALLOWED),
+    SCREENED,
+    *MODEL_STUDY[:2],
+)
+
 
 class Study:
     """Configurations tried on one set of rows, with their results kept at ``path``.
@@ -62,7 +74,7 @@ class Study:
 
     def run(self, bucketed: DataFrame, configs: Sequence[Config]) -> DataFrame:
         """Train what is unfinished, several at a time, and rank all of ``configs`` by RMSE."""
-        used = dict.fromkeys(c for each in configs for c in _columns(each.features))
+        used = dict.fromkeys(c for each in configs for c in _columns(each))
         with cached(bucketed.select(*used)) as rows:
             settings = _settings(rows, configs)
             done = {row.config for row in self._stored(settings).select("config").collect()}
@@ -123,8 +135,7 @@ def compare_feature_sets(
         tuple(dict.fromkeys(c for features in sets.values() for c in features.categorical)),
         next(iter(sets.values())).label,
     )
-    never_null = {c: F.expr(f"coalesce(concat('=', string(`{c}`)), '')") for c in extras}
-    rows = bucketed.where(union.complete()).withColumns(never_null)
+    rows = bucketed.where(union.complete()).withColumns({c: never_null(c) for c in extras})
     training, others, last = rows.where(trains()), tuple(extras[1:]), list(sets)[-1]
     fitter = LinearFitter(training, union.plus(categorical=others), max_sums=learner.max_sums)
     models = {name: fitter.fit(learner, features=own) for name, own in sets.items()}
@@ -141,18 +152,17 @@ def compare_feature_sets(
     return compare_predictions(labelled, list(sets), "feature_set")
 
 
-def _columns(features: Features) -> tuple[str, ...]:
-    return (features.label, *features.columns, SPLIT_BUCKET, TUNING_BUCKET)
+def _columns(config: Config) -> tuple[str, ...]:
+    return (*config.columns, SPLIT_BUCKET, TUNING_BUCKET)
 
 
 def _settings(rows: DataFrame, configs: Sequence[Config]) -> dict[str, str]:
     """Each configuration's settings, and a fingerprint of its columns that ignores row order."""
-    distinct = list(dict.fromkeys(config.features for config in configs))
+    distinct = list(dict.fromkeys(map(_columns, configs)))
 
-    def fingerprint(features: Features) -> Column:
-        columns = _columns(features)
+    def fingerprint(columns: Sequence[str]) -> Column:
         row = F.xxhash64(*columns, *map(F.isnull, columns))
         return F.sum(row.cast("decimal(20,0)"))
 
     prints = dict(zip(distinct, rows.agg(*map(fingerprint, distinct)).first(), strict=True))
-    return {c.name: f"{c.settings} of rows {prints[c.features]}" for c in configs}
+    return {c.name: f"{c.settings} of rows {prints[_columns(c)]}" for c in configs}

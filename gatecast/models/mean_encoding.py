@@ -9,15 +9,14 @@ other folds. One aggregation gives the means for all folds, and they stay on the
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.numbers import finite
+from gatecast.models.tabled import TableModel
 from gatecast.operators.frames import name_of, stack
-from gatecast.operators.joins import BROADCAST_BYTES, lookup
+from gatecast.operators.joins import BROADCAST_BYTES
 from gatecast.storage.shared import materialize
 
 # The column that tells a training row's fold. Other rows lack it or have null.
@@ -27,7 +26,7 @@ FOLD = "fold"
 Categories = Mapping[str, Sequence[str]]
 
 
-class MeanEncoder(Model, MLReadable, MLWritable):
+class MeanEncoder(TableModel):
     """Adds ``<category>_effect`` for each category, which is 0 for a value that it has not seen.
 
     ``table`` has the ``effects`` of each ``category`` and ``level``: one without each fold, and
@@ -35,28 +34,13 @@ class MeanEncoder(Model, MLReadable, MLWritable):
     """
 
     categories = Param(Params._dummy(), "categories", "the expressions of each category")
-    large = Param(Params._dummy(), "large", "the categories that are too large to broadcast")
-    table: DataFrame
-
-    def write(self) -> DefaultParamsWriter:
-        return _Writer(self)
-
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        return _Reader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         place = F.coalesce(F.col(FOLD) + 1, F.lit(-1)) if FOLD in dataset.columns else F.lit(-1)
-        effect, encoded = F.coalesce(F.element_at("_effects", place), F.lit(0.0)), dataset
+        effect, encoded = F.coalesce(F.element_at("_value", place), F.lit(0.0)), dataset
         for name, parts in self.getOrDefault("categories").items():
-            own = self.table.where(F.col("category") == name).select("level", "effects")
-            own = own.toDF("_level", "_effects")
-            encoded = encoded.withColumn("_level", _level(parts))
-            if name in self.getOrDefault("large"):
-                encoded = lookup(encoded, own, ["_level"], "left", broadcast_bytes=0)
-            else:
-                encoded = encoded.join(F.broadcast(own), "_level", "left")
-            encoded = encoded.withColumn(f"{name}_effect", effect).drop("_level", "_effects")
+            encoded = self.with_value(encoded.withColumn("_level", _level(parts)), name, "effects")
+            encoded = encoded.withColumn(f"{name}_effect", effect).drop("_value")
         return encoded
 
 
@@ -103,24 +87,9 @@ class MeanEncoding:
         both = by_level.join(F.broadcast(overall), "category")
         effects = F.array(*map(effect, left_out)).alias("effects")
         encoder, category = MeanEncoder(), name_of("category", self.categories)
-        encoder.table = materialize(both.select(category, "level", effects))
-        size = F.sum(F.octet_length("level") + 8 * (self.folds + 8)).alias("size")
-        sizes = encoder.table.groupBy("category").agg(size).collect()
+        table = materialize(both.select(category, "level", effects))
+        encoder.keep(table, 8 * (self.folds + 8), self.broadcast_bytes)
         encoder.set(encoder.categories, dict(self.categories))
-        encoder.set(encoder.large, [name for name, size in sizes if size > self.broadcast_bytes])
-        return encoder
-
-
-class _Writer(DefaultParamsWriter):
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        self.instance.table.write.parquet(f"{path}/effects")
-
-
-class _Reader(DefaultParamsReader):
-    def load(self, path: str) -> MeanEncoder:
-        encoder = super().load(path)
-        encoder.table = self.sparkSession.read.parquet(f"{path}/effects")
         return encoder
 
 

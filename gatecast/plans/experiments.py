@@ -85,6 +85,33 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.compare_feature_sets(rows, study.FEATURE_STUDY, study.FEATURE_EXTRAS)
 
 
+def compare_screening_steps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """What each step of screening costs: five linear models, from all allowed fields to two.
+
+    All learn from the same flights, those that have every feature, and are ranked by test RMSE.
+    """
+    results = study.Study(spark, output_folder(spark, out_dir, "screening-study"))
+    rows = inputs.labelled(spark, data_dir).where(study.SCREENED.features.complete())
+    return results.run(rows, study.SCREENING_STUDY)
+
+
+def screened_forecast_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Screen the allowed fields, save a model of those kept, and forecast the test flights.
+
+    Only training flights are screened. The model knows each aircraft, and skips the flights with
+    a missing feature or a new airport or carrier.
+    """
+    models, config = ModelStore(spark, output_folder(spark, out_dir, "screened")), study.SCREENED
+    with workspace(spark):
+        version = models.save(config.learner.fit(inputs.training(spark, data_dir), config.features))
+    scored = models.load(version).transform(inputs.held_out(spark, data_dir))
+    return scored.select(KEY, _label(), "prediction")
+
+
 def files_to_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the CSV files in two deliveries, train on them, and forecast each line's flight."""
     job = FilesToModel(spark, output_folder(spark, out_dir, "files-to-model"))
