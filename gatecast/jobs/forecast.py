@@ -1,10 +1,11 @@
 """Training a model for later use, and forecasting new departures with a saved model."""
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.dictionary import KEY
+from gatecast.models.extras import ExtraEffects
 from gatecast.models.features import AIRPORTS, Features
 from gatecast.models.linear import Linear, LinearModel, predict
 from gatecast.storage.models import ModelStore
@@ -20,9 +21,14 @@ def forecast(model: Transformer, departures: DataFrame, features: Features = AIR
     """One row for each departed flight, with its ``status`` and, if scored, its ``prediction``.
 
     The status is ``missing_feature``, ``unknown_airport`` or ``scored``: no flight is skipped
-    silently. ``features`` must include those of the model.
+    silently. Any other unknown code counts as an airport. A linear model names its own columns;
+    for any other, ``features`` must include them.
     """
-    flights = departures.select(KEY, *features.columns).distinct()
+    first, *later = model.stages if isinstance(model, PipelineModel) else [model]
+    if isinstance(first, LinearModel):
+        features = Features(tuple(first.slopes), tuple(first.effects))
+    extras = (c for s in later if isinstance(s, ExtraEffects) for c in s.getOrDefault("extras"))
+    flights = departures.select(KEY, *features.columns, *extras).distinct()
     if isinstance(model, LinearModel):
         scored = predict(flights, {"prediction": model})
     else:
