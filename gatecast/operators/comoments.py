@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from gatecast.session import send_with_tasks
 
@@ -163,6 +163,9 @@ def report_by_group(
         return [summary.as_row().values()]
 
     narrow = rows.select(F.col(f"`{group}`").alias("_group"), *_inputs(numeric, text))
+    if isinstance(carried.dataType, FloatType | DoubleType):
+        # Adding 0 turns -0.0 into 0.0, which is the same group but another text.
+        narrow = narrow.withColumn("_group", F.col("_group") + F.lit(0).cast(carried.dataType))
     by_task = step(narrow, partial(_of_batch, len(numeric)), packed, SUMMARY_DDL)
     by_task = by_task.withColumn("_block", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
     few = step(by_task.repartition("_group", "_block").drop("_block"), merge, packed, SUMMARY_DDL)

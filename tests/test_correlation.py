@@ -124,6 +124,12 @@ def test_each_group_is_correlated_on_its_own_rows(spark, monkeypatch, kind, odd_
     assert found == pytest.approx(expected, abs=1e-12, nan_ok=True)
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_both_zeros_are_one_group(spark, kind):
+    table = local_table(spark, [(-0.0, 1), (0.0, 2), (-0.0, 4)], f"part {kind}, x int")
+    assert matrix_by_group(table, "part", ["x"]).collect() == [(0.0, "x", "x", 3, 1.0)]
+
+
 def test_screening_of_a_table_worked_out_by_hand(spark):
     rows = [
         (1.0, 5, 1, -2, 1, 0, None, ""),
