@@ -1,10 +1,13 @@
-"""Random forests and gradient-boosted trees, grown by MLlib.
+"""Random forests and gradient-boosted trees, as MLlib models.
 
 MLlib reads its training set once for every level of every tree. With squared loss, rows that have
 equal features act like one row with their mean label and their count as its weight. Delays and
 taxi times are whole minutes, so boosting on those two learns from a few thousand such cells,
 however many flights there are. Wider feature lists would merge little, and a forest has to draw
 single rows for its bootstrap, so these learn from the rows, which are shuffled once.
+
+MLlib also copies each of these rows densely, with every indicator, and visits all of that at every
+level. It therefore grows the trees of small tables only, and ``binned_trees`` those of the others.
 """
 
 import math
@@ -18,13 +21,14 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatecast.models.binned_trees import BinnedRows
 from gatecast.models.encoding import MAX_CODES, VECTOR, fit_encoder, learn_codes
 from gatecast.models.features import Features
 from gatecast.models.linear import Error
 from gatecast.models.tuning import GridSearch, lowest
 from gatecast.operators.split import SEED, SPLIT_BUCKET, TUNING_BUCKET, fits
 from gatecast.session import cached, concurrently
-from gatecast.storage.shared import checkpoint
+from gatecast.storage.shared import checkpoint, scratch
 
 _LABEL, _WEIGHT, _SPREAD, _GROUP = "_label", "_weight", "_spread", "_group"
 _FIT, _VALIDATE = True, False
@@ -38,6 +42,10 @@ _MIN_SLOTS_PER_TASK = 1_200_000
 _MAX_SLOTS_PER_TASK = 64_000_000
 _TASKS_FOR_SPEED = 8
 
+# Up to here, MLlib's short jobs inside the JVM make up for its dense copy.
+_MAX_DENSE_ROWS = 250_000
+_MAX_DENSE_SLOTS = 200_000_000
+
 _NO_PREDICTIONS = "SELECT *, double(NULL) AS prediction FROM __THIS__ WHERE false"
 
 
@@ -61,6 +69,10 @@ class TreeLearner(ABC):
         """The stages that add ``prediction`` to encoded rows."""
         return [self.estimator(_LABEL).setWeightCol(_WEIGHT).fit(vectors)]
 
+    @abstractmethod
+    def grow_binned(self, rows: BinnedRows, typical_label: float) -> list[Transformer]:
+        """The same stages, from rows of any number."""
+
     def fit(self, rows: DataFrame, features: Features) -> PipelineModel:
         return self.training_set(rows, features).fit([self])[0]
 
@@ -88,8 +100,11 @@ class Forest(TreeLearner):
         """A tree whose sample is empty predicts 0, so trees learn the gap to a typical label."""
         gaps = vectors.withColumn(_LABEL, F.col(_LABEL) - typical_label)
         forest = self.estimator(_LABEL).setPredictionCol("_gap").fit(gaps)
-        total = f"SELECT * EXCEPT (_gap), _gap + {typical_label!r}D AS prediction FROM __THIS__"
-        return [forest, SQLTransformer(statement=total)]
+        return [forest, _gap_to(typical_label)]
+
+    def grow_binned(self, rows: BinnedRows, typical_label: float) -> list[Transformer]:
+        estimator = self.estimator(_LABEL).setPredictionCol("_gap")
+        return [rows.less(typical_label).forest(estimator), _gap_to(typical_label)]
 
     def estimator(self, label: str) -> RandomForestRegressor:
         return RandomForestRegressor(
@@ -116,6 +131,9 @@ class Boosted(TreeLearner):
     def merges(self, features: Features) -> bool:
         return not features.categorical and len(features.numeric) <= _MAX_MERGED_NUMBERS
 
+    def grow_binned(self, rows: BinnedRows, typical_label: float) -> list[Transformer]:
+        return [rows.boosted(self.estimator(_LABEL).setWeightCol(_WEIGHT))]
+
     def estimator(self, label: str) -> GBTRegressor:
         return GBTRegressor(
             featuresCol=VECTOR,
@@ -145,6 +163,8 @@ class TrainingSet:
         codes = learn_codes(rows, features, max_codes)
         self.slots = _SLOTS_PER_ROW + len(features.numeric) + sum(map(len, codes.values()))
         self.encoder = fit_encoder(rows, features, codes)
+        self.indexes = {f"{column}_index": max(len(own), 1) for column, own in codes.items()}
+        self.numbers = features.numeric
         label = F.col(features.label).cast("double")
         rows = rows.where(features.complete()).withColumn(_GROUP, F.lit(group))
         if merged:
@@ -163,12 +183,10 @@ class TrainingSet:
         if not count:
             nothing = SQLTransformer(statement=_NO_PREDICTIONS)
             return [PipelineModel([*self.encoder.stages, nothing])] * len(learners)
-        # MLlib makes no more bins than it has rows, and an indicator needs two.
-        table = table.union(table) if count < 2 else table
-        encoded = self.encoder.transform(self._laid_out(table, count))
-        with cached(encoded.select(VECTOR, _LABEL, _WEIGHT)) as vectors:
-            spark = vectors.sparkSession
-            grown = concurrently(spark, lambda each: each.grow(vectors, typical_label), learners)
+        if count <= _MAX_DENSE_ROWS and count * self.slots <= _MAX_DENSE_SLOTS:
+            grown = self._grow_dense(table, count, learners, typical_label)
+        else:
+            grown = self._grow_binned(table, learners, typical_label)
         return [PipelineModel([*self.encoder.stages, *stages]) for stages in grown]
 
     def size(self, group: object = None) -> int:
@@ -188,6 +206,25 @@ class TrainingSet:
         losses = ensemble(model).evaluateEachIteration(self.encoder.transform(table), "squared")
         return [math.sqrt(loss + spread) for loss in losses]
 
+    def _grow_dense(
+        self, table: DataFrame, count: int, learners: Sequence[TreeLearner], typical_label: float
+    ) -> list[list[Transformer]]:
+        # MLlib makes no more bins than it has rows, and an indicator needs two.
+        table = table.union(table) if count < 2 else table
+        encoded = self.encoder.transform(self._laid_out(table, count))
+        with cached(encoded.select(VECTOR, _LABEL, _WEIGHT)) as vectors:
+            spark = vectors.sparkSession
+            return concurrently(spark, lambda each: each.grow(vectors, typical_label), learners)
+
+    def _grow_binned(
+        self, table: DataFrame, learners: Sequence[TreeLearner], typical_label: float
+    ) -> list[list[Transformer]]:
+        spark, columns = table.sparkSession, (*self.indexes, *self.numbers, _LABEL, _WEIGHT)
+        indexed = self.encoder.transform(table).select(*columns)
+        with scratch(spark) as store:
+            rows = BinnedRows(store(indexed), self.indexes, self.numbers, _LABEL, _WEIGHT)
+            return concurrently(spark, lambda each: each.grow_binned(rows, typical_label), learners)
+
     def _laid_out(self, table: DataFrame, count: int) -> DataFrame:
         """Lay the rows out by their values alone, so that a seed fixes the trees on any cluster."""
         work = count * self.slots
@@ -250,6 +287,11 @@ def boosted_search(train: DataFrame, features: Features, grid: Sequence[Boosted]
     return GridSearch([Error(n, rmse) for rmse in errors], best, rows.fit([grid[best or 0]])[0])
 
 
+def _gap_to(typical_label: float) -> Transformer:
+    total = f"SELECT * EXCEPT (_gap), _gap + {typical_label!r}D AS prediction FROM __THIS__"
+    return SQLTransformer(statement=total)
+
+
 def _in_group(rows: DataFrame, group: object) -> DataFrame:
     return rows if group is None else rows.where(F.col(_GROUP) == group)
 

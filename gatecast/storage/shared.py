@@ -65,6 +65,14 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _store(rows, made)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """The path of a new folder in the shared one, which is removed at the end of the block."""
+    with _removing(spark) as made:
+        made.append(output_folder(spark, None, "step"))
+        yield made[0]
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, all that this thread checkpoints or materializes in it.
