@@ -18,6 +18,7 @@ from gatecast.operators.evaluation import score
 from gatecast.operators.frames import all_of, local_table
 from gatecast.operators.split import assign_buckets, fits, trains
 from gatecast.session import concurrently
+from gatecast.storage.shared import scratch
 from gatecast.storage.tables import Table
 
 _DECISIONS_DDL = (
@@ -124,9 +125,16 @@ class ModelRegistry:
         return self.decisions.scan(parts[-1:]).collect() if parts else []
 
     def _errors(self, entrants: Sequence[Entrant], rows: DataFrame) -> list[Errors]:
-        """Sum up the mean's errors on all held-out rows, and then what each model changes."""
+        """The held-out rows are stored for the while, so that no model has to find them again."""
         (mean,) = rows.where(trains()).agg(F.coalesce(F.avg(LABEL), F.lit(0.0))).first()
-        held_out, validates = rows.where(~trains()), fits(VALIDATION_PERCENT)
+        with scratch(self.spark) as store:
+            return self._errors_on(store(rows.where(~trains())), entrants, mean)
+
+    def _errors_on(
+        self, held_out: DataFrame, entrants: Sequence[Entrant], mean: float
+    ) -> list[Errors]:
+        """Sum up the mean's errors on all held-out rows, and then what each model changes."""
+        validates = fits(VALIDATION_PERCENT)
 
         def sums(forecast: Column) -> list[Column]:
             error = forecast - F.col(LABEL)
