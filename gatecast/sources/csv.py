@@ -33,6 +33,7 @@ from gatecast.sources.dialect import Dialect
 from gatecast.sources.headers import Finding, RefusedFiles, header_of_each, inspect, readable_under
 from gatecast.sources.ids import with_ids
 from gatecast.sources.multiline import whole_records
+from gatecast.sources.quoted import INTEGER_BITS, UNREADABLE, WIDTH, value_name, with_values
 from gatecast.sources.tables import FILES_PER_BATCH, SCHEMAS, file_stream, watched_path
 from gatecast.storage import files
 
@@ -226,6 +227,11 @@ class CsvLines:
 
     def table(self, types: Mapping[str, str], missing: Sequence[str] = ()) -> DataFrame:
         """One row per record, with these columns in these types; null if missing or unreadable."""
+        if self._in_batches:
+            read = self._batch_values(self.records(), [], types, missing)
+            values = {c: F.col(value_name(at)) for at, c in enumerate(types)}
+            values |= {c: parse_as(values[c], t) for c, t in types.items() if t not in INTEGER_BITS}
+            return read.select(*(value.alias(c) for c, value in values.items()))
         values = (_value(self._text_of(c), own, missing).alias(c) for c, own in types.items())
         return self._split(self.records()).select(*values)
 
@@ -364,11 +370,26 @@ class CsvLines:
         fields = self.dialect.fields if self._contents.quoted else self.dialect.plain_fields
         return evaluate_once(lines, {_SPLIT: fields(F.col("line"))})
 
+    @property
+    def _in_batches(self) -> bool:
+        """Whether to type the records through Arrow, which pays only if they have quotes."""
+        return self._contents.quoted and self.dialect.sep.isascii() and not self.lines.isStreaming
+
+    def _batch_values(
+        self, lines: DataFrame, kept: list[str], types: Mapping[str, str], missing: Sequence[str]
+    ) -> DataFrame:
+        """The values of ``quoted.with_values``. All but integers are still text."""
+        wanted = [(self._places(c), t if t in INTEGER_BITS else "string") for c, t in types.items()]
+        layout = self._by_layout(range(len(self._contents.layouts)))
+        return with_values(lines, kept, self.dialect.sep, wanted, layout, missing)
+
+    def _places(self, column: str) -> list[int]:
+        headers = (layout.columns for layout in self._contents.layouts)
+        return [header.index(column) if column in header else -1 for header in headers]
+
     def _text_of(self, column: str) -> Column:
         """A column's text in a split line; null if the line or its header lacks it."""
-        headers = (layout.columns for layout in self._contents.layouts)
-        places = [header.index(column) if column in header else -1 for header in headers]
-        return F.get(_SPLIT, self._by_layout(places))
+        return F.get(_SPLIT, self._by_layout(self._places(column)))
 
     def _fields(self, fields: Sequence[Field]) -> list[tuple[Field, Column]]:
         present = set(self.columns)

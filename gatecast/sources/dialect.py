@@ -47,7 +47,8 @@ class Dialect:
     def ends_in_quotes(self, line: Column, starts_in_quotes: bool = False) -> Column:
         """Whether a line leaves a quoted field open, so that its record goes on."""
         text = F.concat(F.lit(_QUOTE), line) if starts_in_quotes else line
-        is_open = text.rlike(rf'\A(?:{self._field}{self._sep})*+"{_QUOTED_TEXT}\z')
+        closed = f'(?<![^{self._sep}])"{_QUOTED_TEXT}"'
+        is_open = text.rlike(rf'\A(?:[^"]++|{closed}|(?<=[^{self._sep}])")*+"')
         return F.when(self.has_quote(line), is_open).otherwise(starts_in_quotes)
 
     def is_header(self, record: Column) -> Column:
@@ -61,21 +62,28 @@ class Dialect:
         return F.split(record, "," if self.sep == "," else self._sep)
 
     def fields(self, record: Column) -> Column:
-        """The fields of any whole record, without their quotes."""
+        """The fields of any whole record, without their quotes.
+
+        Only quoted fields are matched one by one. Each run of others is split like a plain record.
+        """
 
         def unquoted(field: Column) -> Column:
             parts = f'(?s)"({_QUOTED_TEXT})"(.*)'
             inside, after = (F.regexp_extract(field, parts, group) for group in (1, 2))
             only_at_the_ends = F.locate(_QUOTE, field, 2) == F.length(field)
-            return (
-                F.when(~field.startswith(_QUOTE), field)
-                .when(only_at_the_ends, F.substring(field, 2, F.length(field) - 2))
-                .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit(_QUOTE)), after))
+            return F.when(only_at_the_ends, F.substring(field, 2, F.length(field) - 2)).otherwise(
+                F.concat(F.replace(inside, F.lit('""'), F.lit(_QUOTE)), after)
             )
 
-        ended = F.concat(record, F.lit(self.sep))
-        written = F.regexp_extract_all(ended, F.lit(rf"\G({self._field}){self._sep}"), 1)
-        quoted = F.transform(written, lambda field: unquoted(field))
+        def fields_of(run: Column) -> Column:
+            is_quoted = run.startswith(_QUOTE)
+            return F.when(is_quoted, F.array(unquoted(run))).otherwise(self.plain_fields(run))
+
+        sep, ended = self._sep, F.concat(record, F.lit(self.sep))
+        plain = rf'(?!")(?:[^{sep}]++|{sep}(?!"|\z))*+'
+        run = rf'\G("{_QUOTED_TEXT}"[^{sep}]*+|{plain}){sep}'
+        runs = F.regexp_extract_all(ended, F.lit(run), 1)
+        quoted = F.flatten(F.transform(runs, lambda each: fields_of(each)))
         return F.when(self.has_quote(record), quoted).otherwise(self.plain_fields(record))
 
     @property

@@ -17,7 +17,7 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecast.operators.frames import collect_bounded
@@ -41,12 +41,15 @@ def whole_records(text: DataFrame, dialect: Dialect, max_splits: int) -> DataFra
     The records are stored in the shared folder, so that they are joined only once.
     """
     spark, lines = text.sparkSession, _lines(text, dialect)
-    content, is_whole = F.col("text").cast("string"), F.col("begins") & F.col("ends")
-    texts = {"line": F.when(is_whole, content), "part": F.when(~is_whole, content)}
+    content, is_whole = F.col("text"), F.col("begins") & F.col("ends")
+    texts = {
+        "line": F.when(is_whole, _without_line_break(content)),
+        "part": F.when(~is_whole, content.cast("string")),
+    }
     # Spark sizes splits by the cores that it has, which a lost executor would change in between.
     cores = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
-        flips = _flips(lines, max_splits)
+        flips = _flips(_lines(text.where(dialect.has_quote(text.value)), dialect), max_splits)
         joined = lines.mapInArrow(lambda batches: _join(batches, flips), _JOINED)
         stored = materialize(joined.withColumns(texts).drop("text"))
 
@@ -56,17 +59,23 @@ def whole_records(text: DataFrame, dialect: Dialect, max_splits: int) -> DataFra
     start = F.max(F.when(F.col("begins"), F.struct("split", "position"))).over(so_far)
     parts = stored.dropna(subset="part").withColumn("start", start)
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "part")))
-    straddling = parts.groupBy("uri", "start").agg(F.array_join(in_order["part"], "").alias("line"))
+    straddling = parts.groupBy("uri", "start").agg(F.array_join(in_order["part"], "").alias("text"))
+    line = _without_line_break(content.cast("binary"))
     records = stored.dropna(subset="line").select("uri", "position", "line")
-    records = records.union(straddling.select("uri", "start.position", "line"))
-    line_break = F.when(F.col("line").endswith("\r\n"), 2).otherwise(1)
-    return records.withColumn("line", F.left("line", F.length("line") - line_break))
+    return records.union(straddling.select("uri", "start.position", line))
+
+
+def _without_line_break(record: Column) -> Column:
+    """Bytes as text. They are cut as bytes, which need not be counted one by one."""
+    line_break = F.when(record.cast("string").endswith("\r\n"), 2).otherwise(1)
+    return F.substring(record, 1, F.length(record) - line_break).cast("string")
 
 
 def _lines(text: DataFrame, dialect: Dialect) -> DataFrame:
     """Every line with its line break, the ``split`` that holds it, and its effect on the quotes."""
     ended, line = F.concat("value", F.lit("\n")), F.col("text")
-    has_bare_return = F.instr(ended, "\r").between(1, F.length(ended) - 2)
+    before_return = F.octet_length(F.substring_index("value", "\r", 1))
+    has_bare_return = before_return < F.octet_length("value") - 1
     pieces = F.when(has_bare_return, F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
     lines = text.select("_metadata.file_path", "_metadata.file_block_start", F.explode(pieces))
     effects = {"opens": dialect.ends_in_quotes(line), "stays": dialect.ends_in_quotes(line, True)}
@@ -84,7 +93,7 @@ def _flips(lines: DataFrame, max_splits: int) -> dict[str, list[int]]:
             effect = {"uri": uri, "split": split, "opens": ends[0], "stays": ends[1]}
             yield pa.RecordBatch.from_pylist([effect])
 
-    by_split = lines.where("opens OR NOT stays").drop("text").mapInArrow(effects, _EFFECTS)
+    by_split = lines.drop("text").mapInArrow(effects, _EFFECTS)
     flips: dict[str, list[int]] = {}
     for effect in collect_bounded(by_split, max_splits).sort_by("split").to_pylist():
         own = flips.setdefault(effect["uri"], [])
