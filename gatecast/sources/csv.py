@@ -195,6 +195,8 @@ class CsvLines:
     def of_files(self, names: Collection[str]) -> "CsvLines":
         """The lines of the named files. Other files are not opened."""
         listed = None if self.listed is None else self.listed.intersection(names)
+        if listed and listed == self.listed:
+            return replace(self)
         return replace(self, lines=self.lines.where(F.col("file_name").isin(*names)), listed=listed)
 
     def require(self, names: Sequence[str]) -> "CsvLines":
@@ -270,21 +272,15 @@ class CsvLines:
         The verdict is the first that applies of ``skipped`` (not a record), ``bad_shape`` (too
         few or too many fields), ``bad_number`` (an unreadable integer) and ``loaded``.
         """
-        # A loop over arrays keeps the generated code short enough for the JVM to compile it.
-        numbers = [(F.col(f.name), text) for f, text in self._fields(FIELDS) if f.type == "int"]
-        unreadable = F.zip_with(
-            *(F.array(*side) for side in zip(*numbers, strict=True)),
-            lambda number, text: number.isNull() & ~text.isin("", *missing),
-        )
         width = self._by_layout([len(layout.columns) for layout in self._contents.layouts])
         verdict = (
             F.when(~self._is_record(), "skipped")
-            .when(F.size(_SPLIT) != width, "bad_shape")
-            .when(F.array_contains(unreadable, True), "bad_number")
+            .when(F.col(WIDTH) != width, "bad_shape")
+            .when(F.col(UNREADABLE), "bad_number")
             .otherwise("loaded")
         )
-        typed = self._split(with_ids(self._contents.lines)).withColumns(self._typed(missing))
-        return typed.withColumn("verdict", verdict).drop(_SPLIT, _LAYOUT)
+        typed = self._with_fields(with_ids(self._contents.lines), missing)
+        return typed.withColumn("verdict", verdict).drop(WIDTH, UNREADABLE, _LAYOUT)
 
     def infer_types(self) -> DataFrame:
         """For each column, the narrowest type of number that holds all of its values, or text.
@@ -407,6 +403,23 @@ class CsvLines:
         by_column = self._values().groupBy("column_name")
         return by_column.agg(fitting.alias("fitting"), F.bool_or(marked).alias("marked"))
 
+    def _with_fields(self, lines: DataFrame, missing: Sequence[str]) -> DataFrame:
+        """Add each line's typed fields, its ``WIDTH``, and whether an integer is ``UNREADABLE``."""
+        fields = self._fields(FIELDS)
+        if self._in_batches:
+            types = {field.header: field.type for field, _ in fields}
+            names = {value_name(at): field.name for at, (field, _) in enumerate(fields)}
+            read = self._batch_values(lines, lines.columns, types, missing)
+            return read.withColumnsRenamed(names)
+        # A loop over arrays keeps the generated code short enough for the JVM to compile it.
+        numbers = [(F.col(f.name), text) for f, text in fields if f.type == "int"]
+        unreadable = F.zip_with(
+            *(F.array(*side) for side in zip(*numbers, strict=True)),
+            lambda number, text: number.isNull() & ~text.isin("", *missing),
+        )
+        facts = {WIDTH: F.size(_SPLIT), UNREADABLE: F.array_contains(unreadable, True)}
+        return self._split(lines).withColumns(self._typed(missing)).withColumns(facts).drop(_SPLIT)
+
     def _typed(self, missing: Sequence[str]) -> dict[str, Column]:
         return {f.name: _value(text, f.type, missing) for f, text in self._fields(FIELDS)}
 

@@ -5,8 +5,9 @@ import random
 import pyarrow as pa
 import pytest
 
+from gatecast.dictionary import FIELDS, HEADER
 from gatecast.functions.numbers import parse_integer
-from gatecast.sources.csv import read_csv
+from gatecast.sources.csv import CsvLines, read_csv
 from gatecast.sources.quoted import split_records
 from tests.test_csv_records import parsed, written
 
@@ -39,3 +40,18 @@ def test_integers_are_read_without_an_expression_for_each(spark, tmp_path):
     expected = table.select("t", parse_integer(table.v), parse_integer(table.v, "bigint")).collect()
     assert sorted(found.collect()) == sorted([*expected, ("short�", 1, None)])
     assert "regexp_extract" not in plan(found) and "RLIKE" not in plan(found)
+
+
+def test_quoted_lines_get_their_verdicts_without_an_expression_for_each_field(spark, tmp_path):
+    good = ["7" if field.type == "int" else "a,\nb" for field in FIELDS]
+    rows = [HEADER.split(","), good, good, ["NA", *good[1:]], ["x", *good[1:]], good[1:], good * 2]
+    (tmp_path / "a.csv").write_bytes(written(rows))
+    csv = CsvLines.open(spark, str(tmp_path))
+    checked = csv.of_files(csv.file_names()).checked()
+    verdicts = {"skipped": 1, "loaded": 3, "bad_number": 1, "bad_shape": 2}
+    assert dict(checked.groupBy("verdict").count().collect()) == verdicts
+    loaded = checked.where("verdict = 'loaded'").select("flight_year", "origin", "flight_id")
+    loaded = loaded.collect()
+    assert {row[:2] for row in loaded} == {(7, "a,\nb"), (None, "a,\nb")}
+    assert len({row.flight_id for row in loaded}) == 3
+    assert "regexp_extract" not in plan(checked) and "RLIKE" not in plan(checked)
