@@ -8,6 +8,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from gatecast.models import trees
 from gatecast.models.features import AIRPORTS
 from gatecast.plans import experiments
+from gatecast.plans.trees import forest_predictions
 from tests import brute_force
 
 
@@ -33,3 +34,15 @@ def test_the_standard_models_are_ranked_on_all_test_rows(spark, data_dir):
     assert list(found.rmse_rank) == [1, 2, 3, 4, 5, 6] and found.rmse.is_monotonic_increasing
     assert set(found.n[found.config.str.endswith("airports")]) == {len(tested)}
     assert found.mae.max() < 0.75 * brute_force.mae_of_the_mean(flights, AIRPORTS, tested.arr_delay)
+
+
+def test_the_saved_forest_predicts_every_test_row(spark, awkward_dir):
+    found = forest_predictions(spark, awkward_dir).toPandas()
+    flights = brute_force.labelled_flights(awkward_dir)
+    tested, labels = scorable(flights), flights.arr_delay[flights.outer < 70]
+    assert sorted(found.flight_id) == sorted(tested.flight_id)
+    assert found.prediction.between(labels.min(), labels.max()).all()
+    scored = tested.merge(found, on="flight_id")
+    assert scored.groupby(list(AIRPORTS.columns)).prediction.nunique().max() == 1
+    mae = (scored.prediction - scored.label).abs().mean()
+    assert mae < 0.75 * brute_force.mae_of_the_mean(flights, AIRPORTS, scored.label)
