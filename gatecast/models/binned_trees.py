@@ -26,7 +26,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.models.tree_levels import Block, Slots, descend, grow, means
+from gatecast.models.tree_levels import Block, Slots, descent, grow, means, runs
 from gatecast.operators.frames import stack
 from gatecast.operators.ranks import running_counts
 from gatecast.session import send_with_tasks
@@ -79,7 +79,8 @@ class BinnedRows:
         steps = [1.0] + [estimator.getStepSize()] * (estimator.getMaxIter() - 1)
         with self._blocks(estimator.getMaxBins()) as (blocks, slots):
             for _ in steps:
-                with _persisted(blocks.map(_targets(list(zip(grown, steps)), depth))) as targets:
+                with_gradient = _targets(list(zip(grown, steps)), slots, depth)
+                with _persisted(blocks.map(with_gradient)) as targets:
                     grown.append(grow(targets, slots, 1, depth, slots.features, 0))
         return self._model(GBTRegressionModel, estimator, grown, steps, slots)
 
@@ -127,8 +128,7 @@ class BinnedRows:
             useful = min(count / _MIN_ROWS_PER_TASK, _TASKS_FOR_SPEED)
             needed = count / min(_MAX_ROWS_PER_TASK, _MAX_WEIGHTS_PER_TASK / max(samples, 1))
             laid_out = merged.repartition(math.ceil(max(useful, needed, 1)), *order)
-            packing = _packing(slots, samples, seed)
-            packed = laid_out.sortWithinPartitions(*order).mapInArrow(packing, "block binary")
+            packed = laid_out.mapInArrow(_packing(slots, samples, seed), "block binary")
             with _persisted(packed.rdd.map(lambda row: Block(*pickle.loads(row.block)))) as blocks:
                 yield blocks, slots
 
@@ -180,29 +180,39 @@ def _bin(name: str, cuts: Sequence[float], first: int = 0) -> str:
 
 
 def _packing(slots: Slots, samples: int, seed: int) -> Callable:
-    """Turn a task's rows into one block, with their weights in each bootstrap sample."""
+    """Turn a task's rows into one sorted block, with their weights in each bootstrap sample."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (filled := [batch for batch in batches if len(batch)]):
             return
         *own, labels, counts = (c.to_numpy() for c in pa.Table.from_batches(filled).columns)
-        places = np.array([*own, np.full(len(labels), slots.count - 1)])
+        places = np.array([*own, np.full(len(labels), slots.count - 1)], slots.dtype)
+        order = np.lexsort([labels, *places[::-1]])
+        places, labels, counts = places.take(order, axis=1), labels[order], counts[order]
         weights = counts[None]
         if samples:
             random = np.random.default_rng([0, seed, TaskContext.get().partitionId()])
             weights = random.poisson(counts, (samples, len(counts)))
-        block = *(each.astype(np.min_scalar_type(each.max())) for each in (places, weights)), labels
+        block = places, weights.astype(np.min_scalar_type(weights.max())), labels
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     return pack
 
 
-def _targets(grown: Sequence[tuple[np.ndarray, float]], depth: int) -> Callable[[Block], Block]:
+def _targets(
+    grown: Sequence[tuple[np.ndarray, float]], slots: Slots, depth: int
+) -> Callable[[Block], Block]:
     def with_gradient(block: Block) -> Block:
         if not grown:
             return block
-        parts = (step * means(tree)[descend(tree, 0, block.slots, depth)] for tree, step in grown)
-        return block._replace(labels=2 * (block.labels - sum(parts)))
+        trees = [(step * means(tree), descent(tree, 0, slots, depth)) for tree, step in grown]
+
+        def predicted(run: slice) -> np.ndarray:
+            places = block.slots[:, run].astype(np.intp)
+            return sum(values.take(descend(places)) for values, descend in trees)
+
+        predictions = np.concatenate([predicted(run) for run in runs(block)])
+        return block._replace(labels=2 * (block.labels - predictions))
 
     return with_gradient
 

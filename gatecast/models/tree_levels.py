@@ -19,6 +19,10 @@ send_with_tasks(__name__)
 
 # Nodes are taken in groups that have about this many slots together.
 _SLOTS_PER_GROUP = 500_000
+# Rows are taken in runs whose working arrays stay in the processor's cache.
+_ROWS_PER_RUN = 16_384
+# A shortcut leads to at most as many nodes as an integer has bits.
+_MAX_ENDS = 64
 
 # A row goes to the node `left`, or to the next one if its slot in `column` is from `low` to `high`.
 # A leaf leads to itself. `gain` is the variance that a split removes.
@@ -43,7 +47,7 @@ class Slots:
         sizes = [*codes, *(len(own) + 1 for own in cuts), 1]
         self.starts = np.cumsum([0, *sizes])
         self.count, self.indicators = sum(sizes), sum(codes)
-        self.features = self.indicators + len(cuts)
+        self.features, self.dtype = self.indicators + len(cuts), np.min_scalar_type(self.count - 1)
         self.column = np.repeat(np.arange(len(sizes)), sizes)
         places, is_code = np.arange(self.count), self.column < len(codes)
         self.feature = np.where(is_code, places, self.indicators + self.column - len(codes))
@@ -75,15 +79,47 @@ def means(nodes: np.ndarray) -> np.ndarray:
     return nodes["total"] / np.maximum(nodes["weight"], 1)
 
 
-def descend(nodes: np.ndarray, root: int, slots: np.ndarray, depth: int) -> np.ndarray:
-    """The node in which each row is after ``depth`` steps from ``root``."""
-    count, flat = slots.shape[1], slots.ravel()
-    left, low, high = (nodes[name].copy() for name in ("left", "low", "high"))
-    starts, rows, at = nodes["column"] * count, np.arange(count), np.full(count, root)
-    for _ in range(depth):
-        slot = flat.take(starts.take(at) + rows)
-        at = left.take(at) + ((slot >= low.take(at)) & (slot <= high.take(at)))
-    return at
+def runs(block: Block) -> Iterator[slice]:
+    return (slice(at, at + _ROWS_PER_RUN) for at in range(0, len(block.labels), _ROWS_PER_RUN))
+
+
+def descent(
+    nodes: np.ndarray, root: int, slots: Slots, depth: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from the slots of rows to the node in which each is after ``depth`` steps."""
+    ends, bits, taken = _shortcut(nodes, root, slots, depth)
+    left, column, low, high = (nodes[name].copy() for name in ("left", "column", "low", "high"))
+
+    def descend(places: np.ndarray) -> np.ndarray:
+        shared = np.bitwise_and.reduce(bits.take(places[:-1]), initial=bits[-1])
+        at, count = ends.take(np.bitwise_count(shared - np.uint64(1))), places.shape[1]
+        for _ in range(taken, depth):
+            slot = places.take(column.take(at) * count + np.arange(count))
+            at = left.take(at) + ((slot >= low.take(at)) & (slot <= high.take(at)))
+        return at
+
+    return descend
+
+
+def _shortcut(
+    nodes: np.ndarray, root: int, slots: Slots, depth: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The first steps at once: the nodes where they end, bits for each slot, and how many they are.
+
+    A slot has the bit of each end that a row with it can reach. A row's slots share just one bit.
+    """
+    ends, reaches, taken = np.array([root]), np.ones((1, slots.count), bool), 0
+    places = np.arange(slots.count)
+    while taken < depth:
+        own = nodes[ends]
+        splits = own["high"] >= 0
+        if len(ends) + splits.sum() > min(_MAX_ENDS, slots.group):
+            break
+        right = (places >= own["low"][:, None]) & (places <= own["high"][:, None])
+        elsewhere = slots.column != own["column"][:, None]
+        reaches = np.concatenate([reaches & ~right, (reaches & (right | elsewhere))[splits]])
+        ends, taken = np.append(own["left"], own["left"][splits] + 1), taken + 1
+    return ends, (np.uint64(1) << np.arange(len(ends), dtype=np.uint64)) @ reaches, taken
 
 
 def _leaves(trees: np.ndarray, first: int) -> np.ndarray:
@@ -99,11 +135,22 @@ def _summing(
     size = slots.group * slots.count
 
     def in_tree(block: Block, tree: int) -> tuple[np.ndarray, np.ndarray]:
-        at = descend(nodes, tree, block.slots, depth) - first
-        rows = np.flatnonzero((at >= 0) & (block.weights[tree] > 0))
-        keys = at[rows] * slots.count + block.slots.take(rows, axis=1)
-        weights = block.weights[tree][rows].astype(float)
-        return _add_up(keys, weights, weights * block.labels[rows])
+        # Rows that have ended in a leaf are counted to the place before the tree's first node.
+        before, last = np.searchsorted(nodes["tree"][first:], [tree, tree + 1]) - 1
+        descend = descent(nodes, tree, slots, depth)
+
+        def keyed(run: slice) -> tuple[np.ndarray, np.ndarray]:
+            rows = run.start + np.flatnonzero(block.weights[tree, run] > 0)
+            keys = block.slots.take(rows, axis=1).astype(np.intp)
+            keys += np.maximum(descend(keys) - (first + before), 0) * slots.count
+            values = block.weights[tree].take(rows).astype(complex)
+            values.imag = values.real * block.labels.take(rows)
+            return keys, values
+
+        span = (last - before + 1) * slots.count
+        keys, values = _add_up(map(keyed, runs(block)), span, block.slots.size)
+        start = np.searchsorted(keys, slots.count)
+        return keys[start:] + before * slots.count, values[:, start:]
 
     def sums(block: Block) -> Iterator[tuple]:
         found = [in_tree(block, tree) for tree in np.unique(nodes["tree"][first:])]
@@ -118,16 +165,24 @@ def _summing(
     return sums
 
 
-def _add_up(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones among each row's ``keys`` in order, and the sums of the rows' values."""
-    columns, keys = len(keys), keys.ravel()
-    if keys.size and np.ptp(keys) < max(keys.size, _SLOTS_PER_GROUP):
-        distinct = np.arange(keys.min(), keys.max() + 1)
-        places = keys - distinct[0]
-    else:
+def _add_up(
+    parts: Iterable[tuple[np.ndarray, np.ndarray]], span: int, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones among at ``most`` so many keys below ``span``, and their rows' sums.
+
+    A row's weight and weighted label come as one complex number, so that one pass adds both.
+    """
+    distinct = None
+    if span > max(most, _SLOTS_PER_GROUP):
+        keys, values = (np.concatenate(side, axis=-1) for side in zip(*parts, strict=True))
         distinct, places = np.unique(keys, return_inverse=True)
-    sums = np.array([np.bincount(places, np.tile(each, columns)) for each in values], float)
-    return distinct[sums[0] > 0], sums[:, sums[0] > 0]
+        parts, span = [(places.reshape(keys.shape), values)], len(distinct)
+    sums = np.zeros(span, complex)
+    for keys, values in parts:
+        for column in keys:
+            np.add.at(sums, column, values)
+    met = np.flatnonzero(sums.real > 0)
+    return met if distinct is None else distinct[met], np.array([sums.real[met], sums.imag[met]])
 
 
 def _tried_slots(slots: Slots, tried: int, seed: tuple[int, ...]) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.models.binned_trees import BinnedRows
-from gatecast.models.encoding import MAX_CODES, VECTOR, fit_encoder, learn_codes
+from gatecast.models.encoding import MAX_CODES, VECTOR, fit_encoder, index_stages, learn_codes
 from gatecast.models.features import Features
 from gatecast.models.linear import Error
 from gatecast.models.tuning import GridSearch, lowest
@@ -164,7 +164,7 @@ class TrainingSet:
         self.slots = _SLOTS_PER_ROW + len(features.numeric) + sum(map(len, codes.values()))
         self.encoder = fit_encoder(rows, features, codes)
         self.indexes = {f"{column}_index": max(len(own), 1) for column, own in codes.items()}
-        self.numbers = features.numeric
+        self.codes, self.numbers = codes, features.numeric
         label = F.col(features.label).cast("double")
         rows = rows.where(features.complete()).withColumn(_GROUP, F.lit(group))
         if merged:
@@ -220,7 +220,8 @@ class TrainingSet:
         self, table: DataFrame, learners: Sequence[TreeLearner], typical_label: float
     ) -> list[list[Transformer]]:
         spark, columns = table.sparkSession, (*self.indexes, *self.numbers, _LABEL, _WEIGHT)
-        indexed = self.encoder.transform(table).select(*columns)
+        indexer = PipelineModel(index_stages(self.codes) if self.codes else [])
+        indexed = indexer.transform(table).select(*columns)
         with scratch(spark) as store:
             rows = BinnedRows(store(indexed), self.indexes, self.numbers, _LABEL, _WEIGHT)
             return concurrently(spark, lambda each: each.grow_binned(rows, typical_label), learners)

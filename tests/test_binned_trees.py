@@ -5,6 +5,7 @@ from unittest.mock import patch
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -57,6 +58,12 @@ def test_a_large_table_gets_no_dense_copy(spark):
     assert mae(boosted, rows) == pytest.approx(0, abs=1e-9)
 
 
+def test_a_large_table_is_not_turned_into_vectors(binned, flights):
+    with patch.object(VectorAssembler, "transform", side_effect=AssertionError):
+        model = Boosted(trees=1, max_depth=1).fit(flights, AIRPORTS)
+    assert len(predictions(model, flights)) == 4000
+
+
 @pytest.mark.parametrize("depth", [0, 4])
 def test_boosted_trees_equal_those_of_mllib(binned, flights, depth):
     learner = Boosted(trees=3, max_depth=depth)
