@@ -3,6 +3,7 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from gatecast.models import trees
@@ -46,3 +47,12 @@ def test_the_saved_forest_predicts_every_test_row(spark, awkward_dir):
     assert scored.groupby(list(AIRPORTS.columns)).prediction.nunique().max() == 1
     mae = (scored.prediction - scored.label).abs().mean()
     assert mae < 0.75 * brute_force.mae_of_the_mean(flights, AIRPORTS, scored.label)
+
+
+def test_the_saved_forest_needs_vectors_only_of_the_test_rows(spark, awkward_dir):
+    assemble = VectorAssembler.transform
+    with patch.object(VectorAssembler, "transform", autospec=True, side_effect=assemble) as calls:
+        found = forest_predictions(spark, awkward_dir)
+    assembled = sum(call.args[1].count() for call in calls.call_args_list)
+    held_out = (brute_force.labelled_flights(awkward_dir).outer >= 70).sum()
+    assert 0 < found.count() <= assembled <= held_out
