@@ -31,7 +31,7 @@ from gatecast.operators.frames import stack
 from gatecast.operators.ranks import running_counts
 from gatecast.session import send_with_tasks
 from gatecast.storage import files
-from gatecast.storage.shared import scratch, scratch_folder
+from gatecast.storage.shared import file_per_task, scratch, scratch_folder
 
 send_with_tasks(__name__)
 
@@ -123,7 +123,8 @@ class BinnedRows:
             merged = binned.groupBy(*own).agg(total / weight, weight)
         order = [*own, "label"] if samples else list(own)
         with scratch(self.rows.sparkSession) as store:
-            merged = store(merged.toDF(*own, "label", "weight"))
+            with file_per_task(self.rows.sparkSession):
+                merged = store(merged.toDF(*own, "label", "weight"))
             count = merged.count()
             useful = min(count / _MIN_ROWS_PER_TASK, _TASKS_FOR_SPEED)
             needed = count / min(_MAX_ROWS_PER_TASK, _MAX_WEIGHTS_PER_TASK / max(samples, 1))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.models.features import Features
-from gatecast.operators.frames import all_present, collect_bounded, name_of, stack
+from gatecast.operators.frames import all_present, collect_bounded, local_table, name_of, stack
 from gatecast.operators.ranks import with_row_numbers
 
 VECTOR = "features"
@@ -57,6 +57,16 @@ def learn_codes(rows: DataFrame, features: Features, max_codes: int = MAX_CODES)
     return codes_in_order(counts, features.categorical, max_codes)
 
 
+def with_indexes(rows: DataFrame, codes: Codes) -> DataFrame:
+    """Add ``<column>_index`` as ``index_stages`` do, but by joins, and null for an unknown code."""
+    for column, known in codes.items():
+        ddl = f"`{column}_index` int, _code string"
+        numbering = F.broadcast(local_table(rows.sparkSession, enumerate(known), ddl))
+        rows = rows.join(numbering, F.col(column).cast("string") == F.col("_code"), "left")
+        rows = rows.drop("_code")
+    return rows
+
+
 def index_stages(codes: Codes) -> list[Transformer]:
     """Stages that add ``<column>_index`` and skip the rows with a null or unknown code."""
     # Slots are named `<column>=<code>`, since MLlib refuses an empty name and an empty list.

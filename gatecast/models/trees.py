@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.models.binned_trees import BinnedRows
-from gatecast.models.encoding import MAX_CODES, VECTOR, fit_encoder, index_stages, learn_codes
+from gatecast.models.encoding import MAX_CODES, VECTOR, fit_encoder, learn_codes, with_indexes
 from gatecast.models.features import Features
 from gatecast.models.linear import Error
 from gatecast.models.tuning import GridSearch, lowest
+from gatecast.operators.frames import all_present
 from gatecast.operators.split import SEED, SPLIT_BUCKET, TUNING_BUCKET, fits
 from gatecast.session import cached, concurrently
 from gatecast.storage.shared import checkpoint, scratch
@@ -46,6 +47,9 @@ _TASKS_FOR_SPEED = 8
 _MAX_DENSE_ROWS = 250_000
 _MAX_DENSE_SLOTS = 200_000_000
 
+# Few rows with codes are equal, so the task that merges a file of them holds nearly all of it.
+_MAX_ROWS_TO_MERGE = 500_000
+
 _NO_PREDICTIONS = "SELECT *, double(NULL) AS prediction FROM __THIS__ WHERE false"
 
 
@@ -178,15 +182,16 @@ class TrainingSet:
     def fit(self, learners: Sequence[TreeLearner], group: object = None) -> list[PipelineModel]:
         """A model for each learner, grown side by side. Without rows, it scores no row either."""
         table = _in_group(self.table, group)
-        typical = F.least(F.greatest(F.rint(F.avg(_LABEL)), F.min(_LABEL)), F.max(_LABEL))
-        count, typical_label = table.agg(F.count("*"), typical).first()
+        most_dense = min(_MAX_DENSE_ROWS, _MAX_DENSE_SLOTS // self.slots)
+        # One row more shows that a table is large. Its typical label is then taken from all rows.
+        count, typical_label = table.limit(most_dense + 1).agg(F.count("*"), _typical()).first()
         if not count:
             nothing = SQLTransformer(statement=_NO_PREDICTIONS)
             return [PipelineModel([*self.encoder.stages, nothing])] * len(learners)
-        if count <= _MAX_DENSE_ROWS and count * self.slots <= _MAX_DENSE_SLOTS:
+        if count <= most_dense:
             grown = self._grow_dense(table, count, learners, typical_label)
         else:
-            grown = self._grow_binned(table, learners, typical_label)
+            grown = self._grow_binned(table, learners)
         return [PipelineModel([*self.encoder.stages, *stages]) for stages in grown]
 
     def size(self, group: object = None) -> int:
@@ -217,13 +222,14 @@ class TrainingSet:
             return concurrently(spark, lambda each: each.grow(vectors, typical_label), learners)
 
     def _grow_binned(
-        self, table: DataFrame, learners: Sequence[TreeLearner], typical_label: float
+        self, table: DataFrame, learners: Sequence[TreeLearner]
     ) -> list[list[Transformer]]:
         spark, columns = table.sparkSession, (*self.indexes, *self.numbers, _LABEL, _WEIGHT)
-        indexer = PipelineModel(index_stages(self.codes) if self.codes else [])
-        indexed = indexer.transform(table).select(*columns)
-        with scratch(spark) as store:
-            rows = BinnedRows(store(indexed), self.indexes, self.numbers, _LABEL, _WEIGHT)
+        with scratch(spark, rows_per_file=_MAX_ROWS_TO_MERGE) as store:
+            stored = store(with_indexes(table, self.codes).select(*columns))
+            (typical_label,) = stored.agg(_typical()).first()
+            known = stored.where(all_present(self.indexes))
+            rows = BinnedRows(known, self.indexes, self.numbers, _LABEL, _WEIGHT)
             return concurrently(spark, lambda each: each.grow_binned(rows, typical_label), learners)
 
     def _laid_out(self, table: DataFrame, count: int) -> DataFrame:
@@ -288,6 +294,10 @@ def boosted_search(train: DataFrame, features: Features, grid: Sequence[Boosted]
     return GridSearch([Error(n, rmse) for rmse in errors], best, rows.fit([grid[best or 0]])[0])
 
 
+def _typical() -> Column:
+    return F.least(F.greatest(F.rint(F.avg(_LABEL)), F.min(_LABEL)), F.max(_LABEL))
+
+
 def _gap_to(typical_label: float) -> Transformer:
     total = f"SELECT * EXCEPT (_gap), _gap + {typical_label!r}D AS prediction FROM __THIS__"
     return SQLTransformer(statement=total)

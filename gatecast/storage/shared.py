@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +59,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Store]:
+def scratch(spark: SparkSession, rows_per_file: int | None = None) -> Iterator[Store]:
     """Give a function like ``materialize`` whose tables are removed at the end of the block."""
+    options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
     with _removing(spark) as made:
-        yield lambda rows: _store(rows, made)
+        yield lambda rows: _store(rows, made, **options)
+
+
+def file_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, no task reads several files, since opening one counts as a full task.
+
+    Spark fills a task by bytes, and narrow rows compress so well that it would get many millions.
+    """
+    return default_settings(spark, {"spark.sql.files.openCostInBytes": "1g"})
 
 
 @contextmanager
@@ -99,11 +108,11 @@ def _removing(spark: SparkSession) -> Iterator[list[str]]:
             system.delete(location, True)
 
 
-def _store(rows: DataFrame, made: list[str] | None) -> DataFrame:
+def _store(rows: DataFrame, made: list[str] | None, **options: int) -> DataFrame:
     spark = rows.sparkSession
     folder = output_folder(spark, None, "step")
     if made is not None:
         made.append(folder)
     with default_settings(spark, _STEP_SETTINGS):
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.options(**options).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

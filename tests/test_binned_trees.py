@@ -1,19 +1,22 @@
 """The trees of large tables are held to MLlib's, on tables that are small enough for both."""
 
+from itertools import product
 from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from gatecast.jobs.experiment import fit_mllib_pipeline
-from gatecast.models import trees
+from gatecast.models import encoding, trees
 from gatecast.models.features import AIRPORTS, NUMERIC
 from gatecast.models.trees import Boosted, Forest, ensemble, feature_importances
 from gatecast.operators.split import assign_buckets, trains
+from gatecast.storage import shared
 from gatecast.storage.models import ModelStore
 
 
@@ -64,6 +67,50 @@ def test_a_large_table_is_not_turned_into_vectors(binned, flights):
     assert len(predictions(model, flights)) == 4000
 
 
+def test_a_task_merges_a_bounded_number_of_rows_to_the_same_forest(binned, spark, flights):
+    learner, store, tasks = Forest(trees=3, max_depth=3), shared._store, []
+
+    def measuring(rows, made, **options):
+        if rows.inputFiles():
+            read = spark.read.parquet(*rows.inputFiles())
+            tasks.extend(n for _, n in read.groupBy(F.spark_partition_id()).count().collect())
+        return store(rows, made, **options)
+
+    with patch.object(trees, "_MAX_ROWS_TO_MERGE", 100), patch.object(shared, "_store", measuring):
+        model = learner.fit(flights.coalesce(2), AIRPORTS)
+    assert sum(tasks) == 4000 and max(tasks) <= 100
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+    assert predictions(model, flights) == predictions(learner.fit(flights, AIRPORTS), flights)
+
+
+def test_a_large_table_is_read_whole_only_for_its_codes_and_its_rows(binned, spark, flights):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        yield from batches
+        passes.add(1)
+
+    rows = flights.coalesce(1).mapInArrow(counting, flights.schema)
+    Forest(trees=2, max_depth=1).fit(rows, AIRPORTS)
+    assert passes.value == 2
+
+
+def test_a_large_forest_learns_the_gap_to_the_mean_of_all_labels(binned, flights):
+    model = Forest(trees=2, max_depth=1).fit(flights.orderBy("arr_delay"), AIRPORTS)
+    (mean,) = flights.agg(F.rint(F.avg("arr_delay"))).first()
+    assert f"_gap + {mean}D" in model.stages[-1].getStatement()
+
+
+def test_joins_number_the_codes_as_the_encoder_does(spark):
+    origins = ["", "a", "A", "a ", "new", None]
+    codes = {"origin": ["a", "", "a ", "A"], "dest": ["7", "1"]}
+    rows = spark.createDataFrame(product(origins, [1, 7, 9, None]), "origin string, dest int")
+    joined = encoding.with_indexes(rows, codes)
+    indexed = PipelineModel(encoding.index_stages(codes)).transform(rows).select(*joined.columns)
+    assert joined.count() == 24 and indexed.count() == 8
+    assert sorted(joined.dropna().collect()) == sorted(indexed.collect())
+
+
 @pytest.mark.parametrize("depth", [0, 4])
 def test_boosted_trees_equal_those_of_mllib(binned, flights, depth):
     learner = Boosted(trees=3, max_depth=depth)
