Shuffle the steps of delays_known_at_takeoff only once

Symptom: delays_known_at_takeoff shuffled 329 MB for 0.02 GB of departures and arrivals.
Evidence: Its 2.4 million steps and take-offs crossed four exchanges (166 MB), and two joins then brought the sums and each flight's own messages back to the take-offs (56 MB).
Fix: Take-offs keep their flight id through one window that opens with the sums of earlier hours, and only flights known before take-off are joined to their own messages; crowded hours get shorter ranges, then merged instants.
Effect: at 1 GB of input CPU 744 -> 516 s, shuffle 3.05 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.57 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 2688 -> 1663 s, shuffle 17.15 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.46 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 751 -> 494 s, shuffle 3.02 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.57 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 from gatecast.dictionary import KEY, LABEL
 from gatecast.functions.time import MICROS_PER_HOUR
 from gatecast.operators.ranks import running_counts
-from gatecast.storage.shared import materialize, scratch
+from gatecast.storage.shared import Store, materialize, scratch
 
 # The airport at which each kind of delay is observed.
 ROLES = {"origin": "dep_delay", "dest": LABEL}
 
 _SUMS = ("n", "total")
-_MICROS_PER_RANGE = MICROS_PER_HOUR // 12
+_PLACE = ("role", "code")
+_INSTANT = (*_PLACE, "range", "at")
+
+# Time is cut into the longest of these ranges in which no airport has over a few MB of events.
+_MICROS_PER_RANGE = (MICROS_PER_HOUR, MICROS_PER_HOUR // 12)
+_MAX_EVENTS_PER_RANGE = 100_000
+_RANGES_PER_WINDOW = 256
 
 
 def recent_delays(departures: DataFrame, arrivals: DataFrame, hours: int = 3) -> DataFrame:
@@ -29,18 +35,17 @@ def recent_delays(departures: DataFrame, arrivals: DataFrame, hours: int = 3) ->
     Redelivered messages count once, and a null code matches nothing.
     """
     reach, at = hours * MICROS_PER_HOUR, F.col("at")
-    times = F.unix_micros("takeoff_ts").alias("at"), F.unix_micros("sent_ts").alias("sent")
     with scratch(departures.sparkSession) as store:
-        flights = store(departures.select(KEY, *times, *ROLES, "dep_delay").distinct())
+        flights = store(_flights(departures))
         spans = store(_spans(flights, _labels(arrivals, reach), reach))
         role_codes = F.posexplode(F.array(*ROLES)).alias("role", "code")
-        asked = flights.where(at.isNotNull()).select(KEY, "at", role_codes)
+        asked = flights.where(at.isNotNull()).select(KEY, "is_early", "at", role_codes)
 
-        own = spans.join(asked.select(KEY, "role", "at"), [KEY, "role"])
+        early = asked.where("is_early").select(KEY, "role", "at")
+        own = spans.where("is_early").join(early, [KEY, "role"])
         own = own.where((F.col("start") < at) & (at <= F.col("end")))
         own = own.select(KEY, "role", F.lit(-1).alias("n"), (-F.col("delay")).alias("total"))
-        known = store(_state_at(spans, asked))
-        everyone = asked.join(known, ["role", "code", "at"], "left").select(own.columns)
+        everyone = _state_at(spans, asked, store).select(own.columns)
 
         def summary(position: int, role: str) -> tuple[Column, Column]:
             n, total = (F.sum(F.when(F.col("role") == position, F.col(name))) for name in _SUMS)
@@ -51,6 +56,19 @@ def recent_delays(departures: DataFrame, arrivals: DataFrame, hours: int = 3) ->
         return materialize(everyone.union(own).groupBy(KEY).agg(*summaries))
 
 
+def _flights(departures: DataFrame) -> DataFrame:
+    """The distinct messages. A flight ``is_early`` if one has no time or precedes its take-off.
+
+    Nothing about a flight counts before its departure is known, so no other can see its own delays.
+    """
+    times = F.unix_micros("takeoff_ts").alias("at"), F.unix_micros("sent_ts").alias("sent")
+    messages = F.collect_set(F.struct(*times, *ROLES, "dep_delay")).alias("messages")
+    at, sent = F.col("messages.at"), F.col("messages.sent")
+    is_early = F.exists(sent, F.isnull) | (F.array_min(sent) < F.array_max(at))
+    by_flight = departures.groupBy(KEY).agg(messages).withColumn("is_early", is_early)
+    return by_flight.select(KEY, "is_early", F.inline("messages"))
+
+
 def _labels(arrivals: DataFrame, reach: int) -> DataFrame:
     """Each flight's last message of each instant, with the ``end`` of the time in which it counts.
 
@@ -68,28 +86,60 @@ def _labels(arrivals: DataFrame, reach: int) -> DataFrame:
 
 def _spans(flights: DataFrame, labels: DataFrame, reach: int) -> DataFrame:
     """The ``delay`` that counts at a ``role`` and ``code`` after ``start`` and up to ``end``."""
-    sent = F.col("sent")
-    departed = flights.select(KEY, F.lit(0), "origin", sent, sent + reach, "dep_delay")
+    sent, flight = F.col("sent"), (KEY, "is_early")
+    departed = flights.select(*flight, F.lit(0), "origin", sent, sent + reach, "dep_delay")
     arrived = labels.join(flights, KEY).select(
-        KEY, F.lit(1), "dest", F.greatest("start", sent), "end", "delay"
+        *flight, F.lit(1), "dest", F.greatest("start", sent), "end", "delay"
     )
-    spans = departed.union(arrived).toDF(KEY, "role", "code", "start", "end", "delay")
-    return spans.dropna().where("start < end").withColumn("delay", F.col("delay").cast("long"))
+    spans = departed.union(arrived).toDF(*flight, *_PLACE, "start", "end", "delay")
+    spans = spans.dropna(subset=[KEY, "code", "delay"]).where("start < end")
+    return spans.withColumn("delay", F.col("delay").cast("long"))
 
 
-def _state_at(spans: DataFrame, asked: DataFrame) -> DataFrame:
-    """The count ``n`` and the ``total`` of the delays that count at each place and time asked."""
-    place, delay = ("role", "code"), F.col("delay")
-    steps = (
-        spans.select(*place, (F.col("start") + 1).alias("at"), F.lit(1).alias("n"), delay)
-        .union(spans.select(*place, F.col("end") + 1, F.lit(-1), -delay))
-        .union(asked.dropna().select(*place, "at", F.lit(0), F.lit(None)))
-    )
-    histogram = steps.groupBy(*place, "at").agg(
-        F.sum("n").alias("n"),
-        F.coalesce(F.sum(delay), F.lit(0)).alias("total"),
-        F.bool_or(delay.isNull()).alias("is_asked"),
-    )
-    running = running_counts(histogram, place, "at", _SUMS, _MICROS_PER_RANGE)
-    sums = (F.col(f"{name}_upto").alias(name) for name in _SUMS)
-    return running.where("is_asked").select(*place, "at", *sums)
+def _state_at(spans: DataFrame, asked: DataFrame, store: Store) -> DataFrame:
+    """Each row asked, with the count ``n`` and the ``total`` of the delays that count for it.
+
+    Take-offs are sorted in among the steps of their range of time, so both are shuffled once. If
+    even the shortest ranges are crowded, the events of each instant are merged beforehand.
+    """
+    delay = F.col("delay")
+    up, down = (F.col("start") + 1, F.lit(1), delay), (F.col("end") + 1, F.lit(-1), -delay)
+    steps = spans.select(*_PLACE, F.stack(F.lit(2), *up, *down).alias("at", *_SUMS))
+    takeoffs = asked.withColumn("is_asked", F.col(KEY).isNotNull())
+    for micros in _MICROS_PER_RANGE:
+        events = _in_ranges(steps.unionByName(takeoffs, allowMissingColumns=True), micros)
+        ranges = store(_summed(events, "range"))
+        if ranges.where(F.col("size") > _MAX_EVENTS_PER_RANGE).isEmpty():
+            return _running_sums(events, ranges)
+    known = _running_sums(_summed(events, "range", "at"), ranges).select(*_INSTANT, *_SUMS)
+    return _in_ranges(asked, micros).join(store(known), list(_INSTANT), "left")
+
+
+def _in_ranges(events: DataFrame, micros: int) -> DataFrame:
+    """Give each time as the number of a ``range`` of this length, and as ``at`` within that."""
+    return events.withColumns({"range": F.expr(f"at div {micros}"), "at": F.col("at") % micros})
+
+
+def _summed(events: DataFrame, *time: str) -> DataFrame:
+    """One event for each place and ``time``, which stands for ``size`` single ones."""
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _SUMS)
+    facts = F.bool_or("is_asked").alias("is_asked"), F.count("*").alias("size")
+    return events.groupBy(*_PLACE, *time).agg(*sums, *facts)
+
+
+def _running_sums(events: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The take-offs, with the sums so far. Each range opens with one step for all earlier ones.
+
+    A take-off without an id gets sums only if another flight asks at the same place and time.
+    """
+    running = running_counts(ranges, _PLACE, "range", _SUMS, _RANGES_PER_WINDOW)
+    earlier = ((F.col(f"{name}_upto") - F.col(name)).alias(name) for name in _SUMS)
+    openings = running.where("is_asked").select(*_PLACE, "range", *earlier)
+    opened = events.unionByName(openings, allowMissingColumns=True)
+
+    at, is_asked = F.col("at"), F.col("is_asked")
+    so_far = Window.partitionBy(*_PLACE, "range").orderBy(at.asc_nulls_first())
+    so_far = so_far.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    is_answered = F.max(F.when(is_asked, at)).over(so_far) == at
+    sums = {name: F.when(is_answered, F.sum(name).over(so_far)) for name in _SUMS}
+    return opened.withColumns(sums).where(is_asked.isNotNull())
