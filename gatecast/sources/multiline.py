Read the files of csv_multiline_records less often

Symptom: csv_multiline_records read 29,200,226 rows to return 2,000,000 records.
Evidence: One of three scans of the text only told each split whether it starts inside quotes, and three of four scans of the joined records only looked for headers and for records that straddle splits.
Fix: The joining scan guesses each split's start and notes what proves the guess, so only a wrong split is joined again; it also marks headers and parts, which filters then find without reading the other pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1385 -> 982 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.55 -> 8.04 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6463 -> 4783 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 69.62 -> 48.25 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1266 -> 1023 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.55 -> 8.03 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,16 +1,16 @@
 """Joining the lines of CSV records whose quoted fields hold line breaks, in files of any size.
 
 Spark's own ``multiLine`` reader gives a whole file to one task, because a task that starts in the
-middle cannot tell whether it is inside quotes. Here a first scan finds, for each split of a file,
-where it ends for either answer (Ge et al., "Speculative Distributed CSV Data Parsing for Big Data
-Analytics", 2019, call this the two-pass approach). Chaining these two bits tells every split how it
-starts. A second scan then joins lines where they lie, and only the ends of the few records that
-straddle two splits are shuffled.
+middle cannot tell whether it is inside quotes. Here each split of a file guesses that from its
+first lines, joins its lines where they lie, and notes where it ends for either answer (Ge et al.,
+"Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019). Chaining these two bits
+tells how every split really starts, and only those that guessed wrong are joined again. Only the
+ends of the few records that straddle two splits are shuffled.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from urllib.parse import unquote
 
@@ -28,9 +28,17 @@ from gatecast.storage.shared import materialize
 
 send_with_tasks(__name__)
 
-# `opens` and `stays` tell whether some text ends in quotes, if it starts outside and inside them.
-_EFFECTS = "uri string, split long, opens boolean, stays boolean"
-_JOINED = "uri string, split long, position long, text binary, begins boolean, ends boolean"
+# After its records, each split has a row of effects. `opens` and `stays` tell whether some text
+# ends in quotes, if it starts outside and inside them. `assumed` is the start that the split was
+# joined for, or null if it was given up.
+_EFFECTS = ("opens", "stays", "assumed")
+_JOINED = (
+    "uri string, split long, position long, text binary, begins boolean, ends boolean, "
+    "opens boolean, stays boolean, assumed boolean"
+)
+
+# A wrong guess or an unclosed quote must not gather the rest of a split into one record.
+_MAX_GUESSED_BYTES = 1 << 20
 
 
 def whole_records(text: DataFrame, dialect: Dialect, max_splits: int) -> DataFrame:
@@ -38,31 +46,53 @@ def whole_records(text: DataFrame, dialect: Dialect, max_splits: int) -> DataFra
 
     Records end at LF, CRLF or CR, and line breaks inside quotes are kept as they are. Positions
     count records from their split's first byte. A file that ends inside quotes is refused by name.
-    The records are stored in the shared folder, so that they are joined only once.
+    The records are stored in the shared folder, so that they are joined only once. A filter on
+    ``may_be_header`` skips the pages of the others.
     """
-    spark, lines = text.sparkSession, _lines(text, dialect)
-    content, is_whole = F.col("text"), F.col("begins") & F.col("ends")
+    spark, content, is_whole = text.sparkSession, F.col("text"), F.col("begins") & F.col("ends")
     texts = {
         "line": F.when(is_whole, _without_line_break(content)),
         "part": F.when(~is_whole, content.cast("string")),
     }
+    is_named = dialect.header_column is not None
+    may_be_header = dialect.is_header(F.col("line")) if is_named else F.lit(True)
+
+    def store(rows: DataFrame) -> DataFrame:
+        return materialize(rows.withColumn("may_be_header", may_be_header))
+
+    def joined(chosen: DataFrame, flips: Mapping[str, list[int]] | None) -> DataFrame:
+        rows = _lines(chosen, dialect).mapInArrow(lambda batches: _join(batches, flips), _JOINED)
+        return store(rows.withColumns(texts).drop("text"))
+
     # Spark sizes splits by the cores that it has, which a lost executor would change in between.
     cores = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, {"spark.sql.files.minPartitionNum": cores}):
-        flips = _flips(_lines(text.where(dialect.has_quote(text.value)), dialect), max_splits)
-        joined = lines.mapInArrow(lambda batches: _join(batches, flips), _JOINED)
-        stored = materialize(joined.withColumns(texts).drop("text"))
+        stored = joined(text, None)
+        flips, misread = _flips(stored, max_splits)
+        if misread:
+            again = text.where(_among(misread, "_metadata.file_path", "_metadata.file_block_start"))
+            stored = stored.where(~_among(misread, "uri", "split")).union(joined(again, flips))
+
+    records = stored.dropna(subset="line").select("uri", "position", "line", "may_be_header")
+    return records.union(store(_straddling(stored))) if flips else records
+
+
+def _among(splits: Iterable[tuple[str, int]], uri: str, split: str) -> Column:
+    """One test of both columns. One of the file alone would prune files, and so move the splits."""
+    return F.concat_ws(" ", uri, split).isin([f"{file} {start}" for file, start in splits])
+
 
+def _straddling(stored: DataFrame) -> DataFrame:
+    """The records whose parts lie in several splits."""
     # A split has at most two parts, so this window is tiny beside its file. A compressed split may
     # have more records than bytes, so positions alone would not order them.
     so_far = Window.partitionBy("uri").orderBy("split", "position")
     start = F.max(F.when(F.col("begins"), F.struct("split", "position"))).over(so_far)
-    parts = stored.dropna(subset="part").withColumn("start", start)
+    parts = stored.where(F.col("part").isNotNull()).withColumn("start", start)
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "part")))
     straddling = parts.groupBy("uri", "start").agg(F.array_join(in_order["part"], "").alias("text"))
-    line = _without_line_break(content.cast("binary"))
-    records = stored.dropna(subset="line").select("uri", "position", "line")
-    return records.union(straddling.select("uri", "start.position", line))
+    line = _without_line_break(F.col("text").cast("binary"))
+    return straddling.select("uri", "start.position", line.alias("line"))
 
 
 def _without_line_break(record: Column) -> Column:
@@ -82,45 +112,72 @@ def _lines(text: DataFrame, dialect: Dialect) -> DataFrame:
     return lines.toDF("uri", "split", "text").withColumns(effects | {"text": line.cast("binary")})
 
 
-def _flips(lines: DataFrame, max_splits: int) -> dict[str, list[int]]:
-    """For each file, the splits that end on the other side of the quotes than they start."""
+def _flips(
+    stored: DataFrame, max_splits: int
+) -> tuple[dict[str, list[int]], list[tuple[str, int]]]:
+    """For each file, the splits that end on the other side of the quotes than they start.
 
-    def effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (uri, split), runs in _by_split(batches):
-            ends = False, True
-            for run in runs:
-                ends = [bool(_in_quotes(run, end)[-1]) for end in ends]
-            effect = {"uri": uri, "split": split, "opens": ends[0], "stays": ends[1]}
-            yield pa.RecordBatch.from_pylist([effect])
-
-    by_split = lines.drop("text").mapInArrow(effects, _EFFECTS)
+    With them come the splits that were not joined for the side on which they start.
+    """
+    by_split = stored.where(F.col("opens").isNotNull()).select("uri", "split", *_EFFECTS)
     flips: dict[str, list[int]] = {}
+    misread = []
     for effect in collect_bounded(by_split, max_splits).sort_by("split").to_pylist():
         own = flips.setdefault(effect["uri"], [])
         inside = len(own) % 2 == 1
+        if effect["assumed"] != inside:
+            misread.append((effect["uri"], effect["split"]))
         if effect["stays" if inside else "opens"] != inside:
             own.append(effect["split"])
     if unclosed := [unquote(uri) for uri, own in flips.items() if len(own) % 2]:
         raise RefusedFiles(unclosed, "ends inside a quoted field")
-    return {uri: own for uri, own in flips.items() if own}
+    return {uri: own for uri, own in flips.items() if own}, misread
 
 
 def _join(
-    batches: Iterator[pa.RecordBatch], flips: Mapping[str, list[int]]
+    batches: Iterator[pa.RecordBatch], flips: Mapping[str, list[int]] | None
 ) -> Iterator[pa.RecordBatch]:
-    """The records of each split. The first may begin before it, and the last end after it."""
+    """The records of each split, and its effects. Without ``flips``, its start is guessed.
+
+    The first record may begin before the split, and the last end after it.
+    """
     for (uri, split), runs in _by_split(batches):
-        inside = straddles = bisect_left(flips.get(uri, ()), split) % 2 == 1
+        first = next(runs)
+        if flips is None:
+            straddles = split > 0 and _seems_to_start_in_quotes(first)
+        else:
+            straddles = bisect_left(flips.get(uri, ()), split) % 2 == 1
         position, pending = split, pa.array([], pa.binary())
-        for run in runs:
-            states = _in_quotes(run, inside)
-            bounds = np.append(0, len(pending) + np.flatnonzero(~states) + 1).astype(np.int32)
+        ends, assumed = (False, True), straddles
+        for run in chain([first], runs):
+            states = [_in_quotes(run, end) for end in ends]
+            ends = [bool(own[-1]) for own in states]
+            if flips is None and pending.nbytes > _MAX_GUESSED_BYTES:
+                assumed = None
+                continue
+            last_lines = np.flatnonzero(~states[straddles])
+            bounds = np.append(0, len(pending) + last_lines + 1).astype(np.int32)
             texts = pa.concat_arrays([pending, run["text"].cast(pa.binary())])
-            yield _joined(uri, split, position, texts, bounds, straddles, True)
-            inside, position, pending = states[-1], position + len(bounds) - 1, texts[bounds[-1] :]
+            records = _joined(uri, split, position, texts, bounds, straddles, True)
+            yield records
+            position, pending = position + len(records), texts[bounds[-1] :]
         if len(pending):
             bounds = np.array([0, len(pending)], np.int32)
             yield _joined(uri, split, position, pending, bounds, straddles, False)
+        effects = {"opens": ends[0], "stays": ends[1], "assumed": assumed}
+        yield pa.RecordBatch.from_pylist([{"uri": uri, "split": split, **effects}], records.schema)
+
+
+def _seems_to_start_in_quotes(lines: pa.RecordBatch) -> bool:
+    """Count the quotes back from the first line that ends on one side however it starts.
+
+    That is right unless some stand in an unquoted field. Without such a line, the guess is no.
+    """
+    settled = pc.index(pc.equal(lines["opens"], lines["stays"]), True).as_py()
+    if settled < 0:
+        return False
+    quotes = pc.sum(pc.count_substring(lines["text"][: settled + 1], '"')).as_py()
+    return lines["opens"][settled].as_py() != (quotes % 2 == 1)
 
 
 def _joined(
@@ -141,6 +198,7 @@ def _joined(
             "text": pc.binary_join(pa.ListArray.from_arrays(bounds, texts), b""),
             "begins": numbers >= continues,
             "ends": np.full(len(numbers), ends),
+            **dict.fromkeys(_EFFECTS, pa.nulls(len(numbers), pa.bool_())),
         }
     )
 
