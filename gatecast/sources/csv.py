@@ -252,11 +252,15 @@ class CsvLines:
     def text(self, missing: Sequence[str] = ()) -> DataFrame:
         """One row per record, with its fields as text; null if absent, empty or in ``missing``.
 
-        Files that have a column ``flight_id`` give that too.
+        Files that have a column ``flight_id`` give that too. Quotes are taken off column by
+        column, so that Spark skips that work for the columns that are never used.
         """
-        fields = self._fields((Field(KEY, KEY), *FIELDS))
-        texts = {field.name: F.when(~text.isin("", *missing), text) for field, text in fields}
-        return self._split(self.records()).withColumns(texts).drop(_SPLIT, _LAYOUT)
+        fields = {field.name: text for field, text in self._fields((Field(KEY, KEY), *FIELDS))}
+        rows = self._split(self.records(), keep_quotes=True).withColumns(fields)
+        if self._contents.quoted:
+            rows = rows.withColumns({name: self.dialect.unquoted(F.col(name)) for name in fields})
+        texts = {name: F.when(~F.col(name).isin("", *missing), F.col(name)) for name in fields}
+        return rows.withColumns(texts).drop(_SPLIT, _LAYOUT)
 
     def typed(self, missing: Sequence[str] = (MISSING,), ids: bool = False) -> DataFrame:
         """One row per record, with its fields typed; null if missing or unreadable.
@@ -363,10 +367,11 @@ class CsvLines:
         header = self._by_layout([layout.header for layout in self._contents.layouts])
         return (F.col("line") != header) & (F.trim("line") != "")
 
-    def _split(self, lines: DataFrame) -> DataFrame:
+    def _split(self, lines: DataFrame, keep_quotes: bool = False) -> DataFrame:
         """Add each line's fields. Without any quotes, all of that stays in generated code."""
-        fields = self.dialect.fields if self._contents.quoted else self.dialect.plain_fields
-        return evaluate_once(lines, {_SPLIT: fields(F.col("line"))})
+        line, dialect, quoted = F.col("line"), self.dialect, self._contents.quoted
+        fields = dialect.fields(line, keep_quotes) if quoted else dialect.plain_fields(line)
+        return evaluate_once(lines, {_SPLIT: fields})
 
     @property
     def _in_batches(self) -> bool:

@@ -61,30 +61,39 @@ class Dialect:
         """The fields of a record without quotes."""
         return F.split(record, "," if self.sep == "," else self._sep)
 
-    def fields(self, record: Column) -> Column:
-        """The fields of any whole record, without their quotes.
+    def fields(self, record: Column, keep_quotes: bool = False) -> Column:
+        """The fields of any whole record, without their quotes unless those are to be kept.
 
-        Only quoted fields are matched one by one. Each run of others is split like a plain record.
+        Only quoted fields are matched one by one, and with ``keep_quotes`` only those that hold a
+        separator. Each run of others is split like a plain record.
         """
-
-        def unquoted(field: Column) -> Column:
-            parts = f'(?s)"({_QUOTED_TEXT})"(.*)'
-            inside, after = (F.regexp_extract(field, parts, group) for group in (1, 2))
-            only_at_the_ends = F.locate(_QUOTE, field, 2) == F.length(field)
-            return F.when(only_at_the_ends, F.substring(field, 2, F.length(field) - 2)).otherwise(
-                F.concat(F.replace(inside, F.lit('""'), F.lit(_QUOTE)), after)
-            )
+        sep, ended = self._sep, F.concat(record, F.lit(self.sep))
+        # How a field starts that is matched singly.
+        single = f'"(?<![^{sep}]")[^"{sep}]*+(?:""[^"{sep}]*+)*+{sep}' if keep_quotes else _QUOTE
 
         def fields_of(run: Column) -> Column:
-            is_quoted = run.startswith(_QUOTE)
-            return F.when(is_quoted, F.array(unquoted(run))).otherwise(self.plain_fields(run))
+            is_single = run.rlike(rf"\A{single}") if keep_quotes else run.startswith(_QUOTE)
+            field = run if keep_quotes else self.unquoted(run)
+            return F.when(is_single, F.array(field)).otherwise(self.plain_fields(run))
 
-        sep, ended = self._sep, F.concat(record, F.lit(self.sep))
-        plain = rf'(?!")(?:[^{sep}]++|{sep}(?!"|\z))*+'
-        run = rf'\G("{_QUOTED_TEXT}"[^{sep}]*+|{plain}){sep}'
+        plain = rf"(?!{single})(?:[^{sep}]++|{sep}(?!{single}|\z))*+"
+        run = rf'\G({plain}|"{_QUOTED_TEXT}"[^{sep}]*+){sep}'
         runs = F.regexp_extract_all(ended, F.lit(run), 1)
         quoted = F.flatten(F.transform(runs, lambda each: fields_of(each)))
-        return F.when(self.has_quote(record), quoted).otherwise(self.plain_fields(record))
+        has_single = self.has_quote(record)
+        if keep_quotes:
+            has_single &= record.rlike(single)
+        return F.when(has_single, quoted).otherwise(self.plain_fields(record))
+
+    def unquoted(self, field: Column) -> Column:
+        """The text of a field that may have kept its quotes."""
+        parts = f'(?s)"({_QUOTED_TEXT})"(.*)'
+        inside, after = (F.regexp_extract(field, parts, group) for group in (1, 2))
+        only_at_the_ends = F.locate(_QUOTE, field, 2) == F.length(field)
+        text = F.when(only_at_the_ends, F.substring(field, 2, F.length(field) - 2)).otherwise(
+            F.concat(F.replace(inside, F.lit('""'), F.lit(_QUOTE)), after)
+        )
+        return F.when(field.startswith(_QUOTE), text).otherwise(field)
 
     @property
     def _sep(self) -> str:
